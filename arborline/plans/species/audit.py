@@ -8,7 +8,7 @@ from arborline.operators.ordered import Ordered
 from arborline.schemas import INVENTORY, SPECIES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.sinks.tables import write_csv
-from arborline.sources.tables import is_csv, load, read_input, require_columns, table_path
+from arborline.sources.tables import load, require_columns
 from arborline.storage import PathLike
 
 
@@ -19,13 +19,10 @@ def missing_species(trees: DataFrame, species: DataFrame) -> DataFrame:
     return lookup(trees, species.select("species_id").distinct(), ["species_id"], "left_anti")
 
 
-def audit_species(spark: SparkSession, inventory: PathLike, species: PathLike, output: PathLike) -> DataFrame:
-    """Audit two Parquet or CSV inputs, write the findings as CSV under the inventory's own headers, and return them."""
-    found = checkpointed(missing_species(read_input(spark, inventory, INVENTORY), read_input(spark, species, SPECIES)))
-    if is_csv(inventory):
-        write_csv(found.orderBy("row_no").drop("row_no"), output, INVENTORY.headers)
-    else:
-        write_csv(found, output)
+def audit_species(inventory: DataFrame, species: DataFrame, output: PathLike) -> DataFrame:
+    """Write the findings as CSV, under the headers of the inventory export, and return them."""
+    found = checkpointed(missing_species(inventory, species))
+    write_csv(found, output, INVENTORY.headers)
     return found
 
 
@@ -49,8 +46,7 @@ def worklist(findings: DataFrame) -> DataFrame:
 
 def missing_species_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory record whose species id is not in the sheet, also written as a CSV report."""
-    inputs = table_path(data_dir, INVENTORY), table_path(data_dir, SPECIES)
-    return audit_species(spark, *inputs, scratch_folder(spark, "audit"))
+    return audit_species(load(spark, data_dir, INVENTORY), load(spark, data_dir, SPECIES), scratch_folder(spark, "audit"))
 
 
 def missing_species_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions.json_text import parse_strictly, protect_numbers, restore_numbers, starts_object
 from arborline.operators.keyed import lookup
 from arborline.operators.ordered import Ordered
+from arborline.scratch import stored
 from arborline.sources.files import read_binary_files
 from arborline.storage import PathLike
 
@@ -17,7 +18,7 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     """``feature_no``, ``file_path`` and ``feature_json`` for every feature of the '.geojson' files under ``root``.
 
     Any other file, and any collection that is unreadable, gives one row with a null ``feature_json``, so that
-    it can be reported. A collection is one JSON value and is read by one task; the features are then dealt out.
+    it can be reported. A collection is one JSON value and is read by one task; its features are then dealt out and stored.
     """
     files = read_binary_files(spark, root)
     numbers = Ordered.of(files.select("file_path"), [], ["file_path"]).scan(totals={"file_no": "1"}).rows
@@ -26,11 +27,12 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     features = files.selectExpr("file_path", f"{collection} AS collection").selectExpr(
         "file_path", "posexplode_outer(IF(collection.valid, collection.value.features, NULL)) AS (position, feature)"
     )
-    return lookup(features.hint("rebalance"), numbers, ["file_path"]).selectExpr(
+    numbered = lookup(features.hint("rebalance"), numbers, ["file_path"]).selectExpr(
         f"(file_no - 1) * {FEATURES_PER_FILE} + coalesce(position, 0) + 1 AS feature_no",
         "file_path",
         f"{restore_numbers('feature')} AS feature_json",
     )
+    return stored(numbered)
 
 
 def parse_features(features: DataFrame, latitude_first: str = "false") -> DataFrame:

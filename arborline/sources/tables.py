@@ -23,18 +23,9 @@ def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> DataF
     return rows
 
 
-def table_path(data_dir: PathLike, table: Table) -> str:
-    """A data folder holds each table as ``<name>.parquet``, a file or a folder."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def load(spark: SparkSession, data_dir: PathLike, table: Table) -> DataFrame:
-    """A table from a data folder, checked for its columns."""
-    return require_columns(spark.read.parquet(table_path(data_dir, table)), table.columns, table.name)
-
-
-def is_csv(path: PathLike) -> bool:
-    return str(path).endswith(".csv")
+    """A table from a data folder, which holds each as ``<name>.parquet``, checked for its columns."""
+    return require_columns(spark.read.parquet(f"{data_dir}/{table.name}.parquet"), table.columns, table.name)
 
 
 def read_csv(spark: SparkSession, path: PathLike, multi_line: bool = True, infer_types: bool = False) -> DataFrame:
@@ -80,6 +71,6 @@ def read_sheet(spark: SparkSession, path: PathLike, table: Table, multi_line: bo
 
 def read_input(spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True) -> DataFrame:
     """A job's input: headed CSV if ``path`` (a file or a glob) ends in '.csv', otherwise Parquet, versioned or not."""
-    if is_csv(path):
+    if str(path).endswith(".csv"):
         return read_sheet(spark, path, table, multi_line)
     return read_output(spark, path) if read_pointer(path) else spark.read.parquet(str(path))
