@@ -11,6 +11,7 @@ PRECISION = 9
 MAX_PRECISION = 12
 BITS_PER_CHARACTER = 5
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+_MAX_AXIS_BITS = MAX_PRECISION * BITS_PER_CHARACTER // 2
 _BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
@@ -21,7 +22,8 @@ def interleave(high: str, low: str) -> str:
 
 def _slot(degrees: str, span: int, bits: int) -> str:
     # Dividing before moving the origin is exact, so a point just short of a border stays on its side.
-    return f"floor({degrees} / {literal(span / 2**bits)}) + {2 ** (bits - 1)}"
+    finest = f"floor({degrees} / {literal(span / 2**_MAX_AXIS_BITS)})"
+    return f"shiftright({finest}, {_MAX_AXIS_BITS - bits}) + {2 ** (bits - 1)}"
 
 
 def geohash_code(latitude: str = "latitude", longitude: str = "longitude", precision: int = PRECISION) -> str:

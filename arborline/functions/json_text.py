@@ -14,16 +14,23 @@ _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_FRACTION = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+{_FRACTION}))*+{_STRING}\s*+:\s*+)({_FRACTION})'
+_AS_MARKED_STRING = f'$1"{_MARK}$2"'
 _MARKED = f'"{_MARK}([^"]*)"|{_MARK}'
 
 
-def parse_strictly(text: str, sql_type: str) -> str:
+def parse_strictly(text: str, sql_type: str, keep_numbers: bool = False) -> str:
     """A struct of ``valid``, true only if ``text`` is exactly one JSON value, and that ``value`` as ``sql_type``.
 
-    On its own ``from_json`` accepts trailing junk and returns what it could read of cut-off text. Here the
-    text is followed by one more member, which the reader reaches only if all before it was sound.
+    On its own ``from_json`` ignores trailing junk and carries on after errors in the members that it converts.
+    So the text is first skipped over as an unwanted member, which tolerates nothing, and both times it is
+    followed by a last member that the reader reaches only if all before it was sound.
+
+    Spark respells a fraction that it reads as a string, 0.00010 as 1.0E-4. ``keep_numbers`` prevents that;
+    each string of the result must then go through :func:`restore_numbers`.
     """
-    wrapped = f"""concat('{{"value":', {text}, ',"valid":true}}')"""
+    skipped = f"""from_json(concat('{{"value":[', {text}, '],"{_MARK}":true}}'), '`{_MARK}` boolean', {_STRICT})"""
+    value = f"regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(_AS_MARKED_STRING)})" if keep_numbers else text
+    wrapped = f"""IF({skipped}.`{_MARK}`, concat('{{"value":', {value}, ',"valid":true}}'), NULL)"""
     return f"from_json({wrapped}, {literal(f'value {sql_type}, valid boolean')}, {_STRICT})"
 
 
@@ -31,15 +38,6 @@ def starts_object(text: str) -> str:
     return rf"({text} RLIKE r'^\s*\{{')"
 
 
-def protect_numbers(text: str) -> str:
-    """JSON whose fractional members survive being read as strings; Spark would turn 0.00010 into 1.0E-4.
-
-    Pass each string read from the result through :func:`restore_numbers`.
-    """
-    marked = f'$1"{_MARK}$2"'
-    return f"regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(marked)})"
-
-
 def restore_numbers(text: str) -> str:
     return f"IF(contains({text}, '{_MARK}'), regexp_replace({text}, {literal(_MARKED)}, '$1'), {text})"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arborline.functions.json_text import parse_strictly, protect_numbers, restore_numbers, starts_object
+from arborline.functions.json_text import parse_strictly, restore_numbers, starts_object
 from arborline.operators.keyed import lookup
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
@@ -23,7 +23,7 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     files = read_binary_files(spark, root)
     numbers = Ordered.of(files.select("file_path"), [], ["file_path"]).scan(totals={"file_no": "1"}).rows
     text = "IF(endswith(file_path, '.geojson'), make_valid_utf8(string(file_bytes)), NULL)"
-    collection = parse_strictly(protect_numbers(text), "struct<features: array<string>>")
+    collection = parse_strictly(text, "struct<features: array<string>>", keep_numbers=True)
     features = files.selectExpr("file_path", f"{collection} AS collection").selectExpr(
         "file_path", "posexplode_outer(IF(collection.valid, collection.value.features, NULL)) AS (position, feature)"
     )
@@ -43,8 +43,9 @@ def parse_features(features: DataFrame, latitude_first: str = "false") -> DataFr
     """
     numbers = [f"to_json(get(feature.value.geometry.coordinates, {axis}))" for axis in (0, 1)]
     is_point = "feature.value.geometry.type = 'Point' AND _x RLIKE '^[-0-9]' AND _y RLIKE '^[-0-9]'"
+    feature = parse_strictly("feature_json", _FEATURE, keep_numbers=True)
     # Exploding a one-element array keeps later filters from being pushed down as second copies of the parsing.
-    parsed = features.selectExpr("*", f"explode(array({parse_strictly(protect_numbers('feature_json'), _FEATURE)})) AS feature")
+    parsed = features.selectExpr("*", f"explode(array({feature})) AS feature")
     return parsed.selectExpr("*", f"{numbers[0]} AS _x", f"{numbers[1]} AS _y").selectExpr(
         *features.columns,
         f"coalesce(feature.valid AND {starts_object('feature_json')}, false) AS readable",

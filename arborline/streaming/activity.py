@@ -64,13 +64,17 @@ class DistrictActivity(StreamJob):
         edit_date = f"date_from_unix_date(int({_period('window.start', _DAY_US)})) AS edit_date"
         counts = daily.selectExpr("district", edit_date, "n_updates", "n_deletes", "n_delayed")
         return [
-            self._each_batch(counts, "counts", self.counts.merge, until_drained, mode="update"),
+            self._each_batch(counts, "counts", self._store_counts, until_drained, mode="update"),
             self._each_batch(judged.where("reason IS NOT NULL"), "set_aside", self.set_aside.merge, until_drained),
         ]
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _store_counts(self, counts: DataFrame, batch_id: int) -> None:
+        """A replayed batch must be computed again for Spark to commit its state; upserting totals twice is harmless."""
+        self.counts.merge(counts)
+
 
 def visits(edits: DataFrame) -> DataFrame:
     """Each district's edits grouped into visits, which end when more than an hour passes without an edit.

@@ -1,8 +1,6 @@
 """Playing a stored table back to a streaming job in order of arrival, to backfill the job or to try it out."""
 
-import functools
 import itertools
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,32 +17,13 @@ def arrival_batches(rows: DataFrame, arrived_at: str, count: int = BATCHES) -> l
     return [rows.where(f"{arrived_at} >= {start} AND {arrived_at} < {end}") for start, end in itertools.pairwise(cuts)]
 
 
-def replay(job: StreamJob, open_stream: Callable[[], DataFrame], deliveries: Sequence[Callable[[], object]]) -> DataFrame:
-    """Make each delivery in turn, let the job catch up with it, and return the job's result."""
-    first, *later = deliveries
-    first()
-    queries = job.start(open_stream())
-
-    def catch_up() -> None:
-        for query in queries:
-            query.processAllAvailable()
-
-    try:
-        catch_up()
-        for deliver in later:
-            deliver()
-            catch_up()
-    finally:
-        for query in queries:
-            query.stop()
-    return job.result()
-
-
 def replay_updates(job: StreamJob, updates: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Land a table of updates, unchanged, as files for ``job`` to read."""
+    """Land the updates, unchanged, as files a batch at a time, let the job catch up with each, and return its result."""
     inbox = scratch_folder(job.spark, "inbox")
-    deliveries = [
-        functools.partial(batch.write.parquet, inbox.uri, mode="append")
-        for batch in arrival_batches(updates, "received_at", batches)
-    ]
-    return replay(job, lambda: read_update_stream(job.spark, inbox), deliveries)
+    inbox.make_folder()
+    with job.running(read_update_stream(job.spark, inbox)) as queries:
+        for batch in arrival_batches(updates, "received_at", batches):
+            batch.write.parquet(inbox.uri, mode="append")
+            for query in queries:
+                query.processAllAvailable()
+    return job.result()

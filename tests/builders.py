@@ -8,18 +8,27 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from arborline.schemas import INVENTORY, Table
+from arborline.scratch import checkpointed
 
 Part = Sequence[tuple[float, float]]
 
 
+def rows_frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """The rows as a stored table, so that Spark runs generated code on them rather than folding them as constants."""
+    fields = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return checkpointed(spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields).coalesce(1))
+
+
 def frame(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
     """Rows of an input table. Columns left out are null, except that a leading number counts the rows."""
-    first = table.columns[0]
-    counted = [{first: number, **row} for number, row in enumerate(rows, 1)]
-    return spark.createDataFrame([tuple(map(row.get, table.columns)) for row in counted], table.ddl)
+    return rows_frame(spark, [{table.columns[0]: number, **row} for number, row in enumerate(rows, 1)], table.ddl)
 
 
 def geometry(*parts: Part, origin: tuple[float, float] = (0.0, 0.0)) -> list[list[dict]]:

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
+    # Tiny inputs end before the JVM's optimising compiler pays off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
