@@ -27,10 +27,12 @@ from arborline.plans.species.audit import audit_species
 from arborline.queries import all_queries
 from arborline.session import build_session
 from arborline.sinks.tables import write_table
+from arborline.sinks.versions import current_version, read_pointer
 from arborline.sources.fetchers import HttpFetcher
 from arborline.sources.files import read_binary_files, read_landed_files
 from arborline.sources.geojson import read_collections
 from arborline.sources.tables import read_input
+from arborline.storage import Location
 from arborline.streaming.activity import CrewVisits, DistrictActivity
 from arborline.streaming.alerts import SpeciesAlerts
 from arborline.streaming.enrichment import SpatialEnrichment
@@ -124,9 +126,15 @@ def release_landed(spark: SparkSession, options: Namespace) -> None:
     release_exports(landings, _table(spark, options, "species"), options.output, options.city, options.state)
 
 
+def records(spark: SparkSession, options: Namespace) -> None:
+    """Write the inventory's tree records as JSON arrays, for the 'stage' command or another program to extend."""
+    stage_files.make_records(_table(spark, options, "inventory"), _catalogue(spark, options), options.output)
+
+
 def stage(spark: SparkSession, options: Namespace) -> None:
-    """Run one release stage on a folder of JSON arrays of tree records."""
-    files = read_landed_files(spark, options.input, "*.json")
+    """Run one release stage on a folder of JSON arrays of tree records, or on another stage's output folder."""
+    handed_on = Location.of(options.input) / "records"
+    files = read_landed_files(spark, current_version(handed_on) if read_pointer(handed_on) else options.input, "*.json")
     if options.name == SPATIAL:
         stage_files.add_schedules(files, _layers(spark, options), options.output)
     elif options.name == MEDIA:
@@ -255,6 +263,10 @@ def build_parser() -> ArgumentParser:
     _add_tables(command, "species")
     _add_place(command)
 
+    command = add(records, reads_folder=False)
+    _add_tables(command, "inventory", "species", "heritage")
+    _add_place(command)
+
     command = add(stage)
     command.add_argument("name", choices=[SPATIAL, MEDIA, "split"])
     _add_layers(command)

@@ -68,11 +68,16 @@ def last_vertex(geometry: str) -> str:
     return f"try_element_at(try_element_at({geometry}, -1), -1)"
 
 
+def squared_length(*offsets: str) -> str:
+    """The sum of the squares. Multiplying is many times faster than ``pow``."""
+    return "(" + " + ".join(f"({offset}) * ({offset})" for offset in offsets) + ")"
+
+
 def distance_to_edge(x: str, y: str) -> str:
     """From a point to the closest point of the edge in the columns ``x1``, ``y1``, ``x2`` and ``y2``."""
-    projected = f"try_divide(({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1), pow(x2 - x1, 2) + pow(y2 - y1, 2))"
-    along = f"least(greatest({projected}, 0), 1)"
-    return f"sqrt(pow({x} - x1 - {along} * (x2 - x1), 2) + pow({y} - y1 - {along} * (y2 - y1), 2))"
+    towards_end = f"({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1)"
+    along = f"least(greatest(try_divide({towards_end}, {squared_length('x2 - x1', 'y2 - y1')}), 0), 1)"
+    return "sqrt" + squared_length(f"{x} - x1 - {along} * (x2 - x1)", f"{y} - y1 - {along} * (y2 - y1)")
 
 
 def z_order(x: str, y: str) -> str:

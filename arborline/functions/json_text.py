@@ -14,6 +14,8 @@ _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_FRACTION = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+{_FRACTION}))*+{_STRING}\s*+:\s*+)({_FRACTION})'
+# A quick first look. Short, plain fractions such as 12.0 and 3.25 keep their spelling anyway.
+_MAY_BE_RESPELLED = r":\s*+-?+(?=\d++[.eE])(?![1-9]\d{0,6}\.(?:0|\d{0,5}[1-9])(?![\deE]))"
 _AS_MARKED_STRING = f'$1"{_MARK}$2"'
 _MARKED = f'"{_MARK}([^"]*)"|{_MARK}'
 
@@ -29,7 +31,8 @@ def parse_strictly(text: str, sql_type: str, keep_numbers: bool = False) -> str:
     each string of the result must then go through :func:`restore_numbers`.
     """
     skipped = f"""from_json(concat('{{"value":[', {text}, '],"{_MARK}":true}}'), '`{_MARK}` boolean', {_STRICT})"""
-    value = f"regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(_AS_MARKED_STRING)})" if keep_numbers else text
+    marked = f"regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(_AS_MARKED_STRING)})"
+    value = f"IF({text} RLIKE {literal(_MAY_BE_RESPELLED)}, {marked}, {text})" if keep_numbers else text
     wrapped = f"""IF({skipped}.`{_MARK}`, concat('{{"value":', {value}, ',"valid":true}}'), NULL)"""
     return f"from_json({wrapped}, {literal(f'value {sql_type}, valid boolean')}, {_STRICT})"
 

@@ -15,13 +15,11 @@ from arborline.functions.geohash import geohash_code
 from arborline.functions.sphere import cartesian_columns, metres_between
 from arborline.functions.sql import literal
 from arborline.operators.components import connected_components
+from arborline.operators.cubes import BOUNDS, POSITION, SLACK_M, SMALLEST_CUBE_M, pairs_within
 from arborline.operators.keyed import aggregate, lookup, union_all
-from arborline.operators.neighbours import POSITION, SLACK_M, pairs_within
 from arborline.scratch import checkpointed, stored
 
 CROWD_SITES = 12
-# Below this width, positions differ by less than a double can hold.
-SMALLEST_BOX_M = 1e-10
 
 
 def _box(width: float) -> str:
@@ -40,11 +38,10 @@ def _touching_crowds(sites: DataFrame, radius: float, keys: Sequence[str]) -> Da
     """
 
     def boxes(width: float) -> DataFrame:
-        bounds = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xyz")
         return aggregate(
             sites,
             [*keys, "crowd", f"{_box(4 * width)} AS parent", f"{_box(width)} AS box"],
-            f"struct({bounds}, count(*) AS n, min(struct(latitude, longitude)) AS sample) AS extent",
+            f"struct({BOUNDS}, count(*) AS n, min(struct(latitude, longitude)) AS sample) AS extent",
         )
 
     def halves(width: float, crowd: str, side: str) -> DataFrame:
@@ -69,7 +66,7 @@ def _touching_crowds(sites: DataFrame, radius: float, keys: Sequence[str]) -> Da
         near = stored(near.selectExpr("*", f"{samples_apart} <= {literal(radius)} AS linked"))
         links.append(near.where("linked").selectExpr("src", "dst", "a.sample.*"))
         undecided = near.where("a.n + b.n > 2").join(links[-1], ["src", "dst"], "left_anti")
-        if width < SMALLEST_BOX_M or undecided.isEmpty():
+        if width < SMALLEST_CUBE_M or undecided.isEmpty():
             return union_all(links)
         width /= 4
         pairs = (
@@ -99,7 +96,11 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, keys: Se
     sites = _sites(points, radius, min_points, keys)
     crowded = sites.where("crowd IS NOT NULL")
     nearby = pairs_within(sites.where("crowd IS NULL"), sites, radius, keys).where("site <> other.site")
-    pairs = checkpointed(nearby.selectExpr("site", "weight", *POSITION, "other.site AS near", "other.weight AS gain"))
+    # Two sites outside crowds find each other, and one of those two rows is enough to link them.
+    is_link = "site < other.site OR other.crowd IS NOT NULL AS is_link"
+    pairs = checkpointed(
+        nearby.selectExpr("site", "weight", *POSITION, "other.site AS near", "other.weight AS gain", is_link)
+    )
 
     # Only sites that may share a cluster with another site enter the graph.
     if min_points > 1:
@@ -108,7 +109,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, keys: Se
         core_pairs = pairs.join(core, "site", "left_semi").join(core.toDF("near"), "near", "left_semi")
     else:
         core, core_pairs = pairs.select("site").distinct().unionByName(crowded.select("site")), pairs
-    links = [core_pairs.selectExpr("site AS src", "near AS dst", *POSITION)]
+    links = [core_pairs.where("is_link").selectExpr("site AS src", "near AS dst", *POSITION)]
     if not crowded.isEmpty():
         links += [crowded.selectExpr("site AS src", "crowd AS dst", *POSITION), _touching_crowds(crowded, radius, keys)]
     edges = checkpointed(union_all(links).selectExpr("src", "dst", f"{geohash_code()} AS place"))

@@ -56,9 +56,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few files out to all cores ahead of costly per-row work. A larger scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small file scan out to all cores ahead of costly per-row work. A larger one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

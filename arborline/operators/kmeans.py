@@ -8,6 +8,7 @@ the points are partitioned or ordered, and no cluster stays empty.
 import numpy as np
 from pyspark.sql import DataFrame
 
+from arborline.functions.geometry import squared_length
 from arborline.functions.sql import literal, literals
 from arborline.operators.keyed import aggregate
 
@@ -45,7 +46,7 @@ def _first_centres(points: DataFrame, count: int) -> list[Centre]:
 
 
 def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    squared = ", ".join(f"pow(x - {literal(x)}, 2) + pow(y - {literal(y)}, 2)" for x, y in centres)
+    squared = ", ".join(squared_length(f"x - {literal(x)}", f"y - {literal(y)}") for x, y in centres)
     xs, ys = (f"array({literals(values)})" for values in zip(*centres))
     return (
         points.selectExpr("*", f"array({squared}) AS _costs")
@@ -68,7 +69,7 @@ def k_means(points: DataFrame, count: int, tolerance: float = 0.002) -> DataFram
             assigned,
             ["centre_x", "centre_y"],
             "count(*) AS n",
-            "sum(pow(x - centre_x, 2) + pow(y - centre_y, 2)) AS cost",
+            f"sum({squared_length('x - centre_x', 'y - centre_y')}) AS cost",
             # Decimal sums are exact, hence the same in any order.
             *(f"CAST(avg(CAST({axis} AS decimal(24, 9))) AS double) AS mean_{axis}" for axis in "xy"),
             *(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),

@@ -1,144 +1,77 @@
-"""Exact nearest-neighbour joins between positions on the globe.
+"""Each point's nearest other points, exactly and at any density.
 
-Points are rows with ``id``, ``latitude`` and ``longitude``. They meet through an equi-join on cubes of
-space around them. With one cube size, a dense spot would pair everything with everything. So each point
-first learns its *reach*, a distance sure to hold enough neighbours, from the points next to it along a
-space-filling curve. It then searches only that far, among cubes of matching size.
+With one search radius, a dense spot would pair everything with everything. So each point first learns its
+*reach*, a distance sure to hold enough neighbours, from the points next to it along a space-filling curve.
+It then searches only that far, among cubes of matching size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from arborline.functions.geohash import interleave
-from arborline.functions.sphere import cartesian_columns, metres_between
+from arborline.functions.sphere import cartesian_columns
 from arborline.functions.sql import literal
-from arborline.operators.keyed import aggregate, first_per_key, keep_first, lookup, union_all
+from arborline.operators.cubes import CUBE, POSITION, SLACK_M, meet, own_cube, probes
+from arborline.operators.keyed import aggregate, first_per_key, lookup
 from arborline.scratch import checkpointed
 
-POSITION = ["latitude", "longitude"]
-# Covers the floating-point error of coordinates measured from the Earth's centre.
-SLACK_M = 1e-7
-_CUBE = [f"cube_{axis}" for axis in "xyz"]
 
-
-def _cube(coordinate: str, radius: float) -> str:
-    """A cube's number along one axis. Cubes are two radii wide at level 0, and four times narrower per level."""
-    return f"floor(({coordinate}) / {literal(2.0 * radius)} * shiftleft(1L, 2 * level))"
-
-
-def _probes(seekers: DataFrame, radius: float) -> DataFrame:
-    """Each seeker once per cube of its ``level`` that its ``reach`` touches."""
-    for axis in "xyz":
-        first, last = _cube(f"{axis} - reach", radius), _cube(f"{axis} + reach", radius)
-        seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    return seekers
-
-
-def _meet(probes: DataFrame, targets: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Pair probes with the targets within their reach, adding the target's row as ``other`` and ``distance_m``."""
-    carried = [column for column in targets.columns if column not in (*keys, "level")]
-    cubes = [f"{_cube(axis, radius)} AS cube_{axis}" for axis in "xyz"]
-    listed = targets.selectExpr(*keys, "level", *cubes, f"struct({', '.join(carried)}) AS other")
-    squared_chord = " + ".join(f"({axis} - other.{axis}) * ({axis} - other.{axis})" for axis in "xyz")
+def _along_curve(points: DataFrame) -> DataFrame:
+    """The points in Z-order, taken in two halves: centimetres, then the rest of what a double can tell apart."""
+    scaled = [f"({coordinate} + 180) * {2**22}" for coordinate in POSITION]
+    coarse = interleave(*(f"floor({value})" for value in scaled))
+    fine = interleave(*(f"floor({value} % 1 * {2**30})" for value in scaled))
     return (
-        probes.join(listed, [*_CUBE, "level", *keys])
-        .where(f"{squared_chord} <= reach * reach")
-        .drop(*_CUBE, "level", "reach")
-        .selectExpr("*", f"{metres_between(*POSITION, 'other.latitude', 'other.longitude')} AS distance_m")
-        .where(f"distance_m <= {literal(radius)}")
+        points.selectExpr("*", f"{coarse} AS coarse", f"{fine} AS fine")
+        .repartitionByRange("coarse", "fine", "id")
+        .sortWithinPartitions("coarse", "fine")
     )
 
 
-def pairs_within(seekers: DataFrame, targets: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Each seeker with every target (``other``) that shares its ``keys`` and is at most ``radius`` metres away.
-
-    Both need the Cartesian columns. The result is linear in the targets only if the caller has made sure
-    that few seekers stand in any one spot.
-    """
-    reaching = seekers.selectExpr("*", "0 AS level", f"{literal(radius + SLACK_M)} AS reach")
-    return _meet(_probes(reaching, radius), targets.selectExpr("*", "0 AS level"), radius, keys)
-
-
-def _curve_order() -> list[str]:
-    """Z-order in two halves: centimetres, then the rest of what a double can tell apart."""
-    scaled = [f"({coordinate} + 180) * {2**22}" for coordinate in POSITION]
-    return [
-        interleave(*(f"floor({value})" for value in scaled)),
-        interleave(*(f"floor({value} % 1 * {2**30})" for value in scaled)),
-    ]
-
-
 def _with_reach(points: DataFrame, count: int, radius: float) -> DataFrame:
-    """Add ``reach``, within which ``count`` targets lie, if they do within ``radius``, and the fitting ``level``.
+    """Add ``reach``, within which ``count`` other points lie if they do within ``radius``, and the fitting ``level``.
 
-    Any ``count`` targets prove such a distance, so a batch needs nothing from other batches or tasks.
+    Any ``count`` points prove such a distance, so a batch needs nothing from other batches or tasks.
     """
-    offsets = np.arange(-2 * count - 2, 2 * count + 2)
+    span = 2 * count + 2
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_target = batch["is_target"].to_numpy(zero_copy_only=False)
-            nearby = np.cumsum(is_target)[:, None] + offsets + len(offsets)
-            squared = np.zeros(nearby.shape)
+            squared = 0.0
             for axis in "xyz":
                 own = batch[axis].to_numpy()
-                squared += (np.pad(own[is_target], len(offsets), constant_values=np.inf)[nearby] - own[:, None]) ** 2
-            enough = np.sqrt(np.partition(squared, count - 1, axis=1)[:, count - 1])
+                nearby = np.lib.stride_tricks.sliding_window_view(np.pad(own, span, constant_values=np.inf), 2 * span + 1)
+                squared += (nearby - own[:, None]) ** 2
+            enough = np.sqrt(np.partition(squared, count, axis=1)[:, count])
             yield batch.append_column("reach", pa.array(np.minimum(enough, radius) + SLACK_M))
 
-    coarse, fine = _curve_order()
-    along_curve = (
-        points.selectExpr("*", f"{coarse} AS coarse", f"{fine} AS fine")
-        .repartitionByRange("coarse", "fine", "id")
-        .sortWithinPartitions("coarse", "fine")
-        .selectExpr(*points.columns, *cartesian_columns())
-    )
-    measured = along_curve.mapInArrow(measure, StructType([*along_curve.schema, StructField("reach", DoubleType())]))
-    level = f"CAST(greatest(floor(log(4, {literal(radius)} / reach)), 0) AS int) AS level"
-    return checkpointed(measured.selectExpr("*", level))
-
-
-def _search(seekers: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
-    """Each seeker with the targets in its reach. Targets are listed at finer levels only where seekers use them."""
-    probes = _probes(seekers, radius)
-    top_cubes = [f"shiftright({cube}, 2 * level) AS {cube}" for cube in _CUBE]
-    finer = aggregate(probes.where("level > 0"), top_cubes, "collect_set(level) AS levels")
-    carried = ["id", *POSITION, "x", "y", "z"]
-    at_top = targets.selectExpr(*carried, "0 AS level").selectExpr(
-        *carried, *(f"{_cube(axis, radius)} AS cube_{axis}" for axis in "xyz")
-    )
-    levels = "explode(array_append(coalesce(levels, array()), 0)) AS level"
-    return _meet(probes, lookup(at_top, finer, _CUBE).selectExpr(*carried, levels), radius)
+    in_order = _along_curve(points).selectExpr("id", *POSITION, *cartesian_columns())
+    measured = in_order.mapInArrow(measure, StructType([*in_order.schema, StructField("reach", DoubleType())]))
+    return measured.selectExpr("*", f"CAST(greatest(floor(log(4, {literal(radius)} / reach)), 0) AS int) AS level")
 
 
 def nearest_neighbours(points: DataFrame, count: int, radius: float) -> DataFrame:
     """Each point's ``count`` nearest other points within ``radius`` metres, ties going to the lowest id.
 
-    Returns ``id``, ``neighbour_id``, ``distance_m`` and ``rank_no``.
-    """
-    reaching = _with_reach(points.selectExpr("id", *POSITION, "true AS is_target"), count + 1, radius)
-    # Of the points on one spot only the lowest ids can be anyone's neighbour; one of them may be the seeker.
-    targets = first_per_key(reaching, POSITION, ["id"], count + 1)
-    pairs = _search(reaching, targets, radius).where("id <> other.id")
-    neighbours = pairs.selectExpr("id", "other.id AS neighbour_id", "distance_m")
-    return first_per_key(neighbours, ["id"], ["distance_m", "neighbour_id"], count)
-
-
-def nearest_target(seekers: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
-    """The seekers with a target within ``radius`` metres, and the nearest one's ``target_id`` and ``distance_m``.
-
-    Ties go to the lowest id. Each distinct position is searched once. Reads ``seekers`` twice.
+    ``points`` has a unique ``id`` and a position. Returns ``id``, ``neighbour_id``, ``distance_m`` and ``rank_no``.
     """
-    both = union_all(
-        [targets.selectExpr("id", *POSITION, "false AS seeks"), seekers.selectExpr(*POSITION, "true AS seeks")]
+    width = 2.0 * radius
+    reaching = checkpointed(_with_reach(points, count, radius))
+    probing = probes(reaching, width)
+
+    # Of the points on one spot only the lowest ids can be anyone's neighbour; one of them may be the seeker itself.
+    point = ["id", *POSITION, "x", "y", "z"]
+    eligible = first_per_key(reaching, POSITION, ["id"], count + 1).selectExpr(*point, "0 AS level")
+    # A target is listed at a finer level only where some seeker uses that level.
+    top_cube = [f"shiftright({number}, 2 * level) AS {number}" for number in CUBE]
+    finer = aggregate(probing.where("level > 0"), top_cube, "collect_set(level) AS levels")
+    targets = lookup(eligible.selectExpr("*", *own_cube(width)), finer, CUBE).selectExpr(
+        *point, "explode(array_append(coalesce(levels, array()), 0)) AS level"
     )
-    spots = aggregate(both, POSITION, "min(id) AS id", "max(seeks) AS seeks", "NOT min(seeks) AS is_target")
-    reaching = _with_reach(spots, 1, radius)
-    pairs = _search(reaching.where("seeks"), reaching.where("is_target"), radius)
-    candidates = pairs.selectExpr(*POSITION, "other.id AS target_id", "distance_m")
-    return lookup(seekers, keep_first(candidates, POSITION, ["distance_m", "target_id"]), POSITION, "inner")
+
+    pairs = meet(probing, targets, width, radius).selectExpr("id", "other.id AS neighbour_id", "distance_m")
+    return first_per_key(pairs.where("id <> neighbour_id"), ["id"], ["distance_m", "neighbour_id"], count)

@@ -24,19 +24,23 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # False when Spark found the rows few enough for a single slice, so that there is nothing to hand over.
+    is_cut: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         ranges = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
         # The ranges come from a sample, so they are fixed here before two steps rely on them.
-        return cls(checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice")), keys, order)
+        sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        return cls(sliced, keys, order, sliced.rdd.getNumPartitions() > 1)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
     def where(self, condition: str) -> Ordered:
-        return replace(self, sliced=checkpointed(self.sliced.where(condition)))
+        kept = self.sliced.where(condition)
+        return replace(self, sliced=checkpointed(kept) if self.is_cut else kept)
 
     def scan(
         self,
@@ -55,19 +59,25 @@ class Ordered:
         # A key has one summary row per slice, so this window holds no more rows than there are shuffle partitions.
         across = f"PARTITION BY {', '.join(self.keys) or '_slice >= 0'} ORDER BY _slice"
 
-        summaries, handovers, columns = [], [], []
+        summaries, handovers, columns = [], {}, []
         for name, value in (totals or {}).items():
             summaries.append(f"sum({value}) AS _{name}")
-            handovers.append(f"sum(_{name}) OVER ({across}) - _{name} AS _{name}")
+            handovers[f"_{name}"] = f"sum(_{name}) OVER ({across}) - _{name}"
             so_far = f"sum({value}) OVER ({within} ROWS UNBOUNDED PRECEDING)"
             columns.append(f"{so_far} + coalesce(_{name}, 0) AS {name}")
         for values, step, border in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
             for name, value in (values or {}).items():
                 summaries.append(f"{border}({value}, {position}) AS _{name}")
-                handovers.append(f"{step}(_{name}) OVER ({across}) AS _{name}")
+                handovers[f"_{name}"] = f"{step}(_{name}) OVER ({across})"
                 at_border = f"{step}(_slice) OVER ({within}) IS NULL"
                 columns.append(f"IF({at_border}, _{name}, {step}({value}) OVER ({within})) AS {name}")
 
-        is_cut = f"coalesce(lag(_slice) OVER ({across}), lead(_slice) OVER ({across})) IS NOT NULL AS _is_cut"
-        handed_over = aggregate(self.sliced, group, *summaries).selectExpr(*group, *handovers, is_cut).where("_is_cut")
-        return replace(self, sliced=lookup(self.sliced, handed_over, group).selectExpr(*self.sliced.columns, *columns))
+        if self.is_cut:
+            has_neighbour = f"coalesce(lag(_slice) OVER ({across}), lead(_slice) OVER ({across})) IS NOT NULL"
+            handed_over = aggregate(self.sliced, group, *summaries).selectExpr(
+                *group, f"{has_neighbour} AS _is_needed", *(f"{value} AS {name}" for name, value in handovers.items())
+            )
+            informed = lookup(self.sliced, handed_over.where("_is_needed"), group)
+        else:
+            informed = self.sliced.selectExpr("*", *(f"NULL AS {name}" for name in handovers))
+        return replace(self, sliced=informed.selectExpr(*self.sliced.columns, *columns))

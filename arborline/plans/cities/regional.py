@@ -6,9 +6,10 @@ from arborline.functions.json_text import json_object
 from arborline.functions.sphere import is_placed
 from arborline.functions.sql import literal
 from arborline.functions.text import folded, or_default
+from arborline.operators.cubes import POSITION
 from arborline.operators.density import density_clusters
 from arborline.operators.keyed import aggregate, keep_last, lookup
-from arborline.operators.neighbours import POSITION, nearest_target
+from arborline.operators.nearest_point import nearest_target
 from arborline.plans.cities.harmonise import load_harmonised
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.species.sheet import UNKNOWN

@@ -1,7 +1,5 @@
--- The trees more than 2 km from their district's median position.
-WITH covered AS (SELECT * FROM current_trees WHERE district IS NOT NULL AND <<placed>>),
-centres AS (SELECT district, median(latitude) AS latitude, median(longitude) AS longitude FROM covered GROUP BY district)
+-- The trees more than 2 km from their district's centre.
 SELECT tree_id, district, b.latitude AS centre_latitude, b.longitude AS centre_longitude,
     <<metres_from_a_to_b>> AS distance_m
-FROM covered AS a JOIN centres AS b USING (district)
+FROM (SELECT * FROM current_trees WHERE <<placed>>) AS a JOIN district_centres AS b USING (district)
 WHERE distance_m > 2000

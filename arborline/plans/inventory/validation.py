@@ -1,12 +1,11 @@
-"""Checks to run before a release: faulty records, dangling heritage entries and trees far from their district."""
+"""Checks to run before a release: faulty inventory records and dangling heritage entries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arborline.functions.sphere import is_located, is_placed, metres_between
-from arborline.functions.sql import labels_where, literal, quoted
+from arborline.functions.sphere import is_located
+from arborline.functions.sql import labels_where, quoted
 from arborline.functions.text import export_date
 from arborline.operators.keyed import aggregate, lookup
-from arborline.operators.medians import exact_medians
 from arborline.plans.inventory.trees import current_trees, is_empty_site
 from arborline.schemas import HERITAGE, INVENTORY
 from arborline.scratch import checkpointed, scratch_folder
@@ -14,10 +13,6 @@ from arborline.sinks.tables import write_tables
 from arborline.sources.tables import load
 from arborline.storage import PathLike
 
-MISPLACED_BEYOND_M = 2000.0
-# About 100 m: fine enough to leave few values to sort, coarse enough to keep a district's histogram short.
-MEDIAN_BIN_DEGREES = 2.0**-10
-
 
 def with_faults(inventory: DataFrame) -> DataFrame:
     """Add ``faults`` to every record: the sorted names of all that is wrong with it, empty if it is clean."""
@@ -72,25 +67,6 @@ def check_register(heritage: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def far_from_district(inventory: DataFrame, beyond_m: float = MISPLACED_BEYOND_M) -> DataFrame:
-    """The current trees more than ``beyond_m`` from their district's median position, which outliers cannot drag."""
-    covered = current_trees(inventory).where(f"district IS NOT NULL AND {is_placed()}")
-    trees = checkpointed(covered.select("tree_id", "district", "latitude", "longitude"))
-    coordinates = trees.selectExpr("district", "posexplode(array(latitude, longitude)) AS (axis, value)")
-    centres = aggregate(
-        exact_medians(coordinates, ["district", "axis"], MEDIAN_BIN_DEGREES),
-        ["district"],
-        "max(median) FILTER (WHERE axis = 0) AS centre_latitude",
-        "max(median) FILTER (WHERE axis = 1) AS centre_longitude",
-    )
-    distance = metres_between("latitude", "longitude", "centre_latitude", "centre_longitude")
-    return (
-        lookup(trees, centres, ["district"])
-        .selectExpr("tree_id", "district", "centre_latitude", "centre_longitude", f"{distance} AS distance_m")
-        .where(f"distance_m > {literal(beyond_m)}")
-    )
-
-
 def inventory_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory records that should not go into a release as they are, each with its faults."""
     quarantine = validate_inventory(load(spark, data_dir, INVENTORY), scratch_folder(spark, "validation"))
@@ -100,8 +76,3 @@ def inventory_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def heritage_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heritage entry, marked if it is overridden, points at no tree or names one that is gone."""
     return check_register(load(spark, data_dir, HERITAGE), load(spark, data_dir, INVENTORY))
-
-
-def misplaced_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trees over 2 km from the middle of their district; segment matching would still give them a street."""
-    return far_from_district(load(spark, data_dir, INVENTORY))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import json_object
-from arborline.operators.keyed import keep_last
+from arborline.operators.keyed import keep_last, spread
 from arborline.plans.release.records import RECORD_FIELDS, load_catalogue
-from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, ReleaseSchedules, load_layers
+from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, DocumentSchedules, load_layers
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
@@ -92,11 +92,8 @@ def map_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each tree's full record, schedules included, as its own JSON file, and describe those files."""
-    records = load_catalogue(spark, data_dir).records(load(spark, data_dir, INVENTORY))
-    written = checkpointed(
-        documents(ReleaseSchedules(load_layers(spark, data_dir)).attach(records)).select(
-            "tree_id", "file_path", "row_no", *SCHEDULE_FIELDS, "document"
-        )
-    )
+    records = load_catalogue(spark, data_dir).records(spread(load(spark, data_dir, INVENTORY)))
+    winners = documents(DocumentSchedules(load_layers(spark, data_dir)).attach(records))
+    written = checkpointed(winners.select("tree_id", "file_path", "row_no", *SCHEDULE_FIELDS, "document"))
     write_site(scratch_folder(spark, "site"), None, [document_files(written)])
     return written

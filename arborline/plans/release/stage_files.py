@@ -1,4 +1,4 @@
-"""The later release stages on their own, for tree records that another program hands over as JSON arrays.
+"""The release stages on their own, handing tree records to one another, or to other programs, as JSON arrays.
 
 Such records have no fixed schema. Fields that a stage does not know pass through it unchanged.
 """
@@ -11,6 +11,7 @@ from arborline.functions import json_text
 from arborline.functions.sql import literals
 from arborline.operators.keyed import aggregate, lookup, spread
 from arborline.plans.media.images import MediaService, gather_media
+from arborline.plans.release.records import Catalogue
 from arborline.plans.release.site import DOCUMENT_PATH, MAP_FIELDS, document_files, image_files, write_site
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, Layers, ReleaseSchedules, load_layers
 from arborline.schemas import EXPORT_FILES
@@ -25,6 +26,7 @@ from arborline.sources.tables import load
 from arborline.storage import Location, PathLike
 
 STAGE_FOLDER = "stage"
+RECORDS_PER_FILE = 5000
 _READERS = {
     "bigint": json_text.variant_integer,
     "double": json_text.variant_number,
@@ -47,18 +49,32 @@ def read_records(files: DataFrame, output: PathLike, types: dict[str, str]) -> D
     return parsed.where("reason IS NULL").drop("reason", "file_path")
 
 
-def _hand_on(records: DataFrame, added: Sequence[str], output: PathLike, images: DataFrame | None = None) -> None:
-    """Write the records, each with all its fields and the ``added`` columns, as a new version of ``<output>/records``."""
+def _hand_on(entries: DataFrame, output: PathLike, images: DataFrame | None = None) -> Location:
+    """Write JSON objects as a new version of ``<output>/records``, in arrays small enough to be read one per task."""
     output = Location.of(output)
+    position_in_task = f"monotonically_increasing_id() % {2**33}"
+    path = f"concat('{STAGE_FOLDER}/', {position_in_task} DIV {RECORDS_PER_FILE}) AS path"
+    with new_version(output / "records") as version:
+        version.make_folder()
+        write_json_arrays(entries.selectExpr(path, "entry"), version, output / STAGING)
+        if images is not None:
+            write_files(image_files(images), version, output / STAGING)
+    return version
+
+
+def _extended(records: DataFrame, added: Sequence[str]) -> DataFrame:
+    """Each record as an ``entry`` with all the fields it came with, and the columns ``added`` as further ones."""
     own = f"to_json(map_filter(fields, (name, value) -> name NOT IN ({literals(added)})))"
     gained = json_text.json_object(field for field in records.schema if field.name in added)
-    entries = records.selectExpr(f"{own} AS own", f"{gained} AS gained").selectExpr(
+    return records.selectExpr(f"{own} AS own", f"{gained} AS gained").selectExpr(
         "IF(own = '{}', gained, concat(left(own, length(own) - 1), ',', substr(gained, 2))) AS entry"
     )
-    with new_version(output / "records") as version:
-        write_json_arrays(at_path(entries, STAGE_FOLDER), version, output / STAGING)
-        if images is not None:
-            write_files(image_files(images), version, output / STAGING)
+
+
+def make_records(inventory: DataFrame, catalogue: Catalogue, output: PathLike) -> Location:
+    """The first stage: write each inventory row's record, and return the folder for the next stage to read."""
+    records = catalogue.records(inventory, keep=())
+    return _hand_on(records.selectExpr(f"{json_text.json_object(records.schema)} AS entry"), output)
 
 
 def add_schedules(files: DataFrame, layers: Layers, output: PathLike) -> DataFrame:
@@ -68,7 +84,7 @@ def add_schedules(files: DataFrame, layers: Layers, output: PathLike) -> DataFra
         files.sparkSession, lambda: read_records(files, output, types), lambda: ReleaseSchedules(layers)
     )
     scheduled = checkpointed(schedules.attach(records))
-    _hand_on(scheduled, SCHEDULE_FIELDS, output)
+    _hand_on(_extended(scheduled, SCHEDULE_FIELDS), output)
     return scheduled.select("file_id", "record_no", "tree_id", "latitude", "longitude", *SCHEDULE_FIELDS)
 
 
@@ -79,7 +95,7 @@ def add_images(files: DataFrame, service: MediaService, output: PathLike) -> Dat
     media = gather_media(records, service, output / "fetched")
     write_table(media.failures(), output / "media_failures")
     illustrated = media.attach(records)
-    _hand_on(illustrated, ["images"], output, media.files)
+    _hand_on(_extended(illustrated, ["images"]), output, media.files)
     return illustrated.select("file_id", "record_no", "tree_id", "eol_id", "images")
 
 

@@ -4,16 +4,24 @@ The layers repeat segment ids and their zones overlap. The release keeps every c
 appear several times (:class:`ReleaseSchedules`). Planning needs each tree once (:class:`TreeSchedules`).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sql import literal, literals
+from arborline.operators.containment import PolygonIndex
 from arborline.operators.keyed import aggregate, keep_first, lookup
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.spatial.segments import line_features, match_segments, segment_index, unusable_features
-from arborline.plans.spatial.zones import lowest_zone_index, unsound_zones, with_lowest_zone, with_zones, zone_index
+from arborline.plans.spatial.zones import (
+    highest_zone_index,
+    lowest_zone_index,
+    unsound_zones,
+    with_lowest_zone,
+    with_zones,
+    zone_index,
+)
 from arborline.schemas import INVENTORY, PLANTING, PRUNING, ZONES
 from arborline.scratch import scratch_folder, stored
 from arborline.session import concurrently
@@ -93,42 +101,55 @@ def repeat_per_listing(rows: DataFrame, fiscal_years: FiscalYears = FISCAL_YEARS
     return rows.drop("n_listings")
 
 
-def _segment_schedules(layers: Layers) -> DataFrame:
-    return stored(lookup(planting_plans(layers.planting), pruning_years(layers.pruning, layers.fiscal_years), ["segment"]))
+class _IndexedLayers:
+    """The stored indexes of the three layers, built once and side by side."""
 
-
-class ReleaseSchedules:
-    """Indexed layers that give a tree one row per combination of plan, pruning listings and containing zone."""
-
-    def __init__(self, layers: Layers) -> None:
+    def __init__(self, layers: Layers, index_zones: Callable[[DataFrame], PolygonIndex]) -> None:
+        years = pruning_years(layers.pruning, layers.fiscal_years)
         self._fiscal_years = layers.fiscal_years
         self._segments, self._schedules, self._zones = concurrently(
             layers.planting.sparkSession,
             lambda: segment_index(layers.planting),
-            lambda: _segment_schedules(layers),
-            lambda: zone_index(layers.zones),
+            lambda: stored(lookup(planting_plans(layers.planting), years, ["segment"])),
+            lambda: index_zones(layers.zones),
         )
 
+    def _every_plan_and_zone(self, trees: DataFrame) -> DataFrame:
+        return with_zones(lookup(match_segments(trees, self._segments), self._schedules, ["segment"]), self._zones)
+
+
+class ReleaseSchedules(_IndexedLayers):
+    """Gives a record one row per combination of plan, pruning listings and containing zone."""
+
+    def __init__(self, layers: Layers) -> None:
+        super().__init__(layers, zone_index)
+
     def attach(self, trees: DataFrame) -> DataFrame:
-        """Add the schedule fields, and ``plan_layer`` to tell a tree's rows apart. No row is lost."""
-        matched = with_zones(lookup(match_segments(trees, self._segments), self._schedules, ["segment"]), self._zones)
-        return repeat_per_listing(matched, self._fiscal_years).selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
+        """Add the schedule fields, and ``plan_layer`` to tell a record's rows apart. No row is lost."""
+        repeated = repeat_per_listing(self._every_plan_and_zone(trees), self._fiscal_years)
+        return repeated.selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
 
 
-class TreeSchedules:
-    """Indexed layers that give a tree one row: its own layer's plan, its earliest pruning year, its lowest zone."""
+class DocumentSchedules(_IndexedLayers):
+    """Like :class:`ReleaseSchedules`, but without the many copies that could never become a tree's document."""
 
     def __init__(self, layers: Layers) -> None:
-        self._segments, self._schedules, self._zones = concurrently(
-            layers.planting.sparkSession,
-            lambda: segment_index(layers.planting),
-            lambda: _segment_schedules(layers).withColumnRenamed("plan_layer", "layer"),
-            lambda: lowest_zone_index(layers.zones),
-        )
+        super().__init__(layers, highest_zone_index)
+
+    def attach(self, trees: DataFrame) -> DataFrame:
+        return self._every_plan_and_zone(trees).selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
+
+
+class TreeSchedules(_IndexedLayers):
+    """Gives a tree one row: its own layer's plan, its earliest pruning year and its lowest zone."""
+
+    def __init__(self, layers: Layers) -> None:
+        super().__init__(layers, lowest_zone_index)
 
     def attach(self, trees: DataFrame, key: str = "tree_id") -> DataFrame:
         """Add ``layer`` and the schedule fields to rows that are unique in ``key``."""
-        scheduled = lookup(match_segments(trees, self._segments), self._schedules, ["layer", "segment"])
+        plans = self._schedules.withColumnRenamed("plan_layer", "layer")
+        scheduled = lookup(match_segments(trees, self._segments), plans, ["layer", "segment"])
         return with_lowest_zone(scheduled, self._zones, [key]).selectExpr(*trees.columns, "layer", *SCHEDULE_FIELDS)
 
 

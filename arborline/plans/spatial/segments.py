@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions import geometry
 from arborline.functions.geohash import code_text, geohash_code
 from arborline.functions.projection import STATE_PLANE
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, lookup, spread
 from arborline.operators.prefix_join import PrefixIndex, with_prefixes
 from arborline.schemas import INVENTORY, PLANTING
 from arborline.scratch import scratch_folder
@@ -71,10 +71,12 @@ def segment_index(planting: DataFrame) -> PrefixIndex:
     Choosing the winner before any tree is joined keeps the join many-to-one, even in the coarse cells that
     hold a whole city.
     """
-    features = line_features(planting).select("feature_no", "layer", "segment", "geom_lines")
-    debuts = aggregate(features, ["layer", "segment"], "min(feature_no) AS debut")
+    features = spread(line_features(planting).select("feature_no", "layer", "segment", "geom_lines"))
+    debuts = aggregate(line_features(planting), ["layer", "segment"], "min(feature_no) AS debut")
     cells = with_prefixes(vertices(lookup(features, debuts, ["layer", "segment"])))
-    return PrefixIndex.build(aggregate(cells, ["layer", "length", "prefix"], "max_by(segment, debut) AS value"), ["layer"])
+    # The maximum of a number is taken in a hash table; carrying the segment along would mean sorting every vertex.
+    winners = aggregate(cells, ["layer", "length", "prefix"], "max(debut) AS debut")
+    return PrefixIndex.build(lookup(winners, debuts.selectExpr("debut", "segment AS value"), ["debut"]), ["layer"])
 
 
 def match_segments(trees: DataFrame, index: PrefixIndex) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sphere import is_placed
+from arborline.operators.cubes import POSITION
 from arborline.operators.density import density_clusters
 from arborline.operators.keyed import aggregate, lookup
-from arborline.operators.neighbours import POSITION, nearest_neighbours
+from arborline.operators.neighbours import nearest_neighbours
 from arborline.plans.inventory.trees import standing_trees
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed

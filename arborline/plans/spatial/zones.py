@@ -72,10 +72,18 @@ def named_zone_index(zones: DataFrame) -> PolygonIndex:
     return zone_index(aggregate(named, ["zone_id", "geom_rings"], "min(feature_no) AS feature_no"))
 
 
-def lowest_zone_index(zones: DataFrame) -> PolygonIndex:
-    """For :func:`with_lowest_zone`: features with the same shape count once, under their lowest id."""
+def _one_per_shape(zones: DataFrame, zone_id: str) -> DataFrame:
     named = zones.where("zone_id IS NOT NULL")
-    return zone_index(aggregate(named, ["geom_rings"], "min(feature_no) AS feature_no", "min(zone_id) AS zone_id"))
+    return aggregate(named, ["geom_rings"], "min(feature_no) AS feature_no", f"{zone_id} AS zone_id")
+
+
+def lowest_zone_index(zones: DataFrame) -> PolygonIndex:
+    """For finding the lowest zone id at a point: features with the same shape count once, under their lowest id."""
+    return zone_index(_one_per_shape(zones, "min(zone_id)"))
+
+
+def highest_zone_index(zones: DataFrame) -> PolygonIndex:
+    return zone_index(_one_per_shape(zones, "max(zone_id)"))
 
 
 def with_zones(trees: DataFrame, index: PolygonIndex, how: str = "left") -> DataFrame:

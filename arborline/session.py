@@ -14,12 +14,26 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets each streaming query share those classes, and the Python workers, with the rest of the application.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+# Without Hadoop's native library, every checksum file and rename on a local disk starts a shell process.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("arborline").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("arborline").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -90,7 +90,8 @@ class FileWriter:
 
     def __init__(self, folder: Location, staging: Location) -> None:
         self._filesystem, self._root = folder.resolve()
-        self._draft = f"{staging.resolve()[1]}/{uuid.uuid4().hex}"
+        # A folder of its own, since file systems let only one writer at a time change a folder.
+        self._draft = f"{staging.resolve()[1]}/{uuid.uuid4().hex}/draft"
         self._known_folders: set[str] = set()
 
     def holds(self, name: str, content: bytes) -> bool:

@@ -5,8 +5,7 @@ remembers the last number that it merged and skips a repeat, so a restart loses
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +43,10 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> None:
         """Process what has arrived and return; for running from a scheduler rather than around the clock."""
-        with self.running(stream, until_drained=True) as queries:
+        queries = self.start(stream, until_drained=True)
+        try:
             for query in queries:
                 query.awaitTermination()
-
-    @contextmanager
-    def running(self, stream: DataFrame, until_drained: bool = False) -> Iterator[list[StreamingQuery]]:
-        """Start the job's queries, and stop them all when the block ends, even if only one has failed."""
-        queries = self.start(stream, until_drained)
-        try:
-            yield queries
         finally:
             for query in queries:
                 query.stop()

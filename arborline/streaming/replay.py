@@ -18,12 +18,12 @@ def arrival_batches(rows: DataFrame, arrived_at: str, count: int = BATCHES) -> l
 
 
 def replay_updates(job: StreamJob, updates: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Land the updates, unchanged, as files a batch at a time, let the job catch up with each, and return its result."""
+    """Land the updates, unchanged, as files a batch at a time, and return the job's result.
+
+    The job resumes from its checkpoint after each landing, so it never sees a batch's later files before its earlier.
+    """
     inbox = scratch_folder(job.spark, "inbox")
-    inbox.make_folder()
-    with job.running(read_update_stream(job.spark, inbox)) as queries:
-        for batch in arrival_batches(updates, "received_at", batches):
-            batch.write.parquet(inbox.uri, mode="append")
-            for query in queries:
-                query.processAllAvailable()
+    for batch in arrival_batches(updates, "received_at", batches):
+        batch.write.parquet(inbox.uri, mode="append")
+        job.drain(read_update_stream(job.spark, inbox))
     return job.result()

@@ -26,6 +26,7 @@ def _trees(home: dict, streets: list[dict]) -> list[dict]:
     positions = [
         (NAN, longitude), (latitude, INF), (90.0, 0.0), (10.0, -180.0), (None, 5.0), (0.0, -0.0), (0.0, 45.0),
         (89.99999, 10.0), (89.99999, -170.0), (-16.5, 179.99999), (-16.5, -179.99999), (86.0, 1.0),
+        (longitude, latitude), (latitude, -longitude), (-longitude, latitude), (-latitude, longitude),
     ]
     names = [
         None, "", " ", f"Odd{NO_BREAK} oak ", "ODD OAK", "Odd oka", "Édd oak", "Odd 🌳oak", "Odd", "Od", "Stump", "stump",

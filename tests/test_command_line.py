@@ -33,6 +33,7 @@ SHEETS = {
     "species.csv": sheet_text([{"species_id": 75, "botanical_name": "Oak", "nativity": "native"}], SPECIES),
     "heritage/register.csv": sheet_text([{"tree_id": 1, "heritage_text": STORY}], HERITAGE),
 }
+ALL_SHEETS = "--inventory ~/in/inventory/trees.csv --species ~/in/species.csv --heritage ~/in/heritage/register.csv"
 PLAN = ["SEGMENT", "YEAR", "REPLACE"]
 SHAPEFILES = {
     "Planting_Streets.shp": shp_bytes(13, [[[(X, Y), (X + 90, Y)]]]),
@@ -63,8 +64,7 @@ def index_of(site):
 
 
 def test_release_from_sheets_and_shapefiles_and_publish_it(run, tmp_path):
-    sheets = "--inventory ~/in/inventory/trees.csv --species ~/in/species.csv --heritage ~/in/heritage/register.csv"
-    run(f"release {sheets} --city Elmton --spatial --shapefiles ~/layers --output ~/out")
+    run(f"release {ALL_SHEETS} --city Elmton --spatial --shapefiles ~/layers --output ~/out")
     run("publish --input ~/out --output ~/served")
 
     site, served = current_files(tmp_path / "out/site"), read_tree(tmp_path / "served/files")
@@ -155,15 +155,12 @@ def test_strict_harmonising_fails_before_the_table_changes(run, tmp_path, cities
 
 
 def test_stages_chain_through_json_files_and_keep_unknown_fields(spark, run, tmp_path, awkward_dir):
-    def output_of(stage):
-        return current_version(tmp_path / stage / "records")
-
     record = {"tree_id": "9", "eol_id": "901", "nativity": None, "mine": {"a": [1.5, None]}, "segment": "old", **SPOT}
     write_tree(tmp_path / "handed", {"a.json": json.dumps([record, {}], indent=2), "b.json": "[{"})
 
     run("stage spatial --input ~/handed --shapefiles ~/layers --output ~/one")
-    run(f"stage media --input {output_of('one')} --recorded-media {awkward_dir} --output ~/two")
-    run(f"stage split --input {output_of('two')} --output ~/three")
+    run(f"stage media --input ~/one --recorded-media {awkward_dir} --output ~/two")
+    run("stage split --input ~/two --output ~/three")
 
     site = current_files(tmp_path / "three/site")
     author = {"name": "", "url": "https://species.example/pages/901/media"}
@@ -176,6 +173,17 @@ def test_stages_chain_through_json_files_and_keep_unknown_fields(spark, run, tmp
     assert quarantine.select("file_path", "reason").collect() == [("b.json", "not valid JSON")]
 
 
+def test_separate_stages_give_the_same_site_as_one_release(run, tmp_path):
+    run(f"release {ALL_SHEETS} --output ~/whole")
+    run(f"records {ALL_SHEETS} --output ~/one")
+    run("stage split --input ~/one --output ~/two")
+
+    whole, staged = current_files(tmp_path / "whole/site"), current_files(tmp_path / "two/site")
+    assert sorted(index_of(staged), key=str) == sorted(index_of(whole), key=str)
+    for name in ("data/trees/1.json", "data/trees/2.json"):
+        assert json.loads(staged[name]) == json.loads(whole[name])
+
+
 def test_layers_are_ingested_and_broken_ones_reported(spark, run, tmp_path):
     write_tree(tmp_path / "layers", {"alone.shp": SHAPEFILES["pruning_zones.shp"]})
     run("ingest layers --input ~/layers --output ~/out")

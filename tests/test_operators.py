@@ -16,7 +16,8 @@ from arborline.operators.effects import fit_effects, fold_of, with_score
 from arborline.operators.fuzzy import similar_names
 from arborline.operators.kmeans import k_means
 from arborline.operators.medians import exact_medians
-from arborline.operators.neighbours import nearest_neighbours, nearest_target
+from arborline.operators.nearest_point import nearest_target
+from arborline.operators.neighbours import nearest_neighbours
 from arborline.operators.ordered import Ordered
 from arborline.operators.shortest_paths import distances_from
 from arborline.operators.thumbnails import decode_png, fitted_size, resize_png
@@ -118,9 +119,10 @@ def test_nearest_neighbours_at_any_density(table, many_tasks):
 def test_nearest_target_at_any_density(table, many_tasks):
     seekers, targets = _clumps(4), _clumps(5)
 
-    found = nearest_target(table(seekers, POINTS), table(targets, POINTS), 5.0).select("id", "target_id").collect()
+    found = nearest_target(table(seekers, POINTS), table(targets, POINTS), 5.0, crowd=30)
 
-    assert sorted(found) == [(seeker["id"], near) for seeker in seekers for near in _by_distance(seeker, targets, 5)[:1]]
+    expected = [(seeker["id"], near) for seeker in seekers for near in _by_distance(seeker, targets, 5)[:1]]
+    assert sorted(found.select("id", "target_id").collect()) == expected
 
 
 def test_density_clusters_link_crowds_only_where_two_points_are_near(table):

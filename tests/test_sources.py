@@ -49,7 +49,7 @@ def test_fetching_isolates_failures_and_resumes_with_the_unanswered(spark, tmp_p
             raise TimeoutError
         return {"page/2": 503, "page/3": 404}.get(url, 200), url.encode()
 
-    fetcher = HttpFetcher("page/{key}", max_in_flight=2, attempts=2, first_pause_s=0, get=get)
+    fetcher = HttpFetcher("page/{key}", max_in_flight=2, attempts=2, first_pause_s=0, keys_per_call=6, get=get)
     fetch_once(spark.range(10).toDF("key"), fetcher, tmp_path / "store")
     answers = fetch_once(spark.range(1, 11).toDF("key"), fetcher, tmp_path / "store")
 
