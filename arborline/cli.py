@@ -40,7 +40,9 @@ from arborline.streaming.job import read_update_stream
 from arborline.streaming.upserts import ExportIngest, InventoryUpsert
 from arborline.streaming.vacancies import SiteVacancies
 
-TABLES = {"inventory": schemas.INVENTORY, "species": schemas.SPECIES, "heritage": schemas.HERITAGE, "updates": schemas.UPDATES}
+TABLES = {
+    "inventory": schemas.INVENTORY, "species": schemas.SPECIES, "heritage": schemas.HERITAGE, "updates": schemas.UPDATES
+}
 EXPORT_KINDS = {kind.folder: kind for kind in (INVENTORY_EXPORTS, HERITAGE_EXPORTS)}
 STREAM_JOBS = {
     "upsert": InventoryUpsert,
@@ -81,7 +83,8 @@ def _layers(spark: SparkSession, options: Namespace) -> Layers:
 
 
 def _media(spark: SparkSession, options: Namespace) -> MediaService:
-    settings = MediaSettings(**{field.name: getattr(options, field.name) for field in dataclasses.fields(MediaSettings)})
+    names = [field.name for field in dataclasses.fields(MediaSettings)]
+    settings = MediaSettings(**{name: getattr(options, name) for name in names})
     if options.page_url:
         in_flight = options.max_in_flight
         return MediaService(HttpFetcher(options.page_url, in_flight), HttpFetcher(max_in_flight=in_flight), settings)
@@ -165,7 +168,8 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 def harmonise(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder with one GeoJSON collection per city folder into one table."""
     layouts = {
-        city: dataclasses.replace(CITY_LAYOUTS[city], latitude_first=city in options.latitude_first) for city in options.cities
+        city: dataclasses.replace(CITY_LAYOUTS[city], latitude_first=city in options.latitude_first)
+        for city in options.cities
     }
     harmonise_sources(read_collections(spark, options.input), options.output, layouts, options.strict)
 
@@ -208,7 +212,7 @@ def _add_tables(command: ArgumentParser, *names: str) -> None:
         command.add_argument(f"--{name}", metavar="PATH", help=f"the {name}, as Parquet or as a .csv file")
     if "inventory" in names:
         command.add_argument(
-            "--single-line-records", action="store_true", help="no inventory cell spans lines, so CSV can be read in parallel"
+            "--single-line-records", action="store_true", help="no inventory cell spans lines: read its CSV in parallel"
         )
 
 
@@ -223,8 +227,8 @@ def _add_layers(command: ArgumentParser) -> None:
 
 
 def _add_media(command: ArgumentParser) -> None:
-    command.add_argument("--page-url", metavar="URL", help="the address of a species' media page, with {key} for its id")
-    command.add_argument("--recorded-media", metavar="FOLDER", help="or a data folder with the service's recorded answers")
+    command.add_argument("--page-url", metavar="URL", help="a species' media page, with {key} for its id")
+    command.add_argument("--recorded-media", metavar="FOLDER", help="or a data folder with recorded answers")
     command.add_argument("--max-in-flight", type=int, default=HttpFetcher.max_in_flight)
     for field in dataclasses.fields(MediaSettings):
         command.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
@@ -234,7 +238,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="arborline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[SparkSession, Namespace], None], reads_folder: bool = True, epilog: str = "") -> ArgumentParser:
+    def add(
+        run: Callable[[SparkSession, Namespace], None], reads_folder: bool = True, epilog: str = ""
+    ) -> ArgumentParser:
         command = commands.add_parser(
             run.__name__.replace("_", "-"),
             help=run.__doc__,
@@ -284,7 +290,7 @@ def build_parser() -> ArgumentParser:
     cities = {"nargs": "+", "choices": CITY_LAYOUTS, "metavar": "CITY"}
     command.add_argument("--cities", default=list(CITY_LAYOUTS), help="replace only these", **cities)
     command.add_argument("--latitude-first", default=[], help="those that store latitude before longitude", **cities)
-    command.add_argument("--strict", action="store_true", help="fail on two files for a city or on too many size labels")
+    command.add_argument("--strict", action="store_true", help="fail on two files for a city or too many size labels")
 
     add(ingest).add_argument("kind", choices=[*EXPORT_KINDS, "layers"])
     add(mirror)

@@ -25,7 +25,8 @@ _SHORTHANDS = {
     # Bit n, counted from 0, is the next binary digit of the longitude if n is even and of the latitude if it is odd.
     "geohash": """CASE WHEN abs(latitude) < 90 AND abs(longitude) < 180 THEN array_to_string([
         '0123456789bcdefghjkmnpqrstuvwxyz'[1 + list_sum([
-            (floor(if(n % 2 = 0, longitude / 360 + 0.5, latitude / 180 + 0.5) * 2 ** (n // 2 + 1))::BIGINT % 2) << (4 - n % 5)
+            (floor(if(n % 2 = 0, longitude / 360 + 0.5, latitude / 180 + 0.5) * 2 ** (n // 2 + 1))::BIGINT % 2)
+                << (4 - n % 5)
             FOR n IN range(5 * letter, 5 * letter + 5)
         ])::INT] FOR letter IN range(9)], '') END""",
 }

@@ -74,6 +74,9 @@ class LambertConic:
     def latitude(self, x: str, y: str) -> str:
         return self._geographic(self._conformal(x, y))
 
+    def degree_columns(self, x: str, y: str) -> list[str]:
+        return [f"{self.longitude(x, y)} AS longitude", f"{self.latitude(x, y)} AS latitude"]
+
     def to_degrees(self, geometry: str) -> str:
         """A whole geometry with each vertex's ``x`` made its longitude and ``y`` its latitude."""
         halfway = f"named_struct('x', {self.longitude('v.x', 'v.y')}, 'y', {self._conformal('v.x', 'v.y')})"

@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(expression: str, name: str) -> str:
+    """A costly column. As a plain alias it would be computed again inside every filter that Spark pushes past it."""
+    return f"explode(array({expression})) AS {name}"
+
+
 def labels_where(conditions: dict[str, str]) -> str:
     """A sorted array of those labels whose condition holds."""
     labels = ", ".join(f"IF({conditions[label]}, {literal(label)}, NULL)" for label in sorted(conditions))

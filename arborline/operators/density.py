@@ -57,7 +57,12 @@ def _touching_crowds(sites: DataFrame, radius: float, keys: Sequence[str]) -> Da
         pairs_within(cubes, cubes, 3 * radius, keys)
         .where("crowd < other.crowd")
         .selectExpr(
-            "crowd AS src", "box AS a_box", "extent AS a", "other.crowd AS dst", "other.box AS b_box", "other.extent AS b"
+            "crowd AS src",
+            "box AS a_box",
+            "extent AS a",
+            "other.crowd AS dst",
+            "other.box AS b_box",
+            "other.extent AS b",
         )
     )
     links = []
@@ -115,7 +120,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, keys: Se
     edges = checkpointed(union_all(links).selectExpr("src", "dst", f"{geohash_code()} AS place"))
 
     components = connected_components(edges).withColumnRenamed("node", "site")
-    members = checkpointed(core.join(components, "site", "left").selectExpr("site", "nvl(component, site) AS component"))
+    members = checkpointed(
+        core.join(components, "site", "left").selectExpr("site", "coalesce(component, site) AS component")
+    )
     names = aggregate(members, ["component"], "min(site) AS cluster")
     labels = lookup(members, names, ["component"]).selectExpr("site", "cluster", "true AS is_core")
     if min_points > 1:

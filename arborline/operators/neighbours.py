@@ -44,7 +44,8 @@ def _with_reach(points: DataFrame, count: int, radius: float) -> DataFrame:
             squared = 0.0
             for axis in "xyz":
                 own = batch[axis].to_numpy()
-                nearby = np.lib.stride_tricks.sliding_window_view(np.pad(own, span, constant_values=np.inf), 2 * span + 1)
+                padded = np.pad(own, span, constant_values=np.inf)
+                nearby = np.lib.stride_tricks.sliding_window_view(padded, 2 * span + 1)
                 squared += (nearby - own[:, None]) ** 2
             enough = np.sqrt(np.partition(squared, count, axis=1)[:, count])
             yield batch.append_column("reach", pa.array(np.minimum(enough, radius) + SLACK_M))

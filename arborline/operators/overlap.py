@@ -62,7 +62,8 @@ def _boxes_meeting(shapes: DataFrame, cell_size: float) -> DataFrame:
     # One row per grid, of which there are few.
     shifts = [row.own_shift for row in shapes.select("own_shift").distinct().collect()]
     boxes = shapes.drop("edges")
-    as_smaller = boxes.selectExpr("*", f"explode(array({literals(shifts or [0])})) AS shift").where("shift >= own_shift")
+    on_every_grid = boxes.selectExpr("*", f"explode(array({literals(shifts or [0])})) AS shift")
+    as_smaller = on_every_grid.where("shift >= own_shift")
     as_larger = boxes.selectExpr("*", "own_shift AS shift")
     keys = ["shift", "cell_x", "cell_y"]
     a, b = (

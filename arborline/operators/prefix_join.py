@@ -37,7 +37,9 @@ class PrefixIndex:
     def build(cls, entries: DataFrame, keys: Sequence[str] = ()) -> PrefixIndex:
         """``entries`` has one row per ``keys``, ``length`` and ``prefix``, with its ``value``."""
         below_tile = f"(length - 1) % {LENGTHS_PER_TIER}"
-        tile = [f"length - {below_tile} AS _tier", f"shiftright(prefix, {BITS_PER_CHARACTER} * ({below_tile})) AS _tile"]
+        tile = [
+            f"length - {below_tile} AS _tier", f"shiftright(prefix, {BITS_PER_CHARACTER} * ({below_tile})) AS _tile"
+        ]
         packed = "map_from_entries(collect_list(struct(prefix, struct(value, length)))) AS _entries"
         return cls(stored(aggregate(entries, [*keys, *tile], packed), "_tier"), keys)
 

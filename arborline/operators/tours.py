@@ -55,6 +55,7 @@ def plan_routes(stops: DataFrame, keys: Sequence[str], max_stops: int) -> DataFr
         routes.mapInArrow(_order_routes, schema)
         .selectExpr("*", "posexplode(visits) AS (step, visit)")
         .selectExpr(*keys, "route_no", "step", "stops[visit] AS stop", "stops[visits[greatest(step - 1, 0)]] AS before")
-        .selectExpr(*keys, "route_no", "step + 1 AS stop_no", "stop.*", "hypot(stop.x - before.x, stop.y - before.y) AS leg")
+        .selectExpr("*", "hypot(stop.x - before.x, stop.y - before.y) AS leg")
+        .selectExpr(*keys, "route_no", "step + 1 AS stop_no", "stop.*", "leg")
         .drop("position")
     )

@@ -47,7 +47,8 @@ def parse_city_features(features: DataFrame, layouts: Layouts = CITY_LAYOUTS) ->
     sources = discover_sources(features, layouts).where("selected_path IS NOT NULL")
     # At most one row per registered city.
     selected = F.broadcast(sources.selectExpr("selected_path AS file_path", "folder AS city"))
-    return parse_features(spread(features).join(selected, "file_path"), per_city(layouts, lambda city: city.latitude_first))
+    latitude_first = per_city(layouts, lambda city: city.latitude_first)
+    return parse_features(spread(features).join(selected, "file_path"), latitude_first)
 
 
 def readable_features(features: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> DataFrame:
@@ -76,7 +77,8 @@ def check_size_labels(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS, stri
     More labels mean that the city has changed its classes, and that sizes are silently coming out as
     unknown. With ``strict`` that is an error. Labels of dashes alone mean "none" and are not counted.
     """
-    sizes = readable.selectExpr("city", f"inline(array({size_labels(layouts, 'diameter')}, {size_labels(layouts, 'height')}))")
+    diameter, height = size_labels(layouts, "diameter"), size_labels(layouts, "height")
+    sizes = readable.selectExpr("city", f"inline(array({diameter}, {height}))")
     labels = aggregate(sizes.where("property IS NOT NULL"), ["city", "property", "declared", "label"], "count(*) AS n")
     is_found = rf"{stripped('label')} NOT RLIKE r'^-+\z'"
     is_undeclared = f"{is_found} AND NOT array_contains(declared, {stripped('label')})"
@@ -90,14 +92,15 @@ def check_size_labels(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS, stri
         f"sum(IF({is_undeclared}, n, 0)) AS n_undeclared_rows",
     )
     if strict:
-        fail_on_any(checks.where("NOT passed").select("city", "property", "undeclared"), "more size labels than declared")
+        failed = checks.where("NOT passed").select("city", "property", "undeclared")
+        fail_on_any(failed, "more size labels than declared")
     return checks
 
 
 def profile_properties(features: DataFrame) -> DataFrame:
     """Per file and property, of any folder: how often it is present, filled and numeric, and its usual value."""
     values = parse_features(spread(features)).where("readable").selectExpr("file_path", f"inline({property_list()})")
-    counted = aggregate(values, ["file_path", "name AS property", "IF(value = '', NULL, value) AS filled"], "count(*) AS n")
+    counted = aggregate(values, ["file_path", "name AS property", "nullif(value, '') AS filled"], "count(*) AS n")
     return aggregate(
         counted,
         ["file_path", "property"],

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from arborline.functions.sql import literals
 from arborline.functions.text import squeezed, stripped, title_case, to_number
 from arborline.operators.keyed import aggregate, first_per_key, lookup
-from arborline.plans.cities.features import check_size_labels, discover_sources, readable_features, scan_features, size_labels
+from arborline.plans.cities.features import (
+    check_size_labels,
+    discover_sources,
+    readable_features,
+    scan_features,
+    size_labels,
+)
 from arborline.plans.cities.layouts import CITY_LAYOUTS, CityLayout, Layouts, per_city
 from arborline.plans.inventory.trees import EMPTY_SITE_NAMES
 from arborline.schemas import CITY_FEATURES
@@ -47,13 +53,15 @@ def harmonise(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> DataFrame
     def read(setting: Callable[[CityLayout], str | None]) -> str:
         return property_text(f"string({per_city(layouts, setting)})")
 
+    town = per_city(layouts, lambda city: city.town)
     raw = readable.selectExpr(
         "*",
         f"{read(lambda city: city.name_common)} AS common",
         f"{read(lambda city: city.name_botanical)} AS botanical",
         f"{read(lambda city: city.house_number)} AS house_number",
         f"{read(lambda city: city.street)} AS street",
-        f"substring_index({read(lambda city: city.full_address)}, {per_city(layouts, lambda city: city.town)}, 1) AS place",
+        f"substring_index({read(lambda city: city.full_address)}, {town}, 1) AS place",
+        f"{read(lambda city: city.diameter_inches)} AS inches",
         f"{size_labels(layouts, 'diameter')} AS diameter",
         f"{size_labels(layouts, 'height')} AS height",
     )
@@ -67,7 +75,7 @@ def harmonise(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> DataFrame
         "latitude",
         "longitude",
         f"{to_number(read(lambda city: city.value))} AS estimated_value",
-        f"coalesce({_lower_bound('diameter')}, {to_number(read(lambda city: city.diameter_inches))}) AS diameter_min_in",
+        f"coalesce({_lower_bound('diameter')}, {to_number('inches')}) AS diameter_min_in",
         f"double({_upper_bound('diameter')}) AS diameter_max_in",
         f"{_lower_bound('height')} AS height_min_ft",
         f"{_upper_bound('height')} AS height_max_ft",
@@ -111,7 +119,12 @@ def top_names(harmonised: DataFrame, count: int = TOP_NAMES) -> DataFrame:
     top = lookup(top, aggregate(counts, ["city"], "sum(n_trees) AS in_city"), ["city"])
     top = lookup(top, aggregate(counts, ["name_common"], "sum(n_trees) AS of_name"), ["name_common"])
     return top.withColumn("in_region", counts.select(F.sum("n_trees")).scalar()).selectExpr(
-        "city", "rank_no", "name_common", "n_trees", "n_trees / in_city AS city_share", "of_name / in_region AS region_share"
+        "city",
+        "rank_no",
+        "name_common",
+        "n_trees",
+        "n_trees / in_city AS city_share",
+        "of_name / in_region AS region_share",
     )
 
 

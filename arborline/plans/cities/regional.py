@@ -36,7 +36,8 @@ def regional_records(inventory: DataFrame, harmonised: DataFrame) -> DataFrame:
     """Every placed current tree and city feature, named by ``source`` and ``source_no``."""
     shared = ["name_botanical", "name_common", *POSITION]
     own = current_trees(inventory).selectExpr(f"{literal(OWN_SOURCE)} AS source", "row_no AS source_no", *shared)
-    return own.unionByName(harmonised.selectExpr("city AS source", "feature_no AS source_no", *shared)).where(is_placed())
+    others = harmonised.selectExpr("city AS source", "feature_no AS source_no", *shared)
+    return own.unionByName(others).where(is_placed())
 
 
 def with_species_in_any_case(records: DataFrame, species: DataFrame) -> DataFrame:

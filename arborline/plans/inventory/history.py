@@ -41,7 +41,8 @@ def tree_versions(inventory: DataFrame, updates: DataFrame, tracked: Sequence[st
     versions = changes.where(f"NOT (before <=> {state})")
     edited = versions.scan(totals={"version_no": "1"}, following={"valid_to": "modified_at"}).rows
     # Most trees have no edits, and their single version needs no sorting.
-    unedited = _exported_states(inventory, tracked).join(versions.rows.select("tree_id").distinct(), "tree_id", "left_anti")
+    edited_ids = versions.rows.select("tree_id").distinct()
+    unedited = _exported_states(inventory, tracked).join(edited_ids, "tree_id", "left_anti")
     return edited.unionByName(unedited.selectExpr("*", "1L AS version_no"), allowMissingColumns=True).selectExpr(
         "tree_id", "int(version_no) AS version_no", "modified_at AS valid_from", "valid_to", "is_deleted", *tracked
     )

@@ -35,7 +35,8 @@ def rating_groups(species: DataFrame) -> DataFrame:
     threatened = f"int(({folded('iucn_status')} IN ('vulnerable', 'endangered', 'critically endangered')) IS TRUE)"
     derived = f"""CASE {folded('ipc_rating')} WHEN 'high' THEN 5 WHEN 'moderate' THEN 4
         ELSE {UNRATED_GROUP} - {native} - {threatened} END"""
-    group = f"IF(rating_group BETWEEN 1 AND 5, int(rating_group), {derived})" if "rating_group" in species.columns else derived
+    given = "IF(rating_group BETWEEN 1 AND 5, int(rating_group), NULL)" if "rating_group" in species.columns else "NULL"
+    group = f"coalesce({given}, {derived})"
     return species_by_name(species).selectExpr("botanical_name", f"{group} AS rating_group")
 
 
@@ -44,10 +45,10 @@ def fellings(inventory: DataFrame, updates: DataFrame) -> DataFrame:
 
     A withdrawn record says nothing about the site and is passed over. A replanted site can be felled again.
     """
-    tree = "struct(name_botanical, dbh_min, dbh_max, district)"
-    states = edited_tree_states(inventory, updates.where("NOT is_deleted"), ["name_botanical", "dbh_min", "dbh_max", "district"])
+    columns = ["name_botanical", "dbh_min", "dbh_max", "district"]
+    states = edited_tree_states(inventory, updates.where("NOT is_deleted"), columns)
     return (
-        states.scan(previous={"before": tree})
+        states.scan(previous={"before": f"struct({', '.join(columns)})"})
         .rows.where(f"{is_empty_site()} AND before IS NOT NULL AND NOT {is_empty_site('before.name_botanical')}")
         .selectExpr("tree_id", "update_id", "modified_at AS felled_at", "before.*")
     )
@@ -70,7 +71,10 @@ def price_fellings(
     overall_mean = trunks.select(F.expr("try_divide(sum(total), sum(n))")).scalar()
     species_means = trunks.where("name_botanical <> ''").selectExpr("name_botanical", "try_divide(total, n) AS usual")
     rating = f"element_at(array({literals(RATING_BY_GROUP)}), rating_group)"
-    source = "CASE WHEN own > 0 THEN 'measured' WHEN usual > 0 THEN 'species mean' WHEN overall > 0 THEN 'overall mean' END"
+    source = """CASE
+        WHEN own > 0 THEN 'measured'
+        WHEN usual > 0 THEN 'species mean'
+        WHEN overall > 0 THEN 'overall mean' END"""
     return (
         with_species(lookup(felled, species_means, ["name_botanical"]), rating_groups(species))
         .withColumns({"own": F.expr(_TRUNK_INCHES), "overall": overall_mean})

@@ -41,7 +41,7 @@ def with_faults(inventory: DataFrame) -> DataFrame:
 
 
 def validate_inventory(inventory: DataFrame, output: PathLike) -> DataFrame:
-    """Split the inventory into the tables ``clean`` and ``quarantine``, write ``fault_counts``, return the quarantine."""
+    """Write the tables ``clean``, ``quarantine`` and ``fault_counts``, and return the quarantine."""
     checked = checkpointed(with_faults(inventory))
     tables = {
         "clean": checked.where("size(faults) = 0").drop("faults"),

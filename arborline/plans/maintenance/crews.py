@@ -22,18 +22,20 @@ SEGMENTS_PER_ROUTE = 60
 def crew_areas(inventory: DataFrame, zones: DataFrame, areas: int = CREW_AREAS) -> DataFrame:
     """Each standing tree that is in a zone, with its position in feet and the nearest of ``areas`` centres."""
     zoned = with_zones(standing_trees(inventory), lowest_zone_index(zones), "left_semi")
-    points = checkpointed(zoned.selectExpr("tree_id", f"{STATE_PLANE.easting()} AS x", f"{STATE_PLANE.northing()} AS y"))
+    points = checkpointed(
+        zoned.selectExpr("tree_id", f"{STATE_PLANE.easting()} AS x", f"{STATE_PLANE.northing()} AS y")
+    )
     return k_means(points, areas).toDF("tree_id", "x_ft", "y_ft", "area_no", "centre_x_ft", "centre_y_ft")
 
 
 def segment_stops(layers: Layers) -> DataFrame:
-    """Each street segment as a stop: the middle ``x`` and ``y`` of its first feature, that one's length, and its zone."""
+    """Each street segment as a stop: the middle ``x`` and ``y``, the length and the zone of its first feature."""
     first_lines = aggregate(street_features(layers.planting), ["segment"], "min_by(geom_lines, feature_no) AS lines")
     middle = [f"(line[(size(line) - 1) DIV 2].{axis} + line[size(line) DIV 2].{axis}) / 2 AS {axis}" for axis in "xy"]
     stops = (
         first_lines.selectExpr("segment", "lines[0] AS line", f"{geometry.length('lines')} AS segment_ft")
         .selectExpr("segment", "segment_ft", *middle)
-        .selectExpr("*", f"{STATE_PLANE.longitude('x', 'y')} AS longitude", f"{STATE_PLANE.latitude('x', 'y')} AS latitude")
+        .selectExpr("*", *STATE_PLANE.degree_columns("x", "y"))
     )
     return with_lowest_zone(stops, lowest_zone_index(layers.zones), ["segment"])
 

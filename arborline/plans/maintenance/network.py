@@ -77,7 +77,11 @@ def work_blocks(
     )
     members = checkpointed(lookup(members, trees, ["segment"]))
     blocks = aggregate(
-        members, ["component"], "min(segment) AS block_id", "count(*) AS n_segments", "coalesce(sum(n_trees), 0) AS n_trees"
+        members,
+        ["component"],
+        "min(segment) AS block_id",
+        "count(*) AS n_segments",
+        "coalesce(sum(n_trees), 0) AS n_trees",
     )
     return lookup(members.select("fiscal_year", "segment", "component"), blocks, ["component"]).drop("component")
 

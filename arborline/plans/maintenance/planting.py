@@ -60,9 +60,8 @@ def count_vacant_sites(layer_files: DataFrame, zones: DataFrame) -> DataFrame:
     """The points of the vacant-site layers per zone, each in its lowest. Other layers are not even decoded."""
     files = layer_files.where(rf"file_path RLIKE r'/({STREET_SITES_LAYER}|{MEDIAN_SITES_LAYER})\.(shp|dbf)\z'")
     points = layer_features(parse_layers(files)).where("shape_type = 'Point'")
-    sites = points.selectExpr("layer_path", "record_no", "segment", "inline(flatten(geometry))").selectExpr(
-        "*", f"{STATE_PLANE.longitude('x', 'y')} AS longitude", f"{STATE_PLANE.latitude('x', 'y')} AS latitude"
-    )
+    in_feet = points.selectExpr("layer_path", "record_no", "segment", "inline(flatten(geometry))")
+    sites = in_feet.selectExpr("*", *STATE_PLANE.degree_columns("x", "y"))
     return aggregate(
         with_lowest_zone(sites, lowest_zone_index(zones), ["layer_path", "record_no"]),
         ["pruning_zone"],

@@ -8,7 +8,14 @@ from arborline.functions.sql import literal, literals
 from arborline.functions.text import stripped
 from arborline.operators.keyed import aggregate, keep_last, lookup
 from arborline.plans.inventory.trees import standing_trees, with_heritage_flag
-from arborline.plans.spatial.schedules import FISCAL_YEARS, FiscalYears, Layers, TreeSchedules, load_layers, pruning_years
+from arborline.plans.spatial.schedules import (
+    FISCAL_YEARS,
+    FiscalYears,
+    Layers,
+    TreeSchedules,
+    load_layers,
+    pruning_years,
+)
 from arborline.plans.spatial.segments import line_features, match_segments, segment_index
 from arborline.schemas import HERITAGE, INVENTORY, PLANTING, PRUNING
 from arborline.sources.tables import load
@@ -27,12 +34,17 @@ CYCLE_CALENDAR: Mapping[str, Sequence[str]] = {
 def reconcile_layers(planting: DataFrame, pruning: DataFrame, fiscal_years: FiscalYears = FISCAL_YEARS) -> DataFrame:
     """Each segment id of either layer, its features and listings, and how often the release repeats a tree on it."""
     features = aggregate(
-        line_features(planting), ["segment"], *(f"count_if(layer = '{layer}') AS n_{layer}" for layer in ("street", "median"))
+        line_features(planting),
+        ["segment"],
+        "count_if(layer = 'street') AS n_street",
+        "count_if(layer = 'median') AS n_median",
     )
     # '2017-2018' is counted in n_1718.
-    counts = {f"n_{year[2:4]}{year[-2:]}": f"coalesce(n_listings[{position}], 0)" for position, year in enumerate(fiscal_years)}
-    status = "CASE WHEN n_street IS NULL THEN 'no_geometry' WHEN n_listings IS NULL THEN 'unscheduled' ELSE 'scheduled' END"
-    factors = ["coalesce(bigint(n_street > 0) + bigint(n_median > 0), 0)", *(f"greatest({n}, 1)" for n in counts.values())]
+    names = [f"n_{year[2:4]}{year[-2:]}" for year in fiscal_years]
+    counts = {name: f"coalesce(n_listings[{position}], 0)" for position, name in enumerate(names)}
+    status = "IF(n_street IS NULL, 'no_geometry', IF(n_listings IS NULL, 'unscheduled', 'scheduled'))"
+    n_layers = "coalesce(bigint(n_street > 0) + bigint(n_median > 0), 0)"
+    factors = [n_layers, *(f"greatest({count}, 1)" for count in counts.values())]
     return features.join(pruning_years(pruning, fiscal_years), "segment", "full").selectExpr(
         "segment",
         "coalesce(n_street, 0) AS n_street",
@@ -58,13 +70,15 @@ def workload(inventory: DataFrame, heritage: DataFrame, layers: Layers) -> DataF
 
 
 def cycle_forecast(
-    inventory: DataFrame, planting: DataFrame, pruning: DataFrame, calendar: Mapping[str, Sequence[str]] = CYCLE_CALENDAR
+    inventory: DataFrame,
+    planting: DataFrame,
+    pruning: DataFrame,
+    calendar: Mapping[str, Sequence[str]] = CYCLE_CALENDAR,
 ) -> DataFrame:
     """Segments and standing trees per entry of the calendar. A segment's cycle is the last valid one listed for it."""
     known_cycles = literals(sorted({cycle for cycles in calendar.values() for cycle in cycles}))
-    valid = pruning.selectExpr("segment", "source_layer", "feature_no", f"lower({stripped('cycle_no')}) AS cycle_no").where(
-        f"segment IS NOT NULL AND cycle_no IN ({known_cycles})"
-    )
+    cycles = pruning.selectExpr("segment", "source_layer", "feature_no", f"lower({stripped('cycle_no')}) AS cycle_no")
+    valid = cycles.where(f"segment IS NOT NULL AND cycle_no IN ({known_cycles})")
     trees = aggregate(match_segments(standing_trees(inventory), segment_index(planting)), ["segment"], "count(*) AS n")
     segments = lookup(keep_last(valid, ["segment"], ["source_layer", "feature_no"]), trees, ["segment"])
     per_cycle = aggregate(segments, ["cycle_no"], "count(*) AS n_segments", "sum(n) AS n_trees")

@@ -31,7 +31,8 @@ def with_shards(trees: DataFrame, max_trees: int = TREES_PER_SHARD) -> DataFrame
     prefixes = with_prefixes(trees.select("code")).where(f"length < {PRECISION}")
     crowded = aggregate(prefixes, ["length", "prefix"], "count(*) AS value").where(f"value > {max_trees}")
     shard = code_text(code_prefix("code", "coalesce(found.length, 0) + 1"))
-    return PrefixIndex.build(crowded).longest(trees).selectExpr(*trees.columns, f"coalesce({shard}, '{UNLOCATED}') AS shard")
+    matched = PrefixIndex.build(crowded).longest(trees)
+    return matched.selectExpr(*trees.columns, f"coalesce({shard}, '{UNLOCATED}') AS shard")
 
 
 def write_shards(records: DataFrame, output: PathLike, max_trees: int = TREES_PER_SHARD) -> DataFrame:
@@ -40,16 +41,21 @@ def write_shards(records: DataFrame, output: PathLike, max_trees: int = TREES_PE
     trees = checkpointed(records.selectExpr("tree_id", f"{geohash_code()} AS code", index_entry(records)))
     sharded = with_shards(trees, max_trees)
     shards = stored(
-        aggregate(sharded, ["shard"], "count(*) AS n_trees", "min(tree_id) AS min_tree_id", "max(tree_id) AS max_tree_id")
+        aggregate(
+            sharded, ["shard"], "count(*) AS n_trees", "min(tree_id) AS min_tree_id", "max(tree_id) AS max_tree_id"
+        )
     )
     oversized = shards.where(f"n_trees > {max_trees}")
     entries = sharded.selectExpr("shard", "concat('shards/', shard, '.json') AS path", "entry")
+    in_usual_shards = lookup(entries, oversized, ["shard"], "left_anti")
+    in_oversized_shards = lookup(entries, oversized, ["shard"], "left_semi")
+    listing = shards.selectExpr(f"{json_object(shards.schema)} AS entry")
     with new_version(output) as version:
         concurrently(
             records.sparkSession,
-            lambda: write_json_arrays(lookup(entries, oversized, ["shard"], "left_anti"), version, staging, one_per_task=False),
-            lambda: write_large_json_arrays(lookup(entries, oversized, ["shard"], "left_semi"), version, staging),
-            lambda: write_one_json_array(shards.selectExpr(f"{json_object(shards.schema)} AS entry"), version, SHARD_LIST, staging),
+            lambda: write_json_arrays(in_usual_shards, version, staging, one_per_task=False),
+            lambda: write_large_json_arrays(in_oversized_shards, version, staging),
+            lambda: write_one_json_array(listing, version, SHARD_LIST, staging),
         )
     return shards
 

@@ -19,7 +19,9 @@ MAX_LATITUDE = 85
 CELL_LENGTH = 5
 
 
-def tile_summaries(inventory: DataFrame, heritage: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_ZOOM) -> DataFrame:
+def tile_summaries(
+    inventory: DataFrame, heritage: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
     """Per zoom and tile: its current trees, heritage trees and distinct names, and the trees' mean position.
 
     Trees are first summed per finest tile and name, so only those sums are repeated for the other zooms.

@@ -32,10 +32,11 @@ def train_height_model(trees: DataFrame, output: PathLike) -> DataFrame:
     rows = checkpointed(trees.selectExpr("tree_id", label, fold_of("tree_id", is_labelled), *_FEATURE_COLUMNS))
     model = write_table(fit_effects(rows, "height_group", list(FEATURES), SHRINKAGE), Location.of(output) / "model")
     predictions = checkpointed(_predict(rows, model, "height_group"))
+    shares = ", ".join(f"avg(int(height_group = {group}))" for group in GROUPS)
     figures = predictions.selectExpr(
         "count(height_group) AS labelled_trees",
         "avg(int(predicted_group = height_group)) AS held_out_accuracy",
-        f"greatest({', '.join(f'avg(int(height_group = {group}))' for group in GROUPS)}) AS most_frequent_group_accuracy",
+        f"greatest({shares}) AS most_frequent_group_accuracy",
     )
     write_report(output, **figures.first().asDict())
     return predictions

@@ -50,7 +50,7 @@ def likeliest_botanical(names: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def infer_botanical_names(harmonised: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each city feature that has a common name, with ``predicted_botanical`` (null if none is near) and ``confidence``."""
+    """Each city feature with a common name, its ``predicted_botanical`` (null if none fits) and ``confidence``."""
     kept = ["feature_no", "city", "name_common", "name_botanical"]
     features, pairs = concurrently(
         inventory.sparkSession,

@@ -35,7 +35,9 @@ def describe_segments(inventory: DataFrame, planting: DataFrame) -> DataFrame:
     counts = aggregate(trees, [*_SEGMENT, "coalesce(name_botanical, '') AS species"], "count(*) AS n")
     leading = first_per_key(counts, _SEGMENT, ["n DESC", "species"], CUES_PER_SEGMENT)
     cues = aggregate(leading, _SEGMENT, f"array_append(collect_list(struct(rank_no, species)), {_ANY_SEGMENT}) AS cues")
-    plans = planting_plans(planting).selectExpr("plan_layer AS layer", "segment", "replacement_species AS planned_species")
+    plans = planting_plans(planting).selectExpr(
+        "plan_layer AS layer", "segment", "replacement_species AS planned_species"
+    )
     described = lookup(cues, plans.where("planned_species <> ''"), _SEGMENT)
     return described.selectExpr("*", fold_of("segment", "planned_species IS NOT NULL"))
 
@@ -50,7 +52,8 @@ def _candidates(segments: DataFrame) -> DataFrame:
 
     favourites = first_per_key(counts, ["fold", *cue], ["n DESC", "label"], SUGGESTIONS, rank="place")
     totals = aggregate(counts, ["fold", *cue], "sum(n) AS total")
-    followed = lookup(favourites, totals, ["fold", *cue]).selectExpr("fold", *cue, "label", f"n / (total + {SHRINKAGE}) AS score")
+    share = f"n / (total + {SHRINKAGE}) AS score"
+    followed = lookup(favourites, totals, ["fold", *cue]).selectExpr("fold", *cue, "label", share)
 
     keep_rates = aggregate(counts, ["fold", "rank_no"], "sum(IF(label = species, n, 0)) / sum(n) AS score")
     labels = counts.where("rank_no = 0").selectExpr("fold", "label AS species", "label")
@@ -62,16 +65,20 @@ def recommend(inventory: DataFrame, planting: DataFrame, output: PathLike) -> Da
     """Three ``suggestions`` per segment, best first. Reports the held-out hit rate beside that of the favourites."""
     segments = checkpointed(describe_segments(inventory, planting))
     # A handful of candidates per cue.
-    ranked = aggregate(_candidates(segments), _SEGMENT, "sort_array(collect_list(struct(-score, label))).label AS ranked")
+    best_first = "sort_array(collect_list(struct(-score, label))).label AS ranked"
+    ranked = aggregate(_candidates(segments), _SEGMENT, best_first)
     # With so few labels that a fold's model knows less than three, the list is filled up with the others.
-    popularity = aggregate(segments.where("planned_species IS NOT NULL"), ["planned_species AS label"], "-count(*) AS rarity")
+    labelled = segments.where("planned_species IS NOT NULL")
+    popularity = aggregate(labelled, ["planned_species AS label"], "-count(*) AS rarity")
     top = popularity.orderBy("rarity", "label").limit(SUGGESTIONS)
     favourites = top.selectExpr("sort_array(collect_list(label))").scalar()
     suggestions = f"slice(array_union(coalesce(ranked, array()), favourites), 1, {SUGGESTIONS}) AS suggestions"
     result = checkpointed(
         lookup(segments, ranked, _SEGMENT)
         .withColumn("favourites", favourites)
-        .selectExpr(*_SEGMENT, "planned_species", suggestions, "array_contains(favourites, planned_species) AS is_favourite")
+        .selectExpr(
+            *_SEGMENT, "planned_species", suggestions, "array_contains(favourites, planned_species) AS is_favourite"
+        )
     )
     figures = result.selectExpr(
         "count(planned_species) AS labelled_segments",
@@ -84,4 +91,5 @@ def recommend(inventory: DataFrame, planting: DataFrame, output: PathLike) -> Da
 
 def replacement_species_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suitable replacement species for every segment that has trees."""
-    return recommend(load(spark, data_dir, INVENTORY), load(spark, data_dir, PLANTING), scratch_folder(spark, "recommender"))
+    output = scratch_folder(spark, "recommender")
+    return recommend(load(spark, data_dir, INVENTORY), load(spark, data_dir, PLANTING), output)

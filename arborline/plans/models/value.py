@@ -33,7 +33,8 @@ def train_value_model(harmonised: DataFrame, output: PathLike) -> DataFrame:
     measured = harmonised.where("diameter_min_in >= 0 AND height_min_ft >= 0")
     features = [f"{value} AS {name}" for name, value in FEATURES.items()]
     rows = checkpointed(measured.selectExpr(*kept, fold_of(identity, _IS_LABELLED), *features))
-    model = write_table(fit_effects(rows, "ln(estimated_value)", list(FEATURES), SHRINKAGE), Location.of(output) / "model")
+    effects = fit_effects(rows, "ln(estimated_value)", list(FEATURES), SHRINKAGE)
+    model = write_table(effects, Location.of(output) / "model")
     value = f"IF(score IS NULL, 0D, exp(least(score, {MAX_LOG_VALUE}))) AS predicted_value"
     predictions = checkpointed(with_score(rows, model, list(FEATURES)).selectExpr(*kept, value))
 

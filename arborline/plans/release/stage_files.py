@@ -17,7 +17,7 @@ from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, Layers, ReleaseSc
 from arborline.schemas import EXPORT_FILES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
-from arborline.sinks.files import at_path, write_files, write_json_arrays
+from arborline.sinks.files import write_files, write_json_arrays
 from arborline.sinks.tables import write_table
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.files import in_folder
@@ -41,7 +41,7 @@ def _field(name: str, sql_type: str) -> str:
 
 
 def read_records(files: DataFrame, output: PathLike, types: dict[str, str]) -> DataFrame:
-    """The objects of the readable ``files``, with typed columns for ``types``; the others go to ``<output>/quarantine``."""
+    """The objects in ``files``, with a column for each of ``types``. Unreadable files go to ``<output>/quarantine``."""
     parsed = parse_json_arrays(spread(files))
     parsed = checkpointed(parsed.selectExpr("*", *(_field(name, sql_type) for name, sql_type in types.items())))
     unreadable = parsed.where("reason IS NOT NULL").select("file_id", "file_path", "landed_at", "reason")
@@ -111,8 +111,10 @@ def split_records(files: DataFrame, output: PathLike) -> DataFrame:
     marked = checkpointed(
         lookup(records, last_arrivals, ["tree_id"]).selectExpr("*", f"{arrival} <=> last_arrival AS is_document")
     )
-    entries = marked.selectExpr(f"to_json(map_filter(fields, (name, value) -> name IN ({literals(MAP_FIELDS)}))) AS entry")
-    tree_documents = marked.where("is_document").selectExpr(f"{DOCUMENT_PATH} AS file_path", "to_json(fields) AS document")
+    map_fields = f"map_filter(fields, (name, value) -> name IN ({literals(MAP_FIELDS)}))"
+    entries = marked.selectExpr(f"to_json({map_fields}) AS entry")
+    winners = marked.where("is_document")
+    tree_documents = winners.selectExpr(f"{DOCUMENT_PATH} AS file_path", "to_json(fields) AS document")
     write_site(Location.of(output) / "site", entries, [document_files(tree_documents)])
     absent = f"array_except(array({literals(sorted(MAP_FIELDS))}), map_keys(fields)) AS absent_fields"
     return marked.selectExpr("file_id", "record_no", *MAP_FIELDS, absent, "is_document")
@@ -124,7 +126,8 @@ def _stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed JSON arrays, written out again with segment, schedules and zone."""
-    return add_schedules(_stage_files(spark, data_dir), load_layers(spark, data_dir), scratch_folder(spark, "spatial-stage"))
+    output = scratch_folder(spark, "spatial-stage")
+    return add_schedules(_stage_files(spark, data_dir), load_layers(spark, data_dir), output)
 
 
 def split_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:

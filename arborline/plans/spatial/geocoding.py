@@ -28,7 +28,9 @@ def house_number_ranges(planting: DataFrame) -> DataFrame:
         street_features(planting)
         .selectExpr("segment", f"{normalised('full_name')} AS street_name", sides)
         .where("first IS NOT NULL AND last IS NOT NULL")
-        .selectExpr("segment", "street_name", "bigint(least(first, last)) AS low", "bigint(greatest(first, last)) AS high")
+        .selectExpr(
+            "segment", "street_name", "bigint(least(first, last)) AS low", "bigint(greatest(first, last)) AS high"
+        )
         .distinct()
         .selectExpr("*", f"{bits} AS bits")
         .selectExpr("*", "explode(sequence(shiftright(low, bits), shiftright(high, bits))) AS bucket")
@@ -36,7 +38,7 @@ def house_number_ranges(planting: DataFrame) -> DataFrame:
 
 
 def geocode(trees: DataFrame, planting: DataFrame) -> DataFrame:
-    """Each tree with its ``house_number``, how many segments' ranges hold that, and the ``segment`` if just one does."""
+    """Each tree's ``house_number``, how many segments' ranges hold it, and the ``segment`` if just one does."""
     address = ["street_name", "house_number"]
     house_number = "int(regexp_substr(address, '^[0-9]{1,9}(?![0-9])'))"
     addressed = checkpointed(

@@ -76,7 +76,9 @@ def planting_plans(planting: DataFrame) -> DataFrame:
 
 def listings(pruning: DataFrame, fiscal_years: FiscalYears = FISCAL_YEARS) -> DataFrame:
     """The pruning rows that name a segment in one of the years' layers, with their ``fiscal_year``."""
-    years = ", ".join(f"IF(source_layer IN ({literals(layers)}), {literal(year)}, NULL)" for year, layers in fiscal_years.items())
+    years = ", ".join(
+        f"IF(source_layer IN ({literals(layers)}), {literal(year)}, NULL)" for year, layers in fiscal_years.items()
+    )
     all_layers = literals(layer for layers in fiscal_years.values() for layer in layers)
     listed = pruning.where(f"segment IS NOT NULL AND source_layer IN ({all_layers})")
     return listed.selectExpr("*", f"explode(array({years})) AS fiscal_year").where("fiscal_year IS NOT NULL")

@@ -45,12 +45,7 @@ def vertices(features: DataFrame) -> DataFrame:
     columns = [column for column in features.columns if column != "geom_lines"]
     return (
         features.selectExpr(*columns, "posexplode(flatten(geom_lines)) AS (position, vertex)")
-        .selectExpr(
-            *columns,
-            "position + 1 AS vertex_no",
-            f"{STATE_PLANE.longitude('vertex.x', 'vertex.y')} AS longitude",
-            f"{STATE_PLANE.latitude('vertex.x', 'vertex.y')} AS latitude",
-        )
+        .selectExpr(*columns, "position + 1 AS vertex_no", *STATE_PLANE.degree_columns("vertex.x", "vertex.y"))
         .selectExpr("*", f"{geohash_code()} AS code")
     )
 

@@ -28,7 +28,7 @@ def line_index(planting: DataFrame, within_ft: float = SNAP_WITHIN_FT) -> LineIn
 
 
 def snap(trees: DataFrame, index: LineIndex) -> DataFrame:
-    """Add the nearest ``line`` (``feature_no`` and ``segment``) and its ``distance`` in feet to distinct rows with a ``layer``."""
+    """To distinct rows with a ``layer``, add the nearest ``line`` (feature and segment) and its ``distance``."""
     x, y = (f"IF({is_located()}, {feet}, NULL)" for feet in (STATE_PLANE.easting(), STATE_PLANE.northing()))
     return index.nearest(trees, x, y, TIE_FT)
 
@@ -40,12 +40,15 @@ def _positions(inventory: DataFrame) -> DataFrame:
 def nearest_lines(inventory: DataFrame, planting: DataFrame) -> DataFrame:
     """Each record with the nearest line feature of its layer, if one is within 300 feet."""
     trees = _positions(inventory).selectExpr("row_no", "tree_id", "latitude", "longitude", TREE_LAYER)
-    return snap(trees, line_index(planting)).selectExpr("row_no", "tree_id", "layer", "line.*", "distance AS distance_ft")
+    snapped = snap(trees, line_index(planting))
+    return snapped.selectExpr("row_no", "tree_id", "layer", "line.*", "distance AS distance_ft")
 
 
 def match_agreement(inventory: DataFrame, planting: DataFrame) -> DataFrame:
     """Per layer and length of the shared geohash prefix, how often that match picks the nearest segment."""
-    prefixes, lines = concurrently(inventory.sparkSession, lambda: segment_index(planting), lambda: line_index(planting))
+    prefixes, lines = concurrently(
+        inventory.sparkSession, lambda: segment_index(planting), lambda: line_index(planting)
+    )
     matched = match_segments(_positions(inventory), prefixes).drop("tree_id", "location_description")
     counts = aggregate(
         snap(matched, lines),

@@ -28,7 +28,9 @@ def neighbours(inventory: DataFrame, count: int = NEIGHBOURS, within_m: float =
     return nearest.selectExpr("id AS tree_id", "rank_no", "neighbour_id", "distance_m")
 
 
-def groves(inventory: DataFrame, spacing_m: float = GROVE_SPACING_M, min_neighbours: int = GROVE_NEIGHBOURS) -> DataFrame:
+def groves(
+    inventory: DataFrame, spacing_m: float = GROVE_SPACING_M, min_neighbours: int = GROVE_NEIGHBOURS
+) -> DataFrame:
     """Each standing tree with its grove, if any. A grove's core trees have ``min_neighbours`` within ``spacing_m``."""
     clustered = density_clusters(checkpointed(_points(inventory)), spacing_m, min_neighbours + 1)
     members = checkpointed(clustered.selectExpr("id AS tree_id", "is_core", "cluster AS grove_id"))

@@ -98,7 +98,8 @@ def with_lowest_zone(trees: DataFrame, index: PolygonIndex, key: Sequence[str])
 
 def overlapping_zones(zones: DataFrame, min_share: float = MIN_OVERLAP_SHARE) -> DataFrame:
     """Pairs of zone features, with their common area as a share of the smaller one's."""
-    pairs = overlap_shares(sound_zones(zones).selectExpr("feature_no AS id", "geom_rings AS rings"), USUAL_ZONE_FT, min_share)
+    polygons = sound_zones(zones).selectExpr("feature_no AS id", "geom_rings AS rings")
+    pairs = overlap_shares(polygons, USUAL_ZONE_FT, min_share)
     for side in "ab":
         pairs = lookup(pairs, zones.selectExpr(f"feature_no AS id_{side}", f"zone_id AS zone_{side}"), [f"id_{side}"])
     return pairs.selectExpr("id_a AS feature_a", "id_b AS feature_b", "zone_a", "zone_b", "share AS overlap_share")

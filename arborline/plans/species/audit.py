@@ -36,9 +36,14 @@ def worklist(findings: DataFrame) -> DataFrame:
     names = aggregate(findings, ["species_id", "name"], "count(*) AS n")
     usual_names = aggregate(names, ["species_id"], f"{most_frequent('name', 'n')} AS name_botanical")
     totals = aggregate(
-        findings, ["species_id"], "count(*) AS n_rows", "count(DISTINCT tree_id) AS n_trees", "max(modified) AS last_modified"
+        findings,
+        ["species_id"],
+        "count(*) AS n_rows",
+        "count(DISTINCT tree_id) AS n_trees",
+        "max(modified) AS last_modified",
     )
-    ranked = Ordered.of(lookup(totals, usual_names, ["species_id"]), [], ["-n_trees", "species_id IS NULL", "species_id"])
+    most_trees_first = ["-n_trees", "species_id IS NULL", "species_id"]
+    ranked = Ordered.of(lookup(totals, usual_names, ["species_id"]), [], most_trees_first)
     return ranked.scan(totals={"priority": "1"}).rows.selectExpr(
         "species_id", "n_rows", "n_trees", "name_botanical", "last_modified", "int(priority) AS priority"
     )
@@ -46,7 +51,8 @@ def worklist(findings: DataFrame) -> DataFrame:
 
 def missing_species_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory record whose species id is not in the sheet, also written as a CSV report."""
-    return audit_species(load(spark, data_dir, INVENTORY), load(spark, data_dir, SPECIES), scratch_folder(spark, "audit"))
+    output = scratch_folder(spark, "audit")
+    return audit_species(load(spark, data_dir, INVENTORY), load(spark, data_dir, SPECIES), output)
 
 
 def missing_species_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def overridden_entries(species: DataFrame) -> DataFrame:
         if column not in ("row_no", "botanical_name")
     }
     conflicting = labels_where({column: f"min({value}) <> max({value})" for column, value in filled.items()})
-    lost = labels_where({column: f"max(IF({value} IS NULL, NULL, row_no)) < max(row_no)" for column, value in filled.items()})
+    last_filled = {column: f"max(IF({value} IS NULL, NULL, row_no))" for column, value in filled.items()}
+    lost = labels_where({column: f"{row_no} < max(row_no)" for column, row_no in last_filled.items()})
     return aggregate(
         _named(species),
         ["botanical_name"],
@@ -55,7 +56,9 @@ def key_conflicts(inventory: DataFrame, species: DataFrame) -> DataFrame:
     """The inventory's pairs of species id and name for which a lookup by id and one by name do not agree."""
     pairs = aggregate(inventory, ["species_id", "coalesce(name_botanical, '') AS name_botanical"], "count(*) AS n_rows")
     known_ids = species.selectExpr("species_id", "true AS id_known").distinct()
-    known_names = species_by_name(species).selectExpr("botanical_name", "species_id AS lookup_species_id", "true AS name_known")
+    known_names = species_by_name(species).selectExpr(
+        "botanical_name", "species_id AS lookup_species_id", "true AS name_known"
+    )
     problem = """CASE
         WHEN id_known IS NULL THEN IF(name_known, 'id_unknown', 'both_unknown')
         WHEN name_known IS NULL THEN 'name_unknown'
@@ -72,7 +75,9 @@ def suggest_names(inventory: DataFrame, species: DataFrame, max_typos: int = MAX
     names = aggregate(inventory.where("name_botanical <> ''"), ["name_botanical"], "count(*) AS n_rows")
     missed = names.join(species, F.expr("name_botanical = botanical_name"), "left_anti")
     missed = checkpointed(missed.selectExpr("*", f"lower({squeezed('name_botanical')}) AS name"))
-    spellings = aggregate(species, [f"{normalised('botanical_name')} AS known_name"], "min(botanical_name) AS suggestion")
+    spellings = aggregate(
+        species, [f"{normalised('botanical_name')} AS known_name"], "min(botanical_name) AS suggestion"
+    )
     near = similar_names(missed, spellings, max_typos).join(spellings, "known_name")
     closest = aggregate(near, ["name"], "min(struct(distance, suggestion)) AS best")
     return lookup(missed, closest, ["name"]).selectExpr("name_botanical", "n_rows", "best.suggestion", "best.distance")

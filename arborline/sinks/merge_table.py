@@ -107,7 +107,7 @@ class RevisableTable:
         return self._table.read(narrow).where("_holds").drop("_batch", "_holds")
 
     def revise(self, rows: DataFrame, withdrawn: DataFrame | None, batch: int) -> None:
-        """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both ends up with its new row."""
+        """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both gets its new row."""
         changes = rows.selectExpr("*", "true AS _holds")
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.selectExpr(*self._key, "false AS _holds"), allowMissingColumns=True)

@@ -29,7 +29,9 @@ def read_output(spark: SparkSession, folder: PathLike) -> DataFrame:
     return read_parts(spark, folder, state["folders"], StructType.fromJson(state["schema"]))
 
 
-def write_table(rows: DataFrame, folder: PathLike, partition_by: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: PathLike, partition_by: Sequence[str] = (), tag: str | None = None
+) -> DataFrame:
     """Make ``rows`` the current version of a Parquet table, and return that table."""
     folder, version = Location.of(folder), new_name()
     rows.write.parquet((folder / version).uri, partitionBy=list(partition_by))
@@ -39,7 +41,7 @@ def write_table(rows: DataFrame, folder: PathLike, partition_by: Sequence[str] =
 
 
 def replace_partitions(rows: DataFrame, folder: PathLike, column: str, values: Collection[str]) -> DataFrame:
-    """Replace the table's rows whose ``column`` is one of ``values`` by ``rows``, keep all others, and return the table."""
+    """Put ``rows`` in place of the table's rows whose ``column`` is one of ``values``, and return the whole table."""
     folder, version = Location.of(folder), new_name()
     rows.selectExpr("*", f"{column} AS part").write.parquet((folder / version).uri, partitionBy="part")
     kept = [name for name in read_pointer(folder).get("folders", []) if unquote(name.split("=")[-1]) not in values]

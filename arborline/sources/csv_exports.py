@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from arborline.functions import csv_text
-from arborline.functions.sql import literals
+from arborline.functions.sql import computed_once, literals
 from arborline.functions.text import typed_cell
 from arborline.schemas import Table
 
@@ -40,10 +40,11 @@ def parse_exports(landings: DataFrame, table: Table, required: Sequence[str], ke
     records = (
         files.selectExpr(*ORIGIN, "missing", "width", "slots", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no IS DISTINCT FROM 0")
-        .selectExpr("*", f"explode(array({csv_text.cells('record')})) AS cells")
+        .selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
     )
     values = [
-        f"{typed_cell(f'get(cells, slots[{slot}])', table.types[column])} AS {column}" for slot, column in enumerate(headers)
+        typed_cell(f"get(cells, slots[{slot}])", table.types[column]) + f" AS {column}"
+        for slot, column in enumerate(headers)
     ]
     reason = f"""CASE
         WHEN missing <> '' THEN concat('missing headers: ', missing)

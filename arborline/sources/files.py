@@ -53,4 +53,5 @@ def read_landed_files(
 
 def in_folder(landings: DataFrame, folder: str, extension: str) -> DataFrame:
     """The landings of one kind, which leaves out unfinished uploads such as '.csv.tmp'."""
-    return landings.where(f"startswith(file_path, {literal(folder + '/')}) AND endswith(file_path, {literal('.' + extension)})")
+    prefix, suffix = literal(f"{folder}/"), literal(f".{extension}")
+    return landings.where(f"startswith(file_path, {prefix}) AND endswith(file_path, {suffix})")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import parse_strictly, restore_numbers, starts_object
+from arborline.functions.sql import computed_once
 from arborline.operators.keyed import lookup
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
@@ -18,7 +19,7 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     """``feature_no``, ``file_path`` and ``feature_json`` for every feature of the '.geojson' files under ``root``.
 
     Any other file, and any collection that is unreadable, gives one row with a null ``feature_json``, so that
-    it can be reported. A collection is one JSON value and is read by one task; its features are then dealt out and stored.
+    it can be reported. A collection is one JSON value, so one task reads it; its features are then dealt out.
     """
     files = read_binary_files(spark, root)
     numbers = Ordered.of(files.select("file_path"), [], ["file_path"]).scan(totals={"file_no": "1"}).rows
@@ -44,8 +45,7 @@ def parse_features(features: DataFrame, latitude_first: str = "false") -> DataFr
     numbers = [f"to_json(get(feature.value.geometry.coordinates, {axis}))" for axis in (0, 1)]
     is_point = "feature.value.geometry.type = 'Point' AND _x RLIKE '^[-0-9]' AND _y RLIKE '^[-0-9]'"
     feature = parse_strictly("feature_json", _FEATURE, keep_numbers=True)
-    # Exploding a one-element array keeps later filters from being pushed down as second copies of the parsing.
-    parsed = features.selectExpr("*", f"explode(array({feature})) AS feature")
+    parsed = features.selectExpr("*", computed_once(feature, "feature"))
     return parsed.selectExpr("*", f"{numbers[0]} AS _x", f"{numbers[1]} AS _y").selectExpr(
         *features.columns,
         f"coalesce(feature.valid AND {starts_object('feature_json')}, false) AS readable",

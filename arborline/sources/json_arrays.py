@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from arborline.functions.json_text import parse_strictly
+from arborline.functions.sql import computed_once
 from arborline.storage import PathLike
 
+_OBJECTS = "array<map<string, variant>>"
+
 
 def read_json_arrays(spark: SparkSession, path: PathLike, schema: StructType | str) -> DataFrame:
     """The records of all the arrays under ``path``, in a declared schema. A malformed file is an error."""
@@ -24,7 +27,7 @@ def parse_json_arrays(landings: DataFrame) -> DataFrame:
         WHEN parsed.valid IS NOT TRUE THEN 'not valid JSON'
         WHEN forall(parsed.value, item -> item IS NOT NULL) IS NOT TRUE THEN 'not an array of objects' END"""
     return (
-        landings.selectExpr(*origin, f"explode(array({parse_strictly('file_text', 'array<map<string, variant>>')})) AS parsed")
+        landings.selectExpr(*origin, computed_once(parse_strictly("file_text", _OBJECTS), "parsed"))
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(*origin, "reason", "posexplode_outer(IF(reason IS NULL, parsed.value, NULL)) AS (position, fields)")
         .where("reason IS NOT NULL OR position IS NOT NULL")

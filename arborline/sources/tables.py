@@ -52,7 +52,8 @@ def with_row_numbers(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     blocks = aggregate(rows, block, "count(*) AS _n", "max(_id) AS _last_id")
     numbered = Ordered.of(blocks, [], block).scan(totals={"_last_row_no": "_n"}).rows
-    return lookup(rows, numbered, block).selectExpr("_last_row_no - (_last_id - _id) AS row_no", *map(quoted, rows.columns[3:]))
+    selected = map(quoted, rows.drop(*block, "_id").columns)
+    return lookup(rows, numbered, block).selectExpr("_last_row_no - (_last_id - _id) AS row_no", *selected)
 
 
 def read_sheet(spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True) -> DataFrame:
@@ -63,7 +64,7 @@ def read_sheet(spark: SparkSession, path: PathLike, table: Table, multi_line: bo
     cells = read_csv(spark, path, multi_line)
     names = {**{column: column for column in table.types}, **{header: name for name, header in table.headers.items()}}
     columns = [
-        f"{typed_cell(quoted(header), table.types[names[header]])} AS {names[header]}" if header in names else quoted(header)
+        f"{typed_cell(quoted(header), table.types[name])} AS {name}" if (name := names.get(header)) else quoted(header)
         for header in cells.columns
     ]
     return cells.selectExpr(*columns) if "row_no" in cells.columns else with_row_numbers(cells, columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from arborline.operators.keyed import aggregate, lookup, union_all
+from arborline.operators.keyed import aggregate, lookup
 from arborline.schemas import UPDATES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.sinks.merge_table import RevisableTable, latest_by
@@ -26,7 +26,8 @@ _EXCUSE = f"""CASE
     WHEN district IS NULL THEN 'no district'
     WHEN modified_at IS NULL THEN 'no modified_at'
     WHEN received_at < modified_at THEN 'modified after it was received'
-    WHEN unix_micros(received_at) - unix_micros(modified_at) > {MAX_DELAY_HOURS * 60 * _MINUTE_US}L THEN 'too late' END"""
+    WHEN unix_micros(received_at) - unix_micros(modified_at) > {MAX_DELAY_HOURS * 60 * _MINUTE_US}L THEN 'too late'
+    END"""
 
 
 def _period(timestamp: str, length_us: str) -> str:
@@ -111,7 +112,8 @@ class CrewVisits(JournalledJob):
         self.visits = RevisableTable(spark, self.output / "visits", ["district", "first_edit"])
 
     def relevant(self, updates: DataFrame) -> DataFrame:
-        return updates.where(f"{_EXCUSE} IS NULL").selectExpr("update_id", "received_at", "modified_at", "district", "tree_id")
+        timely = updates.where(f"{_EXCUSE} IS NULL")
+        return timely.selectExpr("update_id", "received_at", "modified_at", "district", "tree_id")
 
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
         if not self.visits.exists:
@@ -121,7 +123,7 @@ class CrewVisits(JournalledJob):
         reachable = lookup(self.visits.read(), earliest, ["district"], "inner").where(
             f"unix_micros(earliest) - unix_micros(last_edit) <= {_GAP_US}"
         )
-        starts = checkpointed(union_all([reachable.select("district", "first_edit"), earliest.toDF("district", "first_edit")]))
+        starts = checkpointed(reachable.select("district", "first_edit").union(earliest))
         since = aggregate(starts, ["district"], "min(first_edit) AS since")
         recent = since_earliest(self.journal.read(), starts.toDF("district", "modified_at"), "modified_at")
         edits = lookup(recent, since, ["district"], "inner").where("modified_at >= since")

@@ -13,7 +13,9 @@ from arborline.streaming.replay import replay_updates
 
 
 def _add_up(alerts: DataFrame) -> DataFrame:
-    return aggregate(alerts, ["species_id"], "sum(n_updates) AS n_updates", "sum(n_trees) AS n_trees", "min(first) AS first")
+    return aggregate(
+        alerts, ["species_id"], "sum(n_updates) AS n_updates", "sum(n_trees) AS n_trees", "min(first) AS first"
+    )
 
 
 class SpeciesAlerts(JournalledJob):
@@ -31,10 +33,12 @@ class SpeciesAlerts(JournalledJob):
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
         sighting = ["species_id", "tree_id"]
         first = "min(struct(received_at, update_id, tree_id, name_botanical)) AS first"
-        earlier = lookup(self.journal.read_before_last_batch(), fresh.select(*sighting).distinct(), sighting, "left_semi")
+        sighted = fresh.select(*sighting).distinct()
+        earlier = lookup(self.journal.read_before_last_batch(), sighted, sighting, "left_semi")
         counted = earlier.selectExpr(*sighting, "true AS was_counted").distinct()
         changes = lookup(aggregate(fresh, sighting, "count(*) AS n_updates", first), counted, sighting)
-        self.alerts.merge(changes.selectExpr("species_id", "n_updates", "IF(was_counted, 0L, 1L) AS n_trees", "first"), batch_id)
+        increments = changes.selectExpr("species_id", "n_updates", "IF(was_counted, 0L, 1L) AS n_trees", "first")
+        self.alerts.merge(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().selectExpr(

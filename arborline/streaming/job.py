@@ -55,7 +55,12 @@ class StreamJob(ABC):
         return MergeTable(self.spark, self.output / name, fold)
 
     def _each_batch(
-        self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None], until_drained: bool, mode: str = "append"
+        self,
+        rows: DataFrame,
+        name: str,
+        apply: Callable[[DataFrame, int], None],
+        until_drained: bool,
+        mode: str = "append",
     ) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(apply).outputMode(mode)
         writer = writer.trigger(availableNow=True) if until_drained else writer
@@ -76,7 +81,7 @@ class JournalledJob(StreamJob):
 
     @abstractmethod
     def relevant(self, updates: DataFrame) -> DataFrame:
-        """The rows and columns of a batch of first deliveries to journal; ``update_id`` and ``received_at`` must stay."""
+        """What to journal of a batch of first deliveries. ``update_id`` and ``received_at`` must stay."""
 
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
         """Bring the job's other tables up to date with the rows that this batch added to the journal."""

@@ -48,7 +48,8 @@ class InventoryUpsert(StreamJob):
 def _latest_with_count(records: DataFrame) -> DataFrame:
     fields = [column for column in records.columns if column not in ("tree_id", "n_records")]
     latest = f"max_by(struct({', '.join(fields)}), struct(landed_at, file_id, record_no)) AS latest"
-    return aggregate(records, ["tree_id"], latest, "sum(n_records) AS n_records").selectExpr("tree_id", "latest.*", "n_records")
+    per_tree = aggregate(records, ["tree_id"], latest, "sum(n_records) AS n_records")
+    return per_tree.selectExpr("tree_id", "latest.*", "n_records")
 
 
 class ExportIngest(StreamJob):
@@ -101,5 +102,13 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree's latest exported record and its number of records, once all exports have landed."""
     job = ExportIngest(spark, scratch_folder(spark, "export-ingest"))
     return replay_exports(job, load(spark, data_dir, EXPORT_FILES)).select(
-        "tree_id", "landed_at", "file_id", "record_no", "species_id", "name_botanical", "latitude", "longitude", "n_records"
+        "tree_id",
+        "landed_at",
+        "file_id",
+        "record_no",
+        "species_id",
+        "name_botanical",
+        "latitude",
+        "longitude",
+        "n_records",
     )

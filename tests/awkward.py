@@ -29,8 +29,9 @@ def _trees(home: dict, streets: list[dict]) -> list[dict]:
         (longitude, latitude), (latitude, -longitude), (-longitude, latitude), (-latitude, longitude),
     ]
     names = [
-        None, "", " ", f"Odd{NO_BREAK} oak ", "ODD OAK", "Odd oka", "Édd oak", "Odd 🌳oak", "Odd", "Od", "Stump", "stump",
-        " Leading", 'Say "oak", twice', "Twice", "twice ", *(f"Pictured {page}" for page in PAGE_IDS),
+        None, "", " ", f"Odd{NO_BREAK} oak ", "ODD OAK", "Odd oka", "Édd oak", "Odd 🌳oak", "Odd", "Od",
+        "Stump", "stump", " Leading", 'Say "oak", twice', "Twice", "twice ",
+        *(f"Pictured {page}" for page in PAGE_IDS),
     ]
     dates = ["02/30/2018 02:05:00 PM", "02/29/2016 12:00:00 AM", "03/27/2018 13:05:00 PM", "3/27/2018 02:05:00 PM",
              "03/27/2018 02:05:00 PM\n", "09/30/2018 02:30:00 AM", "03/27/2018 02:05:00 pm", None]
@@ -40,7 +41,10 @@ def _trees(home: dict, streets: list[dict]) -> list[dict]:
         *({"name_botanical": name, "species_id": rng.choice([None, 1, 2, 77])} for name in names),
         *({"date_modified": date, "species_id": 78} for date in dates),
         *({"address": address, "street": f" odd{EM_SPACE} WAY", "latitude": None} for address in addresses),
-        *({"address": str(street["left_from"]), "street": street["full_name"], "longitude": NAN} for street in streets[:5]),
+        *(
+            {"address": str(street["left_from"]), "street": street["full_name"], "longitude": NAN}
+            for street in streets[:5]
+        ),
         *({"location_description": text} for text in ("MEDIAN", "median ", None, "Median")),
         {"height_min": 9, "height_max": 3, "dbh_min": 0, "dbh_max": None, "district": None},
         {"dbh_min": 9, "dbh_max": 3, "name_common": None},
@@ -74,7 +78,12 @@ def _updates(home: dict) -> list[dict]:
         add(7, edited, delay, name_botanical=name, is_deleted=rng.random() < 0.1, species_id=rng.choice([77, 79, None]))
     # One visit that goes on for three days, in gaps of exactly an hour, some of them bridged days later.
     for hour in range(0, 24 * 3):
-        add(2000 + hour % 5, datetime(2020, 2, 28, tzinfo=UTC) + timedelta(hours=hour), timedelta(days=hour % 7), district=501)
+        add(
+            2000 + hour % 5,
+            datetime(2020, 2, 28, tzinfo=UTC) + timedelta(hours=hour),
+            timedelta(days=hour % 7),
+            district=501,
+        )
     for delay in (timedelta(hours=168), timedelta(hours=168, microseconds=1), timedelta(microseconds=-1), timedelta(0)):
         add(1001, START, delay, district=502)
     add(1001, START + timedelta(hours=1, microseconds=1), district=502)
@@ -150,24 +159,45 @@ def _zones(origin: tuple[float, float]) -> list[dict]:
 
 
 def _city_features(home: dict) -> list[dict]:
-    def feature(coordinates: object = (home["longitude"], home["latitude"] + 40.5 * METRE), **properties: object) -> str:
+    def feature(
+        coordinates: object = (home["longitude"], home["latitude"] + 40.5 * METRE), **properties: object
+    ) -> str:
         return json.dumps({"properties": properties, "geometry": {"type": "Point", "coordinates": coordinates}})
 
     name = home["name_common"]
     texts = [
-        feature(species="o'neil  plane-TREE 26TH", botanical="ÉCLAIR ñandú", Address=12.0, Street="26TH ST", address="x"),
-        feature(species=f" {name.upper()}{NO_BREAK}", DBH=f"{EM_SPACE}07-12\t", height="60+", EstValue="1e3", InventoryID=" 7"),
+        feature(
+            species="o'neil  plane-TREE 26TH", botanical="ÉCLAIR ñandú", Address=12.0, Street="26TH ST", address="x"
+        ),
+        feature(
+            species=f" {name.upper()}{NO_BREAK}",
+            DBH=f"{EM_SPACE}07-12\t",
+            height="60+",
+            EstValue="1e3",
+            InventoryID=" 7",
+        ),
         feature(species="", DBH="7-12", height="", EstValue="NaN", Address=None, Street="A"),
         feature(species=12, DBH=" -- ", height=True, EstValue=" 5", extra={"a": [1, 2.5]}),
-        *(feature(coordinates, species="Stump") for coordinates in (["1", "2"], [1], None, [[1, 2]], [500, 1, "z"], [0, 0])),
+        *(
+            feature(coordinates, species="Stump")
+            for coordinates in (["1", "2"], [1], None, [[1, 2]], [500, 1, "z"], [0, 0])
+        ),
         *(feature(species=name, DBH="31+", height="01-15", EstValue=100.0, InventoryID=1) for _ in range(100)),
         '{"properties": "none", "geometry": 5}', "{}", " \n{} ", "{} junk", "[{}]", "null", "{'a': 1}", "", None,
     ]
-    elsewhere = ["artesia/second.geojson", "loose.geojson", "Arcadia/trees.geojson", "/x.geojson", "arcadia/trees.GEOJSON"]
+    elsewhere = [
+        "artesia/second.geojson", "loose.geojson", "Arcadia/trees.geojson", "/x.geojson", "arcadia/trees.GEOJSON"
+    ]
     return [
         *({"file_path": "bellflower/trees 2019.geojson", "feature_json": text} for text in texts),
-        *({"file_path": "arcadia/trees.geojson", "feature_json": feature(ADDR=text)} for text in ("5 ARCADIA WAY ARCADIA", "arcadia")),
-        *({"file_path": "beverly-hills/trees.geojson", "feature_json": feature(HEIGHT_RAN=text)} for text in (">60", "------", " ")),
+        *(
+            {"file_path": "arcadia/trees.geojson", "feature_json": feature(ADDR=text)}
+            for text in ("5 ARCADIA WAY ARCADIA", "arcadia")
+        ),
+        *(
+            {"file_path": "beverly-hills/trees.geojson", "feature_json": feature(HEIGHT_RAN=text)}
+            for text in (">60", "------", " ")
+        ),
         *({"file_path": path, "feature_json": feature(species="elm")} for path in elsewhere),
     ]
 
@@ -203,44 +233,83 @@ def _images() -> list[dict]:
         "flipped.png": good[:70] + b"?" + good[71:], "alpha.png": png_bytes(noise(2, 2, 4)),
         "laced.png": png_bytes(noise(1, 1), interlace=1), "none.png": None,
     }
-    rows = [{"image_url": f"https://odd.example/{name}", "http_status": 200, "image_bytes": body} for name, body in bodies.items()]
+    rows = [
+        {"image_url": f"https://odd.example/{name}", "http_status": 200, "image_bytes": body}
+        for name, body in bodies.items()
+    ]
     return [*rows, {"image_url": "https://odd.example/gone.png", "http_status": 410, "image_bytes": good}]
 
 
 def _exports(home: dict) -> list[dict]:
     headers = list(INVENTORY.headers.values())
     trees = [
-        {**home, "tree_id": f"{NO_BREAK}+61 ", "name_common": ' say "hi",\r\n\nthen go ', "latitude": " 3.4e1", "longitude": "NaN"},
-        {**home, "tree_id": 62, "height_min": "1.0", "height_max": 2**31, "dbh_min": "٣", "street": " ", "address": '"'},
+        {
+            **home,
+            "tree_id": f"{NO_BREAK}+61 ",
+            "name_common": ' say "hi",\r\n\nthen go ',
+            "latitude": " 3.4e1",
+            "longitude": "NaN",
+        },
+        {
+            **home,
+            "tree_id": 62,
+            "height_min": "1.0",
+            "height_max": 2**31,
+            "dbh_min": "٣",
+            "street": " ",
+            "address": '"',
+        },
         {**home, "tree_id": 2**63},
         {**home, "tree_id": None},
         {**home, "tree_id": 62, "name_common": "x" * 100_000 + '"' * 20_000},
     ]
-    record = {"tree_id": 5, "latitude": home["latitude"], "longitude": str(home["longitude"]), "heritage": "true", "note": [1, {"a": None}]}
+    record = {
+        "tree_id": 5,
+        "latitude": home["latitude"],
+        "longitude": str(home["longitude"]),
+        "heritage": "true",
+        "note": [1, {"a": None}],
+    }
     texts = {
         "inventory/odd.csv": sheet_text(trees),
-        "inventory/deep/quoted.csv": MARK + "\r\n\n" + sheet_text(trees, quoting=csv.QUOTE_ALL, lineterminator="\r\n\r\n"),
+        "inventory/deep/quoted.csv": MARK + "\r\n\n" + sheet_text(
+            trees, quoting=csv.QUOTE_ALL, lineterminator="\r\n\r\n"
+        ),
         "inventory/ragged.csv": sheet_text(trees[:2]) + '63,too,few\n""\n \n' + "64" + "," * 23 + "\n65" + "," * 22,
         "inventory/twice.csv": csv_text([*headers[::-1], "Tree ID", "é", "Z", "Z", ""], [[*range(23), 99, 1, 2, 3, 4]]),
         "inventory/padded.csv": sheet_text(trees).replace("Tree ID", "Tree ID ", 1),
         "inventory/header.csv": ",".join(headers),
         "inventory/null.csv": None,
         "inventory/mark.csv": MARK,
-        "heritage/odd.csv": csv_text(["text", "year_added", "heritage_number", "tree_id"], [['"A"\n\n"B"', " 1999", "x", 61], ["", "", "", 62], ["?", 1, 1, "n"]]),
+        "heritage/odd.csv": csv_text(
+            ["text", "year_added", "heritage_number", "tree_id"],
+            [['"A"\n\n"B"', " 1999", "x", 61], ["", "", "", 62], ["?", 1, 1, "n"]],
+        ),
         "heritage/short.csv": "tree_id,text\n61,lost\n",
         "stage/odd.json": json.dumps(
             [
-                record, {}, {**record, "tree_id": "+5", "segment": "stale", "location_description": "MEDIAN", "nativity": None},
+                record,
+                {},
+                {**record, "tree_id": "+5", "segment": "stale", "location_description": "MEDIAN", "nativity": None},
                 {"tree_id": 6.0, "name_common": 12, "latitude": " 1", "longitude": True, "heritage": False},
                 {"tree_id": 2**63, "Latitude": 1, "longitude": 1e-7, "iucn_status": {"a": "b"}, "name_botanical": ""},
             ]
         ),
-        **{f"stage/bad{number}.json": text for number, text in enumerate(["[]", "{}", "[{}, 1]", "[{}, null]", "[{}] []", "[[{}]]", '["{}"]', "[{},]", None])},
+        **{
+            f"stage/bad{number}.json": text
+            for number, text in enumerate(
+                ["[]", "{}", "[{}, 1]", "[{}, null]", "[{}] []", "[[{}]]", '["{}"]', "[{},]", None]
+            )
+        },
         **{path: "unsafe" for path in ("../escape.txt", "/rooted.txt", "a//b.txt", "a/./b.txt", "a/", "")},
     }
     rows = [{"file_path": path, "file_text": text, "landed_at": START} for path, text in texts.items()]
     return rows + [
-        {"file_path": "notes/hot.txt", "file_text": "é" * (turn % 3 // 2) or None, "landed_at": START - timedelta(days=turn // 2)}
+        {
+            "file_path": "notes/hot.txt",
+            "file_text": "é" * (turn % 3 // 2) or None,
+            "landed_at": START - timedelta(days=turn // 2),
+        }
         for turn in range(40)
     ]
 
@@ -255,11 +324,16 @@ def _layer_files(origin: tuple[float, float]) -> list[dict]:
     files = {
         "odd/vacant_sites_medians.shp": sites, "odd/vacant_sites_medians.dbf": attributes,
         "vacant_sites_streets.shp": sites, "vacant_sites_streets.dbf": attributes,
-        "odd/v1.2/zones.shp": shp_bytes(25, [[square(0, 0, 9), square(1, 1, 2)]]), "odd/v1.2/zones.dbf": dbf_bytes(["Id"], [[7]]),
+        "odd/v1.2/zones.shp": shp_bytes(25, [[square(0, 0, 9), square(1, 1, 2)]]),
+        "odd/v1.2/zones.dbf": dbf_bytes(["Id"], [[7]]),
         "odd/cut.shp": sites[:-8], "odd/cut.dbf": attributes,
         "odd/short.shp": sites, "odd/short.dbf": attributes[:-30],
         "odd/uneven.shp": sites, "odd/uneven.dbf": dbf_bytes(["Id"], [[7]]),
-        "odd/junk.shp": b"junk", "odd/junk.dbf": b"", "odd/null.shp": None, "odd/null.dbf": attributes, "odd/alone.shp": sites,
+        "odd/junk.shp": b"junk",
+        "odd/junk.dbf": b"",
+        "odd/null.shp": None,
+        "odd/null.dbf": attributes,
+        "odd/alone.shp": sites,
     }
     return [{"file_path": path, "file_bytes": content} for path, content in files.items()]
 
@@ -281,9 +355,14 @@ def write_awkward_tables(source_dir: str, folder: Path) -> None:
         "tree_inventory": _trees(home, streets),
         "tree_updates": _updates(home),
         "species_attributes": _species(),
-        "heritage_trees": [{"tree_id": tree_id, "heritage_text": text} for tree_id in (7, -5, 1022, None, 3) for text in ("old", "")],
+        "heritage_trees": [
+            {"tree_id": tree_id, "heritage_text": text} for tree_id in (7, -5, 1022, None, 3) for text in ("old", "")
+        ],
         "planting_segments": _planting(origin),
-        "pruning_segments": [{"source_layer": f"pruning{layer}", "segment": segment, "cycle_no": cycle} for layer, segment, cycle in listings],
+        "pruning_segments": [
+            {"source_layer": f"pruning{layer}", "segment": segment, "cycle_no": cycle}
+            for layer, segment, cycle in listings
+        ],
         "pruning_zones": _zones(origin),
         "city_features": _city_features(home),
         "media_pages": _pages(),

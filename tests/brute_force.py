@@ -34,7 +34,9 @@ def _typed(text: str | None, sql_type: str) -> str | int | float | None:
 
 def _landings(data_dir: str, folder: str, extension: str) -> Rows:
     files = table_rows(data_dir, "export_files")
-    return [file for file in files if file["file_path"].startswith(folder + "/") and file["file_path"].endswith(extension)]
+    return [
+        file for file in files if file["file_path"].startswith(folder + "/") and file["file_path"].endswith(extension)
+    ]
 
 
 def _csv_lines(file: dict) -> list[list[str]]:
@@ -139,7 +141,10 @@ def _read(stream: io.BytesIO, layout: str) -> tuple:
 
 def _layer(shp: io.BytesIO, dbf: io.BytesIO) -> Rows:
     count, header_size, _ = _read(dbf, "<4xIHH20x")
-    widths = {name.rstrip(b"\0").decode(): width for name, width in (_read(dbf, "11s5xB15x") for _ in range(header_size // 32 - 1))}
+    widths = {
+        name.rstrip(b"\0").decode(): width
+        for name, width in (_read(dbf, "11s5xB15x") for _ in range(header_size // 32 - 1))
+    }
     dbf.seek(header_size)
     (words,) = _read(shp, ">24xi72x")
     features = []
@@ -179,12 +184,19 @@ def shapefile_ingest(data_dir: str) -> Rows:
 
 def vacant_sites_by_zone(data_dir: str) -> Rows:
     kinds = ("/vacant_sites_streets", "/vacant_sites_medians")
-    sites = [row for row in shapefile_ingest(data_dir) if row["shape_type"] == "Point" and row["layer_path"].endswith(kinds)]
-    stubs = [{"layer": "street", "segment": "", "geom_type": "LineString", "geom_lines": [site["geometry"][0] * 2]} for site in sites]
+    sites = [
+        row for row in shapefile_ingest(data_dir) if row["shape_type"] == "Point" and row["layer_path"].endswith(kinds)
+    ]
+    stubs = [
+        {"layer": "street", "segment": "", "geom_type": "LineString", "geom_lines": [site["geometry"][0] * 2]}
+        for site in sites
+    ]
     degrees = {(row["x"], row["y"]): row for row in stated_rows(data_dir, "vertex_degrees", planting_segments=stubs)}
     trees = _numbered([degrees.get(tuple(site["geometry"][0][0].values()), {}) for site in sites])
     for row_no, rows in grouped(stated_rows(data_dir, "tree_zone_join", tree_inventory=trees), "row_no").items():
-        sites[row_no]["zone"] = min((row["pruning_zone"] for row in rows if row["pruning_zone"] is not None), default=None)
+        sites[row_no]["zone"] = min(
+            (row["pruning_zone"] for row in rows if row["pruning_zone"] is not None), default=None
+        )
     return [
         {
             "pruning_zone": zone,
@@ -208,7 +220,9 @@ def png_size(image: bytes | None) -> tuple[int, int] | None:
             intact &= checksum == zlib.crc32(kind + body)
         width, height, *kind = struct.unpack(">IIBB2xB", chunks[b"IHDR"])
         channels = {(8, 0, 0): 1, (8, 2, 0): 3}[tuple(kind)]
-        return (width, height) if intact and len(zlib.decompress(chunks[b"IDAT"])) == height * (1 + width * channels) else None
+        return (width, height) if intact and len(zlib.decompress(chunks[b"IDAT"])) == height * (
+            1 + width * channels
+        ) else None
     except (struct.error, zlib.error, KeyError):
         return None
 
@@ -220,7 +234,13 @@ def image_thumbnails(data_dir: str) -> Rows:
         size = png_size(image["image_bytes"]) if image["http_status"] == 200 else None
         sizes = [*size, *(max(1, int(edge * 1024 / max(size) + 0.5)) for edge in size)] if size else [None] * 4
         status = "ok" if size else "unreadable" if image["http_status"] == 200 else "not_fetched"
-        rows.append({"image_url": image["image_url"], "status": status, **dict(zip(["width", "height", "new_width", "new_height"], sizes))})
+        rows.append(
+            {
+                "image_url": image["image_url"],
+                "status": status,
+                **dict(zip(["width", "height", "new_width", "new_height"], sizes)),
+            }
+        )
     return rows
 
 
@@ -235,18 +255,25 @@ def _image_lists(data_dir: str) -> dict[int, dict]:
             if not record or "/" in record["file_name"] or record["source_url"] not in good:
                 entry["failed_image_no"] = image_no
                 break
-            entry["images"].append({"url": record["url"], "author": {"name": record["author_name"], "url": record["author_url"]}})
+            entry["images"].append(
+                {"url": record["url"], "author": {"name": record["author_name"], "url": record["author_url"]}}
+            )
     return lists
 
 
 def species_image_lists(data_dir: str) -> Rows:
     lists, nothing = _image_lists(data_dir), {"images": [], "failed_image_no": None}
-    return [{**row, **lists.get(row["eol_id"], nothing)} for row in only(stated_rows(data_dir, "species_media_fetch"), "eol_id")]
+    return [
+        {**row, **lists.get(row["eol_id"], nothing)}
+        for row in only(stated_rows(data_dir, "species_media_fetch"), "eol_id")
+    ]
 
 
 def _with_images(data_dir: str, statement: str) -> Rows:
     lists = _image_lists(data_dir)
-    return [{**row, "images": lists.get(row["eol_id"], {}).get("images", [])} for row in stated_rows(data_dir, statement)]
+    return [
+        {**row, "images": lists.get(row["eol_id"], {}).get("images", [])} for row in stated_rows(data_dir, statement)
+    ]
 
 
 def release_with_images(data_dir: str) -> Rows:
@@ -259,7 +286,10 @@ def release_full(data_dir: str) -> Rows:
 
 def as_document(record: dict) -> dict:
     (published,) = without([record], "row_no", "update_id")
-    return {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in published.items()}
+    return {
+        name: None if isinstance(value, float) and not math.isfinite(value) else value
+        for name, value in published.items()
+    }
 
 
 def publish_release(data_dir: str) -> Rows:
@@ -271,7 +301,9 @@ def publish_release(data_dir: str) -> Rows:
     first = files(sorted(release_with_images(data_dir), key=itemgetter("row_no")))
     second = files(_with_images(data_dir, "release_nightly_merge"))
     actions = dict.fromkeys(first, "kept") | dict.fromkeys(second, "new") | {"data/map.json": "replaced"}
-    actions |= {path: "unchanged" if first[path] == second[path] else "changed" for path in first.keys() & second.keys()}
+    actions |= {
+        path: "unchanged" if first[path] == second[path] else "changed" for path in first.keys() & second.keys()
+    }
     return [
         {
             "path": path,
@@ -310,7 +342,9 @@ def species_name_suggestions(data_dir: str) -> Rows:
     def plain(name: str) -> str:
         return " ".join(name.lower().split())
 
-    known = {row["botanical_name"]: plain(row["botanical_name"] or "") for row in table_rows(data_dir, "species_attributes")}
+    known = {
+        row["botanical_name"]: plain(row["botanical_name"] or "") for row in table_rows(data_dir, "species_attributes")
+    }
     rows = []
     for name, n_rows in Counter(row["name_botanical"] for row in table_rows(data_dir, "tree_inventory")).items():
         if name and name not in known:
@@ -364,7 +398,11 @@ def street_network_components(data_dir: str) -> Rows:
 
 def _street_trees(data_dir: str) -> Rows:
     standing = {row["row_no"] for row in stated_rows(data_dir, "standing_trees")}
-    return [row for row in stated_rows(data_dir, "tree_segment_match") if row["row_no"] in standing and row["layer"] == "street"]
+    return [
+        row
+        for row in stated_rows(data_dir, "tree_segment_match")
+        if row["row_no"] in standing and row["layer"] == "street"
+    ]
 
 
 def pruning_work_blocks(data_dir: str) -> Rows:
@@ -373,7 +411,9 @@ def pruning_work_blocks(data_dir: str) -> Rows:
     for year, listings in grouped(stated_rows(data_dir, "pruning_listings"), "fiscal_year").items():
         due = {listing["segment"] for listing in listings}
         for segment, block in _touching([street for street in streets if street["segment"] in due], "segment").items():
-            totals = {"block_id": min(block), "n_segments": len(block), "n_trees": sum(trees[member] for member in block)}
+            totals = {
+                "block_id": min(block), "n_segments": len(block), "n_trees": sum(trees[member] for member in block)
+            }
             rows.append({"fiscal_year": year, "segment": segment, **totals})
     return rows
 
@@ -419,7 +459,10 @@ def dbscan(points: Rows, name: str, radius: float, min_points: int) -> list[tupl
     core = {index for index, others in enumerate(near) if len(others) >= min_points}
     clusters = connect(core, ((index, other) for index in core for other in near[index] if other in core))
     names = {index: min(points[member][name] for member in members) for index, members in clusters.items()}
-    return [(index in core, min((names[other] for other in near[index] if other in core), default=None)) for index in range(len(near))]
+    return [
+        (index in core, min((names[other] for other in near[index] if other in core), default=None))
+        for index in range(len(near))
+    ]
 
 
 def tree_groves(data_dir: str) -> Rows:

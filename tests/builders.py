@@ -98,10 +98,14 @@ def png_bytes(pixels: np.ndarray, filters: Sequence[int] = (0,), depth: int = 8,
     padded = np.pad(pixels.astype(int), ((1, 0), (1, 0), (0, 0)))
     left, above, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
     to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-    paeth = np.where((to_left <= to_above) & (to_left <= to_corner), left, np.where(to_above <= to_corner, above, corner))
+    paeth = np.where(
+        (to_left <= to_above) & (to_left <= to_corner), left, np.where(to_above <= to_corner, above, corner)
+    )
     guesses = [0 * left, left, above, (left + above) // 2, paeth]
     kinds = [filters[row % len(filters)] for row in range(height)]
-    lines = [bytes([kind]) + (pixels[row] - guesses[kind][row]).astype(np.uint8).tobytes() for row, kind in enumerate(kinds)]
+    lines = [
+        bytes([kind]) + (pixels[row] - guesses[kind][row]).astype(np.uint8).tobytes() for row, kind in enumerate(kinds)
+    ]
     packed = zlib.compress(b"".join(lines))
     header = struct.pack(">IIBBBBB", width, height, depth, {1: 0, 3: 2, 4: 6}[channels], 0, 0, interlace)
     chunks = [b"IHDR" + header, b"tEXtnote\0made up", b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]

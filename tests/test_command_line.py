@@ -72,7 +72,9 @@ def test_release_from_sheets_and_shapefiles_and_publish_it(run, tmp_path):
     assert list(first) == list(second) == [*RECORD_FIELDS, *SCHEDULE_FIELDS]
     assert itemgetter(*SCHEDULE_FIELDS)(first) == ("0000M", 2022, "Fig", "2018-2019", 4)
     assert itemgetter("nativity", "diameter_min_in", "city", "heritageText")(first) == ("native", 0, "Elmton", STORY)
-    assert itemgetter("nativity", "eol_id", "address", "latitude", "segment")(second) == ("Unknown", -1, " ", None, None)
+    assert itemgetter("nativity", "eol_id", "address", "latitude", "segment")(second) == (
+        "Unknown", -1, " ", None, None
+    )
     assert sorted(entry["name_botanical"] for entry in index_of(site)) == ["Elm", "Oak", "Oak", "Yew"]
     assert all(entry.keys() == MAP_FIELDS.keys() for entry in index_of(site))
     assert sorted(json.loads(gzip.decompress(served.pop("data/map.json"))), key=str) == sorted(index_of(site), key=str)

@@ -190,7 +190,9 @@ def test_routes_visit_every_due_segment_once_in_a_short_order(spark, small_dir):
     planned = listed = 0
     for route in grouped(stops, "fiscal_year", "pruning_zone", "route_no").values():
         assert sorted(stop["stop_no"] for stop in route) == list(range(1, len(route) + 1))
-        places = [(stop["stop_no"], stop["segment"], 0.83 * stop["longitude"] + 1j * stop["latitude"]) for stop in route]
+        places = [
+            (stop["stop_no"], stop["segment"], 0.83 * stop["longitude"] + 1j * stop["latitude"]) for stop in route
+        ]
         planned += abs(np.diff([place for _, _, place in sorted(places)])).sum()
         listed += abs(np.diff([place for _, _, place in sorted(places, key=lambda stop: stop[1])])).sum()
     assert planned < 0.8 * listed

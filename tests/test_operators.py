@@ -103,8 +103,12 @@ def _clumps(seed):
 
 
 def _by_distance(point, others, radius):
-    distances = brute_force.metres_to_all(point, np.array([[other["latitude"], other["longitude"]] for other in others]))
-    return [other for distance, other in sorted(zip(distances, (other["id"] for other in others))) if distance <= radius]
+    distances = brute_force.metres_to_all(
+        point, np.array([[other["latitude"], other["longitude"]] for other in others])
+    )
+    return [
+        other for distance, other in sorted(zip(distances, (other["id"] for other in others))) if distance <= radius
+    ]
 
 
 def test_nearest_neighbours_at_any_density(table, many_tasks):
