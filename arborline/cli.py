@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline import schemas
+from arborline.operators.thumbnails import best_resizer
 from arborline.plans.cities.harmonise import harmonise_sources
 from arborline.plans.cities.layouts import CITY_LAYOUTS
 from arborline.plans.ingest.exports import HERITAGE_EXPORTS, INVENTORY_EXPORTS, load_exports
@@ -86,8 +87,8 @@ def _media(spark: SparkSession, options: Namespace) -> MediaService:
     names = [field.name for field in dataclasses.fields(MediaSettings)]
     settings = MediaSettings(**{name: getattr(options, name) for name in names})
     if options.page_url:
-        in_flight = options.max_in_flight
-        return MediaService(HttpFetcher(options.page_url, in_flight), HttpFetcher(max_in_flight=in_flight), settings)
+        pages, images = (HttpFetcher(template, options.max_in_flight) for template in (options.page_url, "{key}"))
+        return MediaService(pages, images, settings, best_resizer())
     if options.recorded_media:
         return dataclasses.replace(recorded_service(spark, options.recorded_media), settings=settings)
     raise UsageError("--page-url or --recorded-media is required")
@@ -118,7 +119,8 @@ def _release_stage(spark: SparkSession, options: Namespace) -> None:
     elif options.only == SPATIAL:
         run.add_schedules(_layers(spark, options), options.strict)
     elif options.only == MEDIA:
-        run.add_images(_media(spark, options), after=before_media)
+        run.fetch_images(_media(spark, options))
+        run.add_images(after=before_media)
     else:
         run.write_site(after=MEDIA if options.media else before_media)
 

@@ -58,8 +58,9 @@ def is_number(text: str) -> str:
 
 
 def to_number(text: str) -> str:
-    """The value of a decimal number. Unlike a cast it refuses 'NaN', 'Infinity', '1d' and hexadecimal."""
-    return f"try_cast(regexp_substr({text}, {literal(NUMBER)}) AS double)"
+    """The value of a decimal number that fits a double. Unlike a cast it refuses 'NaN', '1e999', '1d' and '0x1p3'."""
+    value = f"try_cast(regexp_substr({text}, {literal(NUMBER)}) AS double)"
+    return f"get(array_remove(array_remove(array({value}), double('inf')), double('-inf')), 0)"
 
 
 def typed_cell(cell: str, sql_type: str) -> str:

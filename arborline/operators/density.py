@@ -27,6 +27,7 @@ def _box(width: float) -> str:
 
 
 def _cube_width(radius: float) -> float:
+    """The width at which a cube's diagonal is just under ``radius``."""
     return radius / math.sqrt(3) * 0.999
 
 
@@ -44,7 +45,7 @@ def _touching_crowds(sites: DataFrame, radius: float, keys: Sequence[str]) -> Da
             f"struct({BOUNDS}, count(*) AS n, min(struct(latitude, longitude)) AS sample) AS extent",
         )
 
-    def halves(width: float, crowd: str, side: str) -> DataFrame:
+    def parts(width: float, crowd: str, side: str) -> DataFrame:
         columns = [f"crowd AS {crowd}", f"parent AS {side}_parent", f"box AS {side}_box", f"extent AS {side}"]
         return boxes(width).selectExpr(*columns)
 
@@ -76,8 +77,8 @@ def _touching_crowds(sites: DataFrame, radius: float, keys: Sequence[str]) -> Da
         width /= 4
         pairs = (
             undecided.selectExpr("src", "dst", "a_box AS a_parent", "b_box AS b_parent")
-            .join(halves(width, "src", "a"), ["src", "a_parent"])
-            .join(halves(width, "dst", "b"), ["dst", "b_parent"])
+            .join(parts(width, "src", "a"), ["src", "a_parent"])
+            .join(parts(width, "dst", "b"), ["dst", "b_parent"])
         )
 
 
@@ -90,47 +91,60 @@ def _sites(points: DataFrame, radius: float, min_points: int, keys: Sequence[str
     return checkpointed(lookup(cubed, crowded, [*keys, "cube"]).drop("cube", "n"))
 
 
-def density_clusters(points: DataFrame, radius: float, min_points: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_core`` and ``cluster`` to points with a unique ``id``, a position and non-null ``keys``.
-
-    Points with equal keys at most ``radius`` metres apart are neighbours. A point is core if it and its
-    neighbours number ``min_points`` or more. Chains of neighbouring core points form a cluster, named by its
-    lowest core id. Any other point takes the lowest cluster among its core neighbours, or null. With
-    ``min_points`` 1 this is single-linkage clustering. Reads ``points`` twice.
-    """
-    sites = _sites(points, radius, min_points, keys)
-    crowded = sites.where("crowd IS NOT NULL")
+def _neighbouring_sites(sites: DataFrame, radius: float, keys: Sequence[str]) -> DataFrame:
+    """Each ``site`` outside the crowds with every other site ``near`` it, and that one's weight as ``gain``."""
     nearby = pairs_within(sites.where("crowd IS NULL"), sites, radius, keys).where("site <> other.site")
     # Two sites outside crowds find each other, and one of those two rows is enough to link them.
     is_link = "site < other.site OR other.crowd IS NOT NULL AS is_link"
-    pairs = checkpointed(
+    return checkpointed(
         nearby.selectExpr("site", "weight", *POSITION, "other.site AS near", "other.weight AS gain", is_link)
     )
 
-    # Only sites that may share a cluster with another site enter the graph.
-    if min_points > 1:
-        company = aggregate(pairs, ["site"], "first(weight) + sum(gain) AS n").where(f"n >= {min_points}")
-        core = checkpointed(company.select("site").unionByName(crowded.select("site")))
-        core_pairs = pairs.join(core, "site", "left_semi").join(core.toDF("near"), "near", "left_semi")
-    else:
-        core, core_pairs = pairs.select("site").distinct().unionByName(crowded.select("site")), pairs
-    links = [core_pairs.where("is_link").selectExpr("site AS src", "near AS dst", *POSITION)]
+
+def _cluster_core(
+    core: DataFrame, pairs: DataFrame, crowded: DataFrame, radius: float, keys: Sequence[str]
+) -> DataFrame:
+    """Give each core ``site`` its ``cluster``, from the pairs among core sites and from the crowds."""
+    links = [pairs.where("is_link").selectExpr("site AS src", "near AS dst", *POSITION)]
     if not crowded.isEmpty():
         links += [crowded.selectExpr("site AS src", "crowd AS dst", *POSITION), _touching_crowds(crowded, radius, keys)]
     edges = checkpointed(union_all(links).selectExpr("src", "dst", f"{geohash_code()} AS place"))
-
     components = connected_components(edges).withColumnRenamed("node", "site")
     members = checkpointed(
         core.join(components, "site", "left").selectExpr("site", "coalesce(component, site) AS component")
     )
     names = aggregate(members, ["component"], "min(site) AS cluster")
-    labels = lookup(members, names, ["component"]).selectExpr("site", "cluster", "true AS is_core")
-    if min_points > 1:
-        fringe = pairs.join(core, "site", "left_anti").join(labels.selectExpr("site AS near", "cluster"), "near")
-        labels = labels.unionByName(aggregate(fringe, ["site"], "min(cluster) AS cluster", "false AS is_core"))
+    return lookup(members, names, ["component"]).selectExpr("site", "cluster", "true AS is_core")
+
 
+def _label_sites(sites: DataFrame, radius: float, min_points: int, keys: Sequence[str]) -> DataFrame:
+    """``cluster`` and ``is_core`` for the clustered sites, except for those that have no other site near them."""
+    crowded = sites.where("crowd IS NOT NULL")
+    pairs = _neighbouring_sites(sites, radius, keys)
+    company = aggregate(pairs, ["site"], "first(weight) + sum(gain) AS n")
+    core = company.where(f"n >= {min_points}").select("site").unionByName(crowded.select("site"))
+    if min_points <= 2:
+        # Having any neighbour makes a site core.
+        return _cluster_core(core, pairs, crowded, radius, keys)
+
+    core = checkpointed(core)
+    among_core = pairs.join(core, "site", "left_semi").join(core.toDF("near"), "near", "left_semi")
+    labels = _cluster_core(core, among_core, crowded, radius, keys)
+    fringe = pairs.join(core, "site", "left_anti").join(labels.selectExpr("site AS near", "cluster"), "near")
+    return labels.unionByName(aggregate(fringe, ["site"], "min(cluster) AS cluster", "false AS is_core"))
+
+
+def density_clusters(points: DataFrame, radius: float, min_points: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_core`` and ``cluster`` to points with a unique ``id``, a position and non-null ``keys``.
+
+    Points with equal keys at most ``radius`` metres apart are neighbours. A point is core if it and its
+    neighbours number ``min_points`` or more. Chains of neighbouring core points form a cluster, named by its
+    lowest core id. Any other point takes the lowest cluster among its core neighbours, or null. With
+    ``min_points`` 1 this is single-linkage clustering. Reads ``points`` twice.
+    """
+    sites = _sites(points, radius, min_points, keys)
     alone_but_heavy = f"weight >= {min_points}"
-    labelled = sites.join(labels, "site", "left").selectExpr(
+    labelled = sites.join(_label_sites(sites, radius, min_points, keys), "site", "left").selectExpr(
         *keys,
         *POSITION,
         f"coalesce(is_core, {alone_but_heavy}) AS is_core",

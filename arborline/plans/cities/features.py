@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arborline.functions.sql import literals
 from arborline.functions.text import is_number, stripped
 from arborline.operators.keyed import aggregate, most_frequent, spread
-from arborline.plans.cities.layouts import CITY_LAYOUTS, Layouts, per_city
+from arborline.plans.cities.layouts import CITY_LAYOUTS, Layouts, city_layout
 from arborline.schemas import CITY_FEATURES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.sinks.tables import write_table
@@ -47,7 +47,7 @@ def parse_city_features(features: DataFrame, layouts: Layouts = CITY_LAYOUTS) ->
     sources = discover_sources(features, layouts).where("selected_path IS NOT NULL")
     # At most one row per registered city.
     selected = F.broadcast(sources.selectExpr("selected_path AS file_path", "folder AS city"))
-    latitude_first = per_city(layouts, lambda city: city.latitude_first)
+    latitude_first = f"{city_layout(layouts)}.latitude_first"
     return parse_features(spread(features).join(selected, "file_path"), latitude_first)
 
 
@@ -64,22 +64,19 @@ def scan_features(features: DataFrame, quarantine: PathLike, layouts: Layouts =
     return parsed.where("readable")
 
 
-def size_labels(layouts: Layouts, size: str) -> str:
-    """For ``size`` 'diameter' or 'height': the row's ``property``, its ``label`` and the city's ``declared`` labels."""
-    name = f"string({per_city(layouts, lambda city: getattr(city, size) and getattr(city, size).property)})"
-    declared = per_city(layouts, lambda city: getattr(city, size) and getattr(city, size).declared)
-    return f"struct({name} AS property, {property_text(name)} AS label, CAST({declared} AS array<string>) AS declared)"
-
-
 def check_size_labels(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS, strict: bool = False) -> DataFrame:
     """Per city and size property, whether it uses no more labels than were declared, and which are undeclared.
 
     More labels mean that the city has changed its classes, and that sizes are silently coming out as
     unknown. With ``strict`` that is an error. Labels of dashes alone mean "none" and are not counted.
     """
-    diameter, height = size_labels(layouts, "diameter"), size_labels(layouts, "height")
-    sizes = readable.selectExpr("city", f"inline(array({diameter}, {height}))")
-    labels = aggregate(sizes.where("property IS NOT NULL"), ["city", "property", "declared", "label"], "count(*) AS n")
+    sizes = (
+        readable.selectExpr("*", f"{city_layout(layouts)} AS layout")
+        .selectExpr("city", "properties", "inline(array(layout.diameter, layout.height))")
+        .where("property IS NOT NULL")
+        .selectExpr("city", "property", "map_keys(declared) AS declared", f"{property_text('property')} AS label")
+    )
+    labels = aggregate(sizes, sizes.columns, "count(*) AS n")
     is_found = rf"{stripped('label')} NOT RLIKE r'^-+\z'"
     is_undeclared = f"{is_found} AND NOT array_contains(declared, {stripped('label')})"
     checks = aggregate(

@@ -1,7 +1,6 @@
 """The cities' differently shaped inventories as one table with common columns."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,8 @@ from pyspark.sql import functions as F
 from arborline.functions.sql import literals
 from arborline.functions.text import squeezed, stripped, title_case, to_number
 from arborline.operators.keyed import aggregate, first_per_key, lookup
-from arborline.plans.cities.features import (
-    check_size_labels,
-    discover_sources,
-    readable_features,
-    scan_features,
-    size_labels,
-)
-from arborline.plans.cities.layouts import CITY_LAYOUTS, CityLayout, Layouts, per_city
+from arborline.plans.cities.features import check_size_labels, discover_sources, readable_features, scan_features
+from arborline.plans.cities.layouts import CITY_LAYOUTS, UNKNOWN_SIZE, Layouts, city_layout
 from arborline.plans.inventory.trees import EMPTY_SITE_NAMES
 from arborline.schemas import CITY_FEATURES
 from arborline.scratch import checkpointed, scratch_folder
@@ -27,58 +20,38 @@ from arborline.storage import Location, PathLike
 
 log = logging.getLogger(__name__)
 
-UNKNOWN_SIZE = -1
 TOP_NAMES = 10
+_TEXT_SETTINGS = ("tree_id", "name_common", "name_botanical", "house_number", "street", "value", "diameter_inches")
 
 
-def _bound(size: str, pattern: str) -> str:
-    """The number that ``pattern`` finds in a declared label; unknown for any other label; null if the city has none."""
-    label = stripped(f"{size}.label")
-    found = f"IF(array_contains({size}.declared, {label}), int(regexp_substr({label}, r'{pattern}')), NULL)"
-    return f"IF({size}.declared IS NULL, NULL, coalesce({found}, {UNKNOWN_SIZE}))"
-
-
-def _lower_bound(size: str) -> str:
-    """Of 'a-b', 'a+' and '>a'."""
-    return _bound(size, r"^\d+(?=[-+])|(?<=^>)\d+")
-
-
-def _upper_bound(size: str) -> str:
-    return _bound(size, r"(?<=\d-)\d+")
+def _bound(size: str, end: str) -> str:
+    """One bound of a declared label; unknown for any other label; null if the city does not label this size."""
+    label = stripped(f"try_element_at(properties, layout.{size}.property)")
+    bound = f"try_element_at(layout.{size}.declared, {label}).{end}"
+    return f"IF(layout.{size} IS NULL, NULL, coalesce({bound}, {UNKNOWN_SIZE}))"
 
 
 def harmonise(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> DataFrame:
     """One row per feature, in common columns. A column that the feature's city lacks is null."""
-
-    def read(setting: Callable[[CityLayout], str | None]) -> str:
-        return property_text(f"string({per_city(layouts, setting)})")
-
-    town = per_city(layouts, lambda city: city.town)
-    raw = readable.selectExpr(
+    raw = readable.selectExpr("*", f"{city_layout(layouts)} AS layout").selectExpr(
         "*",
-        f"{read(lambda city: city.name_common)} AS common",
-        f"{read(lambda city: city.name_botanical)} AS botanical",
-        f"{read(lambda city: city.house_number)} AS house_number",
-        f"{read(lambda city: city.street)} AS street",
-        f"substring_index({read(lambda city: city.full_address)}, {town}, 1) AS place",
-        f"{read(lambda city: city.diameter_inches)} AS inches",
-        f"{size_labels(layouts, 'diameter')} AS diameter",
-        f"{size_labels(layouts, 'height')} AS height",
+        *(f"{property_text(f'layout.{name}')} AS {name}" for name in _TEXT_SETTINGS),
+        f"substring_index({property_text('layout.full_address')}, layout.town, 1) AS before_town",
     )
     return raw.selectExpr(
         "feature_no",
         "city",
-        f"{read(lambda city: city.tree_id)} AS tree_id",
-        f"{title_case('common')} AS name_common",
-        f"{title_case('botanical')} AS name_botanical",
-        f"coalesce(concat(house_number, ' ', {title_case('street')}), {title_case('place')}) AS address",
+        "tree_id",
+        f"{title_case('name_common')} AS name_common",
+        f"{title_case('name_botanical')} AS name_botanical",
+        f"coalesce(concat(house_number, ' ', {title_case('street')}), {title_case('before_town')}) AS address",
         "latitude",
         "longitude",
-        f"{to_number(read(lambda city: city.value))} AS estimated_value",
-        f"coalesce({_lower_bound('diameter')}, {to_number('inches')}) AS diameter_min_in",
-        f"double({_upper_bound('diameter')}) AS diameter_max_in",
-        f"{_lower_bound('height')} AS height_min_ft",
-        f"{_upper_bound('height')} AS height_max_ft",
+        f"{to_number('value')} AS estimated_value",
+        f"coalesce({_bound('diameter', 'low')}, {to_number('diameter_inches')}) AS diameter_min_in",
+        f"double({_bound('diameter', 'high')}) AS diameter_max_in",
+        f"{_bound('height', 'low')} AS height_min_ft",
+        f"{_bound('height', 'high')} AS height_max_ft",
     )
 
 

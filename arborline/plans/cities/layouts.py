@@ -1,9 +1,20 @@
 """How each neighbouring city names its properties. Registering a city is adding one entry to ``CITY_LAYOUTS``."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import json
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 
-from arborline.functions.sql import literal, literals
+from arborline.functions.sql import literal
+
+UNKNOWN_SIZE = -1
+
+
+def _bounds(label: str) -> dict[str, int]:
+    """'a-b' has both bounds; 'a+' and '>a' only the lower; anything else neither."""
+    match = re.fullmatch(r"(\d+)-(\d+)|(\d+)\+|>(\d+)", label)
+    numbers = [int(number) for number in match.groups() if number] if match else []
+    return dict(zip(("low", "high"), [*numbers, UNKNOWN_SIZE, UNKNOWN_SIZE]))
 
 
 @dataclass(frozen=True)
@@ -63,11 +74,19 @@ CITY_LAYOUTS: Layouts = {
 }
 
 
-def per_city(layouts: Layouts, setting: Callable[[CityLayout], str | bool | tuple[str, ...] | None]) -> str:
-    """One setting of the layouts as a SQL expression of the column ``city``, so that all cities share one scan."""
-    cases = [
-        f"WHEN {literal(city)} THEN " + (f"array({literals(value)})" if isinstance(value, tuple) else literal(value))
-        for city, layout in layouts.items()
-        if (value := setting(layout)) is not None
-    ]
-    return f"CASE city {' '.join(cases)} END" if cases else "NULL"
+def _as_json(setting: CityLayout | SizeLabels) -> dict:
+    if isinstance(setting, SizeLabels):
+        return {"property": setting.property, "declared": {label: _bounds(label) for label in setting.declared}}
+    return vars(setting)
+
+
+def city_layout(layouts: Layouts) -> str:
+    """The layout of a row's ``city`` as a SQL struct, so that all cities are read in one scan.
+
+    A size's ``declared`` maps each label to its ``low`` and ``high`` bound.
+    """
+    size = "struct<property: string, declared: map<string, struct<low: int, high: int>>>"
+    types = {"diameter": size, "height": size, "latitude_first": "boolean"}
+    settings = ", ".join(f"{field.name}: {types.get(field.name, 'string')}" for field in fields(CityLayout))
+    by_city = f"from_json({literal(json.dumps(dict(layouts), default=_as_json))}, 'map<string, struct<{settings}>>')"
+    return f"try_element_at({by_city}, city)"

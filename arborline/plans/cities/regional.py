@@ -16,7 +16,7 @@ from arborline.plans.species.sheet import UNKNOWN
 from arborline.schemas import INVENTORY, SPECIES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
-from arborline.sinks.files import write_json_arrays
+from arborline.sinks.json_arrays import write_json_arrays
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.tables import load
 from arborline.storage import Location, PathLike

@@ -1,6 +1,7 @@
 -- The placed records of all sources with their species fields.
 WITH records AS (
-    SELECT 'inventory' AS source, row_no AS source_no, name_botanical, name_common, latitude, longitude FROM current_trees
+    SELECT 'inventory' AS source, row_no AS source_no, name_botanical, name_common, latitude, longitude
+    FROM current_trees
     UNION ALL
     SELECT city, feature_no, name_botanical, name_common, latitude, longitude FROM harmonise_cities
 ),

@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 10_000
 # Up to this many times the cap, sorting every row is cheaper than first looking for a threshold.
 SORT_ALL_FACTOR = 100
 ONE_IN = 50
+LOT_RANGE_BITS = 5
 
 
 def first_records(inventory: DataFrame, cap: int, total: int) -> DataFrame:
@@ -46,17 +47,24 @@ def write_capped_extract(inventory: DataFrame, output: PathLike, cap: int = DOWN
 def sample_districts(trees: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
     """From each district, one tree in ``one_in`` and at least one, with ``district_trees`` and a ``weight``.
 
-    The trees with the lowest hash of their id are drawn, so the sample depends on ``seed`` but not on storage.
+    The trees with the lowest *lot*, a hash of their id, are drawn, so the sample depends on ``seed`` but not on
+    storage. Counting a district's lots in 32 ranges shows which few ranges can be drawn from; only those are sorted.
     """
-    shuffled = Ordered.of(trees.selectExpr("*", f"xxhash64({seed}L, tree_id) AS lot"), ["district"], ["lot", "tree_id"])
-    strata = aggregate(
-        shuffled.rows, ["district"], "count(*) AS district_trees", f"(count(*) + {one_in - 1}) DIV {one_in} AS quota"
-    )
-    return (
-        lookup(shuffled.scan(totals={"draw_no": "1"}).rows, strata, ["district"])
-        .where("draw_no <= quota")
-        .selectExpr(*trees.columns, "district_trees", "district_trees / quota AS weight")
+    lots = checkpointed(trees.selectExpr("*", f"xxhash64({seed}L, tree_id) AS lot"))
+    ranged = lots.selectExpr("*", f"shiftright(lot, {64 - LOT_RANGE_BITS}) AS lot_range")
+    needed = (
+        aggregate(ranged, ["district", "lot_range"], "count(*) AS n")
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY district) AS district_trees",
+            "sum(n) OVER (PARTITION BY district ORDER BY lot_range) - n AS n_lower",
+        )
+        .selectExpr("*", f"(district_trees + {one_in - 1}) DIV {one_in} AS quota")
+        .where("n_lower < quota")
     )
+    in_turn = Ordered.of(lookup(ranged, needed, ["district", "lot_range"], "inner"), ["district"], ["lot", "tree_id"])
+    drawn = in_turn.scan(totals={"draw_no": "1"}).rows.where("draw_no <= quota")
+    return drawn.selectExpr(*trees.columns, "district_trees", "district_trees / quota AS weight")
 
 
 def write_field_sample(inventory: DataFrame, output: PathLike, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:

@@ -1,4 +1,5 @@
--- The segments and trees of each cycle that is due from 2019-2020 to 2024-2025. Each cycle goes through its turns in order.
+-- The segments and trees of each cycle that is due from 2019-2020 to 2024-2025.
+-- Each cycle goes through its turns in order.
 WITH calendar AS (
     SELECT (2019 + k) || '-' || (2020 + k) AS fiscal_year,
         unnest(['1', '2' || 'ab'[k % 2 + 1], '3' || 'abc'[k % 3 + 1], '5' || 'abcde'[(k + 1) % 5 + 1]]) AS cycle_no

@@ -7,6 +7,7 @@ WITH counts AS (
     WHERE planting_year IS NOT NULL AND replacement_species <> '' GROUP BY 1, 2
 )
 SELECT counts.*,
-    (sum(n_empty_sites) OVER (PARTITION BY replacement_species ORDER BY planting_year))::BIGINT AS cumulative_empty_sites,
+    (sum(n_empty_sites) OVER (PARTITION BY replacement_species ORDER BY planting_year))::BIGINT
+        AS cumulative_empty_sites,
     coalesce(nullif(nativity, ''), 'Unknown') AS nativity
 FROM counts LEFT JOIN species_by_name ON botanical_name = replacement_species

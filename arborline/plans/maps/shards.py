@@ -12,7 +12,7 @@ from arborline.plans.release.site import index_entry
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder, stored
 from arborline.session import concurrently
-from arborline.sinks.files import write_json_arrays, write_large_json_arrays, write_one_json_array
+from arborline.sinks.json_arrays import write_json_arrays, write_large_json_arrays, write_one_json_array
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.tables import load
 from arborline.storage import Location, PathLike

@@ -11,7 +11,8 @@ from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, DocumentSchedules
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
-from arborline.sinks.files import at_path, write_files, write_json_arrays
+from arborline.sinks.files import write_files
+from arborline.sinks.json_arrays import at_path, write_json_arrays
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.json_arrays import read_json_arrays
 from arborline.sources.tables import load
@@ -41,17 +42,20 @@ def index_entry(records: DataFrame) -> str:
     return f"{json_object(field for field in records.schema if field.name in MAP_FIELDS)} AS entry"
 
 
-def documents(records: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
-    """Each tree's last record by ``order``, with its ``file_path`` and its published fields as JSON ``document``.
+def last_per_tree(rows: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+    """The row that becomes a tree's document: the last by ``order``.
 
     Among the spatial stage's rows for one record, the median layer's plan wins and then the highest zone.
-    An empty ``order`` says that the records are one per tree already.
     """
-    if "plan_layer" in records.columns:
+    if "plan_layer" in rows.columns:
         order = [*order, "plan_layer = 'median'", "pruning_zone"]
-    winners = keep_last(records, ["tree_id"], order) if order else records
-    document = json_object(field for field in records.schema if field.name in PUBLISHED_FIELDS)
-    return winners.selectExpr("*", f"{DOCUMENT_PATH} AS file_path", f"{document} AS document")
+    return keep_last(rows, ["tree_id"], order)
+
+
+def documents(records: DataFrame) -> DataFrame:
+    """Add ``file_path`` and the published fields as a JSON ``document`` to records that are one per tree."""
+    document = json_object(records.schema[name] for name in PUBLISHED_FIELDS if name in records.columns)
+    return records.selectExpr("*", f"{DOCUMENT_PATH} AS file_path", f"{document} AS document")
 
 
 def document_files(tree_documents: DataFrame) -> DataFrame:
@@ -92,8 +96,9 @@ def map_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each tree's full record, schedules included, as its own JSON file, and describe those files."""
-    records = load_catalogue(spark, data_dir).records(spread(load(spark, data_dir, INVENTORY)))
-    winners = documents(DocumentSchedules(load_layers(spark, data_dir)).attach(records))
-    written = checkpointed(winners.select("tree_id", "file_path", "row_no", *SCHEDULE_FIELDS, "document"))
+    schedules = DocumentSchedules(load_layers(spark, data_dir))
+    trees = last_per_tree(schedules.attach(spread(load(spark, data_dir, INVENTORY))))
+    records = load_catalogue(spark, data_dir).records(trees, keep=["row_no", *SCHEDULE_FIELDS])
+    written = checkpointed(documents(records).select("tree_id", "file_path", "row_no", *SCHEDULE_FIELDS, "document"))
     write_site(scratch_folder(spark, "site"), None, [document_files(written)])
     return written

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions import json_text
 from arborline.functions.sql import literals
 from arborline.operators.keyed import aggregate, lookup, spread
-from arborline.plans.media.images import MediaService, gather_media
+from arborline.plans.media.images import MediaService, gather_media, with_images
 from arborline.plans.release.records import Catalogue
 from arborline.plans.release.site import DOCUMENT_PATH, MAP_FIELDS, document_files, image_files, write_site
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, Layers, ReleaseSchedules, load_layers
 from arborline.schemas import EXPORT_FILES
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
-from arborline.sinks.files import write_files, write_json_arrays
+from arborline.sinks.files import write_files
+from arborline.sinks.json_arrays import write_json_arrays
 from arborline.sinks.tables import write_table
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.files import in_folder
@@ -94,7 +95,7 @@ def add_images(files: DataFrame, service: MediaService, output: PathLike) -> Dat
     records = read_records(files, output, {"tree_id": "bigint", "eol_id": "bigint"})
     media = gather_media(records, service, output / "fetched")
     write_table(media.failures(), output / "media_failures")
-    illustrated = media.attach(records)
+    illustrated = with_images(records, media.lists)
     _hand_on(_extended(illustrated, ["images"]), output, media.files)
     return illustrated.select("file_id", "record_no", "tree_id", "eol_id", "images")
 

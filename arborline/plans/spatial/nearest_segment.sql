@@ -11,7 +11,8 @@ edges AS (
 ),
 gaps AS (
     SELECT id, feature_no, segment, b.x - a.x AS dx, b.y - a.y AS dy,
-        if(dx = 0 AND dy = 0, 0, greatest(0, least(1, ((x - a.x) * dx + (y - a.y) * dy) / (dx * dx + dy * dy)))) AS along,
+        if(dx = 0 AND dy = 0, 0, greatest(0, least(1, ((x - a.x) * dx + (y - a.y) * dy) / (dx * dx + dy * dy))))
+            AS along,
         sqrt((a.x + along * dx - x) ** 2 + (a.y + along * dy - y) ** 2) AS gap
     FROM trees JOIN edges USING (layer)
     WHERE x BETWEEN least(a.x, b.x) - 301 AND greatest(a.x, b.x) + 301

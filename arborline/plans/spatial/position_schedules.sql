@@ -1,6 +1,7 @@
 -- One schedule for each position.
 SELECT origin, id, tree_id, layer, matched.segment, planting_year, replacement_species,
     (SELECT min(fiscal_year) FROM pruning_listings AS listed WHERE listed.segment = matched.segment) AS pruning_year,
-    (SELECT min(pruning_zone) FROM position_zones AS z WHERE z.origin = matched.origin AND z.id = matched.id) AS pruning_zone
+    (SELECT min(pruning_zone) FROM position_zones AS z WHERE z.origin = matched.origin AND z.id = matched.id)
+        AS pruning_zone
 FROM position_segments AS matched
 LEFT JOIN planting_plans AS plan ON plan.segment = matched.segment AND plan_layer = layer

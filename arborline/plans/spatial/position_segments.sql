@@ -8,7 +8,8 @@ cells AS (
 ),
 best AS (
     SELECT origin, id, arg_max(segment, length) AS segment, max(length)::INT AS match_precision
-    FROM (SELECT *, geohash[:length] AS prefix FROM positions, range(1, 10) AS lengths(length)) JOIN cells USING (layer, prefix)
+    FROM (SELECT *, geohash[:length] AS prefix FROM positions, range(1, 10) AS lengths(length))
+    JOIN cells USING (layer, prefix)
     GROUP BY ALL
 )
 SELECT origin, id, tree_id, layer, segment, match_precision FROM positions LEFT JOIN best USING (origin, id)

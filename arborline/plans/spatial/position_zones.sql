@@ -6,7 +6,8 @@ WITH level AS (
             - (onward.latitude - v.latitude) * (p.longitude - v.longitude) AS side,
         onward.latitude - v.latitude AS rise
     FROM (SELECT * FROM positions WHERE <<located>>) AS p
-    JOIN zone_vertices AS v ON p.latitude BETWEEN least(v.latitude, onward.latitude) AND greatest(v.latitude, onward.latitude)
+    JOIN zone_vertices AS v
+        ON p.latitude BETWEEN least(v.latitude, onward.latitude) AND greatest(v.latitude, onward.latitude)
     WHERE onward IS NOT NULL
 )
 SELECT origin, id, feature_no AS zone_feature_no, zone_id AS pruning_zone FROM level GROUP BY ALL

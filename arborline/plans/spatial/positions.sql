@@ -4,5 +4,6 @@ SELECT origin, id, tree_id, latitude, longitude, <<geohash>> AS geohash,
 FROM (
     SELECT 'inventory' AS origin, row_no AS id, tree_id, latitude, longitude, location_description FROM tree_inventory
     UNION
-    SELECT 'update', update_id, tree_id, latitude, longitude, location_description FROM tree_updates WHERE NOT is_deleted
+    SELECT 'update', update_id, tree_id, latitude, longitude, location_description
+    FROM tree_updates WHERE NOT is_deleted
 )

@@ -11,6 +11,7 @@ from arborline.operators.keyed import aggregate, spread
 from arborline.operators.nearest_line import LineIndex
 from arborline.plans.spatial.segments import TREE_LAYER, line_features, match_segments, segment_index
 from arborline.schemas import INVENTORY, PLANTING
+from arborline.scratch import checkpointed
 from arborline.session import concurrently
 from arborline.sources.tables import load
 
@@ -46,10 +47,12 @@ def nearest_lines(inventory: DataFrame, planting: DataFrame) -> DataFrame:
 
 def match_agreement(inventory: DataFrame, planting: DataFrame) -> DataFrame:
     """Per layer and length of the shared geohash prefix, how often that match picks the nearest segment."""
-    prefixes, lines = concurrently(
-        inventory.sparkSession, lambda: segment_index(planting), lambda: line_index(planting)
-    )
-    matched = match_segments(_positions(inventory), prefixes).drop("tree_id", "location_description")
+
+    def match_by_prefix() -> DataFrame:
+        matched = match_segments(_positions(inventory), segment_index(planting))
+        return checkpointed(matched.drop("tree_id", "location_description"))
+
+    matched, lines = concurrently(inventory.sparkSession, match_by_prefix, lambda: line_index(planting))
     counts = aggregate(
         snap(matched, lines),
         ["layer", "coalesce(match_precision, 0) AS match_precision"],

@@ -1,7 +1,8 @@
 -- Each name's winning row, and the fields in which its rows conflict or that the winner loses.
 WITH cells AS (
     UNPIVOT (
-        SELECT row_no, coalesce(botanical_name, '') AS botanical_name, COLUMNS(* EXCLUDE (row_no, botanical_name))::VARCHAR
+        SELECT row_no, coalesce(botanical_name, '') AS botanical_name,
+            COLUMNS(* EXCLUDE (row_no, botanical_name))::VARCHAR
         FROM species_attributes
     ) ON COLUMNS(* EXCLUDE (row_no, botanical_name)) INTO NAME field VALUE cell
 ),

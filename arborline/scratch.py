@@ -14,11 +14,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def _checkpoint_folder(spark: SparkSession) -> Location:
     """This application's own folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and Location(shared).path.rstrip("/") + "/" not in (in_use or ""):
+        context.setCheckpointDir(shared)
+    elif not in_use:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="arborline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="arborline-"))
     return Location.of(context.getCheckpointDir())
 
 

@@ -1,7 +1,8 @@
 """The Spark session for the command line, and the running of independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,12 +15,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, so such a stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative and streaming jobs repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets each streaming query share those classes, and the Python workers, with the rest of the application.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # Without Hadoop's native library, every checksum file and rename on a local disk starts a shell process.
 LOCAL_SETTINGS = {
@@ -37,11 +39,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, use these values for the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle.
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,28 +1,17 @@
-"""Files under names that the data chooses, written by the executors: documents, images and JSON arrays."""
+"""One file per row, under a name that the data chooses, written by the executors."""
 
-import itertools
 import logging
-import struct
-import uuid
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from arborline.functions.sql import literal
-from arborline.operators.keyed import aggregate
 from arborline.storage import FileWriter, Location
 
 log = logging.getLogger(__name__)
 
 # Optional columns of a table of files, and the HTTP headers they stand for.
 HEADER_COLUMNS = {"cache_control": "Cache-Control", "content_encoding": "Content-Encoding"}
-# Magic number, deflate, no flags, no time, no hints, unknown system (RFC 1952).
-GZIP_HEADER = bytes.fromhex("1f8b08000000000000ff")
-GZIP_WBITS = 16 + zlib.MAX_WBITS
 
 
 def write_files(files: DataFrame, folder: Location, staging: Location, skip_identical: bool = False) -> int:
@@ -58,133 +47,3 @@ def write_files(files: DataFrame, folder: Location, staging: Location, skip_iden
     if totals.refused:
         log.warning("%d names cannot be stored under %s, such as %r", totals.refused, folder, totals.example)
     return totals.written
-
-
-def _joined(entries: pa.Array) -> bytes:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(entries)], entries.cast(pa.binary())), b",\n")[0].as_py()
-
-
-def _separated(blocks: Iterable[bytes]) -> Iterator[bytes]:
-    for position, block in enumerate(blocks):
-        yield b",\n" + block if position else block
-
-
-def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """Each ``path`` of a sorted partition with its comma-separated entries, streamed a batch at a time."""
-
-    def slices() -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            ends = runs.run_ends.to_pylist()
-            for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield path, _joined(batch["entry"][start:end])
-
-    for path, run in itertools.groupby(slices(), key=lambda piece: piece[0]):
-        yield path, _separated(block for _, block in run)
-
-
-def write_json_arrays(entries: DataFrame, folder: Location, staging: Location, one_per_task: bool = True) -> int:
-    """Write the JSON texts in ``entry`` as arrays, grouped by ``path``; return the number of files.
-
-    By default ``path`` is a folder, in which each task writes its own array without any shuffle. Otherwise
-    it is the file itself, written by one task, which suits only groups of bounded size.
-    """
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, written = FileWriter(folder, staging), 0
-        suffix = f"/part-{TaskContext.get().partitionId():05d}.json" if one_per_task else ""
-        for path, blocks in _runs_by_path(batches):
-            writer.put(path + suffix, itertools.chain([b"["], blocks, [b"]\n"]))
-            written += 1
-        yield pa.record_batch({"written": [written]})
-
-    entries = entries.select("path", "entry")
-    grouped = (entries if one_per_task else entries.repartition("path")).sortWithinPartitions("path")
-    return grouped.mapInArrow(write_partition, "written bigint").selectExpr("coalesce(sum(written), 0)").first()[0]
-
-
-def _asks_for_gzip(headers: dict[str, str] | None) -> bool:
-    return (headers or {}).get("Content-Encoding") == "gzip"
-
-
-def write_large_json_arrays(
-    entries: DataFrame, folder: Location, staging: Location, headers: dict[str, str] | None = None
-) -> int:
-    """Write one JSON array per ``path``, of any size and gzipped if ``headers`` say so; return the number of files.
-
-    Every task encodes its own entries into a piece, without a shuffle. A single file cannot be written from
-    many machines, so what remains for one task is to copy a file's finished pieces end to end.
-    """
-    gzip = _asks_for_gzip(headers)
-    pieces = staging / f"pieces-{uuid.uuid4().hex}"
-
-    def encoded(blocks: Iterable[bytes]) -> Iterator[bytes]:
-        # Deflate streams that end in a sync flush can follow one another inside one gzip member.
-        packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
-        yield from map(packer.compress, blocks) if gzip else blocks
-        yield packer.flush(zlib.Z_SYNC_FLUSH) if gzip else b""
-
-    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = FileWriter(pieces, staging)
-        for path, blocks in _runs_by_path(batches):
-            name, checksum = uuid.uuid4().hex, _Checksum()
-            writer.put(name, encoded(map(checksum.add, blocks)))
-            yield pa.record_batch({"path": [path], "name": [name], "crc": [checksum.crc], "size": [checksum.size]})
-
-    def stitched(parts: list[dict]) -> Iterator[bytes]:
-        checksum = _Checksum()
-        yield GZIP_HEADER if gzip else b""
-        for position, part in enumerate(parts):
-            yield from encoded([checksum.add(b",\n" if position else b"[")])
-            yield from (pieces / part["name"]).blocks()
-            checksum.extend(part["crc"], part["size"])
-        yield from encoded([checksum.add(b"]\n")])
-        if gzip:
-            yield zlib.compress(b"", wbits=-zlib.MAX_WBITS) + struct.pack("<II", checksum.crc, checksum.size % 2**32)
-
-    def stitch_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = FileWriter(folder, staging)
-        for batch in batches:
-            for row in batch.to_pylist():
-                writer.put(row["path"], stitched(row["parts"]), headers)
-            yield batch.select(["path"])
-
-    by_task = entries.select("path", "entry").sortWithinPartitions("path")
-    written = by_task.mapInArrow(write_pieces, "path string, name string, crc bigint, size bigint")
-    # A file has at most one piece per task.
-    by_file = aggregate(written, ["path"], "collect_list(struct(name, crc, size)) AS parts")
-    return by_file.mapInArrow(stitch_files, "path string").count()
-
-
-def write_one_json_array(
-    entries: DataFrame, folder: Location, path: str, staging: Location, headers: dict[str, str] | None = None
-) -> None:
-    """Write all entries, even none, as the single file ``path``, in the way of :func:`write_large_json_arrays`."""
-    if not write_large_json_arrays(at_path(entries, path), folder, staging, headers):
-        empty = zlib.compress(b"[]\n", wbits=GZIP_WBITS) if _asks_for_gzip(headers) else b"[]\n"
-        FileWriter(folder, staging).put(path, empty, headers)
-
-
-def at_path(entries: DataFrame, path: str) -> DataFrame:
-    """Send every ``entry`` to the same ``path``."""
-    return entries.selectExpr(f"{literal(path)} AS path", "entry")
-
-
-class _Checksum:
-    """The CRC-32 and length of a byte stream, parts of which may be known only by their own CRC-32 and length."""
-
-    ZEROS = 1 << 20
-
-    def __init__(self) -> None:
-        self.crc = self.size = 0
-
-    def add(self, block: bytes) -> bytes:
-        self.crc, self.size = zlib.crc32(block, self.crc), self.size + len(block)
-        return block
-
-    def extend(self, crc: int, size: int) -> None:
-        # A CRC is linear: advance the bare register over as many zeros as the part is long, then mix the part in.
-        register, zeros = self.crc ^ 0xFFFFFFFF, memoryview(bytes(self.ZEROS))
-        for start in range(0, size, self.ZEROS):
-            register = zlib.crc32(zeros[: size - start], register)
-        self.crc, self.size = register ^ 0xFFFFFFFF ^ crc, self.size + size

@@ -1,0 +1,154 @@
+"""Single files put together from pieces that many tasks have written, gzipped or plain."""
+
+import hashlib
+import os
+import struct
+import zlib
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from arborline.operators.keyed import aggregate
+from arborline.scratch import checkpointed
+from arborline.storage import FileWriter, Location
+
+PIECES = "path string, name string, crc bigint, plain_size bigint, size bigint"
+# A stretch of a finished file: some bytes of glue, followed by a piece unless it is the last.
+SECTIONS = "path string, offset bigint, glue binary, piece string"
+# A file up to this size is simply copied together by one task.
+ONE_TASK_BYTES = 256 << 20
+
+# Magic number, deflate, no flags, no time, no hints, unknown system (RFC 1952).
+GZIP_HEADER = bytes.fromhex("1f8b08000000000000ff")
+# The CRC-32 polynomial, and x to the power 8, with the lowest power in the highest bit.
+_POLYNOMIAL, _ONE_BYTE = 0xEDB88320, 1 << 23
+
+
+def _multiply(a: int, b: int) -> int:
+    """The product of two polynomials over bits, modulo that of CRC-32."""
+    product = 0
+    for bit in f"{a:032b}":
+        product ^= b if bit == "1" else 0
+        b = (b >> 1) ^ (_POLYNOMIAL if b & 1 else 0)
+    return product
+
+
+class Checksum:
+    """The CRC-32 and length of a byte stream, parts of which may be known only by their own CRC-32 and length."""
+
+    def __init__(self) -> None:
+        self.crc = self.size = 0
+
+    def add(self, block: bytes) -> bytes:
+        self.crc, self.size = zlib.crc32(block, self.crc), self.size + len(block)
+        return block
+
+    def extend(self, crc: int, size: int) -> None:
+        """Appending a byte multiplies the CRC of what came before by x to the power 8."""
+        shift = _ONE_BYTE
+        for bit in reversed(f"{size:b}"):
+            self.crc = _multiply(self.crc, shift) if bit == "1" else self.crc
+            shift = _multiply(shift, shift)
+        self.crc, self.size = self.crc ^ crc, self.size + size
+
+
+@dataclass(frozen=True)
+class Framing:
+    """What goes before, between and after a file's pieces, and the HTTP headers that say whether it is gzipped."""
+
+    opening: bytes
+    separator: bytes
+    closing: bytes
+    headers: dict[str, str] | None = None
+
+    @property
+    def gzip(self) -> bool:
+        return (self.headers or {}).get("Content-Encoding") == "gzip"
+
+    def encode(self, blocks: Iterable[bytes]) -> Iterator[bytes]:
+        """Deflate streams that end in a sync flush can follow one another in the one gzip member that browsers read."""
+        if self.gzip:
+            packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+            yield from map(packer.compress, blocks)
+            yield packer.flush(zlib.Z_SYNC_FLUSH)
+        else:
+            yield from blocks
+
+    def lay_out(self, pieces: list[dict]) -> list[dict]:
+        """The sections of the file that holds these pieces."""
+        checksum, sections, offset = Checksum(), [], 0
+
+        def encoded(text: bytes) -> bytes:
+            return b"".join(self.encode([checksum.add(text)]))
+
+        glue = (GZIP_HEADER if self.gzip else b"") + encoded(self.opening)
+        for piece in pieces:
+            glue += encoded(self.separator) if sections else b""
+            checksum.extend(piece["crc"], piece["plain_size"])
+            sections.append({"offset": offset, "glue": glue, "piece": piece["name"]})
+            offset, glue = offset + len(glue) + piece["size"], b""
+        glue += encoded(self.closing)
+        if self.gzip:
+            glue += zlib.compress(b"", wbits=-zlib.MAX_WBITS) + struct.pack("<II", checksum.crc, checksum.size % 2**32)
+        return [*sections, {"offset": offset, "glue": glue, "piece": None}]
+
+
+def _content(sections: Iterable[dict], workshop: Location) -> Iterator[bytes]:
+    for section in sections:
+        yield section["glue"]
+        if section["piece"]:
+            yield from (workshop / section["piece"]).blocks()
+
+
+def _fill_in_parallel(sections: DataFrame, workshop: Location, folder: Location) -> None:
+    """Have many tasks write their sections into one draft per file, each at its offset, then rename the drafts."""
+
+    def draft_of(path: str) -> Location:
+        return workshop / hashlib.sha256(path.encode()).hexdigest()
+
+    def fill(rows: Iterator) -> None:
+        for section in rows:
+            with open(os.open(draft_of(section["path"]).path, os.O_CREAT | os.O_WRONLY, 0o666), "wb") as draft:
+                draft.seek(section["offset"])
+                draft.writelines(_content([section], workshop))
+
+    def hand_in(rows: Iterator) -> None:
+        writer = FileWriter(folder, workshop)
+        for (path,) in rows:
+            # A retry finds that some of its drafts are in place already.
+            if draft_of(path).is_file():
+                writer.adopt(draft_of(path), path)
+
+    sections.repartition(sections.sparkSession.sparkContext.defaultParallelism).foreachPartition(fill)
+    sections.select("path").distinct().foreachPartition(hand_in)
+
+
+def assemble_files(pieces: DataFrame, framing: Framing, workshop: Location, folder: Location) -> int:
+    """Make each ``path`` in ``folder`` from its pieces in ``workshop``, and return the number of files.
+
+    A large file on a mounted file system is filled by many tasks at once. Other stores have no such write,
+    so there one task copies the finished bytes.
+    """
+    schema = StructType.fromDDL(SECTIONS)
+    arrow_schema, one_task_bytes = to_arrow_schema(schema), ONE_TASK_BYTES
+
+    def copy_or_plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = FileWriter(folder, workshop)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            sections = framing.lay_out(file["pieces"])
+            if sections[-1]["offset"] <= one_task_bytes or not folder.is_mounted:
+                writer.put(file["path"], _content(sections, workshop), framing.headers)
+                sections = [{}]
+            yield pa.RecordBatch.from_pylist([{"path": file["path"], **section} for section in sections], arrow_schema)
+
+    # A file has at most one piece per task.
+    files = aggregate(pieces, ["path"], "collect_list(struct(name, crc, plain_size, size)) AS pieces")
+    planned = checkpointed(files.mapInArrow(copy_or_plan, schema))
+    n_files, n_unwritten = planned.selectExpr("count_if(piece IS NULL)", "count(offset)").first()
+    if n_unwritten:
+        _fill_in_parallel(planned.where("offset IS NOT NULL"), workshop, folder)
+    return n_files

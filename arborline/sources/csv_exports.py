@@ -1,5 +1,6 @@
 """Landed CSV files, each with a header of its own, as typed records with a verdict on every one."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,13 +18,8 @@ def header_cells(text: str = "file_text") -> str:
     return f"coalesce({csv_text.cells(csv_text.first_record(text))}, array())"
 
 
-def parse_exports(landings: DataFrame, table: Table, required: Sequence[str], key: str = "tree_id") -> DataFrame:
-    """One row per record: its file, its ``record_no`` from 1, the table's columns, and ``reason`` and ``record_text``.
-
-    Those last two are null for an accepted record. A record is refused if it has the wrong number of cells or
-    its ``key`` is no integer. A file without the headers of all ``required`` columns gives a single refused row,
-    with a null ``record_no``. Columns are found by exact header, in any order; a missing one is null.
-    """
+def _split(landings: DataFrame, table: Table, required: Sequence[str]) -> DataFrame:
+    """Each record's ``cells``, with its file's ``missing`` headers, ``width``, and ``slots``: each column's cell."""
     headers = table.headers
     missing = f"array_except(array({literals(headers[column] for column in required)}), header)"
     files = (
@@ -37,23 +33,42 @@ def parse_exports(landings: DataFrame, table: Table, required: Sequence[str], ke
         )
         .selectExpr("*", f"IF(missing = '', {csv_text.records('file_text')}, NULL) AS records")
     )
-    records = (
+    return (
         files.selectExpr(*ORIGIN, "missing", "width", "slots", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no IS DISTINCT FROM 0")
         .selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
     )
-    values = [
-        typed_cell(f"get(cells, slots[{slot}])", table.types[column]) + f" AS {column}"
-        for slot, column in enumerate(headers)
+
+
+def _with_typed_columns(records: DataFrame, table: Table) -> DataFrame:
+    # One loop per type: a conversion per column would add up to a method too large for the JVM to compile.
+    by_type, values = defaultdict(list), []
+    for slot, column in enumerate(table.headers):
+        sql_type = table.types[column]
+        values.append(f"_{sql_type}s[{len(by_type[sql_type])}] AS {column}")
+        by_type[sql_type].append(f"get(cells, slots[{slot}])")
+    converted = [
+        f"transform(array({', '.join(cells)}), cell -> {typed_cell('cell', sql_type)}) AS _{sql_type}s"
+        for sql_type, cells in by_type.items()
     ]
+    return records.selectExpr("*", *converted).selectExpr("*", *values)
+
+
+def parse_exports(landings: DataFrame, table: Table, required: Sequence[str], key: str = "tree_id") -> DataFrame:
+    """One row per record: its file, its ``record_no`` from 1, the table's columns, and ``reason`` and ``record_text``.
+
+    Those last two are null for an accepted record. A record is refused if it has the wrong number of cells or
+    its ``key`` is no integer. A file without the headers of all ``required`` columns gives a single refused row,
+    with a null ``record_no``. Columns are found by exact header, in any order; a missing one is null.
+    """
     reason = f"""CASE
         WHEN missing <> '' THEN concat('missing headers: ', missing)
         WHEN size(cells) <> width THEN format_string('%d cells under %d headers', size(cells), width)
         WHEN {key} IS NULL THEN '{key} is not an integer' END"""
     return (
-        records.selectExpr("*", *values)
+        _with_typed_columns(_split(landings, table, required), table)
         .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(*ORIGIN, "record_no", *headers, "reason", "IF(reason IS NULL, NULL, record) AS record_text")
+        .selectExpr(*ORIGIN, "record_no", *table.headers, "reason", "IF(reason IS NULL, NULL, record) AS record_text")
     )
 
 

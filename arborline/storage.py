@@ -50,9 +50,14 @@ class Location:
         """The URI without its scheme and host."""
         return re.sub(r"^[^:]+:(//[^/]*)?", "", self.uri)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system can open it, as on a network or a local file system."""
+        return self.uri.startswith("file:")
+
     def resolve(self) -> tuple[fs.FileSystem, str]:
         """The Arrow file system that holds this location, and the location's name in it."""
-        if self.uri.startswith("file:"):
+        if self.is_mounted:
             return fs.LocalFileSystem(), self.path
         return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
 
@@ -125,6 +130,11 @@ class FileWriter:
         if draft != target:
             self._filesystem.move(draft, target)
 
+    def adopt(self, draft: Location, name: str) -> None:
+        """Rename a file that was completed elsewhere on the same file system into place."""
+        self._make_parent(self._inside(name))
+        self._filesystem.move(draft.resolve()[1], self._inside(name))
+
     def _inside(self, name: str) -> str:
         if not {"", ".", ".."}.isdisjoint(name.split("/")):
             raise ValueError(f"file name leaves its folder: {name!r}")

@@ -1,6 +1,7 @@
 -- Each district's timely updates, cut wherever more than an hour passes.
 WITH marked AS (
-    SELECT *, epoch_us(modified_at) - epoch_us(lag(modified_at) OVER (PARTITION BY district ORDER BY modified_at)) AS gap
+    SELECT *, epoch_us(modified_at) - epoch_us(lag(modified_at) OVER (PARTITION BY district ORDER BY modified_at))
+        AS gap
     FROM timely_updates
 ),
 numbered AS (

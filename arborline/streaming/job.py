@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arborline.schemas import UPDATES
+from arborline.session import temporary_defaults
 from arborline.sinks.merge_table import Fold, MergeTable
 from arborline.storage import Location, PathLike
 
@@ -43,13 +44,20 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> None:
         """Process what has arrived and return; for running from a scheduler rather than around the clock."""
-        queries = self.start(stream, until_drained=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        defaults = {
+            # Spark would look up each newly arrived file in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            # Old state can wait to be dropped until the next batch that has data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with temporary_defaults(self.spark, defaults):
+            queries = self.start(stream, until_drained=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def _table(self, name: str, fold: Fold | None = None) -> MergeTable:
         return MergeTable(self.spark, self.output / name, fold)

@@ -1,5 +1,8 @@
 -- Each run of empty updates of a tree, and the planting that ends it.
-WITH edits AS (SELECT DISTINCT *, <<empty_site>> AS is_empty FROM tree_updates WHERE NOT is_deleted AND modified_at IS NOT NULL),
+WITH edits AS (
+    SELECT DISTINCT *, <<empty_site>> AS is_empty
+    FROM tree_updates WHERE NOT is_deleted AND modified_at IS NOT NULL
+),
 starts AS (
     SELECT * FROM edits
     QUALIFY is_empty AND NOT lag(is_empty, 1, false) OVER (PARTITION BY tree_id ORDER BY modified_at, update_id)

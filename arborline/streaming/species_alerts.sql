@@ -4,5 +4,6 @@ SELECT species_id, count(DISTINCT update_id) AS n_updates, count(DISTINCT tree_i
     first(name_botanical ORDER BY received_at, update_id) AS name_botanical
 FROM tree_updates AS edit
 WHERE NOT is_deleted
-    AND NOT EXISTS (SELECT 1 FROM species_attributes AS known WHERE known.species_id IS NOT DISTINCT FROM edit.species_id)
+    AND NOT EXISTS (SELECT 1
+    FROM species_attributes AS known WHERE known.species_id IS NOT DISTINCT FROM edit.species_id)
 GROUP BY species_id

@@ -5,19 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arborline.operators.keyed import aggregate
 from arborline.plans.ingest.exports import INVENTORY_EXPORTS
-from arborline.schemas import EXPORT_FILES, INVENTORY, UPDATED_COLUMNS, UPDATES
+from arborline.schemas import EXPORT_FILES, INVENTORY, UPDATED_COLUMNS, UPDATES, Table
 from arborline.scratch import scratch_folder
 from arborline.session import concurrently
 from arborline.sinks.files import write_files
 from arborline.sinks.merge_table import latest_by
 from arborline.sinks.versions import STAGING
-from arborline.sources.csv_exports import accepted, refused
+from arborline.sources.csv_exports import ORIGIN, accepted, refused
 from arborline.sources.files import read_landed_files, stamped_name
 from arborline.sources.tables import load
 from arborline.storage import PathLike
 from arborline.streaming.job import StreamJob
 from arborline.streaming.replay import BATCHES, arrival_batches, replay_updates
 
+EXPORTED_TREES = Table(
+    "trees",
+    {
+        "tree_id": "bigint",
+        **{column: EXPORT_FILES.types[column] for column in ORIGIN},
+        "record_no": "int",
+        **{column: INVENTORY.types[column] for column in INVENTORY.headers},
+        "n_records": "bigint",
+    },
+)
+
 
 class InventoryUpsert(StreamJob):
     """Keeps each tree's latest update in ``trees``, and updates without an edit time in ``quarantine``.
@@ -64,11 +75,7 @@ class ExportIngest(StreamJob):
         return [self._each_batch(stream, "trees", self._ingest, until_drained)]
 
     def result(self) -> DataFrame:
-        if self.trees.exists:
-            return self.trees.read()
-        types = {**EXPORT_FILES.types, "record_no": "int", **INVENTORY.types, "n_records": "bigint"}
-        nothing = self.spark.createDataFrame([], ", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))
-        return _latest_with_count(nothing.drop("file_text", "row_no"))
+        return self.trees.read() if self.trees.exists else self.spark.createDataFrame([], EXPORTED_TREES.ddl)
 
     def _ingest(self, landings: DataFrame, batch_id: int) -> None:
         parsed = INVENTORY_EXPORTS.parse(landings)

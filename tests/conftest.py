@@ -19,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
     }
     # Tiny inputs end before the JVM's optimising compiler pays off.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -45,7 +45,7 @@ def test_integers_are_ascii_digits_that_fit(spark):
 
 
 def test_numbers_exclude_what_only_a_cast_would_take(spark):
-    refused = dict.fromkeys(["NaN", "Infinity", "1d", "1f", "0x1p3", "1,5", "e5", "."])
+    refused = dict.fromkeys(["NaN", "Infinity", "1d", "1f", "0x1p3", "-1e999", "1,5", "e5", "."])
     assert_gives(spark, text.to_number("v"), {"-1.5E+2": -150.0, "12": 12.0, **refused})
 
 

@@ -20,7 +20,7 @@ from arborline.operators.nearest_point import nearest_target
 from arborline.operators.neighbours import nearest_neighbours
 from arborline.operators.ordered import Ordered
 from arborline.operators.shortest_paths import distances_from
-from arborline.operators.thumbnails import decode_png, fitted_size, resize_png
+from arborline.operators.thumbnails import decode_png, fitted_size, resize_png, resize_with_pillow
 from arborline.operators.tours import plan_routes, short_path
 from arborline.schemas import GEOMETRY
 from tests import brute_force
@@ -236,6 +236,11 @@ def test_resizing_keeps_the_whole_picture(channels):
     assert np.array_equal(decode_png(resize_png(enlarged, 8).content), pixels)
 
 
+def test_pillow_gives_the_same_size():
+    pytest.importorskip("PIL")
+    assert brute_force.png_size(resize_with_pillow(png_bytes(noise(4, 8)), 64).content) == (64, 32)
+
+
 def test_a_png_cut_off_anywhere_is_unreadable():
     image = png_bytes(noise(3, 3))
     for length in range(len(image)):

@@ -6,11 +6,13 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from arborline.operators.keyed import aggregate
-from arborline.sinks import sync
-from arborline.sinks.files import write_files, write_one_json_array
+from arborline.sinks import pieces, sync
+from arborline.sinks.files import write_files
+from arborline.sinks.json_arrays import at_path, write_json_arrays, write_one_json_array
 from arborline.sinks.merge_table import PARTS_PER_COMPACTION, MergeTable
 from arborline.sinks.tables import read_output, write_table
 from arborline.sinks.versions import read_pointer
@@ -68,8 +70,30 @@ def test_names_that_cannot_be_stored_do_not_stop_the_others(spark, folders, capl
     assert "3 names cannot be stored" in caplog.text
 
 
-@pytest.mark.parametrize("size", [0, 300_000])
-def test_pieces_from_many_tasks_make_one_gzip_member(spark, folders, size):
+def test_tasks_that_die_half_way_leave_nothing_stray_or_doubled(spark, folders, configure):
+    def dying_once(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        yield from batches
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    rows = spark.range(0, 90, numPartitions=3).mapInArrow(dying_once, "id bigint").selectExpr("string(id) AS entry")
+
+    write_files(
+        rows.selectExpr("concat('each/', entry) AS path", "binary(concat('[', entry, ']')) AS content"), *folders
+    )
+    write_json_arrays(at_path(rows, "parts"), *folders)
+    write_one_json_array(rows, folders[0], "one/all.json", folders[1])
+
+    for name in ("each", "parts", "one"):
+        arrays = map(json.loads, read_tree((folders[0] / name).path).values())
+        assert sorted(entry for array in arrays for entry in array) == list(range(90))
+
+
+@pytest.mark.parametrize(("size", "one_task_bytes"), [(0, 10**9), (300_000, 10**9), (300_000, 1000)])
+def test_pieces_from_many_tasks_make_one_gzip_member(spark, folders, monkeypatch, size, one_task_bytes):
+    monkeypatch.setattr(pieces, "ONE_TASK_BYTES", one_task_bytes)
     entries = spark.range(0, size, numPartitions=2).selectExpr("string(id) AS entry")
 
     write_one_json_array(entries, folders[0], "all.json", folders[1], {"Content-Encoding": "gzip"})
