@@ -56,7 +56,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of costly per-row work. A larger one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, if the file ``scan`` behind them has fewer tasks.
+
+    ``scan`` defaults to ``rows``. The rows of a larger scan are left where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if tasks >= cores else rows.repartition(cores)

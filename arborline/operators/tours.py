@@ -1,61 +1,95 @@
-"""Short visiting orders for groups of stops of any size."""
+"""Short routes that drive along given streets, for groups of streets of any size.
 
-from collections.abc import Iterator, Sequence
+A group's streets are cut, along a space-filling curve, into *beats* of bounded size. One task then plans a
+beat: for each period, the order and direction in which to drive the streets that are due, getting from one to
+the next over all of the beat's streets.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from arborline.functions.geometry import z_order
 from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
 
+# Where a beat's own streets do not connect two points, the drive is taken as this many times the straight line.
+DETOUR = 1.4
+
+_STOP = pa.struct(
+    {
+        "period": pa.string(),
+        "stop_no": pa.int32(),
+        "forwards": pa.bool_(),
+        "leg": pa.float64(),
+        "along_streets": pa.bool_(),
+    }
+)
+
 
-def short_path(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """An order for visiting the points, with free ends, that no reversal of a stretch shortens (2-opt)."""
-    size = len(x)
-    # An extra stop, at no distance from any other, turns the open path into a closed tour.
-    distance = np.pad(np.hypot(x[:, None] - x, y[:, None] - y), (0, 1))
-    tour = np.concatenate([[size], np.arange(size), [size]])
+def _driving_distances(ends: np.ndarray, lengths: np.ndarray, junctions: int) -> np.ndarray:
+    """Between all junctions of a beat, by Floyd and Warshall's algorithm; infinite where there is no way."""
+    distance = np.full((junctions, junctions), np.inf)
+    np.minimum.at(distance, (ends, ends[:, ::-1]), lengths[:, None])
+    np.fill_diagonal(distance, 0)
+    for via in range(junctions):
+        np.minimum(distance, distance[:, via, None] + distance[via], out=distance)
+    return distance
+
+
+def short_route(ends: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order for the streets, and their ends as driven, that no reversal of a stretch shortens (2-opt)."""
+    # A junction at no distance from any other, visited first and last, leaves the route's own ends free.
+    depot = np.full((1, 2), len(distance))
+    distance = np.pad(distance, (0, 1))
+    order, driven = np.arange(-1, len(ends) + 1), np.concatenate([depot, ends, depot])
     while True:
-        here, there = tour[:-1], tour[1:]
-        legs = distance[here, there]
-        gains = np.triu(legs[:, None] + legs - distance[np.ix_(here, here)] - distance[np.ix_(there, there)], 2)
-        first, last = np.unravel_index(gains.argmax(), gains.shape)
-        if not gains[first, last] > 1e-9 * legs.sum():
-            return tour[1:-1]
-        tour[first + 1 : last + 1] = tour[last:first:-1]
+        exits, entries = driven[:-1, 1], driven[1:, 0]
+        legs = distance[exits, entries]
+        gains = np.triu(legs[:, None] + legs - distance[np.ix_(exits, exits)] - distance[np.ix_(entries, entries)], 1)
+        before, last = np.unravel_index(gains.argmax(), gains.shape)
+        if not gains[before, last] > 1e-9 * legs.sum():
+            return order[1:-1], driven[1:-1]
+        order[before + 1 : last + 1] = order[last:before:-1]
+        driven[before + 1 : last + 1] = driven[last:before:-1, ::-1]
+
 
+def _plan_beat(streets: pa.Table) -> pa.Table:
+    streets = streets.sort_by("position")
+    x1, y1, x2, y2, lengths = (streets[name].to_numpy() for name in ("x1", "y1", "x2", "y2", "length"))
+    junctions, ends = np.unique(np.concatenate([x1 + 1j * y1, x2 + 1j * y2]), return_inverse=True)
+    ends = ends.reshape(2, -1).T
+    by_street = _driving_distances(ends, lengths, len(junctions))
+    distance = np.where(np.isfinite(by_street), by_street, DETOUR * np.abs(junctions[:, None] - junctions))
 
-def _order_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        routes = (route.values for route in batch["stops"])
-        orders = [short_path(stops.field("x").to_numpy(), stops.field("y").to_numpy()) for stops in routes]
-        yield batch.append_column("visits", pa.array(orders, pa.list_(pa.int32())))
+    calendar, visited, stops = streets["periods"].to_pylist(), [], []
+    for period in set().union(*calendar):
+        due = np.flatnonzero([period in periods for periods in calendar])
+        order, driven = short_route(ends[due], distance)
+        legs = np.append(driven[0, 0], driven[:-1, 1]), driven[:, 0]
+        details = zip(driven[:, 0] == ends[due[order], 0], distance[legs], np.isfinite(by_street[legs]))
+        visited.extend(due[order])
+        stops.extend((period, stop_no, *detail) for stop_no, detail in enumerate(details, 1))
+    return streets.take(pa.array(visited, pa.int64())).append_column("stop", pa.array(stops, _STOP))
 
 
-def plan_routes(stops: DataFrame, keys: Sequence[str], max_stops: int) -> DataFrame:
-    """Put each distinct row, a stop at ``x`` and ``y``, on one of its key's routes.
+def plan_routes(streets: DataFrame, keys: Sequence[str], max_streets: int) -> DataFrame:
+    """Each street once per period in which it is due, as a stop on one of its key's routes.
 
-    A key's stops are cut, along a space-filling curve, into the fewest evenly sized routes of at most
-    ``max_stops``; each route is then ordered on its own. Adds ``route_no`` and ``stop_no``, both from 1, and
-    ``leg``, the straight distance from the stop before.
+    A street has a unique text ``id``, the ends ``x1``, ``y1``, ``x2`` and ``y2``, a ``length``, and a possibly empty
+    array of ``periods``. Adds ``period``; ``route_no`` and ``stop_no``, both from 1; whether the street is driven
+    ``forwards``; and the ``leg`` to it from the stop before, which is ``along_streets`` or else an estimate.
     """
-    details = [column for column in stops.columns if column not in keys]
-    along_curve = Ordered.of(stops.selectExpr("*", f"{z_order('x', 'y')} AS place"), keys, ["place", *details])
+    place = z_order("(x1 + x2) / 2", "(y1 + y2) / 2")
+    along_curve = Ordered.of(streets.selectExpr("*", f"{place} AS place"), keys, ["place", "id"])
     sizes = aggregate(along_curve.rows, keys, "count(*) AS n")
+    route_no = f"CAST(position - 1 AS decimal(19)) * ((n + {max_streets - 1}) DIV {max_streets}) DIV n + 1 AS route_no"
     numbered = lookup(along_curve.scan(totals={"position": "1"}).rows, sizes, keys)
-    route_no = f"CAST(position - 1 AS decimal(19)) * ((n + {max_stops - 1}) DIV {max_stops}) DIV n + 1 AS route_no"
-    routes = aggregate(
-        numbered, [*keys, route_no], f"sort_array(collect_list(struct(position, {', '.join(details)}))) AS stops"
-    )
-    schema = StructType([*routes.schema, StructField("visits", ArrayType(IntegerType()))])
-    return (
-        routes.mapInArrow(_order_routes, schema)
-        .selectExpr("*", "posexplode(visits) AS (step, visit)")
-        .selectExpr(*keys, "route_no", "step", "stops[visit] AS stop", "stops[visits[greatest(step - 1, 0)]] AS before")
-        .selectExpr("*", "hypot(stop.x - before.x, stop.y - before.y) AS leg")
-        .selectExpr(*keys, "route_no", "step + 1 AS stop_no", "stop.*", "leg")
-        .drop("position")
-    )
+    beats = numbered.selectExpr(*streets.columns, "position", route_no)
+    schema = StructType([*beats.schema, StructField("stop", from_arrow_type(_STOP))])
+    planned = beats.groupBy(*keys, "route_no").applyInArrow(_plan_beat, schema)
+    return planned.selectExpr(*streets.drop("periods").columns, "route_no", "stop.*")

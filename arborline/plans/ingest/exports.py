@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sql import literals
-from arborline.operators.keyed import spread
 from arborline.schemas import EXPORT_FILES, HERITAGE, INVENTORY, Table
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
@@ -74,7 +73,7 @@ def load_exports(landings: DataFrame, kind: ExportKind, output: PathLike) -> Dat
     def add(table: MergeTable, rows: DataFrame, batch: int) -> None:
         table.merge(not_in(table, rows) if table.last_batch > loaded.last_batch else rows, batch)
 
-    new_files = not_in(loaded, spread(kind.files(landings)))
+    new_files = not_in(loaded, kind.files(landings))
     parsed = kind.parse(new_files)
     batch = max(records.last_batch, quarantine.last_batch) + 1
     concurrently(spark, lambda: add(records, accepted(parsed), batch), lambda: add(quarantine, refused(parsed), batch))

@@ -16,7 +16,8 @@ from arborline.scratch import checkpointed
 from arborline.sources.tables import load
 
 CREW_AREAS = 20
-SEGMENTS_PER_ROUTE = 60
+# A zone with more street segments than this gets several routes a year.
+SEGMENTS_PER_BEAT = 150
 
 
 def crew_areas(inventory: DataFrame, zones: DataFrame, areas: int = CREW_AREAS) -> DataFrame:
@@ -28,35 +29,43 @@ def crew_areas(inventory: DataFrame, zones: DataFrame, areas: int = CREW_AREAS)
     return k_means(points, areas).toDF("tree_id", "x_ft", "y_ft", "area_no", "centre_x_ft", "centre_y_ft")
 
 
-def segment_stops(layers: Layers) -> DataFrame:
-    """Each street segment as a stop: the middle ``x`` and ``y``, the length and the zone of its first feature."""
+def zoned_streets(layers: Layers) -> DataFrame:
+    """Each street segment with the ends and the length of its first feature, and the zone at that one's middle."""
     first_lines = aggregate(street_features(layers.planting), ["segment"], "min_by(geom_lines, feature_no) AS lines")
     middle = [f"(line[(size(line) - 1) DIV 2].{axis} + line[size(line) DIV 2].{axis}) / 2 AS {axis}" for axis in "xy"]
-    stops = (
-        first_lines.selectExpr("segment", "lines[0] AS line", f"{geometry.length('lines')} AS segment_ft")
-        .selectExpr("segment", "segment_ft", *middle)
-        .selectExpr("*", *STATE_PLANE.degree_columns("x", "y"))
+    streets = first_lines.selectExpr("*", "lines[0] AS line").selectExpr(
+        "segment AS id",
+        *(f"{geometry.first_vertex('lines')}.{axis} AS {axis}1" for axis in "xy"),
+        *(f"{geometry.last_vertex('lines')}.{axis} AS {axis}2" for axis in "xy"),
+        # A crew also has to drive the gaps between a feature's lines.
+        f"{geometry.length('array(flatten(lines))')} AS length",
+        *middle,
     )
-    return with_lowest_zone(stops, lowest_zone_index(layers.zones), ["segment"])
+    located = streets.selectExpr("*", *STATE_PLANE.degree_columns("x", "y"))
+    return with_lowest_zone(located, lowest_zone_index(layers.zones), ["id"]).drop("x", "y", "longitude", "latitude")
 
 
-def crew_routes(layers: Layers, segments_per_route: int = SEGMENTS_PER_ROUTE) -> DataFrame:
+def crew_routes(layers: Layers, segments_per_beat: int = SEGMENTS_PER_BEAT) -> DataFrame:
     """Every street segment once for each year that lists it, as a stop on one of the routes of that year and zone.
 
-    Segments outside all zones share the null zone. ``drive_ft`` is the straight distance from the stop before.
+    A crew drives ``drive_ft`` from the stop before to the position given, and then ``segment_ft`` along the
+    segment; ``route_ft`` adds both up so far. Segments outside all zones share the null zone.
     """
-    due = listings(layers.pruning, layers.fiscal_years).select("fiscal_year", "segment").distinct()
-    stops = lookup(due, segment_stops(layers), ["segment"], "inner")
-    return plan_routes(stops, ["fiscal_year", "pruning_zone"], segments_per_route).selectExpr(
-        "fiscal_year",
+    listed = listings(layers.pruning, layers.fiscal_years)
+    due = aggregate(listed, ["segment AS id"], "collect_set(fiscal_year) AS years")
+    streets = lookup(zoned_streets(layers), due, ["id"]).selectExpr("*", "coalesce(years, array()) AS periods")
+    stops = plan_routes(streets.drop("years"), ["pruning_zone"], segments_per_beat)
+    return stops.selectExpr(
+        "period AS fiscal_year",
         "pruning_zone",
         "route_no",
         "stop_no",
-        "segment",
-        "latitude",
-        "longitude",
-        "segment_ft",
+        "id AS segment",
+        *STATE_PLANE.degree_columns("IF(forwards, x1, x2)", "IF(forwards, y1, y2)"),
         "leg AS drive_ft",
+        "along_streets",
+        "length AS segment_ft",
+        "sum(leg + length) OVER (PARTITION BY pruning_zone, route_no, period ORDER BY stop_no) AS route_ft",
     )
 
 

@@ -30,9 +30,10 @@ def train_value_model(harmonised: DataFrame, output: PathLike) -> DataFrame:
     # Repeats of a tree share a fold, so that none of them helps to predict another.
     identity = "city, tree_id, IF(tree_id IS NULL, feature_no, NULL)"
     kept = ["feature_no", "city", "estimated_value"]
-    measured = harmonised.where("diameter_min_in >= 0 AND height_min_ft >= 0")
+    is_measured = "diameter_min_in >= 0 AND height_min_ft >= 0 AS is_measured"
     features = [f"{value} AS {name}" for name, value in FEATURES.items()]
-    rows = checkpointed(measured.selectExpr(*kept, fold_of(identity, _IS_LABELLED), *features))
+    described = harmonised.selectExpr(*kept, fold_of(identity, _IS_LABELLED), is_measured, *features)
+    rows = checkpointed(described).where("is_measured")
     effects = fit_effects(rows, "ln(estimated_value)", list(FEATURES), SHRINKAGE)
     model = write_table(effects, Location.of(output) / "model")
     value = f"IF(score IS NULL, 0D, exp(least(score, {MAX_LOG_VALUE}))) AS predicted_value"

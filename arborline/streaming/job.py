@@ -44,9 +44,12 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> None:
         """Process what has arrived and return; for running from a scheduler rather than around the clock."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = {
+            # Streaming state is never coalesced, so Spark's 200 partitions would suit few clusters.
+            "spark.sql.shuffle.partitions": cores,
             # Spark would look up each newly arrived file in a task of its own.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
             # Old state can wait to be dropped until the next batch that has data.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }

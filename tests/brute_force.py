@@ -367,7 +367,7 @@ def connect(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashable,
     return groups
 
 
-def _streets(data_dir: str) -> Rows:
+def streets_of(data_dir: str) -> Rows:
     streets = [row for row in stated_rows(data_dir, "line_features") if row["layer"] == "street"]
     for street in streets:
         lines = [[(vertex["x"], vertex["y"]) for vertex in line] for line in street["geom_lines"]]
@@ -383,7 +383,7 @@ def _touching(streets: Rows, name: str) -> dict[Hashable, set]:
 
 
 def street_network_components(data_dir: str) -> Rows:
-    streets = {street["feature_no"]: street for street in _streets(data_dir)}
+    streets = {street["feature_no"]: street for street in streets_of(data_dir)}
     return [
         {
             "feature_no": feature_no,
@@ -406,7 +406,7 @@ def _street_trees(data_dir: str) -> Rows:
 
 
 def pruning_work_blocks(data_dir: str) -> Rows:
-    streets, trees = _streets(data_dir), Counter(tree["segment"] for tree in _street_trees(data_dir))
+    streets, trees = streets_of(data_dir), Counter(tree["segment"] for tree in _street_trees(data_dir))
     rows = []
     for year, listings in grouped(stated_rows(data_dir, "pruning_listings"), "fiscal_year").items():
         due = {listing["segment"] for listing in listings}
@@ -431,7 +431,7 @@ def relax(edges: Iterable[tuple], sources: Iterable[Hashable]) -> dict[Hashable,
 
 
 def heritage_walking_distance(data_dir: str) -> Rows:
-    streets, listed = _streets(data_dir), {row["tree_id"] for row in table_rows(data_dir, "heritage_trees")}
+    streets, listed = streets_of(data_dir), {row["tree_id"] for row in table_rows(data_dir, "heritage_trees")}
     targets = {tree["segment"] for tree in _street_trees(data_dir) if tree["tree_id"] in listed}
     sources = [end for street in streets if street["segment"] in targets for end in street["ends"]]
     distances = relax([(*street["ends"], street["length"]) for street in streets], sources)

@@ -25,6 +25,7 @@ from arborline.schemas import INVENTORY, PLANTING, SPECIES, UPDATES
 from arborline.sinks.reports import read_report
 from arborline.sinks.versions import current_version
 from arborline.sources.tables import load, read_csv
+from tests import brute_force
 from tests.builders import frame
 from tests.comparing import assert_same_rows, grouped, only, rows_of, stated_rows, table_rows
 
@@ -180,22 +181,24 @@ def test_crew_areas_are_compact_and_settled(spark, tiny_dir):
 
 
 def test_routes_visit_every_due_segment_once_in_a_short_order(spark, small_dir):
-    streets = {row["segment"] for row in stated_rows(small_dir, "line_features") if row["layer"] == "street"}
+    features = sorted(brute_force.streets_of(small_dir), key=lambda street: -street["feature_no"])
+    ends = {street["segment"]: street["ends"] for street in features}
     listings = stated_rows(small_dir, "pruning_listings")
-    due = {(row["fiscal_year"], row["segment"]) for row in listings if row["segment"] in streets}
+    due = {(row["fiscal_year"], row["segment"]) for row in listings if row["segment"] in ends}
 
-    stops = rows_of(pruning_crew_routes(spark, small_dir))
+    stops = sorted(rows_of(pruning_crew_routes(spark, small_dir)), key=lambda stop: stop["stop_no"])
 
     assert sorted((stop["fiscal_year"], stop["segment"]) for stop in stops) == sorted(due)
-    planned = listed = 0
+    as_listed = 0
     for route in grouped(stops, "fiscal_year", "pruning_zone", "route_no").values():
-        assert sorted(stop["stop_no"] for stop in route) == list(range(1, len(route) + 1))
-        places = [
-            (stop["stop_no"], stop["segment"], 0.83 * stop["longitude"] + 1j * stop["latitude"]) for stop in route
-        ]
-        planned += abs(np.diff([place for _, _, place in sorted(places)])).sum()
-        listed += abs(np.diff([place for _, _, place in sorted(places, key=lambda stop: stop[1])])).sum()
-    assert planned < 0.8 * listed
+        assert [stop["stop_no"] for stop in route] == list(range(1, len(route) + 1))
+        assert route[-1]["route_ft"] == pytest.approx(sum(stop["drive_ft"] + stop["segment_ft"] for stop in route))
+        for before, stop in itertools.pairwise(route):
+            gaps = itertools.starmap(math.dist, itertools.product(ends[before["segment"]], ends[stop["segment"]]))
+            assert stop["drive_ft"] >= min(gaps) - 1e-6
+        by_id = sorted(stop["segment"] for stop in route)
+        as_listed += sum(math.dist(ends[a][1], ends[b][0]) for a, b in itertools.pairwise(by_id))
+    assert sum(stop["drive_ft"] for stop in stops) < 0.8 * as_listed
 
 
 def test_a_felling_is_priced_by_the_tree_that_stood_there(spark):

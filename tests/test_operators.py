@@ -21,7 +21,7 @@ from arborline.operators.neighbours import nearest_neighbours
 from arborline.operators.ordered import Ordered
 from arborline.operators.shortest_paths import distances_from
 from arborline.operators.thumbnails import decode_png, fitted_size, resize_png, resize_with_pillow
-from arborline.operators.tours import plan_routes, short_path
+from arborline.operators.tours import plan_routes, short_route
 from arborline.schemas import GEOMETRY
 from tests import brute_force
 from tests.builders import geometry, noise, png_bytes, rows_frame, square
@@ -194,22 +194,42 @@ def test_k_means_gives_each_of_few_positions_its_own_cluster(table):
     assert all((row.x, row.y) == (row.centre_x, row.centre_y) for row in rows)
 
 
-def test_short_path_is_near_the_best_order():
+def test_short_route_is_near_the_best_order():
     points = np.random.default_rng(10).random((20, 7, 2)) @ [1, 1j]
-    orders = np.array(list(itertools.permutations(range(7))))
+    orders, ends = np.array(list(itertools.permutations(range(7)))), np.arange(7).repeat(2).reshape(7, 2)
 
-    found = sum(abs(np.diff(stops[short_path(stops.real, stops.imag)])).sum() for stops in points)
+    found = sum(abs(np.diff(stops[short_route(ends, abs(stops[:, None] - stops))[0]])).sum() for stops in points)
 
     assert found <= 1.03 * sum(abs(np.diff(stops[orders])).sum(axis=1).min() for stops in points)
 
 
-def test_a_large_group_of_stops_is_cut_into_even_routes(table, many_tasks):
-    stops = table([(None, n, float(n), 0.0) for n in range(101)], "zone int, id int, x double, y double")
+STREETS = "zone int, id string, x1 double, y1 double, x2 double, y2 double, length double, periods array<string>"
 
-    routes = grouped(rows_of(plan_routes(stops, ["zone"], max_stops=25)), "route_no")
+
+def test_a_long_avenue_is_cut_into_even_routes_each_driven_from_end_to_end(table, many_tasks):
+    # Every other block is drawn backwards.
+    blocks = [(None, str(n), n + n % 2, 0, n + 1 - n % 2, 0, 1, ["spring"]) for n in range(101)]
+
+    routes = grouped(rows_of(plan_routes(table(blocks, STREETS), ["zone"], max_streets=25)), "route_no")
 
     assert sorted(map(len, routes.values())) == [20, 20, 20, 20, 21]
-    assert all(sum(stop["leg"] for stop in route) == len(route) - 1 for route in routes.values())
+    assert all(stop["leg"] == 0 for route in routes.values() for stop in route)
+
+
+def test_legs_follow_the_streets_where_there_are_any(table):
+    streets = [
+        (1, "a", 0, 0, 9, 0, 9, ["spring", "autumn"]),
+        (1, "winding link", 9, 0, 9, 1, 25, []),
+        (1, "b", 0, 1, 9, 1, 9, ["spring"]),
+        (1, "island", -10, 0, -15, 0, 5, ["autumn"]),
+        (2, "never due", 0, 0, 1, 1, 2, []),
+    ]
+
+    stops = plan_routes(table(streets, STREETS), ["zone"], max_streets=25).where("stop_no = 2")
+
+    assert sorted(stops.select("period", "leg", "along_streets").collect()) == [
+        ("autumn", 14, False), ("spring", 25, True)
+    ]
 
 
 @pytest.mark.parametrize(
