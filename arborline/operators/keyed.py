@@ -46,6 +46,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(dimension.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, matched as in :func:`lookup`."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``others``."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def most_frequent(value: str, count: str) -> str:
     """An aggregate over counted values: the non-null one with the highest count, ties going to the lowest."""
     return f"min(IF({value} IS NULL, NULL, named_struct('rarity', -{count}, 'value', {value}))).value"

@@ -28,7 +28,13 @@ class LineIndex:
     @classmethod
     def build(cls, lines: DataFrame, keys: Sequence[str], radius: float) -> LineIndex:
         """``lines`` has ``keys``, which a point must share, the geometry ``parts`` and an orderable ``line``."""
-        edges = lines.selectExpr(*keys, "line", f"inline({geometry.edges('parts')})")
+        # Distances are measured from an edge's first end, and would lose all precision from a stray, far-off one.
+        near_end_first = "IF(abs(e.x1) + abs(e.y1) <= abs(e.x2) + abs(e.y2), e, reversed)"
+        edges = (
+            lines.selectExpr(*keys, "line", f"explode({geometry.edges('parts')}) AS e")
+            .selectExpr("*", "struct(e.x2 AS x1, e.y2 AS y1, e.x1 AS x2, e.y1 AS y2) AS reversed")
+            .selectExpr(*keys, "line", f"inline(array({near_end_first}))")
+        )
         # Among copies of an edge only the lowest line can win, so a pile of copies costs no more than one.
         boxes = keep_first(edges, [*keys, *_ENDS], ["line"]).selectExpr(
             "*",
@@ -60,6 +66,8 @@ class LineIndex:
 
         radius = literal(self.radius)
         tying = f"least(min({distance}) + {literal(tolerance)}, {radius}) AS _reach"
-        measured = aggregate(within(located, radius), located.columns, tying)
+        # Grouping by cell too would save a shuffle, but then Spark could no longer split a crowded cell.
+        measured = aggregate(within(located, radius), points.columns, tying)
+        tied = within(self.grid.locate(measured, x, y), "_reach")
         winner = f"min(struct(line, {distance} AS distance)) AS _best"
-        return aggregate(within(measured, "_reach"), located.columns, winner).selectExpr(*points.columns, "_best.*")
+        return aggregate(tied, points.columns, winner).selectExpr(*points.columns, "_best.*")

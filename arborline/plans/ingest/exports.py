@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sql import literals
+from arborline.operators.keyed import lacking_keys
 from arborline.schemas import EXPORT_FILES, HERITAGE, INVENTORY, Table
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
@@ -68,7 +69,7 @@ def load_exports(landings: DataFrame, kind: ExportKind, output: PathLike) -> Dat
     records, quarantine, loaded = (MergeTable(spark, output / name) for name in ("records", "quarantine", "loaded"))
 
     def not_in(table: MergeTable, rows: DataFrame) -> DataFrame:
-        return rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti") if table.exists else rows
+        return lacking_keys(rows, table.read(), ["file_id"]) if table.exists else rows
 
     def add(table: MergeTable, rows: DataFrame, batch: int) -> None:
         table.merge(not_in(table, rows) if table.last_batch > loaded.last_batch else rows, batch)

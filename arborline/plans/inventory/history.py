@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arborline.operators.keyed import keep_last
+from arborline.operators.keyed import having_keys, keep_last, lacking_keys
 from arborline.operators.ordered import Ordered
 from arborline.plans.inventory.trees import current_trees
 from arborline.schemas import INVENTORY, UPDATES
@@ -27,7 +27,7 @@ def edited_tree_states(inventory: DataFrame, updates: DataFrame, columns: Sequen
     edits = keep_last(dated, ["tree_id", "modified_at"], ["update_id"]).selectExpr(
         "tree_id", "modified_at", "update_id", "is_deleted", *(f"IF(is_deleted, NULL, {c}) AS {c}" for c in columns)
     )
-    exported = _exported_states(inventory.join(dated.select("tree_id").distinct(), "tree_id", "left_semi"), columns)
+    exported = _exported_states(having_keys(inventory, dated, ["tree_id"]), columns)
     return Ordered.of(exported.unionByName(edits), ["tree_id"], ["modified_at"])
 
 
@@ -41,8 +41,7 @@ def tree_versions(inventory: DataFrame, updates: DataFrame, tracked: Sequence[st
     versions = changes.where(f"NOT (before <=> {state})")
     edited = versions.scan(totals={"version_no": "1"}, following={"valid_to": "modified_at"}).rows
     # Most trees have no edits, and their single version needs no sorting.
-    edited_ids = versions.rows.select("tree_id").distinct()
-    unedited = _exported_states(inventory, tracked).join(edited_ids, "tree_id", "left_anti")
+    unedited = lacking_keys(_exported_states(inventory, tracked), versions.rows, ["tree_id"])
     return edited.unionByName(unedited.selectExpr("*", "1L AS version_no"), allowMissingColumns=True).selectExpr(
         "tree_id", "int(version_no) AS version_no", "modified_at AS valid_from", "valid_to", "is_deleted", *tracked
     )

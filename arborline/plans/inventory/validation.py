@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions.sphere import is_located
 from arborline.functions.sql import labels_where, quoted
 from arborline.functions.text import export_date
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, having_keys, lookup
 from arborline.plans.inventory.trees import current_trees, is_empty_site
 from arborline.schemas import HERITAGE, INVENTORY
 from arborline.scratch import checkpointed, scratch_folder
@@ -54,7 +54,7 @@ def validate_inventory(inventory: DataFrame, output: PathLike) -> DataFrame:
 def check_register(heritage: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each register entry with its current tree and a ``status`` that says whether the release can use it."""
     last_entries = aggregate(heritage.where("tree_id IS NOT NULL"), ["tree_id"], "max(row_no) AS last_row_no")
-    trees = current_trees(inventory.join(heritage.select("tree_id"), "tree_id", "left_semi"))
+    trees = current_trees(having_keys(inventory, heritage, ["tree_id"]))
     trees = trees.selectExpr("tree_id", "row_no AS inventory_row_no", "name_botanical")
     status = f"""CASE
         WHEN tree_id IS NULL THEN 'no_id'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions import geometry
 from arborline.operators.components import connected_components
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, having_keys, lookup
 from arborline.operators.shortest_paths import distances_from
 from arborline.plans.inventory.trees import standing_trees
 from arborline.plans.spatial.schedules import FISCAL_YEARS, FiscalYears, listings
@@ -88,7 +88,7 @@ def work_blocks(
 
 def distance_to_heritage(inventory: DataFrame, heritage: DataFrame, planting: DataFrame) -> DataFrame:
     """Each street feature with the shortest walk, in feet, to a street that has a standing heritage tree."""
-    notable = standing_trees(lookup(inventory, heritage.select("tree_id").distinct(), ["tree_id"], "left_semi"))
+    notable = standing_trees(having_keys(inventory, heritage, ["tree_id"]))
     edges, segments = concurrently(
         inventory.sparkSession, lambda: street_edges(planting), lambda: _street_trees(notable, planting)
     )

@@ -6,10 +6,10 @@ A field that suddenly differs for most trees points to a broken source, not to w
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sql import labels_where, literal
-from arborline.operators.keyed import aggregate
+from arborline.operators.keyed import aggregate, having_keys
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.release.merge import updated_trees
-from arborline.plans.release.records import load_catalogue
+from arborline.plans.release.records import SOURCE_COLUMNS, load_catalogue
 from arborline.schemas import INVENTORY, UPDATES
 from arborline.scratch import checkpointed
 from arborline.sources.tables import load
@@ -35,6 +35,6 @@ def release_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published records the updates add, remove and change in each field."""
     updates, catalogue = load(spark, data_dir, UPDATES), load_catalogue(spark, data_dir)
     # A tree without updates cannot differ.
-    edited = load(spark, data_dir, INVENTORY).join(updates.select("tree_id").distinct(), "tree_id", "left_semi")
-    before = checkpointed(current_trees(edited))
+    edited = having_keys(load(spark, data_dir, INVENTORY), updates, ["tree_id"])
+    before = checkpointed(current_trees(edited).select("row_no", *SOURCE_COLUMNS))
     return field_changes(catalogue.records(before, keep=()), catalogue.records(updated_trees(before, updates), keep=()))

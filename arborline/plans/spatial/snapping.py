@@ -31,7 +31,8 @@ def line_index(planting: DataFrame, within_ft: float = SNAP_WITHIN_FT) -> LineIn
 def snap(trees: DataFrame, index: LineIndex) -> DataFrame:
     """To distinct rows with a ``layer``, add the nearest ``line`` (feature and segment) and its ``distance``."""
     x, y = (f"IF({is_located()}, {feet}, NULL)" for feet in (STATE_PLANE.easting(), STATE_PLANE.northing()))
-    return index.nearest(trees, x, y, TIE_FT)
+    in_feet = trees.selectExpr("*", f"{x} AS x", f"{y} AS y").drop("latitude", "longitude")
+    return index.nearest(in_feet, "x", "y", TIE_FT)
 
 
 def _positions(inventory: DataFrame) -> DataFrame:

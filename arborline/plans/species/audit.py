@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.text import export_date
-from arborline.operators.keyed import aggregate, lookup, most_frequent
+from arborline.operators.keyed import aggregate, lacking_keys, lookup, most_frequent
 from arborline.operators.ordered import Ordered
 from arborline.schemas import INVENTORY, SPECIES
 from arborline.scratch import checkpointed, scratch_folder
@@ -16,7 +16,7 @@ def missing_species(trees: DataFrame, species: DataFrame) -> DataFrame:
     """The whole rows, repeats included, whose ``species_id`` no species has. A null id matches a null id."""
     require_columns(species, ["species_id"], "the species table")
     require_columns(trees, ["species_id"], "the inventory")
-    return lookup(trees, species.select("species_id").distinct(), ["species_id"], "left_anti")
+    return lacking_keys(trees, species, ["species_id"])
 
 
 def audit_species(inventory: DataFrame, species: DataFrame, output: PathLike) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from arborline.functions.sql import literal
 from arborline.storage import Location, PathLike
@@ -12,15 +13,21 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _STAMP = r"@(-?\d+)_(-?\d+)\.\w+\z"
 
 
-def stamped_name(stem: str, extension: str) -> str:
-    """The name under which a landing keeps its ``landed_at`` and ``file_id`` when it is copied elsewhere."""
-    return f"concat({literal(stem + '@')}, unix_micros(landed_at), '_', file_id, {literal('.' + extension)})"
+def stamped_name(extension: str) -> str:
+    """A plain file name under which a copy of a landing keeps its ``landed_at`` and ``file_id``."""
+    stem = r"left(regexp_extract(file_path, r'([A-Za-z0-9][\w-]*)\.\w+\z'), 100)"
+    return f"concat({stem}, '@', unix_micros(landed_at), '_', file_id, {literal('.' + extension)})"
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """By default a stream would pass over a file that arrives with a modification time more than a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def _scan(spark: SparkSession, folder: PathLike, name_pattern: str, as_stream: bool = False) -> DataFrame:
     """Every non-empty file at any depth, with its ``file_path`` inside ``folder``."""
     folder = Location.of(folder)
-    reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    reader = (stream_reader(spark) if as_stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder.uri)
     prefix = rf"^[^:]+:(?://[^/]*)?{re.escape(folder.path)}/"
     return files.selectExpr("*", f"regexp_replace(path, {literal(prefix)}, '') AS file_path")
@@ -37,7 +44,8 @@ def read_landed_files(
     """UTF-8 files as landings: ``file_id``, ``file_path``, ``landed_at`` and ``file_text``.
 
     Unless its name is stamped, a file landed when it was last modified, and its id is a hash of that time, its
-    path and its size: the same on every reading, and different when the path lands again.
+    path and its size: the same on every reading, and different when the path lands again. A stream reads
+    each path only once, so there a file that lands again needs a new name, such as a stamped one.
     """
 
     def stamp(group: int) -> str:

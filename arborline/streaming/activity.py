@@ -48,25 +48,28 @@ class DistrictActivity(StreamJob):
         self.set_aside = self._table("set_aside", latest_by(["update_id"], ["received_at"]))
 
     def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
-        judged = stream.selectExpr("*", f"{_EXCUSE} AS reason")
-        once_each = (
-            judged.where("reason IS NULL")
-            .select("update_id", "received_at", "modified_at", "district", "is_deleted")
-            .withWatermark("modified_at", f"{MAX_DELAY_HOURS + DISORDER_HOURS} hours")
-            .dropDuplicates(["update_id", "modified_at"])
+        checked = stream.selectExpr("*", f"{_EXCUSE} AS reason")
+        edit_day, arrival_day = _period("modified_at", _DAY_US), _period("received_at", _DAY_US)
+        timely = checked.where("reason IS NULL").selectExpr(
+            "update_id",
+            "district",
+            "is_deleted",
+            f"date_from_unix_date(int({edit_day})) AS edit_date",
+            f"{arrival_day} > {edit_day} AS is_delayed",
+            # A watermark starts out at 1970, and would drop the edits of a device whose clock was never set.
+            "greatest(modified_at, timestamp_seconds(1)) AS event_time",
         )
-        daily = aggregate(
-            once_each,
-            ["district", "window(modified_at, '1 day')"],
+        watermarked = timely.withWatermark("event_time", f"{MAX_DELAY_HOURS + DISORDER_HOURS} hours")
+        counts = aggregate(
+            watermarked.dropDuplicates(["update_id", "event_time"]),
+            ["district", "edit_date", "window(event_time, '1 day')"],
             "count(*) AS n_updates",
             "count_if(is_deleted) AS n_deletes",
-            f"count_if({_period('received_at', _DAY_US)} > {_period('modified_at', _DAY_US)}) AS n_delayed",
-        )
-        edit_date = f"date_from_unix_date(int({_period('window.start', _DAY_US)})) AS edit_date"
-        counts = daily.selectExpr("district", edit_date, "n_updates", "n_deletes", "n_delayed")
+            "count_if(is_delayed) AS n_delayed",
+        ).drop("window")
         return [
             self._each_batch(counts, "counts", self._store_counts, until_drained, mode="update"),
-            self._each_batch(judged.where("reason IS NOT NULL"), "set_aside", self.set_aside.merge, until_drained),
+            self._each_batch(checked.where("reason IS NOT NULL"), "set_aside", self.set_aside.merge, until_drained),
         ]
 
     def result(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, having_keys, lookup
 from arborline.plans.species.audit import missing_species
 from arborline.schemas import SPECIES, UPDATES
 from arborline.scratch import scratch_folder
@@ -33,8 +33,7 @@ class SpeciesAlerts(JournalledJob):
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
         sighting = ["species_id", "tree_id"]
         first = "min(struct(received_at, update_id, tree_id, name_botanical)) AS first"
-        sighted = fresh.select(*sighting).distinct()
-        earlier = lookup(self.journal.read_before_last_batch(), sighted, sighting, "left_semi")
+        earlier = having_keys(self.journal.read_before_last_batch(), fresh, sighting)
         counted = earlier.selectExpr(*sighting, "true AS was_counted").distinct()
         changes = lookup(aggregate(fresh, sighting, "count(*) AS n_updates", first), counted, sighting)
         increments = changes.selectExpr("species_id", "n_updates", "IF(was_counted, 0L, 1L) AS n_trees", "first")

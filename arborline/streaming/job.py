@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from arborline.schemas import UPDATES
 from arborline.session import temporary_defaults
 from arborline.sinks.merge_table import Fold, MergeTable
+from arborline.sources.files import stream_reader
 from arborline.storage import Location, PathLike
 
 
 def read_update_stream(spark: SparkSession, folder: PathLike) -> DataFrame:
     """The Parquet files of updates that arrive in ``folder``."""
-    return spark.readStream.schema(UPDATES.ddl).parquet(Location.of(folder).uri)
+    return stream_reader(spark).schema(UPDATES.ddl).parquet(Location.of(folder).uri)
 
 
 def since_earliest(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

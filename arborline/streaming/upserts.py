@@ -93,7 +93,7 @@ def replay_exports(job: ExportIngest, landings: DataFrame, batches: int = BATCHE
     inbox.make_folder()
     # Spark does not list files of no bytes, so an empty export lands as one empty line, which reads the same.
     content = r"binary(IF(file_text <> '', file_text, '\n')) AS content"
-    path = f"{stamped_name(f'{INVENTORY_EXPORTS.folder}/export', 'csv')} AS path"
+    path = f"concat('{INVENTORY_EXPORTS.folder}/', {stamped_name('csv')}) AS path"
     for batch in arrival_batches(INVENTORY_EXPORTS.files(landings), "landed_at", batches):
         write_files(batch.selectExpr(path, content), inbox, staging)
         job.drain(read_landed_files(job.spark, inbox, "*.csv", as_stream=True))

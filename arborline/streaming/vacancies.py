@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arborline.operators.keyed import lookup
+from arborline.operators.keyed import having_keys
 from arborline.operators.ordered import Ordered
 from arborline.plans.inventory.trees import is_empty_site
 from arborline.schemas import UPDATES
@@ -45,7 +45,7 @@ class SiteVacancies(JournalledJob):
 
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
         def of_edited_sites(rows: DataFrame) -> DataFrame:
-            return lookup(rows, fresh.select("tree_id").distinct(), ["tree_id"], "left_semi")
+            return having_keys(rows, fresh, ["tree_id"])
 
         outdated = self.vacancies.read(of_edited_sites) if self.vacancies.exists else None
         self.vacancies.revise(vacancies(self.journal.read(of_edited_sites)), outdated, batch_id)

@@ -88,6 +88,7 @@ def _updates(home: dict) -> list[dict]:
         add(1001, START, delay, district=502)
     add(1001, START + timedelta(hours=1, microseconds=1), district=502)
     add(1002, None)
+    add(1002, datetime(1970, 1, 1, tzinfo=UTC), timedelta(days=18_300))
     add(1003, START, district=None, latitude=NAN)
     add(1004, START, is_deleted=True)
     add(1004, START - timedelta(days=1), timedelta(days=90))
@@ -127,6 +128,7 @@ def _planting(origin: tuple[float, float]) -> list[dict]:
         line("odd04", [(-5000, 0), (-5100, 0), (-5000, 0)]),
         line("ODD04", [(-5000, 0), (-5000, -200)]),
         *(line("ODD05", [(600, 500), (900, 520)], plant_year=2021.0, replace_species="Twice") for _ in range(40)),
+        line("ODD06", [(900, 900), (1e150, 1e150), (950, 900)]),
         line("BAD01", [(0, 0), (NAN, 1)]),
         line("BAD02", [(0, 0)]),
         line("BAD03"),

@@ -8,11 +8,20 @@ from arborline.operators.keyed import keep_last, lookup
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.release.records import load_catalogue
 from arborline.plans.spatial.schedules import ReleaseSchedules, load_layers
-from arborline.schemas import INVENTORY
+from arborline.plans.spatial.snapping import nearest_lines
+from arborline.schemas import INVENTORY, PLANTING
+from arborline.scratch import checkpointed
 from arborline.sources.tables import load
 from tests.comparing import assert_same_rows, stated_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_AT_TEST_SIZE = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.fixture
@@ -31,14 +40,20 @@ def test_current_trees_are_chosen_before_the_shuffle_and_from_the_needed_columns
     assert "ReadSchema: struct<row_no:bigint,tree_id:bigint,street:string>" in plan
 
 
-def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, plan_of):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
+def test_a_crowded_spot_is_split_in_both_passes_of_snapping(spark, tiny_dir, configure, plan_of):
+    configure(SKEW_AT_TEST_SIZE)
+    crowd = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "id AS row_no", "id AS tree_id", "33.852D AS latitude", "-119.288D AS longitude", "'' AS location_description"
     )
+
+    snapped = nearest_lines(checkpointed(crowd), load(spark, tiny_dir, PLANTING)).groupBy("segment").count()
+
+    assert [(row.segment is not None, row["count"]) for row in snapped.collect()] == [(True, 20_000)]
+    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(snapped))) == 2
+
+
+def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, plan_of):
+    configure(SKEW_AT_TEST_SIZE)
     facts = spark.range(0, 100_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
     dimension = keep_last(spark.range(1000).selectExpr("id DIV 2 AS key", "id AS version"), ["key"], ["version"])
 

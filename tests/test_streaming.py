@@ -1,7 +1,7 @@
 """The streaming jobs across a stop in the middle of a batch, with updates out of order and delivered again."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,17 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from arborline import cli
 from arborline.plans.spatial.schedules import load_layers
-from arborline.schemas import SPECIES
+from arborline.schemas import SPECIES, UPDATES
 from arborline.sinks.merge_table import MergeTable
 from arborline.sources.tables import load
 from arborline.streaming.activity import CrewVisits, DistrictActivity
 from arborline.streaming.alerts import SpeciesAlerts
 from arborline.streaming.enrichment import SpatialEnrichment
 from arborline.streaming.job import read_update_stream
+from arborline.streaming.replay import replay_updates
 from arborline.streaming.upserts import ExportIngest, InventoryUpsert
 from arborline.streaming.vacancies import SiteVacancies
 from tests.awkward import START
-from tests.builders import sheet_text, write_tree
+from tests.builders import frame, sheet_text, write_tree
 from tests.comparing import assert_same_rows, stated_rows, table_rows
 
 
@@ -80,6 +81,15 @@ def test_every_update_is_either_counted_or_set_aside(spark, awkward_dir, tmp_pat
     assert counted + job.set_aside.read().count() == len({update["update_id"] for update in updates})
 
 
+def test_edits_from_an_unset_clock_are_still_counted(spark, tmp_path):
+    zero = datetime(1970, 1, 1, tzinfo=UTC)
+    updates = frame(spark, UPDATES, {"received_at": zero, "modified_at": zero, "district": 1, "is_deleted": False})
+
+    counts = replay_updates(DistrictActivity(spark, tmp_path), updates, batches=1)
+
+    assert counts.collect() == [(1, zero.date(), 1, 0, 0)]
+
+
 def test_a_landing_folder_is_drained_a_little_at_a_time(spark, tmp_path):
     command = ["stream", "exports", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
     job = ExportIngest(spark, tmp_path / "out")
