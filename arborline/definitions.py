@@ -49,5 +49,5 @@ def _with_prerequisites(name: str, bodies: dict[str, str]) -> dict[str, str]:
 
 def definition(name: str) -> str:
     """The statement in ``<name>.sql`` as one self-contained query."""
-    parts = ",\n".join(f"{part} AS (\n{body})" for part, body in _with_prerequisites(name, {}).items())
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{body})" for part, body in _with_prerequisites(name, {}).items())
     return f"WITH {parts}\nSELECT * FROM {name}"

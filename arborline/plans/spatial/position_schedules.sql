@@ -1,7 +1,7 @@
 -- One schedule for each position.
-SELECT origin, id, tree_id, layer, matched.segment, planting_year, replacement_species,
-    (SELECT min(fiscal_year) FROM pruning_listings AS listed WHERE listed.segment = matched.segment) AS pruning_year,
-    (SELECT min(pruning_zone) FROM position_zones AS z WHERE z.origin = matched.origin AND z.id = matched.id)
-        AS pruning_zone
-FROM position_segments AS matched
-LEFT JOIN planting_plans AS plan ON plan.segment = matched.segment AND plan_layer = layer
+WITH plans AS (SELECT * RENAME (plan_layer AS layer) FROM planting_plans),
+years AS (SELECT segment, min(fiscal_year) AS pruning_year FROM pruning_listings GROUP BY segment),
+zones AS (SELECT origin, id, min(pruning_zone) AS pruning_zone FROM position_zones GROUP BY origin, id)
+SELECT origin, id, tree_id, layer, segment, planting_year, replacement_species, pruning_year, pruning_zone
+FROM position_segments
+LEFT JOIN plans USING (layer, segment) LEFT JOIN years USING (segment) LEFT JOIN zones USING (origin, id)

@@ -30,6 +30,7 @@ def _sheet(name: str, *columns: tuple[str, str, str]) -> Table:
 # Lines or rings, each a list of vertices.
 GEOMETRY = "array<array<struct<x: double, y: double>>>"
 
+# The city's inventory export, in the order and under the headers that its portal uses.
 INVENTORY = _sheet(
     "tree_inventory",
     ("tree_id", "bigint", "Tree ID"),
@@ -57,6 +58,7 @@ INVENTORY = _sheet(
     ("census_zipcode", "int", "california_census_zipcodes"),
 )
 
+# The hand-kept species sheet, under the headers that its keepers use.
 SPECIES = _sheet(
     "species_attributes",
     ("species_id", "bigint", "Species ID"),
@@ -75,6 +77,7 @@ SPECIES = _sheet(
     ("eol_url", "string", "EOL_overview_URL"),
 )
 
+# The hand-kept register of notable trees.
 HERITAGE = _sheet(
     "heritage_trees",
     ("tree_id", "bigint", "tree_id"),

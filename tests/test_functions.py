@@ -1,4 +1,4 @@
-"""The scalar expressions, on known values and on generated text."""
+"""The scalar expressions, on known values and on generated text. The malformed text is made up for the tests."""
 
 import csv
 import json
