@@ -45,6 +45,13 @@ def restore_numbers(text: str) -> str:
     return f"IF(contains({text}, '{_MARK}'), regexp_replace({text}, {literal(_MARKED)}, '$1'), {text})"
 
 
+def last_of_each_name(members: str) -> str:
+    """An object, read as a map, in which a repeated name keeps only its last value, as other JSON readers have it."""
+    is_last = f"NOT array_contains(slice(map_keys({members}), i + 2, size({members})), member.key)"
+    once_each = f"map_from_entries(filter(map_entries({members}), (member, i) -> {is_last}))"
+    return f"IF(size(array_distinct(map_keys({members}))) < size({members}), {once_each}, {members})"
+
+
 def variant_string(value: str) -> str:
     """The text of a variant that is a JSON string; null for any other."""
     return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"

@@ -64,13 +64,3 @@ def most_frequent(value: str, count: str) -> str:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-
-
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if the file ``scan`` behind them has fewer tasks.
-
-    ``scan`` defaults to ``rows``. The rows of a larger scan are left where they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if tasks >= cores else rows.repartition(cores)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from arborline.functions.sql import literals
 from arborline.functions.text import is_number, stripped
-from arborline.operators.keyed import aggregate, most_frequent, spread
+from arborline.operators.balance import spread
+from arborline.operators.keyed import aggregate, most_frequent
 from arborline.plans.cities.layouts import CITY_LAYOUTS, Layouts, city_layout
 from arborline.schemas import CITY_FEATURES
 from arborline.scratch import checkpointed, scratch_folder

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import json_object
-from arborline.operators.keyed import keep_last, spread
+from arborline.operators.balance import spread
+from arborline.operators.keyed import keep_last
 from arborline.plans.release.records import RECORD_FIELDS, load_catalogue
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, DocumentSchedules, load_layers
 from arborline.schemas import INVENTORY

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions import json_text
 from arborline.functions.sql import literals
-from arborline.operators.keyed import aggregate, lookup, spread
+from arborline.operators.keyed import aggregate, lookup
 from arborline.plans.media.images import MediaService, gather_media, with_images
 from arborline.plans.release.records import Catalogue
 from arborline.plans.release.site import DOCUMENT_PATH, MAP_FIELDS, document_files, image_files, write_site
@@ -43,7 +43,7 @@ def _field(name: str, sql_type: str) -> str:
 
 def read_records(files: DataFrame, output: PathLike, types: dict[str, str]) -> DataFrame:
     """The objects in ``files``, with a column for each of ``types``. Unreadable files go to ``<output>/quarantine``."""
-    parsed = parse_json_arrays(spread(files))
+    parsed = parse_json_arrays(files)
     parsed = checkpointed(parsed.selectExpr("*", *(_field(name, sql_type) for name, sql_type in types.items())))
     unreadable = parsed.where("reason IS NOT NULL").select("file_id", "file_path", "landed_at", "reason")
     write_table(unreadable, Location.of(output) / "quarantine")

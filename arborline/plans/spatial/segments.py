@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions import geometry
 from arborline.functions.geohash import code_text, geohash_code
 from arborline.functions.projection import STATE_PLANE
-from arborline.operators.keyed import aggregate, lookup, spread
+from arborline.operators.balance import spread
+from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.prefix_join import PrefixIndex, with_prefixes
 from arborline.schemas import INVENTORY, PLANTING
 from arborline.scratch import scratch_folder

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions.projection import STATE_PLANE
 from arborline.functions.sphere import is_located
 from arborline.functions.sql import literals
-from arborline.operators.keyed import aggregate, spread
+from arborline.operators.balance import spread
+from arborline.operators.keyed import aggregate
 from arborline.operators.nearest_line import LineIndex
 from arborline.plans.spatial.segments import TREE_LAYER, line_features, match_segments, segment_index
 from arborline.schemas import INVENTORY, PLANTING

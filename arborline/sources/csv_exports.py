@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from arborline.functions import csv_text
 from arborline.functions.sql import computed_once, literals
 from arborline.functions.text import typed_cell
-from arborline.operators.keyed import spread
+from arborline.operators.balance import spread_records
 from arborline.schemas import Table
 
 ORIGIN = ["file_id", "file_path", "landed_at"]
@@ -35,7 +35,7 @@ def _split(landings: DataFrame, table: Table, required: Sequence[str]) -> DataFr
         .selectExpr("*", f"IF(missing = '', {csv_text.records('file_text')}, NULL) AS records")
     )
     records = files.selectExpr(*ORIGIN, "missing", "width", "slots", "posexplode_outer(records) AS (record_no, record)")
-    below_header = spread(records.where("record_no IS DISTINCT FROM 0"), scan=landings)
+    below_header = spread_records(records.where("record_no IS DISTINCT FROM 0"), landings)
     return below_header.selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
 
 

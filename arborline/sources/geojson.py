@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import parse_strictly, restore_numbers, starts_object
 from arborline.functions.sql import computed_once
-from arborline.operators.keyed import lookup
+from arborline.operators.keyed import lookup, union_all
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
 from arborline.sources.files import read_binary_files
@@ -21,14 +21,15 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     Any other file, and any collection that is unreadable, gives one row with a null ``feature_json``, so that
     it can be reported. A collection is one JSON value, so one task reads it; its features are then dealt out.
     """
-    files = read_binary_files(spark, root)
-    numbers = Ordered.of(files.select("file_path"), [], ["file_path"]).scan(totals={"file_no": "1"}).rows
-    text = "IF(endswith(file_path, '.geojson'), make_valid_utf8(string(file_bytes)), NULL)"
-    collection = parse_strictly(text, "struct<features: array<string>>", keep_numbers=True)
-    features = files.selectExpr("file_path", f"{collection} AS collection").selectExpr(
+    paths = read_binary_files(spark, root).select("file_path")
+    files = Ordered.of(paths, [], ["file_path"]).scan(totals={"file_no": "1"}).rows
+    texts = read_binary_files(spark, root, "*.geojson").selectExpr("*", "make_valid_utf8(string(file_bytes)) AS text")
+    collection = parse_strictly("text", "struct<features: array<string>>", keep_numbers=True)
+    features = texts.selectExpr("file_path", f"{collection} AS collection").selectExpr(
         "file_path", "posexplode_outer(IF(collection.valid, collection.value.features, NULL)) AS (position, feature)"
     )
-    numbered = lookup(features.hint("rebalance"), numbers, ["file_path"]).selectExpr(
+    others = paths.where("NOT endswith(file_path, '.geojson')")
+    numbered = lookup(union_all([features, others]).hint("rebalance"), files, ["file_path"]).selectExpr(
         f"(file_no - 1) * {FEATURES_PER_FILE} + coalesce(position, 0) + 1 AS feature_no",
         "file_path",
         f"{restore_numbers('feature')} AS feature_json",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arborline.functions.json_text import parse_strictly
+from arborline.functions.json_text import last_of_each_name, parse_strictly
 from arborline.functions.sql import computed_once
+from arborline.operators.balance import spread_records
 from arborline.storage import PathLike
 
 _OBJECTS = "array<map<string, variant>>"
@@ -26,10 +27,11 @@ def parse_json_arrays(landings: DataFrame) -> DataFrame:
     reason = """CASE
         WHEN parsed.valid IS NOT TRUE THEN 'not valid JSON'
         WHEN forall(parsed.value, item -> item IS NOT NULL) IS NOT TRUE THEN 'not an array of objects' END"""
-    return (
+    objects = (
         landings.selectExpr(*origin, computed_once(parse_strictly("file_text", _OBJECTS), "parsed"))
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(*origin, "reason", "posexplode_outer(IF(reason IS NULL, parsed.value, NULL)) AS (position, fields)")
         .where("reason IS NOT NULL OR position IS NOT NULL")
-        .selectExpr(*origin, "position + 1 AS record_no", "fields", "reason")
     )
+    fields = f"{last_of_each_name('fields')} AS fields"
+    return spread_records(objects, landings).selectExpr(*origin, "position + 1 AS record_no", fields, "reason")

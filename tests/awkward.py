@@ -287,6 +287,7 @@ def _exports(home: dict) -> list[dict]:
             ["text", "year_added", "heritage_number", "tree_id"],
             [['"A"\n\n"B"', " 1999", "x", 61], ["", "", "", 62], ["?", 1, 1, "n"]],
         ),
+        "stage/twice.json": '[{"tree_id": 1, "nativity": "native", "tree_id": 2}]',
         "heritage/short.csv": "tree_id,text\n61,lost\n",
         "stage/odd.json": json.dumps(
             [
