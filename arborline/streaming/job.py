@@ -99,7 +99,10 @@ class JournalledJob(StreamJob):
         """Bring the job's other tables up to date with the rows that this batch added to the journal."""
 
     def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
-        return [self._each_batch(stream, "journal", self._process, until_drained)]
+        # Spark's default form of a Parquet timestamp has no statistics by which a scan could skip old files.
+        # A query keeps the settings that it was started with.
+        with temporary_defaults(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            return [self._each_batch(stream, "journal", self._process, until_drained)]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["update_id"])

@@ -90,6 +90,17 @@ def test_edits_from_an_unset_clock_are_still_counted(spark, tmp_path):
     assert counts.collect() == [(1, zero.date(), 1, 0, 0)]
 
 
+def test_journal_files_state_their_range_of_arrival_times(spark, tmp_path):
+    updates = frame(spark, UPDATES, {"received_at": START, "modified_at": START, "district": 1, "is_deleted": False})
+    job = CrewVisits(spark, tmp_path)
+
+    replay_updates(job, updates, batches=1)
+
+    (path,) = tmp_path.glob("journal/*/*.parquet")
+    arrivals = pq.read_metadata(path).row_group(0).column(job.journal.read().columns.index("received_at"))
+    assert arrivals.statistics.min == arrivals.statistics.max == START
+
+
 def test_a_landing_folder_is_drained_a_little_at_a_time(spark, tmp_path):
     command = ["stream", "exports", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
     job = ExportIngest(spark, tmp_path / "out")
