@@ -21,7 +21,7 @@ from arborline.scratch import checkpointed, stored
 EDGES_PER_TASK = 1_000_000
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     root = np.arange(size)
     while (apart := root[sources] != root[targets]).any():
@@ -45,7 +45,7 @@ def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[ends.indices] = both_ends("_rank")
     by_rank = np.argsort(ranks)
-    roots = _lowest_connected(*np.argsort(by_rank)[ends.indices].reshape(2, -1), len(ranks))
+    roots = lowest_connected(*np.argsort(by_rank)[ends.indices].reshape(2, -1), len(ranks))
     nodes = ends.dictionary.take(by_rank)
     yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
@@ -61,11 +61,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     tasks = max(cores, math.ceil(edges.count() / edges_per_task))
     renamings = []
     for salt in itertools.count():
-        roots = (
-            edges.repartitionByRange(tasks, "place", "src", "dst")
-            .selectExpr("src", "dst", f"xxhash64({salt}, src) AS src_rank", f"xxhash64({salt}, dst) AS dst_rank")
-            .mapInArrow(_merge_share, f"node {node_type}, root {node_type}")
-        )
+        shares = edges.repartitionByRange(tasks, "place", "src", "dst") if tasks > 1 else edges.coalesce(1)
+        ranked = shares.selectExpr("src", "dst", *(f"xxhash64({salt}, {end}) AS {end}_rank" for end in ("src", "dst")))
+        roots = ranked.mapInArrow(_merge_share, f"node {node_type}, root {node_type}")
         if tasks == 1:
             renamings.append(checkpointed(roots.withColumnRenamed("root", "component")))
             break
