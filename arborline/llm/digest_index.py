@@ -71,7 +71,9 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame, prefer_best: bool = False) -> DataFrame:
         """The entries that :meth:`add` would append for these rows of :func:`text_digests`."""
-        offered = keep_first(digests, ["digest"], BEST_FIRST).repartition(self.buckets, "digest").alias("new")
+        best = keep_first(digests, ["digest"], BEST_FIRST).repartition(self.buckets, "digest")
+        # Observing the entries also keeps Spark from moving the join ahead of their reduction and bucketing.
+        offered = best.observe("delivery", F.count("*").alias("n_texts")).alias("new")
         is_known = "new.digest = old.digest"
         if prefer_best:
             is_known += " AND (old.n_chars > new.n_chars OR old.n_chars = new.n_chars AND old.doc_id <= new.doc_id)"
@@ -90,7 +92,7 @@ class DigestIndex:
         """For added documents: ``keep_id``, ``group_size`` (equal texts among these), ``kept`` and ``text_sha256``."""
         best = "min_by(doc_id, struct(-n_chars, doc_id)) AS keep_id"
         keepers = aggregate(self.spark.table(self.table), ["digest"], best)
-        sizes = aggregate(digests, ["digest"], "count(*) AS group_size")
+        sizes = aggregate(digests, ["digest"], "count(*) AS group_size").repartition(self.buckets, "digest")
         groups = stored(sizes.join(keepers.hint("merge"), "digest"))
         return salted_lookup(digests.select("digest", "doc_id"), groups, "digest", "group_size", "doc_id").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "lower(hex(digest)) AS text_sha256"
