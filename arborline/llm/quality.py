@@ -27,8 +27,10 @@ MAX_EXAMPLES = 10_000
 VOCABULARY = 1024
 DIMENSIONS = 48
 NEIGHBOURS = 9
+# A vote weighs its cosine to this power, so that a rare kind of text is not outvoted by distant neighbours.
+SHARPNESS = 8
 ACCEPT_FROM = 0.7
-BLOCK_DOCS = 256
+BLOCK_DOCS = 128
 NEW_WORD, SEEN_WORD, SAME_WORD, SEEN_PAIR = np.arange(4, dtype=np.uint64)
 
 
@@ -106,6 +108,16 @@ def _weighted_blocks(terms: pa.Array, counts: pa.Array, vocabulary: np.ndarray,
         yield _unit_rows(weights)
 
 
+def weighted_votes(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
+    """For each row, the mean label under its largest positive cosines, weighted by them; without any, of all labels."""
+    last_place = max(0, len(labels) - neighbours)
+    row, example = np.nonzero(cosines >= np.partition(cosines, last_place)[:, [last_place]].clip(1e-6) - 1e-12)
+    weights = cosines[row, example] ** SHARPNESS
+    total, good = (np.bincount(row, votes, len(cosines)) for votes in (weights, weights * labels[example]))
+    # The last digits of a product depend on the row's place in its block.
+    return np.divide(good, total, out=np.full(len(cosines), labels.mean()), where=total > 0).round(9)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``text`` and ``quality`` of at most ``max_examples`` labelled documents, chosen by the hash of their id.
 
@@ -143,8 +155,9 @@ class NeighbourClassifier:
             .mapInArrow(count_terms, "example bigint, quality double, terms array<bigint>, counts array<int>")
             .where("size(terms) > 0")
         )
-        frequencies = aggregate(counted.selectExpr("explode(terms) AS term"), ["term"], "count(*) AS n_texts")
-        frequent = frequencies.orderBy(F.desc("n_texts"), "term").limit(VOCABULARY).toArrow().sort_by("term")
+        entries = counted.selectExpr("inline(arrays_zip(terms, counts)) AS (term, n)")
+        frequencies = aggregate(entries, ["term"], "count(*) AS n_texts", "sum(floor(sqrt(n))) AS mass")
+        frequent = frequencies.orderBy(F.desc("mass"), "term").limit(VOCABULARY).toArrow().sort_by("term")
         vocabulary = frequent["term"].to_numpy()
         if not len(vocabulary):
             return cls(*[np.empty(0)] * 5)
@@ -161,7 +174,7 @@ class NeighbourClassifier:
         idf = np.log1p(len(table) / frequent["n_texts"].to_numpy()).astype(np.float32)
         # The right singular vectors of the examples' matrix are the eigenvectors of its Gram matrix.
         gram = sum(block.T @ block for block in _weighted_blocks(terms, counts, vocabulary, idf))
-        projection = np.linalg.eigh(gram)[1][:, -min(dimensions, len(table)) :].copy()
+        projection = np.linalg.eigh(gram)[1][:, -min(dimensions, len(table)) :].astype(float)
         latent = np.concatenate([block @ projection for block in _weighted_blocks(terms, counts, vocabulary, idf)])
         return cls(vocabulary, idf, projection, _unit_rows(latent), table["quality"].to_numpy())
 
@@ -187,16 +200,11 @@ class NeighbourClassifier:
         has_words = terms.value_lengths().to_numpy() > 0
         if not len(self.labels):
             return has_words.astype(float)
-        last_place = max(0, len(self.labels) - neighbours)
-        scores = []
-        for block in _weighted_blocks(terms, counts, self.vocabulary, self.idf):
-            cosines = _unit_rows(block @ self.projection) @ self.examples.T
-            needed = np.maximum(np.partition(cosines, last_place)[:, [last_place]], np.float32(1e-6))
-            text, example = np.nonzero(cosines >= needed)
-            total = np.bincount(text, cosines[text, example], len(block))
-            good = np.bincount(text, cosines[text, example] * self.labels[example], len(block))
-            scores.append(np.divide(good, total, out=np.full(len(block), self.labels.mean()), where=total > 0))
-        return np.concatenate(scores).clip(0, 1) * has_words
+        scores = [
+            weighted_votes(_unit_rows(block @ self.projection) @ self.examples.T, self.labels, neighbours)
+            for block in _weighted_blocks(terms, counts, self.vocabulary, self.idf)
+        ]
+        return np.concatenate(scores) * has_words
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:

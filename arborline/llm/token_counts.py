@@ -47,7 +47,8 @@ def load_encoding(ranks_file: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _leaf_encoder(encoding: tiktoken.Encoding, leaf_chars: int) -> Callable[[str], list[Leaf]]:
+def leaf_encoder(encoding: tiktoken.Encoding, leaf_chars: int) -> Callable[[str], list[Leaf]]:
+    """A function that cuts a text at the first firm border after every ``leaf_chars`` characters, and counts."""
     cut = regex.compile(rf".{{{leaf_chars}}}.*?(?:{FIRM_BORDER})|.+", regex.DOTALL).findall
     return lambda text: [(len(leaf), len(encoding.encode_ordinary(leaf))) for leaf in cut(text)]
 
@@ -135,7 +136,8 @@ def _spliced(text: str, start: int, end: int, edits: list[Edit]) -> str:
     return "".join(pieces) + text[start:end]
 
 
-def _edit(row: dict, encode: Callable[[str], list[Leaf]]) -> dict:
+def edit_document(row: dict, encode: Callable[[str], list[Leaf]]) -> dict:
+    """One row of :func:`apply_edits`."""
     tree, edits = SegmentTree(row["chars"], row["tokens"]), _in_order(row["edits"], len(row["text"]))
     before, n_encoded, overfull = tree.tokens[1], 0, {}
     for region in _regions(tree, edits):
@@ -147,7 +149,8 @@ def _edit(row: dict, encode: Callable[[str], list[Leaf]]) -> dict:
         tree.put(region.last_node, rest)
         if len(rest) > 2:
             overfull[region.last_node] = rest
-    edited = _tree_row(row["doc_id"], _spliced(row["text"], 0, len(row["text"]), edits), tree.split(overfull) if overfull else tree)
+    text = _spliced(row["text"], 0, len(row["text"]), edits)
+    edited = _tree_row(row["doc_id"], text, tree.split(overfull) if overfull else tree)
     return {**edited, "n_tokens_before": before, "n_edits": len(edits), "n_chars_encoded": n_encoded}
 
 
@@ -163,7 +166,7 @@ def count_tokens(docs: DataFrame, encoding: tiktoken.Encoding, leaf_chars: int =
     shared = docs.sparkSession.sparkContext.broadcast(encoding)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _leaf_encoder(shared.value, leaf_chars)
+        encode = leaf_encoder(shared.value, leaf_chars)
         for batch in small_batches(batches, "text"):
             rows = zip(batch["doc_id"].to_pylist(), decoded(batch["text"]), strict=True)
             trees = [_tree_row(doc_id, text, SegmentTree.over(encode(text))) for doc_id, text in rows]
@@ -189,8 +192,8 @@ def apply_edits(trees: DataFrame, encoding: tiktoken.Encoding, leaf_chars: int =
     shared = trees.sparkSession.sparkContext.broadcast(encoding)
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _leaf_encoder(shared.value, leaf_chars)
+        encode = leaf_encoder(shared.value, leaf_chars)
         for batch in small_batches(batches, "text"):
-            yield pa.RecordBatch.from_pylist([_edit(row, encode) for row in batch.to_pylist()], EDITED)
+            yield pa.RecordBatch.from_pylist([edit_document(row, encode) for row in batch.to_pylist()], EDITED)
 
     return trees.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(update, from_arrow_schema(EDITED))
