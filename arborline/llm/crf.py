@@ -71,13 +71,17 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         for moved, changed in reversed(history):
             shares.append(moved @ direction / (moved @ changed))
             direction = direction - shares[-1] * changed
-        moved, changed = history[-1] if history else (None, None)
-        direction = direction * (moved @ changed / (changed @ changed) if history else 1 / (1 + np.linalg.norm(gradient)))
+        if history:
+            moved, changed = history[-1]
+            direction = direction * (moved @ changed) / (changed @ changed)
+        else:
+            direction = direction / (1 + np.linalg.norm(gradient))
         for (moved, changed), share in zip(history, reversed(shares), strict=True):
             direction = direction + (share - changed @ direction / (moved @ changed)) * moved
         for stride in 0.5 ** np.arange(12):
             next_value, next_gradient = function(point + stride * direction)
-            if next_value < value + 1e-4 * stride * (gradient @ direction) and direction @ (next_gradient - gradient) > 0:
+            has_descended = next_value < value + 1e-4 * stride * (gradient @ direction)
+            if has_descended and direction @ (next_gradient - gradient) > 0:
                 break
         else:
             return point
@@ -86,7 +90,9 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
     return point
 
 
-def fit(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, ridge: float = 1.0, steps: int = 80) -> np.ndarray:
+def fit(
+    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, ridge: float = 1.0, steps: int = 80
+) -> np.ndarray:
     """The weights of greatest likelihood under a Gaussian prior. Without items they are all zero."""
     features = features.astype(np.float32)
 

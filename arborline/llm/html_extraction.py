@@ -64,12 +64,9 @@ def self_labelled(pages: DataFrame, n_pages: int = SAMPLED_PAGES, n_layouts: int
                 words, random = [word for block in blocks for word in block.text.split()], Random(draw)
                 layouts = [Layout(words, random) for _ in range(per_page if words else 0)]
                 labelled = [(layout.html, layout.main_blocks) for layout in layouts]
-                wanted, unwanted = BIT["shared:<article>"] | BIT["in_story"], BIT["furniture"] | BIT["afterword"]
-                is_main = [
-                    bits & wanted == wanted and (bits & BIT["headline"] or not bits & unwanted)
-                    for bits in block_features(elements, blocks)
-                ]
-                if any(is_main) and sum(element.tag == "article" for element in elements) == 1:
+                marked = BIT["clear_article"] | BIT["headline"]
+                is_main = [bits & marked for bits in block_features(elements, blocks)]
+                if any(bits & BIT["clear_article"] for bits in is_main):
                     labelled.append((page, [block.text for block in itertools.compress(blocks, is_main)]))
                 rows = [{"html": page, "main_text": "\n".join(texts)} for page, texts in labelled]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema({"html": pa.string(), "main_text": pa.string()}))
@@ -94,7 +91,9 @@ class Extractor:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_blocks: int = MAX_TRAINING_BLOCKS) -> Extractor:
+    def fit(
+        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_blocks: int = MAX_TRAINING_BLOCKS
+    ) -> Extractor:
         """Learn from ``html`` and ``main_text``, which has the text of each wanted block on a line of its own.
 
         Of the rows where neither is null, at most ``max_pages`` are drawn, and those of up to ``max_blocks`` blocks

@@ -6,8 +6,9 @@ them. A block's features are the bits of one integer.
 
 import re
 from bisect import bisect
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 from arborline.llm.html_blocks import BLOCK_TAGS, HEADINGS, Block, Element
 
@@ -52,14 +53,22 @@ FEATURES = [
     *(f"links:{step}" for step in range(len(LINK_SHARES) + 1)),
     *(f"wording:{kind}" for kind in WORDING),
     *"sentence afterword furniture before_core in_core after_core core_text core_path in_story headline lead".split(),
+    # The same places, for a block that neither an ancestor nor a heading casts doubt on.
+    *"clear_core clear_story clear_article".split(),
+    # Where a run of main text is likely to begin or end.
+    *"beyond_story beyond_article beside_story first_block last_block link_list".split(),
 ]
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 FEATURE_BYTES = (len(FEATURES) + 7) // 8
 
+_SUBHEADINGS = HEADINGS - {"h1"}
 _NAME_BITS = {word: BIT[f"apart:{part}"] for part, words in NAMES.items() for word in words.split()}
 _CONTENT = BIT["apart:content"] | BIT["apart:<article>"] | BIT["apart:<main>"]
-_FURNITURE = sum(BIT[f"apart:{mark}"] for mark in {*NAMES, "hidden", *(f"<{tag}>" for tag in FURNITURE_TAGS)} - {"content"})
+_FURNITURE_MARKS = {*NAMES, "hidden", *(f"<{tag}>" for tag in FURNITURE_TAGS)} - {"content"}
+_FURNITURE = sum(BIT[f"apart:{mark}"] for mark in _FURNITURE_MARKS)
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as 'has-sidebar' and 'tag-social' say what an element has or is about, not what it is.
+_QUALIFYING = re.compile(r"(?<![\w-])(?:has|no|with|is|tag|category)-[\w-]+")
 _HIDING = re.compile(r"""(?<![\w-])hidden\b(?<!:hidden)(?<!: hidden)|display\s*:\s*none|aria-hidden=["']?true""")
 _WORDING = re.compile("|".join(f"(?P<{kind}>{words})" for kind, words in WORDING.items()))
 
@@ -73,24 +82,31 @@ class _Ancestry:
     holder: Element
 
 
-def _own_marks(element: Element) -> int:
-    marks = BIT[f"apart:<{element.tag}>"]
-    if element.attributes:
-        for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join(_NAMING.findall(element.attributes))):
-            marks |= _NAME_BITS.get(word.lower(), 0)
-        marks |= BIT["apart:hidden"] if _HIDING.search(element.attributes) else 0
+def _own_marks(tag: str, attributes: str) -> tuple[int, str]:
+    """An element's features, and its names without running numbers."""
+    marks = BIT[f"apart:<{tag}>"]
+    if not attributes:
+        return marks, ""
+    names = _QUALIFYING.sub("", " ".join(_NAMING.findall(attributes)))
+    for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names):
+        marks |= _NAME_BITS.get(word.lower(), 0)
+    marks |= BIT["apart:hidden"] if _HIDING.search(attributes) else 0
     # The 'body' of a comment is not content.
-    return marks & ~_CONTENT if marks & _FURNITURE else marks
+    return marks & ~_CONTENT if marks & _FURNITURE else marks, re.sub(r"[-_ ]\d+", "", names)
 
 
-def _ancestries(elements: list[Element]) -> dict[Element, _Ancestry]:
-    known = {elements[0]: _Ancestry(0, 0, 0, elements[0])}
-    paths: dict[tuple, int] = {}
+def _ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, _Ancestry]:
+    chars = [0, *accumulate(len(block.text) for block in blocks)]
+    headings = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    known, paths = {elements[0]: _Ancestry(0, 0, 0, elements[0])}, {}
     for element in elements[1:]:
-        above, marks = known[element.parent], _own_marks(element)
-        names = re.sub(r"[-_ ]\d+", "", " ".join(_NAMING.findall(element.attributes))) if element.attributes else ""
+        above, start, end = known[element.parent], element.start, element.end
+        marks, names = _own_marks(element.tag, element.attributes)
+        # Whatever it is called, an element with a top heading and most of the text wraps the page.
+        if headings[end] > headings[start] and chars[end] - chars[start] > 0.7 * chars[-1]:
+            marks &= ~_FURNITURE
         path = paths.setdefault((above.path, element.tag, names), len(paths) + 1)
-        divides = element.tag not in TEXT_TAGS and (element.end - element.start > 1 or element.tag in ("article", "main"))
+        divides = element.tag not in TEXT_TAGS and (end - start > 1 or element.tag in ("article", "main"))
         holder = element if divides or marks & _FURNITURE else above.holder
         known[element] = _Ancestry(marks, path, above.n_furniture + bool(marks & _FURNITURE), holder)
     return known
@@ -103,55 +119,86 @@ def _text_features(block: Block) -> int:
     return bits | (BIT["sentence"] if block.text[-1] in ".!?…。" else 0)
 
 
-def block_features(elements: list[Element], blocks: list[Block]) -> list[int]:
-    """The features of each block of one parsed page."""
-    if not blocks:
-        return []
-    known = _ancestries(elements)
-    features = [_text_features(block) for block in blocks]
-
-    # Running text counts less in furniture and afterwords, and more where it follows a top heading closely.
-    running, weights, afterword_end, nearness = Counter(), [], 0, 0.0
+def _afterwords(blocks: list[Block], known: dict[Element, _Ancestry]) -> list[bool]:
+    flags, end = [], 0
     for number, block in enumerate(blocks):
+        if block.element.tag in _SUBHEADINGS and len(block.text) < 40 and AFTERWORD.fullmatch(block.text.lower()):
+            end = max(end, known[block.element].holder.end)
+        flags.append(number < end)
+    return flags
+
+
+def _core(blocks: list[Block], known: dict[Element, _Ancestry], afterwords: list[bool]) -> tuple[Element, int]:
+    """The core, and the path of most of its text.
+
+    Running text counts less in furniture and afterwords, and more where it follows a top heading closely.
+    """
+    by_holder, by_path, nearness = defaultdict(float), defaultdict(float), 0.0
+    for block, is_afterword in zip(blocks, afterwords, strict=True):
         ancestry = known[block.element]
-        if block.element.tag in HEADINGS - {"h1"} and len(block.text) < 40 and AFTERWORD.fullmatch(block.text.lower()):
-            afterword_end = max(afterword_end, ancestry.holder.end)
-        features[number] |= BIT["afterword"] if number < afterword_end else 0
-        doubts = min(20, ancestry.n_furniture + (number < afterword_end))
-        weights.append(len(block.text) * (1.01 - block.link_share) * 0.01**doubts * (1 + nearness))
-        running[ancestry.holder] += weights[-1] * (4 if known[ancestry.holder].marks & _CONTENT else 1)
+        doubts = min(20, ancestry.n_furniture + is_afterword)
+        weight = len(block.text) * (1.01 - block.link_share) * 0.001**doubts * (1 + nearness)
+        by_holder[ancestry.holder] += weight * (4 if known[ancestry.holder].marks & _CONTENT else 1)
+        by_path[ancestry.holder, ancestry.path] += weight
         nearness = 12.0 if block.element.tag == "h1" else nearness * (1 if doubts or block.link_share > 0.5 else 0.6)
-    core = max(running, key=running.get)
-    by_path = Counter()
-    for number in range(core.start, core.end):
-        by_path[known[blocks[number].element].path] += weights[number] * (known[blocks[number].element].holder is core)
-    core_path = max(by_path, key=by_path.get)
+    headed = {known[block.element].holder for block in blocks if block.element.tag == "h1"}
+    core = max(by_holder, key=lambda holder: by_holder[holder] * (1 + (holder in headed)))
+    return max((held for held in by_path if held[0] is core), key=by_path.get)
 
+
+def block_features(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """The features of each block of one parsed page."""
+    if not blocks:
+        return []
+    known = _ancestries(elements, blocks)
+    afterwords = _afterwords(blocks, known)
+    core, core_path = _core(blocks, known, afterwords)
     body_start = next(n for n in range(core.start, core.end) if known[blocks[n].element].path == core_path)
-    headline = next((n for n in range(body_start, -1, -1) if blocks[n].element.tag == "h1"), None)
-    around, story, shared = {elements[0]}, None, 0
-    element = core
+    headline = next((n for n in range(body_start, -1, -1) if blocks[n].element.tag == "h1"), -1)
+
+    # The story is the nearest element around the core that is an article or also holds the headline.
+    apart, shared, story, element = {elements[0]: 0}, 0, range(0), core
     while element.parent:
-        around.add(element)
-        shared |= known[element].marks << len(_MARKS)
-        if not story and (element.tag == "article" or headline is not None and element.start <= headline):
-            story = element
+        apart[element], shared = 0, shared | known[element].marks << len(_MARKS)
+        if not story and (element.tag == "article" or element.start <= headline):
+            # A top heading just ahead of an article is that article's, unless it stands in furniture.
+            is_headed = headline == element.start - 1 >= 0 and not known[blocks[headline].element].n_furniture
+            story = range(element.start - is_headed, element.end)
         element = element.parent
-    apart = {}
-    for element in elements:
-        apart[element] = 0 if element in around else apart[element.parent] | known[element].marks
+    for element in elements[1:]:
+        apart.setdefault(element, apart[element.parent] | known[element].marks)
+    family = story or range((core.parent or core).start, (core.parent or core).end)
+    whole = story or range(core.start, core.end)
+    is_article, is_named = bool(shared & BIT["shared:<article>"]), bool(known[core].marks & BIT["apart:content"])
 
+    features, is_link = [], [*(block.link_share > LINK_SHARES[-2] for block in blocks), False]
     for number, block in enumerate(blocks):
-        ancestry, is_furniture = known[block.element], bool(apart[block.element] & _FURNITURE)
-        features[number] |= (
-            shared
+        ancestry = known[block.element]
+        is_clear = not ancestry.n_furniture and not afterwords[number]
+        # Like elements continue the core if they are near it, or anywhere if they are named as content.
+        is_alike = ancestry.path == core_path or known[ancestry.holder].path == known[core].path
+        continues = is_alike and (is_named or number in family)
+        is_beyond = number not in whole and not continues
+        features.append(
+            _text_features(block)
+            | shared
             | apart[block.element]
             | BIT["before_core" if number < core.start else "in_core" if number < core.end else "after_core"]
-            | BIT["furniture"] * is_furniture
-            | BIT["core_text"] * (known[ancestry.holder].path == known[core].path)
-            | BIT["core_path"] * (ancestry.path == core_path)
-            | BIT["in_story"] * (story is not None and story.start <= number < story.end)
-            | BIT["headline"] * (number == headline and story is not None)
-            | BIT["lead"] * (story is not None and headline is not None and headline < number < body_start)
+            | BIT["afterword"] * afterwords[number]
+            | BIT["furniture"] * bool(apart[block.element] & _FURNITURE)
+            | BIT["core_text"] * continues
+            | BIT["core_path"] * (continues and ancestry.path == core_path)
+            | BIT["in_story"] * (number in story)
+            | BIT["headline"] * (number == headline and (number in story or is_clear))
+            | BIT["lead"] * (number in story and -1 < headline < number < body_start)
+            | BIT["clear_core"] * (is_clear and core.start <= number < core.end)
+            | BIT["clear_story"] * (is_clear and number in story)
+            | BIT["clear_article"] * (is_clear and number in story and is_article)
+            | BIT["beyond_story"] * (is_beyond and bool(story))
+            | BIT["beyond_article"] * (is_beyond and is_article)
+            | BIT["beside_story"] * (is_beyond and number in (whole.start - 1, whole.stop))
+            | BIT["link_list"] * (is_link[number] and (is_link[number - 1] or is_link[number + 1]))
+            | BIT["first_block"] * (number == 0)
+            | BIT["last_block"] * (number == len(blocks) - 1)
         )
     return features

@@ -5,6 +5,7 @@ else. The layouts here also use plain ``div`` elements and tables, telling and m
 the article, so that the model must weigh text and position as well.
 """
 
+from collections.abc import Callable
 from html import escape
 from random import Random
 
@@ -27,114 +28,149 @@ class Layout:
     def __init__(self, words: list[str], random: Random) -> None:
         self._words, self._random = words, random
         self._is_semantic, self._is_named = self._maybe(0.45), self._maybe(0.6)
+        self._is_bare = self._maybe(0.1)
+        # Without names, nobody could tell a very short or missing article from the rest of a page.
+        self._is_slight = self._maybe(0.5 if self._is_bare else 0.2 * self._is_named)
         self.main_blocks: list[str] = []
         self.html = self._page()
 
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
 
-    def _some(self, make, fewest: int, most: int) -> str:
+    def _one_of(self, *choices: str) -> str:
+        return self._random.choice(choices)
+
+    def _any_of(self, *parts: str) -> str:
+        return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))
+
+    def _some(self, make: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
 
-    def _text(self, most_words: int, part: str = "", stop: float = 0.7) -> str:
-        words = " ".join(self._random.choices(self._words, k=self._random.randint(1, most_words))).rstrip(".,") or "a"
+    def _text(self, most_words: int, part: str = "", stop: float = 0.85) -> str:
+        n_words = self._random.randint(max(1, most_words - 80), most_words)
+        words = " ".join(self._random.choices(self._words, k=n_words)).rstrip(".,") or "a"
         phrase = self._random.choice(PHRASES[part]) if part in PHRASES and self._maybe(0.5) else ""
         return phrase + words + "." * self._maybe(stop)
 
     def _box(self, part: str, inner: str, tag: str = "div") -> str:
         if self._is_semantic and self._maybe(0.85):
             tag = self._random.choice(TAGS.get(part, f"{tag} {tag} section" if tag == "div" else tag).split())
-        telling = part in NAMES and self._is_named and self._maybe(0.9)
+        telling = part in NAMES and self._is_named and (self._is_slight or self._maybe(0.9))
         name = self._random.choice(NAMES[part].split()) if telling else "".join(self._random.choices("kqxz", k=5))
         return f'<{tag} class="{name}">{inner}</{tag}>' if telling or self._maybe(0.8) else f"<{tag}>{inner}</{tag}>"
 
+    def _tag(self, tag: str, most_words: int, part: str = "", stop: float = 0.85) -> str:
+        return f"<{tag}>{escape(self._text(most_words, part, stop))}</{tag}>"
+
     def _link(self, most_words: int = 2) -> str:
         return f'<a href="/">{escape(self._text(most_words, stop=0.15))}</a>'
 
     def _links(self, most_words: int = 2) -> str:
-        item, around = self._random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])
-        return around.format(self._some(lambda: item.format(self._link(most_words)), 2, 7))
+        item = self._one_of("<li>{}</li>", "<li>{}", "{} | ", "<p>{}</p>")
+        links = self._some(lambda: item.format(self._link(most_words)), 2, 7)
+        return f"<ul>{links}</ul>" if item.startswith("<li>") else links
 
     def _aside(self, part: str, most_words: int = 25) -> str:
         text = escape(self._text(most_words, part)) + f" {self._link()}" * self._maybe(0.3)
         return self._box(part, f"<p>{text}</p>" if self._maybe(0.5) else text)
 
     def _heading(self, *stock: str) -> str:
-        text = self._random.choice(stock) if stock and self._maybe(0.6) else escape(self._text(3, stop=0))
-        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), text) * self._maybe(0.7)
+        tag = self._one_of("h2", "h3", "h4")
+        return self._one_of(f"<{tag}>{self._one_of(*stock)}</{tag}>", self._tag(tag, 3, stop=0), "")
 
     def _sidebar(self) -> str:
-        teaser = lambda: f"<div><h4>{self._link(6)}</h4><p>{escape(self._text(30))}</p></div>"
-        choices = [self._links(8), self._links(8), self._some(teaser, 1, 3), f"<p>{escape(self._text(60))}</p>"]
-        return self._box("sidebar", self._heading("Related articles", "Most popular") + self._random.choice(choices))
+        teasers = self._some(lambda: f"<div><h4>{self._link(6)}</h4>{self._tag('p', 30)}</div>", 1, 3)
+        inner = self._one_of(self._links(8), self._links(8), teasers, self._tag("p", 60))
+        return self._box("sidebar", self._heading("Related articles", "Most popular") + inner)
 
     def _form(self) -> str:
-        fields = f"<label>{escape(self._text(3, stop=0))}</label><input><button>{escape(self._text(2, stop=0))}</button>"
-        options = f"<select>{self._some(lambda: f'<option>{escape(self._text(2))}', 0, 2)}</select>"
-        return self._box("form", f"<p>{escape(self._text(20, 'form'))}</p>{fields}{options}", "form")
+        fields = f"{self._tag('label', 3, stop=0)}<input>{self._tag('button', 2, stop=0)}"
+        options = self._some(lambda: self._tag("option", 2), 0, 2)
+        return self._box("form", f"{self._tag('p', 20, 'form')}{fields}<select>{options}</select>", "form")
 
     def _comments(self) -> str:
-        name = self._random.choice(["<div>{}</div>", "<b>{}</b> ", "<h4>{} says:</h4>", '<p><a href="/">{}</a></p>', ""])
-        entry = self._box("comments", "{}<p>{}</p>", self._random.choice(["div", "div", "li", "article"]))
-        comment = lambda: entry.format(name.format(escape(self._text(2, stop=0))), escape(self._text(60)))
+        name = self._one_of("<div>{}</div>", "<b>{}</b> ", "<h4>{} says:</h4>", '<p><a href="/">{}</a></p>', "")
+        entry = self._box("comments", "{}", self._one_of("div", "div", "li", "article"))
+
+        def comment() -> str:
+            return entry.format(name.format(escape(self._text(2, stop=0))) + self._tag("p", 60))
+
         return self._box("comments", self._heading("Comments", "3 responses") + self._some(comment, 1, 6))
 
-    def _main(self, most_words: int, stop: float = 0.9) -> str:
+    def _main(self, markup: str, most_words: int, stop: float = 0.85) -> str:
         # An article may well mention cookies or a copyright, and may link most of a line.
-        text = self._text(most_words, self._random.choice(list(PHRASES)) if self._maybe(0.1) else "", stop)
+        text = self._text(most_words, self._one_of(*PHRASES) if self._maybe(0.1) else "", stop)
         self.main_blocks.append(text)
         cut = self._random.randint(0, 40) * self._maybe(0.2)
-        return f'<a href="/">{escape(text[:cut])}</a>{escape(text[cut:])}'
+        return markup.format(f'<a href="/">{escape(text[:cut])}</a>{escape(text[cut:])}')
 
     def _passage(self, paragraph: str) -> str:
-        if self._maybe(0.75):
-            return paragraph.format(self._main(self._random.choice([6, 40, 90, 120])))
-        row = lambda: f"<tr><th>{self._main(3, 0.1)}<td>{self._main(8, 0.2)}"
-        return self._random.choice(
-            [
-                lambda: "<h{0}>{1}</h{0}>".format(self._random.randint(2, 6), self._main(8, 0.2)),
-                lambda: f"<h2>{self._main(8, 0.2)}</h2>",
-                lambda: "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), self._some(lambda: f"<li>{self._main(20, 0.5)}", 1, 5)),
-                lambda: self._random.choice(["<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]).format(self._main(40)),
-                lambda: f"<table>{self._some(row, 1, 3)}</table>",
-                lambda: f"<dl><dt>{self._main(3, 0)}<dd>{self._main(20)}</dl>",
-                lambda: f"<figure><img><figcaption>{self._main(12)}</figcaption></figure>",
-                lambda: self._aside("advert"),
-                lambda: self._aside(self._random.choice(["advert", "notice", "sidebar"])),
-                lambda: self._random.choice([self._sidebar, self._form, lambda: f"<p hidden>{escape(self._text(30))}</p>"])(),
-            ]
-        )()
+        match self._random.randrange(36):
+            case 0 | 1:
+                tag = self._one_of("h2", "h2", "h3", "h3", "h4", "h5", "h6")
+                return self._main(f"<{tag}>{{}}</{tag}>", 8, 0.2)
+            case 2:
+                items = self._some(lambda: self._main("<li>{}", 20, 0.5), 1, 5)
+                return self._one_of("<ul>{}</ul>", "<ol>{}</ol>").format(items)
+            case 3:
+                return self._main(self._one_of("<blockquote><p>{}</blockquote>", "<pre>{}</pre>"), 40)
+            case 4:
+                rows = self._some(lambda: self._main("<tr><th>{}", 3, 0.1) + self._main("<td>{}", 8, 0.2), 1, 3)
+                return f"<table>{rows}</table>"
+            case 5:
+                return self._main("<dl><dt>{}", 3, 0) + self._main("<dd>{}</dl>", 20)
+            case 6:
+                return self._main("<figure><img><figcaption>{}</figcaption></figure>", 12)
+            case 7 | 8 if self._is_named:
+                return self._aside(self._one_of("advert", "advert", "notice", "sidebar"))
+            case 9 if self._is_named:
+                return self._one_of(self._sidebar(), self._form(), f"<p hidden>{escape(self._text(30))}</p>")
+            case 10 if self._maybe(0.5):
+                return self._links(6)
+            case 11 | 12:
+                paragraph = self._box("", self._one_of("{}", "<p>{}</p>"), self._one_of("div", "div", "blockquote"))
+        return self._main(paragraph, self._random.choice([6, 40, 90, 120]))
 
     def _article(self) -> str:
-        paragraph = self._random.choice(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>", "{}<br><br><hr>"])
-        level = 1 if self._maybe(0.85) else 2
-        head = f"<h{level}>{self._main(12, 0.3)}</h{level}>" if self._maybe(0.85) else ""
-        head += self._aside("byline", 5) if self._maybe(0.25) else ""
+        paragraph = self._one_of(*["<p>{}</p>"] * 5, "<p>{}", "<div>{}</div>", "{}<hr>")
+        is_headed = self._maybe(0.4 if self._is_bare else 0.85)
+        head = self._main("<h1>{}</h1>" if self._maybe(0.85) else "<h2>{}</h2>", 12, 0.3) if is_headed else ""
+        head += self._aside("byline", 5) if self._is_named and self._maybe(0.3) else ""
         head = self._box("header", head) if self._maybe(0.2) else head
-        head += f'<p class="lead">{self._main(40)}</p>' if self._maybe(0.15) else ""
-        most = self._random.choice([0, 3, 8, 14])
-        section = lambda: paragraph.format(self._main(120)) + self._some(lambda: self._passage(paragraph), 0, most)
-        frame = self._random.choice(["{}", "{}", "<section>{}</section>", self._box("", "{}")])
-        return head + self._some(lambda: frame.format(section()), 1, 1 + 2 * self._maybe(0.3))
+        head += self._main('<p class="lead">{}</p>', 40) if self._maybe(0.15) else ""
+        if self._is_slight:
+            return head + self._main(paragraph, self._random.choice([2, 20]))
+        most_passages = self._random.choice([0, 3, 8, 14])
+        frame = self._one_of("{}", "{}", "<section>{}</section>", self._box("", "{}"), "")
 
-    def _page(self) -> str:
-        def optional(*parts: str) -> str:
-            return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))
+        def section() -> str:
+            first = self._some(lambda: self._main(paragraph, 30), 0, 1) + self._main(paragraph, 120)
+            rest = self._some(lambda: self._passage(paragraph), 0, most_passages)
+            return (frame or self._box("", "{}")).format(first + rest)
 
+        return head + self._some(section, 1, 1 + 2 * self._maybe(0.3))
+
+    def _page(self) -> str:
+        if self._is_bare:
+            return self._one_of("{}", self._box("content", "{}")).format(self._article())
         menu = self._box("menu", self._links())
-        site = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>"]).format(
-            self._link(3) if self._maybe(0.5) else escape(self._text(8, stop=0.3))
-        )
-        top = optional(self._aside("notice", 40), self._box("header", site + optional(menu)), menu, self._aside("advert"))
-        after = optional(self._comments(), self._sidebar(), self._box("byline", self._links()), self._form())
-        if self._is_named and self._maybe(0.06):
-            middle = after
-        else:
-            inside = self._maybe(0.25)
-            middle = self._box("content", self._article() + after * inside) + after * (not inside)
-        middle = self._box(self._random.choice(["content", ""]), middle) if self._maybe(0.4) else middle
-        columns = [optional(self._sidebar()) * self._maybe(0.5), middle, optional(self._sidebar(), self._aside("advert"))]
-        body = "<table><tr><td>{}<td>{}<td>{}</table>".format(*columns) if self._maybe(0.15) else "".join(columns)
-        footer = self._box("footer", optional(self._links()) + f"<p>{escape(self._text(30, 'footer'))}</p>")
-        page = top + body + optional(self._random.choice([footer, self._aside("footer")]), self._aside("notice", 40))
-        return self._random.choice(["{}"] * 6 + ["<div>{}</div>"] * 3 + ["<form>{}</form>", '<div class="has-sidebar">{}</div>']).format(page)
+        name = self._link(3) if self._maybe(0.5) else escape(self._text(8, stop=0.3))
+        site = self._one_of("<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>").format(name)
+        header = self._box("header", site + self._any_of(menu))
+        top = self._any_of(self._aside("notice", 40), header, menu, self._aside("advert"))
+        footer = self._box("footer", self._any_of(self._links()) + self._tag("p", 30, "footer"))
+        bottom = self._any_of(self._one_of(footer, self._aside("footer")), self._aside("notice", 40))
+
+        middle = self._any_of(self._comments(), self._sidebar(), self._box("byline", self._links()), self._form())
+        if not (self._is_slight and self._maybe(0.3)):
+            is_inside = self._maybe(0.3 if self._is_named else 0.05)
+            box, sequel = self._box("content", "{}") if self._maybe(0.9) else "{}", ""
+            article = box.format(self._article() + middle * is_inside)
+            if self._is_named and not self._is_semantic and self._maybe(0.1):
+                sequel = self._aside("advert") + box.format(self._some(lambda: self._main("<p>{}</p>", 60), 1, 3))
+            middle = article + sequel + middle * (not is_inside)
+        middle = self._box(self._one_of("content", ""), middle) if self._maybe(0.4) else middle
+        left, right = self._sidebar() * self._maybe(0.25), self._any_of(self._sidebar(), self._aside("advert"))
+        grid = "<table><tr><td>{}<tr><td>{}<td>{}<td>{}<tr><td>{}</table>" if self._maybe(0.15) else "{}" * 5
+        wrapper = self._one_of(*["{}"] * 6, *["<div>{}</div>"] * 3, "<form>{}</form>", '<div id="no-sidebar">{}</div>')
+        return wrapper.format(grid.format(top, left, middle, right, bottom))
