@@ -14,7 +14,8 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
     SELECT *, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
         'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents)
 ), windows AS (
     SELECT id AS item_id, least(10, len(words)) AS width,
         unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(2, len(words) - 8))]) AS phrase
@@ -43,7 +44,9 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return windows.selectExpr("*", "xxhash64(terms) AS phrase_id")
 
 
-def benchmark_matches(index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+def benchmark_matches(
+    index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0
+) -> DataFrame:
     """Where the items' windows occur: ``item_id`` with the rows of :meth:`PhraseIndex.find`.
 
     ``slack`` above 0 adds proximity matches, which catch quotations with words put in or swapped.

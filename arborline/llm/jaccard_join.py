@@ -194,7 +194,9 @@ def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
         leading(2 * threshold / (1 + threshold))
         .alias("small")
         .join(leading(threshold).alias("large"), F.expr(f"small.shingle = large.shingle AND {sizes_fit}"))
-        .selectExpr("least(small.block, large.block) AS left_block", "greatest(small.block, large.block) AS right_block")
+        .selectExpr(
+            "least(small.block, large.block) AS left_block", "greatest(small.block, large.block) AS right_block"
+        )
         .distinct()
     )
     sides = stored(open_tiles.selectExpr("*", "explode(array_distinct(array(left_block, right_block))) AS block"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 
 import pyarrow as pa
@@ -35,15 +35,21 @@ TEMPERATURE = 2.0
 Source = str | None
 
 
+def _sourced_ids(docs: DataFrame) -> DataFrame:
+    return one_per_id(docs.select("doc_id", "source"), content="source")
+
+
 def source_sizes(docs: DataFrame) -> dict[Source, int]:
     """The number of documents of each source. Null is a source like any other; too many sources are an error."""
-    sizes = dict(one_per_id(docs.select("doc_id", "source"), content="source").groupBy("source").count().take(MAX_SOURCES + 1))
+    sizes = dict(_sourced_ids(docs).groupBy("source").count().take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
     return sizes
 
 
-def tempered_quotas(sizes: Mapping[Source, int], block_docs: int, temperature: float = TEMPERATURE) -> dict[Source, int]:
+def tempered_quotas(
+    sizes: Mapping[Source, int], block_docs: int, temperature: float = TEMPERATURE
+) -> dict[Source, int]:
     """Target weights in blocks that hold large sources back without repeating small ones.
 
     A source may fill a share of the corpus in proportion to ``size ** (1 / temperature)``, or has all its blocks.
@@ -113,7 +119,7 @@ def schedule(
     def broadcast(**columns: pa.Array) -> DataFrame:
         return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
 
-    def numbers(values: object) -> pa.Array:
+    def numbers(values: Iterable[int]) -> pa.Array:
         return pa.array(values, pa.int64())
 
     plans = broadcast(
@@ -127,8 +133,8 @@ def schedule(
         turn=numbers(block for _, block in order),
         slot_in_period=numbers(range(period)),
     )
-    ids = one_per_id(docs.select("doc_id", "source"), content="source")
-    ranked = Ordered.of(ids, ["source"], [f"xxhash64(doc_id, {seed})", "doc_id"]).scan(totals={"rank": "1"}).rows
+    shuffled = Ordered.of(_sourced_ids(docs), ["source"], [f"xxhash64(doc_id, {seed})", "doc_id"])
+    ranked = shuffled.scan(totals={"rank": "1"}).rows
     last_epoch = f"coalesce({n_slots}L * weight DIV ({max(period, 1)} * n_blocks), 0)"
     blocks = (
         lookup(ranked, plans, ["source"])

@@ -124,10 +124,11 @@ def _intersect(starts: DataFrame, terms: DataFrame, postings: DataFrame, slack:
     """The ``starts`` at which ``postings`` has any of their phrase's ``terms``, with ``n_found`` and ``distance``."""
     # The places within slack of one position fall in at most two stretches of this width.
     width = 2 * slack + 1
+    stretches = f"sequence((expected - {slack}) DIV {width}, (expected + {slack}) DIV {width})"
     expected = (
         starts.join(terms.select("phrase_id", "term_offset", "term"), "phrase_id")
         .selectExpr("*", "start + term_offset AS expected")
-        .selectExpr("*", f"explode(sequence((expected - {slack}) DIV {width}, (expected + {slack}) DIV {width})) AS stretch")
+        .selectExpr("*", f"explode({stretches}) AS stretch")
     )
     actual = postings.selectExpr("doc_id", "term", "position", f"position DIV {width} AS stretch")
     near = expected.join(actual, ["doc_id", "stretch", "term"]).where(F.expr(f"abs(position - expected) <= {slack}"))

@@ -66,7 +66,8 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_words, n_shapes = len(words.dictionary), len(shapes)
     word_texts, word, word_counts = tally(text_of, word_of, n_words)
     shape_texts, shape, shape_counts = tally(text_of, shape_of, n_shapes)
-    pair_texts, pair, pair_counts = tally(text_of[follows], shape_of[follows - 1] * n_shapes + shape_of[follows], n_shapes**2)
+    shape_pairs = shape_of[follows - 1] * n_shapes + shape_of[follows]
+    pair_texts, pair, pair_counts = tally(text_of[follows], shape_pairs, n_shapes**2)
     word_pair_texts, _, _ = tally(text_of[follows], word_of[follows - 1] * n_words + word_of[follows], n_words**2)
     marks = {
         NEW_WORD: per_text(word_texts),
@@ -78,7 +79,7 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         (word_texts, hashes_of(words.dictionary)[word], word_counts),
         (shape_texts, shapes[shape], shape_counts),
         (pair_texts, scramble(shapes[pair // max(n_shapes, 1)]) + shapes[pair % max(n_shapes, 1)], pair_counts),
-        *((counts.nonzero()[0], np.full(np.count_nonzero(counts), mark), counts[counts > 0]) for mark, counts in marks.items()),
+        *((np.flatnonzero(n), np.full(np.count_nonzero(n), mark), n[n > 0]) for mark, n in marks.items()),
     ]
     text, term, count = map(np.concatenate, zip(*entries, strict=True))
     return text, term.view(np.int64), count
@@ -95,7 +96,9 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.float32(1e-12))
 
 
-def _weighted_blocks(terms: pa.Array, counts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
+def _weighted_blocks(
+    terms: pa.Array, counts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray
+) -> Iterator[np.ndarray]:
     """Unit-length TF-IDF rows over the sorted ``vocabulary``, ``BLOCK_DOCS`` at a time."""
     for start in range(0, len(terms), BLOCK_DOCS):
         block = terms.slice(start, BLOCK_DOCS)
@@ -126,7 +129,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     known = aggregate(labels.where("quality IS NOT NULL"), ["doc_id"], "avg(quality) AS quality")
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return aggregate(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["text"], "avg(quality) AS quality")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return aggregate(texts, ["text"], "avg(quality) AS quality")
 
 
 @dataclass(frozen=True)
@@ -149,7 +153,8 @@ class NeighbourClassifier:
                 terms, counts = _term_lists(batch["text"])
                 yield batch.drop_columns("text").append_column("terms", terms).append_column("counts", counts)
 
-        sample = labelled_sample(docs, labels, max_examples).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        sample = labelled_sample(docs, labels, max_examples).repartition(cores)
         counted = stored(
             sample.selectExpr("xxhash64(text) AS example", "quality", "make_valid_utf8(text) AS text")
             .mapInArrow(count_terms, "example bigint, quality double, terms array<bigint>, counts array<int>")

@@ -176,18 +176,19 @@ def count_tokens(docs: DataFrame, encoding: tiktoken.Encoding, leaf_chars: int =
 
 
 def with_edits(trees: DataFrame, edits: DataFrame) -> DataFrame:
-    """Give ``trees`` the column ``edits`` from a table with ``doc_id`` and one edit per row. Repeated rows count once."""
+    """Give ``trees`` the column ``edits`` from a table with ``doc_id`` and an edit per row. Repeats count once."""
     gathered = aggregate(edits, ["doc_id"], "sort_array(collect_set(struct(start, length, replacement))) AS edits")
     return trees.select(*TREES.names).join(gathered, "doc_id", "left")
 
 
 def apply_edits(trees: DataFrame, encoding: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """The rows of :func:`count_tokens` after their ``edits``, with ``n_tokens_before``, ``n_edits``, ``n_chars_encoded``.
+    """The rows of :func:`count_tokens` after their ``edits``.
 
     ``edits`` is an array of structs that each put ``replacement`` in place of ``length`` code points from ``start``,
     counted from 0 in the text as it was. Edits with the same start apply in array order. What lies outside the text,
     or within an earlier edit, is not deleted again. A null array, edit or start means no edit, and a null length or
-    replacement is empty. The result can be edited again.
+    replacement is empty. The result gains ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``, and can be edited
+    again.
     """
     shared = trees.sparkSession.sparkContext.broadcast(encoding)
 

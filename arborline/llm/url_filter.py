@@ -51,7 +51,8 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]] = DEFA
 
 def _possible_rules(rules: DataFrame) -> str:
     """The rules that would fit a row's ``host`` and ``path``, as structs whose order is their precedence."""
-    shapes = rules.selectExpr(r"size(split(host, '\\.'))", "length(path)", "verdict").distinct().take(MAX_RULE_SHAPES + 1)
+    shapes = rules.selectExpr(r"size(split(host, '\\.'))", "length(path)", "verdict").distinct()
+    shapes = shapes.take(MAX_RULE_SHAPES + 1)
     if len(shapes) > MAX_RULE_SHAPES:
         raise ValueError(f"the rules have more than {MAX_RULE_SHAPES} combinations of host depth and path length")
     if any(shape.verdict not in VERDICTS for shape in shapes):
@@ -87,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         urls.selectExpr(f"explode(transform({possible}, possible -> {key})) AS key"),
     )
     best = f"array_max(filter({possible}, possible -> {cascade.contains(key)})) AS best"
-    return urls.selectExpr("*", best).selectExpr(*urls.columns, "best.rule", f"coalesce(best.verdict, '{default}') AS verdict")
+    verdict = f"coalesce(best.verdict, '{default}') AS verdict"
+    return urls.selectExpr("*", best).selectExpr(*urls.columns, "best.rule", verdict)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

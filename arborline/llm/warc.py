@@ -97,7 +97,9 @@ def _write_file(pages: Iterator[dict], folder: Location, date: str) -> pa.Record
     name, entries = f"{file_id.hex}.warc.gz", []
 
     def members() -> Iterator[bytes]:
-        about = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{file_id.urn}>", "WARC-Date": date, "WARC-Filename": name}
+        about = {
+            "WARC-Type": "warcinfo", "WARC-Record-ID": f"<{file_id.urn}>", "WARC-Date": date, "WARC-Filename": name
+        }
         yield (member := _member({**about, "Content-Type": "application/warc-fields"}, b"software: arborline\r\n"))
         offset = len(member)
         for page in pages:
@@ -111,7 +113,9 @@ def _write_file(pages: Iterator[dict], folder: Location, date: str) -> pa.Record
     return pa.RecordBatch.from_pylist(entries, INDEX)
 
 
-def coalesced(entries: Iterable[dict], gap_bytes: int = GAP_BYTES, read_bytes: int = READ_BYTES) -> Iterator[list[dict]]:
+def coalesced(
+    entries: Iterable[dict], gap_bytes: int = GAP_BYTES, read_bytes: int = READ_BYTES
+) -> Iterator[list[dict]]:
     """Group one file's index rows, sorted by offset, into runs that are each worth a single read."""
     run: list[dict] = []
     for entry in entries:
