@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.text import is_safe_path
+from arborline.operators.keyed import lookup
 from arborline.operators.ordered import Ordered
 from arborline.schemas import EXPORT_FILES
 from arborline.scratch import scratch_folder, stored
@@ -10,8 +11,6 @@ from arborline.sinks.sync import SyncTarget
 from arborline.sources.tables import load
 from arborline.storage import PathLike
 
-_CONTENT = "binary(coalesce(file_text, ''))"
-
 
 def classify_landings(landings: DataFrame) -> DataFrame:
     """Each landing's checksum, what it did to its path, and whether it is the one that the mirror ends up with."""
@@ -19,8 +18,8 @@ def classify_landings(landings: DataFrame) -> DataFrame:
         "file_id",
         "file_path",
         "landed_at",
-        f"sha2({_CONTENT}, 256) AS checksum",
-        f"bigint(length({_CONTENT})) AS size_bytes",
+        "sha2(file_bytes, 256) AS checksum",
+        "bigint(length(file_bytes)) AS size_bytes",
     )
     in_turn = Ordered.of(summed, ["file_path"], ["landed_at", "file_id"])
     compared = in_turn.scan(previous={"before": "checksum"}, following={"next_id": "file_id"}).rows
@@ -36,16 +35,19 @@ def classify_landings(landings: DataFrame) -> DataFrame:
 
 
 def mirror_landings(landings: DataFrame, mirror: PathLike) -> DataFrame:
-    """Bring ``mirror/files`` to each path's last content, and return the classified landings.
+    """Bring ``mirror/files`` to each path's last ``file_bytes``, and return the classified landings.
 
-    Contents that a later landing replaces anyway are never copied.
+    Contents that a later landing replaces anyway are never copied. A path that the storage refuses is not
+    ``in_mirror``, and is reported in ``mirror/refused``.
     """
-    classified = stored(classify_landings(landings))
+    classified, target = stored(classify_landings(landings)), SyncTarget(landings.sparkSession, mirror)
     latest = landings.join(classified.where("in_mirror").select("file_id"), "file_id", "left_semi")
-    SyncTarget(landings.sparkSession, mirror).sync(latest.selectExpr("file_path AS path", f"{_CONTENT} AS content"))
-    return classified
+    target.sync(latest.selectExpr("file_path AS path", "file_bytes AS content"))
+    checked = lookup(classified, target.refused().withColumnRenamed("path", "file_path"), ["file_path"])
+    return checked.selectExpr(*classified.drop("in_mirror").columns, "in_mirror AND reason IS NULL AS in_mirror")
 
 
 def export_checksum_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror all landings into an empty folder, telling for each whether it was new, changed, unchanged or unsafe."""
-    return mirror_landings(load(spark, data_dir, EXPORT_FILES), scratch_folder(spark, "mirror"))
+    landings = load(spark, data_dir, EXPORT_FILES).selectExpr("*", "binary(coalesce(file_text, '')) AS file_bytes")
+    return mirror_landings(landings, scratch_folder(spark, "mirror"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.geohash import PRECISION, code_prefix, code_text, geohash_code
 from arborline.functions.json_text import json_object
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate
 from arborline.operators.prefix_join import PrefixIndex, with_prefixes
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.release.records import load_catalogue
@@ -12,7 +12,7 @@ from arborline.plans.release.site import index_entry
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder, stored
 from arborline.session import concurrently
-from arborline.sinks.json_arrays import write_json_arrays, write_large_json_arrays, write_one_json_array
+from arborline.sinks.json_arrays import write_json_arrays, write_one_json_array
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.tables import load
 from arborline.storage import Location, PathLike
@@ -45,16 +45,12 @@ def write_shards(records: DataFrame, output: PathLike, max_trees: int = TREES_PE
             sharded, ["shard"], "count(*) AS n_trees", "min(tree_id) AS min_tree_id", "max(tree_id) AS max_tree_id"
         )
     )
-    oversized = shards.where(f"n_trees > {max_trees}")
-    entries = sharded.selectExpr("shard", "concat('shards/', shard, '.json') AS path", "entry")
-    in_usual_shards = lookup(entries, oversized, ["shard"], "left_anti")
-    in_oversized_shards = lookup(entries, oversized, ["shard"], "left_semi")
+    entries = sharded.selectExpr("concat('shards/', shard, '.json') AS path", "entry")
     listing = shards.selectExpr(f"{json_object(shards.schema)} AS entry")
     with new_version(output) as version:
         concurrently(
             records.sparkSession,
-            lambda: write_json_arrays(in_usual_shards, version, staging, one_per_task=False),
-            lambda: write_large_json_arrays(in_oversized_shards, version, staging),
+            lambda: write_json_arrays(entries, version, staging, one_per_task=False),
             lambda: write_one_json_array(listing, version, SHARD_LIST, staging),
         )
     return shards

@@ -1,25 +1,30 @@
 """The static files that the map reads: a compact index of all trees, one document per tree, and the images."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import json_object
 from arborline.operators.balance import spread
-from arborline.operators.keyed import keep_last
+from arborline.operators.keyed import keep_last, union_all
 from arborline.plans.release.records import RECORD_FIELDS, load_catalogue
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, DocumentSchedules, load_layers
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
 from arborline.sinks.files import write_files
-from arborline.sinks.json_arrays import at_path, write_json_arrays
+from arborline.sinks.json_arrays import in_parts, write_json_arrays, write_path_list
+from arborline.sinks.tables import read_output, write_table
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.json_arrays import read_json_arrays
 from arborline.sources.tables import load
-from arborline.storage import FileWriter, Location, PathLike
+from arborline.storage import Location, PathLike
 
 DATA_FOLDER, INDEX_FOLDER, DOCUMENT_FOLDER, IMAGE_FOLDER = "data", "map", "trees", "img"
+# The one path that a browser must know: it lists the parts of the index.
+INDEX_PARTS = f"{DATA_FOLDER}/map_parts.json"
+ENTRIES_PER_PART = 50_000
 
 # What the overview map needs to draw and colour a tree.
 MAP_FIELDS = {
@@ -34,6 +39,7 @@ MAP_FIELDS = {
     "longitude": "double",
     "heritage": "boolean",
 }
+MAP_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in MAP_FIELDS.items())
 PUBLISHED_FIELDS = (*RECORD_FIELDS, *SCHEDULE_FIELDS, "images")
 DOCUMENT_PATH = f"concat('{DOCUMENT_FOLDER}/', tree_id, '.json')"
 
@@ -68,25 +74,35 @@ def image_files(images: DataFrame) -> DataFrame:
 
 
 def write_site(output: PathLike, entries: DataFrame | None, files: Sequence[DataFrame] = ()) -> Location:
-    """Write an index of ``entries`` and tables of ``files`` as one new version of the site, and return its folder."""
-    staging = Location.of(output) / STAGING
-    index_path = f"{DATA_FOLDER}/{INDEX_FOLDER}"
+    """Write an index of ``entries`` and tables of ``files`` as one new version of the site, and return its folder.
+
+    Files whose names the storage refuses are kept in a table for :func:`refused_files`.
+    """
+    output = Location.of(output)
+    staging = output / STAGING
 
     def write_index(version: Location) -> None:
-        if not write_json_arrays(at_path(entries, index_path), version, staging):
-            FileWriter(version, staging).put(f"{index_path}/empty.json", b"[]\n")
+        (version / DATA_FOLDER / INDEX_FOLDER).make_folder()
+        parts = in_parts(entries, f"{DATA_FOLDER}/{INDEX_FOLDER}", ENTRIES_PER_PART)
+        write_path_list(write_json_arrays(parts, version, staging), version, INDEX_PARTS, staging)
+
+    def write_documents(version: Location) -> None:
+        refused = concurrently(SparkSession.active(), *(partial(write_files, rows, version, staging) for rows in files))
+        write_table(union_all(refused).hint("rebalance"), output / "refused")
 
     with new_version(output) as version:
-        writes = [lambda table=table: write_files(table, version, staging) for table in files]
-        if entries is not None:
-            writes.append(lambda: write_index(version))
-        concurrently(SparkSession.active(), *writes)
+        steps = [write_index] * (entries is not None) + [write_documents] * bool(files)
+        concurrently(SparkSession.active(), *(partial(step, version) for step in steps))
     return version
 
 
+def refused_files(spark: SparkSession, output: PathLike) -> DataFrame:
+    """``path`` and ``reason`` of the files that the site last written to ``output`` should have, but lacks."""
+    return read_output(spark, Location.of(output) / "refused")
+
+
 def read_map_index(spark: SparkSession, site: Location) -> DataFrame:
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in MAP_FIELDS.items())
-    return read_json_arrays(spark, site / DATA_FOLDER / INDEX_FOLDER, schema)
+    return read_json_arrays(spark, site / DATA_FOLDER / INDEX_FOLDER, MAP_SCHEMA)
 
 
 def map_index_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The Spark session for the command line, and the running of independent actions side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,17 +43,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_borrowed: Counter[tuple[int, str]] = Counter()
+_borrowing = threading.Lock()
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, use these values for the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Use these values for the settings that the session leaves unset, until the last thread has left such a block."""
+    with _borrowing:
+        unset = [name for name in settings if _borrowed[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in unset:
+            _borrowed[id(spark), name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in unset:
+                _borrowed[id(spark), name] -= 1
+                if not _borrowed[id(spark), name]:
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,49 +1,38 @@
 """One file per row, under a name that the data chooses, written by the executors."""
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from arborline.scratch import checkpointed
 from arborline.storage import FileWriter, Location
 
-log = logging.getLogger(__name__)
-
 # Optional columns of a table of files, and the HTTP headers they stand for.
 HEADER_COLUMNS = {"cache_control": "Cache-Control", "content_encoding": "Content-Encoding"}
 
 
-def write_files(files: DataFrame, folder: Location, staging: Location, skip_identical: bool = False) -> int:
-    """Write each row's binary ``content`` to its distinct relative ``path``; return how many files were written.
+def write_files(files: DataFrame, folder: Location, staging: Location, skip_identical: bool = False) -> DataFrame:
+    """Write each row's binary ``content`` to its distinct relative ``path``, and return those that were refused.
 
-    A name that the file system cannot hold, because it is too long or is already a folder, is logged and
-    skipped. With ``skip_identical`` a file that already has the content is left untouched.
+    A name that the file system cannot hold, such as one that is too long, does not stop the others. It comes back as
+    ``path`` and ``reason``, for the caller to report. With ``skip_identical`` a file that already has the content is
+    left untouched.
     """
     header_columns = [column for column in HEADER_COLUMNS if column in files.columns]
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = FileWriter(folder, staging)
-        written, refused, example = 0, 0, None
         for batch in batches:
             for path, content, *values in zip(*batch.to_pydict().values()):
                 headers = {HEADER_COLUMNS[column]: value for column, value in zip(header_columns, values) if value}
                 try:
                     if not (skip_identical and writer.holds(path, content)):
                         writer.put(path, content, headers or None)
-                        written += 1
                 except (OSError, pa.ArrowInvalid):
-                    if writer.can_hold(path):
+                    if not (reason := writer.refusal(path)):
                         raise
-                    refused, example = refused + 1, path
-        yield pa.record_batch({"written": [written], "refused": [refused], "example": pa.array([example], pa.string())})
-
-    totals = (
-        files.selectExpr("path", "content", *header_columns)
-        .mapInArrow(write_partition, "written bigint, refused bigint, example string")
-        .selectExpr("coalesce(sum(written), 0) AS written", "sum(refused) AS refused", "min(example) AS example")
-        .first()
-    )
-    if totals.refused:
-        log.warning("%d names cannot be stored under %s, such as %r", totals.refused, folder, totals.example)
-    return totals.written
+                    yield pa.record_batch({"path": [path], "reason": [reason]})
+
+    contents = files.selectExpr("path", "content", *header_columns)
+    return checkpointed(contents.mapInArrow(write_partition, "path string, reason string"))

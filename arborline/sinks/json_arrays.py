@@ -1,7 +1,8 @@
 """Rows of JSON text, in the column ``entry``, written as JSON arrays. Entries are streamed, never held in memory."""
 
+import gzip
+import io
 import itertools
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from arborline.functions.sql import literal
-from arborline.sinks.pieces import PIECES, Checksum, Framing, assemble_files
+from arborline.scratch import checkpointed
 from arborline.storage import FileWriter, Location
 
 OPENING, SEPARATOR, CLOSING = b"[", b",\n", b"]\n"
@@ -21,6 +22,27 @@ def at_path(entries: DataFrame, path: str) -> DataFrame:
     return entries.selectExpr(f"{literal(path)} AS path", "entry")
 
 
+def in_parts(entries: DataFrame, folder: str, per_part: int) -> DataFrame:
+    """Send each task's entries to numbered subfolders of ``folder``, so that no array has more than ``per_part``."""
+    position_in_task = f"monotonically_increasing_id() % {2**33}"
+    return entries.selectExpr(f"concat({literal(folder + '/')}, {position_in_task} DIV {per_part}) AS path", "entry")
+
+
+def _gzipped(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    packed = io.BytesIO()
+    with gzip.GzipFile(fileobj=packed, mode="wb", compresslevel=4, mtime=0) as stream:
+        for block in blocks:
+            stream.write(block)
+            yield packed.getvalue()
+            packed.truncate(packed.seek(0))
+    yield packed.getvalue()
+
+
+def _array(blocks: Iterable[bytes], headers: dict[str, str] | None) -> Iterator[bytes]:
+    plain = itertools.chain([OPENING], blocks, [CLOSING])
+    return _gzipped(plain) if (headers or {}).get("Content-Encoding") == "gzip" else plain
+
+
 def _joined(entries: pa.Array) -> bytes:
     return pc.binary_join(pa.ListArray.from_arrays([0, len(entries)], entries.cast(pa.binary())), SEPARATOR)[0].as_py()
 
@@ -44,52 +66,43 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iter
         yield path, _separated(block for _, block in run)
 
 
-def write_json_arrays(entries: DataFrame, folder: Location, staging: Location, one_per_task: bool = True) -> int:
-    """Write the entries grouped by their ``path``, and return the number of files.
+def write_json_arrays(
+    entries: DataFrame,
+    folder: Location,
+    staging: Location,
+    one_per_task: bool = True,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Write the entries grouped by their ``path``, gzipped if ``headers`` say so, and return each file's ``path``.
 
-    By default ``path`` is a folder, in which each task writes its own array without any shuffle. Otherwise
-    it is the file itself, written by one task, which suits only groups of bounded size.
+    By default ``path`` is a folder, in which each task writes its own array without any shuffle. Otherwise it is the
+    file itself, which one task streams; its memory is bounded, but its time grows with the file.
     """
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, written = FileWriter(folder, staging), 0
+        writer, written = FileWriter(folder, staging), []
         suffix = f"/part-{TaskContext.get().partitionId():05d}.json" if one_per_task else ""
         for path, blocks in _runs_by_path(batches):
-            writer.put(path + suffix, itertools.chain([OPENING], blocks, [CLOSING]))
-            written += 1
-        yield pa.record_batch({"written": [written]})
+            written.append(path + suffix)
+            writer.put(written[-1], _array(blocks, headers), headers)
+        yield pa.record_batch({"path": pa.array(written, pa.string())})
 
     entries = entries.select("path", "entry")
     grouped = (entries if one_per_task else entries.repartition("path")).sortWithinPartitions("path")
-    return grouped.mapInArrow(write_partition, "written bigint").selectExpr("coalesce(sum(written), 0)").first()[0]
-
-
-def write_large_json_arrays(
-    entries: DataFrame, folder: Location, staging: Location, headers: dict[str, str] | None = None
-) -> int:
-    """Write one array per ``path``, of any size and gzipped if ``headers`` say so; return the number of files.
-
-    Every task encodes its own entries into a piece, without a shuffle, and the pieces are then put together.
-    """
-    framing = Framing(OPENING, SEPARATOR, CLOSING, headers)
-    workshop = staging / f"pieces-{uuid.uuid4().hex}"
-
-    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = FileWriter(workshop, staging)
-        for path, blocks in _runs_by_path(batches):
-            name, plain, encoded = uuid.uuid4().hex, Checksum(), Checksum()
-            writer.put(name, map(encoded.add, framing.encode(map(plain.add, blocks))))
-            piece = {"path": path, "name": name, "crc": plain.crc, "plain_size": plain.size, "size": encoded.size}
-            yield pa.RecordBatch.from_pylist([piece])
-
-    pieces = entries.select("path", "entry").sortWithinPartitions("path").mapInArrow(write_pieces, PIECES)
-    return assemble_files(pieces, framing, workshop, folder)
+    return checkpointed(grouped.mapInArrow(write_partition, "path string"))
 
 
 def write_one_json_array(
     entries: DataFrame, folder: Location, path: str, staging: Location, headers: dict[str, str] | None = None
 ) -> None:
-    """Write all entries, even none, as the single file ``path``, in the way of :func:`write_large_json_arrays`."""
-    if not write_large_json_arrays(at_path(entries, path), folder, staging, headers):
-        empty = Framing(OPENING, SEPARATOR, CLOSING, headers).lay_out([])
-        FileWriter(folder, staging).put(path, b"".join(section["glue"] for section in empty), headers)
+    """Write all entries, even none, as the single file ``path``, for a reader that cannot take parts."""
+    if write_json_arrays(at_path(entries, path), folder, staging, one_per_task=False, headers=headers).isEmpty():
+        FileWriter(folder, staging).put(path, _array([], headers), headers)
+
+
+def write_path_list(
+    files: DataFrame, folder: Location, path: str, staging: Location, headers: dict[str, str] | None = None
+) -> None:
+    """Write the ``path`` of each of ``files`` as one array of strings, from which a reader finds them."""
+    quoted = files.selectExpr("to_json(array(path)) AS one").selectExpr("substr(one, 2, length(one) - 2) AS entry")
+    write_one_json_array(quoted, folder, path, staging, headers)

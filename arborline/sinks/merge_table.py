@@ -29,12 +29,16 @@ class MergeTable:
     eight at a time, which keeps their number logarithmic. A part counts only once the table's pointer lists it,
     so after a stop readers see the last whole batch. Without ``fold`` batches are simply appended.
     The table expects one writer at a time, and a DataFrame read from it is not changed by later merges.
+    Files are sorted by the columns ``sorted_by``, so that a filter on those skips most of a compacted part too.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike, fold: Fold | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: PathLike, fold: Fold | None = None, sorted_by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._folder = Location.of(folder)
         self._fold = fold or (lambda rows: rows)
+        self._sorted_by = sorted_by
 
     @property
     def last_batch(self) -> int:
@@ -56,10 +60,6 @@ class MergeTable:
         state = self._state()
         return self._scan(state, state["parts"][-1:])
 
-    def read_before_last_batch(self) -> DataFrame:
-        state = self._state()
-        return self._fold(self._scan(state, state["parts"][:-1]))
-
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge a batch, unless one with this or a higher number has been merged. By default it is the next."""
         state = read_pointer(self._folder) or {"batch": -1, "parts": [], "schema": rows.schema.jsonValue()}
@@ -87,8 +87,9 @@ class MergeTable:
         return read_parts(self._spark, self._folder, names, StructType.fromJson(state["schema"]))
 
     def _write_part(self, rows: DataFrame, level: int) -> dict[str, Any]:
-        name = new_name()
-        self._fold(rows).write.parquet((self._folder / name).uri)
+        name, folded = new_name(), self._fold(rows)
+        in_order = folded.sortWithinPartitions(*self._sorted_by) if self._sorted_by else folded
+        in_order.write.parquet((self._folder / name).uri)
         return {"name": name, "level": level}
 
 
@@ -97,7 +98,7 @@ class RevisableTable:
 
     def __init__(self, spark: SparkSession, folder: PathLike, key: Sequence[str]) -> None:
         self._key = key
-        self._table = MergeTable(spark, folder, latest_by(key, ["_batch", "_holds"]))
+        self._table = MergeTable(spark, folder, latest_by(key, ["_batch", "_holds"]), sorted_by=key)
 
     @property
     def exists(self) -> bool:

@@ -1,14 +1,29 @@
-"""Folders of files as tables with one row per file, the form in which the ingest jobs take them."""
+"""Folders of files as tables with one row per file, the form in which the ingest jobs take them.
 
-import re
+Spark's own file source passes over empty files and names that start with '_' or '.', and as a stream it reads each
+path only once. Here executors list and read the files themselves, so that every file is accounted for.
+"""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from arborline.functions.sql import literal
+from arborline.operators.keyed import union_all
+from arborline.scratch import checkpointed
 from arborline.storage import Location, PathLike
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 8 << 20
+# Opening a file costs about as much as reading this much of it.
+OPENING_BYTES = 16 << 10
+
+_LISTED = pa.schema({"file_path": pa.string(), "modified_us": pa.int64(), "size": pa.int64()})
+_READ = _LISTED.append(pa.field("file_bytes", pa.binary()))
 # A file named like "trees@1577836800000000_17.csv" states when it landed, in microseconds, and its own id.
 _STAMP = r"@(-?\d+)_(-?\d+)\.\w+\z"
 
@@ -19,46 +34,102 @@ def stamped_name(extension: str) -> str:
     return f"concat({stem}, '@', unix_micros(landed_at), '_', file_id, {literal('.' + extension)})"
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """By default a stream would pass over a file that arrives with a modification time more than a week old."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def _described(file_path: str, info: fs.FileInfo) -> dict:
+    return {"file_path": file_path, "modified_us": (info.mtime_ns or 0) // 1000, "size": info.size}
+
 
+def list_files(spark: SparkSession, folder: PathLike, *suffixes: str) -> DataFrame:
+    """``file_path``, ``modified_us`` and ``size`` of all files at any depth, or of those with one of ``suffixes``."""
+    folder = Location.of(folder)
 
-def _scan(spark: SparkSession, folder: PathLike, name_pattern: str, as_stream: bool = False) -> DataFrame:
-    """Every non-empty file at any depth, with its ``file_path`` inside ``folder``."""
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = folder.resolve()
+        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            inside = filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+            known = (info for info in inside if info.type in (fs.FileType.File, fs.FileType.Directory))
+            yield pa.RecordBatch.from_pylist([_described(prefix + info.base_name, info) for info in known], _LISTED)
+
+    levels, folders = [], spark.sql("SELECT '' AS prefix")
+    while n_folders := folders.count():
+        dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        levels.append(checkpointed(dealt.mapInArrow(list_folders, from_arrow_schema(_LISTED))))
+        folders = levels[-1].where("size IS NULL").selectExpr("concat(file_path, '/') AS prefix")
+    is_wanted = " OR ".join(f"endswith(file_path, {literal(suffix)})" for suffix in suffixes or [""])
+    return union_all(levels).where(f"size IS NOT NULL AND ({is_wanted})")
+
+
+def _read_steadily(filesystem: fs.FileSystem, root: str, file_path: str) -> dict | None:
+    """A file's description and the content that belongs to it, even if it is being replaced; None if there is none."""
+    try:
+        info = filesystem.get_file_info(f"{root}/{file_path}")
+    except (OSError, pa.ArrowInvalid):
+        if not Location.is_impossible(f"{root}/{file_path}"):
+            raise
+        return None
+    while info.is_file:
+        with filesystem.open_input_file(info.path) as file:
+            described, content = _described(file_path, info), file.read()
+        if _described(file_path, info := filesystem.get_file_info(info.path)) == described:
+            return {**described, "file_bytes": content}
+    return None
+
+
+def read_files(paths: DataFrame, folder: PathLike) -> DataFrame:
+    """The columns of :func:`list_files` and ``file_bytes`` for each ``file_path`` that names a file in ``folder``."""
     folder = Location.of(folder)
-    reader = (stream_reader(spark) if as_stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder.uri)
-    prefix = rf"^[^:]+:(?://[^/]*)?{re.escape(folder.path)}/"
-    return files.selectExpr("*", f"regexp_replace(path, {literal(prefix)}, '') AS file_path")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, root), files, n_bytes = folder.resolve(), [], 0
+        for file_path in (file_path for batch in batches for file_path in batch["file_path"].to_pylist()):
+            if file := _read_steadily(filesystem, root, file_path):
+                files.append(file)
+                if (n_bytes := n_bytes + OPENING_BYTES + file["size"]) >= BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(files, _READ)
+                    files, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(files, _READ)
+
+    return paths.select("file_path").mapInArrow(read, from_arrow_schema(_READ))
 
 
-def read_binary_files(spark: SparkSession, folder: PathLike, name_pattern: str = "*") -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the files whose name fits a glob pattern."""
-    return _scan(spark, folder, name_pattern).selectExpr("file_path", "content AS file_bytes")
+def read_listed(listed: DataFrame, folder: PathLike) -> DataFrame:
+    """:func:`read_files` for rows of :func:`list_files`, in as many tasks as their sizes call for."""
+    n_bytes = listed.selectExpr(f"coalesce(sum(size + {OPENING_BYTES}), 0)").first()[0]
+    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_TASK))
+    return read_files(listed.repartition(tasks), folder)
 
 
-def read_landed_files(
-    spark: SparkSession, folder: PathLike, name_pattern: str = "*", as_stream: bool = False
-) -> DataFrame:
-    """UTF-8 files as landings: ``file_id``, ``file_path``, ``landed_at`` and ``file_text``.
+def read_binary_files(spark: SparkSession, folder: PathLike, *suffixes: str) -> DataFrame:
+    """Every file of :func:`list_files` with its ``file_bytes``."""
+    return read_listed(list_files(spark, folder, *suffixes), folder)
+
+
+def identified(files: DataFrame) -> DataFrame:
+    """Add ``file_id`` and ``landed_at`` to listed or read files.
 
     Unless its name is stamped, a file landed when it was last modified, and its id is a hash of that time, its
-    path and its size: the same on every reading, and different when the path lands again. A stream reads
-    each path only once, so there a file that lands again needs a new name, such as a stamped one.
+    path and its size: the same on every reading, and different when the path lands again.
     """
 
     def stamp(group: int) -> str:
         return f"try_cast(nullif(regexp_extract(file_path, {literal(_STAMP)}, {group}), '') AS bigint)"
 
-    return _scan(spark, folder, name_pattern, as_stream).selectExpr(
-        f"coalesce({stamp(2)}, xxhash64(file_path, modificationTime, length)) AS file_id",
-        "file_path",
-        f"coalesce(timestamp_micros({stamp(1)}), modificationTime) AS landed_at",
-        "make_valid_utf8(string(content)) AS file_text",
+    return files.selectExpr(
+        "*",
+        f"coalesce({stamp(2)}, xxhash64(file_path, modified_us, size)) AS file_id",
+        f"timestamp_micros(coalesce({stamp(1)}, modified_us)) AS landed_at",
     )
 
 
+def as_landings(files: DataFrame) -> DataFrame:
+    """UTF-8 files that have been read as ``file_id``, ``file_path``, ``landed_at`` and ``file_text``."""
+    text = "make_valid_utf8(string(file_bytes)) AS file_text"
+    return identified(files).selectExpr("file_id", "file_path", "landed_at", text)
+
+
+def read_landed_files(spark: SparkSession, folder: PathLike, *suffixes: str) -> DataFrame:
+    return as_landings(read_binary_files(spark, folder, *suffixes))
+
+
 def in_folder(landings: DataFrame, folder: str, extension: str) -> DataFrame:
     """The landings of one kind, which leaves out unfinished uploads such as '.csv.tmp'."""
     prefix, suffix = literal(f"{folder}/"), literal(f".{extension}")

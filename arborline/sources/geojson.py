@@ -7,7 +7,7 @@ from arborline.functions.sql import computed_once
 from arborline.operators.keyed import lookup, union_all
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
-from arborline.sources.files import read_binary_files
+from arborline.sources.files import list_files, read_listed
 from arborline.storage import PathLike
 
 # Properties stay a map of text: sources use names that differ only in case, which columns cannot.
@@ -21,9 +21,11 @@ def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     Any other file, and any collection that is unreadable, gives one row with a null ``feature_json``, so that
     it can be reported. A collection is one JSON value, so one task reads it; its features are then dealt out.
     """
-    paths = read_binary_files(spark, root).select("file_path")
+    listed = list_files(spark, root)
+    paths = listed.select("file_path")
     files = Ordered.of(paths, [], ["file_path"]).scan(totals={"file_no": "1"}).rows
-    texts = read_binary_files(spark, root, "*.geojson").selectExpr("*", "make_valid_utf8(string(file_bytes)) AS text")
+    collections = read_listed(listed.where("endswith(file_path, '.geojson')"), root)
+    texts = collections.selectExpr("*", "make_valid_utf8(string(file_bytes)) AS text")
     collection = parse_strictly("text", "struct<features: array<string>>", keep_numbers=True)
     features = texts.selectExpr("file_path", f"{collection} AS collection").selectExpr(
         "file_path", "posexplode_outer(IF(collection.valid, collection.value.features, NULL)) AS (position, feature)"

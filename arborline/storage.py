@@ -50,14 +50,15 @@ class Location:
         """The URI without its scheme and host."""
         return re.sub(r"^[^:]+:(//[^/]*)?", "", self.uri)
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether the operating system can open it, as on a network or a local file system."""
-        return self.uri.startswith("file:")
+    @staticmethod
+    def is_impossible(path: str) -> bool:
+        """Whether a path is beyond what common file systems and object stores accept."""
+        longest_name = max(map(len, path.encode().split(b"/")))
+        return "\0" in path or longest_name > MAX_NAME_BYTES or len(path.encode()) > MAX_PATH_BYTES
 
     def resolve(self) -> tuple[fs.FileSystem, str]:
         """The Arrow file system that holds this location, and the location's name in it."""
-        if self.is_mounted:
+        if self.uri.startswith("file:"):
             return fs.LocalFileSystem(), self.path
         return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
 
@@ -107,15 +108,16 @@ class FileWriter:
         with self._filesystem.open_input_stream(info.path, compression=None) as stream:
             return stream.readall() == content
 
-    def can_hold(self, name: str) -> bool:
-        """Whether a file may have this name: not too long, not that of a folder, and not below another file."""
+    def refusal(self, name: str) -> str | None:
+        """After a failed write: what is wrong with the name, or None if the failure had another cause."""
         target = self._inside(name)
-        pieces = name.encode().split(b"/")
-        if "\0" in name or max(map(len, pieces)) > MAX_NAME_BYTES or len(target.encode()) > MAX_PATH_BYTES:
-            return False
+        if Location.is_impossible(target):
+            return "the name is too long or holds a NUL"
         parents = [f"{self._root}/{name[:slash.start()]}" for slash in re.finditer("/", name)]
         itself, *above = self._filesystem.get_file_info([target, *parents])
-        return itself.type != fs.FileType.Directory and not any(parent.is_file for parent in above)
+        if itself.type == fs.FileType.Directory or any(parent.is_file for parent in above):
+            return "a file and a folder would share a name"
+        return None
 
     def put(self, name: str, content: bytes | Iterable[bytes], headers: dict[str, str] | None = None) -> None:
         """Write one file. Object stores keep ``headers`` and serve them with it; other file systems ignore them."""
@@ -130,11 +132,6 @@ class FileWriter:
         if draft != target:
             self._filesystem.move(draft, target)
 
-    def adopt(self, draft: Location, name: str) -> None:
-        """Rename a file that was completed elsewhere on the same file system into place."""
-        self._make_parent(self._inside(name))
-        self._filesystem.move(draft.resolve()[1], self._inside(name))
-
     def _inside(self, name: str) -> str:
         if not {"", ".", ".."}.isdisjoint(name.split("/")):
             raise ValueError(f"file name leaves its folder: {name!r}")

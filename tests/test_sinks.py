@@ -1,5 +1,6 @@
 """What the writers leave behind, after reruns and after failures."""
 
+import contextlib
 import gzip
 import json
 import zlib
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from arborline.operators.keyed import aggregate
-from arborline.sinks import pieces, sync
+from arborline.sinks import sync
 from arborline.sinks.files import write_files
 from arborline.sinks.json_arrays import at_path, write_json_arrays, write_one_json_array
 from arborline.sinks.merge_table import PARTS_PER_COMPACTION, MergeTable
@@ -62,12 +63,14 @@ def test_a_name_cannot_leave_its_folder(folders, name):
         FileWriter(*folders).put(name, b"")
 
 
-def test_names_that_cannot_be_stored_do_not_stop_the_others(spark, folders, caplog):
+def test_names_that_cannot_be_stored_are_returned_and_do_not_stop_the_others(spark, folders):
     contents = {"a": b"1", "a/below": b"2", "x" * 300: b"3", "nul\0": b"4", "é?v=1.gz": b""}
 
-    assert write_files(files(spark, contents), *folders) == 2
+    refused = dict(write_files(files(spark, contents), *folders).collect())
+
     assert read_tree(folders[0].path) == {"a": b"1", "é?v=1.gz": b""}
-    assert "3 names cannot be stored" in caplog.text
+    assert refused.keys() == {"a/below", "x" * 300, "nul\0"}
+    assert "folder" in refused["a/below"] and "too long" in refused["x" * 300]
 
 
 def test_tasks_that_die_half_way_leave_nothing_stray_or_doubled(spark, folders, configure):
@@ -91,9 +94,8 @@ def test_tasks_that_die_half_way_leave_nothing_stray_or_doubled(spark, folders,
         assert sorted(entry for array in arrays for entry in array) == list(range(90))
 
 
-@pytest.mark.parametrize(("size", "one_task_bytes"), [(0, 10**9), (300_000, 10**9), (300_000, 1000)])
-def test_pieces_from_many_tasks_make_one_gzip_member(spark, folders, monkeypatch, size, one_task_bytes):
-    monkeypatch.setattr(pieces, "ONE_TASK_BYTES", one_task_bytes)
+@pytest.mark.parametrize("size", [0, 300_000])
+def test_entries_from_many_tasks_make_one_gzip_member(spark, folders, size):
     entries = spark.range(0, size, numPartitions=2).selectExpr("string(id) AS entry")
 
     write_one_json_array(entries, folders[0], "all.json", folders[1], {"Content-Encoding": "gzip"})
@@ -141,3 +143,30 @@ def test_going_back_after_a_stopped_sync_restores_the_old_content(spark, tmp_pat
     target.sync(files(spark, {"page": b"old"}))
 
     assert read_tree(tmp_path / "files") == {"page": b"old"}
+
+
+def test_the_manifest_lists_exactly_the_stored_files_and_refused_ones_are_tried_again(spark, tmp_path):
+    target, contents = sync.SyncTarget(spark, tmp_path), {"a": b"1", "a/b": b"2", "x" * 300: b"3", "ok.csv": b"4"}
+
+    for usual in ("new", "unchanged"):
+        actions = dict(target.sync(files(spark, contents)).collect())
+
+        assert actions == {"a": usual, "ok.csv": usual, "a/b": "refused", "x" * 300: "refused"}
+        assert {row.path for row in target.manifest().collect()} == read_tree(tmp_path / "files").keys()
+        assert {row.path for row in target.refused().collect()} == {"a/b", "x" * 300}
+
+
+def test_existing_files_are_looked_at_only_after_a_stop(spark, tmp_path, monkeypatch):
+    def watched(*arguments, skip_identical):
+        looked.append(skip_identical)
+        if len(looked) == 2:
+            raise InterruptedError
+        return write_files(*arguments, skip_identical)
+
+    looked, target = [], sync.SyncTarget(spark, tmp_path)
+    monkeypatch.setattr(sync, "write_files", watched)
+    for name in "abbc":
+        with contextlib.suppress(InterruptedError):
+            target.sync(files(spark, {name: b""}))
+
+    assert looked == [False, False, True, False]
