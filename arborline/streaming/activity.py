@@ -1,20 +1,18 @@
 """Field activity seen in the updates: edits per district and day, and the crews' visits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from arborline.operators.keyed import aggregate, lookup
 from arborline.schemas import UPDATES
 from arborline.scratch import checkpointed, scratch_folder
-from arborline.sinks.merge_table import RevisableTable, latest_by
+from arborline.session import concurrently
+from arborline.sinks.merge_table import RevisableTable
 from arborline.sources.tables import load
 from arborline.storage import PathLike
-from arborline.streaming.job import JournalledJob, StreamJob, since_earliest
+from arborline.streaming.job import JournalledJob, since_earliest
 from arborline.streaming.replay import replay_updates
 
 MAX_DELAY_HOURS = 168
-# How far the files may stray from the order of received_at without any update being missed by the daily counts.
-DISORDER_HOURS = 30 * 24
 VISIT_GAP_MINUTES = 60
 
 _MINUTE_US = 60_000_000
@@ -35,50 +33,43 @@ def _period(timestamp: str, length_us: str) -> str:
     return f"((unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {length_us})) DIV {length_us})"
 
 
-class DistrictActivity(StreamJob):
+def _add_up_days(counts: DataFrame) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in ("n_updates", "n_deletes", "n_delayed"))
+    return aggregate(counts, ["district", "edit_date"], *sums)
+
+
+class DistrictActivity(JournalledJob):
     """Keeps daily ``counts`` per district, and in ``set_aside`` the updates that do not count, with the reason.
 
-    An update that counts was edited at most a week before it arrived. A watermark further back than that
-    therefore never drops one, and lets Spark forget the ids and the counts of older days.
+    Each batch adds its first deliveries to one or the other, so files may arrive in any order and at any time.
     """
 
     def __init__(self, spark: SparkSession, output: PathLike) -> None:
         super().__init__(spark, output)
-        self.counts = self._table("counts", latest_by(["district", "edit_date"], ["n_updates"]))
-        self.set_aside = self._table("set_aside", latest_by(["update_id"], ["received_at"]))
+        self.counts = self._table("counts", _add_up_days)
+        self.set_aside = self._table("set_aside")
+
+    def relevant(self, updates: DataFrame) -> DataFrame:
+        return updates.selectExpr("*", f"{_EXCUSE} AS reason")
 
-    def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
-        checked = stream.selectExpr("*", f"{_EXCUSE} AS reason")
+    def apply(self, fresh: DataFrame, batch_id: int) -> None:
         edit_day, arrival_day = _period("modified_at", _DAY_US), _period("received_at", _DAY_US)
-        timely = checked.where("reason IS NULL").selectExpr(
-            "update_id",
+        counts = fresh.where("reason IS NULL").selectExpr(
             "district",
-            "is_deleted",
             f"date_from_unix_date(int({edit_day})) AS edit_date",
-            f"{arrival_day} > {edit_day} AS is_delayed",
-            # A watermark starts out at 1970, and would drop the edits of a device whose clock was never set.
-            "greatest(modified_at, timestamp_seconds(1)) AS event_time",
+            "1L AS n_updates",
+            "IF(is_deleted, 1L, 0L) AS n_deletes",
+            f"bigint({arrival_day} > {edit_day}) AS n_delayed",
+        )
+        concurrently(
+            self.spark,
+            lambda: self.counts.merge(counts, batch_id),
+            lambda: self.set_aside.merge(fresh.where("reason IS NOT NULL"), batch_id),
         )
-        watermarked = timely.withWatermark("event_time", f"{MAX_DELAY_HOURS + DISORDER_HOURS} hours")
-        counts = aggregate(
-            watermarked.dropDuplicates(["update_id", "event_time"]),
-            ["district", "edit_date", "window(event_time, '1 day')"],
-            "count(*) AS n_updates",
-            "count_if(is_deleted) AS n_deletes",
-            "count_if(is_delayed) AS n_delayed",
-        ).drop("window")
-        return [
-            self._each_batch(counts, "counts", self._store_counts, until_drained, mode="update"),
-            self._each_batch(checked.where("reason IS NOT NULL"), "set_aside", self.set_aside.merge, until_drained),
-        ]
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _store_counts(self, counts: DataFrame, batch_id: int) -> None:
-        """A replayed batch must be computed again for Spark to commit its state; upserting totals twice is harmless."""
-        self.counts.merge(counts)
-
 
 def visits(edits: DataFrame) -> DataFrame:
     """Each district's edits grouped into visits, which end when more than an hour passes without an edit.
@@ -107,12 +98,13 @@ class CrewVisits(JournalledJob):
     """Keeps every visit, those still open included, in ``visits``. A late edit may extend a visit or join two.
 
     Spark's session windows would hold a district in one task and show a visit only after it has closed. Here
-    each batch regroups, per district, just the journal's edits from the earliest visit that it can affect.
+    each batch regroups, per district, just the journal's edits from the earliest visit that it can affect. Visits
+    are stored under their last edit and the journal in order of arrival, so older files of both are skipped.
     """
 
     def __init__(self, spark: SparkSession, output: PathLike) -> None:
         super().__init__(spark, output)
-        self.visits = RevisableTable(spark, self.output / "visits", ["district", "first_edit"])
+        self.visits = RevisableTable(spark, self.output / "visits", ["last_edit", "district"])
 
     def relevant(self, updates: DataFrame) -> DataFrame:
         timely = updates.where(f"{_EXCUSE} IS NULL")
@@ -122,15 +114,16 @@ class CrewVisits(JournalledJob):
         if not self.visits.exists:
             self.visits.revise(visits(fresh), None, batch_id)
             return
-        earliest = aggregate(fresh, ["district"], "min(modified_at) AS earliest")
-        reachable = lookup(self.visits.read(), earliest, ["district"], "inner").where(
-            f"unix_micros(earliest) - unix_micros(last_edit) <= {_GAP_US}"
-        )
-        starts = checkpointed(reachable.select("district", "first_edit").union(earliest))
+        earliest = checkpointed(aggregate(fresh, ["district"], "min(modified_at) AS earliest"))
+        reach = earliest.selectExpr("district", f"earliest - INTERVAL {VISIT_GAP_MINUTES} MINUTES AS last_edit")
+        late_enough = self.visits.read(lambda rows: since_earliest(rows, reach, "last_edit"))
+        reachable = lookup(late_enough, reach.toDF("district", "reach"), ["district"], "inner")
+        reachable = checkpointed(reachable.where("last_edit >= reach"))
+        starts = reachable.select("district", "first_edit").union(earliest)
         since = aggregate(starts, ["district"], "min(first_edit) AS since")
         recent = since_earliest(self.journal.read(), starts.toDF("district", "modified_at"), "modified_at")
         edits = lookup(recent, since, ["district"], "inner").where("modified_at >= since")
-        self.visits.revise(visits(edits), starts, batch_id)
+        self.visits.revise(visits(edits), reachable, batch_id)
 
     def result(self) -> DataFrame:
         return self.visits.read()

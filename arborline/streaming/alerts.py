@@ -1,8 +1,9 @@
 """The missing-species audit, run continuously on the updates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from arborline.operators.keyed import aggregate, having_keys, lookup
+from arborline.operators.keyed import aggregate, lookup
 from arborline.plans.species.audit import missing_species
 from arborline.schemas import SPECIES, UPDATES
 from arborline.scratch import scratch_folder
@@ -13,34 +14,41 @@ from arborline.streaming.replay import replay_updates
 
 
 def _add_up(alerts: DataFrame) -> DataFrame:
-    return aggregate(
-        alerts, ["species_id"], "sum(n_updates) AS n_updates", "sum(n_trees) AS n_trees", "min(first) AS first"
-    )
+    return aggregate(alerts, ["species_id"], "sum(n_updates) AS n_updates", "min(first) AS first")
+
+
+def _add_up_trees(counts: DataFrame) -> DataFrame:
+    return aggregate(counts, ["species_id"], "sum(n_trees) AS n_trees")
 
 
 class SpeciesAlerts(JournalledJob):
-    """Keeps one row in ``alerts`` per species id that updates use and the sheet lacks. An alert is never withdrawn."""
+    """Keeps one alert per species id that updates use and the sheet lacks. An alert is never withdrawn.
+
+    Which trees an alert has counted is keyed state, so a batch looks up only its own pairs of species and tree.
+    """
 
     def __init__(self, spark: SparkSession, output: PathLike, species: DataFrame) -> None:
         super().__init__(spark, output)
         self.alerts = self._table("alerts", _add_up)
+        self.tree_counts = self._table("tree_counts", _add_up_trees)
         self._species = species
 
+    def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
+        newly_seen = self.relevant(stream).select("species_id", "tree_id").dropDuplicates()
+        increments = newly_seen.selectExpr("species_id", "1L AS n_trees")
+        counting = self._merge_stateful(increments, "tree_counts", self.tree_counts, until_drained)
+        return [counting, *super().start(stream, until_drained)]
+
     def relevant(self, updates: DataFrame) -> DataFrame:
         unknown = missing_species(updates.where("NOT is_deleted"), self._species)
         return unknown.select("update_id", "received_at", "species_id", "tree_id", "name_botanical")
 
     def apply(self, fresh: DataFrame, batch_id: int) -> None:
-        sighting = ["species_id", "tree_id"]
-        first = "min(struct(received_at, update_id, tree_id, name_botanical)) AS first"
-        earlier = having_keys(self.journal.read_before_last_batch(), fresh, sighting)
-        counted = earlier.selectExpr(*sighting, "true AS was_counted").distinct()
-        changes = lookup(aggregate(fresh, sighting, "count(*) AS n_updates", first), counted, sighting)
-        increments = changes.selectExpr("species_id", "n_updates", "IF(was_counted, 0L, 1L) AS n_trees", "first")
-        self.alerts.merge(increments, batch_id)
+        first = "struct(received_at, update_id, tree_id, name_botanical) AS first"
+        self.alerts.merge(fresh.selectExpr("species_id", "1L AS n_updates", first), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().selectExpr(
+        return lookup(self.alerts.read(), self.tree_counts.read(), ["species_id"]).selectExpr(
             "species_id",
             "n_updates",
             "n_trees",

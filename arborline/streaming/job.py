@@ -5,22 +5,40 @@ remembers the last number that it merged and skips a repeat, so a restart loses
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arborline.schemas import UPDATES
+from arborline.schemas import UPDATES, Table
 from arborline.session import temporary_defaults
 from arborline.sinks.merge_table import Fold, MergeTable
-from arborline.sources.files import stream_reader
 from arborline.storage import Location, PathLike
 
+# A backlog is worked off in batches of this size, so that a stop loses little and no batch outgrows the cluster.
+BATCH_BYTES = 8 << 30
 
-def read_update_stream(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """The Parquet files of updates that arrive in ``folder``."""
-    return stream_reader(spark).schema(UPDATES.ddl).parquet(Location.of(folder).uri)
+_STATE = "org.apache.spark.sql.execution.streaming.state"
+# A query keeps the settings that it was started with.
+QUERY_DEFAULTS = {
+    # Spark's default form of a Parquet timestamp has no statistics by which a scan could skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keyed state lives on disk rather than in the heap, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_table_stream(spark: SparkSession, folder: PathLike, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files of ``table`` that arrive in ``folder``."""
+    # By default a stream would pass over a file that arrives with a modification time more than a week old.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.schema(table.ddl).parquet(Location.of(folder).uri)
+
+
+def read_update_stream(spark: SparkSession, folder: PathLike, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return read_table_stream(spark, folder, UPDATES, batch_bytes)
 
 
 def since_earliest(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -63,8 +81,8 @@ class StreamJob(ABC):
                 for query in queries:
                     query.stop()
 
-    def _table(self, name: str, fold: Fold | None = None) -> MergeTable:
-        return MergeTable(self.spark, self.output / name, fold)
+    def _table(self, name: str, fold: Fold | None = None, sorted_by: Sequence[str] = ()) -> MergeTable:
+        return MergeTable(self.spark, self.output / name, fold, sorted_by)
 
     def _each_batch(
         self,
@@ -76,7 +94,20 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(apply).outputMode(mode)
         writer = writer.trigger(availableNow=True) if until_drained else writer
-        return writer.start(checkpointLocation=(self.output / "checkpoints" / name).uri)
+        with temporary_defaults(self.spark, QUERY_DEFAULTS):
+            return writer.start(checkpointLocation=(self.output / "checkpoints" / name).uri)
+
+    def _merge_stateful(self, rows: DataFrame, name: str, table: MergeTable, until_drained: bool) -> StreamingQuery:
+        """Merge the rows that each batch adds to, or changes in, a query with keyed state."""
+
+        def apply(changes: DataFrame, batch_id: int) -> None:
+            if batch_id > table.last_batch:
+                table.merge(changes, batch_id)
+            else:
+                # A replayed batch must still be computed for Spark to commit its state.
+                changes.write.save(format="noop", mode="append")
+
+        return self._each_batch(rows, name, apply, until_drained, mode="update")
 
 
 class JournalledJob(StreamJob):
@@ -89,7 +120,7 @@ class JournalledJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: PathLike) -> None:
         super().__init__(spark, output)
-        self.journal = self._table("journal")
+        self.journal = self._table("journal", sorted_by=["received_at"])
 
     @abstractmethod
     def relevant(self, updates: DataFrame) -> DataFrame:
@@ -99,10 +130,7 @@ class JournalledJob(StreamJob):
         """Bring the job's other tables up to date with the rows that this batch added to the journal."""
 
     def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
-        # Spark's default form of a Parquet timestamp has no statistics by which a scan could skip old files.
-        # A query keeps the settings that it was started with.
-        with temporary_defaults(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            return [self._each_batch(stream, "journal", self._process, until_drained)]
+        return [self._each_batch(stream, "journal", self._process, until_drained)]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["update_id"])

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from arborline.operators.keyed import aggregate
+from arborline.operators.keyed import aggregate, lacking_keys
 from arborline.plans.ingest.exports import INVENTORY_EXPORTS
 from arborline.schemas import EXPORT_FILES, INVENTORY, UPDATED_COLUMNS, UPDATES, Table
-from arborline.scratch import scratch_folder
+from arborline.scratch import checkpointed, scratch_folder
 from arborline.session import concurrently
 from arborline.sinks.files import write_files
 from arborline.sinks.merge_table import latest_by
 from arborline.sinks.versions import STAGING
 from arborline.sources.csv_exports import ORIGIN, accepted, refused
-from arborline.sources.files import read_landed_files, stamped_name
+from arborline.sources.files import as_landings, identified, list_files, read_listed, stamped_name
 from arborline.sources.tables import load
 from arborline.storage import PathLike
-from arborline.streaming.job import StreamJob
+from arborline.streaming.job import StreamJob, read_table_stream
 from arborline.streaming.replay import BATCHES, arrival_batches, replay_updates
+from arborline.strict import fail_on_any
 
 EXPORTED_TREES = Table(
     "trees",
@@ -64,12 +65,27 @@ def _latest_with_count(records: DataFrame) -> DataFrame:
 
 
 class ExportIngest(StreamJob):
-    """Keeps each tree's last exported record, whole, in ``trees``, and refused files and records in ``quarantine``."""
+    """Keeps each tree's last exported record, whole, in ``trees``, and refused files and records in ``quarantine``.
+
+    Spark's file stream would read each path only once. So the job first takes every new landing, told apart by path,
+    time and size, into its own table of ``landings``, and that table is what it reads as a stream.
+    """
 
     def __init__(self, spark: SparkSession, output: PathLike) -> None:
         super().__init__(spark, output)
         self.trees = self._table("trees", _latest_with_count)
         self.quarantine = self._table("quarantine")
+        self.landings = self.output / "landings"
+
+    def take_in(self, folder: PathLike) -> DataFrame:
+        """Add the folder's new and overwritten exports to ``landings``, and return those as a stream."""
+        self.landings.make_folder()
+        known = self.spark.read.schema(EXPORT_FILES.ddl).parquet(self.landings.uri)
+        listed = INVENTORY_EXPORTS.files(identified(list_files(self.spark, folder)))
+        unseen = checkpointed(lacking_keys(listed, known, ["file_id"]))
+        if not unseen.isEmpty():
+            as_landings(read_listed(unseen, folder)).write.parquet(self.landings.uri, mode="append")
+        return read_table_stream(self.spark, self.landings, EXPORT_FILES)
 
     def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
         return [self._each_batch(stream, "trees", self._ingest, until_drained)]
@@ -91,12 +107,12 @@ def replay_exports(job: ExportIngest, landings: DataFrame, batches: int = BATCHE
     root = scratch_folder(job.spark, "landing")
     inbox, staging = root / "inbox", root / STAGING
     inbox.make_folder()
-    # Spark does not list files of no bytes, so an empty export lands as one empty line, which reads the same.
-    content = r"binary(IF(file_text <> '', file_text, '\n')) AS content"
+    content = "binary(coalesce(file_text, '')) AS content"
+    # The stamp carries a landing's recorded time and id, which a new file would not have.
     path = f"concat('{INVENTORY_EXPORTS.folder}/', {stamped_name('csv')}) AS path"
     for batch in arrival_batches(INVENTORY_EXPORTS.files(landings), "landed_at", batches):
-        write_files(batch.selectExpr(path, content), inbox, staging)
-        job.drain(read_landed_files(job.spark, inbox, "*.csv", as_stream=True))
+        fail_on_any(write_files(batch.selectExpr(path, content), inbox, staging), "landings that cannot be stored")
+        job.drain(job.take_in(inbox))
     return job.result()
 
 

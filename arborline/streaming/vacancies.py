@@ -1,57 +1,54 @@
 """When each tree site is reported empty, and how long it takes to be replanted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from arborline.operators.keyed import having_keys
-from arborline.operators.ordered import Ordered
+from arborline.operators.keyed import aggregate
 from arborline.plans.inventory.trees import is_empty_site
 from arborline.schemas import UPDATES
 from arborline.scratch import scratch_folder
-from arborline.sinks.merge_table import RevisableTable
+from arborline.sinks.merge_table import latest_by
 from arborline.sources.tables import load
 from arborline.storage import PathLike
-from arborline.streaming.job import JournalledJob
+from arborline.streaming.job import StreamJob
 from arborline.streaming.replay import replay_updates
 
 _DAY_US = 86_400_000_000
 
 
-def vacancies(edits: DataFrame) -> DataFrame:
-    """One row per unbroken run of a site's edits that report it empty, with the planting that ends it, if any."""
-    in_turn = Ordered.of(edits, ["tree_id"], ["modified_at", "update_id"]).scan(previous={"was_empty": "is_empty"})
-    turns = in_turn.where("is_empty <> coalesce(was_empty, false)")
-    runs = turns.scan(following={"planting": "struct(modified_at, name_botanical)"}).rows.where("is_empty")
-    return runs.selectExpr(
-        "tree_id",
-        "update_id",
-        "modified_at AS emptied_at",
-        "planting.modified_at AS replanted_at",
-        "planting.name_botanical AS new_species",
-        f"int((unix_micros(planting.modified_at) - unix_micros(modified_at)) DIV {_DAY_US}L) AS days_empty",
-    )
+def site_vacancies(updates: DataFrame) -> DataFrame:
+    """Per edited tree ``n_edits`` and its ``vacancies``: the unbroken runs of edits that report the site empty."""
+    edit = f"struct(modified_at, update_id, name_botanical, {is_empty_site()} AS is_empty)"
+    dated = updates.where("NOT is_deleted AND modified_at IS NOT NULL")
+    sites = aggregate(dated, ["tree_id"], f"sort_array(collect_set({edit})) AS edits")
+    turns = "filter(edits, (edit, i) -> edit.is_empty <> coalesce(get(edits, i - 1).is_empty, false)) AS turns"
+    planting = "get(turns, i + 1)"
+    vacancy = f"""struct(
+        turn.update_id,
+        turn.modified_at AS emptied_at,
+        {planting}.modified_at AS replanted_at,
+        {planting}.name_botanical AS new_species,
+        int((unix_micros({planting}.modified_at) - unix_micros(turn.modified_at)) DIV {_DAY_US}L) AS days_empty)"""
+    vacancies = f"filter(transform(turns, (turn, i) -> {vacancy}), (run, i) -> i % 2 = 0) AS vacancies"
+    return sites.selectExpr("*", turns).selectExpr("tree_id", "size(edits) AS n_edits", vacancies)
 
 
-class SiteVacancies(JournalledJob):
-    """Keeps every site's ``vacancies``. A late edit may split, close or backdate one, so edited sites are redone."""
+class SiteVacancies(StreamJob):
+    """Keeps every site's vacancies in ``sites``. A late edit may split, close or backdate one.
+
+    Each tree's few edits are keyed state that never expires. A batch reads and redoes only the trees that it edits,
+    however long the history has grown and however late an edit comes.
+    """
 
     def __init__(self, spark: SparkSession, output: PathLike) -> None:
         super().__init__(spark, output)
-        self.vacancies = RevisableTable(spark, self.output / "vacancies", ["tree_id", "update_id"])
-
-    def relevant(self, updates: DataFrame) -> DataFrame:
-        return updates.where("NOT is_deleted AND modified_at IS NOT NULL").selectExpr(
-            "update_id", "received_at", "modified_at", "tree_id", "name_botanical", f"{is_empty_site()} AS is_empty"
-        )
-
-    def apply(self, fresh: DataFrame, batch_id: int) -> None:
-        def of_edited_sites(rows: DataFrame) -> DataFrame:
-            return having_keys(rows, fresh, ["tree_id"])
+        self.sites = self._table("sites", latest_by(["tree_id"], ["n_edits"]))
 
-        outdated = self.vacancies.read(of_edited_sites) if self.vacancies.exists else None
-        self.vacancies.revise(vacancies(self.journal.read(of_edited_sites)), outdated, batch_id)
+    def start(self, stream: DataFrame, until_drained: bool = False) -> list[StreamingQuery]:
+        return [self._merge_stateful(site_vacancies(stream), "sites", self.sites, until_drained)]
 
     def result(self) -> DataFrame:
-        return self.vacancies.read()
+        return self.sites.read().selectExpr("tree_id", "inline(vacancies)")
 
 
 def stream_site_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

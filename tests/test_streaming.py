@@ -54,6 +54,7 @@ def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
         (InventoryUpsert, "latest_updates"),
         (SpeciesAlerts, "species_alerts"),
         (SpatialEnrichment, "update_schedules"),
+        (DistrictActivity, "district_activity"),
         (CrewVisits, "crew_visits"),
         (SiteVacancies, "site_vacancies"),
     ],
@@ -69,12 +70,12 @@ def test_any_arrival_order_gives_the_batch_result(spark, awkward_dir, tmp_path,
     assert_same_rows(result, stated_rows(awkward_dir, statement))
 
 
-def test_every_update_is_either_counted_or_set_aside(spark, awkward_dir, tmp_path, run_with_a_stop):
+def test_even_a_backfill_is_either_counted_or_set_aside(spark, awkward_dir, tmp_path, run_with_a_stop):
     updates, job = table_rows(awkward_dir, "tree_updates"), DistrictActivity(spark, tmp_path / "out")
     first = [update for update in updates if update["received_at"] < START + timedelta(days=2)]
     second = [update for update in updates if update["received_at"] > START - timedelta(days=20)]
 
-    counts = run_with_a_stop(job, first, second)
+    counts = run_with_a_stop(job, second, first)
 
     assert_same_rows(counts, stated_rows(awkward_dir, "district_activity"))
     counted = sum(row.n_updates for row in counts.collect())
@@ -116,3 +117,48 @@ def test_a_landing_folder_is_drained_a_little_at_a_time(spark, tmp_path):
 
     assert sorted(job.result().select("tree_id", "street", "n_records").collect()) == [(1, "NEW", 2), (2, None, 1)]
     assert job.quarantine.read().select("file_path").collect() == [("inventory/bad.csv",)]
+
+
+def test_a_path_that_is_overwritten_has_landed_again(spark, tmp_path):
+    job = ExportIngest(spark, tmp_path / "out")
+    for street in ("OLD", "NEWER"):
+        write_tree(tmp_path / "in/inventory", {"a.csv": sheet_text([{"tree_id": 1, "street": street}])})
+        job.drain(job.take_in(tmp_path / "in"))
+
+    assert job.result().select("street", "n_records").collect() == [("NEWER", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "figure", "expected"),
+    [(SpeciesAlerts, "max(n_trees)", 5), (CrewVisits, "count(*)", 4), (SiteVacancies, "sum(days_empty)", 5 * 2 * 30)],
+)
+def test_a_batch_reads_nothing_that_earlier_batches_wrote(spark, tmp_path, job_type, figure, expected):
+    """Between batches the rows of all stored files are blanked out, which leaves only their statistics readable."""
+    job = job_type(spark, tmp_path / "out", *[frame(spark, SPECIES)] * (job_type is SpeciesAlerts))
+    originals = {}
+    for month in range(4):
+        moment, name = START + timedelta(days=30 * month), ["Stump", "Elm"][month % 2]
+        edit = {
+            "received_at": moment, "modified_at": moment, "name_botanical": name, "district": 1, "is_deleted": False
+        }
+        updates = frame(spark, UPDATES, *({**edit, "update_id": 9 * month + n, "tree_id": n} for n in range(5)))
+        updates.write.parquet(str(tmp_path / "inbox"), mode="append")
+        job.drain(read_update_stream(spark, tmp_path / "inbox"))
+        for path in set(tmp_path.glob("out/*/*/*.parquet")) - originals.keys():
+            content = originals[path] = path.read_bytes()
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            path.write_bytes(footer.rjust(len(content), b"\0"))
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+    assert job.result().selectExpr(figure).first()[0] == expected
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tiny_dir, tmp_path):
+    load(spark, tiny_dir, UPDATES).repartition(3).write.parquet(str(tmp_path / "inbox"))
+    job = InventoryUpsert(spark, tmp_path / "out")
+
+    job.drain(read_update_stream(spark, tmp_path / "inbox", batch_bytes=1))
+
+    assert job.trees.last_batch == 2
+    assert_same_rows(job.result(), stated_rows(tiny_dir, "latest_updates"))
