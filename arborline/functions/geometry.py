@@ -73,10 +73,15 @@ def squared_length(*offsets: str) -> str:
     return "(" + " + ".join(f"({offset}) * ({offset})" for offset in offsets) + ")"
 
 
-def distance_to_edge(x: str, y: str) -> str:
-    """From a point to the closest point of the edge in the columns ``x1``, ``y1``, ``x2`` and ``y2``."""
+def share_along_edge(x: str, y: str) -> str:
+    """Where, from 0 to 1, the edge in the columns ``x1``, ``y1``, ``x2`` and ``y2`` comes closest to a point."""
     towards_end = f"({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1)"
-    along = f"least(greatest(try_divide({towards_end}, {squared_length('x2 - x1', 'y2 - y1')}), 0), 1)"
+    return f"least(greatest(try_divide({towards_end}, {squared_length('x2 - x1', 'y2 - y1')}), 0), 1)"
+
+
+def distance_to_edge(x: str, y: str) -> str:
+    """From a point to the closest point of that edge."""
+    along = share_along_edge(x, y)
     return "sqrt" + squared_length(f"{x} - x1 - {along} * (x2 - x1)", f"{y} - y1 - {along} * (y2 - y1)")
 
 

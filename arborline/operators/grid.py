@@ -2,7 +2,8 @@
 
 A shape is listed in every cell it may affect. One that would span too many is listed on a coarser grid
 instead, whose cells are ``2 ** shift`` times as wide, and is later handed down only to those fine cells
-that hold a point. So neither a county-sized zone nor a stray vertex can blow up the index.
+that hold a point. A long edge is handed down a level at a time, and at each only to the cells that it passes, so
+one that leads to a stray vertex costs the occupied cells along it rather than all those in its bounding box.
 """
 
 from __future__ import annotations
@@ -11,12 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from arborline.functions import geometry
 from arborline.functions.sql import literal, literals
 from arborline.operators.keyed import lookup
-from arborline.scratch import stored
+from arborline.scratch import checkpointed, stored
 
 SHIFT_STEP = 3
 MAX_SHIFT = 63
+MAX_CELLS_PER_EDGE = 16
+# The levels through which an edge descends. Few cells of the first hold any point.
+DESCENT = (9, 6, 3, 0)
+ENDS = ["x1", "y1", "x2", "y2"]
 
 
 def cell(coordinate: str, size: float, shift: str = "0") -> str:
@@ -38,6 +44,18 @@ def with_covered_cells(boxes: DataFrame, size: float) -> DataFrame:
     return boxes
 
 
+def edge_rows(lines: DataFrame, parts: str) -> DataFrame:
+    """Repeat each row for every edge of its geometry ``parts``, with the ``ENDS`` in place of that column."""
+    # Measures start from an edge's first end, and would lose all precision from a stray, far-off one.
+    near_end_first = "IF(abs(e.x1) + abs(e.y1) <= abs(e.x2) + abs(e.y2), e, reversed)"
+    others = lines.drop(parts).columns
+    return (
+        lines.selectExpr(*others, f"explode({geometry.edges(parts)}) AS e")
+        .selectExpr("*", "struct(e.x2 AS x1, e.y2 AS y1, e.x1 AS x2, e.y1 AS y2) AS reversed")
+        .selectExpr(*others, f"inline(array({near_end_first}))")
+    )
+
+
 @dataclass(frozen=True)
 class Grid:
     """Stored rows with ``shift``, ``cell_x`` and ``cell_y``, and the coarser grids that any of them use."""
@@ -45,13 +63,27 @@ class Grid:
     entries: DataFrame
     size: float
     coarse_shifts: list[int]
+    # For a grid of edges, the distance up to which each matters.
+    reach: float | None = None
 
     @classmethod
-    def store(cls, entries: DataFrame, size: float) -> Grid:
+    def of_edges(cls, edges: DataFrame, size: float, reach: float = 0.0) -> Grid:
+        """List each row, which has the ``ENDS``, in the cells within ``reach`` of it."""
+        boxes = edges.selectExpr(
+            "*",
+            *(f"least({axis}1, {axis}2) - {literal(reach)} AS min_{axis}" for axis in "xy"),
+            *(f"greatest({axis}1, {axis}2) + {literal(reach)} AS max_{axis}" for axis in "xy"),
+        )
+        shift = shift_for("greatest(max_x - min_x, max_y - min_y)", size, MAX_CELLS_PER_EDGE)
+        covered = with_covered_cells(boxes.selectExpr("*", f"{shift} AS shift"), size)
+        return cls.store(covered.select(*edges.columns, "shift", "cell_x", "cell_y"), size, reach)
+
+    @classmethod
+    def store(cls, entries: DataFrame, size: float, reach: float | None = None) -> Grid:
         table = stored(entries, "shift")
         # At most MAX_SHIFT / SHIFT_STEP rows, and usually none.
         shifts = table.where("shift > 0").select("shift").distinct().collect()
-        return cls(table, size, [row.shift for row in shifts])
+        return cls(table, size, [row.shift for row in shifts], reach)
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add the position as ``_x`` and ``_y`` and its cell as ``_cell_x`` and ``_cell_y``."""
@@ -60,21 +92,37 @@ class Grid:
 
     def fine_entries(self, located: DataFrame) -> DataFrame:
         """The entries by fine cell, complete for the cells in which ``located`` has points."""
-        fine = self.entries.where("shift = 0").drop("shift")
         if not self.coarse_shifts:
-            return fine
-        occupied = (
-            located.select("_cell_x", "_cell_y")
-            .distinct()
-            .selectExpr("*", f"explode(array({literals(self.coarse_shifts)})) AS shift")
-            .selectExpr("*", "shiftright(_cell_x, shift) AS cell_x", "shiftright(_cell_y, shift) AS cell_y")
-        )
-        handed_down = (
-            lookup(occupied, self.entries.where("shift > 0"), ["shift", "cell_x", "cell_y"], "inner")
-            .drop("shift", "cell_x", "cell_y")
-            .withColumnsRenamed({"_cell_x": "cell_x", "_cell_y": "cell_y"})
-        )
-        return fine.unionByName(handed_down)
+            return self.entries.drop("shift")
+        occupied = checkpointed(located.select("_cell_x", "_cell_y").distinct())
+        coarsest = max(self.coarse_shifts)
+        levels = [0] if self.reach is None else [level for level in DESCENT if level < coarsest]
+        shifts = [shift for shift in self.coarse_shifts if shift > levels[0]]
+        entries = self.entries.where(f"shift > {levels[0]}")
+        for level in levels:
+            cells = occupied.selectExpr(*(f"shiftright(_cell_{axis}, {level}) AS _cell_{axis}" for axis in "xy"))
+            parents = (
+                cells.distinct()
+                .selectExpr("*", f"explode(array({literals(shifts)})) AS shift")
+                .selectExpr("*", *(f"shiftright(_cell_{axis}, shift - {level}) AS cell_{axis}" for axis in "xy"))
+            )
+            handed_down = (
+                lookup(parents, entries, ["shift", "cell_x", "cell_y"], "inner")
+                .where(self._matters(level))
+                .drop("shift", "cell_x", "cell_y")
+                .withColumnsRenamed({"_cell_x": "cell_x", "_cell_y": "cell_y"})
+                .selectExpr("*", f"{level} AS shift")
+            )
+            entries, shifts = self.entries.where(f"shift = {level}").unionByName(handed_down), [level]
+        return entries.drop("shift")
+
+    def _matters(self, level: int) -> str:
+        """Whether an entry may affect the cell ``_cell_x``, ``_cell_y`` of a level."""
+        if self.reach is None:
+            return "true"
+        width = self.size * 2**level
+        centre = (f"((_cell_{axis} + 0.5D) * {literal(width)})" for axis in "xy")
+        return f"{geometry.distance_to_edge(*centre)} <= {literal(self.reach + 0.75 * width)}"
 
 
 SAME_CELL = "_cell_x = cell_x AND _cell_y = cell_y"

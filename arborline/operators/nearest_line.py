@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from arborline.functions import geometry
 from arborline.functions.sql import literal
-from arborline.operators.grid import SAME_CELL, Grid, shift_for, with_covered_cells
+from arborline.operators.grid import ENDS, SAME_CELL, Grid, edge_rows
 from arborline.operators.keyed import aggregate, keep_first
 
-MAX_CELLS_ACROSS = 16
-_ENDS = ["x1", "y1", "x2", "y2"]
-
 
 @dataclass(frozen=True)
 class LineIndex:
@@ -28,25 +25,10 @@ class LineIndex:
     @classmethod
     def build(cls, lines: DataFrame, keys: Sequence[str], radius: float) -> LineIndex:
         """``lines`` has ``keys``, which a point must share, the geometry ``parts`` and an orderable ``line``."""
-        # Distances are measured from an edge's first end, and would lose all precision from a stray, far-off one.
-        near_end_first = "IF(abs(e.x1) + abs(e.y1) <= abs(e.x2) + abs(e.y2), e, reversed)"
-        edges = (
-            lines.selectExpr(*keys, "line", f"explode({geometry.edges('parts')}) AS e")
-            .selectExpr("*", "struct(e.x2 AS x1, e.y2 AS y1, e.x1 AS x2, e.y1 AS y2) AS reversed")
-            .selectExpr(*keys, "line", f"inline(array({near_end_first}))")
-        )
         # Among copies of an edge only the lowest line can win, so a pile of copies costs no more than one.
-        boxes = keep_first(edges, [*keys, *_ENDS], ["line"]).selectExpr(
-            "*",
-            *(f"least({axis}1, {axis}2) - {literal(radius)} AS min_{axis}" for axis in "xy"),
-            *(f"greatest({axis}1, {axis}2) + {literal(radius)} AS max_{axis}" for axis in "xy"),
-        )
-        size = 2.0 * radius
-        shift = shift_for("greatest(max_x - min_x, max_y - min_y)", size, MAX_CELLS_ACROSS)
-        entries = with_covered_cells(boxes.selectExpr("*", f"{shift} AS shift"), size).selectExpr(
-            *(f"{key} AS _line_{key}" for key in keys), "line", *_ENDS, "shift", "cell_x", "cell_y"
-        )
-        return cls(Grid.store(entries, size), keys, radius)
+        edges = keep_first(edge_rows(lines.select(*keys, "line", "parts"), "parts"), [*keys, *ENDS], ["line"])
+        named = edges.selectExpr(*(f"{key} AS _line_{key}" for key in keys), "line", *ENDS)
+        return cls(Grid.of_edges(named, 2.0 * radius, radius), keys, radius)
 
     def nearest(self, points: DataFrame, x: str, y: str, tolerance: float) -> DataFrame:
         """Add ``line`` and ``distance`` to distinct rows, null if no line is within the radius.

@@ -1,9 +1,9 @@
 """Longest-prefix lookup of geohashes.
 
 Nine prefix lengths would take nine joins. The index instead packs three lengths into one row, a *tile*:
-a cell together with its children and grandchildren, so at most 1 + 32 + 1024 entries. A lookup is then
-three many-to-one joins, from the finest tier to the coarsest. Each tier has up to 32,768 times fewer tiles
-than the one before, so only the finest grows beyond what Spark broadcasts.
+a cell together with its children and grandchildren, so at most 1 + 32 + 1024 entries. Points are joined once,
+many to one, with the tiles of the finest tier. Only the distinct cells that have no such tile ask the coarser
+tiers, and their answers stand in for the missing tiles.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from arborline.functions.geohash import BITS_PER_CHARACTER, PRECISION, code_prefix
 from arborline.operators.keyed import aggregate, lookup
-from arborline.scratch import stored
+from arborline.scratch import checkpointed, stored
 
 LENGTHS_PER_TIER = 3
 
@@ -35,7 +35,10 @@ class PrefixIndex:
 
     @classmethod
     def build(cls, entries: DataFrame, keys: Sequence[str] = ()) -> PrefixIndex:
-        """``entries`` has one row per ``keys``, ``length`` and ``prefix``, with its ``value``."""
+        """``entries`` has one row per ``keys``, ``length`` and ``prefix``, with its ``value``.
+
+        With any prefix it must also have all shorter ones.
+        """
         below_tile = f"(length - 1) % {LENGTHS_PER_TIER}"
         tile = [
             f"length - {below_tile} AS _tier", f"shiftright(prefix, {BITS_PER_CHARACTER} * ({below_tile})) AS _tile"
@@ -43,16 +46,22 @@ class PrefixIndex:
         packed = "map_from_entries(collect_list(struct(prefix, struct(value, length)))) AS _entries"
         return cls(stored(aggregate(entries, [*keys, *tile], packed), "_tier"), keys)
 
-    def longest(self, points: DataFrame) -> DataFrame:
-        """Add ``found``: the ``value`` and ``length`` of the longest indexed prefix of ``code``, or null."""
-        columns = points.columns
-        found = "NULL"
-        for tier in reversed(range(1, PRECISION + 1, LENGTHS_PER_TIER)):
-            asking = points.selectExpr("*", f"IF({found} IS NULL, {code_prefix('code', tier)}, NULL) AS _tile")
-            tiles = self.tiles.where(f"_tier = {tier}")
-            lengths = reversed(range(tier, tier + LENGTHS_PER_TIER))
-            tries = ", ".join(f"try_element_at(_entries, {code_prefix('code', length)})" for length in lengths)
-            answered = lookup(asking, tiles, [*self.keys, "_tile"])
-            points = answered.selectExpr(*columns, f"coalesce({found}, {tries}) AS found")
-            found = "found"
-        return points
+    def longest(self, points: DataFrame, tier: int = PRECISION - LENGTHS_PER_TIER + 1) -> DataFrame:
+        """Add ``found``: the ``value`` and ``length`` of the longest indexed prefix of ``code``, or null.
+
+        Reads the keys and codes of ``points`` twice.
+        """
+        same_tile = [*self.keys, "_tile"]
+        asking = points.selectExpr("*", f"{code_prefix('code', tier)} AS _tile")
+        tiles = self.tiles.where(f"_tier = {tier}").drop("_tier")
+        if tier > 1:
+            cells = aggregate(asking.where("code IS NOT NULL"), same_tile, "min(code) AS code")
+            unmatched = checkpointed(lookup(cells, tiles, same_tile, "left_anti").drop("_tile"))
+            inherited = self.longest(unmatched, tier - LENGTHS_PER_TIER)
+            own_prefix = code_prefix("code", tier)
+            tiles = tiles.unionByName(
+                inherited.selectExpr(*self.keys, f"{own_prefix} AS _tile", f"map({own_prefix}, found) AS _entries")
+            )
+        lengths = reversed(range(tier, tier + LENGTHS_PER_TIER))
+        tries = ", ".join(f"try_element_at(_entries, {code_prefix('code', length)})" for length in lengths)
+        return lookup(asking, tiles, same_tile).selectExpr(*points.columns, f"coalesce({tries}) AS found")

@@ -1,5 +1,7 @@
 """Repeatable cuts of the inventory for people: a capped download and a sample to check in the field."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.sql import literal
@@ -16,8 +18,6 @@ from arborline.storage import PathLike
 # The most rows that the city's portal gives in one download.
 DOWNLOAD_CAP = 50_000
 QUANTILE_ACCURACY = 10_000
-# Up to this many times the cap, sorting every row is cheaper than first looking for a threshold.
-SORT_ALL_FACTOR = 100
 ONE_IN = 50
 LOT_RANGE_BITS = 5
 
@@ -25,14 +25,15 @@ LOT_RANGE_BITS = 5
 def first_records(inventory: DataFrame, cap: int, total: int) -> DataFrame:
     """The first ``cap`` of the inventory's ``total`` records, by ``tree_id`` and then ``row_no``.
 
-    A top-k hands every task's best ``cap`` rows to one last task. On a large table an id known to lie beyond
-    the cap is therefore found first, and the scan skips everything after it.
+    A top-k hands every task's best ``cap`` rows to one last task. An id known to lie beyond the cap is therefore
+    found first, from that column alone, and the scan of the whole rows skips everything after it.
     """
-    if total > SORT_ALL_FACTOR * cap:
-        safely_beyond = literal(cap / total + 4 / QUANTILE_ACCURACY)
-        last_id = inventory.selectExpr(f"percentile_approx(double(tree_id), {safely_beyond}, {QUANTILE_ACCURACY})")
-        inventory = inventory.where(f"tree_id <= {literal(last_id.first()[0])}")
-    return inventory.orderBy("tree_id", "row_no").limit(cap)
+    safely_beyond = literal(min(1.0, cap / max(total, 1) + 4 / QUANTILE_ACCURACY))
+    quantile = f"coalesce(percentile_approx(double(tree_id), {safely_beyond}, {QUANTILE_ACCURACY}), 0)"
+    near = inventory.selectExpr(quantile).first()[0]
+    # As a double, a very large id may have been rounded down.
+    last_id = min(int(math.nextafter(near, math.inf)), 2**63 - 1)
+    return inventory.where(f"tree_id <= {last_id}L").orderBy("tree_id", "row_no").limit(cap)
 
 
 def write_capped_extract(inventory: DataFrame, output: PathLike, cap: int = DOWNLOAD_CAP) -> DataFrame:

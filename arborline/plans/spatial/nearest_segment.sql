@@ -1,11 +1,5 @@
 -- Each inventory record's nearest line within 300 feet.
-WITH trees AS (
-    SELECT id, layer, radians(latitude) AS phi, n * radians(longitude + 118) AS theta,
-        a_f * (tan(pi() / 4 - phi / 2) / ((1 - e * sin(phi)) / (1 + e * sin(phi))) ** (e / 2)) ** n AS rho,
-        apex_x + rho * sin(theta) AS x, apex_y - rho * cos(theta) AS y
-    FROM state_plane, (SELECT * FROM positions WHERE origin = 'inventory' AND <<located>>)
-),
-edges AS (
+WITH edges AS (
     SELECT feature_no, layer, segment, unnest(line[:-2]) AS a, unnest(line[2:]) AS b
     FROM (SELECT *, unnest(geom_lines) AS line FROM line_features)
 ),
@@ -14,7 +8,7 @@ gaps AS (
         if(dx = 0 AND dy = 0, 0, greatest(0, least(1, ((x - a.x) * dx + (y - a.y) * dy) / (dx * dx + dy * dy))))
             AS along,
         sqrt((a.x + along * dx - x) ** 2 + (a.y + along * dy - y) ** 2) AS gap
-    FROM trees JOIN edges USING (layer)
+    FROM tree_feet JOIN edges USING (layer)
     WHERE x BETWEEN least(a.x, b.x) - 301 AND greatest(a.x, b.x) + 301
 ),
 tied AS (

@@ -116,8 +116,11 @@ class _IndexedLayers:
             lambda: index_zones(layers.zones),
         )
 
-    def _every_plan_and_zone(self, trees: DataFrame) -> DataFrame:
-        return with_zones(lookup(match_segments(trees, self._segments), self._schedules, ["segment"]), self._zones)
+    def _every_plan_and_zone(self, trees: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Only a row's key and position go through the spatial joins; the whole row is joined to their result."""
+        positions = trees.select(*key, "latitude", "longitude", "location_description")
+        found = with_zones(lookup(match_segments(positions, self._segments), self._schedules, ["segment"]), self._zones)
+        return lookup(trees, found.select(*key, *SCHEDULE_FIELDS, "plan_layer", "n_listings"), key, "inner")
 
 
 class ReleaseSchedules(_IndexedLayers):
@@ -126,9 +129,9 @@ class ReleaseSchedules(_IndexedLayers):
     def __init__(self, layers: Layers) -> None:
         super().__init__(layers, zone_index)
 
-    def attach(self, trees: DataFrame) -> DataFrame:
-        """Add the schedule fields, and ``plan_layer`` to tell a record's rows apart. No row is lost."""
-        repeated = repeat_per_listing(self._every_plan_and_zone(trees), self._fiscal_years)
+    def attach(self, trees: DataFrame, key: Sequence[str] = ("row_no",)) -> DataFrame:
+        """To rows that are unique in ``key`` add the schedule fields, and ``plan_layer`` to tell their copies apart."""
+        repeated = repeat_per_listing(self._every_plan_and_zone(trees, key), self._fiscal_years)
         return repeated.selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
 
 
@@ -138,8 +141,8 @@ class DocumentSchedules(_IndexedLayers):
     def __init__(self, layers: Layers) -> None:
         super().__init__(layers, highest_zone_index)
 
-    def attach(self, trees: DataFrame) -> DataFrame:
-        return self._every_plan_and_zone(trees).selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
+    def attach(self, trees: DataFrame, key: Sequence[str] = ("row_no",)) -> DataFrame:
+        return self._every_plan_and_zone(trees, key).selectExpr(*trees.columns, *SCHEDULE_FIELDS, "plan_layer")
 
 
 class TreeSchedules(_IndexedLayers):

@@ -8,7 +8,7 @@ from arborline.functions.projection import STATE_PLANE
 from arborline.operators.balance import spread
 from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.prefix_join import PrefixIndex, with_prefixes
-from arborline.schemas import INVENTORY, PLANTING
+from arborline.schemas import FEATURE_ORIGIN, INVENTORY, PLANTING
 from arborline.scratch import scratch_folder
 from arborline.sinks.tables import write_table
 from arborline.sources.tables import load
@@ -38,7 +38,8 @@ def unusable_features(planting: DataFrame) -> DataFrame:
         WHEN ({_IS_LINE}) IS NOT TRUE THEN '{NO_LINE}'
         WHEN segment IS NULL THEN 'no segment id'
         WHEN ({_IN_KNOWN_LAYER}) IS NOT TRUE THEN 'unknown layer' END"""
-    return planting.selectExpr("feature_no", f"{reason} AS reason").where("reason IS NOT NULL")
+    origin = [column for column in FEATURE_ORIGIN if column in planting.columns]
+    return planting.selectExpr(*origin, f"{reason} AS reason").where("reason IS NOT NULL")
 
 
 def vertices(features: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from arborline.functions.sphere import is_located
 from arborline.operators.containment import PolygonIndex
 from arborline.operators.keyed import aggregate, keep_first, lookup
 from arborline.operators.overlap import overlap_shares
-from arborline.schemas import INVENTORY, ZONES
+from arborline.schemas import FEATURE_ORIGIN, INVENTORY, ZONES
 from arborline.scratch import scratch_folder
 from arborline.sinks.tables import write_tables
 from arborline.sources.tables import load
@@ -33,7 +33,8 @@ def sound_zones(zones: DataFrame) -> DataFrame:
 def unsound_zones(zones: DataFrame) -> DataFrame:
     """``feature_no`` and ``reason`` for all that :func:`sound_zones` leaves out."""
     unsound = zones.where(f"NOT {geometry.are_rings('geom_rings')}")
-    return unsound.selectExpr("feature_no", "IF(size(geom_rings) > 0, 'open or broken ring', 'no shape') AS reason")
+    origin = [column for column in FEATURE_ORIGIN if column in zones.columns]
+    return unsound.selectExpr(*origin, "IF(size(geom_rings) > 0, 'open or broken ring', 'no shape') AS reason")
 
 
 def zones_in_degrees(zones: DataFrame) -> DataFrame:

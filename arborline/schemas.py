@@ -30,6 +30,9 @@ def _sheet(name: str, *columns: tuple[str, str, str]) -> Table:
 # Lines or rings, each a list of vertices.
 GEOMETRY = "array<array<struct<x: double, y: double>>>"
 
+# The columns by which a report names a map feature; one from a shapefile has all three.
+FEATURE_ORIGIN = ("feature_no", "layer_path", "record_no")
+
 # The city's inventory export, in the order and under the headers that its portal uses.
 INVENTORY = _sheet(
     "tree_inventory",
@@ -127,9 +130,12 @@ PRUNING = Table(
 )
 ZONES = Table("pruning_zones", {"feature_no": "bigint", "zone_id": "bigint", "geom_rings": GEOMETRY})
 LAYER_FILES = Table("layer_files", {"file_path": "string", "file_bytes": "binary"})
+RELEASE_LAYER_FILES = Table("release_layer_files", LAYER_FILES.types)
+RATINGS = Table("species_ratings", {"row_no": "bigint", "botanical_name": "string", "rating_group": "int"})
 CITY_FEATURES = Table("city_features", {"feature_no": "bigint", "file_path": "string", "feature_json": "string"})
 MEDIA_PAGES = Table("media_pages", {"eol_id": "bigint", "http_status": "int", "response_body": "string"})
 MEDIA_IMAGES = Table("media_images", {"image_url": "string", "http_status": "int", "image_bytes": "binary"})
 EXPORT_FILES = Table(
     "export_files", {"file_id": "bigint", "file_path": "string", "landed_at": "timestamp", "file_text": "string"}
 )
+RECORD_FILES = Table("record_files", EXPORT_FILES.types)

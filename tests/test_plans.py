@@ -5,6 +5,8 @@ import re
 import pytest
 
 from arborline.operators.keyed import keep_last, lookup
+from arborline.operators.nearest_line import LineIndex
+from arborline.plans.inventory.extracts import first_records
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.release.records import load_catalogue
 from arborline.plans.spatial.schedules import ReleaseSchedules, load_layers
@@ -70,4 +72,23 @@ def test_the_spatial_release_needs_neither_broadcasts_nor_python(spark, awkward_
     release = ReleaseSchedules(load_layers(spark, awkward_dir)).attach(records).drop("plan_layer")
 
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", plan_of(release))
+    shuffles = re.findall(r"\) Exchange\nInput.*\nArguments: .*", plan_of(release))
+    assert sum("heritageText" in shuffle for shuffle in shuffles) == 1
+    assert sum("row_no" in shuffle and "_tile" in shuffle for shuffle in shuffles) == 1
     assert_same_rows(release, stated_rows(awkward_dir, "release_local_only"))
+
+
+def test_the_capped_extract_pushes_its_bound_to_the_scan(spark, tiny_dir, plan_of):
+    inventory = load(spark, tiny_dir, INVENTORY)
+    assert re.search(
+        r"PushedFilters: .*LessThanOrEqual\(tree_id", plan_of(first_records(inventory, 10, inventory.count()))
+    )
+
+
+def test_an_edge_to_a_stray_vertex_is_listed_only_in_the_cells_along_it(spark):
+    stray = "array(array(named_struct('x', 1e3D, 'y', 1e3D), named_struct('x', -7e6D, 'y', -6e6D))) AS parts"
+    grid = LineIndex.build(spark.range(1).selectExpr("id AS line", stray), [], 0.5).grid
+
+    for side in (30, 300):
+        points = grid.locate(spark.range(side * side), f"1000D - id % {side}", f"1000D - id DIV {side}")
+        assert side <= grid.fine_entries(points).count() <= 4 * side
