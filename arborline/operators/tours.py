@@ -1,8 +1,8 @@
 """Short routes that drive along given streets, for groups of streets of any size.
 
 A group's streets are cut, along a space-filling curve, into *beats* of bounded size. One task then plans a
-beat: for each period, the order and direction in which to drive the streets that are due, getting from one to
-the next over all of the beat's streets.
+beat: for each period, the order and direction in which to drive the streets that are due, judging distances by
+the beat's own streets. The legs between the stops are then measured on the whole network, across beats and groups.
 """
 
 from collections.abc import Sequence
@@ -14,19 +14,22 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from arborline.functions.geometry import z_order
+from arborline.operators.grid import ENDS
 from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
+from arborline.operators.trips import trip_lengths
+from arborline.scratch import checkpointed
 
-# Where a beat's own streets do not connect two points, the drive is taken as this many times the straight line.
+# Where no streets connect two points, the drive is taken as this many times the straight line.
 DETOUR = 1.4
+USUAL_LEG = 8000.0
 
 _STOP = pa.struct(
     {
         "period": pa.string(),
         "stop_no": pa.int32(),
         "forwards": pa.bool_(),
-        "leg": pa.float64(),
-        "along_streets": pa.bool_(),
+        "trip": pa.struct(dict.fromkeys(ENDS, pa.float64())),
     }
 )
 
@@ -70,8 +73,8 @@ def _plan_beat(streets: pa.Table) -> pa.Table:
     for period in set().union(*calendar):
         due = np.flatnonzero([period in periods for periods in calendar])
         order, driven = short_route(ends[due], distance)
-        legs = np.append(driven[0, 0], driven[:-1, 1]), driven[:, 0]
-        details = zip(driven[:, 0] == ends[due[order], 0], distance[legs], np.isfinite(by_street[legs]))
+        legs = zip(junctions[np.append(driven[0, 0], driven[:-1, 1])], junctions[driven[:, 0]])
+        details = zip(driven[:, 0] == ends[due[order], 0], ((a.real, a.imag, b.real, b.imag) for a, b in legs))
         visited.extend(due[order])
         stops.extend((period, stop_no, *detail) for stop_no, detail in enumerate(details, 1))
     return streets.take(pa.array(visited, pa.int64())).append_column("stop", pa.array(stops, _STOP))
@@ -80,9 +83,10 @@ def _plan_beat(streets: pa.Table) -> pa.Table:
 def plan_routes(streets: DataFrame, keys: Sequence[str], max_streets: int) -> DataFrame:
     """Each street once per period in which it is due, as a stop on one of its key's routes.
 
-    A street has a unique text ``id``, the ends ``x1``, ``y1``, ``x2`` and ``y2``, a ``length``, and a possibly empty
+    A street has a unique ``id``, the ends ``x1``, ``y1``, ``x2`` and ``y2``, a ``length``, and a possibly empty
     array of ``periods``. Adds ``period``; ``route_no`` and ``stop_no``, both from 1; whether the street is driven
-    ``forwards``; and the ``leg`` to it from the stop before, which is ``along_streets`` or else an estimate.
+    ``forwards``; and the ``leg`` to it from the stop before, which is the shortest way ``along_streets``, or an
+    estimate where there is none.
     """
     place = z_order("(x1 + x2) / 2", "(y1 + y2) / 2")
     along_curve = Ordered.of(streets.selectExpr("*", f"{place} AS place"), keys, ["place", "id"])
@@ -91,5 +95,9 @@ def plan_routes(streets: DataFrame, keys: Sequence[str], max_streets: int) -> Da
     numbered = lookup(along_curve.scan(totals={"position": "1"}).rows, sizes, keys)
     beats = numbered.selectExpr(*streets.columns, "position", route_no)
     schema = StructType([*beats.schema, StructField("stop", from_arrow_type(_STOP))])
-    planned = beats.groupBy(*keys, "route_no").applyInArrow(_plan_beat, schema)
-    return planned.selectExpr(*streets.drop("periods").columns, "route_no", "stop.*")
+    planned = checkpointed(beats.groupBy(*keys, "route_no").applyInArrow(_plan_beat, schema))
+    stops = planned.selectExpr(*streets.drop("periods").columns, "route_no", "stop.*")
+    ways = trip_lengths(stops.select("trip.*"), along_curve.rows, USUAL_LEG)
+    measured = lookup(stops, ways.selectExpr(f"struct({', '.join(ENDS)}) AS trip", "length AS way"), ["trip"])
+    leg = f"coalesce(way, {DETOUR}D * hypot(trip.x2 - trip.x1, trip.y2 - trip.y1)) AS leg"
+    return measured.selectExpr("*", leg, "way IS NOT NULL AS along_streets").drop("trip", "way")

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions import geometry
 from arborline.functions.projection import STATE_PLANE
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, lacking_keys, lookup
 from arborline.operators.kmeans import k_means
 from arborline.operators.tours import plan_routes
 from arborline.plans.inventory.trees import standing_trees
 from arborline.plans.spatial.schedules import Layers, listings, load_layers
-from arborline.plans.spatial.segments import street_features
+from arborline.plans.spatial.segments import line_features, street_features
 from arborline.plans.spatial.zones import lowest_zone_index, with_lowest_zone, with_zones
 from arborline.schemas import INVENTORY, ZONES
-from arborline.scratch import checkpointed
+from arborline.scratch import checkpointed, scratch_folder
+from arborline.sinks.tables import write_tables
 from arborline.sources.tables import load
+from arborline.storage import PathLike
 
 CREW_AREAS = 20
 # A zone with more street segments than this gets several routes a year.
@@ -30,11 +32,12 @@ def crew_areas(inventory: DataFrame, zones: DataFrame, areas: int = CREW_AREAS)
 
 
 def zoned_streets(layers: Layers) -> DataFrame:
-    """Each street segment with the ends and the length of its first feature, and the zone at that one's middle."""
-    first_lines = aggregate(street_features(layers.planting), ["segment"], "min_by(geom_lines, feature_no) AS lines")
+    """Each distinct feature of each street segment, with its ends, its length and the zone at its middle."""
+    features = aggregate(street_features(layers.planting), ["segment", "geom_lines AS lines"], "min(feature_no) AS id")
     middle = [f"(line[(size(line) - 1) DIV 2].{axis} + line[size(line) DIV 2].{axis}) / 2 AS {axis}" for axis in "xy"]
-    streets = first_lines.selectExpr("*", "lines[0] AS line").selectExpr(
-        "segment AS id",
+    streets = features.selectExpr("*", "lines[0] AS line").selectExpr(
+        "id",
+        "segment",
         *(f"{geometry.first_vertex('lines')}.{axis} AS {axis}1" for axis in "xy"),
         *(f"{geometry.last_vertex('lines')}.{axis} AS {axis}2" for axis in "xy"),
         # A crew also has to drive the gaps between a feature's lines.
@@ -46,21 +49,23 @@ def zoned_streets(layers: Layers) -> DataFrame:
 
 
 def crew_routes(layers: Layers, segments_per_beat: int = SEGMENTS_PER_BEAT) -> DataFrame:
-    """Every street segment once for each year that lists it, as a stop on one of the routes of that year and zone.
+    """Every distinct street feature once for each year that lists its segment, as a stop on a route of that year.
 
     A crew drives ``drive_ft`` from the stop before to the position given, and then ``segment_ft`` along the
-    segment; ``route_ft`` adds both up so far. Segments outside all zones share the null zone.
+    feature; ``route_ft`` adds both up so far. Routes keep to a zone, and features outside all zones share the null
+    zone, but the way between two stops may lead through any other.
     """
     listed = listings(layers.pruning, layers.fiscal_years)
-    due = aggregate(listed, ["segment AS id"], "collect_set(fiscal_year) AS years")
-    streets = lookup(zoned_streets(layers), due, ["id"]).selectExpr("*", "coalesce(years, array()) AS periods")
+    due = aggregate(listed, ["segment"], "collect_set(fiscal_year) AS years")
+    streets = lookup(zoned_streets(layers), due, ["segment"]).selectExpr("*", "coalesce(years, array()) AS periods")
     stops = plan_routes(streets.drop("years"), ["pruning_zone"], segments_per_beat)
     return stops.selectExpr(
         "period AS fiscal_year",
         "pruning_zone",
         "route_no",
         "stop_no",
-        "id AS segment",
+        "segment",
+        "id AS feature_no",
         *STATE_PLANE.degree_columns("IF(forwards, x1, x2)", "IF(forwards, y1, y2)"),
         "leg AS drive_ft",
         "along_streets",
@@ -69,6 +74,21 @@ def crew_routes(layers: Layers, segments_per_beat: int = SEGMENTS_PER_BEAT) -> D
     )
 
 
+def unrouted_segments(layers: Layers) -> DataFrame:
+    """What is due in a year but on no route, with the ``reason``: medians, and segments that have no usable line."""
+    due = listings(layers.pruning, layers.fiscal_years).select("fiscal_year", "segment").distinct()
+    lines = line_features(layers.planting)
+    medians = lookup(due, lines.where("layer = 'median'").select("segment").distinct(), ["segment"], "left_semi")
+    unknown = lacking_keys(due, lines, ["segment"]).selectExpr("*", "'no usable line' AS reason")
+    return unknown.union(medians.selectExpr("*", "'medians are not part of the street network'"))
+
+
+def write_crew_routes(layers: Layers, output: PathLike, segments_per_beat: int = SEGMENTS_PER_BEAT) -> DataFrame:
+    """Write the tables ``routes`` and ``unrouted``, and return the former."""
+    tables = {"routes": crew_routes(layers, segments_per_beat), "unrouted": unrouted_segments(layers)}
+    return write_tables(output, tables)["routes"]
+
+
 def crew_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty compact crew areas that cover all the zoned trees."""
     return crew_areas(load(spark, data_dir, INVENTORY), load(spark, data_dir, ZONES))
@@ -76,4 +96,4 @@ def crew_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pruning_crew_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short routes that together visit all street segments due in each zone and fiscal year."""
-    return crew_routes(load_layers(spark, data_dir))
+    return write_crew_routes(load_layers(spark, data_dir), scratch_folder(spark, "routes"))
