@@ -12,6 +12,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # A Unicode noncharacter, set aside by the standard for a program's private use.
 _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_FRACTION = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+{_FRACTION}))*+{_STRING}\s*+:\s*+)({_FRACTION})'
 # A quick first look. Short, plain fractions such as 12.0 and 3.25 keep their spelling anyway.
@@ -37,6 +38,19 @@ def parse_strictly(text: str, sql_type: str, keep_numbers: bool = False) -> str:
     return f"from_json({wrapped}, {literal(f'value {sql_type}, valid boolean')}, {_STRICT})"
 
 
+def with_marked_strings(text: str) -> str:
+    """JSON text with '_' put before every name and string.
+
+    Read as text, a string can then still be told from a number or an object, by :func:`marked_string`.
+    """
+    return f"""regexp_replace({text}, {literal(_STRING_AFTER_QUOTE)}, '"_$1')"""
+
+
+def marked_string(value: str) -> str:
+    """The text of a value of :func:`with_marked_strings` that is a JSON string; null for any other."""
+    return f"IF(startswith({value}, '_'), substr({value}, 2), NULL)"
+
+
 def starts_object(text: str) -> str:
     return rf"({text} RLIKE r'^\s*\{{')"
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborline.functions.sql import literal, literals
-from arborline.functions.text import folded
-from arborline.operators.keyed import aggregate, lookup
+from arborline.functions.text import folded, normalised
+from arborline.operators.keyed import aggregate, keep_last, lookup
 from arborline.plans.inventory.history import edited_tree_states
 from arborline.plans.inventory.trees import is_empty_site, standing_trees
 from arborline.plans.species.sheet import species_by_name, with_species
-from arborline.schemas import INVENTORY, SPECIES, UPDATES
+from arborline.schemas import INVENTORY, RATINGS, SPECIES, UPDATES
 from arborline.scratch import checkpointed
 from arborline.session import concurrently
 from arborline.sources.tables import load
@@ -25,19 +25,23 @@ _LOW, _HIGH = "IF(dbh_min >= 0, dbh_min, NULL)", "IF(dbh_max > 0, dbh_max, NULL)
 _TRUNK_INCHES = f"nullif((double(coalesce({_LOW}, {_HIGH})) + coalesce({_HIGH}, {_LOW})) / 2, 0)"
 
 
-def rating_groups(species: DataFrame) -> DataFrame:
-    """Each species name with its ``rating_group``, from 1 (most valued) to 5.
+def with_rating_group(trees: DataFrame, species: DataFrame, ratings: DataFrame | None) -> DataFrame:
+    """Add each tree's ``rating_group``, from 1 (most valued) to 5.
 
-    A sheet with such a column is taken at its word. Otherwise invasive species rate lowest, and the others
-    move up from the middle by one group each for being native and for being threatened.
+    It is the last valid entry of the sheet ``ratings`` for its name, regardless of case and spacing. Of the species
+    without one, the invasive rate lowest, and the others move up from the middle by one group each for being native
+    and for being threatened.
     """
     native = f"int({folded('nativity')} <=> 'native')"
     threatened = f"int(({folded('iucn_status')} IN ('vulnerable', 'endangered', 'critically endangered')) IS TRUE)"
     derived = f"""CASE {folded('ipc_rating')} WHEN 'high' THEN 5 WHEN 'moderate' THEN 4
         ELSE {UNRATED_GROUP} - {native} - {threatened} END"""
-    given = "IF(rating_group BETWEEN 1 AND 5, int(rating_group), NULL)" if "rating_group" in species.columns else "NULL"
-    group = f"coalesce({given}, {derived})"
-    return species_by_name(species).selectExpr("botanical_name", f"{group} AS rating_group")
+    by_traits = with_species(trees, species_by_name(species).selectExpr("botanical_name", f"{derived} AS derived"))
+    sheet = trees.sparkSession.createDataFrame([], RATINGS.ddl).limit(0) if ratings is None else ratings
+    entries = sheet.selectExpr(f"{normalised('botanical_name')} AS name", "row_no", "rating_group AS rated")
+    rated = keep_last(entries.where("name IS NOT NULL AND rated BETWEEN 1 AND 5"), ["name"], ["row_no"]).drop("row_no")
+    found = lookup(by_traits.selectExpr("*", f"{normalised('name_botanical')} AS name"), rated, ["name"])
+    return found.selectExpr(*trees.columns, f"coalesce(rated, derived, {UNRATED_GROUP}) AS rating_group")
 
 
 def fellings(inventory: DataFrame, updates: DataFrame) -> DataFrame:
@@ -55,7 +59,11 @@ def fellings(inventory: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def price_fellings(
-    inventory: DataFrame, updates: DataFrame, species: DataFrame, price_per_square_inch: float = PRICE_PER_SQUARE_INCH
+    inventory: DataFrame,
+    updates: DataFrame,
+    species: DataFrame,
+    ratings: DataFrame | None = None,
+    price_per_square_inch: float = PRICE_PER_SQUARE_INCH,
 ) -> DataFrame:
     """One row per felling with its ``value_usd``.
 
@@ -76,7 +84,7 @@ def price_fellings(
         WHEN usual > 0 THEN 'species mean'
         WHEN overall > 0 THEN 'overall mean' END"""
     return (
-        with_species(lookup(felled, species_means, ["name_botanical"]), rating_groups(species))
+        with_rating_group(lookup(felled, species_means, ["name_botanical"]), species, ratings)
         .withColumns({"own": F.expr(_TRUNK_INCHES), "overall": overall_mean})
         .selectExpr(
             "tree_id",
@@ -86,7 +94,7 @@ def price_fellings(
             "name_botanical",
             "coalesce(own, usual, overall) AS trunk_in",
             f"{source} AS trunk_source",
-            f"coalesce(rating_group, {UNRATED_GROUP}) AS rating_group",
+            "rating_group",
         )
         .selectExpr(
             "*",
@@ -98,4 +106,4 @@ def price_fellings(
 
 def mitigation_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is owed for each tree that the updates report as felled, from its trunk and its species' rating."""
-    return price_fellings(*(load(spark, data_dir, table) for table in (INVENTORY, UPDATES, SPECIES)))
+    return price_fellings(*(load(spark, data_dir, table) for table in (INVENTORY, UPDATES, SPECIES, RATINGS)))

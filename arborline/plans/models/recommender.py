@@ -67,15 +67,22 @@ def recommend(inventory: DataFrame, planting: DataFrame, output: PathLike) -> Da
     # A handful of candidates per cue.
     best_first = "sort_array(collect_list(struct(-score, label))).label AS ranked"
     ranked = aggregate(_candidates(segments), _SEGMENT, best_first)
-    # With so few labels that a fold's model knows less than three, the list is filled up with the others.
-    labelled = segments.where("planned_species IS NOT NULL")
-    popularity = aggregate(labelled, ["planned_species AS label"], "-count(*) AS rarity")
-    top = popularity.orderBy("rarity", "label").limit(SUGGESTIONS)
-    favourites = top.selectExpr("sort_array(collect_list(label))").scalar()
-    suggestions = f"slice(array_union(coalesce(ranked, array()), favourites), 1, {SUGGESTIONS}) AS suggestions"
+    labels = aggregate(
+        segments.where("planned_species IS NOT NULL"),
+        ["planned_species AS label"],
+        "-count(*) AS rarity",
+        "IF(min(segment) = max(segment), min(segment), NULL) AS only_segment",
+    )
+    favourites = labels.orderBy("rarity", "label").limit(SUGGESTIONS).selectExpr("collect_list(label)").scalar()
+    # Where a fold's model knows less than three labels, the list is filled up from those of other segment ids, in an
+    # order that the segment's own labels, one per layer at most, cannot affect.
+    spares = labels.orderBy("label").limit(SUGGESTIONS + 2)
+    spares = spares.selectExpr("sort_array(collect_list(struct(label, only_segment)))").scalar()
+    filling = "filter(spares, spare -> spare.only_segment IS DISTINCT FROM segment).label"
+    suggestions = f"slice(array_union(coalesce(ranked, array()), {filling}), 1, {SUGGESTIONS}) AS suggestions"
     result = checkpointed(
         lookup(segments, ranked, _SEGMENT)
-        .withColumn("favourites", favourites)
+        .withColumns({"favourites": favourites, "spares": spares})
         .selectExpr(
             *_SEGMENT, "planned_species", suggestions, "array_contains(favourites, planned_species) AS is_favourite"
         )

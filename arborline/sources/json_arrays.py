@@ -9,6 +9,8 @@ from arborline.operators.balance import spread_records
 from arborline.storage import PathLike
 
 _OBJECTS = "array<map<string, variant>>"
+# Without this, Spark takes a nested object that repeats a name for invalid JSON.
+REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def read_json_arrays(spark: SparkSession, path: PathLike, schema: StructType | str) -> DataFrame:
@@ -21,7 +23,7 @@ def parse_json_arrays(landings: DataFrame) -> DataFrame:
 
     ``record_no`` counts from 1, and ``fields`` maps each member's name to its value as a variant, which keeps
     absent apart from null and "12" apart from 12. A file that is not exactly one array of objects gives a single
-    row with a ``reason``; for all others that is null.
+    row with a ``reason``; for all others that is null. Compute the result under ``REPEATED_NAMES``.
     """
     origin = ["file_id", "file_path", "landed_at"]
     reason = """CASE

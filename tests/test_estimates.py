@@ -13,16 +13,18 @@ from arborline.plans.cities.harmonise import load_harmonised
 from arborline.plans.inventory.extracts import field_check_sample, write_field_sample
 from arborline.plans.inventory.mitigation import mitigation_value, price_fellings
 from arborline.plans.inventory.trees import EMPTY_SITE_NAMES, standing_trees
-from arborline.plans.maintenance.crews import crew_area_clusters, pruning_crew_routes
+from arborline.plans.maintenance.crews import crew_area_clusters, write_crew_routes
 from arborline.plans.models.height import predict_heights, train_height_model
 from arborline.plans.models.names import botanical_name_inference
 from arborline.plans.models.recommender import recommend
 from arborline.plans.models.value import train_value_model
+from arborline.plans.spatial.schedules import load_layers
 from arborline.plans.spatial.snapping import approx_segment_distance_quantiles
 from arborline.plans.spatial.zones import approx_zone_overlaps
 from arborline.plans.species.composition import approx_species_richness
-from arborline.schemas import INVENTORY, PLANTING, SPECIES, UPDATES
+from arborline.schemas import INVENTORY, PLANTING, RATINGS, SPECIES, UPDATES
 from arborline.sinks.reports import read_report
+from arborline.sinks.tables import read_output
 from arborline.sinks.versions import current_version
 from arborline.sources.tables import load, read_csv
 from tests import brute_force
@@ -165,6 +167,19 @@ def test_recommender_beats_the_three_most_frequent_labels(spark, small_dir, tmp_
     )
 
 
+def test_with_few_labels_a_segment_is_still_never_offered_its_own(spark, tiny_dir, tmp_path):
+    matched = Counter(
+        row["segment"] for row in stated_rows(tiny_dir, "tree_schedule_single") if row["layer"] == "street"
+    )
+    own, second, third = [segment for segment, _ in matched.most_common(4) if segment][:3]
+    label = f"CASE segment WHEN '{own}' THEN 'Alder' WHEN '{second}' THEN 'Birch' WHEN '{third}' THEN 'Cedar' END"
+    planting = load(spark, tiny_dir, PLANTING).drop("replace_species").selectExpr("*", f"{label} AS replace_species")
+
+    rows = rows_of(recommend(load(spark, tiny_dir, INVENTORY), planting.where("layer = 'street'"), tmp_path))
+
+    assert all(set(row["suggestions"]) == {"Alder", "Birch", "Cedar"} - {row["planned_species"]} for row in rows)
+
+
 def test_crew_areas_are_compact_and_settled(spark, tiny_dir):
     standing = {row["row_no"] for row in stated_rows(tiny_dir, "standing_trees")}
     zoned = [row for row in stated_rows(tiny_dir, "tree_zone_join") if row["pruning_zone"] is not None]
@@ -180,23 +195,30 @@ def test_crew_areas_are_compact_and_settled(spark, tiny_dir):
     assert cost <= 0.1 * (abs(points - points.mean()) ** 2).sum()
 
 
-def test_routes_visit_every_due_segment_once_in_a_short_order(spark, small_dir):
-    features = sorted(brute_force.streets_of(small_dir), key=lambda street: -street["feature_no"])
-    ends = {street["segment"]: street["ends"] for street in features}
-    listings = stated_rows(small_dir, "pruning_listings")
-    due = {(row["fiscal_year"], row["segment"]) for row in listings if row["segment"] in ends}
+def test_routes_drive_every_distinct_due_feature_once_in_a_short_order(spark, small_dir, tmp_path):
+    streets = sorted(brute_force.streets_of(small_dir), key=lambda street: -street["feature_no"])
+    features = grouped(
+        {(street["segment"], repr(street["geom_lines"])): street for street in streets}.values(), "segment"
+    )
+    ends = {street["feature_no"]: street["ends"] for street in streets}
+    listed = {(row["fiscal_year"], row["segment"]) for row in stated_rows(small_dir, "pruning_listings")}
+    due = [(year, street["feature_no"]) for year, segment in listed for street in features[segment]]
 
-    stops = sorted(rows_of(pruning_crew_routes(spark, small_dir)), key=lambda stop: stop["stop_no"])
+    stops = sorted(
+        rows_of(write_crew_routes(load_layers(spark, small_dir), tmp_path)), key=lambda stop: stop["stop_no"]
+    )
 
-    assert sorted((stop["fiscal_year"], stop["segment"]) for stop in stops) == sorted(due)
+    assert sorted((stop["fiscal_year"], stop["feature_no"]) for stop in stops) == sorted(due)
+    unrouted = rows_of(read_output(spark, tmp_path / "unrouted"))
+    assert grouped(stops + unrouted, "fiscal_year", "segment").keys() == listed
     as_listed = 0
     for route in grouped(stops, "fiscal_year", "pruning_zone", "route_no").values():
         assert [stop["stop_no"] for stop in route] == list(range(1, len(route) + 1))
         assert route[-1]["route_ft"] == pytest.approx(sum(stop["drive_ft"] + stop["segment_ft"] for stop in route))
         for before, stop in itertools.pairwise(route):
-            gaps = itertools.starmap(math.dist, itertools.product(ends[before["segment"]], ends[stop["segment"]]))
+            gaps = itertools.starmap(math.dist, itertools.product(ends[before["feature_no"]], ends[stop["feature_no"]]))
             assert stop["drive_ft"] >= min(gaps) - 1e-6
-        by_id = sorted(stop["segment"] for stop in route)
+        by_id = sorted(stop["feature_no"] for stop in route)
         as_listed += sum(math.dist(ends[a][1], ends[b][0]) for a, b in itertools.pairwise(by_id))
     assert sum(stop["drive_ft"] for stop in stops) < 0.8 * as_listed
 
@@ -239,6 +261,9 @@ def test_a_felling_is_priced_by_the_tree_that_stood_there(spark):
         (5, "Oak", 10.0, "species mean", 2500 * 0.9),
         (7, "Weed", 30.0, "measured", 22500 * 0.1),
     ]
+    ratings = frame(spark, RATINGS, *({"botanical_name": " WEED", "rating_group": group} for group in (1, 2, 6, None)))
+    rated = price_fellings(inventory, updates, species, ratings)
+    assert dict(rated.select("name_botanical", "rating_group").collect()) == {"Oak": 1, "New": 3, "Weed": 2}
 
 
 def test_every_felling_in_the_tables_has_a_price(spark, awkward_dir):
