@@ -4,6 +4,8 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import re
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -13,26 +15,29 @@ from arborline import schemas
 from arborline.operators.thumbnails import best_resizer
 from arborline.plans.cities.harmonise import harmonise_sources
 from arborline.plans.cities.layouts import CITY_LAYOUTS
+from arborline.plans.ingest.download import download_inventory
 from arborline.plans.ingest.exports import HERITAGE_EXPORTS, INVENTORY_EXPORTS, load_exports
 from arborline.plans.ingest.mirror import mirror_landings
-from arborline.plans.ingest.shapefiles import ingest_layers, layers_from_shapefiles
+from arborline.plans.ingest.shapefiles import ingest_layers, layers_from_shapefiles, read_shapefiles
 from arborline.plans.media.images import MediaService, recorded_service
 from arborline.plans.media.pages import MediaSettings
 from arborline.plans.release import stage_files
-from arborline.plans.release.job import MEDIA, RECORDS, SPATIAL, Release, release_exports, run_release
+from arborline.plans.release.job import MEDIA, RECORDS, SKIPPED_LAYERS, SPATIAL, Release, release_exports, run_release
+from arborline.plans.release.links import check_site
 from arborline.plans.release.merge import StoredRelease
 from arborline.plans.release.publish import publish_finished
-from arborline.plans.release.records import CITY, STATE, Catalogue
+from arborline.plans.release.records import CITY, STATE, Catalogue, releasable
 from arborline.plans.spatial.schedules import Layers, load_layers
 from arborline.plans.species.audit import audit_species
 from arborline.queries import all_queries
 from arborline.session import build_session
 from arborline.sinks.tables import write_table
-from arborline.sinks.versions import current_version, read_pointer
+from arborline.sinks.versions import current_version, new_name, read_pointer
 from arborline.sources.fetchers import HttpFetcher
-from arborline.sources.files import read_binary_files, read_landed_files
+from arborline.sources.files import identified, read_binary_files, read_landed_files
 from arborline.sources.geojson import read_collections
-from arborline.sources.tables import read_input
+from arborline.sources.paged_csv import PAGE_SIZE
+from arborline.sources.tables import FAULT_COLUMNS, read_input
 from arborline.storage import Location
 from arborline.streaming.activity import CrewVisits, DistrictActivity
 from arborline.streaming.alerts import SpeciesAlerts
@@ -40,6 +45,7 @@ from arborline.streaming.enrichment import SpatialEnrichment
 from arborline.streaming.job import read_update_stream
 from arborline.streaming.upserts import ExportIngest, InventoryUpsert
 from arborline.streaming.vacancies import SiteVacancies
+from arborline.strict import fail_on_any
 
 TABLES = {
     "inventory": schemas.INVENTORY, "species": schemas.SPECIES, "heritage": schemas.HERITAGE, "updates": schemas.UPDATES
@@ -54,6 +60,7 @@ STREAM_JOBS = {
     "visits": CrewVisits,
     "vacancies": SiteVacancies,
 }
+POLL_SECONDS = 30
 
 
 class UsageError(Exception):
@@ -61,23 +68,25 @@ class UsageError(Exception):
 
 
 def _table(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
-    if not getattr(options, name):
+    source = getattr(options, name)
+    if not source:
         raise UsageError(f"--{name} is required")
-    single_lines = name == "inventory" and options.single_line_records
-    return read_input(spark, getattr(options, name), TABLES[name], multi_line=not single_lines)
+    if name != "inventory":
+        return read_input(spark, source, TABLES[name])
+    if re.match(r"https?://", source, re.IGNORECASE):
+        store = Location.of(options.output) / "downloads" / (options.run_id or new_name())
+        return download_inventory(spark, source, HttpFetcher(), store, options.page_size).drop("page_no", "record_no")
+    return read_input(spark, source, TABLES[name], multi_line=not options.single_line_records, mark_ragged=True)
 
 
 def _catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
     return Catalogue(_table(spark, options, "species"), _table(spark, options, "heritage"), options.city, options.state)
 
 
-def _shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_binary_files(spark, folder, "*.{shp,dbf}")
-
-
 def _layers(spark: SparkSession, options: Namespace) -> Layers:
     if options.shapefiles:
-        return layers_from_shapefiles(_shapefiles(spark, options.shapefiles))
+        files = read_shapefiles(spark, options.shapefiles)
+        return layers_from_shapefiles(files, Location.of(options.output) / SKIPPED_LAYERS, options.strict)
     if options.layer_tables:
         return load_layers(spark, options.layer_tables)
     raise UsageError("--shapefiles or --layer-tables is required")
@@ -127,7 +136,7 @@ def _release_stage(spark: SparkSession, options: Namespace) -> None:
 
 def release_landed(spark: SparkSession, options: Namespace) -> None:
     """Build the basic release from a folder with inventory/*.csv and heritage/*.csv."""
-    landings = read_landed_files(spark, options.input, "*.csv")
+    landings = read_landed_files(spark, options.input, ".csv")
     release_exports(landings, _table(spark, options, "species"), options.output, options.city, options.state)
 
 
@@ -139,7 +148,7 @@ def records(spark: SparkSession, options: Namespace) -> None:
 def stage(spark: SparkSession, options: Namespace) -> None:
     """Run one release stage on a folder of JSON arrays of tree records, or on another stage's output folder."""
     handed_on = Location.of(options.input) / "records"
-    files = read_landed_files(spark, current_version(handed_on) if read_pointer(handed_on) else options.input, "*.json")
+    files = read_landed_files(spark, current_version(handed_on) if read_pointer(handed_on) else options.input, ".json")
     if options.name == SPATIAL:
         stage_files.add_schedules(files, _layers(spark, options), options.output)
     elif options.name == MEDIA:
@@ -150,21 +159,28 @@ def stage(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Copy what is new or changed in a finished release to the serving folder."""
-    publish_finished(spark, options.input, options.output).groupBy("action").count().show()
+    publish_finished(spark, options.input, options.output, options.index_in_parts).groupBy("action").count().show()
+
+
+def check_links(spark: SparkSession, options: Namespace) -> None:
+    """Follow the links of a built site's folder, report those that are broken, and fail if there are any."""
+    site = current_version(options.input) if read_pointer(options.input) else options.input
+    fail_on_any(check_site(spark, site, options.output).where("NOT found").select("path"), "broken links")
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Start a stored release from an inventory, merge a batch of updates into it, or both."""
     stored = StoredRelease(spark, options.output, _catalogue(spark, options))
     if options.inventory:
-        stored.start(_table(spark, options, "inventory"))
+        stored.start(releasable(_table(spark, options, "inventory"), Location.of(options.output) / "unusable_records"))
     if options.updates:
         stored.merge(_table(spark, options, "updates"))
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Write the inventory records whose species id is unknown as CSV."""
-    audit_species(_table(spark, options, "inventory"), _table(spark, options, "species"), options.output)
+    inventory = _table(spark, options, "inventory").drop(*FAULT_COLUMNS)
+    audit_species(inventory, _table(spark, options, "species"), options.output)
 
 
 def harmonise(spark: SparkSession, options: Namespace) -> None:
@@ -179,14 +195,14 @@ def harmonise(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load a folder's inventory/*.csv, its heritage/*.csv or its shapefile layers into a table."""
     if options.kind in EXPORT_KINDS:
-        load_exports(read_landed_files(spark, options.input, "*.csv"), EXPORT_KINDS[options.kind], options.output)
+        load_exports(read_landed_files(spark, options.input, ".csv"), EXPORT_KINDS[options.kind], options.output)
     else:
-        ingest_layers(_shapefiles(spark, options.input), options.output)
+        ingest_layers(read_shapefiles(spark, options.input), options.output)
 
 
 def mirror(spark: SparkSession, options: Namespace) -> None:
-    """Copy a landing folder's new and changed text files to a mirror."""
-    mirror_landings(read_landed_files(spark, options.input), options.output)
+    """Copy a landing folder's new and changed files to a mirror, byte for byte."""
+    mirror_landings(identified(read_binary_files(spark, options.input)), options.output)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -194,14 +210,15 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     needs = {"alerts": lambda: [_table(spark, options, "species")], "enrich": lambda: [_layers(spark, options)]}
     job = STREAM_JOBS[options.job](spark, options.output, *needs.get(options.job, list)())
     if isinstance(job, ExportIngest):
-        source = read_landed_files(spark, options.input, "*.csv", as_stream=True)
-    else:
-        source = read_update_stream(spark, options.input)
-    if options.follow:
-        job.start(source)
+        job.drain(job.take_in(options.input))
+        while options.follow:
+            time.sleep(POLL_SECONDS)
+            job.drain(job.take_in(options.input))
+    elif options.follow:
+        job.start(read_update_stream(spark, options.input))
         spark.streams.awaitAnyTermination()
     else:
-        job.drain(source)
+        job.drain(read_update_stream(spark, options.input))
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -211,11 +228,14 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def _add_tables(command: ArgumentParser, *names: str) -> None:
     for name in names:
-        command.add_argument(f"--{name}", metavar="PATH", help=f"the {name}, as Parquet or as a .csv file")
+        forms = "Parquet, a .csv file or a web address" if name == "inventory" else "Parquet or a .csv file"
+        command.add_argument(f"--{name}", metavar="PATH", help=f"the {name}: {forms}")
     if "inventory" in names:
         command.add_argument(
             "--single-line-records", action="store_true", help="no inventory cell spans lines: read its CSV in parallel"
         )
+        command.add_argument("--page-size", type=int, default=PAGE_SIZE, help="records per request to a web address")
+        command.add_argument("--run-id", help="pass the id of a run that stopped to keep its pages and finished stages")
 
 
 def _add_place(command: ArgumentParser) -> None:
@@ -226,6 +246,7 @@ def _add_place(command: ArgumentParser) -> None:
 def _add_layers(command: ArgumentParser) -> None:
     command.add_argument("--shapefiles", metavar="FOLDER", help="the planting, pruning and zone layers as shapefiles")
     command.add_argument("--layer-tables", metavar="FOLDER", help="or a data folder that has them as Parquet tables")
+    command.add_argument("--strict", action="store_true", help="fail on unreadable layers and unusable features")
 
 
 def _add_media(command: ArgumentParser) -> None:
@@ -261,10 +282,8 @@ def build_parser() -> ArgumentParser:
     _add_place(command)
     command.add_argument("--spatial", action="store_true", help="add segments, schedules and zones")
     _add_layers(command)
-    command.add_argument("--strict", action="store_true", help="fail on unusable layer features")
     command.add_argument("--media", action="store_true", help="add species images")
     _add_media(command)
-    command.add_argument("--run-id", help="pass the id of a run that stopped to keep its finished stages")
     command.add_argument("--only", choices=[RECORDS, SPATIAL, MEDIA, "site"], help="run one stage on stored output")
 
     command = add(release_landed)
@@ -280,7 +299,8 @@ def build_parser() -> ArgumentParser:
     _add_layers(command)
     _add_media(command)
 
-    add(publish)
+    add(publish).add_argument("--index-in-parts", action="store_true", help="write the map index in parallel parts")
+    add(check_links)
 
     command = add(merge, reads_folder=False)
     _add_tables(command, *TABLES)

@@ -10,19 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions import json_text
 from arborline.functions.sql import literals
 from arborline.operators.keyed import aggregate, lookup
-from arborline.plans.media.images import MediaService, gather_media, with_images
-from arborline.plans.release.records import Catalogue
+from arborline.plans.media.images import (
+    MediaService,
+    SpeciesMedia,
+    gather_media,
+    media_failures,
+    recorded_service,
+    with_images,
+)
+from arborline.plans.release.records import Catalogue, releasable
 from arborline.plans.release.site import DOCUMENT_PATH, MAP_FIELDS, document_files, image_files, write_site
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS, Layers, ReleaseSchedules, load_layers
-from arborline.schemas import EXPORT_FILES
+from arborline.schemas import EXPORT_FILES, RECORD_FILES
 from arborline.scratch import checkpointed, scratch_folder
-from arborline.session import concurrently
+from arborline.session import concurrently, temporary_defaults
 from arborline.sinks.files import write_files
-from arborline.sinks.json_arrays import write_json_arrays
+from arborline.sinks.json_arrays import in_parts, write_json_arrays
 from arborline.sinks.tables import write_table
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.files import in_folder
-from arborline.sources.json_arrays import parse_json_arrays
+from arborline.sources.json_arrays import REPEATED_NAMES, parse_json_arrays
 from arborline.sources.tables import load
 from arborline.storage import Location, PathLike
 
@@ -43,23 +50,23 @@ def _field(name: str, sql_type: str) -> str:
 
 def read_records(files: DataFrame, output: PathLike, types: dict[str, str]) -> DataFrame:
     """The objects in ``files``, with a column for each of ``types``. Unreadable files go to ``<output>/quarantine``."""
-    parsed = parse_json_arrays(files)
-    parsed = checkpointed(parsed.selectExpr("*", *(_field(name, sql_type) for name, sql_type in types.items())))
+    with temporary_defaults(files.sparkSession, REPEATED_NAMES):
+        fields = (_field(name, sql_type) for name, sql_type in types.items())
+        parsed = checkpointed(parse_json_arrays(files).selectExpr("*", *fields))
     unreadable = parsed.where("reason IS NOT NULL").select("file_id", "file_path", "landed_at", "reason")
     write_table(unreadable, Location.of(output) / "quarantine")
     return parsed.where("reason IS NULL").drop("reason", "file_path")
 
 
-def _hand_on(entries: DataFrame, output: PathLike, images: DataFrame | None = None) -> Location:
+def _hand_on(entries: DataFrame, output: PathLike, media: SpeciesMedia | None = None) -> Location:
     """Write JSON objects as a new version of ``<output>/records``, in arrays small enough to be read one per task."""
     output = Location.of(output)
-    position_in_task = f"monotonically_increasing_id() % {2**33}"
-    path = f"concat('{STAGE_FOLDER}/', {position_in_task} DIV {RECORDS_PER_FILE}) AS path"
     with new_version(output / "records") as version:
         version.make_folder()
-        write_json_arrays(entries.selectExpr(path, "entry"), version, output / STAGING)
-        if images is not None:
-            write_files(image_files(images), version, output / STAGING)
+        write_json_arrays(in_parts(entries, STAGE_FOLDER, RECORDS_PER_FILE), version, output / STAGING)
+        if media:
+            refused = write_files(image_files(media.files), version, output / STAGING)
+            write_table(media_failures(media.lists, refused), output / "media_failures")
     return version
 
 
@@ -74,7 +81,7 @@ def _extended(records: DataFrame, added: Sequence[str]) -> DataFrame:
 
 def make_records(inventory: DataFrame, catalogue: Catalogue, output: PathLike) -> Location:
     """The first stage: write each inventory row's record, and return the folder for the next stage to read."""
-    records = catalogue.records(inventory, keep=())
+    records = catalogue.records(releasable(inventory, Location.of(output) / "quarantine"), keep=())
     return _hand_on(records.selectExpr(f"{json_text.json_object(records.schema)} AS entry"), output)
 
 
@@ -84,7 +91,7 @@ def add_schedules(files: DataFrame, layers: Layers, output: PathLike) -> DataFra
     records, schedules = concurrently(
         files.sparkSession, lambda: read_records(files, output, types), lambda: ReleaseSchedules(layers)
     )
-    scheduled = checkpointed(schedules.attach(records))
+    scheduled = checkpointed(schedules.attach(records, ["file_id", "record_no"]))
     _hand_on(_extended(scheduled, SCHEDULE_FIELDS), output)
     return scheduled.select("file_id", "record_no", "tree_id", "latitude", "longitude", *SCHEDULE_FIELDS)
 
@@ -94,9 +101,8 @@ def add_images(files: DataFrame, service: MediaService, output: PathLike) -> Dat
     output = Location.of(output)
     records = read_records(files, output, {"tree_id": "bigint", "eol_id": "bigint"})
     media = gather_media(records, service, output / "fetched")
-    write_table(media.failures(), output / "media_failures")
     illustrated = with_images(records, media.lists)
-    _hand_on(_extended(illustrated, ["images"]), output, media.files)
+    _hand_on(_extended(illustrated, ["images"]), output, media)
     return illustrated.select("file_id", "record_no", "tree_id", "eol_id", "images")
 
 
@@ -131,6 +137,12 @@ def spatial_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_schedules(_stage_files(spark, data_dir), load_layers(spark, data_dir), output)
 
 
+def media_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the JSON arrays handed to the media stage, written out again with their species' images."""
+    files = in_folder(load(spark, data_dir, RECORD_FILES), "records", "json")
+    return add_images(files, recorded_service(spark, data_dir), scratch_folder(spark, "media-stage"))
+
+
 def split_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed JSON arrays, split into a map index and tree documents."""
     return split_records(_stage_files(spark, data_dir), scratch_folder(spark, "split-stage"))

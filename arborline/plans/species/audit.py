@@ -19,6 +19,12 @@ def missing_species(trees: DataFrame, species: DataFrame) -> DataFrame:
     return lacking_keys(trees, species, ["species_id"])
 
 
+def with_species_missing(trees: DataFrame, species: DataFrame) -> DataFrame:
+    """Add ``species_missing``: whether :func:`missing_species` has the row."""
+    known = species.selectExpr("species_id", "true AS is_known").distinct()
+    return lookup(trees, known, ["species_id"]).selectExpr(*trees.columns, "is_known IS NULL AS species_missing")
+
+
 def audit_species(inventory: DataFrame, species: DataFrame, output: PathLike) -> DataFrame:
     """Write the findings as CSV, under the headers of the inventory export, and return them."""
     found = checkpointed(missing_species(inventory, species))

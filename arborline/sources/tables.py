@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from arborline.functions.sql import quoted
 from arborline.functions.text import typed_cell
@@ -14,6 +15,10 @@ from arborline.sinks.tables import read_output
 from arborline.sinks.versions import read_pointer
 from arborline.storage import PathLike
 
+# What a reader may add to mark a record that it could not read properly; both are null for all others.
+FAULT_COLUMNS = ("reason", "record_text")
+_RAGGED = "_ragged_record"
+
 
 def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
     """Return ``rows``, or fail before any work is done if it lacks one of ``columns``."""
@@ -28,15 +33,18 @@ def load(spark: SparkSession, data_dir: PathLike, table: Table) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{table.name}.parquet"), table.columns, table.name)
 
 
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    options = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED}
+    return spark.read.options(multiLine=multi_line, **options)
+
+
 def read_csv(spark: SparkSession, path: PathLike, multi_line: bool = True, infer_types: bool = False) -> DataFrame:
     """CSV files that share one header, as text unless ``infer_types``. Files whose headers differ are an error.
 
     ``multi_line`` allows line breaks in quoted cells, at the price of one task per file. Turn it off for a
     large export whose records are single lines.
     """
-    return spark.read.csv(
-        str(path), header=True, escape='"', multiLine=multi_line, inferSchema=infer_types, enforceSchema=False
-    )
+    return _csv_reader(spark, multi_line).csv(str(path), inferSchema=infer_types)
 
 
 def with_row_numbers(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,22 +64,31 @@ def with_row_numbers(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(rows, numbered, block).selectExpr("_last_row_no - (_last_id - _id) AS row_no", *selected)
 
 
-def read_sheet(spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True) -> DataFrame:
+def read_sheet(
+    spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True, mark_ragged: bool = False
+) -> DataFrame:
     """A CSV file as ``table``: typed, in record order, with each column found by its header or its own name.
 
     A column that the file lacks is left out, for the job to notice; one that the table lacks is kept as text.
+    ``mark_ragged`` adds the ``FAULT_COLUMNS`` for records with too few or too many cells.
     """
     cells = read_csv(spark, path, multi_line)
     names = {**{column: column for column in table.types}, **{header: name for name, header in table.headers.items()}}
     columns = [
         f"{typed_cell(quoted(header), table.types[name])} AS {name}" if (name := names.get(header)) else quoted(header)
-        for header in cells.columns
+        for header in cells.drop(*FAULT_COLUMNS * mark_ragged).columns
     ]
-    return cells.selectExpr(*columns) if "row_no" in cells.columns else with_row_numbers(cells, columns)
+    if mark_ragged:
+        cells = _csv_reader(spark, multi_line).csv(str(path), StructType([*cells.schema]).add(_RAGGED, "string"))
+        columns += [f"IF({_RAGGED} IS NULL, NULL, 'wrong number of cells') AS reason", f"{_RAGGED} AS record_text"]
+    # Spark counts a record's cells only when it reads all of them, as a checkpoint does.
+    return checkpointed(cells.selectExpr(*columns)) if "row_no" in cells.columns else with_row_numbers(cells, columns)
 
 
-def read_input(spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True, mark_ragged: bool = False
+) -> DataFrame:
     """A job's input: headed CSV if ``path`` (a file or a glob) ends in '.csv', otherwise Parquet, versioned or not."""
     if str(path).endswith(".csv"):
-        return read_sheet(spark, path, table, multi_line)
+        return read_sheet(spark, path, table, multi_line, mark_ragged)
     return read_output(spark, path) if read_pointer(path) else spark.read.parquet(str(path))

@@ -372,6 +372,12 @@ def write_awkward_tables(source_dir: str, folder: Path) -> None:
         "media_images": _images(),
         "export_files": _exports(home),
         "layer_files": _layer_files(origin),
+        "release_layer_files": _layer_files(origin),
+        "record_files": [
+            {"file_path": "records/odd.json", "landed_at": START, "file_text": text}
+            for text in ('[{"eol_id": "900", "more": {"a": 1, "a": 2}}, {"eol_id": 901.0}, {}]', "[1]", None)
+        ],
+        "species_ratings": [{"botanical_name": None, "rating_group": 1}],
     }
     for name, rows in additions.items():
         table = read(name)

@@ -11,6 +11,7 @@ import sys
 import zlib
 from collections import Counter
 from collections.abc import Hashable, Iterable
+from fractions import Fraction
 from operator import itemgetter
 
 import numpy as np
@@ -32,8 +33,8 @@ def _typed(text: str | None, sql_type: str) -> str | int | float | None:
     return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) and -limit <= int(text) < limit else None
 
 
-def _landings(data_dir: str, folder: str, extension: str) -> Rows:
-    files = table_rows(data_dir, "export_files")
+def _landings(data_dir: str, folder: str, extension: str, table: str = "export_files") -> Rows:
+    files = table_rows(data_dir, table)
     return [
         file for file in files if file["file_path"].startswith(folder + "/") and file["file_path"].endswith(extension)
     ]
@@ -100,9 +101,9 @@ def release_from_csv_exports(data_dir: str) -> Rows:
     return without([{**origins[record["row_no"]], **record} for record in records], "row_no")
 
 
-def _stage_records(data_dir: str) -> Rows:
+def _stage_records(data_dir: str, folder: str = "stage", table: str = "export_files") -> Rows:
     records = []
-    for file in _landings(data_dir, "stage", ".json"):
+    for file in _landings(data_dir, folder, ".json", table):
         try:
             objects = json.loads(file["file_text"] or "")
         except ValueError:
@@ -111,7 +112,7 @@ def _stage_records(data_dir: str) -> Rows:
             continue
         for record_no, item in enumerate(objects, 1):
             record = {"file_id": file["file_id"], "landed_at": file["landed_at"], "record_no": record_no}
-            for name, sql_type in {**MAP_FIELDS, "location_description": "string"}.items():
+            for name, sql_type in {**MAP_FIELDS, "location_description": "string", "eol_id": "bigint"}.items():
                 value = item.get(name)
                 if sql_type in ("bigint", "double"):
                     record[name] = _typed(str(value), sql_type)
@@ -125,7 +126,7 @@ def split_stage_files(data_dir: str) -> Rows:
     records = _stage_records(data_dir)
     last = {record["tree_id"]: record for record in records if record["tree_id"] is not None}
     marked = [{**record, "is_document": last.get(record["tree_id"]) is record} for record in records]
-    return without(marked, "landed_at", "location_description")
+    return without(marked, "landed_at", "location_description", "eol_id")
 
 
 def spatial_stage_files(data_dir: str) -> Rows:
@@ -170,8 +171,8 @@ def _layer(shp: io.BytesIO, dbf: io.BytesIO) -> Rows:
     return features if shp.tell() == 2 * words else []
 
 
-def shapefile_ingest(data_dir: str) -> Rows:
-    files = {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, "layer_files")}
+def shapefile_ingest(data_dir: str, table: str = "layer_files") -> Rows:
+    files = {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, table)}
     rows = []
     for layer in (path[:-4] for path in files if path.endswith(".shp")):
         try:
@@ -284,6 +285,42 @@ def release_full(data_dir: str) -> Rows:
     return _with_images(data_dir, "release_local_only")
 
 
+def release_from_shapefiles(data_dir: str) -> Rows:
+    layers = {"TreePlanting_Streets": "street", "TreePlanting_Medians": "median"}
+    shapes = sorted(shapefile_ingest(data_dir, "release_layer_files"), key=itemgetter("layer_path", "record_no"))
+    features = [
+        {
+            **shape,
+            "feature_no": number,
+            "source_layer": (name := shape["layer_path"].rpartition("/")[2]),
+            "layer": layers.get(name),
+            "geom_type": "LineString" if shape["shape_type"] == "PolyLine" else None,
+            "geom_lines": shape["geometry"],
+            "geom_rings": shape["geometry"] if (name, shape["shape_type"]) == ("pruning_zones", "Polygon") else None,
+        }
+        for number, shape in enumerate(shapes)
+    ]
+    tables = dict.fromkeys(["planting_segments", "pruning_segments", "pruning_zones"], features)
+    return stated_rows(data_dir, "release_local_only", **tables)
+
+
+def media_stage_files(data_dir: str) -> Rows:
+    lists = _image_lists(data_dir)
+    records = only(_stage_records(data_dir, "records", "record_files"), "file_id", "record_no", "tree_id", "eol_id")
+    return [{**record, "images": lists.get(record["eol_id"], {}).get("images", [])} for record in records]
+
+
+def site_link_check(data_dir: str) -> Rows:
+    rows, images = [], Counter()
+    for tree_id, records in grouped(release_with_images(data_dir), "tree_id").items():
+        records.sort(key=itemgetter("row_no"))
+        entries = only(map(as_document, records), *MAP_FIELDS)
+        rows.append((f"data/trees/{tree_id}.json", "document", len(entries), len(entries) - entries.count(entries[-1])))
+        images.update(image["url"].removeprefix("https://cdn.example/") for image in records[-1]["images"])
+    rows += [(path, "image", n_links, None) for path, n_links in images.items()]
+    return [dict(zip(["path", "kind", "n_links", "n_conflicting", "found"], [*row, True])) for row in rows]
+
+
 def as_document(record: dict) -> dict:
     (published,) = without([record], "row_no", "update_id")
     return {
@@ -376,6 +413,81 @@ def streets_of(data_dir: str) -> Rows:
     return streets
 
 
+def _edges(parts: list[list[dict]], number: type = float) -> list[tuple]:
+    return [
+        tuple(map(number, (a["x"], a["y"], b["x"], b["y"]))) for part in parts for a, b in itertools.pairwise(part)
+    ]
+
+
+def street_planting_gaps(data_dir: str, within_ft: float = 50, longer_than_ft: float = 80) -> Rows:
+    standing = {row["row_no"] for row in stated_rows(data_dir, "standing_trees")}
+    spots = {row["id"]: complex(row["x"], row["y"]) for row in stated_rows(data_dir, "tree_feet")}
+    snapped = grouped(
+        (row for row in stated_rows(data_dir, "nearest_segment") if row["row_no"] in standing), "feature_no"
+    )
+    streets = sorted(streets_of(data_dir), key=itemgetter("feature_no"), reverse=True)
+    rows = []
+    for street in {repr(street["geom_lines"]): street for street in streets}.values():
+        cuts = [0, street["length"]]
+        for tree in (tree for tree in snapped[street["feature_no"]] if tree["distance_ft"] <= within_ft):
+            start, closest = 0, []
+            for x1, y1, x2, y2 in _edges(street["geom_lines"]):
+                to_tree, step = spots[tree["row_no"]] - complex(x1, y1), complex(x2 - x1, y2 - y1)
+                share = min(max((to_tree / step).real, 0), 1) if step else 0
+                closest.append((round(abs(to_tree - share * step), 9), start + share * abs(step)))
+                start += abs(step)
+            cuts.append(min(closest)[1])
+        gaps = [
+            (low, high) for low, high in itertools.pairwise(sorted(map(float, cuts))) if high - low > longer_than_ft
+        ]
+        (named,) = only([street], "feature_no", "segment")
+        rows += [
+            {**named, "gap_no": number, "from_ft": low, "to_ft": high, "gap_ft": high - low}
+            for number, (low, high) in enumerate(gaps, 1)
+        ]
+    return rows
+
+
+def length_inside(edge: tuple[Fraction, ...], boundary: list[tuple[Fraction, ...]]) -> float:
+    """In exact arithmetic, along the edge's line: where the boundary crosses it, and where it runs on it."""
+    x1, y1, x2, y2 = edge
+    dx, dy, crossings, on_line = x2 - x1, y2 - y1, [], []
+    for ax, ay, bx, by in boundary if dx or dy else []:
+        a_side, b_side = dx * (ay - y1) - dy * (ax - x1), dx * (by - y1) - dy * (bx - x1)
+        if (a_side > 0) != (b_side > 0) or a_side == b_side == 0:
+            a, b = ((dx * (x - x1) + dy * (y - y1)) / (dx * dx + dy * dy) for x, y in ((ax, ay), (bx, by)))
+            crossings += [a + (b - a) * a_side / (a_side - b_side)] if a_side != b_side else []
+            on_line += [sorted([a, b])] if a_side == b_side else []
+    cuts = sorted({0, 1, *(cut for cut in itertools.chain(crossings, *on_line) if 0 < cut < 1)})
+    share = sum(
+        high - low
+        for low, high in itertools.pairwise(cuts)
+        if sum(cut <= low for cut in crossings) % 2 and not any(a <= low and high <= b for a, b in on_line)
+    )
+    return float(share) * math.hypot(dx, dy)
+
+
+def zone_street_lengths(data_dir: str) -> Rows:
+    listed = {row["segment"] for row in stated_rows(data_dir, "pruning_listings")}
+    lines = {
+        (row["layer"], row["segment"], tuple(_edges(row["geom_lines"])))
+        for row in stated_rows(data_dir, "line_features")
+    }
+    rows = []
+    for zone in stated_rows(data_dir, "sound_zones"):
+        boundary, corners = _edges(zone["geom_rings"], Fraction), np.reshape(_edges(zone["geom_rings"]), (-1, 2))
+        low, high = corners.min(axis=0), corners.max(axis=0)
+        feet = dict.fromkeys(["street", "median", "unscheduled"], 0.0)
+        for layer, segment, edges in lines:
+            ends = np.reshape(edges, (-1, 2, 2))
+            near = itertools.compress(edges, ((ends.max(axis=1) >= low) & (ends.min(axis=1) <= high)).all(axis=1))
+            length = sum(length_inside(tuple(map(Fraction, edge)), boundary) for edge in near)
+            feet[layer] += length
+            feet["unscheduled"] += length * (segment not in listed)
+        rows.append({**only([zone], "feature_no", "zone_id")[0], **{f"{kind}_ft": feet[kind] for kind in feet}})
+    return rows
+
+
 def _touching(streets: Rows, name: str) -> dict[Hashable, set]:
     at_junction = grouped([{"end": end, "name": street[name]} for street in streets for end in street["ends"]], "end")
     links = [(rows[0]["name"], row["name"]) for rows in at_junction.values() for row in rows]

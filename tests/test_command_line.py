@@ -3,8 +3,10 @@
 import csv
 import gzip
 import json
+from dataclasses import make_dataclass
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
@@ -16,6 +18,7 @@ from arborline.schemas import HERITAGE, SPECIES
 from arborline.sinks.merge_table import MergeTable
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import current_version
+from arborline.sources.fetchers import HttpFetcher
 from arborline.strict import BadData
 from tests.builders import dbf_bytes, read_tree, sheet_text, shp_bytes, square, write_tree
 
@@ -36,10 +39,10 @@ SHEETS = {
 ALL_SHEETS = "--inventory ~/in/inventory/trees.csv --species ~/in/species.csv --heritage ~/in/heritage/register.csv"
 PLAN = ["SEGMENT", "YEAR", "REPLACE"]
 SHAPEFILES = {
-    "Planting_Streets.shp": shp_bytes(13, [[[(X, Y), (X + 90, Y)]]]),
-    "Planting_Streets.dbf": dbf_bytes(PLAN, [["0000S", 2021.0, "Ash"]]),
-    "Planting_Medians.shp": shp_bytes(3, [[[(X, Y + 20), (X + 90, Y + 20)]], None]),
-    "Planting_Medians.dbf": dbf_bytes(PLAN, [["0000M", 2022.0, "Fig"], ["0000X", None, None]]),
+    "TreePlanting_Streets.shp": shp_bytes(13, [[[(X, Y), (X + 90, Y)]]]),
+    "TreePlanting_Streets.dbf": dbf_bytes(PLAN, [["0000S", 2021.0, "Ash"]]),
+    "TreePlanting_Medians.shp": shp_bytes(3, [[[(X, Y + 20), (X + 90, Y + 20)]], None]),
+    "TreePlanting_Medians.dbf": dbf_bytes(PLAN, [["0000M", 2022.0, "Fig"], ["0000X", None, None]]),
     "years/pruning1819_medians.shp": shp_bytes(3, [None, None]),
     "years/pruning1819_medians.dbf": dbf_bytes(["SEGMENT"], [["0000M"], ["0000M"]]),
     "pruning_zones.shp": shp_bytes(5, [[square(X - 50, Y - 50, 200)]]),
@@ -84,6 +87,72 @@ def test_release_from_sheets_and_shapefiles_and_publish_it(run, tmp_path):
         run("release --only spatial --strict --shapefiles ~/layers --output ~/out")
 
 
+def test_junk_ids_and_ragged_records_are_quarantined_and_the_rest_published_in_parts(spark, run, tmp_path):
+    write_tree(
+        tmp_path / "in", {"inventory/trees.csv": sheet_text([*TREES, {"tree_id": "n/a"}]) + f"4,5\n5{',' * 23}\n"}
+    )
+
+    run(f"release {ALL_SHEETS} --output ~/out")
+    run("publish --index-in-parts --input ~/out --output ~/served")
+
+    quarantine = read_output(spark, tmp_path / "out/reports/quarantined_records")
+    assert sorted(quarantine.select("row_no", "reason").collect()) == [
+        (4, "tree_id is not an integer"), (5, "wrong number of cells"), (6, "wrong number of cells")
+    ]
+    served = read_tree(tmp_path / "served/files")
+    parts = [gzip.decompress(served[path]) for path in json.loads(gzip.decompress(served["data/map_parts.json"]))]
+    assert sorted(entry["tree_id"] for part in parts for entry in json.loads(part)) == [1, 1, 2]
+
+
+def test_release_and_audit_take_the_inventory_from_a_web_address(run, tmp_path, monkeypatch):
+    def get(url, timeout_s):
+        (limit,), (offset,) = itemgetter("$limit", "$offset")(parse_qs(urlsplit(url).query))
+        return 200, "".join([header, *lines[int(offset) :][: int(limit)]]).encode()
+
+    header, *lines = sheet_text(TREES).splitlines(keepends=True)
+    stand_in = make_dataclass("StandIn", [("get", object, get)], bases=(HttpFetcher,), frozen=True)
+    monkeypatch.setattr(cli, "HttpFetcher", stand_in)
+    inputs = "--inventory https://portal.example/trees.csv?$limit=9 --page-size 2 --species ~/in/species.csv"
+
+    run(f"release {inputs} --heritage ~/in/heritage/register.csv --output ~/out")
+    run(f"audit {inputs} --output ~/audit")
+
+    site = current_files(tmp_path / "out/site")
+    assert (len(index_of(site)), json.loads(site["data/trees/1.json"])["name_botanical"]) == (3, "Oak")
+    assert b"".join(current_files(tmp_path / "audit").values()).count(b"Yew") == 1
+
+
+def test_links_to_cut_off_files_are_reported(spark, run, tmp_path):
+    run(f"release {ALL_SHEETS} --output ~/out")
+    site = Path(current_version(tmp_path / "out/site").path)
+    parts = [*json.loads((site / "data/map_parts.json").read_text()), "data/map/gone.json", "../_CURRENT"]
+    write_tree(site, {"data/trees/2.json": '{"tree_id": 2', "data/map_parts.json": json.dumps(parts)})
+
+    with pytest.raises(BadData, match="broken links"):
+        run("check-links --input ~/out/site --output ~/broken")
+
+    assert sorted(read_output(spark, tmp_path / "broken").collect()) == [
+        ("../_CURRENT", "index", 1), ("data/map/gone.json", "index", 1), ("data/trees/2.json", "document", 1)
+    ]
+
+
+def test_rejected_and_unused_layers_are_reported_and_only_strictly_fatal(spark, run, tmp_path):
+    retired = {f"pruning_zones_old.{kind}": SHAPEFILES[f"pruning_zones.{kind}"] for kind in ("shp", "dbf")}
+    write_tree(tmp_path / "layers", {**retired, "east/pruning_zones.shp": b""})
+    command = f"release {ALL_SHEETS} --spatial --shapefiles ~/layers --output ~/out"
+
+    run(command)
+
+    assert sorted(read_output(spark, tmp_path / "out/reports/skipped_layers").collect()) == [
+        ("east/pruning_zones", True, "the .dbf file is missing"),
+        ("pruning_zones_old", False, "no stage uses this layer"),
+    ]
+    set_aside = read_output(spark, tmp_path / "out/reports/set_aside_features")
+    assert set_aside.select("layer_path", "record_no").collect() == [("TreePlanting_Medians", 2)]
+    with pytest.raises(BadData, match="unreadable layers"):
+        run(f"{command} --strict")
+
+
 def test_landed_files_are_released_once_and_bad_ones_quarantined(spark, run, tmp_path):
     command = "release-landed --input ~/in --species ~/in/species.csv --output ~/out"
     later = {"more 1%.csv": sheet_text([{"tree_id": 3}, {"tree_id": "x"}]) + "4,5\n", "old.csv": "Id\n1\n"}
@@ -195,6 +264,7 @@ def test_layers_are_ingested_and_broken_ones_reported(spark, run, tmp_path):
 
 
 def test_mirror_holds_what_landed(run, tmp_path):
+    write_tree(tmp_path / "in", {"latin.txt": b"caf\xe9", "empty": b"", "_u.csv": "1", ".deep/er/_x": "2"})
     run("mirror --input ~/in --output ~/out")
     assert read_tree(tmp_path / "out/files") == read_tree(tmp_path / "in")
 

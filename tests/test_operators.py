@@ -5,10 +5,12 @@ import itertools
 import math
 import random
 import statistics
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from arborline.operators.clipping import lengths_inside
 from arborline.operators.components import connected_components
 from arborline.operators.containment import PolygonIndex
 from arborline.operators.density import density_clusters
@@ -22,6 +24,7 @@ from arborline.operators.ordered import Ordered
 from arborline.operators.shortest_paths import distances_from
 from arborline.operators.thumbnails import decode_png, fitted_size, resize_png, resize_with_pillow
 from arborline.operators.tours import plan_routes, short_route
+from arborline.operators.trips import trip_lengths
 from arborline.schemas import GEOMETRY
 from tests import brute_force
 from tests.builders import geometry, noise, png_bytes, rows_frame, square
@@ -232,6 +235,58 @@ def test_legs_follow_the_streets_where_there_are_any(table):
     ]
 
 
+def test_a_leg_may_lead_far_through_another_zone(table):
+    streets = [
+        (1, "a", 0, 0, 9, 0, 9, ["spring"]),
+        (1, "b", 0, 1, 9, 1, 9, ["spring"]),
+        (2, "out", 9, 0, 50_000, 0, 60_000, []),
+        (2, "back", 50_000, 0, 9, 1, 70_000, []),
+        (3, "round the other way", 0, 0, 0, 1, 130_000, []),
+    ]
+
+    stops = plan_routes(table(streets, STREETS), ["zone"], max_streets=25).where("stop_no = 2")
+
+    assert stops.select("leg", "along_streets").collect() == [(130_000, True)]
+
+
+def test_trips_are_as_short_as_in_the_whole_network_however_narrow_the_first_search(table):
+    draw = random.Random(11)
+    blocks = [((x, y), (x + dx, y + 1 - dx)) for x in range(-6, 6) for y in range(-6, 6) for dx in (0, 1)]
+    streets = [(a, b, 1 + draw.random()) for a, b in blocks if draw.random() < 0.55]
+    trips = [(draw.choice(streets)[0], draw.choice(streets)[1]) for _ in range(40)]
+    ends = "x1 double, y1 double, x2 double, y2 double"
+    network = table([(*a, *b, length) for a, b, length in streets], f"{ends}, length double")
+
+    found = trip_lengths(table([(*a, *b) for a, b in trips], ends), network, 2.0)
+
+    expected = {
+        (*a, *b): length for a, b in trips if (length := brute_force.relax(streets, [a]).get(b, math.inf)) < math.inf
+    }
+    assert {row[:4]: row.length for row in found.collect()} == pytest.approx(expected)
+    assert 10 < len(expected) < len(trips)
+
+
+def test_lengths_inside_with_edges_through_vertices_and_along_slanted_boundaries(table):
+    draw = random.Random(12)
+    rings = [
+        [square(0, 0, 12), square(3, 3, 6), square(4, 4, 1)],
+        [[(0, 0), (9, 3), (3, 12), (0, 0)]],
+        [square(-900, 6, 2000)],
+    ]
+    edges = {
+        (3, 1, 30, 10), (-(10**9), 5, 7, 7), *(tuple(draw.randrange(-1, 14) for _ in range(4)) for _ in range(400))
+    }
+    polygons = table([(n, geometry(*parts)) for n, parts in enumerate(rings)], f"polygon int, rings {GEOMETRY}")
+
+    pieces = lengths_inside(table(edges, "x1 double, y1 double, x2 double, y2 double"), polygons, 2.0)
+
+    found = grouped(rows_of(pieces), "x1", "y1", "x2", "y2", "polygon")
+    for edge, (polygon, parts) in itertools.product(edges, enumerate(rings)):
+        boundary = [(*a, *b) for ring in parts for a, b in itertools.pairwise(ring)]
+        expected = brute_force.length_inside(tuple(map(Fraction, edge)), boundary)
+        assert sum(piece["length"] for piece in found[(*edge, polygon)]) == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("size", "fitted"),
     [((4000, 2000), (1024, 512)), ((200, 400), (512, 1024)), ((2600, 1), (1024, 1)), ((2048, 5), (1024, 3))],

@@ -9,19 +9,22 @@ import pytest
 from arborline.plans.inventory.extracts import write_capped_extract
 from arborline.plans.maps.shards import write_shards
 from arborline.plans.maps.tiles import read_cell, write_geohash_index
-from arborline.plans.media.images import recorded_service, write_thumbnails
+from arborline.plans.media.images import MediaService, recorded_service, write_thumbnails
+from arborline.plans.media.pages import MediaSettings
 from arborline.plans.release.job import run_release
+from arborline.plans.release.links import follow_links
 from arborline.plans.release.merge import StoredRelease
 from arborline.plans.release.publish import publish_finished
 from arborline.plans.release.records import load_catalogue
 from arborline.plans.release.site import MAP_FIELDS
-from arborline.schemas import HERITAGE, INVENTORY, MEDIA_IMAGES, SPECIES, UPDATES
+from arborline.schemas import HERITAGE, INVENTORY, MEDIA_IMAGES, MEDIA_PAGES, SPECIES, UPDATES
 from arborline.sinks.reports import read_report
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import current_version
+from arborline.sources.fetchers import RecordedFetcher
 from arborline.sources.tables import load, read_csv
 from tests import brute_force
-from tests.builders import frame, read_tree
+from tests.builders import frame, noise, png_bytes, read_tree
 from tests.comparing import assert_same_rows, rows_of, stated_rows
 
 
@@ -58,13 +61,39 @@ def test_a_stopped_release_resumes_without_redoing_finished_work(spark, inputs,
     in_order = sorted(records, key=lambda record: record["row_no"])
     documents = {f"data/trees/{record['tree_id']}.json": brute_force.as_document(record) for record in in_order}
     images = {image["url"].removeprefix("https://cdn.example/") for record in records for image in record["images"]}
-    assert {name for name in site if not name.startswith("data/map/")} == documents.keys() | images
+    assert {name for name in site if not name.startswith("data/map")} == documents.keys() | images
     assert {name: json.loads(site[name]) for name in documents} == documents
     assert {max(brute_force.png_size(site[name])) for name in images} == {1024}
     failures = read_output(spark, tmp_path / "reports/media_failures").where("eol_id IN (900, 901, 906)")
     assert sorted(failures.collect()) == [(901, "ok", 2), (906, "failed", None)]
 
 
+def test_an_image_whose_name_cannot_be_stored_is_reported_at_every_step(spark, tmp_path):
+    # Made-up addresses; the second has a signature that makes its file name too long.
+    urls = ["https://a.example/1.png", "https://a.example/2.png?signature=" + "f" * 300, "https://a.example/3.png"]
+    page = json.dumps({"taxonConcept": {"dataObjects": [{"eolMediaURL": url} for url in urls]}})
+    pages = frame(spark, MEDIA_PAGES, {"eol_id": 5, "http_status": 200, "response_body": page})
+    answers = ({"image_url": url, "http_status": 200, "image_bytes": png_bytes(noise(2, 4))} for url in urls)
+    service = MediaService(
+        RecordedFetcher(pages, "eol_id", "response_body"),
+        RecordedFetcher(frame(spark, MEDIA_IMAGES, *answers), "image_url", "image_bytes"),
+        MediaSettings(images_per_page=2, max_side_px=16, image_base_url="/pictures/", page_base_url="/about/"),
+    )
+    trees = frame(spark, INVENTORY, {"tree_id": 1, "name_botanical": "Oak"})
+    species = frame(spark, SPECIES, {"botanical_name": "Oak", "eol_id": 5})
+
+    (record,) = run_release(trees, species, frame(spark, HERITAGE), tmp_path, media=service).collect()
+    published = publish_finished(spark, tmp_path, tmp_path / "served")
+
+    site, too_long = current_version(tmp_path / "site"), "img/5_2" + urls[1].removeprefix("https://a.example/2")
+    assert (len(record.images), record.images[0]) == (2, ("/pictures/5_1.png", ("", "/about/5/media")))
+    assert brute_force.png_size(read_tree(site.path)["img/5_1.png"]) == (16, 8)
+    assert read_output(spark, tmp_path / "reports/media_failures").collect() == [(5, "not_stored", 2)]
+    assert [row.path for row in follow_links(spark, site).collect() if not row.found] == [too_long]
+    assert [row.path for row in read_output(spark, tmp_path / "served/refused").collect()] == [too_long]
+    assert {row.path for row in published.collect()} == read_tree(tmp_path / "served/files").keys()
+
+
 def test_a_rerun_holds_only_its_own_trees(inputs, tmp_path):
     inventory, *others = inputs
     run_release(inventory.where("tree_id = 7"), *others, tmp_path)

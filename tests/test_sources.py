@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from arborline.schemas import HERITAGE
 from arborline.sources.fetchers import HttpFetcher, fetch_once, http_get
+from arborline.sources.paged_csv import DownloadFailed, download_pages
 from arborline.sources.tables import read_csv, read_input
 from tests.builders import csv_text, read_tree, write_tree
 
@@ -64,3 +65,27 @@ def test_fetching_isolates_failures_and_resumes_with_the_unanswered(spark, tmp_p
 def test_only_web_addresses_are_opened(tmp_path):
     with pytest.raises(ValueError):
         http_get((write_tree(tmp_path, {"private": "text"}) / "private").as_uri(), 1)
+
+
+@pytest.mark.parametrize(("n_records", "failure"), [(9, (503, b"id\n")), (10, (200, b""))])
+def test_a_failing_page_is_never_the_end_and_a_restart_asks_only_for_it(spark, tmp_path, n_records, failure):
+    def download(failing_offsets):
+        def fetcher(keys):
+            asked.append([int(row.key.rpartition("=")[2]) for row in keys.collect()])
+            return HttpFetcher(attempts=1, get=get)(keys)
+
+        def get(url, timeout_s):
+            offset = int(url.rpartition("=")[2])
+            lines = ["id", *map(str, range(n_records)[offset : offset + 2])]
+            return failure if offset in failing_offsets else (200, "\n".join(lines).encode())
+
+        return download_pages(spark, "https://portal.example/all.csv", fetcher, tmp_path, "id", page_size=2)
+
+    asked = []
+    with pytest.raises(DownloadFailed, match="offset=2"):
+        download({2})
+    pages = sorted(download({14}).collect())
+
+    assert asked == [[0, 2, 4, 6], [2], [2], [2], list(range(8, 24, 2))]
+    assert [page.page_no for page in pages] == list(range(1, n_records // 2 + 2))
+    assert [int(line) for page in pages for line in page.page_text.split()[1:]] == list(range(n_records))
