@@ -1,4 +1,8 @@
-"""Finding the documents that quote a benchmark, by searching a positional index for the items' word windows."""
+"""Finding the documents that quote a benchmark, by searching a positional index for the items' word windows.
+
+Texts of any length are indexed whole, and terms that tie in rarity are taken in phrase order. Without documents there
+are no rows, and without items no hits. Further columns of either table are ignored or carried through.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,6 +5,9 @@ per digest, anti-joined with the index by a sort-merge join, and what is left is
 only the delivery is shuffled, never the index, and no text is shuffled at all.
 
 Texts are equal when they are identical without ASCII white space; null is the empty text.
+
+Texts of any length are hashed whole. Ties in length go to the smallest id. An empty table adds and decides nothing,
+and further columns are ignored or carried through.
 """
 
 from __future__ import annotations

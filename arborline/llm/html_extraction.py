@@ -3,6 +3,9 @@
 Each block is labelled 'main text' or 'furniture' from its ancestors, its text and its neighbours' labels. The model
 is fitted on a bounded sample of labelled pages and is a few hundred numbers. Extraction parses and decodes inside the
 tasks that scan the pages, and shuffles nothing.
+
+Pages of any length are parsed whole, and a block whose labels tie is furniture. Every row gets a text, also one with a
+null or repeated id. An empty table has none, and further columns are ignored.
 """
 
 from __future__ import annotations

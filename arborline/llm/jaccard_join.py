@@ -12,6 +12,9 @@ from the set sizes rule out nearly all rows and tiles beforehand, and lose no li
 
 Documents with equal sets are one row. A tile hands on a link count and a spanning forest, not its pairs, so a large
 group of near copies becomes many tiles of equal size and is never listed pair by pair.
+
+Texts of any length are shingled whole, and a pair exactly on the threshold is linked. An empty table has no groups,
+and further columns are ignored or carried through.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Training counts the n-grams of all labelled texts: tasks sum their own texts' counts, and Spark adds up the tasks.
 The matrix of log probabilities, whose size is fixed by the number of hash buckets and languages, is broadcast.
 A batch of texts is a sparse count matrix, and its scores are that matrix times the log probabilities.
+
+Texts of any length are read whole, a window at a time. Every row gets a prediction, also one with a null or repeated
+id. An empty table has none, and further columns are ignored.
 """
 
 from __future__ import annotations

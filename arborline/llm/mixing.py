@@ -7,6 +7,9 @@ had more than w·t - 1 and fewer than w·t + 1 blocks (Baruah, Cohen, Plaxton an
 
 With whole-number weights the order repeats after as many slots as they add up to. One such period is worked out and
 broadcast, and every document finds its slot from its rank in its source. Nothing but ids is sorted.
+
+Equal deadlines go to the source that sorts first, null before all others. An empty table gives an empty stream, and
+further columns are ignored or carried through.
 """
 
 from __future__ import annotations

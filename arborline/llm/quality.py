@@ -4,6 +4,9 @@ A text's *terms* are its words, their shapes (``Hello,`` is ``Aa,``), pairs of a
 that are new or repeated. Their TF-IDF weights are projected on the leading singular vectors of the labelled
 examples. The examples' vectors are broadcast, and every document is compared with all of them by exact cosine
 products, a block of documents at a time. Scoring shuffles nothing.
+
+Texts of any length are counted whole. Every row gets a score, also one with a null or repeated id, and equal texts get
+equal scores. An empty table has no scores, and further columns are ignored or carried through.
 """
 
 from __future__ import annotations

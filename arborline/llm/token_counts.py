@@ -4,6 +4,9 @@ A byte-level BPE tokenizer first splits a text into pre-tokens and never merges
 pre-token borders into *leaves* whose counts add up. Each document keeps a segment tree over its leaves, with the
 characters and tokens of every subtree. An edit finds its leaves by descending the character sums, only those are
 encoded again, and the sums on their paths to the root are updated. Neither step shuffles.
+
+Texts of any length are counted whole. Every row gets a tree, also one with a null or repeated id. An empty table has
+none, and further columns are ignored.
 """
 
 from __future__ import annotations

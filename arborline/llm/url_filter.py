@@ -3,6 +3,9 @@
 From each URL follow the few rules that would fit it: each end of its host with each beginning of its path, in the
 shapes that real rules have. Those of all pages are the universe of a :class:`BloomCascade`, which then says exactly
 which of them are rules. Judging is a single projection over the scan.
+
+URLs may have any length. Every row gets a verdict, also one with a null or repeated id, and a repeated rule counts
+once. Without pages there are no rows, without rules the default holds, and further columns are ignored.
 """
 
 from collections.abc import Iterable

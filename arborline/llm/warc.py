@@ -3,6 +3,9 @@
 Every record is a gzip member of its own, and the Parquet index has its file, offset, length, URL and digest. A
 reader selects rows of the index; these are sorted by file and offset, and neighbours are fetched in one byte-range
 read. The index is also what commits a write: a task that is lost may leave a file, but no index row points to it.
+
+Pages of any length are archived whole. An empty table gives an archive with an empty index, and further columns are
+ignored.
 """
 
 from __future__ import annotations

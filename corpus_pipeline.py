@@ -5,6 +5,8 @@ a lost executor costs a few tasks of one stage. Every stage accepts an empty tab
 unchanged, leaves out rows without a ``doc_id`` and counts rows that share one once.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from arborline.llm.mixing import in_stream_order, tempered_schedule
 from arborline.llm.quality import drop_low_quality
 from arborline.llm.tables import HELD_OUT, load
 from arborline.scratch import stored
+from arborline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with the input tables")
+    parser.add_argument("output", help="a new folder for the stream, whose files in name order are the training order")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
