@@ -13,6 +13,7 @@ and further columns are ignored or carried through.
 from __future__ import annotations
 
 import hashlib
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,10 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """Which document stands for each text seen so far. One writer at a time may add to it."""
+    """Which document stands for each text seen so far. One writer at a time may add to it.
+
+    Each delivery adds a file per bucket. To compact them, :meth:`add` the rows of ``table`` to a new index.
+    """
 
     spark: SparkSession
     table: str
@@ -72,6 +76,10 @@ class DigestIndex:
         spark.catalog.refreshTable(table)
         return cls(spark, table, buckets)
 
+    def close(self) -> None:
+        """Take the index out of the session's catalogue. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def unseen(self, digests: DataFrame, prefer_best: bool = False) -> DataFrame:
         """The entries that :meth:`add` would append for these rows of :func:`text_digests`."""
         best = keep_first(digests, ["digest"], BEST_FIRST).repartition(self.buckets, "digest")
@@ -108,12 +116,11 @@ def find_exact_duplicates(docs: DataFrame, index_folder: PathLike | None = None,
     They are added in ``deliveries`` even parts, each committed on its own, which does not affect the result. Null,
     empty and blank texts form one group. Rows without an id are left out, and rows that share one count once.
     """
-    spark = docs.sparkSession
-    index = DigestIndex.open(spark, index_folder or scratch_folder(spark, "digest-index"))
-    digests = text_digests(docs)
-    for delivery in range(deliveries):
-        index.add(digests.where(f"pmod(xxhash64(doc_id), {deliveries}) = {delivery}"), prefer_best=True)
-    return index.decide(digests)
+    spark, digests = docs.sparkSession, text_digests(docs)
+    with closing(DigestIndex.open(spark, index_folder or scratch_folder(spark, "digest-index"))) as index:
+        for delivery in range(deliveries):
+            index.add(digests.where(f"pmod(xxhash64(doc_id), {deliveries}) = {delivery}"), prefer_best=True)
+        return index.decide(digests)
 
 
 def drop_exact_duplicates(docs: DataFrame, index_folder: PathLike | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ null or repeated id. An empty table has none, and further columns are ignored.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
@@ -33,6 +34,8 @@ MAX_TRAINING_PAGES = 2000
 MAX_TRAINING_BLOCKS = 250
 SAMPLED_PAGES = 200
 LAYOUTS = 1400
+# Text without spaces is cut into pieces of a word's length.
+_FILLER_WORD = re.compile(r"\S{1,20}")
 
 
 def _packed(features: list[int]) -> bytes:
@@ -64,7 +67,7 @@ def self_labelled(pages: DataFrame, n_pages: int = SAMPLED_PAGES, n_layouts: int
         for batch in small_batches(batches, "html"):
             for draw, page in zip(batch["draw"].to_pylist(), decoded(batch["html"]), strict=True):
                 elements, blocks = parse(page)
-                words, random = [word for block in blocks for word in block.text.split()], Random(draw)
+                words, random = [word for block in blocks for word in _FILLER_WORD.findall(block.text)], Random(draw)
                 layouts = [Layout(words, random) for _ in range(per_page if words else 0)]
                 labelled = [(layout.html, layout.main_blocks) for layout in layouts]
                 marked = BIT["clear_article"] | BIT["headline"]

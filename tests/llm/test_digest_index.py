@@ -19,7 +19,7 @@ def test_groups_and_keepers_are_those_of_plain_sql(spark, corpus_dir):
 def test_a_reopened_index_drops_what_it_has_seen_and_shuffles_only_the_delivery(spark, tmp_path, capsys):
     first = DigestIndex.open(spark, tmp_path, buckets=3)
     first.add(text_digests(documents(spark, ["old", "older"])))
-    spark.sql(f"DROP TABLE {first.table}")
+    first.close()
     index = DigestIndex.open(spark, tmp_path, buckets=50)
     delivery = text_digests(documents(spark, ["o l d", "new", "n e w"], first_id=10))
 
