@@ -59,8 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training stream made from the ``documents``, ``labels`` and ``benchmark`` tables in ``sf_dir``."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, stored(docs) if number else docs, sf_dir)
     return docs
 
 
