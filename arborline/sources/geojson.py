@@ -1,42 +1,70 @@
 """GeoJSON feature collections as one row per feature."""
 
+import io
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.json_text import parse_strictly, restore_numbers, starts_object
 from arborline.functions.sql import computed_once
-from arborline.operators.keyed import lookup, union_all
+from arborline.operators.keyed import lacking_keys
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
-from arborline.sources.files import list_files, read_listed
-from arborline.storage import PathLike
+from arborline.sources.files import list_files
+from arborline.sources.json_stream import array_elements
+from arborline.storage import Location, PathLike
 
 # Properties stay a map of text: sources use names that differ only in case, which columns cannot.
 _FEATURE = "struct<properties: map<string, string>, geometry: struct<type: string, coordinates: array<variant>>>"
 FEATURES_PER_FILE = 2**31
+FEATURES_PER_BATCH = 2000
+
+
+def _feature_batches(file: Location) -> Iterator[tuple[str | None, ...]]:
+    """The texts of a collection's features. A last batch of None marks a file that has none or is unreadable."""
+    is_read = False
+    if file.uri.endswith(".geojson"):
+        filesystem, path = file.resolve()
+        with io.TextIOWrapper(filesystem.open_input_file(path), "utf-8-sig", "replace") as text:
+            try:
+                for features in itertools.batched(array_elements(text, "features"), FEATURES_PER_BATCH):
+                    is_read = True
+                    yield features
+            except (ValueError, RecursionError):
+                is_read = False
+    if not is_read:
+        yield (None,)
 
 
 def read_collections(spark: SparkSession, root: PathLike) -> DataFrame:
     """``feature_no``, ``file_path`` and ``feature_json`` for every feature of the '.geojson' files under ``root``.
 
     Any other file, and any collection that is unreadable, gives one row with a null ``feature_json``, so that
-    it can be reported. A collection is one JSON value, so one task reads it; its features are then dealt out.
+    it can be reported. A collection is one JSON value, so one task cuts it up, in bounded memory whatever its size;
+    its features are then dealt out.
     """
-    listed = list_files(spark, root)
-    paths = listed.select("file_path")
-    files = Ordered.of(paths, [], ["file_path"]).scan(totals={"file_no": "1"}).rows
-    collections = read_listed(listed.where("endswith(file_path, '.geojson')"), root)
-    texts = collections.selectExpr("*", "make_valid_utf8(string(file_bytes)) AS text")
-    collection = parse_strictly("text", "struct<features: array<string>>", keep_numbers=True)
-    features = texts.selectExpr("file_path", f"{collection} AS collection").selectExpr(
-        "file_path", "posexplode_outer(IF(collection.valid, collection.value.features, NULL)) AS (position, feature)"
-    )
-    others = paths.where("NOT endswith(file_path, '.geojson')")
-    numbered = lookup(union_all([features, others]).hint("rebalance"), files, ["file_path"]).selectExpr(
-        f"(file_no - 1) * {FEATURES_PER_FILE} + coalesce(position, 0) + 1 AS feature_no",
-        "file_path",
-        f"{restore_numbers('feature')} AS feature_json",
-    )
-    return stored(numbered)
+    root = Location.of(root)
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            numbers = itertools.count((file["file_no"] - 1) * FEATURES_PER_FILE + 1)
+            for features in _feature_batches(root / file["file_path"]):
+                yield pa.record_batch(
+                    {
+                        "feature_no": list(itertools.islice(numbers, len(features))),
+                        "file_path": [file["file_path"]] * len(features),
+                        "feature_json": pa.array(features, pa.string()),
+                    }
+                )
+
+    files = Ordered.of(list_files(spark, root), [], ["file_path"]).scan(totals={"file_no": "1"}).rows
+    dealt = files.repartition(spark.sparkContext.defaultParallelism)
+    schema = "feature_no bigint, file_path string, feature_json string"
+    features = stored(dealt.mapInArrow(cut_up, schema).hint("rebalance"))
+    unread = features.where("feature_json IS NULL")
+    return lacking_keys(features, unread, ["file_path"]).union(unread)
 
 
 def parse_features(features: DataFrame, latitude_first: str = "false") -> DataFrame:

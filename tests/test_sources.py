@@ -1,5 +1,6 @@
 """Reading sheets, and fetching from a service that fails. No test opens a connection; the service is a stand-in."""
 
+import io
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from arborline.schemas import HERITAGE
+from arborline.sources import json_stream
 from arborline.sources.fetchers import HttpFetcher, fetch_once, http_get
 from arborline.sources.paged_csv import DownloadFailed, download_pages
 from arborline.sources.tables import read_csv, read_input
@@ -40,6 +42,18 @@ def test_types_can_be_inferred_on_request(spark, tmp_path):
     assert read_csv(spark, tmp_path, infer_types=True).collect() == [(1, 2.5, "x")]
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 7, 1000])
+def test_a_collection_is_cut_up_the_same_wherever_its_chunks_end(monkeypatch, chunk_chars):
+    monkeypatch.setattr(json_stream, "CHUNK_CHARS", chunk_chars)
+    features = ['{"a": "]}\\" \\u00e9, and a long way to go", "b": 0.00010}', "123456.5e+10", "null", "[[], {}]"]
+    text = f' {{"crs": {{"features": [1]}}, "features" : [\n{" , ".join(features)} ], "n": 12}}'
+
+    assert list(json_stream.array_elements(io.StringIO(text), "features")) == features
+    for broken in [text + "}", text.replace("null", "nul"), *(text[:end] for end in range(len(text)))]:
+        with pytest.raises(ValueError):
+            list(json_stream.array_elements(io.StringIO(broken), "features"))
+
+
 def test_fetching_isolates_failures_and_resumes_with_the_unanswered(spark, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
