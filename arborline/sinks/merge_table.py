@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from arborline.operators.keyed import keep_last
+from arborline.session import temporary_defaults
 from arborline.sinks.tables import read_parts
 from arborline.sinks.versions import new_name, read_pointer, write_pointer
 from arborline.storage import Location, PathLike
@@ -15,6 +16,8 @@ from arborline.storage import Location, PathLike
 Fold = Callable[[DataFrame], DataFrame]
 
 PARTS_PER_COMPACTION = 8
+# Spark's default form of a Parquet timestamp has no statistics by which a scan could skip old files.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def latest_by(keys: Sequence[str], order: Sequence[str]) -> Fold:
@@ -89,7 +92,8 @@ class MergeTable:
     def _write_part(self, rows: DataFrame, level: int) -> dict[str, Any]:
         name, folded = new_name(), self._fold(rows)
         in_order = folded.sortWithinPartitions(*self._sorted_by) if self._sorted_by else folded
-        in_order.write.parquet((self._folder / name).uri)
+        with temporary_defaults(rows.sparkSession, _SKIPPABLE_TIMES):
+            in_order.write.parquet((self._folder / name).uri)
         return {"name": name, "level": level}
 
 

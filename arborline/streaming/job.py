@@ -20,11 +20,9 @@ from arborline.storage import Location, PathLike
 BATCH_BYTES = 8 << 30
 
 _STATE = "org.apache.spark.sql.execution.streaming.state"
-# A query keeps the settings that it was started with.
+# Keyed state lives on disk rather than in the heap, and a batch saves only what it changed. A query keeps the
+# settings that it was started with.
 QUERY_DEFAULTS = {
-    # Spark's default form of a Parquet timestamp has no statistics by which a scan could skip old files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keyed state lives on disk rather than in the heap, and a batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
