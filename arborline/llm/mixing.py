@@ -166,7 +166,8 @@ def schedule(
 def tempered_schedule(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """The :func:`schedule` of a stream in which each source has its :func:`tempered_quotas`."""
     quotas = tempered_quotas(source_sizes(docs), block_docs)
-    return schedule(docs, quotas, sum(quotas.values()), block_docs)
+    # Where a tiny weight was rounded up, its extra slots stay empty rather than repeat documents.
+    return schedule(docs, quotas, sum(quotas.values()), block_docs).where("epoch = 0")
 
 
 def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -41,6 +41,6 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, tmp_path):
     assert docs.select("position").distinct().count() == 7
 
 
-def test_empty_tables_give_an_empty_stream(spark, empty_dir):
+def test_every_stage_and_its_operator_accept_empty_tables(spark, empty_dir):
     stream = corpus_pipeline.run(spark, empty_dir)
     assert (stream.columns, stream.count()) == (["doc_id", "text", "lang", "source", "n_chars", "slot", "position"], 0)
