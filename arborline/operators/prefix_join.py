@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from arborline.functions.geohash import BITS_PER_CHARACTER, PRECISION, code_prefix
 from arborline.operators.keyed import aggregate, lookup
-from arborline.scratch import checkpointed, stored
+from arborline.scratch import stored
 
 LENGTHS_PER_TIER = 3
 
@@ -46,22 +46,27 @@ class PrefixIndex:
         packed = "map_from_entries(collect_list(struct(prefix, struct(value, length)))) AS _entries"
         return cls(stored(aggregate(entries, [*keys, *tile], packed), "_tier"), keys)
 
-    def longest(self, points: DataFrame, tier: int = PRECISION - LENGTHS_PER_TIER + 1) -> DataFrame:
+    def longest(self, points: DataFrame) -> DataFrame:
         """Add ``found``: the ``value`` and ``length`` of the longest indexed prefix of ``code``, or null.
 
         Reads the keys and codes of ``points`` twice.
         """
-        same_tile = [*self.keys, "_tile"]
+        finest, *coarser = reversed(range(1, PRECISION + 1, LENGTHS_PER_TIER))
+        tile = code_prefix("code", finest)
+        cells = aggregate(points.where("code IS NOT NULL"), [*self.keys, f"{tile} AS _tile"], "min(code) AS code")
+        unmatched = lookup(cells, self._tiles_of(finest), [*self.keys, "_tile"], "left_anti").drop("_tile")
+        for tier in coarser:
+            unmatched = self._ask(unmatched, self._tiles_of(tier), tier, f"_found_{tier}")
+        inherited = f"coalesce({', '.join(f'_found_{tier}' for tier in coarser)})"
+        stand_ins = unmatched.selectExpr(*self.keys, f"{tile} AS _tile", f"map({tile}, {inherited}) AS _entries")
+        return self._ask(points, self._tiles_of(finest).unionByName(stand_ins), finest, "found")
+
+    def _tiles_of(self, tier: int) -> DataFrame:
+        return self.tiles.where(f"_tier = {tier}").drop("_tier")
+
+    def _ask(self, points: DataFrame, tiles: DataFrame, tier: int, answer: str) -> DataFrame:
         asking = points.selectExpr("*", f"{code_prefix('code', tier)} AS _tile")
-        tiles = self.tiles.where(f"_tier = {tier}").drop("_tier")
-        if tier > 1:
-            cells = aggregate(asking.where("code IS NOT NULL"), same_tile, "min(code) AS code")
-            unmatched = checkpointed(lookup(cells, tiles, same_tile, "left_anti").drop("_tile"))
-            inherited = self.longest(unmatched, tier - LENGTHS_PER_TIER)
-            own_prefix = code_prefix("code", tier)
-            tiles = tiles.unionByName(
-                inherited.selectExpr(*self.keys, f"{own_prefix} AS _tile", f"map({own_prefix}, found) AS _entries")
-            )
         lengths = reversed(range(tier, tier + LENGTHS_PER_TIER))
         tries = ", ".join(f"try_element_at(_entries, {code_prefix('code', length)})" for length in lengths)
-        return lookup(asking, tiles, same_tile).selectExpr(*points.columns, f"coalesce({tries}) AS found")
+        answered = lookup(asking, tiles, [*self.keys, "_tile"])
+        return answered.selectExpr(*points.columns, f"coalesce({tries}) AS {answer}")
