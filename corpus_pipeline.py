@@ -16,12 +16,17 @@ from arborline.llm.mixing import in_stream_order, tempered_schedule
 from arborline.llm.quality import drop_low_quality
 from arborline.llm.tables import HELD_OUT, load
 from arborline.scratch import stored
-from arborline.session import build_session
+from arborline.session import build_session, temporary_defaults
+
+# Executors and their idle Python workers hold on to the buffers of their largest Arrow batch, and that memory is
+# missed when a later stage fills the heap to sort.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, which include null and blank texts."""
-    return drop_low_quality(docs, load(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
+    with temporary_defaults(spark, SMALL_BATCHES):
+        return drop_low_quality(docs, load(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
 
 
 def deduplicate_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +36,8 @@ def deduplicate_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 in five-word shingles. Blank texts stay."""
-    return drop_near_duplicates(docs, words=5, threshold=0.8)
+    with temporary_defaults(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
