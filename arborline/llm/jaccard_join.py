@@ -10,8 +10,9 @@ from the set sizes rule out nearly all rows and tiles beforehand, and lose no li
   row's first (1 - t)·n + 1 have one in common (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
   duplicate detection", 2008). A passage that many documents share comes last in that order and opens no tile.
 
-Documents with equal sets are one row. A tile hands on a link count and a spanning forest, not its pairs, so a large
-group of near copies becomes many tiles of equal size and is never listed pair by pair.
+Documents with equal sets are one row. Where sizes show a large group of near copies to be linked throughout (see
+:mod:`arborline.llm.cliques`), its links are counted and no tile is opened within it. A looser group becomes many tiles
+of equal size. A tile hands on a link count and a spanning forest, so no group is ever listed pair by pair.
 
 Texts of any length are shingled whole, and a pair exactly on the threshold is linked. An empty table has no groups,
 and further columns are ignored or carried through.
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborline.llm.block_product import overlap_counts
+from arborline.llm.cliques import clique_forest, find_cliques
 from arborline.llm.joins import broadcast_if_small, salted_lookup, without_ids
 from arborline.llm.shingles import shingle_rows
 from arborline.llm.tables import load, on_all_cores, one_per_id
@@ -82,8 +84,9 @@ class JaccardJoin:
     others: DataFrame
     # Per set_digest, the number of copies and the smallest doc_id among them as row_id.
     classes: DataFrame
-    # Each tile's rows, with the shingles that they share with any other row.
-    tiles: DataFrame
+    # The classes that may have links, with the shingles that they share with any other, and their clique or null.
+    rows: DataFrame
+    block_rows: int
 
     @classmethod
     def of(
@@ -100,8 +103,15 @@ class JaccardJoin:
         classes = stored(aggregate(sets, ["set_digest"], "min(doc_id) AS row_id", "count(*) AS copies"))
         firsts = broadcast_if_small(classes.select("row_id", "copies"), classes.count())
         rows = sets.selectExpr("doc_id AS row_id", "n_shingles", "shingles").join(firsts, "row_id")
-        tiles = _tiles(_blocks(_shared_rows(rows, exact), block_rows), exact)
-        return cls(exact, unlinked, sets.drop("shingles"), classes, tiles)
+        shared = _shared_rows(rows, exact)
+        cliques = stored(find_cliques(shared, exact, block_rows))
+        placed = stored(shared.join(broadcast_if_small(cliques, cliques.count()), "row_id", "left"))
+        return cls(exact, unlinked, sets.drop("shingles"), classes, placed, block_rows)
+
+    def tiles(self, within_cliques: bool = False) -> DataFrame:
+        """The work left to the matrix product: each tile's rows, with its ``left_block`` and ``right_block``."""
+        rows = self.rows.withColumn("clique", F.lit(None).cast("bigint")) if within_cliques else self.rows
+        return _tiles(_blocks(rows, self.block_rows), self.threshold)
 
     def members(self) -> DataFrame:
         """``doc_id`` and ``row_id`` of the documents that each id of :meth:`pairs` stands for."""
@@ -112,11 +122,13 @@ class JaccardJoin:
 
         Mind that n near copies have n² / 2 such links; :meth:`groups` does without them.
         """
-        return self._per_tile(_tile_pairs, "row_id bigint, other_id bigint, overlap bigint, jaccard double")
+        schema = "row_id bigint, other_id bigint, overlap bigint, jaccard double"
+        return self._per_tile(self.tiles(within_cliques=True), _tile_pairs, schema)
 
     def groups(self) -> DataFrame:
         """Per document ``n_shingles``, ``component_id`` (the smallest id reached by links) and ``n_links``."""
-        forests = stored(self._per_tile(_tile_forest, "row_id bigint, root bigint, n_links bigint"))
+        multiplied = self._per_tile(self.tiles(), _tile_forest, "row_id bigint, root bigint, n_links bigint")
+        forests = stored(multiplied.unionByName(clique_forest(self.rows)))
         edges = forests.selectExpr("row_id AS src", "root AS dst", "root AS place")
         components = stored(connected_components(edges).withColumnRenamed("node", "row_id"))
         smallest = stored(aggregate(components, ["component"], "min(row_id) AS component_id", "count(*) AS n_rows"))
@@ -136,9 +148,11 @@ class JaccardJoin:
     def _per_document(self, classes: DataFrame) -> DataFrame:
         return salted_lookup(self.others, classes, "set_digest", "copies", "doc_id")
 
-    def _per_tile(self, summarise: Callable[[pa.RecordBatch, Fraction], pa.Table], schema: str) -> DataFrame:
+    def _per_tile(
+        self, tiles: DataFrame, summarise: Callable[[pa.RecordBatch, Fraction], pa.Table], schema: str
+    ) -> DataFrame:
         threshold = self.threshold
-        by_tile = self.tiles.groupBy("left_block", "right_block")
+        by_tile = tiles.groupBy("left_block", "right_block")
         return by_tile.applyInArrow(lambda tile: summarise(tile.combine_chunks().to_batches()[0], threshold), schema)
 
 
@@ -174,8 +188,8 @@ def _shared_rows(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Add each row's ``block``. Near copies mostly have the same lowest shingle, so they fill few blocks."""
-    anchored = rows.selectExpr("*", "array_min(shingles) AS anchor")
+    """Add each row's ``block``, by clique or else by lowest shingle, so that near copies fill few blocks."""
+    anchored = rows.selectExpr("*", "IF(clique IS NULL, array_min(shingles), xxhash64(clique)) AS anchor")
     n_blocks = f"ceil(greatest(count(*) / {block_rows}, sum(size(shingles)) / {BLOCK_ENTRIES})) AS n_blocks"
     crowded = stored(aggregate(anchored, ["anchor"], n_blocks).where("n_blocks > 1"))
     return anchored.join(broadcast_if_small(crowded, crowded.count()), "anchor", "left").selectExpr(
@@ -189,21 +203,25 @@ def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
     def leading(needed: Fraction) -> DataFrame:
         # The unshared shingles that were removed from the row are its rarest, and count towards the length.
         length = f"CAST(greatest(0, {_spare('n_shingles', needed)} + 1 - n_shingles + size(shingles)) AS int)"
-        entries = rows.selectExpr("block", "n_shingles", f"explode(slice(shingles, 1, {length})) AS shingle")
-        return aggregate(entries, ["shingle", "block"], "min(n_shingles) AS least", "max(n_shingles) AS most")
-
+        entries = rows.selectExpr("clique", "block", "n_shingles", f"explode(slice(shingles, 1, {length})) AS shingle")
+        return aggregate(entries, ["shingle", "clique", "block"], "min(n_shingles) AS least", "max(n_shingles) AS most")
+
+    small, large = leading(2 * threshold / (1 + threshold)), leading(threshold)
+    # A block meets whole cliques before it meets their blocks, so the tiles within its own are not even listed.
+    met = large.selectExpr("shingle", "clique AS met").distinct()
+    meetings = small.join(met, "shingle").where("clique IS NULL OR NOT clique <=> met")
+    is_met = "small.shingle = large.shingle AND small.met <=> large.clique"
     sizes_fit = f"small.least <= large.most AND large.least - {_spare('large.least', threshold)} <= small.most"
     open_tiles = (
-        leading(2 * threshold / (1 + threshold))
-        .alias("small")
-        .join(leading(threshold).alias("large"), F.expr(f"small.shingle = large.shingle AND {sizes_fit}"))
+        meetings.alias("small")
+        .join(large.alias("large"), F.expr(f"{is_met} AND {sizes_fit}"))
         .selectExpr(
             "least(small.block, large.block) AS left_block", "greatest(small.block, large.block) AS right_block"
         )
         .distinct()
     )
     sides = stored(open_tiles.selectExpr("*", "explode(array_distinct(array(left_block, right_block))) AS block"))
-    return rows.join(broadcast_if_small(sides, sides.count()), "block")
+    return rows.drop("clique").join(broadcast_if_small(sides, sides.count()), "block")
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -40,3 +40,10 @@ def salted_lookup(rows: DataFrame, groups: DataFrame, key: str, size: str, row_i
     split = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
     repeated = salted(groups, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return split.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def even_lookup(rows: DataFrame, groups: DataFrame, key: str, size: str, row_id: str) -> DataFrame:
+    """A :func:`salted_lookup`, or a broadcast join if the counted number of narrow ``groups`` allows it."""
+    if groups.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key)
+    return salted_lookup(rows, groups, key, size, row_id)

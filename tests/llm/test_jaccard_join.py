@@ -1,11 +1,12 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from arborline.llm import block_product
+from arborline.llm import block_product, joins
 from arborline.llm.jaccard_join import SHINGLE_GROUPS_SQL, JaccardJoin, shingle_groups
 from tests.brute_force import connect
 from tests.comparing import assert_same_rows
@@ -47,9 +48,8 @@ def _edited_families():
     return [*texts, *(prose(77, n) for n in (44, 36, 35, 24, 14)), None, "", " "]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 50)])
-def test_no_link_is_lost_between_small_blocks(spark, width, percent):
-    texts = _edited_families()
+def _by_brute_force(texts, width, percent):
+    """Each text's set, all links, and the rows that ``groups`` should return."""
     words = [(text or "").split() for text in texts]
     sets = [frozenset(tuple(w[i : i + width]) for i in range(max(bool(w), len(w) - width + 1))) for w in words]
     links = [
@@ -57,14 +57,58 @@ def test_no_link_is_lost_between_small_blocks(spark, width, percent):
         for a, b in itertools.combinations(range(len(sets)), 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
-    components = connect(range(len(sets)), links)
+    components, degrees = connect(range(len(sets)), links), Counter(itertools.chain(*links))
+    return sets, links, [(n, len(sets[n]), min(components[n]), degrees[n]) for n in range(len(sets))]
+
+
+@pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 50)])
+def test_no_link_is_lost_between_small_blocks(spark, width, percent):
+    texts = _edited_families()
+    sets, links, groups = _by_brute_force(texts, width, percent)
 
     join = JaccardJoin.of(documents(spark, texts), width, percent / 100, block_rows=7)
 
-    assert sorted(join.groups().collect()) == [
-        (n, len(sets[n]), min(components[n]), sum(n in link for link in links)) for n in range(len(sets))
-    ]
+    assert sorted(join.groups().collect()) == groups
     firsts = {(a, b, len(sets[a] & sets[b])) for a, b in links if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)}
     assert sorted(row[:3] for row in join.pairs().collect()) == sorted(firsts)
     members = dict(join.members().collect())
     assert all(members[n] == sets.index(sets[n]) for link in links for n in link)
+
+
+def _near_copies(name, n_copies, n_edits):
+    """Copies of a text of 90 different words, in each of which ``n_edits`` of them give way to new words."""
+    draw, texts = random.Random(n_edits), []
+    for copy in range(n_copies):
+        edited = draw.sample(range(90), n_edits)
+        texts.append(" ".join(f"{name}{n}-{n_edits}-{copy}" if n in edited else f"{name}{n}" for n in range(90)))
+    return texts
+
+
+def test_a_large_group_of_close_copies_opens_no_tile(spark):
+    join = JaccardJoin.of(documents(spark, _near_copies("a", 2000, 1)), words=3, threshold=0.8)
+
+    assert join.tiles().count() == 0
+    assert join.groups().groupBy("component_id", "n_links").count().collect() == [(0, 1999, 2000)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_links_within_and_around_cliques_are_each_counted_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    # Two copies with five edits each are at worst right on the threshold; with six they may fall below it.
+    close = [text for name in "ab" for n_edits in (0, 1, 5) for text in _near_copies(name, 60, n_edits)]
+    texts = [*close, *close[::9], *_near_copies("a", 40, 6), *_near_copies("b", 10, 11)]
+
+    join = JaccardJoin.of(documents(spark, texts), words=1, threshold=0.8, block_rows=16)
+
+    assert join.rows.where("clique IS NOT NULL").count() == len(set(close))
+    assert sorted(join.groups().collect()) == _by_brute_force(texts, 1, 80)[2]
+
+
+def test_two_cliques_can_be_linked_with_each_other(spark):
+    crowds = [_near_copies(name, 30, 1) for name in "ab"]
+    texts = [*crowds[0], *crowds[1], f"{crowds[0][0]} {crowds[1][0]}"]
+
+    join = JaccardJoin.of(documents(spark, texts), words=1, threshold=0.25, block_rows=8)
+
+    assert sorted(row["count"] for row in join.rows.groupBy("clique").count().collect()) == [30, 31]
+    assert sorted(join.groups().collect()) == _by_brute_force(texts, 1, 25)[2]
