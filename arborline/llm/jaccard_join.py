@@ -12,7 +12,8 @@ from the set sizes rule out nearly all rows and tiles beforehand, and lose no li
 
 Documents with equal sets are one row. Where sizes show a large group of near copies to be linked throughout (see
 :mod:`arborline.llm.cliques`), its links are counted and no tile is opened within it. A looser group becomes many tiles
-of equal size. A tile hands on a link count and a spanning forest, so no group is ever listed pair by pair.
+of equal size. A tile hands on a link count and a spanning forest, so no group is ever listed pair by pair. Where only
+the groups are wanted, as in deduplication, tiles between rows that are already connected are left out as well.
 
 Texts of any length are shingled whole, and a pair exactly on the threshold is linked. An empty table has no groups,
 and further columns are ignored or carried through.
@@ -23,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,9 @@ BLOCK_ROWS = 256
 BLOCK_ENTRIES = 250_000
 # The share of all columns, beyond 1 - t, in which each row's unshared shingles are counted first.
 SCREEN_MARGIN = 0.15
+# How many others a row of a crowd should meet at first, and in how many blocks at most. Both affect only the speed.
+CROWD_PARTNERS = 128
+MOST_DEALS = 6
 
 SHINGLE_GROUPS_SQL = r"""
 WITH RECURSIVE texts AS (
@@ -84,8 +89,9 @@ class JaccardJoin:
     others: DataFrame
     # Per set_digest, the number of copies and the smallest doc_id among them as row_id.
     classes: DataFrame
-    # The classes that may have links, with the shingles that they share with any other, and their clique or null.
-    rows: DataFrame
+    # The classes that may have links, with the shingles that they share with any other. The last n_common of those
+    # are in more than a block of rows.
+    shared: DataFrame
     block_rows: int
 
     @classmethod
@@ -103,10 +109,12 @@ class JaccardJoin:
         classes = stored(aggregate(sets, ["set_digest"], "min(doc_id) AS row_id", "count(*) AS copies"))
         firsts = broadcast_if_small(classes.select("row_id", "copies"), classes.count())
         rows = sets.selectExpr("doc_id AS row_id", "n_shingles", "shingles").join(firsts, "row_id")
-        shared = _shared_rows(rows, exact)
-        cliques = stored(find_cliques(shared, exact, block_rows))
-        placed = stored(shared.join(broadcast_if_small(cliques, cliques.count()), "row_id", "left"))
-        return cls(exact, unlinked, sets.drop("shingles"), classes, placed, block_rows)
+        return cls(exact, unlinked, sets.drop("shingles"), classes, _shared_rows(rows, exact, block_rows), block_rows)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of the matrix, each with its ``clique`` or null."""
+        return self._placed(stored(find_cliques(self.shared, self.threshold, self.block_rows)))
 
     def tiles(self, within_cliques: bool = False) -> DataFrame:
         """The work left to the matrix product: each tile's rows, with its ``left_block`` and ``right_block``."""
@@ -127,12 +135,29 @@ class JaccardJoin:
 
     def groups(self) -> DataFrame:
         """Per document ``n_shingles``, ``component_id`` (the smallest id reached by links) and ``n_links``."""
-        multiplied = self._per_tile(self.tiles(), _tile_forest, "row_id bigint, root bigint, n_links bigint")
-        forests = stored(multiplied.unionByName(clique_forest(self.rows)))
-        edges = forests.selectExpr("row_id AS src", "root AS dst", "root AS place")
-        components = stored(connected_components(edges).withColumnRenamed("node", "row_id"))
-        smallest = stored(aggregate(components, ["component"], "min(row_id) AS component_id", "count(*) AS n_rows"))
-        named = salted_lookup(components, smallest, "component", "n_rows", "row_id").select("row_id", "component_id")
+        return self._groups_of(stored(self._forests(self.tiles()).unionByName(clique_forest(self.rows))))
+
+    def components(self) -> DataFrame:
+        """The rows of :meth:`groups` without ``n_links``, for far less work on a large group of loose copies.
+
+        A first pass compares each row of a crowd with a few blocks of it, which connects nearly all near copies.
+        Further links within a large component cannot change it, so the second pass treats it like a clique. That pass
+        computes every other tile that the bounds leave open: the result does not depend on what the first one found.
+        """
+        known = stored(_components(stored(self._forests(_crowd_tiles(self.shared, self.block_rows)))))
+        large = known.where(f"n_rows > {self.block_rows}").selectExpr("row_id", "component_id AS clique")
+        rest = self._forests(_tiles(_blocks(self._placed(large), self.block_rows), self.threshold))
+        forests = rest.unionByName(known.selectExpr("row_id", "component_id AS root", "0L AS n_links"))
+        return self._groups_of(stored(forests)).drop("n_links")
+
+    def _placed(self, cliques: DataFrame) -> DataFrame:
+        return stored(self.shared.drop("n_common").join(broadcast_if_small(cliques, cliques.count()), "row_id", "left"))
+
+    def _forests(self, tiles: DataFrame) -> DataFrame:
+        return self._per_tile(tiles, _tile_forest, "row_id bigint, root bigint, n_links bigint")
+
+    def _groups_of(self, forests: DataFrame) -> DataFrame:
+        named = _components(forests).drop("n_rows")
         degrees = aggregate(forests, ["row_id"], "sum(n_links) AS n_links")
         return (
             self._per_document(stored(self.classes.join(named, "row_id", "left").join(degrees, "row_id", "left")))
@@ -175,7 +200,7 @@ def _too_unique(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     return unshared.where(f"n_unshared > {_spare('n_shingles', threshold)}").drop("n_unshared")
 
 
-def _shared_rows(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _shared_rows(rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
     """The rows that share enough shingles with others, reduced to those shingles and with the rarest first."""
     entries = rows.selectExpr("row_id", "n_shingles", "copies", "explode(shingles) AS shingle")
     columns = stored(aggregate(entries, ["shingle"], "count(*) AS n_rows").where("n_rows > 1"))
@@ -183,17 +208,36 @@ def _shared_rows(rows: DataFrame, threshold: Fraction) -> DataFrame:
         salted_lookup(entries, columns, "shingle", "n_rows", "row_id"),
         ["row_id", "n_shingles", "copies"],
         "sort_array(collect_list(struct(n_rows, shingle))).shingle AS shingles",
+        f"CAST(count_if(n_rows > {block_rows}) AS int) AS n_common",
     )
     return stored(shared.where(f"n_shingles - size(shingles) <= {_spare('n_shingles', threshold)}"))
 
 
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """Add each row's ``block``, by clique or else by lowest shingle, so that near copies fill few blocks."""
-    anchored = rows.selectExpr("*", "IF(clique IS NULL, array_min(shingles), xxhash64(clique)) AS anchor")
+    return _dealt(rows, "IF(clique IS NULL, array_min(shingles), xxhash64(clique))", block_rows)
+
+
+def _crowd_tiles(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles of one block each, in which a row of mostly common shingles meets others under the lowest of them.
+
+    A row is dealt twice, or more often where blocks hold few rows, as those of long texts do. The deals are
+    independent, so rows tie the blocks of one shingle to those of the next.
+    """
+    per_block = f"least({block_rows}, {BLOCK_ENTRIES} / size(shingles))"
+    n_deals = f"CAST(least({MOST_DEALS}, greatest(2, ceil({CROWD_PARTNERS} / {per_block}))) AS int)"
+    lowest = f"explode(slice(sort_array(slice(shingles, -n_common, n_common)), 1, {n_deals}))"
+    blocks = _dealt(rows.where("2 * n_common > n_shingles"), lowest, block_rows)
+    return blocks.selectExpr("*", "block AS left_block", "block AS right_block")
+
+
+def _dealt(rows: DataFrame, anchor: str, block_rows: int) -> DataFrame:
+    """Deal the rows of each ``anchor`` out to as many blocks as keep them within the bounds on rows and entries."""
+    anchored = rows.selectExpr("*", f"{anchor} AS anchor")
     n_blocks = f"ceil(greatest(count(*) / {block_rows}, sum(size(shingles)) / {BLOCK_ENTRIES})) AS n_blocks"
     crowded = stored(aggregate(anchored, ["anchor"], n_blocks).where("n_blocks > 1"))
     return anchored.join(broadcast_if_small(crowded, crowded.count()), "anchor", "left").selectExpr(
-        *rows.columns, "xxhash64(anchor, pmod(xxhash64(row_id), coalesce(n_blocks, 1))) AS block"
+        *rows.columns, "xxhash64(anchor, pmod(xxhash64(row_id, anchor), coalesce(n_blocks, 1))) AS block"
     )
 
 
@@ -257,9 +301,18 @@ def _tile_forest(tile: pa.RecordBatch, threshold: Fraction) -> pa.Table:
     return pa.table({"row_id": ids, "root": roots, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
 
+def _components(forests: DataFrame) -> DataFrame:
+    """Per ``row_id`` of the stored ``forests``, the smallest that it reaches as ``component_id``, and ``n_rows``."""
+    edges = forests.selectExpr("row_id AS src", "root AS dst", "root AS place")
+    members = stored(connected_components(edges).withColumnRenamed("node", "row_id"))
+    smallest = stored(aggregate(members, ["component"], "min(row_id) AS component_id", "count(*) AS n_rows"))
+    return salted_lookup(members, smallest, "component", "n_rows", "row_id").drop("component")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that have the smallest id in their group of linked documents."""
-    return without_ids(one_per_id(docs), JaccardJoin.of(docs, words, threshold).groups().where("doc_id > component_id"))
+    components = JaccardJoin.of(docs, words, threshold).components()
+    return without_ids(one_per_id(docs), components.where("doc_id > component_id"))
 
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arborline.llm import block_product, joins
+from arborline.llm import block_product, jaccard_join, joins
 from arborline.llm.jaccard_join import SHINGLE_GROUPS_SQL, JaccardJoin, shingle_groups
 from tests.brute_force import connect
 from tests.comparing import assert_same_rows
@@ -69,6 +69,7 @@ def test_no_link_is_lost_between_small_blocks(spark, width, percent):
     join = JaccardJoin.of(documents(spark, texts), width, percent / 100, block_rows=7)
 
     assert sorted(join.groups().collect()) == groups
+    assert sorted(join.components().collect()) == [group[:3] for group in groups]
     firsts = {(a, b, len(sets[a] & sets[b])) for a, b in links if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)}
     assert sorted(row[:3] for row in join.pairs().collect()) == sorted(firsts)
     members = dict(join.members().collect())
@@ -112,3 +113,33 @@ def test_two_cliques_can_be_linked_with_each_other(spark):
 
     assert sorted(row["count"] for row in join.rows.groupBy("clique").count().collect()) == [30, 31]
     assert sorted(join.groups().collect()) == _by_brute_force(texts, 1, 25)[2]
+
+
+def test_a_connected_crowd_of_loose_copies_is_not_compared_throughout(spark, monkeypatch):
+    texts = _near_copies("a", 1000, 6)
+    join = JaccardJoin.of(documents(spark, texts), words=1, threshold=0.8, block_rows=25)
+    assert join.tiles().count() > 20 * len(texts)
+    open_tiles, second_pass = jaccard_join._tiles, []
+
+    def recorded(rows, threshold):
+        second_pass.append(open_tiles(rows, threshold))
+        return second_pass[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recorded)
+
+    assert sorted(join.components().collect()) == [group[:3] for group in _by_brute_force(texts, 1, 80)[2]]
+    assert second_pass[0].count() < 4 * len(texts)
+
+
+def test_a_single_link_to_one_member_of_a_large_component_is_found(spark):
+    crowds = [_near_copies(name, 80, 6) for name in "ab"]
+    # Each step puts in the next ten words of the other text, which leaves it right on the threshold.
+    start, goal = crowds[0][17].split(), crowds[1][43].split()
+    bridge = [" ".join(goal[:n] + start[n:]) for n in range(10, 90, 10)]
+    texts = [*crowds[0], *crowds[1], *bridge, *_near_copies("a", 5, 9), None, ""]
+
+    join = JaccardJoin.of(documents(spark, texts), words=1, threshold=0.8, block_rows=16)
+
+    expected = [group[:3] for group in _by_brute_force(texts, 1, 80)[2]]
+    assert expected[159][2] == 0
+    assert sorted(join.components().collect()) == expected
