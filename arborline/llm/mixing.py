@@ -5,8 +5,9 @@ source with the share w, block k (from 0) is released at slot ⌊k / w⌋ and du
 goes to the released block with the earliest deadline. That meets all deadlines, so after any t slots each source has
 had more than w·t - 1 and fewer than w·t + 1 blocks (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
-With whole-number weights the order repeats after as many slots as they add up to. One such period is worked out and
-broadcast, and every document finds its slot from its rank in its source. Nothing but ids is sorted.
+With whole-number weights the order repeats after as many slots as they add up to. Weights are never rounded: one
+such period, or as much of it as the documents reach, is worked out across tasks by :mod:`arborline.llm.pfair`, and
+every document finds its slot from its rank in its source. Nothing but ids is sorted.
 
 Equal deadlines go to the source that sorts first, null before all others. An empty table gives an empty stream, and
 further columns are ignored or carried through.
@@ -14,7 +15,6 @@ further columns are ignored or carried through.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from arborline.functions.sql import quoted
 from arborline.llm.joins import broadcast_if_small
+from arborline.llm.pfair import ceil_div, turn_table, window
 from arborline.llm.tables import load, one_per_id
 from arborline.operators.keyed import lookup
 from arborline.operators.ordered import Ordered
@@ -32,7 +33,6 @@ from arborline.scratch import stored
 
 BLOCK_DOCS = 4
 MAX_SOURCES = 100_000
-MAX_PERIOD = 500_000
 TEMPERATURE = 2.0
 
 Source = str | None
@@ -64,33 +64,15 @@ def tempered_quotas(
 
 
 def slots_per_period(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """The positive ``weights`` as small whole numbers in the same proportions, sorted by source.
-
-    Proportions that need a period beyond ``MAX_PERIOD`` slots are rounded to whole slots of that period, at least one.
-    """
+    """The positive ``weights`` as the smallest whole numbers in exactly the same proportions, sorted by source."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights cannot be negative")
     named = sorted((source for source in weights if weights[source]), key=lambda source: (source is not None, source))
     exact = [Fraction(str(weights[source])) for source in named]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return {source: max(1, round(share * period)) for source, share in zip(named, shares, strict=True)}
-
-
-def earliest_deadline_first(slots: list[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, the number of the source that gets it and of that source's block."""
-    period = sum(slots)
-    waiting = [(0, source, 0) for source in range(len(slots))]
-    released, order = [], []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // slots[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        order.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-    return order
+    period = math.lcm(*(share.denominator for share in shares))
+    return {source: int(share * period) for source, share in zip(named, shares, strict=True)}
 
 
 def schedule(
@@ -109,53 +91,58 @@ def schedule(
 
     Documents of a source without weight have no slot, and weights of sources without documents are ignored. Null is a
     source like any other. Documents are those of :func:`one_per_id`; their texts play no part.
+
+    The work grows with the period of the weights or with the last slot of any document, whichever is less.
     """
     sizes = source_sizes(docs)
     slots = slots_per_period({source: weights.get(source, 0) for source in sizes})
-    period, sources = sum(slots.values()), list(slots)
-    order = earliest_deadline_first(list(slots.values()))
-    n_blocks = [math.ceil(sizes[source] / block_docs) for source in sources]
-    if n_slots is None:
-        dry = [divmod(count, slots[source]) for source, count in zip(sources, n_blocks, strict=True)]
-        n_slots = min((dry[s][0] * period + at for at, (s, block) in enumerate(order) if block == dry[s][1]), default=0)
-
-    def broadcast(**columns: pa.Array) -> DataFrame:
-        return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
+    period = sum(slots.values())
+    supplies = [(ceil_div(sizes[source], block_docs), weight) for source, weight in slots.items()]
+    all_placed = max((window(count - 1, weight, period)[1] for count, weight in supplies), default=0)
+    one_dry = min((window(count, weight, period)[1] for count, weight in supplies), default=0)
+    # A span short of the period holds every slot that is asked for, so only a whole period is ever repeated.
+    span = min(period, max(all_placed, one_dry if n_slots is None else n_slots))
+    turns = broadcast_if_small(stored(turn_table(docs.sparkSession, list(slots.values()), span)), span)
 
     def numbers(values: Iterable[int]) -> pa.Array:
         return pa.array(values, pa.int64())
 
-    plans = broadcast(
-        source=pa.array(sources, pa.string()),
-        source_no=numbers(range(len(sources))),
-        weight=numbers(slots.values()),
-        n_blocks=numbers(n_blocks),
-    )
-    turns = broadcast(
-        source_no=numbers(source for source, _ in order),
-        turn=numbers(block for _, block in order),
-        slot_in_period=numbers(range(period)),
-    )
+    def plans(**more: pa.Array) -> DataFrame:
+        columns = {
+            "source": pa.array(list(slots), pa.string()),
+            "source_no": numbers(range(len(slots))),
+            "share": pa.array([weight / period for weight in slots.values()], pa.float64()),
+            "n_turns": numbers(ceil_div(span * weight, period) for weight in slots.values()),
+            "n_blocks": numbers(count for count, _ in supplies),
+        }
+        return docs.sparkSession.createDataFrame(pa.table(columns | more))
+
+    def slotted(blocks: DataFrame) -> DataFrame:
+        found = lookup(blocks.selectExpr("*", "block % n_turns AS turn"), turns, ["source_no", "turn"])
+        repeated = {name: F.expr(f"block DIV n_turns * {span} + {name}") for name in ("release", "deadline", "slot")}
+        return found.withColumns(repeated)
+
+    if n_slots is None:
+        n_slots = slotted(plans().selectExpr("*", "n_blocks AS block")).selectExpr("min(slot)").first()[0] or 0
+    last_epoch = numbers(max(ceil_div(n_slots * weight, period) - 1, 0) // count for count, weight in supplies)
     shuffled = Ordered.of(_sourced_ids(docs), ["source"], [f"xxhash64(doc_id, {seed})", "doc_id"])
     ranked = shuffled.scan(totals={"rank": "1"}).rows
-    last_epoch = f"coalesce({n_slots}L * weight DIV ({max(period, 1)} * n_blocks), 0)"
     blocks = (
-        lookup(ranked, plans, ["source"])
-        .selectExpr("*", f"explode(sequence(0L, {last_epoch})) AS epoch")
+        lookup(ranked, F.broadcast(plans(last_epoch=last_epoch)), ["source"])
+        .selectExpr("*", "explode(sequence(0L, coalesce(last_epoch, 0))) AS epoch")
         .selectExpr("*", f"epoch * n_blocks + (rank - 1) DIV {block_docs} AS block")
     )
-    slotted = blocks.selectExpr("*", "block % weight AS turn").join(turns, ["source_no", "turn"], "left")
     return (
-        slotted.selectExpr("*", f"block DIV weight * {period} + slot_in_period AS slot")
+        slotted(blocks)
         .where(f"epoch = 0 OR slot < {n_slots}")
         .selectExpr(
             "doc_id",
             "source",
-            f"coalesce(weight / {max(period, 1)}, 0D) AS target_share",
+            "coalesce(share, 0D) AS target_share",
             "epoch",
             "block",
-            f"block * {period} DIV weight AS release",
-            f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
+            "release",
+            "deadline",
             "slot",
             f"slot * {block_docs} + (rank - 1) % {block_docs} AS position",
             f"coalesce(slot < {n_slots}, false) AS in_mix",
@@ -166,8 +153,7 @@ def schedule(
 def tempered_schedule(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """The :func:`schedule` of a stream in which each source has its :func:`tempered_quotas`."""
     quotas = tempered_quotas(source_sizes(docs), block_docs)
-    # Where a tiny weight was rounded up, its extra slots stay empty rather than repeat documents.
-    return schedule(docs, quotas, sum(quotas.values()), block_docs).where("epoch = 0")
+    return schedule(docs, quotas, sum(quotas.values()), block_docs)
 
 
 def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arborline.llm.mixing import MAX_PERIOD, earliest_deadline_first, schedule, slots_per_period, source_mix
+from arborline.llm.mixing import schedule, slots_per_period, source_mix, tempered_quotas, tempered_schedule
+from arborline.llm.pfair import earliest_deadline_first, served_after, spare_slots
 from tests.builders import rows_frame
 from tests.comparing import assert_same_rows, grouped, rows_of, table_rows
 from tests.llm.corpus import with_clashing_columns
@@ -19,9 +21,19 @@ def test_no_source_is_ever_a_whole_block_off_its_share(weights):
         assert all(abs(count * period - weight * now) < period for count, weight in zip(served, weights, strict=True))
 
 
+@given(st.lists(st.integers(1, 5) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 70))
+def test_ranges_of_any_width_give_the_order_of_one_pass(weights, width):
+    served, order, period = [0] * len(weights), [], sum(weights)
+    for start in range(0, period, width):
+        slots = range(start, min(start + width, period))
+        order.extend(earliest_deadline_first(weights, slots, served))
+        served = served_after(weights, slots, served, spare_slots(weights, slots))
+    assert order == list(earliest_deadline_first(weights))
+
+
 def test_weights_become_a_short_period():
     assert slots_per_period({"b": 0.3, None: 0.1, "a": 0.2, "unused": 0}) == {None: 1, "a": 2, "b": 3}
-    assert slots_per_period({"a": 1, "b": 1e-9}) == {"a": MAX_PERIOD, "b": 1}
+    assert slots_per_period({"a": 1, "b": 1e-9}) == {"a": 10**9, "b": 1}
     with pytest.raises(ValueError):
         slots_per_period({"a": -1})
 
@@ -62,3 +74,34 @@ def test_a_small_source_starts_over_only_when_the_stream_is_asked_to_go_on(spark
     assert Counter(row["source"] for row in long if row["in_mix"]) == {"web": 100, "books": 5 * 11, None: 40}
     assert [(row["slot"], row["in_mix"]) for row in long if row["source"] == "unwanted"] == [(None, False)]
     assert_same_rows(schedule(docs.repartition(5), weights, 100, block_docs=2), long)
+
+
+def test_every_source_gets_exactly_its_quota_in_a_long_period(spark):
+    sizes = {"a": 300_007, "b": 290_011, "c": 60_013, "d": 7, "e": 4, "f": 2, "g": 1}
+    cases = " ".join(f"WHEN id < {end} THEN '{name}'" for name, end in zip(sizes, np.cumsum([*sizes.values()])))
+    docs = spark.range(sum(sizes.values())).selectExpr("id AS doc_id", f"CASE {cases} END AS source")
+    quotas = tempered_quotas(sizes, block_docs=1)
+    period = sum(quotas.values())
+
+    mix = tempered_schedule(docs, block_docs=1).where("in_mix").toArrow().sort_by("slot")
+
+    sources, slots = mix["source"].to_numpy(), mix["slot"].to_numpy()
+    assert Counter(sources) == quotas
+    assert np.array_equal(slots, np.arange(period))
+    assert len(mix["doc_id"].unique()) == sum(slots_per_period(quotas).values()) == period > 500_000
+    assert np.all((mix["release"].to_numpy() <= slots) & (slots < mix["deadline"].to_numpy()))
+    for name, quota in quotas.items():
+        assert np.abs(np.cumsum(sources == name) * period - quota * (slots + 1)).max() < period
+
+
+def test_weights_with_many_digits_need_only_the_start_of_their_period(spark):
+    weights = {"a": 1000 / 3, "b": 2000 / 7, "c": 0.1 + 0.2, "d": 400}
+    docs = rows_frame(spark, list(enumerate("a" * 90 + "b" * 50 + "c" + "d" * 70)), "doc_id bigint, source string")
+
+    rows = rows_of(schedule(docs, weights, block_docs=1))
+
+    assert sum(slots_per_period(weights).values()) > 2**63
+    assert_fair(rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert sorted(row["doc_id"] for row in rows) == list(range(211))
+    assert all(row["in_mix"] for row in rows if row["source"] == "b")
