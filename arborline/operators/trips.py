@@ -2,50 +2,101 @@
 
 No street is shorter than the straight line between its ends, so a way of length r never leaves the square of radius r
 around its start. Trips are grouped by a grid of that width, and each cell's task searches the streets of the nine
-cells around it. Trips that need a longer way try again on a coarser grid, so a task's share of the network depends on
-the length of its trips and not on the size of the map.
+cells around it. Trips that need a longer way try again on a coarser grid.
+
+Where those nine cells hold more streets than one task should, their trips are searched over *tiles* of bounded size
+instead. Each pass searches within tiles and hands every trip's improvements at shared junctions on to the neighbouring
+tiles. Both searches are exact, and neither gives a task more streets on a larger map or for a longer trip.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from arborline.functions.geometry import z_order
 from arborline.functions.sql import literal
 from arborline.operators.components import connected_components
 from arborline.operators.grid import ENDS
-from arborline.operators.keyed import aggregate, having_keys, lookup, union_all
-from arborline.scratch import checkpointed
+from arborline.operators.keyed import aggregate, having_keys, lacking_keys, lookup, union_all
+from arborline.operators.ordered import Ordered
+from arborline.scratch import checkpointed, stored
 
 WIDENING = 4
+STREETS_PER_TASK = 100_000
+OFFERS_PER_TASK = 1_000
 _SEARCHED = pa.schema({**dict.fromkeys([*ENDS, "length"], pa.float64()), "is_settled": pa.bool_()})
+_REACHED = pa.schema({**dict.fromkeys([*ENDS, "x", "y", "driven"], pa.float64()), "tile": pa.int64()})
+_AT_GOAL = "x = x2 AND y = y2"
 
+Junction = tuple[float, float]
+Network = dict[Junction, list[tuple[Junction, float]]]
 
-def _search_cell(trips: pa.Table, streets: pa.Table, reach: float) -> pa.Table:
-    """Each trip's length if it is within ``reach``, by A* search; otherwise a length that it is known to exceed."""
+
+def _network(streets: pa.Table) -> Network:
     adjacent = defaultdict(list)
     for x1, y1, x2, y2, length in zip(*streets.select([*ENDS, "length"]).to_pydict().values()):
         adjacent[x1, y1].append(((x2, y2), length))
         adjacent[x2, y2].append(((x1, y1), length))
+    return adjacent
+
+
+def _explore(
+    adjacent: Network, starts: Iterable[tuple[Junction, float]], goal: Junction, reach: float
+) -> Iterator[tuple[float, float, Junction]]:
+    """A* search: each junction, after the least length of a trip through it and the length driven to it.
+
+    The last one is the goal, or the first that is out of ``reach``.
+    """
+    frontier, passed = sorted((driven + math.dist(start, goal), driven, start) for start, driven in starts), set()
+    least = 0.0
+    while frontier and goal not in passed and least <= reach:
+        least, driven, junction = heapq.heappop(frontier)
+        if junction not in passed:
+            passed.add(junction)
+            yield least, driven, junction
+            for other, length in adjacent[junction]:
+                if other not in passed:
+                    heapq.heappush(frontier, (driven + length + math.dist(other, goal), driven + length, other))
+
 
-    searched = []
+def _search_cell(trips: pa.Table, streets: pa.Table, reach: float) -> pa.Table:
+    """Each trip's length if it is within ``reach``; otherwise the length at which its search ended."""
+    adjacent, searched = _network(streets), []
     for trip in trips.select(ENDS).to_pylist():
         start, goal = (trip["x1"], trip["y1"]), (trip["x2"], trip["y2"])
-        frontier, passed, least = [(math.dist(start, goal), 0.0, start)], set(), 0.0
-        while frontier and goal not in passed and least <= reach:
-            least, driven, junction = heapq.heappop(frontier)
-            if junction not in passed:
-                passed.add(junction)
-                for other, length in adjacent[junction]:
-                    heapq.heappush(frontier, (driven + length + math.dist(other, goal), driven + length, other))
-        searched.append({**trip, "length": least, "is_settled": goal in passed and least <= reach})
+        *_, (least, _, last) = _explore(adjacent, [(start, 0.0)], goal, reach)
+        searched.append({**trip, "length": least, "is_settled": last == goal and least <= reach})
     return pa.Table.from_pylist(searched, _SEARCHED)
 
 
-def _search(trips: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
+def _search_tile(offers: pa.Table, streets: pa.Table) -> pa.Table:
+    """Carry each trip on from its offered junctions to the tile's shared junctions and to its goal, within reach."""
+    adjacent, shared, starts = _network(streets), set(), defaultdict(list)
+    for end in "12":
+        at_border = streets.filter(streets[f"is_shared{end}"]).select([f"x{end}", f"y{end}"])
+        shared.update(zip(*at_border.to_pydict().values()))
+    for *trip, x, y, driven in zip(*offers.select([*ENDS, "reach", "tile", "x", "y", "driven"]).to_pydict().values()):
+        starts[tuple(trip)].append(((x, y), driven))
+
+    reached = []
+    for (x1, y1, x2, y2, reach, tile), offered in starts.items():
+        found = [
+            dict(zip(_REACHED.names, (x1, y1, x2, y2, *junction, driven, tile), strict=True))
+            for least, driven, junction in _explore(adjacent, offered, (x2, y2), reach)
+            if least <= reach and (junction in shared or junction == (x2, y2))
+        ]
+        reached.append(pa.RecordBatch.from_pylist(found, _REACHED))
+    return pa.Table.from_batches(reached, _REACHED)
+
+
+def _search(trips: DataFrame, streets: DataFrame, reach: float, streets_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The trips as searched cell by cell, and apart from them those with too many streets around their cell."""
     home = {axis: f"rint({axis}1 / {literal(reach)})" for axis in "xy"}
     asking = trips.selectExpr(*ENDS, *(f"{home[axis]} + 0 AS cell_{axis}" for axis in "xy"))
     around = streets
@@ -53,16 +104,76 @@ def _search(trips: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
         neighbours = f"transform(array(-1, 0, 1), step -> {home[axis]} + step)"
         around = around.selectExpr("*", f"explode({neighbours}) AS cell_{axis}")
     cell = ["cell_x", "cell_y"]
-    by_cell = asking.groupBy(*cell).cogroup(having_keys(around, asking, cell).groupBy(*cell))
+    sizes = checkpointed(having_keys(aggregate(around, cell, "count(*) AS n_streets"), asking, cell))
+    small, crowded = (sizes.where(f"n_streets {compared} {streets_per_task}") for compared in ("<=", ">"))
+    staying = lacking_keys(asking, crowded, cell)
+    by_cell = staying.groupBy(*cell).cogroup(having_keys(around, small, cell).groupBy(*cell))
     schema = "x1 double, y1 double, x2 double, y2 double, length double, is_settled boolean"
-    return checkpointed(by_cell.applyInArrow(lambda some, near: _search_cell(some, near, reach), schema))
+    searched = checkpointed(by_cell.applyInArrow(lambda some, near: _search_cell(some, near, reach), schema))
+    return searched, having_keys(asking, crowded, cell).selectExpr(*ENDS, f"{literal(reach)} AS reach")
+
+
+def _tiles(streets: DataFrame, streets_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The streets with their ``tile`` and whether another tile shares each end, and the ``tiles`` of each junction."""
+    along_curve = Ordered.of(streets.selectExpr("*", f"{z_order('x1', 'y1')} AS place"), [], ["place", *ENDS])
+    numbered = along_curve.scan(totals={"position": "1"}).rows
+    tiled = checkpointed(numbered.selectExpr(*ENDS, "length", f"(position - 1) DIV {streets_per_task} AS tile"))
+    ends = tiled.selectExpr("tile", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    homes = checkpointed(aggregate(ends, ["x", "y"], "collect_set(tile) AS tiles"))
+    for end in "12":
+        sharing = homes.selectExpr(f"x AS x{end}", f"y AS y{end}", f"size(tiles) > 1 AS is_shared{end}")
+        tiled = lookup(tiled, sharing, [f"x{end}", f"y{end}"])
+    return checkpointed(tiled), homes
+
+
+def _pass_over_tiles(offers: DataFrame, tiled: DataFrame) -> DataFrame:
+    """What the ``offers`` reach within their tiles. A busy tile's trips are dealt to several tasks."""
+    loads = aggregate(offers, ["tile"], f"count(*) DIV {OFFERS_PER_TASK} + 1 AS n_parts")
+    dealt = lookup(offers, loads, ["tile"]).selectExpr("*", f"pmod(xxhash64({', '.join(ENDS)}), n_parts) AS part")
+    copies = lookup(tiled, loads, ["tile"], "inner").selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS copy")
+    copies = copies.withColumnRenamed("tile", "street_tile").drop("n_parts")
+    by_tile = dealt.groupBy("tile", "part").cogroup(copies.groupBy("street_tile", "copy"))
+    return by_tile.applyInArrow(_search_tile, from_arrow_schema(_REACHED))
+
+
+def _within_reach(trips: DataFrame, tiled: DataFrame, homes: DataFrame) -> DataFrame:
+    """The ``length`` of those ``trips`` that are no longer than their ``reach``, searched over tiles."""
+    start = ["x1 AS x", "y1 AS y", "0D AS driven", "true AS is_new", "-1L AS tile"]
+    best = trips.selectExpr(*ENDS, *start)
+    while True:
+        arrived = best.where(_AT_GOAL).selectExpr(*ENDS, "driven AS length")
+        moved = lookup(lookup(lookup(best.where("is_new"), trips, ENDS), arrived, ENDS), homes, ["x", "y"])
+        onwards = ["least(reach, length) AS reach", "explode(array_remove(tiles, tile)) AS tile"]
+        offers = stored(moved.selectExpr(*ENDS, "x", "y", "driven", *onwards))
+        if offers.isEmpty():
+            return arrived
+        reached = _pass_over_tiles(offers, tiled).withColumn("is_new", F.lit(True))
+        both = union_all([best.withColumn("is_new", F.lit(False)), reached])
+        # A tie goes to what was known, so only a strictly shorter way is handed on.
+        shortest = aggregate(both, [*ENDS, "x", "y"], "min(struct(driven, is_new, tile)) AS way")
+        best = stored(shortest.select(*ENDS, "x", "y", "way.*"))
+
+
+def _lengths_over_tiles(trips: DataFrame, streets: DataFrame, streets_per_task: int) -> Iterator[DataFrame]:
+    """The ``length`` of ``trips`` that all have a way, in parts. Each one's ``reach`` widens until it is found."""
+    pending = stored(trips.selectExpr(*ENDS, "greatest(reach, 2 * hypot(x2 - x1, y2 - y1)) AS reach"))
+    if pending.isEmpty():
+        return
+    tiled, homes = _tiles(streets, streets_per_task)
+    while not pending.isEmpty():
+        arrived = _within_reach(pending, tiled, homes)
+        yield arrived
+        pending = stored(lacking_keys(pending, arrived, ENDS).selectExpr(*ENDS, f"{WIDENING} * reach AS reach"))
 
 
-def trip_lengths(trips: DataFrame, streets: DataFrame, usual_length: float) -> DataFrame:
+def trip_lengths(
+    trips: DataFrame, streets: DataFrame, usual_length: float, streets_per_task: int = STREETS_PER_TASK
+) -> DataFrame:
     """The ``length`` of each distinct trip for which there is a way.
 
     Trips and two-way ``streets`` lead from ``x1``, ``y1`` to ``x2``, ``y2``, and streets have a ``length``. Both are
-    read several times. ``usual_length``, which most trips should not exceed, affects speed only.
+    read several times. ``usual_length``, which most trips should not exceed, affects speed only. No search holds more
+    than ``streets_per_task`` streets at a time.
     """
     passable = checkpointed(aggregate(streets.where("length < 1e300"), ENDS, "min(length) AS length"))
     nodes = [f"concat(x{end} + 0, ' ', y{end} + 0) AS {name}" for end, name in ((1, "src"), (2, "dst"))]
@@ -71,11 +182,13 @@ def trip_lengths(trips: DataFrame, streets: DataFrame, usual_length: float) -> D
     for end in ("src", "dst"):
         pending = lookup(pending, networks.toDF(end, f"{end}_network"), [end], "inner")
     pending, reach, settled = checkpointed(pending.where("src_network = dst_network").select(*ENDS)), usual_length, []
+    set_aside = []
     while True:
-        searched = _search(pending, passable, reach)
+        searched, crowded = _search(pending, passable, reach, streets_per_task)
+        set_aside.append(crowded)
         settled.append(searched.where("is_settled").drop("is_settled"))
         pending = searched.where("NOT is_settled")
         shortest = pending.selectExpr("min(length)").first()[0]
         if shortest is None:
-            return union_all(settled)
+            return union_all([*settled, *_lengths_over_tiles(union_all(set_aside), passable, streets_per_task)])
         reach = WIDENING * max(reach, shortest / 2)

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from arborline.operators.clipping import lengths_inside
 from arborline.operators.components import connected_components
@@ -266,6 +267,31 @@ def test_trips_are_as_short_as_in_the_whole_network_however_narrow_the_first_sea
     assert 10 < len(expected) < len(trips)
 
 
+def test_long_trips_and_detours_are_exact_though_no_task_holds_the_network(table, monkeypatch):
+    def bounded(groups, search, schema):
+        def checked(some, near):
+            assert near.num_rows <= 60
+            return search(some, near)
+
+        return apply(groups, checked, schema)
+
+    apply = PandasCogroupedOps.applyInArrow
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", bounded)
+    draw = random.Random(13)
+    blocks = [((x, y), (x + dx, y + 1 - dx)) for x in range(9) for y in range(9) for dx in (0, 1)]
+    # A river runs between x = 3 and x = 4, with one bridge at y = 8.
+    streets = [(a, b, 1 + draw.random()) for a, b in blocks if (a[0], b[0]) != (3, 4) or a[1] == 8]
+    trips = [((0, 0), (0, 1)), ((0, 0), (8, 8)), ((8, 0), (0, 8)), ((3, 3), (4, 3)), ((4, 4), (4, 4))]
+    ends = "x1 double, y1 double, x2 double, y2 double"
+    network = table([(*a, *b, length) for a, b, length in streets], f"{ends}, length double")
+
+    found = trip_lengths(table([(*a, *b) for a, b in trips], ends), network, 3.0, streets_per_task=60).collect()
+
+    expected = {(*a, *b): brute_force.relax(streets, [a])[b] for a, b in trips}
+    assert {row[:4]: row.length for row in found} == pytest.approx(expected)
+    assert len(found) == len(trips)
+
+
 def test_lengths_inside_with_edges_through_vertices_and_along_slanted_boundaries(table):
     draw = random.Random(12)
     rings = [
