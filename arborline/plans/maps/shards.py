@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arborline.functions.geohash import PRECISION, code_prefix, code_text, geohash_code
 from arborline.functions.json_text import json_object
-from arborline.operators.keyed import aggregate
+from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.prefix_join import PrefixIndex, with_prefixes
 from arborline.plans.inventory.trees import current_trees
 from arborline.plans.release.records import load_catalogue
@@ -12,7 +12,7 @@ from arborline.plans.release.site import index_entry
 from arborline.schemas import INVENTORY
 from arborline.scratch import checkpointed, scratch_folder, stored
 from arborline.session import concurrently
-from arborline.sinks.json_arrays import write_json_arrays, write_one_json_array
+from arborline.sinks.json_arrays import write_json_arrays, write_one_json_array, write_path_list
 from arborline.sinks.versions import STAGING, new_version
 from arborline.sources.tables import load
 from arborline.storage import Location, PathLike
@@ -20,6 +20,7 @@ from arborline.storage import Location, PathLike
 TREES_PER_SHARD = 500
 UNLOCATED = "unlocated"
 SHARD_LIST = "shards.json"
+PART_LIST = "shard_parts.json"
 
 
 def with_shards(trees: DataFrame, max_trees: int = TREES_PER_SHARD) -> DataFrame:
@@ -35,8 +36,14 @@ def with_shards(trees: DataFrame, max_trees: int = TREES_PER_SHARD) -> DataFrame
     return matched.selectExpr(*trees.columns, f"coalesce({shard}, '{UNLOCATED}') AS shard")
 
 
-def write_shards(records: DataFrame, output: PathLike, max_trees: int = TREES_PER_SHARD) -> DataFrame:
-    """Write 'shards/<shard>.json' for each shard, and their list, as one new version; return that list."""
+def write_shards(
+    records: DataFrame, output: PathLike, max_trees: int = TREES_PER_SHARD, oversized_in_parts: bool = False
+) -> DataFrame:
+    """Write 'shards/<shard>.json' for each shard, and their list, as one new version; return that list.
+
+    One task streams each file. With ``oversized_in_parts``, a shard of more than ``max_trees`` is instead written in
+    parallel, as arrays of about that size under 'shards/<shard>/', which are listed in 'shard_parts.json'.
+    """
     staging = Location.of(output) / STAGING
     trees = checkpointed(records.selectExpr("tree_id", f"{geohash_code()} AS code", index_entry(records)))
     sharded = with_shards(trees, max_trees)
@@ -45,14 +52,21 @@ def write_shards(records: DataFrame, output: PathLike, max_trees: int = TREES_PE
             sharded, ["shard"], "count(*) AS n_trees", "min(tree_id) AS min_tree_id", "max(tree_id) AS max_tree_id"
         )
     )
-    entries = sharded.selectExpr("concat('shards/', shard, '.json') AS path", "entry")
+    name = "shard"
+    if oversized_in_parts:
+        oversized = shards.selectExpr("shard", f"ceil(n_trees / {max_trees}) AS n_parts").where("n_parts > 1")
+        sharded = lookup(sharded, stored(oversized), ["shard"])
+        name = "concat_ws('/', shard, CAST(pmod(xxhash64(entry), n_parts) AS string))"
+    entries = sharded.selectExpr(f"concat('shards/', {name}, '.json') AS path", "entry")
     listing = shards.selectExpr(f"{json_object(shards.schema)} AS entry")
     with new_version(output) as version:
-        concurrently(
+        files, _ = concurrently(
             records.sparkSession,
             lambda: write_json_arrays(entries, version, staging, one_per_task=False),
             lambda: write_one_json_array(listing, version, SHARD_LIST, staging),
         )
+        if oversized_in_parts:
+            write_path_list(files.where("path LIKE 'shards/%/%'"), version, PART_LIST, staging)
     return shards
 
 

@@ -1,6 +1,7 @@
 """Resuming and repeating a release, and the files that the map jobs write."""
 
 import dataclasses
+import gzip
 import json
 from datetime import UTC, datetime
 
@@ -14,7 +15,7 @@ from arborline.plans.media.pages import MediaSettings
 from arborline.plans.release.job import run_release
 from arborline.plans.release.links import follow_links
 from arborline.plans.release.merge import StoredRelease
-from arborline.plans.release.publish import publish_finished
+from arborline.plans.release.publish import publish, publish_finished
 from arborline.plans.release.records import load_catalogue
 from arborline.plans.release.site import MAP_FIELDS
 from arborline.schemas import HERITAGE, INVENTORY, MEDIA_IMAGES, MEDIA_PAGES, SPECIES, UPDATES
@@ -139,6 +140,34 @@ def test_each_shard_is_one_array_and_a_rerun_drops_outdated_ones(spark, inputs,
     assert all(entry.keys() == MAP_FIELDS.keys() for entries in files.values() for entry in entries)
 
 
+def test_oversized_shards_can_be_written_by_many_tasks(spark, inputs, awkward_dir, tmp_path):
+    records = load_catalogue(spark, awkward_dir).records(inputs[0]).repartition(4)
+
+    shards = rows_of(write_shards(records, tmp_path, max_trees=20, oversized_in_parts=True))
+
+    files = {name: json.loads(content) for name, content in read_tree(current_version(tmp_path).path).items()}
+    assert_same_rows(files.pop("shards.json"), shards)
+    parts = files.pop("shard_parts.json")
+    assert sum(name.startswith("shards/unlocated/") for name in parts) > 1
+    for shard in shards:
+        stem = f"shards/{shard['shard']}"
+        names = [name for name in parts if name.startswith(f"{stem}/")] if shard["n_trees"] > 20 else [f"{stem}.json"]
+        assert sum(len(files.pop(name)) for name in names) == shard["n_trees"]
+    assert not files
+
+
+def test_the_published_index_is_written_by_many_tasks_by_default(spark, inputs, awkward_dir, tmp_path):
+    records = load_catalogue(spark, awkward_dir).records(inputs[0]).repartition(4)
+
+    publish(records, [spark.sql("SELECT 'data/trees/1.json' AS path, binary('{}') AS content")], tmp_path)
+
+    served = read_tree(tmp_path / "files")
+    names = json.loads(gzip.decompress(served["data/map_parts.json"]))
+    ids = [entry["tree_id"] for name in names for entry in json.loads(gzip.decompress(served[name]))]
+    assert len(names) == 4 and "data/map.json" not in served
+    assert sorted(ids, key=str) == sorted((row.tree_id for row in records.select("tree_id").collect()), key=str)
+
+
 def test_each_thumbnail_is_a_file_of_the_reported_size(spark, awkward_dir, tmp_path):
     rows = write_thumbnails(load(spark, awkward_dir, MEDIA_IMAGES), tmp_path).where("status = 'ok'").collect()
 
