@@ -13,6 +13,8 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "labels": ("doc_id", "quality"),
     "benchmark": ("item_id", "text"),
+    "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 # The quarter of the documents from which no model learns, so that it can measure their accuracy.
 HELD_OUT = "(crc32(CAST(doc_id AS string)) % 4 <=> 2)"
