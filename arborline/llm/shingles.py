@@ -17,7 +17,7 @@ from arborline.llm.arrays import as_lists, hashes_of, offsets_of, ranges, scramb
 LOWEST_SHINGLE, HIGHEST_SHINGLE = -(2**63), 2**63 - 1
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles, ascending."""
     words, text_of = split_words(pc.ascii_lower(texts))
     n_words = np.bincount(text_of, minlength=len(texts))
@@ -48,7 +48,7 @@ def shingle_rows(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            sets = _shingle_sets(batch["text"], width)
+            sets = shingle_sets(batch["text"], width)
             blocks = [shingles[: shingles.searchsorted(highest, "right")] for shingles in sets]
             yield pa.record_batch(
                 {
