@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arborline.functions.geometry import squared_length
 from arborline.operators.containment import PolygonIndex
-from arborline.operators.grid import ENDS, SAME_CELL, Grid
+from arborline.operators.grid import ENDS, SAME_CELL, SHIFT_STEP, Grid
 from arborline.operators.keyed import aggregate, union_all
 from arborline.scratch import checkpointed
 
@@ -26,12 +26,27 @@ def _share_at(end: int) -> str:
     return f"try_divide({towards_end}, {squared_length('x2 - x1', 'y2 - y1')})"
 
 
-def _meetings(edges: DataFrame, index: PolygonIndex, shift: int) -> DataFrame:
+def _nearby_boundaries(edges: DataFrame, polygons: Grid) -> DataFrame:
+    """Each edge with the ``_edges`` of every ``polygon`` in the cells that it passes."""
+
+    def meet(listed: DataFrame, grid: Grid) -> DataFrame:
+        located = listed.withColumnsRenamed({"cell_x": "_cell_x", "cell_y": "_cell_y"})
+        return located.join(grid.fine_entries(located), F.expr(SAME_CELL)).select(*ENDS, "polygon", "_edges")
+
+    lines = Grid.of_edges(edges.select(*ENDS), polygons.size)
+    pairs = [meet(lines.entries.where("shift = 0"), polygons)]
+    if lines.coarse_shifts:
+        # A very long edge has no fine cells to refine a polygon into, so it descends into the polygon's cells instead.
+        long = lines.entries.where("shift > 0").select(*ENDS).distinct()
+        for shift in (shift for shift in (0, *polygons.coarse_shifts) if shift % SHIFT_STEP == 0):
+            borders = polygons.entries.where(f"shift = {shift} AND size(_edges) > 0")
+            pairs.append(meet(borders, Grid.of_edges(long, polygons.size * 2**shift)))
+    return union_all(pairs)
+
+
+def _meetings(edges: DataFrame, index: PolygonIndex) -> DataFrame:
     """An edge lies on a ``polygon``'s boundary from the share ``low`` to ``high``, which are equal if it crosses."""
-    borders = index.grid.entries.where(f"shift = {shift} AND size(_edges) > 0")
-    borders = borders.selectExpr("polygon", "_edges", "cell_x AS _cell_x", "cell_y AS _cell_y")
-    near = Grid.of_edges(edges.select(*ENDS), index.grid.size * 2**shift).fine_entries(borders)
-    pairs = near.join(borders, F.expr(SAME_CELL)).selectExpr(*ENDS, "polygon", "explode(_edges) AS e")
+    pairs = _nearby_boundaries(edges, index.grid).selectExpr(*ENDS, "polygon", "explode(_edges) AS e")
     crossing = f"try_divide({_side('e.', '', 1)}, {_side('e.', '', 1)} - {_side('e.', '', 2)})"
     is_along = f"{_side('', 'e.', 1)} = 0 AND {_side('', 'e.', 2)} = 0"
     shares = f"IF({is_along}, array({_share_at(1)}, {_share_at(2)}), array({crossing})) AS shares"
@@ -52,7 +67,7 @@ def lengths_inside(edges: DataFrame, polygons: DataFrame, cell_size: float) -> D
     index = PolygonIndex.build(polygons.select("polygon", "rings"), cell_size)
     # An edge has as many cuts as boundaries cross it.
     cuts = aggregate(
-        union_all([_meetings(edges, index, shift) for shift in (0, *index.grid.coarse_shifts)]),
+        _meetings(edges, index),
         ENDS,
         "array_union(collect_set(greatest(low, 0)), collect_set(least(high, 1))) AS _cuts",
         "collect_set(struct(polygon, low, high)) FILTER (WHERE low < high) AS _along",

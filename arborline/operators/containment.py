@@ -1,34 +1,23 @@
 """Point-in-polygon join by the even-odd rule, with boundaries counted as outside.
 
-A point is inside if a ray going east from it crosses the rings an odd number of times. The index gives
-each grid cell only the edges that reach it and one bit that stands for all the edges further east. So a
-point is tested against a handful of edges however detailed the polygon is, and against none deep inside.
+Polygons are cut into :mod:`quadtree covers <arborline.operators.quadtree>`, and a point is joined with the entries of
+its own cell. It is tested against a handful of edges however detailed the polygon is, and against none deep inside.
 
-Why one bit is enough: an edge wholly east of the cell is crossed if exactly one of its ends is above the
-ray. Along a chain of such edges the inner vertices count twice and cancel. What remains are the ends that
-lie above the cell's row, which give the bit, and the ends shared with the cell's own edges, marked ``beyond``.
+The cover of a huge polygon, such as one with a stray vertex, stops at coarse cells. A join refines it further, but only
+into the cells that hold points, so the polygon costs the occupied cells that its outline passes or encloses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arborline.functions import geometry
-from arborline.operators.grid import SAME_CELL, Grid, cell, shift_for, with_covered_cells
-from arborline.operators.keyed import aggregate
-
-MAX_CELLS_ACROSS = 128
-
-_SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
-_ON_EDGE = f"""_y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
-    AND _x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) AND {_SIDE} = 0"""
-_CROSSED = f"(e.y1 > _y) <> (e.y2 > _y) AND ({_SIDE} > 0) = (e.y2 > e.y1)"
-_FLIPS = f"({_CROSSED}) <> ((e.beyond1 AND e.y1 > _y) <> (e.beyond2 AND e.y2 > _y))"
-_INSIDE = f"aggregate(_edges, _odd, (odd, e) -> IF({_ON_EDGE}, NULL, odd <> ({_FLIPS})))"
+from arborline.operators.grid import SAME_CELL, Grid
+from arborline.operators.quadtree import CELL_COLUMNS, cover, narrowed, strictly_contains
 
 
 @dataclass(frozen=True)
@@ -40,42 +29,19 @@ class PolygonIndex:
 
     @classmethod
     def build(cls, polygons: DataFrame, cell_size: float) -> PolygonIndex:
-        """``polygons`` has closed ``rings``. Its other columns tell the polygons apart and are what a join adds."""
-        attributes = [column for column in polygons.columns if column != "rings"]
-        shift = shift_for("greatest(max_x - min_x, max_y - min_y)", cell_size, MAX_CELLS_ACROSS)
-        edges = (
-            polygons.selectExpr("*", *geometry.bounds_columns("rings"))
-            .selectExpr(*attributes, "rings", f"{shift} AS shift")
-            .selectExpr(*attributes, "shift", f"inline({geometry.edges('rings')})")
-            .selectExpr("*", *(f"least({axis}1, {axis}2) AS min_{axis}" for axis in "xy"))
-            .selectExpr("*", *(f"greatest({axis}1, {axis}2) AS max_{axis}" for axis in "xy"))
-        )
-
-        def on_grid(coordinate: str) -> str:
-            return cell(coordinate, cell_size, "shift")
-
-        beyond = [f"{on_grid(f'y{end}')} = cell_y AND {on_grid(f'x{end}')} > cell_x AS beyond{end}" for end in "12"]
-        row_keys = [*attributes, "shift", "cell_y"]
-        border_cells = aggregate(
-            with_covered_cells(edges, cell_size).repartition(*row_keys),
-            [*row_keys, "cell_x AS border_x"],
-            f"collect_list(struct(x1, y1, x2, y2, {', '.join(beyond)})) AS edges",
-            f"count_if({on_grid('min_x')} = cell_x AND {on_grid('max_y')} > cell_y) AS ends_above",
-        )
-        from_east = f"PARTITION BY {', '.join(row_keys)} ORDER BY border_x DESC"
-        cells = (
-            border_cells.selectExpr(
-                "*",
-                f"(sum(ends_above) OVER ({from_east}) - ends_above) % 2 = 1 AS _odd",
-                f"lag(border_x) OVER ({from_east}) AS next_border_x",
-            )
-            .selectExpr("*", "explode(sequence(border_x, IF(_odd, next_border_x - 1, border_x))) AS cell_x")
-            .selectExpr(*row_keys, "cell_x", "_odd", "IF(cell_x = border_x, edges, array()) AS _edges")
-        )
-        return cls(Grid.store(cells, cell_size), attributes)
+        """``polygons`` has closed ``rings``. Its other columns are what a join adds."""
+        attributes = polygons.drop("rings").columns
+        # A polygon of usual size is listed in fine cells throughout, so that a join needs no look at the points first.
+        leaves = cover(polygons, cell_size).selectExpr("*", "IF(_finest = 0, shift, 0) AS _levels")
+        for axis in "xy":
+            within = f"sequence(shiftleft(cell_{axis}, _levels), shiftleft(cell_{axis}, _levels) | ~shiftleft(-1L, _levels))"
+            leaves = leaves.withColumn(f"cell_{axis}", F.explode(F.expr(within)))
+        entries = leaves.selectExpr(*attributes, "shift - _levels AS shift", *CELL_COLUMNS[1:])
+        return cls(Grid.store(entries, cell_size, partial(narrowed, size=cell_size)), attributes)
 
     def join(self, points: DataFrame, x: str, y: str, how: str = "left") -> DataFrame:
         """Each point once per polygon strictly containing it. ``how`` is 'left', 'inner' or 'left_semi'."""
         located = self.grid.locate(points, x, y)
-        joined = located.join(self.grid.fine_entries(located), F.expr(f"{SAME_CELL} AND {_INSIDE}"), how)
+        is_inside = F.expr(f"{SAME_CELL} AND {strictly_contains('_x', '_y')}")
+        joined = located.join(self.grid.fine_entries(located), is_inside, how)
         return joined.selectExpr(*points.columns, *(() if how == "left_semi" else self.attributes))

@@ -2,25 +2,27 @@
 
 A shape is listed in every cell it may affect. One that would span too many is listed on a coarser grid
 instead, whose cells are ``2 ** shift`` times as wide, and is later handed down only to those fine cells
-that hold a point. A long edge is handed down a level at a time, and at each only to the cells that it passes, so
-one that leads to a stray vertex costs the occupied cells along it rather than all those in its bounding box.
+that hold a point. It is handed down a level at a time, and at each only to the cells that it still affects, so
+an edge that leads to a stray vertex costs the occupied cells along it rather than all those in its bounding box.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from arborline.functions import geometry
 from arborline.functions.sql import literal, literals
-from arborline.operators.keyed import lookup
+from arborline.operators.keyed import lookup, union_all
 from arborline.scratch import checkpointed, stored
 
 SHIFT_STEP = 3
 MAX_SHIFT = 63
 MAX_CELLS_PER_EDGE = 16
-# The levels through which an edge descends. Few cells of the first hold any point.
+# The levels through which an entry descends. Few cells of the first hold any point.
 DESCENT = (9, 6, 3, 0)
 ENDS = ["x1", "y1", "x2", "y2"]
 
@@ -63,8 +65,8 @@ class Grid:
     entries: DataFrame
     size: float
     coarse_shifts: list[int]
-    # For a grid of edges, the distance up to which each matters.
-    reach: float | None = None
+    # Takes entries that have just been given a smaller cell, and returns what is left of them there.
+    narrow: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def of_edges(cls, edges: DataFrame, size: float, reach: float = 0.0) -> Grid:
@@ -76,14 +78,18 @@ class Grid:
         )
         shift = shift_for("greatest(max_x - min_x, max_y - min_y)", size, MAX_CELLS_PER_EDGE)
         covered = with_covered_cells(boxes.selectExpr("*", f"{shift} AS shift"), size)
-        return cls.store(covered.select(*edges.columns, "shift", "cell_x", "cell_y"), size, reach)
+        width = f"{literal(size)} * pow(2, shift)"
+        from_centre = geometry.distance_to_edge(*(f"((cell_{axis} + 0.5D) * {width})" for axis in "xy"))
+        is_near = f"{from_centre} <= {literal(reach)} + 0.75D * {width}"
+        entries = covered.select(*edges.columns, "shift", "cell_x", "cell_y")
+        return cls.store(entries, size, lambda handed_down: handed_down.where(is_near))
 
     @classmethod
-    def store(cls, entries: DataFrame, size: float, reach: float | None = None) -> Grid:
+    def store(cls, entries: DataFrame, size: float, narrow: Callable[[DataFrame], DataFrame]) -> Grid:
         table = stored(entries, "shift")
-        # At most MAX_SHIFT / SHIFT_STEP rows, and usually none.
+        # At most MAX_SHIFT rows, and usually none.
         shifts = table.where("shift > 0").select("shift").distinct().collect()
-        return cls(table, size, [row.shift for row in shifts], reach)
+        return cls(table, size, [row.shift for row in shifts], narrow)
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add the position as ``_x`` and ``_y`` and its cell as ``_cell_x`` and ``_cell_y``."""
@@ -95,34 +101,23 @@ class Grid:
         if not self.coarse_shifts:
             return self.entries.drop("shift")
         occupied = checkpointed(located.select("_cell_x", "_cell_y").distinct())
-        coarsest = max(self.coarse_shifts)
-        levels = [0] if self.reach is None else [level for level in DESCENT if level < coarsest]
-        shifts = [shift for shift in self.coarse_shifts if shift > levels[0]]
-        entries = self.entries.where(f"shift > {levels[0]}")
-        for level in levels:
+        coarsest, handed_down = max(self.coarse_shifts), []
+        for above, level in itertools.pairwise([coarsest, *(level for level in DESCENT if level < coarsest)]):
+            shifts = sorted({above, *(shift for shift in self.coarse_shifts if level < shift < above)})
+            entries = union_all([self.entries.where(f"shift IN ({literals(shifts)})"), *handed_down])
             cells = occupied.selectExpr(*(f"shiftright(_cell_{axis}, {level}) AS _cell_{axis}" for axis in "xy"))
             parents = (
                 cells.distinct()
                 .selectExpr("*", f"explode(array({literals(shifts)})) AS shift")
                 .selectExpr("*", *(f"shiftright(_cell_{axis}, shift - {level}) AS cell_{axis}" for axis in "xy"))
             )
-            handed_down = (
+            moved = (
                 lookup(parents, entries, ["shift", "cell_x", "cell_y"], "inner")
-                .where(self._matters(level))
                 .drop("shift", "cell_x", "cell_y")
                 .withColumnsRenamed({"_cell_x": "cell_x", "_cell_y": "cell_y"})
-                .selectExpr("*", f"{level} AS shift")
             )
-            entries, shifts = self.entries.where(f"shift = {level}").unionByName(handed_down), [level]
-        return entries.drop("shift")
-
-    def _matters(self, level: int) -> str:
-        """Whether an entry may affect the cell ``_cell_x``, ``_cell_y`` of a level."""
-        if self.reach is None:
-            return "true"
-        width = self.size * 2**level
-        centre = (f"((_cell_{axis} + 0.5D) * {literal(width)})" for axis in "xy")
-        return f"{geometry.distance_to_edge(*centre)} <= {literal(self.reach + 0.75 * width)}"
+            handed_down = [self.narrow(moved.selectExpr("*", f"{level} AS shift"))]
+        return union_all([self.entries.where("shift = 0"), *handed_down]).drop("shift")
 
 
 SAME_CELL = "_cell_x = cell_x AND _cell_y = cell_y"

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions import geometry
 from arborline.functions.projection import STATE_PLANE
 from arborline.functions.sphere import is_located
+from arborline.functions.sql import literal
 from arborline.operators.containment import PolygonIndex
 from arborline.operators.keyed import aggregate, keep_first, lookup
 from arborline.operators.overlap import overlap_shares
+from arborline.operators.quadtree import cover
 from arborline.schemas import FEATURE_ORIGIN, INVENTORY, ZONES
 from arborline.scratch import scratch_folder
 from arborline.sinks.tables import write_tables
@@ -67,6 +69,25 @@ def zone_index(zones: DataFrame) -> PolygonIndex:
     return PolygonIndex.build(polygons, CELL_DEGREES)
 
 
+def zone_cells(zones: DataFrame) -> DataFrame:
+    """Each sound zone as squares, by their south-west corner, that are wholly 'inside' or on its 'boundary'.
+
+    A square of ``level`` n is 2ⁿ of the smallest ones across. ``n_edges`` counts the zone's edges that touch it.
+    """
+    leaves = cover(sound_zones(zones).selectExpr("feature_no", "zone_id", _IN_DEGREES), CELL_DEGREES)
+    side = f"{literal(CELL_DEGREES)} * pow(2, shift)"
+    return leaves.selectExpr(
+        "feature_no",
+        "zone_id",
+        "shift AS level",
+        f"cell_x * {side} AS west",
+        f"cell_y * {side} AS south",
+        f"{side} AS side_degrees",
+        "IF(size(_edges) > 0, 'boundary', 'inside') AS state",
+        "size(_edges) AS n_edges",
+    )
+
+
 def named_zone_index(zones: DataFrame) -> PolygonIndex:
     """For asking which zone ids contain a point: features without an id are left out and exact copies count once."""
     named = zones.where("zone_id IS NOT NULL")
@@ -117,6 +138,11 @@ def tree_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoned.select("row_no", "tree_id", "zone_feature_no", "pruning_zone")
 
 
+def zone_cell_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones as squares, from which a map or a field device tells a position's zone without the whole outline."""
+    return zone_cells(load(spark, data_dir, ZONES))
+
+
 def approx_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zones overlap and by about how much; the release repeats every tree in an overlap."""
     return overlapping_zones(load(spark, data_dir, ZONES))
