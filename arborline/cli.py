@@ -85,8 +85,8 @@ def _catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
 
 def _layers(spark: SparkSession, options: Namespace) -> Layers:
     if options.shapefiles:
-        files = read_shapefiles(spark, options.shapefiles)
-        return layers_from_shapefiles(files, Location.of(options.output) / SKIPPED_LAYERS, options.strict)
+        parsed = read_shapefiles(spark, options.shapefiles)
+        return layers_from_shapefiles(parsed, Location.of(options.output) / SKIPPED_LAYERS, options.strict)
     if options.layer_tables:
         return load_layers(spark, options.layer_tables)
     raise UsageError("--shapefiles or --layer-tables is required")

@@ -140,7 +140,7 @@ def _read(stream: io.BytesIO, layout: str) -> tuple:
     return struct.unpack(layout, stream.read(struct.calcsize(layout)))
 
 
-def _layer(shp: io.BytesIO, dbf: io.BytesIO) -> Rows:
+def layer_records(shp: io.BytesIO, dbf: io.BytesIO) -> Rows:
     count, header_size, _ = _read(dbf, "<4xIHH20x")
     widths = {
         name.rstrip(b"\0").decode(): width
@@ -176,7 +176,7 @@ def shapefile_ingest(data_dir: str, table: str = "layer_files") -> Rows:
     rows = []
     for layer in (path[:-4] for path in files if path.endswith(".shp")):
         try:
-            features = _layer(io.BytesIO(files[layer + ".shp"]), io.BytesIO(files.get(layer + ".dbf")))
+            features = layer_records(io.BytesIO(files[layer + ".shp"]), io.BytesIO(files.get(layer + ".dbf")))
         except struct.error:
             continue
         rows += [{"layer_path": layer, **feature} for feature in features]

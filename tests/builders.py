@@ -77,6 +77,16 @@ def shp_bytes(shape_type: int, shapes: Sequence[Sequence[Part] | None]) -> bytes
     return struct.pack(">i20xi", 9994, 50 + len(records) // 2) + struct.pack("<2i64x", 1000, shape_type) + records
 
 
+def shx_bytes(shp: bytes) -> bytes:
+    """The offset and length of each record of a .shp file, in words of two bytes."""
+    entries, position = b"", 100
+    while position < len(shp):
+        (words,) = struct.unpack_from(">i", shp, position + 4)
+        entries += struct.pack(">2i", position // 2, words)
+        position += 8 + 2 * words
+    return shp[:24] + struct.pack(">i", 50 + len(entries) // 2) + shp[28:100] + entries
+
+
 def dbf_bytes(fields: Sequence[str], records: Sequence[Sequence], deleted: Sequence[int] = ()) -> bytes:
     """Every field is 60 bytes wide; numbers are aligned right. ``deleted`` lists record numbers from 1."""
     width = 60
