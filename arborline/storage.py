@@ -100,6 +100,9 @@ class FileWriter:
         self._draft = f"{staging.resolve()[1]}/{uuid.uuid4().hex}/draft"
         self._known_folders: set[str] = set()
 
+    def has(self, name: str) -> bool:
+        return self._filesystem.get_file_info(self._inside(name)).is_file
+
     def holds(self, name: str, content: bytes) -> bool:
         """Whether the file exists with exactly this content."""
         info = self._filesystem.get_file_info(self._inside(name))

@@ -2,6 +2,7 @@
 
 import dataclasses
 import gzip
+import hashlib
 import json
 from datetime import UTC, datetime
 
@@ -156,7 +157,7 @@ def test_oversized_shards_can_be_written_by_many_tasks(spark, inputs, awkward_di
     assert not files
 
 
-def test_the_published_index_is_written_by_many_tasks_by_default(spark, inputs, awkward_dir, tmp_path):
+def test_the_published_index_is_cut_into_parts_by_default(spark, inputs, awkward_dir, tmp_path):
     records = load_catalogue(spark, awkward_dir).records(inputs[0]).repartition(4)
 
     publish(records, [spark.sql("SELECT 'data/trees/1.json' AS path, binary('{}') AS content")], tmp_path)
@@ -164,7 +165,8 @@ def test_the_published_index_is_written_by_many_tasks_by_default(spark, inputs,
     served = read_tree(tmp_path / "files")
     names = json.loads(gzip.decompress(served["data/map_parts.json"]))
     ids = [entry["tree_id"] for name in names for entry in json.loads(gzip.decompress(served[name]))]
-    assert len(names) == 4 and "data/map.json" not in served
+    borders = [tree_id for tree_id in sorted(ids)[:-1] if hashlib.sha256(b"%d" % tree_id).hexdigest().startswith("00")]
+    assert len(names) == len(borders) + 1 > 4 and "data/map.json" not in served
     assert sorted(ids, key=str) == sorted((row.tree_id for row in records.select("tree_id").collect()), key=str)
 
 
