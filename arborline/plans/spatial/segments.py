@@ -62,8 +62,8 @@ def tabulate_vertices(planting: DataFrame, set_aside: PathLike, strict: bool = F
     )
 
 
-def segment_index(planting: DataFrame) -> PrefixIndex:
-    """For each layer and geohash prefix of any vertex, the segment there that first appears latest in the layer.
+def prefix_winners(planting: DataFrame) -> DataFrame:
+    """For each layer and geohash prefix of any vertex, as ``value`` the segment there that first appears latest.
 
     Choosing the winner before any tree is joined keeps the join many-to-one, even in the coarse cells that
     hold a whole city.
@@ -73,7 +73,11 @@ def segment_index(planting: DataFrame) -> PrefixIndex:
     cells = with_prefixes(vertices(lookup(features, debuts, ["layer", "segment"])))
     # The maximum of a number is taken in a hash table; carrying the segment along would mean sorting every vertex.
     winners = aggregate(cells, ["layer", "length", "prefix"], "max(debut) AS debut")
-    return PrefixIndex.build(lookup(winners, debuts.selectExpr("debut", "segment AS value"), ["debut"]), ["layer"])
+    return lookup(winners, debuts.selectExpr("debut", "segment AS value"), ["debut"]).drop("debut")
+
+
+def segment_index(planting: DataFrame) -> PrefixIndex:
+    return PrefixIndex.build(prefix_winners(planting), ["layer"])
 
 
 def match_segments(trees: DataFrame, index: PrefixIndex) -> DataFrame:

@@ -63,10 +63,15 @@ def reproject_zones(zones: DataFrame, output: PathLike) -> DataFrame:
     return write_tables(output, {"zones": zones_in_degrees(zones), "set_aside": unsound_zones(zones)})["zones"]
 
 
+def index_rings(shapes: DataFrame) -> PolygonIndex:
+    """Sound ``geom_rings`` in feet. A join, in longitude and latitude, adds the other columns of ``shapes``."""
+    return PolygonIndex.build(shapes.selectExpr("*", _IN_DEGREES).drop("geom_rings"), CELL_DEGREES)
+
+
 def zone_index(zones: DataFrame) -> PolygonIndex:
     """Every sound zone feature. A join, in longitude and latitude, adds ``zone_feature_no`` and ``pruning_zone``."""
-    polygons = sound_zones(zones).selectExpr("feature_no AS zone_feature_no", "zone_id AS pruning_zone", _IN_DEGREES)
-    return PolygonIndex.build(polygons, CELL_DEGREES)
+    names = ["feature_no AS zone_feature_no", "zone_id AS pruning_zone"]
+    return index_rings(sound_zones(zones).selectExpr(*names, "geom_rings"))
 
 
 def zone_cells(zones: DataFrame) -> DataFrame:

@@ -104,6 +104,10 @@ class RevisableTable:
         self._key = key
         self._table = MergeTable(spark, folder, latest_by(key, ["_batch", "_holds"]), sorted_by=key)
 
+    @property
+    def last_batch(self) -> int:
+        return self._table.last_batch
+
     @property
     def exists(self) -> bool:
         return self._table.exists

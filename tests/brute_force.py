@@ -16,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 
+from arborline.operators.thumbnails import decode_png
 from arborline.plans.ingest.exports import HERITAGE_EXPORTS, INVENTORY_EXPORTS, ExportKind
 from arborline.plans.release.site import MAP_FIELDS
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS
@@ -183,6 +184,24 @@ def shapefile_ingest(data_dir: str, table: str = "layer_files") -> Rows:
     return rows
 
 
+def layer_reprojection(data_dir: str) -> Rows:
+    """For layers that declare the state plane or nothing."""
+    declared = {row["file_path"] for row in table_rows(data_dir, "layer_files") if row["file_bytes"]}
+    shapes = shapefile_ingest(data_dir)
+    vertices = [vertex for shape in shapes for part in shape["geometry"] or [] for vertex in part]
+    stubs = [{"layer": "street", "segment": "", "geom_type": "LineString", "geom_lines": [[v, v]]} for v in vertices]
+    degrees = {
+        (row["x"], row["y"]): {"x": row["longitude"], "y": row["latitude"]}
+        for row in stated_rows(data_dir, "vertex_degrees", planting_segments=stubs)
+    }
+    rows = only(shapes, "layer_path", "record_no", "geometry")
+    for row in rows:
+        parts = [[degrees.get((vertex["x"], vertex["y"])) for vertex in part] for part in row["geometry"] or []]
+        row["crs_kind"] = "lambert" if row["layer_path"] + ".prj" in declared else "assumed"
+        row["geometry"] = parts if parts and all(map(all, parts)) else None
+    return rows
+
+
 def vacant_sites_by_zone(data_dir: str) -> Rows:
     kinds = ("/vacant_sites_streets", "/vacant_sites_medians")
     sites = [
@@ -245,6 +264,31 @@ def image_thumbnails(data_dir: str) -> Rows:
     return rows
 
 
+def _fingerprint(image: bytes) -> str:
+    """Enlarged four times, the picture falls into cells of whole pixels."""
+    brightness = decode_png(image).sum(axis=2, dtype=int).repeat(4, axis=0).repeat(4, axis=1)
+    cells = [cell.sum() for row in np.vsplit(brightness, 4) for cell in np.hsplit(row, 4)]
+    return "".join(str(int(first > second)) for first, second in itertools.combinations(cells, 2))
+
+
+def image_duplicate_groups(data_dir: str) -> Rows:
+    fetched = [row for row in table_rows(data_dir, "media_images") if row["http_status"] == 200]
+    files = {row["image_url"]: row["image_bytes"] for row in fetched if png_size(row["image_bytes"])}
+    prints = {url: _fingerprint(image) for url, image in files.items()}
+    pairs = itertools.combinations(files, 2)
+    groups = connect(files, [(a, b) for a, b in pairs if (int(prints[a], 2) ^ int(prints[b], 2)).bit_count() <= 10])
+    return [
+        {
+            "image_url": url,
+            "fingerprint": prints[url],
+            "group_url": min(groups[url]),
+            "n_images": len(groups[url]),
+            "copy_of": min(other for other in groups[url] if files[other] == image),
+        }
+        for url, image in files.items()
+    ]
+
+
 def _image_lists(data_dir: str) -> dict[int, dict]:
     good = {row["image_url"] for row in image_thumbnails(data_dir) if row["status"] == "ok"}
     records = {(row["eol_id"], row["image_no"]): row for row in stated_rows(data_dir, "media_image_records")}
@@ -304,6 +348,17 @@ def release_from_shapefiles(data_dir: str) -> Rows:
     return stated_rows(data_dir, "release_local_only", **tables)
 
 
+def schedule_differences(before: Rows, after: Rows) -> Rows:
+    names = ["row_no", "tree_id", *SCHEDULE_FIELDS]
+    old, new = (Counter(map(itemgetter(*names), rows)) for rows in (before, after))
+    changed = [key for key in old | new if old[key] != new[key]]
+    return [{**dict(zip(names, key)), "n_before": old[key], "n_after": new[key]} for key in changed]
+
+
+def release_layer_refresh(data_dir: str) -> Rows:
+    return schedule_differences(stated_rows(data_dir, "release_local_only"), release_from_shapefiles(data_dir))
+
+
 def media_stage_files(data_dir: str) -> Rows:
     lists = _image_lists(data_dir)
     records = only(_stage_records(data_dir, "records", "record_files"), "file_id", "record_no", "tree_id", "eol_id")
