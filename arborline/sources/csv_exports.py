@@ -1,4 +1,7 @@
-"""Landed CSV files, each with a header of its own, as typed records with a verdict on every one."""
+"""Landed CSV files, each with a header of its own, as typed records with a verdict on every one.
+
+A landing brings its ``file_text``, or else the ``uri`` and ``size`` of a file, which many tasks then read by ranges.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,6 +13,7 @@ from arborline.functions.sql import computed_once, literals
 from arborline.functions.text import typed_cell
 from arborline.operators.balance import spread_records
 from arborline.schemas import Table
+from arborline.sources.csv_ranges import RANGE_BYTES, plan_ranges, read_ranges
 
 ORIGIN = ["file_id", "file_path", "landed_at"]
 
@@ -19,23 +23,40 @@ def header_cells(text: str = "file_text") -> str:
     return f"coalesce({csv_text.cells(csv_text.first_record(text))}, array())"
 
 
+def _blocks(landings: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Arrays of consecutive ``records``, each with its ``first_record_no`` and its file's ``header`` cells."""
+    if "file_text" in landings.columns:
+        records = f"coalesce({csv_text.records('file_text')}, array()) AS records"
+        return landings.selectExpr(*ORIGIN, f"{header_cells()} AS header", "0L AS first_record_no", records)
+    blocks = read_ranges(plan_ranges(landings, range_bytes), ORIGIN)
+    header = f"coalesce({csv_text.cells('header')}, array()) AS header"
+    return blocks.selectExpr(*ORIGIN, header, "first_record_no", "records")
+
+
+def scan_records(landings: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The ``cells`` of every record of any CSV files, with its file and its ``record_no``, which is 0 for the header."""
+    records = _blocks(landings, range_bytes).selectExpr("*", "posexplode(records) AS (place, record)")
+    return records.selectExpr(*ORIGIN, "first_record_no + place AS record_no", f"{csv_text.cells('record')} AS cells")
+
+
 def _split(landings: DataFrame, table: Table, required: Sequence[str]) -> DataFrame:
     """Each record's ``cells``, with its file's ``missing`` headers, ``width``, and ``slots``: each column's cell."""
     headers = table.headers
     missing = f"array_except(array({literals(headers[column] for column in required)}), header)"
-    files = (
-        landings.selectExpr(*ORIGIN, "file_text", f"{header_cells()} AS header")
-        .selectExpr(
-            *ORIGIN,
-            "file_text",
-            f"array_join({missing}, ', ') AS missing",
-            "size(header) AS width",
-            f"transform(array({literals(headers.values())}), name -> int(array_position(header, name)) - 1) AS slots",
-        )
-        .selectExpr("*", f"IF(missing = '', {csv_text.records('file_text')}, NULL) AS records")
+    blocks = _blocks(landings).selectExpr(
+        "*",
+        computed_once(f"array_join({missing}, ', ')", "missing"),
+        "size(header) AS width",
+        f"transform(array({literals(headers.values())}), name -> int(array_position(header, name)) - 1) AS slots",
+    )
+    records = (
+        blocks.where("missing = '' OR first_record_no = 0")
+        .selectExpr("*", "posexplode_outer(IF(missing = '', records, NULL)) AS (place, record)")
+        .selectExpr(*ORIGIN, "missing", "width", "slots", "int(first_record_no + place) AS record_no", "record")
     )
-    records = files.selectExpr(*ORIGIN, "missing", "width", "slots", "posexplode_outer(records) AS (record_no, record)")
-    below_header = spread_records(records.where("record_no IS DISTINCT FROM 0"), landings)
+    below_header = records.where("record_no IS DISTINCT FROM 0")
+    if "file_text" in landings.columns:
+        below_header = spread_records(below_header, landings)
     return below_header.selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
 
 

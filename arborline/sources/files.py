@@ -130,6 +130,12 @@ def read_landed_files(spark: SparkSession, folder: PathLike, *suffixes: str) ->
     return as_landings(read_binary_files(spark, folder, *suffixes))
 
 
+def list_landed_files(spark: SparkSession, folder: PathLike, *suffixes: str) -> DataFrame:
+    """Like :func:`read_landed_files`, but with ``uri`` and ``size`` in place of the text, for reading by ranges."""
+    uri = f"concat({literal(Location.of(folder).uri + '/')}, file_path) AS uri"
+    return identified(list_files(spark, folder, *suffixes)).selectExpr("file_id", "file_path", "landed_at", uri, "size")
+
+
 def in_folder(landings: DataFrame, folder: str, extension: str) -> DataFrame:
     """The landings of one kind, which leaves out unfinished uploads such as '.csv.tmp'."""
     prefix, suffix = literal(f"{folder}/"), literal(f".{extension}")

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arborline.functions.sql import quoted
+from arborline.functions import csv_text
+from arborline.functions.sql import computed_once, literals, quoted
 from arborline.functions.text import typed_cell
 from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
@@ -13,6 +15,7 @@ from arborline.schemas import Table
 from arborline.scratch import checkpointed
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import read_pointer
+from arborline.sources.csv_ranges import RANGE_BYTES, plan_ranges, read_ranges
 from arborline.storage import PathLike
 
 # What a reader may add to mark a record that it could not read properly; both are null for all others.
@@ -42,7 +45,7 @@ def read_csv(spark: SparkSession, path: PathLike, multi_line: bool = True, infer
     """CSV files that share one header, as text unless ``infer_types``. Files whose headers differ are an error.
 
     ``multi_line`` allows line breaks in quoted cells, at the price of one task per file. Turn it off for a
-    large export whose records are single lines.
+    large export whose records are single lines, or use :func:`read_sheet`, which splits any file.
     """
     return _csv_reader(spark, multi_line).csv(str(path), inferSchema=infer_types)
 
@@ -64,25 +67,58 @@ def with_row_numbers(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(rows, numbered, block).selectExpr("_last_row_no - (_last_id - _id) AS row_no", *selected)
 
 
+def _cells_by_ranges(spark: SparkSession, path: PathLike, range_bytes: int) -> DataFrame:
+    """The columns of :func:`read_csv`, from many tasks per file, after ``_row_no`` and before a ragged record's text."""
+    listed = spark.read.load(str(path), "binaryFile").selectExpr("path AS uri", "length AS size")
+    ranges = plan_ranges(listed, range_bytes).where("n_records > 0")
+    in_turn = Ordered.of(ranges, [], ["uri", "range_no"]).scan(totals={"n_rows": "n_records - int(first_record_no = 0)"})
+    plan = checkpointed(in_turn.rows.selectExpr("*", "n_rows - (first_record_no + n_records - 1) AS n_before_file"))
+    first_header = plan.orderBy("uri", "range_no").limit(1).withColumn("end", F.expr("header_at + 1"))
+    found = read_ranges(first_header.withColumn("n_records", F.lit(1)), []).selectExpr(csv_text.cells("header")).collect()
+    headers = found[0][0] if found else []
+
+    has_that_header = f"{csv_text.cells('header')} = array({literals(headers)})"
+    checked = f"IF({has_that_header}, records, raise_error(concat(uri, ' has another header than the first file')))"
+    records = read_ranges(plan, ["uri", "n_before_file"]).selectExpr("*", f"posexplode({checked}) AS (place, record)")
+    return (
+        records.where("first_record_no + place > 0")
+        .selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
+        .selectExpr(
+            "n_before_file + first_record_no + place AS _row_no",
+            *(f"nullif(get(cells, {headers.index(name)}), '') AS {quoted(name)}" for name in dict.fromkeys(headers) if name),
+            f"IF(size(cells) = {len(headers)}, NULL, record) AS {_RAGGED}",
+        )
+    )
+
+
 def read_sheet(
-    spark: SparkSession, path: PathLike, table: Table, multi_line: bool = True, mark_ragged: bool = False
+    spark: SparkSession,
+    path: PathLike,
+    table: Table,
+    multi_line: bool = True,
+    mark_ragged: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """A CSV file as ``table``: typed, in record order, with each column found by its header or its own name.
+    """CSV files as ``table``: typed, in record order, with each column found by its header or its own name.
 
-    A column that the file lacks is left out, for the job to notice; one that the table lacks is kept as text.
-    ``mark_ragged`` adds the ``FAULT_COLUMNS`` for records with too few or too many cells.
+    A column that the files lack is left out, for the job to notice; one that the table lacks is kept as text.
+    ``mark_ragged`` adds the ``FAULT_COLUMNS`` for records with too few or too many cells. Files are cut into ranges
+    of ``range_bytes``, which takes a first pass over them; without ``multi_line`` they are simply cut at line breaks.
     """
-    cells = read_csv(spark, path, multi_line)
+    cells = _cells_by_ranges(spark, path, range_bytes) if multi_line else read_csv(spark, path, multi_line)
     names = {**{column: column for column in table.types}, **{header: name for name, header in table.headers.items()}}
     columns = [
         f"{typed_cell(quoted(header), table.types[name])} AS {name}" if (name := names.get(header)) else quoted(header)
-        for header in cells.drop(*FAULT_COLUMNS * mark_ragged).columns
+        for header in cells.drop("_row_no", _RAGGED, *FAULT_COLUMNS * mark_ragged).columns
     ]
     if mark_ragged:
-        cells = _csv_reader(spark, multi_line).csv(str(path), StructType([*cells.schema]).add(_RAGGED, "string"))
         columns += [f"IF({_RAGGED} IS NULL, NULL, 'wrong number of cells') AS reason", f"{_RAGGED} AS record_text"]
+    if mark_ragged and not multi_line:
+        cells = _csv_reader(spark, multi_line).csv(str(path), StructType([*cells.schema]).add(_RAGGED, "string"))
     # Spark counts a record's cells only when it reads all of them, as a checkpoint does.
-    return checkpointed(cells.selectExpr(*columns)) if "row_no" in cells.columns else with_row_numbers(cells, columns)
+    if "row_no" in cells.columns:
+        return checkpointed(cells.selectExpr(*columns))
+    return checkpointed(cells.selectExpr("_row_no AS row_no", *columns)) if multi_line else with_row_numbers(cells, columns)
 
 
 def read_input(
