@@ -33,10 +33,11 @@ def _bound(size: str, end: str) -> str:
 
 def harmonise(readable: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> DataFrame:
     """One row per feature, in common columns. A column that the feature's city lacks is null."""
+    full_address = property_text("layout.full_address")
     raw = readable.selectExpr("*", f"{city_layout(layouts)} AS layout").selectExpr(
         "*",
         *(f"{property_text(f'layout.{name}')} AS {name}" for name in _TEXT_SETTINGS),
-        f"substring_index({property_text('layout.full_address')}, layout.town, 1) AS before_town",
+        f"coalesce(substring_index({full_address}, layout.town, 1), {full_address}) AS before_town",
     )
     return raw.selectExpr(
         "feature_no",

@@ -1,4 +1,4 @@
-"""How each neighbouring city names its properties. Registering a city is adding one entry to ``CITY_LAYOUTS``."""
+"""How each neighbouring city names its properties. A city is registered in ``CITY_LAYOUTS`` or by a JSON file."""
 
 import json
 import re
@@ -6,13 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from arborline.functions.sql import literal
+from arborline.storage import Location, PathLike
 
 UNKNOWN_SIZE = -1
+SIZE_LABEL = r"(\d{1,9})-(\d{1,9})|(\d{1,9})\+|>(\d{1,9})"
 
 
 def _bounds(label: str) -> dict[str, int]:
     """'a-b' has both bounds; 'a+' and '>a' only the lower; anything else neither."""
-    match = re.fullmatch(r"(\d+)-(\d+)|(\d+)\+|>(\d+)", label)
+    match = re.fullmatch(SIZE_LABEL, label)
     numbers = [int(number) for number in match.groups() if number] if match else []
     return dict(zip(("low", "high"), [*numbers, UNKNOWN_SIZE, UNKNOWN_SIZE]))
 
@@ -29,7 +31,7 @@ class SizeLabels:
 class CityLayout:
     """The case-sensitive property behind each common column; None where the city has none."""
 
-    name_common: str
+    name_common: str | None = None
     name_botanical: str | None = None
     tree_id: str | None = None
     house_number: str | None = None
@@ -74,6 +76,17 @@ CITY_LAYOUTS: Layouts = {
 }
 
 
+def read_layouts(*paths: PathLike) -> Layouts:
+    """Layouts from JSON files, each an object from a city's folder to the fields of its :class:`CityLayout`."""
+    layouts = {}
+    for path in paths:
+        for city, settings in json.loads(b"".join(Location.of(path).blocks())).items():
+            sizes = {name: settings[name] for name in ("diameter", "height") if settings.get(name)}
+            labelled = {name: SizeLabels(size["property"], tuple(size["declared"])) for name, size in sizes.items()}
+            layouts[city] = CityLayout(**settings | labelled)
+    return layouts
+
+
 def _as_json(setting: CityLayout | SizeLabels) -> dict:
     if isinstance(setting, SizeLabels):
         return {"property": setting.property, "declared": {label: _bounds(label) for label in setting.declared}}
