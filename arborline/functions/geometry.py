@@ -2,10 +2,15 @@
 
 from arborline.functions.geohash import interleave
 
+_IS_FINITE = "forall(part, v -> abs(v.x) < double('inf') AND abs(v.y) < double('inf'))"
+
+
+def is_finite(geometry: str) -> str:
+    return f"forall({geometry}, part -> {_IS_FINITE})"
+
 
 def _every_part(geometry: str, min_vertices: int, condition: str = "true") -> str:
-    finite = "forall(part, v -> abs(v.x) < double('inf') AND abs(v.y) < double('inf'))"
-    sound = f"size(part) >= {min_vertices} AND {finite} AND {condition}"
+    sound = f"size(part) >= {min_vertices} AND {_IS_FINITE} AND {condition}"
     return f"coalesce(size({geometry}) > 0 AND forall({geometry}, part -> {sound}), false)"
 
 

@@ -5,11 +5,16 @@ Latitude comes from the series in Karney, "On auxiliary latitudes" (2023), which
 without iterating. No datum shift is applied.
 """
 
+from __future__ import annotations
+
 import math
+from collections.abc import Iterable
 
-from arborline.functions.sql import literal
+from arborline.functions.sql import literal, literals
 
 US_FOOT_M = 1200 / 3937
+# Parallels closer than this count as one, since their differences would be mostly rounding error.
+_TANGENT_DEGREES = 1e-4
 
 # From conformal to geographic latitude: row k weighs sin(2k * latitude) by powers k to 6 of the third flattening.
 _LATITUDE_SERIES = (
@@ -22,7 +27,10 @@ _LATITUDE_SERIES = (
 
 
 class LambertConic:
-    """A northern cone with two standard parallels. Angles are degrees; plane coordinates are in ``unit_m`` metres."""
+    """A cone with two standard parallels, which may be equal. Angles are degrees, and lengths ``unit_m`` metres.
+
+    Its methods give SQL expressions. All that those need of the parameters is in the list ``constants``.
+    """
 
     def __init__(
         self,
@@ -35,6 +43,11 @@ class LambertConic:
         semi_major_axis_m: float = 6378137.0,
         inverse_flattening: float = 298.257222101,
     ) -> None:
+        south, north = sorted(parallels)
+        if not (-90 < south <= north < 90 and south != -north and abs(origin_latitude) <= 90):
+            raise ValueError("the latitudes do not define a cone")
+        if min(unit_m, semi_major_axis_m) <= 0:
+            raise ValueError("the unit and the axis must be positive")
         flattening = 1 / inverse_flattening
         third_flattening = flattening / (2 - flattening)
         eccentricity = math.sqrt(flattening * (2 - flattening))
@@ -47,20 +60,32 @@ class LambertConic:
             angle = math.radians(latitude)
             return semi_major_axis_m / unit_m * math.cos(angle) / math.sqrt(1 - (eccentricity * math.sin(angle)) ** 2)
 
-        south, north = parallels
-        cone = math.log(parallel_radius(south) / parallel_radius(north)) / (isometric(north) - isometric(south))
+        cone = math.sin(math.radians((south + north) / 2))
+        if north - south > _TANGENT_DEGREES:
+            cone = math.log(parallel_radius(south) / parallel_radius(north)) / (isometric(north) - isometric(south))
+        # For a cone around the south pole both are negative, and so is every radius.
         equator_radius = parallel_radius(south) / cone * math.exp(cone * isometric(south))
-
-        self._eccentricity = literal(eccentricity)
-        self._cone = literal(cone)
-        self._equator_radius = literal(equator_radius)
-        self._meridian = literal(float(origin_longitude))
-        self._apex_x = literal(float(false_easting))
-        self._apex_y = literal(false_northing + equator_radius * math.exp(-cone * isometric(origin_latitude)))
-        self._series = [
-            literal(sum(weight * third_flattening**power for power, weight in enumerate(row, order)))
+        is_apex = origin_latitude == math.copysign(90, cone)
+        origin_radius = 0 if is_apex else equator_radius * math.exp(-cone * isometric(origin_latitude))
+        series = [
+            sum(weight * third_flattening**power for power, weight in enumerate(row, order))
             for order, row in enumerate(_LATITUDE_SERIES, 1)
         ]
+        apex = false_easting, false_northing + origin_radius
+        self.constants = list(map(float, [eccentricity, cone, equator_radius, origin_longitude, *apex, *series]))
+        self._use(map(literal, self.constants))
+
+    @classmethod
+    def in_column(cls, column: str) -> LambertConic:
+        """The projection whose ``constants`` each row holds in an array, so that rows may differ in it."""
+        projection = cls.__new__(cls)
+        projection._use(f"{column}[{place}]" for place in range(len(STATE_PLANE.constants)))
+        return projection
+
+    def equals_column(self, column: str) -> str:
+        """Whether a row's array holds this projection's ``constants``, but for the rounding of printed parameters."""
+        gaps = f"zip_with({column}, array({literals(self.constants)}), (a, b) -> abs(a - b) - 1e-9D * abs(b))"
+        return f"(array_max({gaps}) <= 0)"
 
     def easting(self, latitude: str = "latitude", longitude: str = "longitude") -> str:
         return f"({self._apex_x} + {self._radius(latitude)} * sin({self._bearing(longitude)}))"
@@ -69,7 +94,8 @@ class LambertConic:
         return f"({self._apex_y} - {self._radius(latitude)} * cos({self._bearing(longitude)}))"
 
     def longitude(self, x: str, y: str) -> str:
-        return f"({self._meridian} + degrees(atan2({x} - {self._apex_x}, {self._apex_y} - {y})) / {self._cone})"
+        east, south = (f"signum({self._cone}) * ({way})" for way in (f"{x} - {self._apex_x}", f"{self._apex_y} - {y}"))
+        return f"({self._meridian} + degrees(atan2({east}, {south})) / {self._cone})"
 
     def latitude(self, x: str, y: str) -> str:
         return self._geographic(self._conformal(x, y))
@@ -83,6 +109,14 @@ class LambertConic:
         finished = f"named_struct('x', w.x, 'y', {self._geographic('w.y')})"
         return f"transform({geometry}, part -> transform(transform(part, v -> {halfway}), w -> {finished}))"
 
+    def from_degrees(self, geometry: str) -> str:
+        vertex = f"named_struct('x', {self.easting('d.y', 'd.x')}, 'y', {self.northing('d.y', 'd.x')})"
+        return f"transform({geometry}, line -> transform(line, d -> {vertex}))"
+
+    def _use(self, constants: Iterable[str]) -> None:
+        self._eccentricity, self._cone, self._equator_radius, self._meridian, *rest = constants
+        self._apex_x, self._apex_y, *self._series = rest
+
     def _bearing(self, longitude: str) -> str:
         return f"{self._cone} * radians({longitude} - {self._meridian})"
 
@@ -93,7 +127,7 @@ class LambertConic:
 
     def _conformal(self, x: str, y: str) -> str:
         radius = f"hypot({x} - {self._apex_x}, {self._apex_y} - {y})"
-        return f"(pi() / 2 - 2 * atan(pow({radius} / {self._equator_radius}, 1 / {self._cone})))"
+        return f"(pi() / 2 - 2 * atan(pow({radius} / abs({self._equator_radius}), 1 / {self._cone})))"
 
     def _geographic(self, conformal: str) -> str:
         terms = " + ".join(f"{weight} * sin({2 * order} * {conformal})" for order, weight in enumerate(self._series, 1))
