@@ -12,17 +12,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline import schemas
-from arborline.operators.thumbnails import best_resizer
 from arborline.plans.cities.harmonise import harmonise_sources
-from arborline.plans.cities.layouts import CITY_LAYOUTS
+from arborline.plans.cities.inference import propose_layouts
+from arborline.plans.cities.layouts import CITY_LAYOUTS, read_layouts
 from arborline.plans.ingest.download import download_inventory
 from arborline.plans.ingest.exports import HERITAGE_EXPORTS, INVENTORY_EXPORTS, load_exports
 from arborline.plans.ingest.mirror import mirror_landings
+from arborline.plans.ingest.reprojection import read_in_state_plane, reproject_layers
 from arborline.plans.ingest.shapefiles import ingest_layers, layers_from_shapefiles, read_shapefiles
+from arborline.plans.media.duplicates import MAX_DIFFERENCE, group_images
 from arborline.plans.media.images import MediaService, recorded_service
+from arborline.plans.media.nightly import MediaStore
 from arborline.plans.media.pages import MediaSettings
 from arborline.plans.release import stage_files
 from arborline.plans.release.job import MEDIA, RECORDS, SKIPPED_LAYERS, SPATIAL, Release, release_exports, run_release
+from arborline.plans.release.layer_refresh import LayeredRelease
 from arborline.plans.release.links import check_site
 from arborline.plans.release.merge import StoredRelease
 from arborline.plans.release.publish import publish_finished
@@ -33,8 +37,8 @@ from arborline.queries import all_queries
 from arborline.session import build_session
 from arborline.sinks.tables import write_table
 from arborline.sinks.versions import current_version, new_name, read_pointer
-from arborline.sources.fetchers import HttpFetcher
-from arborline.sources.files import identified, read_binary_files, read_landed_files
+from arborline.sources.fetchers import ConditionalFetcher, HttpFetcher
+from arborline.sources.files import identified, list_landed_files, read_binary_files, read_landed_files
 from arborline.sources.geojson import read_collections
 from arborline.sources.paged_csv import PAGE_SIZE
 from arborline.sources.tables import FAULT_COLUMNS, read_input
@@ -85,7 +89,7 @@ def _catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
 
 def _layers(spark: SparkSession, options: Namespace) -> Layers:
     if options.shapefiles:
-        parsed = read_shapefiles(spark, options.shapefiles)
+        parsed = read_in_state_plane(spark, options.shapefiles)
         return layers_from_shapefiles(parsed, Location.of(options.output) / SKIPPED_LAYERS, options.strict)
     if options.layer_tables:
         return load_layers(spark, options.layer_tables)
@@ -95,12 +99,16 @@ def _layers(spark: SparkSession, options: Namespace) -> Layers:
 def _media(spark: SparkSession, options: Namespace) -> MediaService:
     names = [field.name for field in dataclasses.fields(MediaSettings)]
     settings = MediaSettings(**{name: getattr(options, name) for name in names})
+    store = options.media_store and MediaStore(spark, options.media_store)
     if options.page_url:
-        pages, images = (HttpFetcher(template, options.max_in_flight) for template in (options.page_url, "{key}"))
-        return MediaService(pages, images, settings, best_resizer())
+        fetcher = ConditionalFetcher if store else HttpFetcher
+        service = MediaService(*(fetcher(url, options.max_in_flight) for url in (options.page_url, "{key}")), settings)
+        return store.through(service, getattr(options, "run_id", None) or new_name()) if store else service
+    if store:
+        return store.offline(settings)
     if options.recorded_media:
         return dataclasses.replace(recorded_service(spark, options.recorded_media), settings=settings)
-    raise UsageError("--page-url or --recorded-media is required")
+    raise UsageError("--page-url, --media-store or --recorded-media is required")
 
 
 def release(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +144,7 @@ def _release_stage(spark: SparkSession, options: Namespace) -> None:
 
 def release_landed(spark: SparkSession, options: Namespace) -> None:
     """Build the basic release from a folder with inventory/*.csv and heritage/*.csv."""
-    landings = read_landed_files(spark, options.input, ".csv")
+    landings = list_landed_files(spark, options.input, ".csv")
     release_exports(landings, _table(spark, options, "species"), options.output, options.city, options.state)
 
 
@@ -177,6 +185,18 @@ def merge(spark: SparkSession, options: Namespace) -> None:
         stored.merge(_table(spark, options, "updates"))
 
 
+def refresh_layers(spark: SparkSession, options: Namespace) -> None:
+    """Start a stored release from an inventory and its layers or, given only layers, bring it up to that edition."""
+    stored, layers = LayeredRelease(spark, options.output), _layers(spark, options)
+    if options.inventory:
+        inventory = releasable(_table(spark, options, "inventory"), Location.of(options.output) / "unusable_records")
+        stored.start(inventory, _catalogue(spark, options), layers)
+    else:
+        stored.refresh(layers)
+    if options.site:
+        stored.write_site()
+
+
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Write the inventory records whose species id is unknown as CSV."""
     inventory = _table(spark, options, "inventory").drop(*FAULT_COLUMNS)
@@ -185,17 +205,33 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def harmonise(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder with one GeoJSON collection per city folder into one table."""
-    layouts = {
-        city: dataclasses.replace(CITY_LAYOUTS[city], latitude_first=city in options.latitude_first)
-        for city in options.cities
-    }
+    known = {**CITY_LAYOUTS, **read_layouts(*options.layouts)}
+    if unknown := {*options.cities, *options.latitude_first} - known.keys():
+        raise UsageError(f"no layout for {', '.join(sorted(unknown))}")
+    swapped = {city: dataclasses.replace(known[city], latitude_first=True) for city in options.latitude_first}
+    layouts = {city: swapped.get(city, known[city]) for city in options.cities or known}
     harmonise_sources(read_collections(spark, options.input), options.output, layouts, options.strict)
 
 
+def infer_layouts(spark: SparkSession, options: Namespace) -> None:
+    """Propose a layout for every GeoJSON file in a folder of city folders, for 'harmonise --layouts'."""
+    propose_layouts(read_collections(spark, options.input), _table(spark, options, "inventory"), options.output)
+
+
+def reproject(spark: SparkSession, options: Namespace) -> None:
+    """Convert a folder's shapefile layers to degrees, each from the system in its .prj file."""
+    reproject_layers(spark, options.input, options.output, options.strict)
+
+
+def similar_images(spark: SparkSession, options: Namespace) -> None:
+    """Group the look-alikes in a Parquet table of downloaded images, and resize each distinct file once."""
+    group_images(read_input(spark, options.input, schemas.MEDIA_IMAGES), options.output, options.max_difference)
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load a folder's inventory/*.csv, its heritage/*.csv or its shapefile layers into a table."""
     if options.kind in EXPORT_KINDS:
-        load_exports(read_landed_files(spark, options.input, ".csv"), EXPORT_KINDS[options.kind], options.output)
+        load_exports(list_landed_files(spark, options.input, ".csv"), EXPORT_KINDS[options.kind], options.output)
     else:
         ingest_layers(read_shapefiles(spark, options.input), options.output)
 
@@ -232,7 +268,7 @@ def _add_tables(command: ArgumentParser, *names: str) -> None:
         command.add_argument(f"--{name}", metavar="PATH", help=f"the {name}: {forms}")
     if "inventory" in names:
         command.add_argument(
-            "--single-line-records", action="store_true", help="no inventory cell spans lines: read its CSV in parallel"
+            "--single-line-records", action="store_true", help="no inventory cell spans lines: read its CSV in one pass"
         )
         command.add_argument("--page-size", type=int, default=PAGE_SIZE, help="records per request to a web address")
         command.add_argument("--run-id", help="pass the id of a run that stopped to keep its pages and finished stages")
@@ -251,6 +287,9 @@ def _add_layers(command: ArgumentParser) -> None:
 
 def _add_media(command: ArgumentParser) -> None:
     command.add_argument("--page-url", metavar="URL", help="a species' media page, with {key} for its id")
+    command.add_argument(
+        "--media-store", metavar="FOLDER", help="keeps media between runs; without --page-url, nothing else is asked"
+    )
     command.add_argument("--recorded-media", metavar="FOLDER", help="or a data folder with recorded answers")
     command.add_argument("--max-in-flight", type=int, default=HttpFetcher.max_in_flight)
     for field in dataclasses.fields(MediaSettings):
@@ -299,21 +338,31 @@ def build_parser() -> ArgumentParser:
     _add_layers(command)
     _add_media(command)
 
-    add(publish).add_argument("--index-in-parts", action="store_true", help="write the map index in parallel parts")
+    add(publish).add_argument("--index-in-parts", action="store_true", help="write only the changed parts of the index")
     add(check_links)
 
     command = add(merge, reads_folder=False)
     _add_tables(command, *TABLES)
     _add_place(command)
 
+    command = add(refresh_layers, reads_folder=False)
+    _add_tables(command, "inventory", "species", "heritage")
+    _add_place(command)
+    _add_layers(command)
+    command.add_argument("--site", action="store_true", help="then write the map index and the tree documents")
+
     _add_tables(add(audit, reads_folder=False), "inventory", "species")
 
     command = add(harmonise)
-    cities = {"nargs": "+", "choices": CITY_LAYOUTS, "metavar": "CITY"}
-    command.add_argument("--cities", default=list(CITY_LAYOUTS), help="replace only these", **cities)
-    command.add_argument("--latitude-first", default=[], help="those that store latitude before longitude", **cities)
+    cities = {"nargs": "+", "default": [], "metavar": "CITY"}
+    command.add_argument("--cities", help="replace only these", **cities)
+    command.add_argument("--latitude-first", help="those that store latitude before longitude", **cities)
+    command.add_argument("--layouts", nargs="+", default=[], metavar="FILE", help="JSON layouts of further cities")
     command.add_argument("--strict", action="store_true", help="fail on two files for a city or too many size labels")
 
+    _add_tables(add(infer_layouts), "inventory")
+    add(reproject).add_argument("--strict", action="store_true", help="fail on an unsupported coordinate system")
+    add(similar_images).add_argument("--max-difference", type=int, default=MAX_DIFFERENCE, help="in bits, of 120")
     add(ingest).add_argument("kind", choices=[*EXPORT_KINDS, "layers"])
     add(mirror)
 
