@@ -32,7 +32,8 @@ class LayeredRelease:
 
     def __init__(self, spark: SparkSession, folder: PathLike) -> None:
         self._spark, self._folder = spark, Location.of(folder)
-        self._assignments = RevisableTable(spark, self._folder / "assignments", ["row_no", *ASSIGNMENT])
+        # The whole site is in the key, so that a search by position also finds the withdrawals of the rows it finds.
+        self._assignments = RevisableTable(spark, self._folder / "assignments", [*SITE, *ASSIGNMENT])
 
     @property
     def edition_folder(self) -> Location:
@@ -93,7 +94,7 @@ class LayeredRelease:
 
 
 def release_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the release of the layer tables, move it to the edition in the shapefiles, and tell whose schedule changed."""
+    """Store the release of the layer tables, move it to the shapefiles' edition, and tell whose schedule changed."""
     output = scratch_folder(spark, "layered-release")
     release, inventory = LayeredRelease(spark, output), spread(load(spark, data_dir, INVENTORY))
 
