@@ -34,8 +34,9 @@ class PolygonIndex:
         # A polygon of usual size is listed in fine cells throughout, so that a join needs no look at the points first.
         leaves = cover(polygons, cell_size).selectExpr("*", "IF(_finest = 0, shift, 0) AS _levels")
         for axis in "xy":
-            within = f"sequence(shiftleft(cell_{axis}, _levels), shiftleft(cell_{axis}, _levels) | ~shiftleft(-1L, _levels))"
-            leaves = leaves.withColumn(f"cell_{axis}", F.explode(F.expr(within)))
+            first = f"shiftleft(cell_{axis}, _levels)"
+            within = F.expr(f"sequence({first}, {first} + (shiftleft(1, _levels) - 1))")
+            leaves = leaves.withColumn(f"cell_{axis}", F.explode(within))
         entries = leaves.selectExpr(*attributes, "shift - _levels AS shift", *CELL_COLUMNS[1:])
         return cls(Grid.store(entries, cell_size, partial(narrowed, size=cell_size)), attributes)
 

@@ -1,19 +1,20 @@
 """Polygons as quadtree covers: square cells that lie inside, outside or on the boundary.
 
 Only boundary cells are split, and cells outside are dropped, so a cover grows with the polygon's outline and not with
-its bounding box. A cell is ``2 ** shift`` units wide. It keeps the ``_edges`` that pass through it and the bit ``_odd``,
-which stands for all other edges; a cell without edges is inside.
+its bounding box. A cell is ``2 ** shift`` units wide. It keeps the ``_edges`` that pass through it and the bit
+``_odd``, which stands for all other edges; a cell without edges is inside.
 
 Why one bit is enough: a point is inside if any path from it to far away crosses the rings an odd number of times. Take
 the path that runs east to the cell's border ``_east`` and then north along that line. The paths of a cell's points
 differ only within the cell, so an edge that stays out of it is crossed by all of them or by none. The same holds for
-any smaller cell within, which can therefore be worked out from the larger one's row alone, without a shuffle.
+any smaller cell within, which can therefore be worked out from the larger one alone, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
 
 from arborline.functions import geometry
 from arborline.functions.sql import literal
+from arborline.operators.balance import spread
 from arborline.operators.grid import MAX_SHIFT, SHIFT_STEP, with_covered_cells
 
 # A polygon is split at most this often, which makes it up to 128 cells across.
@@ -21,76 +22,80 @@ MAX_DEPTH = 7
 CELL_COLUMNS = ["shift", "cell_x", "cell_y", "_edges", "_odd", "_east"]
 # Well above the relative error of the arithmetic, so that an edge is dropped only if it misses a cell for certain.
 _ROUNDING = literal(1e-14)
-_OWN_CELL = "array(struct(shift, cell_x, cell_y))"
-_QUARTERS = """transform(sequence(0, 3), q ->
-    struct(shift - 1 AS shift, 2 * cell_x + q % 2 AS cell_x, 2 * cell_y + q DIV 2 AS cell_y))"""
 
 
 def _side(x: str, y: str) -> str:
+    """Positive if a point lies to the left of the edge ``e``, and 0 if on its line."""
     return f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
 
 
 def _is_crossed(x: str, y: str, east: str) -> str:
-    """Whether the path from a point crosses the edge ``e`` once: as an eastward ray does, but for the ends past its turn."""
+    """Whether the path from a point crosses ``e`` once: as a ray to the east does, but for the ends past its turn."""
     by_ray = f"(e.y1 > {y}) <> (e.y2 > {y}) AND ({_side(x, y)} > 0) = (e.y2 > e.y1)"
     return f"(({by_ray}) <> ((e.x1 >= {east} AND e.y1 > {y}) <> (e.x2 >= {east} AND e.y2 > {y})))"
 
 
+def _passes(x: str, y: str, reach: str) -> str:
+    """Whether ``e`` may touch the square within ``reach`` of a point: neither an axis nor its line separates them."""
+    boxes_meet = (
+        f"least(e.{axis}1, e.{axis}2) <= {centre} + {reach} AND greatest(e.{axis}1, e.{axis}2) >= {centre} - {reach}"
+        for axis, centre in (("x", x), ("y", y))
+    )
+    to_corner = (
+        f"abs(e.{axis}2 - e.{axis}1) * ({reach} + {_ROUNDING} * abs({across}))"
+        for axis, across in (("x", f"{y} - e.y1"), ("y", f"{x} - e.x1"))
+    )
+    return f"{' AND '.join(boxes_meet)} AND nanvl(abs({_side(x, y)}), 0D) <= {' + '.join(to_corner)}"
+
+
 def strictly_contains(x: str, y: str) -> str:
     """Whether a point of a cover's cell is inside its polygon; null on an edge."""
-    between = " AND ".join(f"{at} BETWEEN least(e.{a}1, e.{a}2) AND greatest(e.{a}1, e.{a}2)" for a, at in zip("yx", (y, x)))
-    flipped = f"odd <> {_is_crossed(x, y, '_east')}"
-    return f"aggregate(_edges, _odd, (odd, e) -> IF({between} AND {_side(x, y)} = 0, NULL, {flipped}))"
-
-
-def _parts(cells: str, size: float) -> str:
-    """Those of an array of ``cells`` within the row's own that are not outside, each with the ``CELL_COLUMNS``."""
-    width = f"{literal(size)} * pow(2, c.shift)"
-    placed = f"""transform({cells}, c ->
-        struct(c AS cell, (c.cell_x + 0.5D) * {width} AS x, (c.cell_y + 0.5D) * {width} AS y, {width} / 2 AS half))"""
-    padded = f"""transform({placed}, c -> struct(
-        c.cell AS cell, c.x AS x, c.y AS y, c.x + c.half AS east, c.half + {_ROUNDING} * (abs(c.x) + abs(c.y)) AS reach))"""
-    boxes_meet = " AND ".join(
-        f"least(e.{a}1, e.{a}2) <= c.{a} + c.reach AND greatest(e.{a}1, e.{a}2) >= c.{a} - c.reach" for a in "xy"
-    )
-    corner = " + ".join(f"abs(e.{a}2 - e.{a}1) * (c.reach + {_ROUNDING} * abs(c.{b} - e.{b}1))" for a, b in ("xy", "yx"))
-    passes = f"{boxes_meet} AND nanvl(abs({_side('c.x', 'c.y')}), 0) <= {corner}"
-    cut = f"transform({padded}, c -> struct(c AS at, filter(_edges, e -> {passes}) AS edges))"
+    on_edge = f"""{y} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+        AND {x} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) AND {_side(x, y)} = 0"""
+    return f"aggregate(_edges, _odd, (odd, e) -> IF({on_edge}, NULL, odd <> {_is_crossed(x, y, '_east')}))"
+
+
+def _parts(cells: str, outer: str, size: float) -> str:
+    """Those of an array of ``cells`` within the cell ``outer`` that are not outside, each with the ``CELL_COLUMNS``."""
+    sized = f"transform({cells}, c -> struct(c AS cell, {literal(size / 2)} * pow(2, c.shift) AS half))"
+    x, y = (f"(2D * c.cell.cell_{axis} + 1D) * c.half" for axis in "xy")
+    placed = f"""transform({sized}, c -> struct(c.cell AS cell, {x} AS x, {y} AS y, {x} + c.half AS east,
+        c.half + {_ROUNDING} * (abs({x}) + abs({y})) AS reach))"""
+    own_edges = f"filter({outer}._edges, e -> {_passes('c.x', 'c.y', 'c.reach')})"
+    cut = f"transform({placed}, c -> struct(c.cell AS cell, c.x AS x, c.y AS y, c.east AS east, {own_edges} AS edges))"
     # The centre is inside or not whichever cell is asked, which gives away the smaller one's bit.
-    at_centre = f"aggregate(_edges, _odd, (odd, e) -> odd <> {_is_crossed('p.at.x', 'p.at.y', '_east')})"
-    odd = f"aggregate(p.edges, {at_centre}, (odd, e) -> odd <> {_is_crossed('p.at.x', 'p.at.y', 'p.at.east')})"
-    values = ["p.at.cell.shift", "p.at.cell.cell_x", "p.at.cell.cell_y", "p.edges", odd, "p.at.east"]
+    odd = f"{outer}._odd"
+    for edges, east in ((f"{outer}._edges", f"{outer}._east"), ("c.edges", "c.east")):
+        odd = f"aggregate({edges}, {odd}, (odd, e) -> odd <> {_is_crossed('c.x', 'c.y', east)})"
+    values = ["c.cell.shift", "c.cell.cell_x", "c.cell.cell_y", "c.edges", odd, "c.east"]
     part = ", ".join(f"{value} AS {name}" for value, name in zip(values, CELL_COLUMNS, strict=True))
-    return f"filter(transform({cut}, p -> struct({part})), p -> p._odd OR size(p._edges) > 0)"
+    return f"filter(transform({cut}, c -> struct({part})), c -> c._odd OR size(c._edges) > 0)"
 
 
 def narrowed(cells: DataFrame, size: float) -> DataFrame:
     """Rows that name a cell but have the edges of one around it, made right for their own. Those outside go."""
-    return cells.selectExpr(*cells.drop(*CELL_COLUMNS).columns, f"inline({_parts(_OWN_CELL, size)})")
+    own = _parts("array(struct(shift, cell_x, cell_y))", "struct(_edges, _odd, _east)", size)
+    return cells.selectExpr(*(name for name in cells.columns if name not in CELL_COLUMNS), f"inline({own})")
 
 
 def cover(polygons: DataFrame, size: float) -> DataFrame:
     """The leaves of each polygon's quadtree that are not outside, in place of its closed ``rings``.
 
-    Boundary leaves are ``size`` wide, or on a coarser grid if the polygon is too large to get there in ``MAX_DEPTH``
-    splits. Inside leaves are as large as they can be.
+    Boundary leaves have the shift ``_finest``. That is 0, for a width of ``size``, unless the polygon is too large to
+    get there in ``MAX_DEPTH`` splits. Inside leaves are as large as they can be.
     """
-    attributes = polygons.drop("rings").columns
+    attributes = [name for name in polygons.columns if name != "rings"]
     extent = f"greatest(max_x - min_x, max_y - min_y) / {literal(size)}"
-    boxes = polygons.selectExpr("*", *geometry.bounds_columns("rings")).selectExpr(
-        "*", f"int(least(ceil(log2(greatest({extent}, 1))), {MAX_SHIFT})) AS shift"
-    )
+    boxes = spread(polygons).selectExpr("*", *geometry.bounds_columns("rings"))
+    boxes = boxes.selectExpr("*", f"int(least(ceil(log2(greatest({extent}, 1))), {MAX_SHIFT})) AS shift")
     # Over all edges of closed rings, the turn of the path makes no difference and the bit is 0.
-    roots = with_covered_cells(boxes, size).selectExpr(
-        *attributes,
-        f"ceil(greatest(shift - {MAX_DEPTH}, 0) / {SHIFT_STEP}) * {SHIFT_STEP} AS _finest",
-        *CELL_COLUMNS[:3],
-        f"{geometry.edges('rings')} AS _edges",
-        "false AS _odd",
-        "0D AS _east",
-    )
-    cells, as_it_is = narrowed(roots, size), f"array(struct({', '.join(CELL_COLUMNS)}))"
-    split = f"inline(IF(shift > _finest AND size(_edges) > 0, {_parts(_QUARTERS, size)}, {as_it_is}))"
-    for _ in range(MAX_DEPTH):
-        cells = cells.selectExpr(*attributes, "_finest", split)
-    return cells
+    plane = f"struct({geometry.edges('rings')} AS _edges, false AS _odd, 0D AS _east) AS _plane"
+    finest = f"int(ceil(greatest(shift - {MAX_DEPTH}, 0) / {SHIFT_STEP}) * {SHIFT_STEP}) AS _finest"
+    roots = with_covered_cells(boxes.selectExpr("*", plane, finest), size)
+
+    quarters = """transform(array(0, 1, 2, 3), q ->
+        struct(p.shift - 1 AS shift, 2 * p.cell_x + q % 2 AS cell_x, 2 * p.cell_y + q DIV 2 AS cell_y))"""
+    refined = f"flatten(transform(cells, p -> IF(size(p._edges) > 0, {_parts(quarters, 'p', size)}, array(p))))"
+    root = _parts("array(struct(shift, cell_x, cell_y))", "_plane", size)
+    leaves = f"aggregate(array_repeat(0, shift - _finest), {root}, (cells, level) -> {refined})"
+    return roots.selectExpr(*attributes, "_finest", f"inline({leaves})")
