@@ -3,11 +3,12 @@
 import hashlib
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from arborline.functions import csv_text
-from arborline.functions.sql import literal, literals
+from arborline.functions.sql import computed_once, literal, literals
 from arborline.operators.keyed import lookup
+from arborline.scratch import stored
 from arborline.sinks.merge_table import MergeTable
 from arborline.sources.csv_exports import header_cells
 from arborline.sources.fetchers import Fetcher
@@ -23,12 +24,26 @@ class DownloadFailed(ConnectionError):
     """A page before the end could not be had."""
 
 
-def page_address(address: str, page_no: int, page_size: int) -> str:
-    """``address`` with the ``$limit`` and ``$offset`` of a page, counted from 1, in place of any that it has."""
+def paged_address(address: str, limit: int, offset: int) -> str:
+    """``address`` with this ``$limit`` and ``$offset`` in place of any that it has."""
     parts = urlsplit(address)
     kept = [pair for pair in parts.query.split("&") if unquote(pair).split("=")[0] not in ("", "$limit", "$offset")]
-    paging = [f"$limit={page_size}", f"$offset={(page_no - 1) * page_size}"]
-    return parts._replace(query="&".join([*kept, *paging])).geturl()
+    return parts._replace(query="&".join([*kept, f"$limit={limit}", f"$offset={offset}"])).geturl()
+
+
+def _usable_answers(spark: SparkSession, addresses: dict[int, str], fetcher: Fetcher, header: str) -> DataFrame:
+    """The pages that came with status 200 and with ``header``, and that do not break off within a record."""
+    values = ", ".join(f"({literals([address, number])})" for number, address in addresses.items())
+    wanted = spark.sql(f"VALUES {values}").toDF("key", "page_no")
+    answers = lookup(fetcher(wanted.select("key")).where("http_status = 200"), wanted, ["key"])
+    texts = answers.selectExpr("page_no", "key AS page_url", "make_valid_utf8(string(body)) AS page_text")
+    headers, last = header_cells("page_text"), "try_element_at(records, -1)"
+    is_whole = rf"endswith(page_text, '\n') OR size({csv_text.cells(last)}) >= size({headers})"
+    return (
+        texts.selectExpr("*", computed_once(csv_text.records("page_text"), "records"))
+        .where(f"array_contains({headers}, {literal(header)}) AND ({is_whole})")
+        .selectExpr(*texts.columns, "size(records) - 1 AS n_records", f"sha2({last}, 256) AS last_record")
+    )
 
 
 def download_pages(
@@ -36,22 +51,31 @@ def download_pages(
 ) -> DataFrame:
     """``page_no``, ``page_url`` and ``page_text`` of every page, up to the first with fewer than ``page_size`` records.
 
-    An answer counts only with status 200 and with ``header`` among its headers, so neither an error page nor an empty
-    body can pass for the end. Pages are kept in ``store``, and calling again with it requests only the others.
+    Neither an error page nor a cut-off body can pass for the end: a short page counts only once a further request,
+    which starts at the supposedly last record, has brought that record and no other. Pages that count are kept in
+    ``store``, and calling again with it requests only the others.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one record")
-    download = hashlib.sha256(page_address(address, 1, page_size).encode()).hexdigest()[:16]
-    pages = MergeTable(spark, Location.of(store) / download)
+
+    def address_of(page_no: int) -> str:
+        return paged_address(address, page_size, (page_no - 1) * page_size)
+
+    def is_the_end(page: Row) -> bool:
+        total = (page.page_no - 1) * page_size + page.n_records
+        again = _usable_answers(spark, {0: paged_address(address, 2, max(total - 1, 0))}, fetcher, header)
+        return any(
+            tail.n_records == min(total, 1) and (tail.last_record == page.last_record or not page.n_records)
+            for tail in again.select("n_records", "last_record").collect()
+        )
 
     def request(numbers: list[int]) -> DataFrame:
-        values = ", ".join(f"({literals([page_address(address, number, page_size), number])})" for number in numbers)
-        wanted = spark.sql(f"VALUES {values}").toDF("key", "page_no")
-        answers = lookup(fetcher(wanted.select("key")).where("http_status = 200"), wanted, ["key"])
-        texts = answers.selectExpr("page_no", "key AS page_url", "make_valid_utf8(string(body)) AS page_text")
-        headed = texts.where(f"array_contains({header_cells('page_text')}, {literal(header)})")
-        return headed.selectExpr("*", f"size({csv_text.records('page_text')}) - 1 AS n_records")
+        answers = stored(_usable_answers(spark, dict(zip(numbers, map(address_of, numbers))), fetcher, header))
+        short = answers.where(f"n_records < {page_size}").select("page_no", "n_records", "last_record").collect()
+        end = min(short).page_no if short and is_the_end(min(short)) else None
+        return answers.where(f"n_records >= {page_size} OR page_no = {literal(end)}").drop("last_record")
 
+    pages = MergeTable(spark, Location.of(store) / hashlib.sha256(address_of(1).encode()).hexdigest()[:16])
     wave, attempts = range(1, FIRST_WAVE + 1), 0
     while True:
         in_wave = f"page_no BETWEEN {wave[0]} AND {wave[-1]}"
@@ -59,7 +83,7 @@ def download_pages(
         last = min((number for number in sizes if sizes[number] < page_size), default=None)
         if missing := [number for number in wave if number not in sizes and (last is None or number < last)]:
             if attempts == ATTEMPTS:
-                raise DownloadFailed(f"no usable answer from {page_address(address, missing[0], page_size)}")
+                raise DownloadFailed(f"no usable answer from {address_of(missing[0])}")
             pages.merge(request(missing))
             attempts += 1
         elif last:

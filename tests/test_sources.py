@@ -1,6 +1,7 @@
 """Reading sheets, and fetching from a service that fails. No test opens a connection; the service is a stand-in."""
 
 import io
+import re
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,7 @@ from arborline.sources import json_stream
 from arborline.sources.fetchers import HttpFetcher, fetch_once, http_get
 from arborline.sources.paged_csv import DownloadFailed, download_pages
 from arborline.sources.tables import read_csv, read_input
-from tests.builders import csv_text, read_tree, write_tree
+from tests.builders import csv_text, read_tree, rows_frame, write_tree
 
 
 def test_a_sheet_is_typed_and_keeps_its_text_exact(spark, tmp_path):
@@ -100,6 +101,32 @@ def test_a_failing_page_is_never_the_end_and_a_restart_asks_only_for_it(spark, t
         download({2})
     pages = sorted(download({14}).collect())
 
-    assert asked == [[0, 2, 4, 6], [2], [2], [2], list(range(8, 24, 2))]
+    assert asked == [[0, 2, 4, 6], [2], [2], [2], list(range(8, 24, 2)), [n_records - 1]]
     assert [page.page_no for page in pages] == list(range(1, n_records // 2 + 2))
     assert [int(line) for page in pages for line in page.page_text.split()[1:]] == list(range(n_records))
+
+
+# Where a page of "id,name" and lines like "10,tree" breaks off: after the header, after a whole record, within a
+# record, and within the last cell of the very last record.
+@pytest.mark.parametrize(("offset", "n_bytes"), [(5, 8), (5, 24), (5, 26), (10, 16), (10, 22)])
+def test_a_cut_off_page_is_requested_again_and_never_stored(spark, tmp_path, offset, n_bytes):
+    lines = [f"{number},tree\n" for number in range(10, 22)]
+
+    def download(n_cuts):
+        def fetcher(keys):
+            answers = []
+            for (url,) in keys.collect():
+                limit, start = map(int, re.findall(r"=(\d+)", url))
+                body = "".join(["id,name\n", *lines[start : start + limit]]).encode()
+                is_hit = (limit, start) == (5, offset)
+                answers.append((url, 200, body[:n_bytes] if is_hit and next(cuts, False) else body))
+            return rows_frame(spark, answers, "key string, http_status int, body binary")
+
+        cuts = iter([True] * n_cuts)
+        return download_pages(spark, "https://portal.example/all.csv", fetcher, tmp_path, "id", page_size=5)
+
+    with pytest.raises(DownloadFailed, match=f"offset={offset}"):
+        download(n_cuts=99)
+    pages = sorted(download(n_cuts=1).collect())
+
+    assert [line for page in pages for line in page.page_text.splitlines(keepends=True)[1:]] == lines
