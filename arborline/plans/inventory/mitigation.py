@@ -1,109 +1,57 @@
 """The compensation due for felled trees, by the trunk formula: cross-section × unit price × species rating."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arborline.functions.sql import literal, literals
-from arborline.functions.text import folded, normalised
-from arborline.operators.keyed import aggregate, keep_last, lookup
+from arborline.operators.keyed import keep_last, lookup
 from arborline.plans.inventory.history import edited_tree_states
-from arborline.plans.inventory.trees import is_empty_site, standing_trees
-from arborline.plans.species.sheet import species_by_name, with_species
-from arborline.schemas import INVENTORY, RATINGS, SPECIES, UPDATES
-from arborline.scratch import checkpointed
-from arborline.session import concurrently
+from arborline.plans.inventory.trees import is_empty_site
+from arborline.schemas import INVENTORY, RATINGS, UPDATES
 from arborline.sources.tables import load
 
-# The share of full value for species rating groups 1 to 5, as the city's mitigation rules set it.
-RATING_BY_GROUP = (0.9, 0.7, 0.5, 0.3, 0.1)
-UNRATED_GROUP = 3
-# A planning figure in dollars; pass the tariff in force to price real claims.
-PRICE_PER_SQUARE_INCH = 60.0
+# The percentage of full value for species rating groups 1 to 5, as the city's mitigation rules set it.
+PERCENT_BY_GROUP = (90, 70, 50, 30, 10)
+# In dollars; pass the tariff in force to price real claims.
+PRICE_PER_SQUARE_INCH = 100.0
 
 # The middle of the trunk class, or the one bound that it has, as the open-ended top class does.
-_LOW, _HIGH = "IF(dbh_min >= 0, dbh_min, NULL)", "IF(dbh_max > 0, dbh_max, NULL)"
-_TRUNK_INCHES = f"nullif((double(coalesce({_LOW}, {_HIGH})) + coalesce({_HIGH}, {_LOW})) / 2, 0)"
+_LOW, _HIGH = "IF(dbh_min >= 0, dbh_min, NULL)", "IF(dbh_max >= 0, dbh_max, NULL)"
+_TRUNK_INCHES = f"(double(coalesce({_LOW}, {_HIGH})) + coalesce({_HIGH}, {_LOW})) / 2"
 
 
-def with_rating_group(trees: DataFrame, species: DataFrame, ratings: DataFrame | None) -> DataFrame:
-    """Add each tree's ``rating_group``, from 1 (most valued) to 5.
-
-    It is the last valid entry of the sheet ``ratings`` for its name, regardless of case and spacing. Of the species
-    without one, the invasive rate lowest, and the others move up from the middle by one group each for being native
-    and for being threatened.
-    """
-    native = f"int({folded('nativity')} <=> 'native')"
-    threatened = f"int(({folded('iucn_status')} IN ('vulnerable', 'endangered', 'critically endangered')) IS TRUE)"
-    derived = f"""CASE {folded('ipc_rating')} WHEN 'high' THEN 5 WHEN 'moderate' THEN 4
-        ELSE {UNRATED_GROUP} - {native} - {threatened} END"""
-    by_traits = with_species(trees, species_by_name(species).selectExpr("botanical_name", f"{derived} AS derived"))
-    sheet = trees.sparkSession.createDataFrame([], RATINGS.ddl).limit(0) if ratings is None else ratings
-    entries = sheet.selectExpr(f"{normalised('botanical_name')} AS name", "row_no", "rating_group AS rated")
-    rated = keep_last(entries.where("name IS NOT NULL AND rated BETWEEN 1 AND 5"), ["name"], ["row_no"]).drop("row_no")
-    found = lookup(by_traits.selectExpr("*", f"{normalised('name_botanical')} AS name"), rated, ["name"])
-    return found.selectExpr(*trees.columns, f"coalesce(rated, derived, {UNRATED_GROUP}) AS rating_group")
+def species_percentages(ratings: DataFrame) -> DataFrame:
+    """Per exact ``name_botanical``, the ``rating_pct`` of its last entry; null if that has no valid group."""
+    percent = f"IF(rating_group > 0, get(array({literals(PERCENT_BY_GROUP)}), rating_group - 1), NULL) AS rating_pct"
+    entries = keep_last(ratings.where("botanical_name <> ''"), ["botanical_name"], ["row_no"])
+    return entries.selectExpr("botanical_name AS name_botanical", percent)
 
 
 def fellings(inventory: DataFrame, updates: DataFrame) -> DataFrame:
     """Each update that reports a stump or a vacant site where a tree stood, with that tree's last name and trunk.
 
-    A withdrawn record says nothing about the site and is passed over. A replanted site can be felled again.
+    A delete only withdraws a record, so it is no felling and none follows it. A replanted site can be felled again.
     """
-    columns = ["name_botanical", "dbh_min", "dbh_max", "district"]
-    states = edited_tree_states(inventory, updates.where("NOT is_deleted"), columns)
+    columns = ["name_botanical", "dbh_min", "dbh_max"]
+    states = edited_tree_states(inventory, updates, columns)
+    did_stand = f"NOT before.is_deleted AND NOT {is_empty_site('before.name_botanical')}"
     return (
-        states.scan(previous={"before": f"struct({', '.join(columns)})"})
-        .rows.where(f"{is_empty_site()} AND before IS NOT NULL AND NOT {is_empty_site('before.name_botanical')}")
-        .selectExpr("tree_id", "update_id", "modified_at AS felled_at", "before.*")
+        states.scan(previous={"before": f"struct(is_deleted, {', '.join(columns)})"})
+        .rows.where(f"{is_empty_site()} AND {did_stand}")
+        .selectExpr("tree_id", "update_id", "modified_at AS felled_at", *(f"before.{name}" for name in columns))
     )
 
 
 def price_fellings(
-    inventory: DataFrame,
-    updates: DataFrame,
-    species: DataFrame,
-    ratings: DataFrame | None = None,
-    price_per_square_inch: float = PRICE_PER_SQUARE_INCH,
+    inventory: DataFrame, updates: DataFrame, ratings: DataFrame, price_per_square_inch: float = PRICE_PER_SQUARE_INCH
 ) -> DataFrame:
-    """One row per felling with its ``value_usd``.
-
-    A tree that was never measured is given the mean trunk of its species, or else of all trees;
-    ``trunk_source`` says which was used.
-    """
-    measured = standing_trees(inventory).selectExpr("name_botanical", f"{_TRUNK_INCHES} AS inches")
-    felled, trunks = concurrently(
-        inventory.sparkSession,
-        lambda: fellings(inventory, updates),
-        lambda: checkpointed(aggregate(measured, ["name_botanical"], "sum(inches) AS total", "count(inches) AS n")),
-    )
-    overall_mean = trunks.select(F.expr("try_divide(sum(total), sum(n))")).scalar()
-    species_means = trunks.where("name_botanical <> ''").selectExpr("name_botanical", "try_divide(total, n) AS usual")
-    rating = f"element_at(array({literals(RATING_BY_GROUP)}), rating_group)"
-    source = """CASE
-        WHEN own > 0 THEN 'measured'
-        WHEN usual > 0 THEN 'species mean'
-        WHEN overall > 0 THEN 'overall mean' END"""
-    return (
-        with_rating_group(lookup(felled, species_means, ["name_botanical"]), species, ratings)
-        .withColumns({"own": F.expr(_TRUNK_INCHES), "overall": overall_mean})
-        .selectExpr(
-            "tree_id",
-            "update_id",
-            "felled_at",
-            "district",
-            "name_botanical",
-            "coalesce(own, usual, overall) AS trunk_in",
-            f"{source} AS trunk_source",
-            "rating_group",
-        )
-        .selectExpr(
-            "*",
-            f"{rating} AS species_rating",
-            f"round(pi() * pow(trunk_in / 2, 2) * {literal(price_per_square_inch)} * {rating}, 2) AS value_usd",
-        )
+    """One row per felling with its ``compensation``. That is null for an unmeasured or unrated tree, not a guess."""
+    rated = lookup(fellings(inventory, updates), species_percentages(ratings), ["name_botanical"]).selectExpr(
+        "tree_id", "update_id", "felled_at", "name_botanical", f"{_TRUNK_INCHES} AS diameter_in", "rating_pct"
     )
+    full_value = f"{literal(float(price_per_square_inch))} * pi() * pow(diameter_in / 2, 2)"
+    return rated.selectExpr("*", f"{full_value} * rating_pct / 100 AS compensation")
 
 
 def mitigation_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is owed for each tree that the updates report as felled, from its trunk and its species' rating."""
-    return price_fellings(*(load(spark, data_dir, table) for table in (INVENTORY, UPDATES, SPECIES, RATINGS)))
+    return price_fellings(*(load(spark, data_dir, table) for table in (INVENTORY, UPDATES, RATINGS)))

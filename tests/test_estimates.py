@@ -11,7 +11,7 @@ import pytest
 
 from arborline.plans.cities.harmonise import load_harmonised
 from arborline.plans.inventory.extracts import field_check_sample, write_field_sample
-from arborline.plans.inventory.mitigation import mitigation_value, price_fellings
+from arborline.plans.inventory.mitigation import price_fellings
 from arborline.plans.inventory.trees import EMPTY_SITE_NAMES, standing_trees
 from arborline.plans.maintenance.crews import crew_area_clusters, write_crew_routes
 from arborline.plans.models.height import predict_heights, train_height_model
@@ -22,7 +22,7 @@ from arborline.plans.spatial.schedules import load_layers
 from arborline.plans.spatial.snapping import approx_segment_distance_quantiles
 from arborline.plans.spatial.zones import approx_zone_overlaps
 from arborline.plans.species.composition import approx_species_richness
-from arborline.schemas import INVENTORY, PLANTING, RATINGS, SPECIES, UPDATES
+from arborline.schemas import INVENTORY, PLANTING, RATINGS, UPDATES
 from arborline.sinks.reports import read_report
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import current_version
@@ -235,6 +235,7 @@ def test_a_felling_is_priced_by_the_tree_that_stood_there(spark):
         {"tree_id": 2, "name_botanical": "Oak"},
         {"tree_id": 3, "name_botanical": "Weed", "dbh_min": 30},
         {"tree_id": 4, "name_botanical": "Stump"},
+        {"tree_id": 6, "name_botanical": "Weed", "dbh_min": 30, "dbh_max": -1},
     )
     updates = frame(
         spark,
@@ -245,29 +246,16 @@ def test_a_felling_is_priced_by_the_tree_that_stood_there(spark):
         update(3, 2, "Vacant site"),
         update(4, 1, "Vacant site"),
         update(5, 1, "Stump"),
+        update(6, 1, "Stump"),
     )
-    species = frame(
-        spark,
-        SPECIES,
-        {"botanical_name": "Oak", "nativity": "Native", "iucn_status": "endangered"},
-        {"botanical_name": "Weed", "nativity": "native", "ipc_rating": "high"},
-    )
+    entries = [("Oak", 5), ("Oak", 1), ("oak", 2), ("New", 3), ("New", 6), ("Weed", 5)]
+    ratings = frame(spark, RATINGS, *({"botanical_name": name, "rating_group": group} for name, group in entries))
 
-    priced = price_fellings(inventory, updates, species, price_per_square_inch=100 / math.pi)
+    priced = price_fellings(inventory, updates, ratings, price_per_square_inch=100 / math.pi)
 
-    assert sorted(priced.select("update_id", "name_botanical", "trunk_in", "trunk_source", "value_usd").collect()) == [
-        (1, "Oak", 10.0, "measured", 2500 * 0.9),
-        (4, "New", 20.0, "overall mean", 10000 * 0.5),
-        (5, "Oak", 10.0, "species mean", 2500 * 0.9),
-        (7, "Weed", 30.0, "measured", 22500 * 0.1),
+    assert sorted(priced.drop("tree_id", "felled_at").collect()) == [
+        (1, "Oak", 10, 90, pytest.approx(2250)),
+        (4, "New", None, None, None),
+        (5, "Oak", None, 90, None),
+        (10, "Weed", 30, 10, pytest.approx(2250)),
     ]
-    ratings = frame(spark, RATINGS, *({"botanical_name": " WEED", "rating_group": group} for group in (1, 2, 6, None)))
-    rated = price_fellings(inventory, updates, species, ratings)
-    assert dict(rated.select("name_botanical", "rating_group").collect()) == {"Oak": 1, "New": 3, "Weed": 2}
-
-
-def test_every_felling_in_the_tables_has_a_price(spark, awkward_dir):
-    rows = rows_of(mitigation_value(spark, awkward_dir))
-
-    assert len({row["update_id"] for row in rows}) == len(rows) > 20
-    assert all(row["value_usd"] > 0 and row["name_botanical"] not in EMPTY_SITE_NAMES for row in rows)
