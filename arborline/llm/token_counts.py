@@ -12,6 +12,7 @@ none, and further columns are ignored.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -32,6 +33,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Places where that pattern always starts a new pre-token, whatever lies beyond the two adjacent characters.
 FIRM_BORDER = r"(?<=\P{White_Space})(?=[\t\n\r ])|(?<=[\p{L}\p{N}])(?=\p{P})"
 LEAF_CHARS = 128
+# On a long run of white space the tokenizer's own pattern overflows its stack, so it is not given a longer leaf.
+LONGEST_PLAIN_LEAF = 10_000
 
 _SUMS = pa.list_(pa.int32())
 TREES = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_tokens": pa.int64(), "chars": _SUMS, "tokens": _SUMS})
@@ -53,7 +56,18 @@ def load_encoding(ranks_file: str | None = None) -> tiktoken.Encoding:
 def leaf_encoder(encoding: tiktoken.Encoding, leaf_chars: int) -> Callable[[str], list[Leaf]]:
     """A function that cuts a text at the first firm border after every ``leaf_chars`` characters, and counts."""
     cut = regex.compile(rf".{{{leaf_chars}}}.*?(?:{FIRM_BORDER})|.+", regex.DOTALL).findall
-    return lambda text: [(len(leaf), len(encoding.encode_ordinary(leaf))) for leaf in cut(text)]
+
+    @functools.cache
+    def without_pattern() -> tiktoken.Encoding:
+        ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(leaf: str) -> int:
+        if len(leaf) <= LONGEST_PLAIN_LEAF:
+            return len(encoding.encode_ordinary(leaf))
+        return sum(len(without_pattern().encode_ordinary(piece[0])) for piece in regex.finditer(PRE_TOKEN, leaf))
+
+    return lambda text: [(len(leaf), count(leaf)) for leaf in cut(text)]
 
 
 @dataclass
