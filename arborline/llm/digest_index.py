@@ -80,24 +80,19 @@ class DigestIndex:
         """Take the index out of the session's catalogue. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-    def unseen(self, digests: DataFrame, prefer_best: bool = False) -> DataFrame:
+    def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that :meth:`add` would append for these rows of :func:`text_digests`."""
         best = keep_first(digests, ["digest"], BEST_FIRST).repartition(self.buckets, "digest")
         # Observing the entries also keeps Spark from moving the join ahead of their reduction and bucketing.
-        offered = best.observe("delivery", F.count("*").alias("n_texts")).alias("new")
-        is_known = "new.digest = old.digest"
-        if prefer_best:
-            is_known += " AND (old.n_chars > new.n_chars OR old.n_chars = new.n_chars AND old.doc_id <= new.doc_id)"
-        return offered.join(self.spark.table(self.table).alias("old").hint("merge"), F.expr(is_known), "left_anti")
-
-    def add(self, digests: DataFrame, prefer_best: bool = False) -> None:
-        """Append the best document of each text that the index lacks.
-
-        A document from an earlier delivery normally stays for good. With ``prefer_best`` a better copy takes over,
-        so that the outcome does not depend on the order of deliveries. Repeating a delivery, whether it ended or
-        was stopped halfway, appends only what is missing.
+        offered = best.observe("delivery", F.count("*").alias("n_texts"))
+        return offered.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
+
+    def add(self, digests: DataFrame) -> None:
+        """Append the best document of each text that the index lacks; one from an earlier delivery stays for good.
+
+        Repeating a delivery, whether it ended or was stopped halfway, appends only what is missing.
         """
-        self.unseen(digests, prefer_best).select("digest", "doc_id", "n_chars").write.insertInto(self.table)
+        self.unseen(digests).select("digest", "doc_id", "n_chars").write.insertInto(self.table)
 
     def decide(self, digests: DataFrame) -> DataFrame:
         """For added documents: ``keep_id``, ``group_size`` (equal texts among these), ``kept`` and ``text_sha256``."""
@@ -113,13 +108,14 @@ class DigestIndex:
 def find_exact_duplicates(docs: DataFrame, index_folder: PathLike | None = None, deliveries: int = 2) -> DataFrame:
     """Add ``docs`` to an index, by default a new one, and return :meth:`DigestIndex.decide` for all of them.
 
-    They are added in ``deliveries`` even parts, each committed on its own, which does not affect the result. Null,
-    empty and blank texts form one group. Rows without an id are left out, and rows that share one count once.
+    A text that the index already has keeps its earlier document. The texts are added in ``deliveries`` even parts, each
+    committed on its own, which does not affect the result. Null, empty and blank texts form one group. Rows without an
+    id are left out, and rows that share one count once.
     """
     spark, digests = docs.sparkSession, text_digests(docs)
     with closing(DigestIndex.open(spark, index_folder or scratch_folder(spark, "digest-index"))) as index:
         for delivery in range(deliveries):
-            index.add(digests.where(f"pmod(xxhash64(doc_id), {deliveries}) = {delivery}"), prefer_best=True)
+            index.add(digests.where(f"pmod(xxhash64(digest), {deliveries}) = {delivery}"))
         return index.decide(digests)
 
 

@@ -46,3 +46,17 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert sorted(
         (row.doc_id, row.text, row.digest) for row in kept.collect()
     ) == [(1, "twice", "mine"), (3, "b ", "mine"), (4, None, "mine")]
+
+
+def test_a_kept_index_lets_each_text_through_once_however_good_its_later_copies_are(spark, tmp_path):
+    def kept(texts, first_id):
+        delivery = documents(spark, texts, first_id)
+        return sorted(row.doc_id for row in drop_exact_duplicates(delivery, tmp_path).collect())
+
+    assert kept(["elm", "e lm"], first_id=50) == [51]
+    assert kept(["e l m\n", "oak"], first_id=60) == kept(["e l m\n", "oak"], first_id=60) == [61]
+    assert kept(["e lm", "oak"], first_id=1) == []
+
+
+def test_an_empty_table_has_no_decisions(spark, empty_dir):
+    assert exact_duplicates(spark, empty_dir).isEmpty()
