@@ -1,9 +1,10 @@
 """A quality classifier: the nearest labelled neighbours in a latent semantic space vote.
 
 A text's *terms* are its words, their shapes (``Hello,`` is ``Aa,``), pairs of adjacent shapes, and marks for words
-that are new or repeated. Their TF-IDF weights are projected on the leading singular vectors of the labelled
-examples. The examples' vectors are broadcast, and every document is compared with all of them by exact cosine
-products, a block of documents at a time. Scoring shuffles nothing.
+that are new or repeated. Every term counts: the most frequent have a column each, and all others are hashed into a few
+shared columns. The TF-IDF weights are projected on the leading singular vectors of the labelled examples. The
+examples' vectors are broadcast, and every document is compared with all of them by exact cosine products, a block of
+documents at a time. Scoring shuffles nothing.
 
 Texts of any length are counted whole. Every row gets a score, also one with a null or repeated id, and equal texts get
 equal scores. An empty table has no scores, and further columns are ignored or carried through.
@@ -11,6 +12,8 @@ equal scores. An empty table has no scores, and further columns are ignored or c
 
 from __future__ import annotations
 
+import itertools
+import zlib
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -27,7 +30,8 @@ from arborline.operators.keyed import aggregate
 from arborline.scratch import stored
 
 MAX_EXAMPLES = 10_000
-VOCABULARY = 1024
+OWN_COLUMNS = 1024
+SHARED_COLUMNS = 256
 DIMENSIONS = 48
 NEIGHBOURS = 9
 # A vote weighs its cosine to this power, so that a rare kind of text is not outvoted by distant neighbours.
@@ -88,7 +92,7 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, term.view(np.int64), count
 
 
-def _term_lists(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+def term_lists(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
     """Each text's terms, and their counts."""
     text, term, count = _term_counts(texts)
     order, lengths = np.argsort(text, kind="stable"), np.bincount(text, minlength=len(texts))
@@ -99,19 +103,19 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.float32(1e-12))
 
 
-def _weighted_blocks(
-    terms: pa.Array, counts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Unit-length TF-IDF rows over the sorted ``vocabulary``, ``BLOCK_DOCS`` at a time."""
+def _column_counts(terms: pa.Array, counts: pa.Array, vocabulary: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
+    """Rows of counts, ``BLOCK_DOCS`` at a time. Terms outside the sorted ``vocabulary`` share the columns after it."""
     for start in range(0, len(terms), BLOCK_DOCS):
         block = terms.slice(start, BLOCK_DOCS)
         term, count = block.flatten().to_numpy(), counts.slice(start, BLOCK_DOCS).flatten().to_numpy()
         row = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
-        column = np.minimum(vocabulary.searchsorted(term), len(vocabulary) - 1)
-        known = vocabulary[column] == term
-        weights = np.zeros((len(block), len(vocabulary)), np.float32)
-        weights[row[known], column[known]] = np.sqrt(count[known]) * idf[column[known]]
-        yield _unit_rows(weights)
+        own = np.minimum(vocabulary.searchsorted(term), len(vocabulary) - 1)
+        column = np.where(vocabulary[own] == term, own, len(vocabulary) + term % (n_columns - len(vocabulary)))
+        yield np.bincount(row * n_columns + column, count, len(block) * n_columns).reshape(-1, n_columns)
+
+
+def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    return _unit_rows(np.sqrt(counts, dtype=np.float32) * idf)
 
 
 def weighted_votes(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
@@ -140,20 +144,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
 class NeighbourClassifier:
     vocabulary: np.ndarray
     idf: np.ndarray
-    # From the vocabulary's weights to the latent space.
+    # From the columns' weights to the latent space.
     projection: np.ndarray
     examples: np.ndarray
     labels: np.ndarray
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, dimensions: int = DIMENSIONS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        dimensions: int = DIMENSIONS,
+        own_columns: int = OWN_COLUMNS,
+        shared_columns: int = SHARED_COLUMNS,
     ) -> NeighbourClassifier:
         """Learn from the :func:`labelled_sample`, whose ``max_examples`` bounds the model and the cost of a score."""
 
         def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
-                terms, counts = _term_lists(batch["text"])
+                terms, counts = term_lists(batch["text"])
                 yield batch.drop_columns("text").append_column("terms", terms).append_column("counts", counts)
 
         cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -164,26 +174,32 @@ class NeighbourClassifier:
             .where("size(terms) > 0")
         )
         entries = counted.selectExpr("inline(arrays_zip(terms, counts)) AS (term, n)")
-        frequencies = aggregate(entries, ["term"], "count(*) AS n_texts", "sum(floor(sqrt(n))) AS mass")
-        frequent = frequencies.orderBy(F.desc("mass"), "term").limit(VOCABULARY).toArrow().sort_by("term")
-        vocabulary = frequent["term"].to_numpy()
+        masses = aggregate(entries, ["term"], "sum(floor(sqrt(n))) AS mass")
+        vocabulary = np.sort(masses.orderBy(F.desc("mass"), "term").limit(own_columns).toArrow()["term"].to_numpy())
         if not len(vocabulary):
             return cls(*[np.empty(0)] * 5)
+        n_columns = len(vocabulary) + shared_columns
 
-        def in_vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def in_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known = np.isin(batch["terms"].flatten().to_numpy(), vocabulary)
-                lengths = np.bincount(batch["terms"].value_parent_indices().to_numpy()[known], minlength=len(batch))
-                kept = [as_lists(batch[name].flatten().to_numpy()[known], lengths) for name in ("terms", "counts")]
-                yield pa.record_batch([batch["example"], batch["quality"], *kept], batch.schema.names)
-
-        table = counted.mapInArrow(in_vocabulary, counted.schema).toArrow().sort_by("example")
-        terms, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-        idf = np.log1p(len(table) / frequent["n_texts"].to_numpy()).astype(np.float32)
+                blocks = _column_counts(batch["terms"], batch["counts"], vocabulary, n_columns)
+                rows = [zlib.compress(row, 1) for block in blocks for row in block.astype(np.uint32)]
+                yield batch.select(["example", "quality"]).append_column("counts", pa.array(rows, pa.binary()))
+
+        # Most of a row is zeros, so the examples reach the driver packed, and are unpacked a block at a time.
+        table = counted.mapInArrow(in_columns, "example bigint, quality double, counts binary").toArrow()
+        table = table.sort_by("example")
+
+        def blocks() -> Iterator[np.ndarray]:
+            for rows in itertools.batched(table["counts"].to_pylist(), BLOCK_DOCS):
+                yield np.frombuffer(b"".join(map(zlib.decompress, rows)), np.uint32).reshape(-1, n_columns)
+
+        n_texts = sum(np.count_nonzero(block, axis=0) for block in blocks())
+        idf = np.log1p(len(table) / np.maximum(n_texts, 1)).astype(np.float32)
         # The right singular vectors of the examples' matrix are the eigenvectors of its Gram matrix.
-        gram = sum(block.T @ block for block in _weighted_blocks(terms, counts, vocabulary, idf))
+        gram = sum(weights.T @ weights for weights in (_tf_idf(block, idf) for block in blocks()))
         projection = np.linalg.eigh(gram)[1][:, -min(dimensions, len(table)) :].astype(float)
-        latent = np.concatenate([block @ projection for block in _weighted_blocks(terms, counts, vocabulary, idf)])
+        latent = np.concatenate([_tf_idf(block, idf) @ projection for block in blocks()])
         return cls(vocabulary, idf, projection, _unit_rows(latent), table["quality"].to_numpy())
 
     def score(self, docs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -204,14 +220,13 @@ class NeighbourClassifier:
         return valid.mapInArrow(vote, "doc_id bigint, score double")
 
     def _votes(self, texts: pa.Array, neighbours: int) -> np.ndarray:
-        terms, counts = _term_lists(texts)
+        terms, counts = term_lists(texts)
         has_words = terms.value_lengths().to_numpy() > 0
         if not len(self.labels):
             return has_words.astype(float)
-        scores = [
-            weighted_votes(_unit_rows(block @ self.projection) @ self.examples.T, self.labels, neighbours)
-            for block in _weighted_blocks(terms, counts, self.vocabulary, self.idf)
-        ]
+        blocks = _column_counts(terms, counts, self.vocabulary, len(self.idf))
+        latent = (_unit_rows(_tf_idf(block, self.idf) @ self.projection) for block in blocks)
+        scores = [weighted_votes(vectors @ self.examples.T, self.labels, neighbours) for vectors in latent]
         return np.concatenate(scores) * has_words
 
 

@@ -1,6 +1,9 @@
 """Small corpora for the tests. Every text, page and address here is made up."""
 
 import random
+import shutil
+import zlib
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -40,6 +43,14 @@ def by_sql(statement: str, data_dir: str) -> Rows:
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
+def with_held_out_rows_changed(data_dir: str, folder: Path, table: str, change: Callable[[dict], dict]) -> str:
+    """A copy of a data folder in which the rows of held-out documents in one table have other values."""
+    given = pq.read_table(shutil.copytree(data_dir, folder, dirs_exist_ok=True) / f"{table}.parquet")
+    rows = [row | change(row) if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 else row for row in given.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows, given.schema), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def write_odd_corpus(source_dir: str, folder: Path) -> None:
     """The corpus tables with null, blank, very long, repeated and oddly spelled rows added."""
     tables = {

@@ -7,8 +7,8 @@ import pytest
 from arborline.llm import language
 from arborline.llm.language import LanguageModel, document_languages
 from tests.builders import rows_frame
-from tests.comparing import rows_of, table_rows
-from tests.llm.corpus import DOCUMENTS, documents
+from tests.comparing import assert_same_rows, rows_of, table_rows
+from tests.llm.corpus import DOCUMENTS, documents, with_held_out_rows_changed
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):
@@ -56,3 +56,13 @@ def test_without_documents_or_labels_nothing_is_determined(spark, empty_dir):
 
     assert document_languages(spark, empty_dir).collect() == []
     assert LanguageModel.fit(docs).predict(docs).collect() == [(0, "und", 0.0)]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = LanguageModel.fit(rows_frame(spark, [(1, "same", "yy"), (2, "same", "xx")], DOCUMENTS))
+    assert model.predict(documents(spark, ["same"])).collect() == [(0, "xx", 0.5)]
+
+
+def test_held_out_languages_have_no_say(spark, corpus_dir, tmp_path):
+    mislabelled = with_held_out_rows_changed(corpus_dir, tmp_path, "documents", lambda row: {"lang": "zz"})
+    assert_same_rows(document_languages(spark, mislabelled), rows_of(document_languages(spark, corpus_dir)))

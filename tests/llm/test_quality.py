@@ -1,12 +1,13 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from arborline.llm.quality import SHARPNESS, NeighbourClassifier, quality_scores, weighted_votes
+from arborline.llm.quality import NEIGHBOURS, SHARPNESS, NeighbourClassifier, quality_scores, term_lists, weighted_votes
 from tests.builders import rows_frame
-from tests.comparing import rows_of, table_rows
-from tests.llm.corpus import documents, prose
+from tests.comparing import assert_same_rows, rows_of, table_rows
+from tests.llm.corpus import documents, prose, with_held_out_rows_changed
 
 LABELS = "doc_id bigint, quality int"
 
@@ -53,3 +54,37 @@ def test_the_model_holds_no_more_examples_than_its_bound(spark):
     docs = documents(spark, [prose(n, 20) for n in range(50)])
     model = NeighbourClassifier.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"), max_examples=12)
     assert len(model.examples) == len(model.labels) == 12
+
+
+def test_scores_equal_those_from_one_whole_matrix_of_all_terms(spark, tiny_dir):
+    texts = list(dict.fromkeys(row["text"] for row in table_rows(tiny_dir, "documents")))
+    docs, labels = documents(spark, texts), np.arange(150) % 3 > 0
+    known = rows_frame(spark, enumerate(labels.astype(int).tolist()), LABELS)
+
+    model = NeighbourClassifier.fit(docs, known, dimensions=12, own_columns=30, shared_columns=20)
+
+    own, counts = model.vocabulary.tolist(), np.zeros((len(texts), 50))
+    for row, text in enumerate(texts):
+        for term, count in zip(*(lists[0].as_py() for lists in term_lists(pa.array([text])))):
+            counts[row, own.index(term) if term in own else 30 + term % 20] += count
+    weights = np.sqrt(counts) * np.log1p(150 / (counts[:150] > 0).sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    latent = weights @ np.linalg.svd(weights[:150])[2][:12].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    expected = []
+    for doc_id, cosines in enumerate(latent @ latent[:150].T):
+        nearest = np.argsort(-cosines)[:NEIGHBOURS]
+        expected.append({"doc_id": doc_id, "score": np.average(labels[nearest], weights=cosines[nearest] ** SHARPNESS)})
+    assert_same_rows(model.score(docs), expected, 1e-4)
+
+
+def test_held_out_labels_have_no_say(spark, corpus_dir, tmp_path):
+    def flip(label):
+        return {"quality": int(not label["quality"])}
+
+    flipped = with_held_out_rows_changed(corpus_dir, tmp_path, "labels", flip)
+    assert_same_rows(quality_scores(spark, flipped), rows_of(quality_scores(spark, corpus_dir)))
+
+
+def test_an_empty_table_has_no_scores(spark, empty_dir):
+    assert quality_scores(spark, empty_dir).isEmpty()
