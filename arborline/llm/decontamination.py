@@ -70,7 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed, and
     items that share an id are listed once. Documents are those of :func:`one_per_id`.
     """
-    index = PhraseIndex.build(docs, scratch_folder(docs.sparkSession, "postings"))
+    index = PhraseIndex.build(docs, scratch_folder(docs.sparkSession, "phrase-index"))
     covered = benchmark_matches(index, benchmark, window, slack).selectExpr(
         "doc_id", "item_id", "distance = 0 AS is_exact", "explode(sequence(start, start + n_terms - 1)) AS position"
     )

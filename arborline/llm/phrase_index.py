@@ -5,7 +5,9 @@ segment. Building it therefore shuffles nothing, and the list of a very frequent
 
 A search starts each phrase from the list of its rarest term. Every posting there, moved back by the term's offset
 in the phrase, is a possible start. Those are intersected with the next rarest term's list, and the few that
-remain with the lists of all other terms, of which only the postings in the remaining documents are needed.
+remain with the lists of all other terms, of which only the postings in the remaining documents are needed. Rarity
+comes from a table of frequencies kept with the index, so a search makes two passes over the postings: one for the two
+rarest terms of all phrases, and one for the rest. Both skip the pages of other terms where few terms are wanted.
 """
 
 from __future__ import annotations
@@ -16,13 +18,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborline.functions.sql import literals
 from arborline.llm.joins import broadcast_if_small
 from arborline.llm.tables import on_all_cores, one_per_id
 from arborline.operators.keyed import aggregate
 from arborline.scratch import stored
-from arborline.storage import PathLike
+from arborline.storage import Location, PathLike
 
 POSTINGS = "term_key int, term string, doc_id bigint, position int"
+FREQUENCIES = "term_key int, frequency bigint"
+# Up to this many keys go into the scan as a filter. More would be found on nearly every page anyway.
+PUSHED_KEYS = 400
 # Everything in ASCII other than letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # No word is empty, so this term can follow each document's last word and record its length.
@@ -47,11 +53,13 @@ def terms_of(text: str) -> str:
 @dataclass(frozen=True)
 class PhraseIndex:
     postings: DataFrame
+    frequencies: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, folder: PathLike) -> PhraseIndex:
         """Index every word of ``docs``, as :func:`one_per_id` finds them, in a new ``folder``."""
         texts = on_all_cores(one_per_id(docs.selectExpr("CAST(doc_id AS bigint)", "text")))
+        spark, folder = docs.sparkSession, Location.of(folder)
         ended = f"concat({_written_words('text')}, array({END_TERM}))"
         (
             texts.selectExpr("doc_id", f"posexplode({ended}) AS (position, word)")
@@ -59,19 +67,29 @@ class PhraseIndex:
             # Sorting by a number is several times faster than by text, and lets Parquet skip pages just as well.
             .selectExpr("hash(term) AS term_key", "*")
             .sortWithinPartitions("term_key")
-            .write.parquet(str(folder), compression="zstd")
+            .write.parquet((folder / "postings").uri, compression="zstd")
         )
-        return cls.open(docs.sparkSession, folder)
+        postings = spark.read.schema(POSTINGS).parquet((folder / "postings").uri)
+        aggregate(postings, ["term_key"], "count(*) AS frequency").write.parquet((folder / "frequencies").uri)
+        return cls.open(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: PathLike) -> PhraseIndex:
-        return cls(spark.read.schema(POSTINGS).parquet(str(folder)))
+        tables = {"postings": POSTINGS, "frequencies": FREQUENCIES}
+        return cls(*(spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in tables.items()))
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document, including those without words."""
         ends = self.postings.where(f"term_key = hash({END_TERM}) AND term = {END_TERM}")
         return ends.selectExpr("doc_id", "CAST(position AS bigint) AS n_words")
 
+    def lists(self, terms: DataFrame) -> DataFrame:
+        """The postings under any ``term_key`` of a stored table."""
+        keys = terms.select("term_key").distinct()
+        if len(few := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            return self.postings.where(f"term_key IN ({literals(row.term_key for row in few)})" if few else "false")
+        return self.postings.join(broadcast_if_small(keys, terms.count()), "term_key", "left_semi")
+
     def find(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """All matches of ``phrases``, which has a unique ``phrase_id`` and a non-empty array ``terms``.
 
@@ -86,30 +104,23 @@ class PhraseIndex:
         def of_rank(condition: str) -> DataFrame:
             return broadcast_if_small(terms.where(condition), n_terms)
 
-        def lists(condition: str) -> DataFrame:
-            keys = broadcast_if_small(terms.where(condition).select("term_key").distinct(), n_terms)
-            return self.postings.join(keys, "term_key", "left_semi")
-
-        starts = (
-            lists("rank = 0")
-            .join(of_rank("rank = 0"), "term")
-            .selectExpr("phrase_id", "doc_id", "position - term_offset AS start", "n_terms")
+        rare = stored(self.lists(terms.where("rank <= 1")).drop("term_key"))
+        starts = rare.join(of_rank("rank = 0"), "term").selectExpr(
+            "phrase_id", "doc_id", "position - term_offset AS start", "n_terms"
         )
         # A phrase of one term has no second, and is checked against the first again.
-        second = "rank = least(1, n_terms - 1)"
-        likely = stored(_intersect(starts, of_rank(second), lists(second), slack).select(*starts.columns))
+        second = of_rank("rank = least(1, n_terms - 1)")
+        likely = stored(_intersect(starts, second, rare, slack).select(*starts.columns))
         likely_docs = broadcast_if_small(likely.select("doc_id").distinct(), likely.count())
-        found = _intersect(likely, of_rank("true"), lists("true").join(likely_docs, "doc_id", "left_semi"), slack)
+        found = _intersect(likely, of_rank("true"), self.lists(terms).join(likely_docs, "doc_id", "left_semi"), slack)
         return found.where("n_found = n_terms").drop("n_found")
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """One row per term of each phrase whose terms all occur, with its ``rank`` from 0 for the rarest."""
         terms = phrases.selectExpr("phrase_id", "size(terms) AS n_terms", "posexplode(terms) AS (term_offset, term)")
         terms = terms.selectExpr("*", "hash(term) AS term_key")
-        keys = terms.select("term_key").distinct()
-        wanted = self.postings.join(broadcast_if_small(keys, keys.count()), "term_key", "left_semi")
         return (
-            terms.join(aggregate(wanted, ["term_key"], "count(*) AS frequency"), "term_key")
+            terms.join(self.frequencies, "term_key")
             .selectExpr(
                 "*",
                 "row_number() OVER (PARTITION BY phrase_id ORDER BY frequency, term_offset) - 1 AS rank",

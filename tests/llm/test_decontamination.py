@@ -22,6 +22,7 @@ def test_proximity_matches_equal_a_scan_of_every_position_even_without_broadcast
     spark, tmp_path, monkeypatch, configure
 ):
     monkeypatch.setattr("arborline.llm.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("arborline.llm.phrase_index.PUSHED_KEYS", 3)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = [prose(seed, 60, vocabulary=9).split() for seed in range(20)]
     phrases = [prose(100 + seed, 1 + seed % 5, vocabulary=10).split() for seed in range(15)]
@@ -42,7 +43,7 @@ def test_proximity_matches_equal_a_scan_of_every_position_even_without_broadcast
 
     assert sorted(found.collect()) == sorted(expected)
     assert {row[-1] for row in expected} == {0, 1, 2}
-    segments = [pq.read_table(path)["term_key"].to_pylist() for path in tmp_path.glob("index/*.parquet")]
+    segments = [pq.read_table(path)["term_key"].to_pylist() for path in tmp_path.glob("index/postings/*.parquet")]
     assert all(keys == sorted(keys) for keys in segments) and sum(map(len, segments)) == 20 * 61
 
 
@@ -53,3 +54,17 @@ def test_null_and_repeated_ids_on_both_sides(spark):
     found = find_contamination(with_clashing_columns(docs), with_clashing_columns(items), slack=1)
 
     assert sorted(found.collect()) == [(1, 3, 2, ["7"], True, 1), (2, 2, 2, [], True, 0), (3, 3, 0, [], False, 1)]
+
+
+def test_a_search_scans_the_postings_twice_and_only_for_its_terms(spark, tmp_path, monkeypatch, capsys):
+    index, lists = PhraseIndex.build(documents(spark, ["an old elm tree", "an elm"]), tmp_path), PhraseIndex.lists
+    monkeypatch.setattr(PhraseIndex, "lists", lambda *given: (scan := lists(*given)).explain("formatted") or scan)
+
+    found = index.find(rows_frame(spark, [(1, ["old", "elm", "tree"])], "phrase_id bigint, terms array<string>"))
+
+    pushed = re.findall(r"PushedFilters: \[In\(term_key, \[(.*)\]\)", capsys.readouterr().out)
+    assert found.collect() == [(1, 0, 1, 3, 0)] and [len(keys.split(",")) for keys in pushed] == [2, 3]
+
+
+def test_an_empty_table_has_no_hits(spark, empty_dir):
+    assert benchmark_contamination(spark, empty_dir).isEmpty()
