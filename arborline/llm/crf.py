@@ -41,10 +41,15 @@ def viterbi(weights: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> n
 
 
 def loss_and_gradient(
-    weights: np.ndarray, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray
+    weights: np.ndarray, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, rows: np.ndarray | None = None
 ) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood of ``labels``, by the forward-backward algorithm."""
-    items, transitions = _potentials(weights, features)
+    """The negative log-likelihood of ``labels``, by the forward-backward algorithm.
+
+    Items with equal features can share a row of ``features``; ``rows`` then tells each item's.
+    """
+    rows = np.arange(len(features)) if rows is None else rows
+    by_row, transitions = _potentials(weights, features)
+    items = by_row[rows]
     forward, backward, steps = items.copy(), np.zeros_like(items), _steps(lengths)
     for at in steps:
         forward[at] += np.logaddexp(forward[at - 1, :1] + transitions[0], forward[at - 1, 1:] + transitions[1])
@@ -59,7 +64,8 @@ def loss_and_gradient(
     observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
     surplus = np.exp(forward[:, 1] + backward[:, 1] - log_total) - labels
     loss = log_total.sum() - log_total[later].sum() - items[:, 1] @ labels - transitions.ravel() @ observed
-    return loss, np.concatenate([surplus.astype(np.float32) @ features, expected - observed])
+    by_feature = np.bincount(rows, surplus, len(features)).astype(np.float32) @ features
+    return loss, np.concatenate([by_feature, expected - observed])
 
 
 def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
@@ -91,13 +97,13 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, ridge: float = 1.0, steps: int = 80
+    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, rows: np.ndarray, ridge: float = 1.0, steps: int = 80
 ) -> np.ndarray:
     """The weights of greatest likelihood under a Gaussian prior. Without items they are all zero."""
     features = features.astype(np.float32)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = loss_and_gradient(weights, features, labels, lengths)
+        loss, gradient = loss_and_gradient(weights, features, labels, lengths, rows)
         return loss + ridge / 2 * weights @ weights, gradient + ridge * weights
 
     return _minimise(objective, np.zeros(features.shape[1] + 4), steps)

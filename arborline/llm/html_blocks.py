@@ -24,6 +24,11 @@ BLOCK_TAGS = HEADINGS | frozenset(
     footer form header hgroup label legend li main menu nav ol option p pre section select summary svg table td th tr
     ul""".split()
 )
+# Words by which sites name an advert. An inline element that has one stands apart from the text, like a block.
+ADVERT_NAMES = "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"
+INLINE_TAGS = frozenset({"a", "b", "em", "i", "ins", "small", "span", "strong"})
+_CLASS_OR_ID = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_ADVERT = re.compile(rf"(?<![a-z0-9])(?:{ADVERT_NAMES.replace(' ', '|')})(?![a-z0-9])")
 _CELLS = {"td", "th"}
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -53,6 +58,10 @@ class Block:
     element: Element
 
 
+def _is_advert(attributes: str) -> bool:
+    return any(map(_ADVERT.search, _CLASS_OR_ID.findall(attributes.lower())))
+
+
 def parse(page: str) -> tuple[list[Element], list[Block]]:
     """A page's block-level elements, the root first and parents before children, and its non-blank blocks.
 
@@ -79,7 +88,8 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             link_owner = current if not slash and "href" in attributes.lower() else None
         elif tag == "br":
             pieces.append(" ")
-        elif tag in BLOCK_TAGS or tag == "hr":
+        is_inline_advert = tag in INLINE_TAGS and (n_open[tag] or "=" in attributes and _is_advert(attributes))
+        if tag in BLOCK_TAGS or tag == "hr" or is_inline_advert:
             if pieces and (joined := " ".join("".join(pieces).split())):
                 blocks.append(Block(joined, min(1.0, linked_chars / len(joined)), current))
             pieces, linked_chars = [], 0
@@ -88,7 +98,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
                     close()
                 close()
             elif not slash and tag != "hr":
-                while current.tag == "p" or current.tag in _CLOSES.get(tag, ()):
+                while current.tag == "p" and not is_inline_advert or current.tag in _CLOSES.get(tag, ()):
                     close()
                 current = Element(tag, attributes, current, len(blocks))
                 elements.append(current)

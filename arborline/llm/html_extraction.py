@@ -10,7 +10,6 @@ null or repeated id. An empty table has none, and further columns are ignored.
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,15 +22,16 @@ from pyspark.sql import functions as F
 
 from arborline.llm import crf
 from arborline.llm.arrays import decoded, small_batches
-from arborline.llm.html_blocks import parse
-from arborline.llm.html_features import BIT, FEATURE_BYTES, FEATURES, block_features
+from arborline.llm.html_blocks import Block, Element, parse
+from arborline.llm.html_features import FEATURE_BYTES, FEATURES, TEXT_TAGS, block_features
 from arborline.llm.html_layouts import Layout
 from arborline.llm.tables import load, on_all_cores
 from arborline.scratch import stored
 
-# The bounds of the training sample: so many pages, of which those with more blocks than this are not used.
+# The bound of the training sample.
 MAX_TRAINING_PAGES = 2000
-MAX_TRAINING_BLOCKS = 250
+# A longer page is learned as several chains, which advance side by side. All its blocks count.
+CHAIN_BLOCKS = 250
 SAMPLED_PAGES = 200
 LAYOUTS = 1400
 # Text without spaces is cut into pieces of a word's length.
@@ -54,11 +54,23 @@ def _sample(pages: DataFrame, size: int) -> DataFrame:
     return drawn.join(F.broadcast(chosen), "draw", "left_semi").distinct()
 
 
+def _plain_article(elements: list[Element], blocks: list[Block]) -> list[str]:
+    """The texts in a page's only ``article``, if that has the page's top heading and nothing but bare running text."""
+    articles = [element for element in elements if element.tag == "article"]
+    if len(articles) != 1:
+        return []
+    inside = set(articles)
+    inside.update(element for element in elements if element.parent in inside)
+    is_bare = all(element.tag in TEXT_TAGS and not element.attributes.strip() for element in inside - set(articles))
+    has_headings = all(element in inside for element in elements if element.tag == "h1")
+    return [block.text for block in blocks[articles[0].start : articles[0].end] if is_bare and has_headings]
+
+
 def self_labelled(pages: DataFrame, n_pages: int = SAMPLED_PAGES, n_layouts: int = LAYOUTS) -> DataFrame:
     """Labelled pages for a crawl that nobody has labelled, from a sample of ``n_pages`` of its ``html``.
 
-    A sampled page that marks its text with an ``article`` element is labelled by that markup. The words of all sampled
-    pages are also set in about ``n_layouts`` other layouts.
+    A sampled page whose ``article`` element leaves no doubt is labelled by that markup alone, not by the model's own
+    features. The words of all sampled pages are also set in about ``n_layouts`` other layouts.
     """
     sample = stored(_sample(pages.select("html").where(r"html RLIKE r'(^|>)\s*+[^<\s]'"), n_pages))
     per_page = n_layouts // max(1, sample.count())
@@ -70,10 +82,8 @@ def self_labelled(pages: DataFrame, n_pages: int = SAMPLED_PAGES, n_layouts: int
                 words, random = [word for block in blocks for word in _FILLER_WORD.findall(block.text)], Random(draw)
                 layouts = [Layout(words, random) for _ in range(per_page if words else 0)]
                 labelled = [(layout.html, layout.main_blocks) for layout in layouts]
-                marked = BIT["clear_article"] | BIT["headline"]
-                is_main = [bits & marked for bits in block_features(elements, blocks)]
-                if any(bits & BIT["clear_article"] for bits in is_main):
-                    labelled.append((page, [block.text for block in itertools.compress(blocks, is_main)]))
+                if article := _plain_article(elements, blocks):
+                    labelled.append((page, article))
                 rows = [{"html": page, "main_text": "\n".join(texts)} for page, texts in labelled]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema({"html": pa.string(), "main_text": pa.string()}))
 
@@ -97,25 +107,24 @@ class Extractor:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_blocks: int = MAX_TRAINING_BLOCKS
-    ) -> Extractor:
+    def fit(cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Extractor:
         """Learn from ``html`` and ``main_text``, which has the text of each wanted block on a line of its own.
 
-        Of the rows where neither is null, at most ``max_pages`` are drawn, and those of up to ``max_blocks`` blocks
-        are used. A model that has seen no block extracts nothing.
+        Of the rows where neither is null, at most ``max_pages`` are drawn, and they are used whole whatever their
+        length. A model that has seen no block extracts nothing.
         """
         sample = _sample(labelled.select("html", "main_text").dropna(), max_pages)
-        chains = (
+        pages = (
             sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(_training_chains, "draw bigint, features binary, labels binary")
-            .where(f"length(labels) <= {max_blocks}")
             .toArrow()
             .sort_by("draw")
         )
-        features, labels = _matrix(b"".join(chains["features"].to_pylist())), chains["labels"].to_pylist()
-        lengths = np.array([len(chain) for chain in labels], int)
-        return cls(crf.fit(features, np.frombuffer(b"".join(labels), np.uint8), lengths))
+        packed, labels = b"".join(pages["features"].to_pylist()), pages["labels"].to_pylist()
+        distinct, rows = np.unique(np.frombuffer(packed, f"V{FEATURE_BYTES}"), return_inverse=True)
+        chains = [page[start : start + CHAIN_BLOCKS] for page in labels for start in range(0, len(page), CHAIN_BLOCKS)]
+        lengths = np.array([len(chain) for chain in chains], int)
+        return cls(crf.fit(_matrix(distinct.tobytes()), np.frombuffer(b"".join(labels), np.uint8), lengths, rows))
 
     def main_texts(self, pages: list[str]) -> list[str]:
         texts, features = [], []

@@ -10,7 +10,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 
-from arborline.llm.html_blocks import BLOCK_TAGS, HEADINGS, Block, Element
+from arborline.llm.html_blocks import ADVERT_NAMES, BLOCK_TAGS, HEADINGS, Block, Element
 
 # Words that sites use in class, id and role attributes for each part of a page.
 NAMES = {
@@ -20,11 +20,16 @@ NAMES = {
     "footer": "footer foot ftr contentinfo copyright legal colophon",
     "sidebar": "sidebar side aside rail widget complementary related recommended popular trending teaser",
     "notice": "cookie cookies consent gdpr notice alert banner modal popup dialog disclaimer paywall",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
+    "advert": ADVERT_NAMES,
     "form": "newsletter subscribe signup login search",
     "comments": "comment comments cmt reply replies respond responses discussion disqus thread",
     "byline": "byline author meta share sharing social tags",
 }
+# Words that only say where or what shape a part is. With any other word, as in 'legal-history', the name of a section
+# or an anchor may as well be its topic.
+LAYOUT_WORDS = """area articles bar block bottom box button buttons col column container desktop div global gpt icons
+    inline inner item items left list mobile outer page panel posts primary reader right row secondary section site slot
+    sticky stories top unit user wrap wrapper"""
 # Wording that gives a short block away, in English, German, French and Spanish.
 WORDING = {
     "legal": "©|copyright|rights reserved|privacy|terms of|impressum|droits réservés|derechos reservados",
@@ -44,7 +49,7 @@ TEXT_TAGS = HEADINGS | {"p", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "
 LENGTHS = (8, 20, 40, 80, 160, 320)
 LINK_SHARES = (0.01, 0.3, 0.6, 0.9)
 
-_MARKS = [*(f"<{tag}>" for tag in sorted(BLOCK_TAGS)), *NAMES, "hidden"]
+_MARKS = [*(f"<{tag}>" for tag in sorted(BLOCK_TAGS)), *NAMES, "hidden", "topical"]
 FEATURES = [
     # An ancestor that the block shares with the core says much less than one that sets it apart.
     *(f"apart:{mark}" for mark in _MARKS),
@@ -56,17 +61,18 @@ FEATURES = [
     # The same places, for a block that neither an ancestor nor a heading casts doubt on.
     *"clear_core clear_story clear_article".split(),
     # Where a run of main text is likely to begin or end.
-    *"beyond_story beyond_article beside_story first_block last_block link_list".split(),
+    *"beyond_story beyond_article beside_story first_block last_block only_block link_list".split(),
 ]
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 FEATURE_BYTES = (len(FEATURES) + 7) // 8
 
 _SUBHEADINGS = HEADINGS - {"h1"}
 _NAME_BITS = {word: BIT[f"apart:{part}"] for part, words in NAMES.items() for word in words.split()}
+_PART_WORDS = {*_NAME_BITS, *LAYOUT_WORDS.split()}
 _CONTENT = BIT["apart:content"] | BIT["apart:<article>"] | BIT["apart:<main>"]
 _FURNITURE_MARKS = {*NAMES, "hidden", *(f"<{tag}>" for tag in FURNITURE_TAGS)} - {"content"}
 _FURNITURE = sum(BIT[f"apart:{mark}"] for mark in _FURNITURE_MARKS)
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Names such as 'has-sidebar' and 'tag-social' say what an element has or is about, not what it is.
 _QUALIFYING = re.compile(r"(?<![\w-])(?:has|no|with|is|tag|category)-[\w-]+")
 _HIDING = re.compile(r"""(?<![\w-])hidden\b(?<!:hidden)(?<!: hidden)|display\s*:\s*none|aria-hidden=["']?true""")
@@ -84,15 +90,20 @@ class _Ancestry:
 
 def _own_marks(tag: str, attributes: str) -> tuple[int, str]:
     """An element's features, and its names without running numbers."""
-    marks = BIT[f"apart:<{tag}>"]
+    marks, names = BIT.get(f"apart:<{tag}>", 0), []
     if not attributes:
         return marks, ""
-    names = _QUALIFYING.sub("", " ".join(_NAMING.findall(attributes)))
-    for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names):
-        marks |= _NAME_BITS.get(word.lower(), 0)
+    for attribute, value in _NAMING.findall(attributes):
+        may_be_topic = tag == "section" or attribute.lower() == "id" and tag in BLOCK_TAGS
+        for name in _QUALIFYING.sub("", value).split():
+            words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+            named = sum({_NAME_BITS.get(word, 0) for word in words})
+            is_topical = may_be_topic and named & _FURNITURE and not _PART_WORDS.issuperset(words)
+            marks |= BIT["apart:topical"] if is_topical else named
+            names += [] if is_topical else [name]
     marks |= BIT["apart:hidden"] if _HIDING.search(attributes) else 0
     # The 'body' of a comment is not content.
-    return marks & ~_CONTENT if marks & _FURNITURE else marks, re.sub(r"[-_ ]\d+", "", names)
+    return marks & ~_CONTENT if marks & _FURNITURE else marks, re.sub(r"[-_ ]\d+", "", " ".join(names))
 
 
 def _ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, _Ancestry]:
@@ -200,5 +211,6 @@ def block_features(elements: list[Element], blocks: list[Block]) -> list[int]:
             | BIT["link_list"] * (is_link[number] and (is_link[number - 1] or is_link[number + 1]))
             | BIT["first_block"] * (number == 0)
             | BIT["last_block"] * (number == len(blocks) - 1)
+            | BIT["only_block"] * (is_clear and len(blocks) == 1)
         )
     return features

@@ -1,8 +1,8 @@
 """Training data augmentation: a page's words set in other layouts, whose main text is known by construction.
 
 Pages that mark their article can be labelled from that markup, but a model that saw only those would learn nothing
-else. The layouts here also use plain ``div`` elements and tables, telling and meaningless names, and furniture inside
-the article, so that the model must weigh text and position as well.
+else. The layouts here also use plain ``div`` elements and tables, telling, meaningless and misleading names, and
+furniture inside the article, so that the model must weigh text and position as well.
 """
 
 from collections.abc import Callable
@@ -57,8 +57,15 @@ class Layout:
             tag = self._random.choice(TAGS.get(part, f"{tag} {tag} section" if tag == "div" else tag).split())
         telling = part in NAMES and self._is_named and (self._is_slight or self._maybe(0.9))
         name = self._random.choice(NAMES[part].split()) if telling else "".join(self._random.choices("kqxz", k=5))
+        if telling and part in ("menu", "footer", "comments") and self._maybe(0.15):
+            return f'<{tag} id="{name}-kqx">{inner}</{tag}>'
         return f'<{tag} class="{name}">{inner}</{tag}>' if telling or self._maybe(0.8) else f"<{tag}>{inner}</{tag}>"
 
+    def _misleading(self, inner: str) -> str:
+        """A part of the article whose anchor has a word that also names furniture, like 'social-impact'."""
+        word, tag = self._one_of(*" ".join(NAMES.values()).split()), self._one_of("section", "section", "div")
+        return f'<{tag} id="{word}-kqx">{inner}</{tag}>'
+
     def _tag(self, tag: str, most_words: int, part: str = "", stop: float = 0.85) -> str:
         return f"<{tag}>{escape(self._text(most_words, part, stop))}</{tag}>"
 
@@ -127,7 +134,13 @@ class Layout:
                 return self._one_of(self._sidebar(), self._form(), f"<p hidden>{escape(self._text(30))}</p>")
             case 10 if self._maybe(0.5):
                 return self._links(6)
-            case 11 | 12:
+            case 11 if self._is_named:
+                tag, name = self._one_of("ins", "span"), self._one_of(*NAMES["advert"].split())
+                return f'<{tag} class="{name}">{escape(self._text(25, "advert"))}</{tag}>'
+            case 12:
+                heading = self._main("<h2>{}</h2>", 4, 0) if self._maybe(0.7) else ""
+                return self._misleading(heading + self._some(lambda: self._main("<p>{}</p>", 60), 1, 2))
+            case 13 | 14:
                 paragraph = self._box("", self._one_of("{}", "<p>{}</p>"), self._one_of("div", "div", "blockquote"))
         return self._main(paragraph, self._random.choice([6, 40, 90, 120]))
 
@@ -146,7 +159,8 @@ class Layout:
         def section() -> str:
             first = self._some(lambda: self._main(paragraph, 30), 0, 1) + self._main(paragraph, 120)
             rest = self._some(lambda: self._passage(paragraph), 0, most_passages)
-            return (frame or self._box("", "{}")).format(first + rest)
+            around = self._misleading("{}") if self._maybe(0.1) else frame or self._box("", "{}")
+            return around.format(first + rest)
 
         return head + self._some(section, 1, 1 + 2 * self._maybe(0.3))
 
