@@ -1,22 +1,25 @@
 """Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
 
-Each source's documents are shuffled and cut into blocks, and the mixed stream takes one block per *slot*. For a
-source with the share w, block k (from 0) is released at slot ⌊k / w⌋ and due before slot ⌈(k + 1) / w⌉. Every slot
-goes to the released block with the earliest deadline. That meets all deadlines, so after any t slots each source has
-had more than w·t - 1 and fewer than w·t + 1 blocks (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
+Each source's documents are shuffled, laid end to end and cut into blocks of equal length, so that weights are shares of
+the text however long a source's documents are. The mixed stream takes one block per *slot*. For a source with the
+share w, block k (from 0) is released at slot ⌊k / w⌋ and due before slot ⌈(k + 1) / w⌉. Every slot goes to the released
+block with the earliest deadline. That meets all deadlines, so after any t slots each source has had more than w·t - 1
+and fewer than w·t + 1 blocks (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
 With whole-number weights the order repeats after as many slots as they add up to. Weights are never rounded: one
 such period, or as much of it as the documents reach, is worked out across tasks by :mod:`arborline.llm.pfair`, and
-every document finds its slot from its rank in its source. Nothing but ids is sorted.
+every document finds its slot from the length of those before it in its source. Nothing but ids is sorted.
 
-Equal deadlines go to the source that sorts first, null before all others. An empty table gives an empty stream, and
-further columns are ignored or carried through.
+Equal deadlines go to the source that sorts first, null before all others. A null or empty text counts as one
+character, and a long one runs over many blocks. An empty table gives an empty stream, and further columns are ignored
+or carried through.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
@@ -27,37 +30,49 @@ from arborline.functions.sql import quoted
 from arborline.llm.joins import broadcast_if_small
 from arborline.llm.pfair import ceil_div, turn_table, window
 from arborline.llm.tables import load, one_per_id
-from arborline.operators.keyed import lookup
+from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
 
-BLOCK_DOCS = 4
+BLOCK_CHARS = 8192
 MAX_SOURCES = 100_000
 TEMPERATURE = 2.0
 
 Source = str | None
 
 
-def _sourced_ids(docs: DataFrame) -> DataFrame:
-    return one_per_id(docs.select("doc_id", "source"), content="source")
+@dataclass(frozen=True)
+class Supply:
+    """What there is to mix: the stored ``doc_id``, ``source`` and ``length`` of all documents, and their totals."""
 
+    documents: DataFrame
+    lengths: dict[Source, int]
+    block_length: int
 
-def source_sizes(docs: DataFrame) -> dict[Source, int]:
-    """The number of documents of each source. Null is a source like any other; too many sources are an error."""
-    sizes = dict(_sourced_ids(docs).groupBy("source").count().take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
-    return sizes
+    @classmethod
+    def of(cls, docs: DataFrame, block_length: int = BLOCK_CHARS, length: str = "length(text)") -> Supply:
+        """Measure documents by the expression ``length``: a column of token counts, say, or '1' to count them.
 
+        Null is a source like any other; too many sources are an error. Documents are those of :func:`one_per_id`.
+        """
+        measured = stored(docs.selectExpr("doc_id", f"struct(source, greatest(bigint({length}), 1) AS length) AS own"))
+        documents = one_per_id(measured, content="own").select("doc_id", "own.*")
+        lengths = dict(documents.groupBy("source").sum("length").take(MAX_SOURCES + 1))
+        if len(lengths) > MAX_SOURCES:
+            raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
+        return cls(documents, lengths, block_length)
 
-def tempered_quotas(
-    sizes: Mapping[Source, int], block_docs: int, temperature: float = TEMPERATURE
-) -> dict[Source, int]:
+    @property
+    def blocks(self) -> dict[Source, int]:
+        """The number of blocks of each source, of which the last may be short."""
+        return {source: ceil_div(length, self.block_length) for source, length in self.lengths.items()}
+
+
+def tempered_quotas(blocks: Mapping[Source, int], temperature: float = TEMPERATURE) -> dict[Source, int]:
     """Target weights in blocks that hold large sources back without repeating small ones.
 
-    A source may fill a share of the corpus in proportion to ``size ** (1 / temperature)``, or has all its blocks.
+    A source may fill a share of the corpus in proportion to ``blocks ** (1 / temperature)``, or has all its blocks.
     """
-    blocks = {source: math.ceil(size / block_docs) for source, size in sizes.items()}
     pulls = {source: count ** (1 / temperature) for source, count in blocks.items()}
     blocks_per_pull = sum(blocks.values()) / (math.fsum(pulls.values()) or 1)
     return {source: min(count, max(1, round(pulls[source] * blocks_per_pull))) for source, count in blocks.items()}
@@ -75,34 +90,26 @@ def slots_per_period(weights: Mapping[Source, float]) -> dict[Source, int]:
     return {source: int(share * period) for source, share in zip(named, shares, strict=True)}
 
 
-def schedule(
-    docs: DataFrame,
-    weights: Mapping[Source, float],
-    n_slots: int | None = None,
-    block_docs: int = BLOCK_DOCS,
-    seed: int = 0,
-) -> DataFrame:
+def schedule(supply: Supply, weights: Mapping[Source, float], n_slots: int | None = None, seed: int = 0) -> DataFrame:
     """Every document's place in a stream of ``n_slots`` blocks that has the sources in the proportions of ``weights``.
 
-    Returns ``doc_id``, ``source``, its ``target_share``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot``,
-    ``position`` (the sort key of the stream) and ``in_mix``. A source with too few blocks starts over, and its
-    documents get a row for each ``epoch``. The surplus of a source gets slots beyond the end, and is not ``in_mix``.
-    By default the stream ends just before any source would start over. A source's last block may be short.
+    Returns ``doc_id``, ``source``, ``length``, ``target_share``, ``epoch``, and for the block in which the document
+    begins, ``block``, ``release``, ``deadline`` and ``slot``. ``position`` is where in the stream it begins. A source
+    with too few blocks starts over, and its documents get a row for each ``epoch``. The surplus of a source gets slots
+    beyond the end, and is not ``in_mix``. By default the stream ends just before any source would start over.
 
-    Documents of a source without weight have no slot, and weights of sources without documents are ignored. Null is a
-    source like any other. Documents are those of :func:`one_per_id`; their texts play no part.
-
-    The work grows with the period of the weights or with the last slot of any document, whichever is less.
+    Documents of a source without weight have no slot, and weights of sources without documents are ignored. The work
+    grows with the period of the weights or with the last slot of any document, whichever is less.
     """
-    sizes = source_sizes(docs)
+    spark, sizes, block_length = supply.documents.sparkSession, supply.blocks, supply.block_length
     slots = slots_per_period({source: weights.get(source, 0) for source in sizes})
     period = sum(slots.values())
-    supplies = [(ceil_div(sizes[source], block_docs), weight) for source, weight in slots.items()]
+    supplies = [(sizes[source], weight) for source, weight in slots.items()]
     all_placed = max((window(count - 1, weight, period)[1] for count, weight in supplies), default=0)
     one_dry = min((window(count, weight, period)[1] for count, weight in supplies), default=0)
     # A span short of the period holds every slot that is asked for, so only a whole period is ever repeated.
     span = min(period, max(all_placed, one_dry if n_slots is None else n_slots))
-    turns = broadcast_if_small(stored(turn_table(docs.sparkSession, list(slots.values()), span)), span)
+    turns = broadcast_if_small(stored(turn_table(spark, list(slots.values()), span)), span)
 
     def numbers(values: Iterable[int]) -> pa.Array:
         return pa.array(values, pa.int64())
@@ -115,7 +122,7 @@ def schedule(
             "n_turns": numbers(ceil_div(span * weight, period) for weight in slots.values()),
             "n_blocks": numbers(count for count, _ in supplies),
         }
-        return docs.sparkSession.createDataFrame(pa.table(columns | more))
+        return spark.createDataFrame(pa.table(columns | more))
 
     def slotted(blocks: DataFrame) -> DataFrame:
         found = lookup(blocks.selectExpr("*", "block % n_turns AS turn"), turns, ["source_no", "turn"])
@@ -125,12 +132,12 @@ def schedule(
     if n_slots is None:
         n_slots = slotted(plans().selectExpr("*", "n_blocks AS block")).selectExpr("min(slot)").first()[0] or 0
     last_epoch = numbers(max(ceil_div(n_slots * weight, period) - 1, 0) // count for count, weight in supplies)
-    shuffled = Ordered.of(_sourced_ids(docs), ["source"], [f"xxhash64(doc_id, {seed})", "doc_id"])
-    ranked = shuffled.scan(totals={"rank": "1"}).rows
+    shuffled = Ordered.of(supply.documents, ["source"], [f"xxhash64(doc_id, {seed})", "doc_id"])
+    ranked = shuffled.scan(totals={"so_far": "length"}).rows.selectExpr("*", "so_far - length AS start")
     blocks = (
         lookup(ranked, F.broadcast(plans(last_epoch=last_epoch)), ["source"])
         .selectExpr("*", "explode(sequence(0L, coalesce(last_epoch, 0))) AS epoch")
-        .selectExpr("*", f"epoch * n_blocks + (rank - 1) DIV {block_docs} AS block")
+        .selectExpr("*", f"epoch * n_blocks + start DIV {block_length} AS block")
     )
     return (
         slotted(blocks)
@@ -138,22 +145,49 @@ def schedule(
         .selectExpr(
             "doc_id",
             "source",
+            "length",
             "coalesce(share, 0D) AS target_share",
             "epoch",
             "block",
             "release",
             "deadline",
             "slot",
-            f"slot * {block_docs} + (rank - 1) % {block_docs} AS position",
+            f"slot * {block_length} + start % {block_length} AS position",
             f"coalesce(slot < {n_slots}, false) AS in_mix",
         )
     )
 
 
-def tempered_schedule(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """The :func:`schedule` of a stream in which each source has its :func:`tempered_quotas`."""
-    quotas = tempered_quotas(source_sizes(docs), block_docs)
-    return schedule(docs, quotas, sum(quotas.values()), block_docs)
+def plan_mix(
+    supply: Supply,
+    weights: Mapping[Source, float] | None = None,
+    budget: int | None = None,
+    temperature: float = TEMPERATURE,
+) -> DataFrame:
+    """The :func:`schedule` for ``weights``, or else for the :func:`tempered_quotas`, of a stream ``budget`` long.
+
+    Without a budget no document is repeated. A ``temperature`` of 1 then keeps every document.
+    """
+    quotas = tempered_quotas(supply.blocks, temperature)
+    unbudgeted = None if weights else sum(quotas.values())
+    return schedule(supply, weights or quotas, unbudgeted if budget is None else ceil_div(budget, supply.block_length))
+
+
+def source_shares(places: DataFrame) -> DataFrame:
+    """Per source of a stored :func:`schedule`, its ``target_share``, its ``achieved_share`` and what was left out.
+
+    Documents count whole, so a share can be off by one block plus the rest of the source's last document.
+    """
+    sources = aggregate(
+        places,
+        ["source", "target_share"],
+        "count_if(in_mix) AS n_mixed",
+        "sum(IF(in_mix, length, 0)) AS mixed_length",
+        "count_if(NOT in_mix) AS n_left_out",
+        "sum(IF(in_mix, 0, length)) AS left_out_length",
+    )
+    total = places.where("in_mix").selectExpr("sum(length)").first()[0]
+    return sources.selectExpr("*", f"mixed_length / {total or 1} AS achieved_share")
 
 
 def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -165,5 +199,7 @@ def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a training stream in which no source crowds out the others."""
-    return tempered_schedule(load(spark, data_dir, "documents"))
+    """Every document's place in a stream in which no source crowds out the others, and its source's share."""
+    places = stored(plan_mix(Supply.of(load(spark, data_dir, "documents"))))
+    # At most MAX_SOURCES rows.
+    return lookup(places, F.broadcast(source_shares(places).select("source", "achieved_share")), ["source"])

@@ -1,12 +1,25 @@
+import math
+import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arborline.llm.mixing import schedule, slots_per_period, source_mix, tempered_quotas, tempered_schedule
+from arborline.llm.mixing import (
+    Supply,
+    plan_mix,
+    schedule,
+    slots_per_period,
+    source_mix,
+    source_shares,
+    tempered_quotas,
+)
 from arborline.llm.pfair import earliest_deadline_first, served_after, spare_slots
+from arborline.llm.tables import load
+from arborline.scratch import stored
 from tests.builders import rows_frame
 from tests.comparing import assert_same_rows, grouped, rows_of, table_rows
 from tests.llm.corpus import with_clashing_columns
@@ -52,20 +65,68 @@ def assert_fair(rows):
 
 
 def test_tempered_weights_hold_back_only_the_large_sources(spark, corpus_dir):
-    rows = rows_of(source_mix(spark, corpus_dir))
+    rows = rows_of(plan_mix(Supply.of(load(spark, corpus_dir, "documents"), 4, "1")))
 
     assert_fair(rows)
     assert sorted(row["doc_id"] for row in rows) == sorted(row["doc_id"] for row in table_rows(corpus_dir, "documents"))
     assert {row["source"] for row in rows if not row["in_mix"]} == {None, "odd"}
 
 
+def slot_by_slot(shares, n_slots):
+    """The slot of each source and block, by looking at every source in every slot. Ties go to the first source."""
+    served, slots = dict.fromkeys(sorted(shares, key=lambda source: (source is not None, source)), 0), {}
+    for slot in range(n_slots):
+        released = [source for source, block in served.items() if math.floor(block / shares[source]) <= slot]
+        chosen = min(released, key=lambda source: math.ceil((served[source] + 1) / shares[source]))
+        slots[chosen, served[chosen]] = slot
+        served[chosen] += 1
+    return slots
+
+
+def assert_laid_end_to_end(rows, weights, block_length):
+    slots = slot_by_slot({source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}, 5000)
+    for source, own in grouped(sorted(rows, key=lambda row: row["position"]), "source").items():
+        start = 0
+        for row in own:
+            block, offset = divmod(start, block_length)
+            assert row["slot"] == slots[source, block] and row["position"] == row["slot"] * block_length + offset
+            start += row["length"]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_weights_are_shares_of_the_text_in_the_order_of_a_plain_scheduler(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("arborline.llm.joins.BROADCAST_ROWS", broadcast_rows)
+    draw, longest, weights = random.Random(1), {"books": 900, None: 200, "posts": 30}, {"books": 1, None: 1, "posts": 2}
+    texts = [(source, "é" * draw.randrange(most)) for source, most in longest.items() for _ in range(90_000 // most)]
+    docs = rows_frame(spark, [(n, *row) for n, row in enumerate(texts)], "doc_id bigint, source string, text string")
+
+    places = stored(plan_mix(Supply.of(docs, 100), weights, budget=60_000))
+
+    assert_laid_end_to_end(rows_of(places), weights, 100)
+    for share in source_shares(places).collect():
+        assert 0 <= share.mixed_length - share.target_share * 60_000 < longest[share.source]
+        assert share.achieved_share == pytest.approx(weights[share.source] / 4, abs=0.015)
+        assert share.n_mixed + share.n_left_out == 90_000 // longest[share.source]
+
+
+def test_the_query_places_null_and_very_long_texts_by_their_length(spark, corpus_dir, empty_dir):
+    docs, rows = table_rows(corpus_dir, "documents"), rows_of(source_mix(spark, corpus_dir))
+
+    lengths = {doc["doc_id"]: len(doc["text"] or " ") for doc in docs}
+    by_source = grouped(rows, "source")
+    blocks = {source: math.ceil(sum(row["length"] for row in own) / 8192) for source, own in by_source.items()}
+    assert sorted((row["doc_id"], row["length"]) for row in rows) == sorted(lengths.items())
+    assert_laid_end_to_end(rows, tempered_quotas(blocks), 8192)
+    assert source_mix(spark, empty_dir).isEmpty()
+
+
 def test_a_small_source_starts_over_only_when_the_stream_is_asked_to_go_on(spark, many_tasks):
     sources = ["web"] * 300 + ["books"] * 11 + [None] * 60 + ["unwanted"]
     rows = [*enumerate(sources), (0, "web"), (None, "web")]
     docs = with_clashing_columns(rows_frame(spark, rows, "doc_id bigint, source string"))
     weights = {"web": 0.5, "books": 0.3, None: 0.2, "absent": 9}
 
-    short, long = (rows_of(schedule(docs, weights, n_slots, block_docs=2)) for n_slots in (None, 100))
+    short, long = (rows_of(schedule(Supply.of(docs, 2, "1"), weights, n_slots)) for n_slots in (None, 100))
 
     assert_fair(short)
     assert_fair(long)
@@ -73,17 +134,17 @@ def test_a_small_source_starts_over_only_when_the_stream_is_asked_to_go_on(spark
     assert all(row["in_mix"] for row in short if row["source"] == "books")
     assert Counter(row["source"] for row in long if row["in_mix"]) == {"web": 100, "books": 5 * 11, None: 40}
     assert [(row["slot"], row["in_mix"]) for row in long if row["source"] == "unwanted"] == [(None, False)]
-    assert_same_rows(schedule(docs.repartition(5), weights, 100, block_docs=2), long)
+    assert_same_rows(schedule(Supply.of(docs.repartition(5), 2, "1"), weights, 100), long)
 
 
 def test_every_source_gets_exactly_its_quota_in_a_long_period(spark):
     sizes = {"a": 300_007, "b": 290_011, "c": 60_013, "d": 7, "e": 4, "f": 2, "g": 1}
     cases = " ".join(f"WHEN id < {end} THEN '{name}'" for name, end in zip(sizes, np.cumsum([*sizes.values()])))
     docs = spark.range(sum(sizes.values())).selectExpr("id AS doc_id", f"CASE {cases} END AS source")
-    quotas = tempered_quotas(sizes, block_docs=1)
+    quotas = tempered_quotas(sizes)
     period = sum(quotas.values())
 
-    mix = tempered_schedule(docs, block_docs=1).where("in_mix").toArrow().sort_by("slot")
+    mix = plan_mix(Supply.of(docs, 1, "1")).where("in_mix").toArrow().sort_by("slot")
 
     sources, slots = mix["source"].to_numpy(), mix["slot"].to_numpy()
     assert Counter(sources) == quotas
@@ -98,7 +159,7 @@ def test_weights_with_many_digits_need_only_the_start_of_their_period(spark):
     weights = {"a": 1000 / 3, "b": 2000 / 7, "c": 0.1 + 0.2, "d": 400}
     docs = rows_frame(spark, list(enumerate("a" * 90 + "b" * 50 + "c" + "d" * 70)), "doc_id bigint, source string")
 
-    rows = rows_of(schedule(docs, weights, block_docs=1))
+    rows = rows_of(schedule(Supply.of(docs, 1, "1"), weights))
 
     assert sum(slots_per_period(weights).values()) > 2**63
     assert_fair(rows)
