@@ -71,7 +71,7 @@ class ConversationRepair:
 
     # A row with the sorted turns of each conversation that is one piece.
     whole: DataFrame
-    # A row for each piece of the others, with the state at its start and its part of the audit; None if there are no others.
+    # A row for each piece of the others, if there are any, with its start state and its part of the audit.
     cut: DataFrame | None
 
     @classmethod

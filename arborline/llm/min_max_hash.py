@@ -5,8 +5,8 @@ so they have the same maximum. Keeping both gives k unbiased values from k / 2 p
 lowest and the highest at once, so the two are drawn without replacement, and the estimate varies a little less than
 that from k minima.
 
-A *band* is a few minima, or the maxima of the same permutations, hashed to one key. Two sets agree in a band of r values
-with probability J^r, and miss each other in all of b bands with probability at most (1 - J^r)^b.
+A *band* is a few minima, or the maxima of the same permutations, hashed to one key. Two sets agree in a band of r
+values with probability J^r, and miss each other in all of b bands with probability at most (1 - J^r)^b.
 """
 
 import math

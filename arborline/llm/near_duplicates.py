@@ -15,8 +15,8 @@ So the groups are those that comparing every pair within every bucket would give
 
 Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one shingle; a
 null or blank text has none and is linked to nothing. Texts of any length are shingled whole, and a pair exactly on the
-threshold is linked. Rows without an id are left out, and of rows that share one the greatest text counts. An empty table
-has no groups, and further columns are ignored or carried through.
+threshold is linked. Rows without an id are left out, and of rows that share one the greatest text counts. An empty
+table has no groups, and further columns are ignored or carried through.
 """
 
 from fractions import Fraction
@@ -248,7 +248,8 @@ def _block_links(contenders: DataFrame, threshold: Fraction, block_rows: int) ->
     blocks = stored(filled.selectExpr("*", f"xxhash64(home, (filled - 1) DIV {BLOCK_ENTRIES}) AS block"))
     sides = _open_tiles(blocks).selectExpr("*", "explode(array_distinct(array(left_block, right_block))) AS block")
     seats = stored(blocks.select("doc_id", "block").join(sides, "block"))
-    rows = contenders.select("doc_id", "n_shingles", "shingles").join(broadcast_if_small(seats, seats.count()), "doc_id")
+    sets = contenders.select("doc_id", "n_shingles", "shingles")
+    rows = sets.join(broadcast_if_small(seats, seats.count()), "doc_id")
     return rows.groupBy("left_block", "right_block").applyInArrow(spanning_forest, "doc_id bigint, root bigint")
 
 

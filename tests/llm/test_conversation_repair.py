@@ -89,7 +89,7 @@ def test_odd_conversations_are_repaired_the_same_whole_and_in_pieces(spark, many
 
 
 def test_the_edits_tell_what_happened_to_each_turn(spark):
-    rows = [(7, 0, "assistant", "Hello"), (7, 1, "assistant", "Hi."), (7, 2, "assistant", "Hi."), (7, 5, "user", "Bye.")]
+    rows = [(7, 0, "assistant", "Hello"), (7, 1, "assistant", "Hi."), (7, 2, "assistant", "Hi."), (7, 5, "user", "No.")]
 
     edits = ConversationRepair.of(rows_frame(spark, rows, TURNS)).edits()
 
@@ -97,7 +97,7 @@ def test_the_edits_tell_what_happened_to_each_turn(spark):
         ("R", 0, "assistant", "user", "Hello", "truncated"),
         ("K", 1, "assistant", "assistant", "Hi.", None),
         ("D", 2, "assistant", None, "Hi.", "duplicate"),
-        ("K", 5, "user", "user", "Bye.", None),
+        ("K", 5, "user", "user", "No.", None),
         ("I", None, None, "assistant", "", None),
     ]
 
