@@ -1,22 +1,31 @@
 """From raw documents to a training stream: filter, deduplicate, decontaminate and mix.
 
 Each stage takes what its predecessor kept, and its result is written to shared storage before the next begins, so
-a lost executor costs a few tasks of one stage. Every stage accepts an empty table, carries further columns through
-unchanged, leaves out rows without a ``doc_id`` and counts rows that share one once.
+a lost executor costs a few tasks of one stage. Every stage accepts an empty table and texts of any length, leaves out
+rows without a ``doc_id`` and counts rows that share one once. Further columns are carried through unchanged, except
+that the last stage replaces any named ``slot`` or ``position`` by its own.
 """
 
 import argparse
+import json
+import uuid
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.llm.decontamination import drop_contaminated
 from arborline.llm.digest_index import drop_exact_duplicates
 from arborline.llm.jaccard_join import drop_near_duplicates
-from arborline.llm.mixing import in_stream_order, tempered_schedule
+from arborline.llm.mixing import TEMPERATURE, Source, Supply, in_stream_order, plan_mix, source_shares
 from arborline.llm.quality import drop_low_quality
 from arborline.llm.tables import HELD_OUT, load
-from arborline.scratch import stored
+from arborline.operators.keyed import lacking_keys, union_all
+from arborline.scratch import scratch_folder, stored
 from arborline.session import build_session, temporary_defaults
+from arborline.sinks.tables import resumable_table, write_table
+from arborline.sinks.versions import read_pointer
+from arborline.storage import Location, PathLike
 
 # Executors and their idle Python workers hold on to the buffers of their largest Arrow batch, and that memory is
 # missed when a later stage fills the heap to sort.
@@ -45,12 +54,24 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one, to tempered weights, leaving out the surplus of the largest.
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Mapping[Source, float] | None = None,
+    budget: int | None = None,
+    temperature: float = TEMPERATURE,
+    shares: PathLike | None = None,
+) -> DataFrame:
+    """Interleave the sources, null being one, as :func:`plan_mix` plans it, leaving out the surplus of each.
 
-    The result is in training order. It gains ``slot`` and ``position``, which replace any columns of those names.
+    The result is in training order, with ``slot`` and ``position``. The table ``shares`` gets each source's target and
+    achieved share of the text.
     """
-    return in_stream_order(docs, tempered_schedule(docs))
+    places = plan_mix(Supply.of(docs), weights, budget, temperature)
+    if shares:
+        write_table(source_shares(places := stored(places)), shares)
+    return in_stream_order(docs, places)
 
 
 STAGES = [
@@ -62,17 +83,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training stream made from the ``documents``, ``labels`` and ``benchmark`` tables in ``sf_dir``."""
-    docs = load(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, stored(docs) if number else docs, sf_dir)
-    return docs
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    weights: Mapping[Source, float] | None = None,
+    budget: int | None = None,
+    temperature: float = TEMPERATURE,
+    work: PathLike | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """The training stream made from the ``documents``, ``labels`` and ``benchmark`` tables in ``sf_dir``.
+
+    ``weights`` are the sources' shares of the text and ``budget`` is the stream's length in characters. Without weights
+    large sources are held back by ``temperature``; at 1 the mix leaves nothing out.
+
+    The folder ``work`` gets the stages' tables, ``source_shares``, and ``left_out``, which names the stage that dropped
+    each document missing from the stream. Running again with the same folder and ``run_id`` keeps the filtering stages
+    that had finished, so it resumes after a stop or tries another mix.
+    """
+    work = Location.of(work) if work else scratch_folder(spark, "pipeline")
+    *filters, (mixing_name, mix) = STAGES
+    docs, made_from, left_out = load(spark, sf_dir, "documents"), f"{run_id or uuid.uuid4().hex} on {sf_dir}", []
+
+    def dropped_by(name: str, kept: DataFrame) -> DataFrame:
+        return lacking_keys(docs.select("doc_id").distinct(), kept, ["doc_id"]).selectExpr("*", f"'{name}' AS stage")
+
+    for name, stage in filters:
+        kept = resumable_table(spark, work / name, made_from, partial(stage, spark, docs, sf_dir))
+        left_out.append(dropped_by(name, kept))
+        docs, made_from = kept, read_pointer(work / name)["version"]
+    stream = mix(spark, docs, sf_dir, weights, budget, temperature, work / "source_shares")
+    write_table(union_all([*left_out, dropped_by(mixing_name, stream)]), work / "left_out")
+    return stream
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("tables", help="the folder with the input tables")
+    parser.add_argument("sf_dir", metavar="tables", help="the folder with the input tables")
     parser.add_argument("output", help="a new folder for the stream, whose files in name order are the training order")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--weights", type=json.loads, help='shares of the text, such as {"web": 7, "books": 3}')
+    parser.add_argument("--budget", type=int, help="the length of the stream in characters")
+    parser.add_argument("--temperature", type=float, default=TEMPERATURE, help="without weights; 1 leaves nothing out")
+    parser.add_argument("--work", help="a folder for the stages and the account of what they left out")
+    parser.add_argument("--run-id", help="pass that of an earlier run to keep its finished stages")
+    options = vars(parser.parse_args())
+    output = options.pop("output")
+    run(build_session(), **options).write.parquet(output)
