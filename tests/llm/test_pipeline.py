@@ -1,13 +1,16 @@
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from arborline.scratch import stored
+from arborline.sinks.tables import read_output
 from tests.comparing import table_rows
 from tests.llm.corpus import with_clashing_columns
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, tmp_path):
+def test_each_stage_removes_what_was_planted_for_it_and_a_stopped_run_resumes(spark, small_dir, tmp_path, monkeypatch):
     table = pq.read_table(f"{small_dir}/documents.parquet")
     good = {row["doc_id"] for row in table_rows(small_dir, "labels") if row["quality"]}
     # Made-up documents: good texts with their words reversed, so that they copy nothing and quote nothing.
@@ -24,21 +27,42 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, tmp_path):
     rows = [
         *enumerate(clean[:7]),
         (3, clean[3]),
+        (8, " ".join(clean[3:7] * 100)),
         (None, clean[4]),
         *(row for rows in planted.values() for row in rows.items()),
     ]
     named = [{"doc_id": doc_id, "text": text, "source": "web" if doc_id else None} for doc_id, text in rows]
-    pq.write_table(pa.Table.from_pylist(named, table.schema), tmp_path / "documents.parquet")
-    docs = given = with_clashing_columns(spark.read.parquet(str(tmp_path / "documents.parquet")))
-    left = {doc_id for doc_id, _ in rows} - {None}
+    given = with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist(named, table.schema)))
+    given.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+
+    def run(broken, **mix):
+        def stop(*_):
+            raise InterruptedError
+
+        with monkeypatch.context() as patch:
+            stages = [(name, stop if name in broken else stage) for name, stage in corpus_pipeline.STAGES]
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            stream = corpus_pipeline.run(spark, str(tmp_path), work=tmp_path / "work", run_id="first", **mix)
+        return stream.collect(), dict(read_output(spark, tmp_path / "work/left_out").collect())
+
+    with pytest.raises(InterruptedError):
+        run(broken={"jaccard_near_dedup"})
+    stream, left_out = run(broken={"quality_classifier", "exact_dedup"}, temperature=1)
+
+    filtered = {None: "quality_classifier"} | {doc_id: name for name, docs in planted.items() for doc_id in docs}
+    assert sorted(row.doc_id for row in stream) == [*range(7), 8] and left_out == filtered
+    assert [row.position for row in stream] == sorted({row.position for row in stream})
+    for name in list(planted)[:-1]:
+        assert read_output(spark, tmp_path / "work" / name).columns == given.columns
 
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == given.columns
-        docs = stored(stage(spark, docs, small_dir))
-        left -= planted[name].keys()
-        assert sorted(row.doc_id for row in docs.collect()) == sorted(left), name
+    stream, left_out = run(broken=list(planted)[:-1], weights={None: 1}, budget=1)
 
-    assert docs.select("position").distinct().count() == 7
+    assert [row.doc_id for row in stream] == [0]
+    assert left_out == filtered | dict.fromkeys([*range(1, 7), 8], "source_mixing")
+    shares = read_output(spark, tmp_path / "work/source_shares").select("source", "achieved_share")
+    assert dict(shares.collect()) == {None: 1, "web": 0}
 
 
 def test_every_stage_and_its_operator_accept_empty_tables(spark, empty_dir):
