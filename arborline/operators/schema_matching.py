@@ -19,25 +19,28 @@ from arborline.scratch import stored
 VIEWS = {"value": 0.1, "word": 0.3, "shape": 0.2, "size": 0.15, "distinct": 0.1, "serial": 0.15}
 
 _DIGITS_OR_LETTERS = r"regexp_extract_all(value, r'\p{L}+|[1-9][0-9]*|0(?![0-9])', 0)"
+_WORD_COUNT = "concat(least(size(split(value, ' ')), 6), ' words')"
 _TOKENS = {
     "value": "array(value)",
     # Two lists of ids or of house numbers need not have any number in common, so a number is just that.
     "word": f"IF(number IS NULL, {_DIGITS_OR_LETTERS}, array('#'))",
     "shape": r"array(regexp_replace(regexp_replace(value, r'\p{L}[\p{L} \x27-]*', 'a'), '[0-9]+', '9'))",
-    "size": "array(IF(number IS NULL, concat('w', least(size(split(value, ' ')), 6)), string(floor(log1p(abs(number))))))",
+    "size": f"array(IF(number IS NULL, {_WORD_COUNT}, string(floor(log1p(abs(number))))))",
 }
 
 
 def column_profiles(cells: DataFrame) -> DataFrame:
-    """From rows of ``source``, ``column`` and text ``value``: the ``share`` of each ``token`` in each ``view``.
+    """Per ``source`` and ``column``, each ``token`` of each ``view`` with its ``share``.
 
-    Case and spacing are ignored, and so are blank values. Two views have just the tokens 'yes' and 'no': how many of
-    the values are distinct, and how nearly they are the consecutive whole numbers of a counter.
+    ``cells`` has a text ``value`` and a count ``n``. Case and spacing are ignored, and so are blank values. Two views
+    have just the tokens 'yes' and 'no': how many of the values are distinct, and how nearly they are the consecutive
+    whole numbers of a counter.
     """
     column = ["source", "column"]
-    spelled = aggregate(cells, [*column, "value"], "count(*) AS n")
+    spelled = aggregate(cells, [*column, "value"], "sum(n) AS n")
     values = aggregate(spelled, [*column, f"{normalised('value')} AS value"], "sum(n) AS n").where("value IS NOT NULL")
-    values = stored(values.selectExpr("*", f"{to_number('value')} AS number", f"double({to_integer('value')}) AS whole"))
+    numbers = [f"{to_number('value')} AS number", f"double({to_integer('value')}) AS whole"]
+    values = stored(values.selectExpr("*", *numbers))
 
     views = ", ".join(f"'{view}', {tokens}" for view, tokens in _TOKENS.items())
     tokens = values.selectExpr(*column, "n", f"explode(map({views})) AS (view, tokens)").selectExpr(
@@ -53,7 +56,7 @@ def column_profiles(cells: DataFrame) -> DataFrame:
         )
     )
     weighed = lookup(aggregate(tokens, [*column, "view", "token"], "sum(weight) AS weight"), totals, column)
-    ratios = totals.selectExpr(*column, "explode(map('distinct', distinct_share, 'serial', serial_share)) AS (view, yes)")
+    ratios = totals.selectExpr("*", "explode(map('distinct', distinct_share, 'serial', serial_share)) AS (view, yes)")
     return weighed.selectExpr(*column, "view", "token", "weight / n_values AS share").union(
         ratios.selectExpr(*column, "view", "explode(map('yes', yes, 'no', 1 - yes))")
     )
@@ -64,7 +67,7 @@ def example_overlaps(profiles: DataFrame, examples: DataFrame) -> DataFrame:
 
     Both are results of :func:`column_profiles`. A token meets each example at most once, so they should be few.
     """
-    known = examples.selectExpr("view", "token", *(f"{name} AS example_{name}" for name in ("source", "column", "share")))
+    known = examples.withColumnsRenamed({name: f"example_{name}" for name in ("source", "column", "share")})
     weight = " ".join(f"WHEN '{view}' THEN {literal(weight)}" for view, weight in VIEWS.items())
     # Nine decimals hide the order in which the sum was taken.
     score = f"round(sum(CASE view {weight} END * least(share, example_share)), 9) AS score"
@@ -91,9 +94,9 @@ def assign_roles(scores: DataFrame, n_roles: int) -> DataFrame:
     """Of rows of ``source``, ``column``, ``role`` and ``score``, the best that repeat no column or role of a source."""
 
     def choose(candidates: pa.Table) -> pa.Table:
-        columns, roles = (np.unique(candidates[name].to_pylist(), return_inverse=True)[1] for name in ("column", "role"))
-        matrix, row_of = np.zeros((columns.max() + 1, n_roles)), np.zeros((columns.max() + 1, n_roles), np.int64)
-        matrix[columns, roles], row_of[columns, roles] = candidates["score"].to_numpy(), np.arange(len(candidates))
+        column, role = (np.unique(candidates[name].to_pylist(), return_inverse=True)[1] for name in ("column", "role"))
+        matrix, row_of = np.zeros((column.max() + 1, n_roles)), np.zeros((column.max() + 1, n_roles), np.int64)
+        matrix[column, role], row_of[column, role] = candidates["score"].to_numpy(), np.arange(len(candidates))
         return candidates.take(pa.array([row_of[cell] for cell in best_matching(matrix)], pa.int64()))
 
     # The other roles can take at most n - 1 of a role's n best columns, so it never needs any further one.

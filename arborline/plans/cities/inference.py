@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arborline.functions.sql import literal, literals
 from arborline.functions.text import is_number, is_safe_path, stripped
 from arborline.operators.balance import spread
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, having_keys, lookup
 from arborline.operators.schema_matching import assign_roles, column_profiles, example_overlaps
 from arborline.plans.cities.features import discover_sources
 from arborline.plans.cities.layouts import CITY_LAYOUTS, SIZE_LABEL, CityLayout, Layouts
@@ -29,17 +29,20 @@ MIN_LABEL_SHARE = 0.002
 TOWN_SHARE = 0.8
 
 # Examples that the city's own inventory gives, in the forms in which another city might write them.
-_INVENTORY_EXAMPLES = (
-    ("id", "tree_id"),
-    ("common_name", "name_common"),
-    ("botanical_name", "name_botanical"),
-    ("number", "address"),
-    ("street", "street"),
-    ("address", "concat(address, ' ', street)"),
-    ("diameter", "concat(dbh_min, coalesce(concat('-', dbh_max), '+'))"),
-    ("diameter", "(double(dbh_min) + dbh_max) / 2"),
-    ("height", "concat(height_min, coalesce(concat('-', height_max), '+'))"),
-)
+_INVENTORY_EXAMPLES = {
+    "tree_id": "id",
+    "name_common": "common_name",
+    "name_botanical": "botanical_name",
+    "address": "number",
+    "street": "street",
+    "concat(address, ' ', street)": "address",
+    "concat(dbh_min, coalesce(concat('-', dbh_max), '+'))": "diameter",
+    "(double(dbh_min) + dbh_max) / 2": "diameter",
+    "concat(height_min, coalesce(concat('-', height_max), '+'))": "height",
+}
+# The schema matching knows a file as a source, the inventory as the null source, and a property as a column.
+_AS_COLUMNS = {"file_path": "source", "property": "column"}
+_COLUMN = list(_AS_COLUMNS.values())
 
 
 def roles_in(layout: CityLayout) -> dict[str, str]:
@@ -52,113 +55,128 @@ def roles_in(layout: CityLayout) -> dict[str, str]:
     return {name: role for name, role in zip(properties, ROLES, strict=True) if name}
 
 
-class LayoutInference:
-    """Learns what each role's values look like from the inventory and from the cities that have ``layouts``."""
-
-    def __init__(self, features: DataFrame, inventory: DataFrame, layouts: Layouts = CITY_LAYOUTS) -> None:
-        spark = features.sparkSession
-        readable = parse_features(spread(features)).where("readable")
-        members = readable.selectExpr("file_path AS source", f"posexplode({property_list()}) AS (place, member)")
-        self._cells = stored(members.selectExpr("source", "member.name AS column", "member.value", "place"))
-        forms = ", ".join(f"'{role}:{n}', string({value})" for n, (role, value) in enumerate(_INVENTORY_EXAMPLES))
-        own = inventory.selectExpr("'' AS source", f"explode(map({forms})) AS (column, value)")
-
-        listed = [(city, *pair) for city, layout in layouts.items() for pair in roles_in(layout).items()]
-        declared = f"array({', '.join(f'struct({literals(entry)})' for entry in listed)})"
-        selected = discover_sources(features, layouts).where("selected_path IS NOT NULL")
-        known = selected.selectExpr(
-            "selected_path AS source",
-            f"filter(CAST({declared} AS array<struct<city: string, column: string, role: string>>), d -> d.city = folder)"
-            " AS roles",
-        )
-        self._profiles, self._inventory, self._known = concurrently(
-            spark, lambda: stored(column_profiles(self._cells)), lambda: column_profiles(own), lambda: stored(known)
-        )
-
-    def roles(self) -> DataFrame:
-        """Every ``file_path`` and ``property`` with its proposed ``role`` and that one's ``score``, or null and 0.
-
-        A file is never compared with examples from its own folder, so for a registered city this is a held-out test.
-        """
-        labels = self._labels().selectExpr("source AS example_source", "column AS example_column", "role")
-        examples = lookup(self._profiles, self._labels(), ["source", "column"], "left_semi").union(self._inventory)
-        is_foreign = "example_source = '' OR NOT substring_index(source, '/', 1) <=> substring_index(example_source, '/', 1)"
-        overlaps = lookup(example_overlaps(self._profiles, examples).where(is_foreign), labels, labels.columns[:2])
-        role = "coalesce(role, substring_index(example_column, ':', 1)) AS role"
-        likeness = aggregate(overlaps, ["source", "column", role], "max(score) AS likeness")
-
-        counts = ["count_if(value <> '') AS n_filled", "count_if(place = 0) AS n_first"]
-        properties = stored(aggregate(self._cells, ["source", "column"], *counts))
-        filled = lookup(properties, aggregate(properties, ["source"], "sum(n_first) AS n_features"), ["source"])
-        score = f"likeness * least(1, n_filled / n_features / {literal(WELL_FILLED)}) AS score"
-        scores = lookup(likeness, filled, ["source", "column"]).selectExpr("source", "column", "role", score)
-        chosen = assign_roles(scores.where(f"score >= {literal(MIN_SCORE)}"), len(ROLES))
-        return lookup(properties, chosen, ["source", "column"]).selectExpr(
-            "source AS file_path", "column AS property", "role", "coalesce(score, 0) AS score"
-        )
-
-    def differences(self, roles: DataFrame) -> DataFrame:
-        """The rows of :meth:`roles` for the registered cities' files that differ from the ``declared_role``."""
-        of_cities = lookup(roles, self._known.selectExpr("source AS file_path"), ["file_path"], "left_semi")
-        declared = self._labels().toDF("file_path", "property", "declared_role")
-        return lookup(of_cities, declared, ["file_path", "property"]).where("NOT role <=> declared_role")
-
-    def layouts(self, roles: DataFrame) -> DataFrame:
-        """Per ``file_path`` with any role, the ``layout`` of its folder as JSON text for ``read_layouts``."""
-        used = roles.where("role IS NOT NULL")
-        cells = self._cells.selectExpr("source AS file_path", "column AS property", f"{stripped('value')} AS value")
-        detailed = used.where("role IN ('diameter', 'height', 'address')").drop("score")
-        values = lookup(cells.where("value <> ''"), detailed, ["file_path", "property"], "inner")
-        setting = ["file_path", "role"]
-        totals = aggregate(values, setting, "count(*) AS total", f"avg(int({is_number('value')})) > 0.5 AS is_numeric")
-        pieces = "IF(role = 'address', array_distinct(split(value, ' +')), array(value))"
-        counted = aggregate(
-            values.selectExpr(*setting, f"posexplode({pieces}) AS (place, piece)"),
-            [*setting, "piece"],
-            "count(*) AS n",
-            "avg(place) AS place",
-        )
-        is_label = f"piece RLIKE {literal(rf'^(?:{SIZE_LABEL})\z')} AND n >= {literal(MIN_LABEL_SHARE)} * total"
-        details = aggregate(
-            lookup(counted, totals, setting),
-            [*setting, "is_numeric"],
-            # At most 1 / MIN_LABEL_SHARE of them.
-            f"sort_array(collect_list(piece) FILTER (WHERE {is_label})) AS declared",
-            f"min(IF(n >= {literal(TOWN_SHARE)} * total, struct(place, piece), NULL)).piece AS town",
-        )
-        found = (f"max(IF(role = '{role}', struct(property, declared, town, is_numeric), NULL)) AS {role}" for role in ROLES)
-        layout = """struct(
-            common_name.property AS name_common, botanical_name.property AS name_botanical, id.property AS tree_id,
-            number.property AS house_number, street.property AS street, address.property AS full_address, address.town,
-            IF(NOT diameter.is_numeric, struct(diameter.property, diameter.declared), NULL) AS diameter,
-            IF(diameter.is_numeric, diameter.property, NULL) AS diameter_inches,
-            IF(height IS NULL, NULL, struct(height.property, height.declared)) AS height, value.property AS value)"""
-        files = aggregate(lookup(used, details, setting).where("file_path IS NOT NULL"), ["file_path"], *found)
-        as_json = f"to_json(map(substring_index(file_path, '/', 1), {layout}), map('pretty', 'true'))"
-        return files.selectExpr("file_path", f"{as_json} AS layout")
-
-    def _labels(self) -> DataFrame:
-        return self._known.selectExpr("source", "inline(roles)").drop("city")
+def property_values(features: DataFrame) -> DataFrame:
+    """How often (``n``) each file's properties have each ``value``, and how often as a feature's first property."""
+    readable = parse_features(spread(features)).where("readable")
+    members = readable.selectExpr("file_path", f"posexplode({property_list()}) AS (place, member)")
+    value = ["file_path", "member.name AS property", "member.value AS value"]
+    return aggregate(members, value, "count(*) AS n", "count_if(place = 0) AS n_first")
+
+
+def declared_roles(features: DataFrame, layouts: Layouts) -> DataFrame:
+    """``file_path``, ``property`` and ``role`` for the registered cities' files; nulls for an empty layout."""
+    of_cities = ", ".join(
+        f"{literal(city)}, map({literals(text for pair in roles_in(layout).items() for text in pair)})"
+        for city, layout in layouts.items()
+    )
+    roles = f"try_element_at(CAST(map({of_cities}) AS map<string, map<string, string>>), folder)"
+    selected = discover_sources(features, layouts).where("selected_path IS NOT NULL")
+    return selected.selectExpr("selected_path AS file_path", f"explode_outer({roles}) AS (property, role)")
+
+
+def infer_roles(values: DataFrame, declared: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every ``file_path`` and ``property`` of the stored ``values``, with a ``role`` and its ``score`` or null and 0.
+
+    A file is never compared with examples from its own folder, so for a registered city this is a held-out test.
+    """
+    forms = ", ".join(f"{literal(form)}, string({form})" for form in _INVENTORY_EXAMPLES)
+    own = inventory.selectExpr("string(NULL) AS source", f"explode(map({forms})) AS (column, value)", "1L AS n")
+    cells, labels = values.withColumnsRenamed(_AS_COLUMNS), declared.withColumnsRenamed(_AS_COLUMNS)
+    profiles, own_profiles = concurrently(
+        values.sparkSession, lambda: stored(column_profiles(cells)), lambda: column_profiles(own)
+    )
+
+    overlaps = example_overlaps(profiles, having_keys(profiles, labels, _COLUMN).union(own_profiles))
+    folders = [f"substring_index({source}, '/', 1)" for source in ("source", "example_source")]
+    example = ["example_source", "example_column"]
+    foreign = lookup(overlaps.where(f"({' = '.join(folders)}) IS NOT TRUE"), labels.toDF(*example, "role"), example)
+    own_roles = f"map({literals(text for pair in _INVENTORY_EXAMPLES.items() for text in pair)})"
+    role = f"coalesce(role, {own_roles}[example_column]) AS role"
+    likeness = aggregate(foreign, [*_COLUMN, role], "max(score) AS likeness")
+
+    properties = stored(aggregate(cells, _COLUMN, "sum(IF(value <> '', n, 0)) AS n_filled", "sum(n_first) AS n_first"))
+    filled = lookup(properties, aggregate(properties, ["source"], "sum(n_first) AS n_features"), ["source"])
+    score = f"likeness * least(1, n_filled / n_features / {literal(WELL_FILLED)}) AS score"
+    scores = lookup(likeness, filled, _COLUMN).selectExpr(*_COLUMN, "role", score)
+    chosen = assign_roles(scores.where(f"score >= {literal(MIN_SCORE)}"), len(ROLES))
+    return lookup(properties, chosen, _COLUMN).selectExpr(
+        "source AS file_path", "column AS property", "role", "coalesce(score, 0) AS score"
+    )
+
+
+def role_differences(roles: DataFrame, declared: DataFrame) -> DataFrame:
+    """The rows of :func:`infer_roles` for the registered cities' files that differ from the ``declared_role``."""
+    of_cities = having_keys(roles, declared, ["file_path"])
+    compared = lookup(of_cities, declared.withColumnRenamed("role", "declared_role"), list(_AS_COLUMNS))
+    return compared.where("NOT role <=> declared_role")
+
+
+def _role_details(roles: DataFrame, values: DataFrame) -> DataFrame:
+    """Per file and size or address: whether it ``is_numeric``, the labels to be ``declared``, and the ``town``."""
+    setting = ["file_path", "role"]
+    texts = values.selectExpr(*_AS_COLUMNS, "n", f"{stripped('value')} AS value").where("value <> ''")
+    texts = lookup(texts, roles.where("role IN ('diameter', 'height', 'address')"), list(_AS_COLUMNS), "inner")
+    is_numeric = f"2 * sum(IF({is_number('value')}, n, 0)) > sum(n) AS is_numeric"
+    pieces = "IF(role = 'address', array_distinct(split(value, ' +')), array(value))"
+    counted = aggregate(
+        texts.selectExpr(*setting, "n", f"posexplode({pieces}) AS (place, piece)"),
+        [*setting, "piece"],
+        "sum(n) AS n_piece",
+        "sum(n * place) / sum(n) AS mean_place",
+    )
+    label = literal(rf"^(?:{SIZE_LABEL})\z")
+    is_usual_label = f"piece RLIKE {label} AND n_piece >= {literal(MIN_LABEL_SHARE)} * total"
+    return aggregate(
+        lookup(counted, aggregate(texts, setting, "sum(n) AS total", is_numeric), setting),
+        [*setting, "is_numeric"],
+        # At most 1 / MIN_LABEL_SHARE of them.
+        f"sort_array(collect_list(piece) FILTER (WHERE {is_usual_label})) AS declared",
+        f"min(IF(n_piece >= {literal(TOWN_SHARE)} * total, struct(mean_place, piece), NULL)).piece AS town",
+    )
+
+
+def layout_texts(roles: DataFrame, values: DataFrame) -> DataFrame:
+    """Per ``file_path`` with any role, the ``layout`` of its folder as JSON text for ``read_layouts``."""
+    used = roles.where("role IS NOT NULL AND file_path IS NOT NULL")
+    files = aggregate(
+        lookup(used, _role_details(used, values), ["file_path", "role"]),
+        ["file_path"],
+        *(f"max(IF(role = '{role}', struct(property, declared, town, is_numeric), NULL)) AS {role}" for role in ROLES),
+    )
+    layout = """struct(
+        common_name.property AS name_common, botanical_name.property AS name_botanical, id.property AS tree_id,
+        number.property AS house_number, street.property AS street, address.property AS full_address, address.town,
+        IF(NOT diameter.is_numeric, struct(diameter.property, diameter.declared), NULL) AS diameter,
+        IF(diameter.is_numeric, diameter.property, NULL) AS diameter_inches,
+        IF(height IS NULL, NULL, struct(height.property, height.declared)) AS height, value.property AS value)"""
+    as_json = f"to_json(map(substring_index(file_path, '/', 1), {layout}), map('pretty', 'true'))"
+    return files.selectExpr("file_path", f"{as_json} AS layout")
 
 
 def propose_layouts(
     features: DataFrame, inventory: DataFrame, output: PathLike, layouts: Layouts = CITY_LAYOUTS
 ) -> DataFrame:
-    """Write the tables ``roles``, which is returned, and ``differences``, and under ``layouts`` a JSON file per file."""
-    output, inference = Location.of(output), LayoutInference(features, inventory, layouts)
-    roles = write_table(inference.roles(), output / "roles")
+    """Learn from the inventory and from the cities of ``layouts``, and propose a layout for every file.
+
+    Writes the tables ``roles``, which is returned, and ``differences``, and each proposal as a file under ``layouts``.
+    """
+    spark, output = features.sparkSession, Location.of(output)
+    values, declared = concurrently(
+        spark, lambda: stored(property_values(features)), lambda: stored(declared_roles(features, layouts))
+    )
+    roles = write_table(infer_roles(values, declared, inventory), output / "roles")
 
     def write_layouts() -> None:
         path = f"concat(IF({is_safe_path('file_path')}, file_path, sha2(file_path, 256)), '.layout.json') AS path"
         with new_version(output / "layouts") as version:
-            files = inference.layouts(roles).selectExpr(path, "binary(layout) AS content")
+            files = layout_texts(roles, values).selectExpr(path, "binary(layout) AS content")
             write_table(write_files(files, version, output / STAGING), output / "refused")
 
-    concurrently(features.sparkSession, write_layouts, lambda: write_table(inference.differences(roles), output / "differences"))
+    concurrently(spark, write_layouts, lambda: write_table(role_differences(roles, declared), output / "differences"))
     return roles
 
 
 def city_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which property of each municipal file seems to hold the id, the names, the address, the sizes and the value."""
     features, inventory = load(spark, data_dir, CITY_FEATURES), load(spark, data_dir, INVENTORY)
-    return propose_layouts(features, spread(inventory), scratch_folder(spark, "layouts"))
+    return propose_layouts(features, inventory, scratch_folder(spark, "layouts"))

@@ -33,7 +33,8 @@ def test_the_matching_is_the_best_of_all_permutations():
 
 def test_columns_overlap_by_the_shares_that_they_have_in_common(spark):
     cells = [("a", "x", "Red  OAK"), ("a", "x", "elm"), ("a", "x", ""), ("b", "y", "red oak"), ("b", "y", "red fig")]
-    profiles = column_profiles(rows_frame(spark, cells, "source string, column string, value string"))
+    table = rows_frame(spark, cells, "source string, column string, value string")
+    profiles = column_profiles(table.selectExpr("*", "1 AS n"))
 
     scores = dict(example_overlaps(profiles, profiles.where("source = 'a'")).select("source", "score").collect())
 
@@ -70,10 +71,11 @@ def test_layouts_are_recovered_held_out_and_under_meaningless_names(spark, small
     differences = read_output(spark, tmp_path / "differences").select("property", "role", "declared_role").collect()
     # Only one city has appraisals, so nothing can be learned about them when it is held out.
     assert sorted(differences) == [("EstValue", None, "value"), ("species", "common_name", None)]
-    assert {row["property"]: row["role"] for row in roles if row["file_path"] == "port-velmora/streets.geojson"}.items() >= {
+    unregistered = grouped(roles, "file_path")["port-velmora/streets.geojson"]
+    assert {row["property"]: row["role"] for row in unregistered if row["role"]} == {
         "OBJECTID": "id", "CommonName": "common_name", "Latin": "botanical_name", "No": "number", "Road": "street",
         "DBH": "diameter", "height": "height",
-    }.items()
+    }
 
     proposed = read_layouts(*Path(current_version(tmp_path / "layouts").path).glob("new-*/*.layout.json"))
     assert sorted(proposed) == [f"new-{city}" for city in newcomers]
@@ -82,4 +84,4 @@ def test_layouts_are_recovered_held_out_and_under_meaningless_names(spark, small
     assert len(harmonised) == len(by_hand)
     for row in without(by_hand, "city"):
         # The proposal also declares, and so decodes, size labels that the hand-written layout leaves unknown.
-        assert {name: value for name, value in row.items() if value != -1}.items() <= harmonised[row["feature_no"]].items()
+        assert all(value in (-1, harmonised[row["feature_no"]][name]) for name, value in row.items())
