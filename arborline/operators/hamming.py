@@ -3,8 +3,8 @@
 Deal the bits out to d + k *chunks*. Two strings that differ in at most d places agree entirely in at least k chunks,
 so with one key per choice of k chunks they share a key, and no link is lost (Manku, Jain and Das Sarma, "Detecting
 near-duplicates for web crawling", 2007). A larger k makes more keys but emptier buckets, so it grows with the number
-of strings. Equal strings count once. A crowded bucket is cut into blocks, and each pair of blocks is a *tile* of bounded
-size. A task compares the strings of its tiles and hands on a spanning forest, never the links themselves.
+of strings. Equal strings count once. A crowded bucket is cut into blocks, and each pair of blocks is a *tile* of
+bounded size. A task compares the strings of its tiles and hands on a spanning forest, never the links themselves.
 """
 
 import itertools

@@ -56,9 +56,9 @@ def group_images(
 ) -> DataFrame:
     """Write and return the table ``groups``, with a row per ``image_url`` that was fetched and can be read.
 
-    Images whose ``fingerprint`` differs in at most ``max_difference`` places are linked, and chains of links make a group
-    of ``n_images``, named by its lowest address ``group_url``. ``copy_of`` is the lowest address with the same bytes.
-    Each distinct content is fingerprinted and resized once, into the ``file_name`` under ``thumbnails``.
+    Images whose ``fingerprint`` differs in at most ``max_difference`` places are linked, and chains of links make a
+    group of ``n_images``, named by its lowest address ``group_url``. ``copy_of`` is the lowest address with the same
+    bytes. Each distinct content is fingerprinted and resized once, into the ``file_name`` under ``thumbnails``.
     """
     output = Location.of(output)
     fetched = downloads.where("http_status = 200 AND image_bytes IS NOT NULL").selectExpr(

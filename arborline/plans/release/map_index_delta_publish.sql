@@ -5,8 +5,9 @@ WITH received AS (
 ),
 entries AS (
     SELECT night, tree_id, json_array(
-        tree_id, name_botanical, name_common, family_name_botanical, family_name_common, nativity, iucn_status, heritage,
-        if(isfinite(latitude), latitude + 0, NULL), if(isfinite(longitude), longitude + 0, NULL))::VARCHAR AS entry
+        tree_id, name_botanical, name_common, family_name_botanical, family_name_common, nativity, iucn_status,
+        if(isfinite(latitude), latitude + 0, NULL), if(isfinite(longitude), longitude + 0, NULL), heritage
+    )::VARCHAR AS entry
     FROM tree_records LEFT JOIN received USING (update_id), (VALUES (1), (2)) AS nights (night)
     WHERE row_no IS NOT NULL OR modified_at IS NOT NULL AND (night = 2 OR NOT on_last_day)
     QUALIFY row_number() OVER (

@@ -74,7 +74,7 @@ class Edition:
         return cls(*(read_output(spark, folder / table.name) for table in fields(cls)))
 
     def assign(self, sites: DataFrame) -> DataFrame:
-        """Each row, unique in ``row_no`` and with the ``SITE`` columns, once per ``ASSIGNMENT``, with its ``n_rows``."""
+        """Each distinct ``SITE`` once per ``ASSIGNMENT`` that this edition gives it, with its ``n_rows``."""
         segments, zones = concurrently(
             sites.sparkSession, lambda: PrefixIndex.build(self.winners, ["layer"]), lambda: index_rings(self.zones)
         )

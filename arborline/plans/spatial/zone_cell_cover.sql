@@ -12,12 +12,13 @@ extents AS (
 ),
 levels AS (SELECT *, unnest(generate_series(finest, top)) AS level FROM extents),
 spans AS (
-    SELECT *, (2 ** level)::BIGINT AS side,
-        [(floor(edge / 2 ** top) * 2 ** top)::BIGINT FOR edge IN [min_x, max_x + 2 ** top, min_y, max_y + 2 ** top]] AS box
+    SELECT *, (2 ** level)::BIGINT AS side, 2 ** top AS root,
+        [(floor(edge / root) * root)::BIGINT FOR edge IN [min_x, max_x + root, min_y, max_y + root]] AS box
     FROM levels
 ),
 cells AS (
-    SELECT *, unnest(range(box[3], box[4], side)) AS y FROM (SELECT *, unnest(range(box[1], box[2], side)) AS x FROM spans)
+    SELECT *, unnest(range(box[3], box[4], side)) AS y
+    FROM (SELECT *, unnest(range(box[1], box[2], side)) AS x FROM spans)
 ),
 marked AS (
     SELECT feature_no, any_value(cells.zone_id) AS zone_id, top, finest, level, side, x, y,

@@ -34,7 +34,7 @@ def _blocks(landings: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
 
 
 def scan_records(landings: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The ``cells`` of every record of any CSV files, with its file and its ``record_no``, which is 0 for the header."""
+    """The ``cells`` of every record of any CSV files, with its file and its ``record_no``, 0 for the header."""
     records = _blocks(landings, range_bytes).selectExpr("*", "posexplode(records) AS (place, record)")
     return records.selectExpr(*ORIGIN, "first_record_no + place AS record_no", f"{csv_text.cells('record')} AS cells")
 

@@ -12,7 +12,7 @@ mark does no harm. One that is never closed runs on to the next lone quote or to
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +101,9 @@ class _File:
         stretches = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         return stretches.take(np.arange(0, len(stretches), 2))
 
+    def header(self, header_at: int | None) -> bytes | None:
+        return None if header_at is None else self.records(header_at, header_at + 1, False)[0].as_py()
+
     def _next_line(self, offset: int, give_up_at: float = math.inf) -> int:
         """The start of the first line at ``offset`` or after; if none is found, where the search ended."""
         if offset == 0:
@@ -114,7 +117,7 @@ class _File:
         return min(position, self._size)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _File]]:
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _File]]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         filesystem, path = Location(row["uri"]).resolve()
         with filesystem.open_input_file(path) as stream:
@@ -132,7 +135,7 @@ def _dealt(ranges: DataFrame, files: DataFrame) -> DataFrame:
 def plan_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The ranges of files, given by distinct ``uri`` and ``size``, in which records begin; one for a file without any.
 
-    Each has its file's columns, its ``range_no``, ``n_records``, and ``first_record_no``, counted from 0 for the header.
+    Each has its file's columns, its ``range_no``, ``n_records``, and ``first_record_no``; the header's is 0.
     """
     n_ranges = f"greatest(ceil(size / {range_bytes}), 1)"
     ranges = files.selectExpr("*", f"explode(sequence(0L, {n_ranges} - 1)) AS range_no")
@@ -161,6 +164,12 @@ def plan_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     )
 
 
+def first_header(plan: DataFrame) -> str:
+    """The text of the header of the file that sorts first among those of :func:`plan_ranges`; '' if none has one."""
+    first = plan.where("header_at IS NOT NULL").orderBy("uri").limit(1).toArrow().to_batches()
+    return b"".join(file.header(row["header_at"]) for row, file in _opened(first)).decode(errors="replace")
+
+
 def read_ranges(plan: DataFrame, carried: list[str]) -> DataFrame:
     """The records of :func:`plan_ranges` as rows of ``records``, an array of texts, with their ``first_record_no``.
 
@@ -171,16 +180,17 @@ def read_ranges(plan: DataFrame, carried: list[str]) -> DataFrame:
 
     def batch_of(blocks: list[dict]) -> pa.RecordBatch:
         records = [block["records"] for block in blocks]
-        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), pa.concat_arrays(records).cast(pa.binary()))
+        texts = pa.concat_arrays(records).cast(pa.binary())
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), texts)
         return pa.RecordBatch.from_pylist(blocks, arrow_schema).append_column("records", lists)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, n_bytes = [], 0
         for row, file in _opened(batches):
-            records, at = file.records(row["start"], row["end"], row["starts_quoted"]), row["header_at"]
+            records = file.records(row["start"], row["end"], row["starts_quoted"])
             if len(records) != row["n_records"]:
                 raise OSError(f"{row['uri']} changed while it was read")
-            header = None if at is None else file.records(at, at + 1, False)[0].as_py()
+            header = file.header(row["header_at"])
             for first in range(0, max(len(records), 1), RECORDS_PER_BLOCK):
                 some, number = records.slice(first, RECORDS_PER_BLOCK), row["first_record_no"] + first
                 blocks.append(row | {"header": header, "first_record_no": number, "records": some})

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arborline.functions import csv_text
@@ -15,7 +14,7 @@ from arborline.schemas import Table
 from arborline.scratch import checkpointed
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import read_pointer
-from arborline.sources.csv_ranges import RANGE_BYTES, plan_ranges, read_ranges
+from arborline.sources.csv_ranges import RANGE_BYTES, first_header, plan_ranges, read_ranges
 from arborline.storage import PathLike
 
 # What a reader may add to mark a record that it could not read properly; both are null for all others.
@@ -68,24 +67,23 @@ def with_row_numbers(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _cells_by_ranges(spark: SparkSession, path: PathLike, range_bytes: int) -> DataFrame:
-    """The columns of :func:`read_csv`, from many tasks per file, after ``_row_no`` and before a ragged record's text."""
+    """``_row_no``, the columns of :func:`read_csv` and a ragged record's text, from many tasks per file."""
     listed = spark.read.load(str(path), "binaryFile").selectExpr("path AS uri", "length AS size")
-    ranges = plan_ranges(listed, range_bytes).where("n_records > 0")
-    in_turn = Ordered.of(ranges, [], ["uri", "range_no"]).scan(totals={"n_rows": "n_records - int(first_record_no = 0)"})
-    plan = checkpointed(in_turn.rows.selectExpr("*", "n_rows - (first_record_no + n_records - 1) AS n_before_file"))
-    first_header = plan.orderBy("uri", "range_no").limit(1).withColumn("end", F.expr("header_at + 1"))
-    found = read_ranges(first_header.withColumn("n_records", F.lit(1)), []).selectExpr(csv_text.cells("header")).collect()
-    headers = found[0][0] if found else []
+    ranges = Ordered.of(plan_ranges(listed, range_bytes).where("n_records > 0"), [], ["uri", "range_no"])
+    counted = ranges.scan(totals={"n_rows": "n_records - int(first_record_no = 0)"}).rows
+    plan = checkpointed(counted.selectExpr("*", "n_rows - (first_record_no + n_records - 1) AS n_before_file"))
+    headers = spark.sql("SELECT ? AS header", [first_header(plan)]).selectExpr(csv_text.cells("header")).first()[0]
 
     has_that_header = f"{csv_text.cells('header')} = array({literals(headers)})"
     checked = f"IF({has_that_header}, records, raise_error(concat(uri, ' has another header than the first file')))"
     records = read_ranges(plan, ["uri", "n_before_file"]).selectExpr("*", f"posexplode({checked}) AS (place, record)")
+    places = {name: headers.index(name) for name in headers if name}
     return (
         records.where("first_record_no + place > 0")
         .selectExpr("*", computed_once(csv_text.cells("record"), "cells"))
         .selectExpr(
             "n_before_file + first_record_no + place AS _row_no",
-            *(f"nullif(get(cells, {headers.index(name)}), '') AS {quoted(name)}" for name in dict.fromkeys(headers) if name),
+            *(f"nullif(get(cells, {place}), '') AS {quoted(name)}" for name, place in places.items()),
             f"IF(size(cells) = {len(headers)}, NULL, record) AS {_RAGGED}",
         )
     )
@@ -118,7 +116,9 @@ def read_sheet(
     # Spark counts a record's cells only when it reads all of them, as a checkpoint does.
     if "row_no" in cells.columns:
         return checkpointed(cells.selectExpr(*columns))
-    return checkpointed(cells.selectExpr("_row_no AS row_no", *columns)) if multi_line else with_row_numbers(cells, columns)
+    if multi_line:
+        return checkpointed(cells.selectExpr("_row_no AS row_no", *columns))
+    return with_row_numbers(cells, columns)
 
 
 def read_input(

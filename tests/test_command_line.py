@@ -263,6 +263,29 @@ def test_layers_are_ingested_and_broken_ones_reported(spark, run, tmp_path):
     assert read_output(spark, tmp_path / "out/rejected_layers").collect() == [("alone", "the .dbf file is missing")]
 
 
+def test_a_stored_release_follows_a_new_edition_delivered_in_degrees(spark, run, tmp_path):
+    run(f"refresh-layers {ALL_SHEETS} --shapefiles ~/layers --output ~/out")
+    degrees = 'GEOGCS["G",DATUM["D",SPHEROID["S",6378137,298.26]],PRIMEM["Greenwich",0],UNIT["Degree",0.01745329252]]'
+    zone = {"shp": shp_bytes(5, [[square(-118.5, 34, 0.02)]]), "dbf": dbf_bytes(["Id"], [[5]]), "prj": degrees}
+    write_tree(tmp_path / "layers", {f"pruning_zones.{kind}": content for kind, content in zone.items()})
+
+    run("refresh-layers --shapefiles ~/layers --site --output ~/out")
+
+    document = json.loads(current_files(tmp_path / "out/site")["data/trees/1.json"])
+    assert itemgetter(*SCHEDULE_FIELDS)(document) == ("0000M", 2022, "Fig", "2018-2019", 5)
+
+
+def test_a_new_city_is_harmonised_by_its_inferred_layout(spark, run, tmp_path):
+    write_tree(tmp_path / "cities", {"newton/a.geojson": collection({"Taxon": "OAK"}, {"Taxon": "yew", "Note": None})})
+
+    run("infer-layouts --input ~/cities --inventory ~/in/inventory/trees.csv --output ~/proposed")
+    layout = current_version(tmp_path / "proposed/layouts") / "newton/a.geojson.layout.json"
+    run(f"harmonise --input ~/cities --layouts {layout} --cities newton --output ~/out")
+
+    trees = read_output(spark, tmp_path / "out/trees").select("city", "name_botanical")
+    assert sorted(trees.collect()) == [("newton", "Oak"), ("newton", "Yew")]
+
+
 def test_mirror_holds_what_landed(run, tmp_path):
     write_tree(tmp_path / "in", {"latin.txt": b"caf\xe9", "empty": b"", "_u.csv": "1", ".deep/er/_x": "2"})
     run("mirror --input ~/in --output ~/out")

@@ -14,10 +14,10 @@ from arborline.sources.files import list_landed_files
 from arborline.sources.tables import read_sheet
 from tests.builders import csv_text, write_tree
 
-# As they stand in a file. Several look like whole records or like the end of a quoted cell to a reader that starts late.
+# As they stand in a file. To a reader that starts late, several look like records or like the end of a quoted cell.
 CELLS = [
-    "", "plain", "é😀", '12" trunk', 'a""b', '""', '""""', '"a,b"', '"two\nlines"', '"\n\n"', '"\r\n1,2\r\n"', '",""\n"","',
-    '"ends with a comma,"', '"say ""hi""\n""\n"', '"' + "long line\n" * 30 + '"',
+    "", "plain", "é😀", '12" trunk', 'a""b', '""', '""""', '"a,b"', '"two\nlines"', '"\n\n"', '"\r\n1,2\r\n"',
+    '",""\n"","', '"ends with a comma,"', '"say ""hi""\n""\n"', '"' + "long line\n" * 30 + '"',
 ]
 
 

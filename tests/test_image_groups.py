@@ -44,8 +44,8 @@ def test_groups_equal_those_of_all_pairs_though_buckets_are_crowded(
 
     links = [(a, b) for a, b in itertools.combinations(numbers, 2) if (a ^ b).bit_count() <= max_distance]
     expected = set(map(frozenset, connect(numbers, links).values()))
-    assert sorted(sorted(int(row["code"], 2) for row in rows) for rows in found.values()) == sorted(map(sorted, expected))
-    assert len(expected) > 50
+    groups = [sorted(int(row["code"], 2) for row in rows) for rows in found.values()]
+    assert sorted(groups) == sorted(map(sorted, expected)) and len(expected) > 50
 
 
 def test_a_picture_matches_itself_at_any_size_and_equal_files_are_resized_once(spark, tmp_path):

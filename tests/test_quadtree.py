@@ -25,8 +25,9 @@ def is_inside(x, y, rings):
 
 
 def test_only_the_boundary_is_refined(spark):
-    cells = cover(polygons(spark, [square(0.5, 0.5, 127)]), 1.0).selectExpr("shift", "size(_edges) AS n_edges").collect()
+    leaves = cover(polygons(spark, [square(0.5, 0.5, 127)]), 1.0)
 
+    cells = leaves.selectExpr("shift", "size(_edges) AS n_edges").collect()
     inside = [2**cell.shift for cell in cells if not cell.n_edges]
     assert [cell.shift for cell in cells if cell.n_edges] == [0] * (128**2 - 126**2)
     assert sum(side**2 for side in inside) == 126**2 and max(inside) == 32 and len(inside) < 8 * 128
