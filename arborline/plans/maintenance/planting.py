@@ -58,7 +58,7 @@ def stocking(inventory: DataFrame, planting: DataFrame) -> DataFrame:
 
 def count_vacant_sites(layer_files: DataFrame, zones: DataFrame) -> DataFrame:
     """The points of the vacant-site layers per zone, each in its lowest. Other layers are not even decoded."""
-    files = layer_files.where(rf"file_path RLIKE r'/({STREET_SITES_LAYER}|{MEDIAN_SITES_LAYER})\.(shp|dbf)\z'")
+    files = layer_files.where(rf"file_path RLIKE r'/({STREET_SITES_LAYER}|{MEDIAN_SITES_LAYER})\.\w+\z'")
     points = layer_features(parse_layers(files)).where("shape_type = 'Point'")
     in_feet = points.selectExpr("layer_path", "record_no", "segment", "inline(flatten(geometry))")
     sites = in_feet.selectExpr("*", *STATE_PLANE.degree_columns("x", "y"))
