@@ -97,17 +97,20 @@ def _search_tile(offers: pa.Table, streets: pa.Table) -> pa.Table:
 
 def _search(trips: DataFrame, streets: DataFrame, reach: float, streets_per_task: int) -> tuple[DataFrame, DataFrame]:
     """The trips as searched cell by cell, and apart from them those with too many streets around their cell."""
-    home = {axis: f"rint({axis}1 / {literal(reach)})" for axis in "xy"}
-    asking = trips.selectExpr(*ENDS, *(f"{home[axis]} + 0 AS cell_{axis}" for axis in "xy"))
-    around = streets
+    cell, home = ["cell_x", "cell_y"], ["home_x", "home_y"]
+    numbers = {axis: f"rint({axis}1 / {literal(reach)}) + 0" for axis in "xy"}
+    asking = trips.selectExpr(*ENDS, *(f"{number} AS cell_{axis}" for axis, number in numbers.items()))
+    placed = streets.selectExpr("*", *(f"{number} AS home_{axis}" for axis, number in numbers.items()))
+    # Streets are counted where they lie, and copied only to those cells around them in which a trip starts.
+    around = asking.select(*cell).distinct()
     for axis in "xy":
-        neighbours = f"transform(array(-1, 0, 1), step -> {home[axis]} + step)"
-        around = around.selectExpr("*", f"explode({neighbours}) AS cell_{axis}")
-    cell = ["cell_x", "cell_y"]
-    sizes = checkpointed(having_keys(aggregate(around, cell, "count(*) AS n_streets"), asking, cell))
+        neighbours = f"array_distinct(transform(array(-1, 0, 1), step -> cell_{axis} + step))"
+        around = around.selectExpr("*", f"explode({neighbours}) AS home_{axis}")
+    counted = lookup(around, aggregate(placed, home, "count(*) AS n"), home, "inner")
+    sizes = stored(counted.selectExpr(*cell, *home, "sum(n) OVER (PARTITION BY cell_x, cell_y) AS n_streets"))
     small, crowded = (sizes.where(f"n_streets {compared} {streets_per_task}") for compared in ("<=", ">"))
     staying = lacking_keys(asking, crowded, cell)
-    by_cell = staying.groupBy(*cell).cogroup(having_keys(around, small, cell).groupBy(*cell))
+    by_cell = staying.groupBy(*cell).cogroup(lookup(placed, small, home, "inner").groupBy(*cell))
     schema = "x1 double, y1 double, x2 double, y2 double, length double, is_settled boolean"
     searched = checkpointed(by_cell.applyInArrow(lambda some, near: _search_cell(some, near, reach), schema))
     return searched, having_keys(asking, crowded, cell).selectExpr(*ENDS, f"{literal(reach)} AS reach")
