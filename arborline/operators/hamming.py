@@ -3,8 +3,11 @@
 Deal the bits out to d + k *chunks*. Two strings that differ in at most d places agree entirely in at least k chunks,
 so with one key per choice of k chunks they share a key, and no link is lost (Manku, Jain and Das Sarma, "Detecting
 near-duplicates for web crawling", 2007). A larger k makes more keys but emptier buckets, so it grows with the number
-of strings. Equal strings count once. A crowded bucket is cut into blocks, and each pair of blocks is a *tile* of
-bounded size. A task compares the strings of its tiles and hands on a spanning forest, never the links themselves.
+of strings. Equal strings count once.
+
+A task compares the strings within *tiles* of bounded size and hands on a spanning forest, never the links themselves.
+Most buckets are one tile. A crowded one is first dealt out to several, which connects a crowd of look-alikes in linear
+work. Only the strings that are then still outside the bucket's main component meet all its blocks.
 """
 
 import itertools
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arborline.operators.components import connected_components, lowest_connected
-from arborline.operators.keyed import aggregate, lookup
+from arborline.operators.keyed import aggregate, lookup, most_frequent
 from arborline.scratch import stored
 
 BITS_PER_WORD = 60
@@ -49,11 +52,14 @@ def _count_ones(words: np.ndarray) -> np.ndarray:
 
 
 def _spanning_forest(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """Each row meets the next of its tile, then the next but one, and so on, in all tiles at once."""
+    """Each row meets the next of its tile, then the next but one, and so on until the tile is connected."""
     nodes, *words = (column.to_numpy() for column in tiles.flatten().flatten())
     sizes = tiles.value_lengths().to_numpy()
     tile_end, rows, roots = np.repeat(np.cumsum(sizes), sizes), np.arange(len(nodes)), np.arange(len(nodes))
     for step in range(1, sizes.max(initial=0)):
+        if step.bit_count() == 1:
+            is_open = np.bincount(tile_end, roots != roots[tile_end - 1]) > 0
+            rows = rows[is_open[tile_end[rows]]]
         rows = rows[rows + step < tile_end[rows]]
         apart = rows[roots[rows] != roots[rows + step]]
         linked = apart[sum(_count_ones(word[apart] ^ word[apart + step]) for word in words) <= max_distance]
@@ -62,6 +68,39 @@ def _spanning_forest(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:
     return pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(nodes != nodes[roots])
 
 
+def _forests(seats: DataFrame, words: list[str], max_distance: int) -> DataFrame:
+    """Stored links that connect what is linked within each ``bucket`` and ``tile``."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["members"]
+            shares = np.flatnonzero(np.diff(lists.offsets.to_numpy()[:-1] // ROWS_AT_ONCE, prepend=-1))
+            for start, end in itertools.pairwise([*shares, len(lists)]):
+                yield _spanning_forest(lists[start:end], max_distance)
+
+    tiles = aggregate(seats, ["bucket", "tile"], f"collect_list(struct(node, {', '.join(words)})) AS members")
+    links = tiles.where("size(members) > 1").select("members").mapInArrow(connect, "src bigint, dst bigint")
+    return stored(links.distinct()).selectExpr("*", "dst AS place")
+
+
+def _outsider_tiles(crowds: DataFrame, block_rows: int) -> DataFrame:
+    """Each row once for every ``tile``, a pair of blocks, in which it must meet a row outside the main component."""
+    sizes = aggregate(crowds, ["bucket", "component"], "count(*) AS n")
+    buckets = aggregate(
+        sizes,
+        ["bucket"],
+        f"{most_frequent('component', 'n')} AS main",
+        f"ceil((sum(n) - max(n)) / {block_rows}) AS n_outer",
+        f"ceil(max(n) / {block_rows}) AS n_inner",
+    )
+    seats = lookup(crowds, stored(buckets.where("n_outer > 0")), ["bucket"], "inner").selectExpr(
+        "*",
+        "IF(component = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS block",
+        "explode(sequence(0L, n_outer + IF(component = main, 0, n_inner) - 1)) AS other",
+    )
+    return seats.selectExpr("*", "array(least(block, other), greatest(block, other)) AS tile")
+
+
 def hamming_groups(codes: DataFrame, n_bits: int, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each distinct ``code``, a text of ``n_bits`` '0's and '1's, with a number ``component`` that its group shares.
 
@@ -79,22 +118,14 @@ def hamming_groups(codes: DataFrame, n_bits: int, max_distance: int, block_rows:
 
     keys = itertools.starmap(key, enumerate(key_masks(n_bits, min(max_distance, n_bits), nodes.count())))
     entries = nodes.selectExpr("node", *words, f"explode(array({', '.join(keys)})) AS bucket")
-    crowded = aggregate(entries, ["bucket"], f"ceil(count(*) / {block_rows}) AS n_blocks").where("n_blocks > 1")
-    seats = lookup(entries, stored(crowded), ["bucket"]).selectExpr(
-        "*",
-        "pmod(xxhash64(node), coalesce(n_blocks, 1)) AS block",
-        "explode(sequence(0L, coalesce(n_blocks, 1) - 1)) AS other",
-    )
-    members = f"collect_list(struct(node, {', '.join(words)})) AS members"
-    tiles = aggregate(seats, ["bucket", "least(block, other)", "greatest(block, other)"], members)
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["members"]
-            shares = np.flatnonzero(np.diff(lists.offsets.to_numpy()[:-1] // ROWS_AT_ONCE, prepend=-1))
-            for start, end in itertools.pairwise([*shares, len(lists)]):
-                yield _spanning_forest(lists[start:end], max_distance)
-
-    forests = tiles.where("size(members) > 1").select("members").mapInArrow(connect, "src bigint, dst bigint")
-    components = connected_components(stored(forests.distinct()).selectExpr("*", "dst AS place"))
+    sizes = aggregate(entries, ["bucket"], f"ceil(count(*) / {block_rows}) AS n_blocks")
+    crowded = stored(sizes.where("n_blocks > 1"))
+    tile = "pmod(xxhash64(node, bucket), coalesce(n_blocks, 1)) AS tile"
+    links = _forests(lookup(entries, crowded, ["bucket"]).selectExpr("*", tile), words, max_distance)
+    components = connected_components(links)
+    if not crowded.isEmpty():
+        crowds = lookup(entries.join(stored(components), "node", "left"), crowded, ["bucket"], "left_semi")
+        crowds = stored(crowds.selectExpr("bucket", "node", *words, "coalesce(component, node) AS component"))
+        rest = _forests(_outsider_tiles(crowds, block_rows), words, max_distance)
+        components = connected_components(links.union(rest))
     return nodes.join(components, "node", "left").selectExpr("code", "coalesce(component, node) AS component")

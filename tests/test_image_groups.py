@@ -48,6 +48,24 @@ def test_groups_equal_those_of_all_pairs_though_buckets_are_crowded(
     assert sorted(groups) == sorted(map(sorted, expected)) and len(expected) > 50
 
 
+def test_a_crowd_of_look_alikes_takes_linear_work(spark, monkeypatch):
+    def forests(seats, *settings, compare=hamming._forests):
+        n_seats.append(seats.count())
+        return compare(seats, *settings)
+
+    monkeypatch.setattr(hamming, "_forests", forests)
+    draw, n_seats = random.Random(1), []
+    crowd = {sum(1 << bit for bit in draw.sample(range(120), 4)) for _ in range(5000)}
+    # It differs in the first two chunks only, and so lies in seven of the crowd's nine buckets.
+    outsider = sum(3 << bit for bit in range(0, 118, 9))
+    codes = rows_frame(spark, [(f"{number:0120b}",) for number in [*crowd, outsider]], "code string")
+
+    sizes = hamming_groups(codes, 120, 8, block_rows=32).groupBy("component").count()
+
+    assert sorted(row["count"] for row in sizes.collect()) == [1, len(crowd)]
+    assert 0 < n_seats[1] < n_seats[0] == 9 * (len(crowd) + 1)
+
+
 def test_a_picture_matches_itself_at_any_size_and_equal_files_are_resized_once(spark, tmp_path):
     resized = spark.sparkContext.accumulator(0)
     picture = noise(7, 5) // 2
