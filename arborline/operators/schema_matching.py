@@ -56,7 +56,9 @@ def column_profiles(cells: DataFrame) -> DataFrame:
         )
     )
     weighed = lookup(aggregate(tokens, [*column, "view", "token"], "sum(weight) AS weight"), totals, column)
-    ratios = totals.selectExpr("*", "explode(map('distinct', distinct_share, 'serial', serial_share)) AS (view, yes)")
+    # A small table of measurements has many distinct values too. The power sets apart those where nearly all are.
+    nearly_all = "map('distinct', pow(distinct_share, 4), 'serial', pow(serial_share, 4))"
+    ratios = totals.selectExpr("*", f"explode({nearly_all}) AS (view, yes)")
     return weighed.selectExpr(*column, "view", "token", "weight / n_values AS share").union(
         ratios.selectExpr(*column, "view", "explode(map('yes', yes, 'no', 1 - yes))")
     )
