@@ -73,6 +73,8 @@ class LambertConic:
         ]
         apex = false_easting, false_northing + origin_radius
         self.constants = list(map(float, [eccentricity, cone, equator_radius, origin_longitude, *apex, *series]))
+        if not all(map(math.isfinite, self.constants)):
+            raise ValueError("the parameters are out of range")
         self._use(map(literal, self.constants))
 
     @classmethod
