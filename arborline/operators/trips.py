@@ -112,7 +112,7 @@ def _search(trips: DataFrame, streets: DataFrame, reach: float, streets_per_task
     staying = lacking_keys(asking, crowded, cell)
     by_cell = staying.groupBy(*cell).cogroup(lookup(placed, small, home, "inner").groupBy(*cell))
     schema = "x1 double, y1 double, x2 double, y2 double, length double, is_settled boolean"
-    searched = checkpointed(by_cell.applyInArrow(lambda some, near: _search_cell(some, near, reach), schema))
+    searched = stored(by_cell.applyInArrow(lambda some, near: _search_cell(some, near, reach), schema))
     return searched, having_keys(asking, crowded, cell).selectExpr(*ENDS, f"{literal(reach)} AS reach")
 
 

@@ -347,3 +347,8 @@ def test_a_png_cut_off_anywhere_is_unreadable():
     for length in range(len(image)):
         with pytest.raises(ValueError):
             decode_png(image[:length])
+
+
+def test_no_trips_through_no_streets_have_no_lengths(table):
+    ends = "x1 double, y1 double, x2 double, y2 double"
+    assert trip_lengths(table([], ends), table([], f"{ends}, length double"), 1.0).isEmpty()
