@@ -24,10 +24,10 @@ BLOCK_TAGS = HEADINGS | frozenset(
     footer form header hgroup label legend li main menu nav ol option p pre section select summary svg table td th tr
     ul""".split()
 )
-# Words by which sites name an advert. An inline element that has one stands apart from the text, like a block.
+# Words by which sites name an advert. An inline element with such a class stands apart from the text, like a block.
 ADVERT_NAMES = "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"
 INLINE_TAGS = frozenset({"a", "b", "em", "i", "ins", "small", "span", "strong"})
-_CLASS_OR_ID = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _ADVERT = re.compile(rf"(?<![a-z0-9])(?:{ADVERT_NAMES.replace(' ', '|')})(?![a-z0-9])")
 _CELLS = {"td", "th"}
 # The open elements that a start tag closes, besides a paragraph.
@@ -59,7 +59,7 @@ class Block:
 
 
 def _is_advert(attributes: str) -> bool:
-    return any(map(_ADVERT.search, _CLASS_OR_ID.findall(attributes.lower())))
+    return any(map(_ADVERT.search, _CLASS.findall(attributes.lower())))
 
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
@@ -98,7 +98,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
                     close()
                 close()
             elif not slash and tag != "hr":
-                while current.tag == "p" and not is_inline_advert or current.tag in _CLOSES.get(tag, ()):
+                while n_open["p"] and not is_inline_advert or current.tag in _CLOSES.get(tag, ()):
                     close()
                 current = Element(tag, attributes, current, len(blocks))
                 elements.append(current)
