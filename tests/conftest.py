@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 
 from arborline.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.processes import run_tests
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return run_tests(session)
 
 
 @pytest.fixture(scope="session")
