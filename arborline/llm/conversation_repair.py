@@ -44,8 +44,8 @@ TURN_BYTES = 1024
 WHITE_SPACE = " \t\n\v\f\r"
 SENTENCE_ENDS = (".", "!", "?")
 LEGAL_NEIGHBOURS = ("su", "ua", "au")
-# Short conversations come in few shapes, so each task remembers the audits of this many.
-REMEMBERED_SHAPES = 1024
+# Short conversations come in few shapes, so each task remembers the audits of some.
+REMEMBERED_SHAPES, SHORT_TURNS = 4096, 32
 
 _WEIGHT = f"({TURN_BYTES}L + octet_length(text))"
 _EDITS = "piece bigint, step int, edit string, turn bigint, old_role string, role string, text string, fault string"
@@ -214,10 +214,11 @@ def _shapes(turns: list[dict]) -> tuple[Shape, ...]:
 
 def _edited(pieces: Iterable[dict]) -> Iterator[tuple[dict, list[Edit]]]:
     """Each piece with its edits. One that comes without an audit is a whole conversation, and is searched here."""
-    search = functools.lru_cache(REMEMBERED_SHAPES)(trails.best_passages)
+    remembered = functools.lru_cache(REMEMBERED_SHAPES)(trails.best_passages)
     for piece in pieces:
         shapes, edits = _shapes(piece["turns"]), []
         remaining, state = zip(piece["turns"], shapes, strict=True), piece["start"]
+        search = remembered if len(shapes) <= SHORT_TURNS else trails.best_passages
         for edit in piece["audit"] or search(shapes)[0].audit:
             turn, (_, fault) = ({"text": ""}, ("", None)) if edit == INSERT else next(remaining)
             role = None if edit == DELETE else turn["role"] if edit == KEEP else trails.due_role(state)

@@ -9,7 +9,7 @@ is joined back to its rows. Only distinct vectors are shuffled whole; a row trav
 A row whose vector is null, or holds a null or non-finite entry, is left out. All other rows stay, also those with a
 null or repeated id. A vector shorter than the longest counts as padded with zeros. Directions without variance cannot
 be whitened and give no component, so an empty table or a single distinct vector has none. Of equal variances, any
-orthogonal axes are taken. Further columns are ignored.
+orthogonal axes are taken. More than ``MAX_DIMENSIONS`` are an error, and further columns are ignored.
 """
 
 from __future__ import annotations

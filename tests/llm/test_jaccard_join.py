@@ -143,3 +143,7 @@ def test_a_single_link_to_one_member_of_a_large_component_is_found(spark):
     expected = [group[:3] for group in _by_brute_force(texts, 1, 80)[2]]
     assert expected[159][2] == 0
     assert sorted(join.components().collect()) == expected
+
+
+def test_an_empty_table_has_no_groups(spark, empty_dir):
+    assert shingle_groups(spark, empty_dir).isEmpty()
