@@ -170,6 +170,19 @@ def test_the_published_index_is_cut_into_parts_by_default(spark, inputs, awkward
     assert sorted(ids, key=str) == sorted((row.tree_id for row in records.select("tree_id").collect()), key=str)
 
 
+def test_publishing_one_changed_tree_writes_one_part_and_the_lists(spark, tmp_path):
+    def actions(oak_id):
+        name = f"IF(id = {oak_id}, 'Oak', 'Elm') AS name_common"
+        fields = ["id AS tree_id", name, "0D AS latitude", "0D AS longitude"]
+        document = spark.sql("SELECT 'data/trees/1.json' AS path, binary('{}') AS content")
+        done = publish(spark.range(2000).selectExpr(*fields), [document], tmp_path)
+        return sorted(row.action for row in done.where("action <> 'unchanged'").collect())
+
+    assert actions(oak_id=-1).count("new") > 5
+    assert actions(oak_id=900) == ["kept", "new", "replaced", "replaced"]
+    assert actions(oak_id=900) == []
+
+
 def test_each_thumbnail_is_a_file_of_the_reported_size(spark, awkward_dir, tmp_path):
     rows = write_thumbnails(load(spark, awkward_dir, MEDIA_IMAGES), tmp_path).where("status = 'ok'").collect()
 
