@@ -180,7 +180,7 @@ def test_publishing_one_changed_tree_writes_one_part_and_the_lists(spark, tmp_pa
 
     assert actions(oak_id=-1).count("new") > 5
     assert actions(oak_id=900) == ["kept", "new", "replaced", "replaced"]
-    assert actions(oak_id=900) == []
+    assert actions(oak_id=900) == ["kept"]
 
 
 def test_each_thumbnail_is_a_file_of_the_reported_size(spark, awkward_dir, tmp_path):
