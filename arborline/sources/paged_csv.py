@@ -32,17 +32,22 @@ def paged_address(address: str, limit: int, offset: int) -> str:
 
 
 def _usable_answers(spark: SparkSession, addresses: dict[int, str], fetcher: Fetcher, header: str) -> DataFrame:
-    """The pages that came with status 200 and with ``header``, and that do not break off within a record."""
+    """The pages that came with status 200 and with ``header``, and that do not visibly break off within a record.
+
+    A page ``is_closed`` if it ends with a line break outside quotes. Otherwise its last cell may still be cut short.
+    """
     values = ", ".join(f"({literals([address, number])})" for number, address in addresses.items())
     wanted = spark.sql(f"VALUES {values}").toDF("key", "page_no")
     answers = lookup(fetcher(wanted.select("key")).where("http_status = 200"), wanted, ["key"])
     texts = answers.selectExpr("page_no", "key AS page_url", "make_valid_utf8(string(body)) AS page_text")
     headers, last = header_cells("page_text"), "try_element_at(records, -1)"
     is_whole = rf"endswith(page_text, '\n') OR size({csv_text.cells(last)}) >= size({headers})"
+    is_closed = r"""endswith(page_text, '\n') AND regexp_count(page_text, '"') % 2 = 0 AS is_closed"""
+    ends = ["sha2(get(records, 1), 256) AS first_record", f"sha2({last}, 256) AS last_record"]
     return (
         texts.selectExpr("*", computed_once(csv_text.records("page_text"), "records"))
         .where(f"array_contains({headers}, {literal(header)}) AND ({is_whole})")
-        .selectExpr(*texts.columns, "size(records) - 1 AS n_records", f"sha2({last}, 256) AS last_record")
+        .selectExpr(*texts.columns, "size(records) - 1 AS n_records", *ends, is_closed)
     )
 
 
@@ -52,7 +57,8 @@ def download_pages(
     """``page_no``, ``page_url`` and ``page_text`` of every page, up to the first with fewer than ``page_size`` records.
 
     Neither an error page nor a cut-off body can pass for the end: a short page counts only once a further request,
-    which starts at the supposedly last record, has brought that record and no other. Pages that count are kept in
+    which starts at the supposedly last record, has brought that record and no other. A full page that does not end
+    with a line break outside quotes has its last record confirmed by such a request too. Pages that count are kept in
     ``store``, and calling again with it requests only the others.
     """
     if page_size < 1:
@@ -69,11 +75,24 @@ def download_pages(
             for tail in again.select("n_records", "last_record").collect()
         )
 
+    def confirmed(doubtful: list[Row]) -> list[int]:
+        if not doubtful:
+            return []
+        probes = {page.page_no: paged_address(address, 2, page.page_no * page_size - 1) for page in doubtful}
+        again = dict(_usable_answers(spark, probes, fetcher, header).select("page_no", "first_record").collect())
+        return [page.page_no for page in doubtful if again.get(page.page_no) == page.last_record]
+
     def request(numbers: list[int]) -> DataFrame:
         answers = stored(_usable_answers(spark, dict(zip(numbers, map(address_of, numbers))), fetcher, header))
-        short = answers.where(f"n_records < {page_size}").select("page_no", "n_records", "last_record").collect()
-        end = min(short).page_no if short and is_the_end(min(short)) else None
-        return answers.where(f"n_records >= {page_size} OR page_no = {literal(end)}").drop("last_record")
+        arrived = sorted(answers.select("page_no", "n_records", "last_record", "is_closed").collect())
+        full = [page for page in arrived if page.n_records >= page_size]
+        short = [page for page in arrived if page.n_records < page_size]
+        whole = [
+            *(page.page_no for page in full if page.is_closed),
+            *confirmed([page for page in full if not page.is_closed]),
+            *(page.page_no for page in short[:1] if is_the_end(page)),
+        ]
+        return answers.where(answers["page_no"].isin(whole)).select("page_no", "page_url", "page_text", "n_records")
 
     pages = MergeTable(spark, Location.of(store) / hashlib.sha256(address_of(1).encode()).hexdigest()[:16])
     wave, attempts = range(1, FIRST_WAVE + 1), 0

@@ -101,16 +101,22 @@ def test_a_failing_page_is_never_the_end_and_a_restart_asks_only_for_it(spark, t
         download({2})
     pages = sorted(download({14}).collect())
 
-    assert asked == [[0, 2, 4, 6], [2], [2], [2], list(range(8, 24, 2)), [n_records - 1]]
+    # These pages end without a line break, so each full one is confirmed once, from the odd offset of its last record.
+    failed_run = [[0, 2, 4, 6], [1, 5, 7], [2], [2]]
+    last_wave = [list(range(8, 24, 2)), *([[9]] if n_records == 10 else []), [n_records - 1]]
+    assert asked == [*failed_run, [2], [3], *last_wave]
     assert [page.page_no for page in pages] == list(range(1, n_records // 2 + 2))
     assert [int(line) for page in pages for line in page.page_text.split()[1:]] == list(range(n_records))
 
 
 # Where a page of "id,name" and lines like "10,tree" breaks off: after the header, after a whole record, within a
-# record, and within the last cell of the very last record.
-@pytest.mark.parametrize(("offset", "n_bytes"), [(5, 8), (5, 24), (5, 26), (10, 16), (10, 22)])
-def test_a_cut_off_page_is_requested_again_and_never_stored(spark, tmp_path, offset, n_bytes):
-    lines = [f"{number},tree\n" for number in range(10, 22)]
+# record, and within the last cell of the very last record or of a full page, there also after a quoted line break.
+@pytest.mark.parametrize(
+    ("offset", "n_bytes", "name"),
+    [*((*cut, "tree") for cut in [(5, 8), (5, 24), (5, 26), (10, 16), (10, 22), (5, 45)]), (5, 50, '"a\nb"')],
+)
+def test_a_cut_off_page_is_requested_again_and_never_stored(spark, tmp_path, offset, n_bytes, name):
+    lines = [f"{number},{name}\n" for number in range(10, 22)]
 
     def download(n_cuts):
         def fetcher(keys):
@@ -129,4 +135,4 @@ def test_a_cut_off_page_is_requested_again_and_never_stored(spark, tmp_path, off
         download(n_cuts=99)
     pages = sorted(download(n_cuts=1).collect())
 
-    assert [line for page in pages for line in page.page_text.splitlines(keepends=True)[1:]] == lines
+    assert [page.page_text for page in pages] == ["".join(["id,name\n", *lines[at : at + 5]]) for at in (0, 5, 10)]
