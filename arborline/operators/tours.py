@@ -17,8 +17,9 @@ from arborline.functions.geometry import z_order
 from arborline.operators.grid import ENDS
 from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
-from arborline.operators.trips import trip_lengths
+from arborline.operators.trips import STREETS_PER_TASK, junction_networks, trip_lengths
 from arborline.scratch import checkpointed
+from arborline.session import concurrently
 
 # Where no streets connect two points, the drive is taken as this many times the straight line.
 DETOUR = 1.4
@@ -95,9 +96,17 @@ def plan_routes(streets: DataFrame, keys: Sequence[str], max_streets: int) -> Da
     numbered = lookup(along_curve.scan(totals={"position": "1"}).rows, sizes, keys)
     beats = numbered.selectExpr(*streets.columns, "position", route_no)
     schema = StructType([*beats.schema, StructField("stop", from_arrow_type(_STOP))])
-    planned = checkpointed(beats.groupBy(*keys, "route_no").applyInArrow(_plan_beat, schema))
+    # A beat has few bytes for its work, so Spark, which sizes tasks by bytes, would give them all to very few cores.
+    spark = streets.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, along_curve.rows.count() // STREETS_PER_TASK)
+    by_beat = beats.repartition(tasks, *keys, "route_no").groupBy(*keys, "route_no")
+    planned, networks = concurrently(
+        spark,
+        lambda: checkpointed(by_beat.applyInArrow(_plan_beat, schema)),
+        lambda: junction_networks(along_curve.rows),
+    )
     stops = planned.selectExpr(*streets.drop("periods").columns, "route_no", "stop.*")
-    ways = trip_lengths(stops.select("trip.*"), along_curve.rows, USUAL_LEG)
+    ways = trip_lengths(stops.select("trip.*"), along_curve.rows, USUAL_LEG, networks=networks)
     measured = lookup(stops, ways.selectExpr(f"struct({', '.join(ENDS)}) AS trip", "length AS way"), ["trip"])
     leg = f"coalesce(way, {DETOUR}D * hypot(trip.x2 - trip.x1, trip.y2 - trip.y1)) AS leg"
     return measured.selectExpr("*", leg, "way IS NOT NULL AS along_streets").drop("trip", "way")

@@ -26,6 +26,7 @@ from arborline.operators.grid import ENDS
 from arborline.operators.keyed import aggregate, having_keys, lacking_keys, lookup, union_all
 from arborline.operators.ordered import Ordered
 from arborline.scratch import checkpointed, stored
+from arborline.session import concurrently
 
 WIDENING = 4
 STREETS_PER_TASK = 100_000
@@ -33,6 +34,8 @@ OFFERS_PER_TASK = 1_000
 _SEARCHED = pa.schema({**dict.fromkeys([*ENDS, "length"], pa.float64()), "is_settled": pa.bool_()})
 _REACHED = pa.schema({**dict.fromkeys([*ENDS, "x", "y", "driven"], pa.float64()), "tile": pa.int64()})
 _AT_GOAL = "x = x2 AND y = y2"
+_PASSABLE = "length < 1e300"
+_NODES = [f"concat(x{end} + 0, ' ', y{end} + 0) AS {name}" for end, name in ((1, "src"), (2, "dst"))]
 
 Junction = tuple[float, float]
 Network = dict[Junction, list[tuple[Junction, float]]]
@@ -169,23 +172,35 @@ def _lengths_over_tiles(trips: DataFrame, streets: DataFrame, streets_per_task:
         pending = stored(lacking_keys(pending, arrived, ENDS).selectExpr(*ENDS, f"{WIDENING} * reach AS reach"))
 
 
+def junction_networks(streets: DataFrame) -> DataFrame:
+    """Each junction, as ``node``, with the ``component`` that names its connected network."""
+    links = streets.where(_PASSABLE).selectExpr(*_NODES, f"{z_order('x1', 'y1')} AS place")
+    return checkpointed(connected_components(links))
+
+
 def trip_lengths(
-    trips: DataFrame, streets: DataFrame, usual_length: float, streets_per_task: int = STREETS_PER_TASK
+    trips: DataFrame,
+    streets: DataFrame,
+    usual_length: float,
+    streets_per_task: int = STREETS_PER_TASK,
+    networks: DataFrame | None = None,
 ) -> DataFrame:
     """The ``length`` of each distinct trip for which there is a way.
 
     Trips and two-way ``streets`` lead from ``x1``, ``y1`` to ``x2``, ``y2``, and streets have a ``length``. Both are
     read several times. ``usual_length``, which most trips should not exceed, affects speed only. No search holds more
-    than ``streets_per_task`` streets at a time.
+    than ``streets_per_task`` streets at a time. ``networks`` are the :func:`junction_networks`, if already known.
     """
-    passable = checkpointed(aggregate(streets.where("length < 1e300"), ENDS, "min(length) AS length"))
-    nodes = [f"concat(x{end} + 0, ' ', y{end} + 0) AS {name}" for end, name in ((1, "src"), (2, "dst"))]
-    networks = checkpointed(connected_components(passable.selectExpr(*nodes, f"{z_order('x1', 'y1')} AS place")))
-    pending = trips.select(*ENDS).distinct().selectExpr("*", *nodes)
+    networks = junction_networks(streets) if networks is None else networks
+    asked = trips.select(*ENDS).distinct().selectExpr("*", *_NODES)
     for end in ("src", "dst"):
-        pending = lookup(pending, networks.toDF(end, f"{end}_network"), [end], "inner")
-    pending, reach, settled = checkpointed(pending.where("src_network = dst_network").select(*ENDS)), usual_length, []
-    set_aside = []
+        asked = lookup(asked, networks.toDF(end, f"{end}_network"), [end], "inner")
+    passable, pending = concurrently(
+        trips.sparkSession,
+        lambda: checkpointed(aggregate(streets.where(_PASSABLE), ENDS, "min(length) AS length")),
+        lambda: checkpointed(asked.where("src_network = dst_network").select(*ENDS)),
+    )
+    reach, settled, set_aside = usual_length, [], []
     while True:
         searched, crowded = _search(pending, passable, reach, streets_per_task)
         set_aside.append(crowded)
