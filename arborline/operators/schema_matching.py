@@ -67,14 +67,17 @@ def column_profiles(cells: DataFrame) -> DataFrame:
 def example_overlaps(profiles: DataFrame, examples: DataFrame) -> DataFrame:
     """The ``score``, from 0 to 1, of each profiled column against each ``example_source`` and ``example_column``.
 
-    Both are results of :func:`column_profiles`. A token meets each example at most once, so they should be few.
+    The struct ``overlap`` has their overlap in each single view. Both tables are results of :func:`column_profiles`. A
+    token meets each example at most once, so the examples should be few.
     """
     known = examples.withColumnsRenamed({name: f"example_{name}" for name in ("source", "column", "share")})
     weight = " ".join(f"WHEN '{view}' THEN {literal(weight)}" for view, weight in VIEWS.items())
     # Nine decimals hide the order in which the sum was taken.
     score = f"round(sum(CASE view {weight} END * least(share, example_share)), 9) AS score"
+    by_view = (f"round(sum(IF(view = '{view}', least(share, example_share), 0)), 9) AS `{view}`" for view in VIEWS)
+    overlap = f"struct({', '.join(by_view)}) AS overlap"
     met = lookup(profiles, known, ["view", "token"], "inner")
-    return aggregate(met, ["source", "column", "example_source", "example_column"], score)
+    return aggregate(met, ["source", "column", "example_source", "example_column"], score, overlap)
 
 
 def best_matching(scores: np.ndarray) -> list[tuple[int, int]]:

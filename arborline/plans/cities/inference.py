@@ -9,6 +9,7 @@ from arborline.operators.keyed import aggregate, having_keys, lookup
 from arborline.operators.schema_matching import assign_roles, column_profiles, example_overlaps
 from arborline.plans.cities.features import discover_sources
 from arborline.plans.cities.layouts import CITY_LAYOUTS, SIZE_LABEL, CityLayout, Layouts
+from arborline.plans.inventory.mitigation import PERCENT_BY_GROUP, TRUNK_INCHES, appraisal
 from arborline.schemas import CITY_FEATURES, INVENTORY
 from arborline.scratch import scratch_folder, stored
 from arborline.session import concurrently
@@ -23,11 +24,23 @@ ROLES = ("id", "common_name", "botanical_name", "number", "street", "address", "
 MIN_SCORE = 0.4
 # A property that is filled in fewer of a file's features has its score cut in proportion.
 WELL_FILLED = 0.5
+# Any two columns of numbers agree in most views, so a postcode or a coordinate would take whichever role is left. A
+# score is therefore also cut in proportion where a view that defines the role overlaps by less than this.
+WELL_MATCHED = 0.5
+DEFINING_VIEWS = {
+    "id": ("shape", "distinct"),
+    "number": ("shape", "size"),
+    "diameter": ("size",),
+    "height": ("size",),
+    "value": ("size",),
+}
 # A proposed layout declares the size labels that at least this share of a property's values have.
 MIN_LABEL_SHARE = 0.002
 # A word that this share of the addresses has is taken to belong to the town.
 TOWN_SHARE = 0.8
 
+# The inventory has no appraisals, so its trunks are priced here, with the species ratings dealt out evenly.
+_ANY_RATING = f"array({literals(PERCENT_BY_GROUP)})[int(pmod(tree_id, {len(PERCENT_BY_GROUP)}))]"
 # Examples that the city's own inventory gives, in the forms in which another city might write them.
 _INVENTORY_EXAMPLES = {
     "tree_id": "id",
@@ -38,7 +51,10 @@ _INVENTORY_EXAMPLES = {
     "concat(address, ' ', street)": "address",
     "concat(dbh_min, coalesce(concat('-', dbh_max), '+'))": "diameter",
     "(double(dbh_min) + dbh_max) / 2": "diameter",
+    "(bigint(dbh_min) + dbh_max) DIV 2": "diameter",
     "concat(height_min, coalesce(concat('-', height_max), '+'))": "height",
+    f"round({appraisal(TRUNK_INCHES, _ANY_RATING)}, 2)": "value",
+    f"try_cast({appraisal(TRUNK_INCHES, _ANY_RATING)} AS bigint)": "value",
 }
 # The schema matching knows a file as a source, the inventory as the null source, and a property as a column.
 _AS_COLUMNS = {"file_path": "source", "property": "column"}
@@ -92,7 +108,13 @@ def infer_roles(values: DataFrame, declared: DataFrame, inventory: DataFrame) ->
     foreign = lookup(overlaps.where(f"({' = '.join(folders)}) IS NOT TRUE"), labels.toDF(*example, "role"), example)
     own_roles = f"map({literals(text for pair in _INVENTORY_EXAMPLES.items() for text in pair)})"
     role = f"coalesce(role, {own_roles}[example_column]) AS role"
-    likeness = aggregate(foreign, [*_COLUMN, role], "max(score) AS likeness")
+    of_roles = foreign.selectExpr(*_COLUMN, role, "score", "overlap")
+    cuts = ", ".join(
+        f"IF(role = '{name}', overlap.`{view}` / {literal(WELL_MATCHED)}, 1)"
+        for name, views in DEFINING_VIEWS.items()
+        for view in views
+    )
+    likeness = aggregate(of_roles, [*_COLUMN, "role"], f"max(score * least(1, {cuts})) AS likeness")
 
     properties = stored(aggregate(cells, _COLUMN, "sum(IF(value <> '', n, 0)) AS n_filled", "sum(n_first) AS n_first"))
     filled = lookup(properties, aggregate(properties, ["source"], "sum(n_first) AS n_features"), ["source"])

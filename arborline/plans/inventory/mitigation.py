@@ -16,7 +16,12 @@ PRICE_PER_SQUARE_INCH = 100.0
 
 # The middle of the trunk class, or the one bound that it has, as the open-ended top class does.
 _LOW, _HIGH = "IF(dbh_min >= 0, dbh_min, NULL)", "IF(dbh_max >= 0, dbh_max, NULL)"
-_TRUNK_INCHES = f"(double(coalesce({_LOW}, {_HIGH})) + coalesce({_HIGH}, {_LOW})) / 2"
+TRUNK_INCHES = f"(double(coalesce({_LOW}, {_HIGH})) + coalesce({_HIGH}, {_LOW})) / 2"
+
+
+def appraisal(inches: str, percent: str, price_per_square_inch: float = PRICE_PER_SQUARE_INCH) -> str:
+    """The worth of a tree, from expressions for its trunk's diameter and its species' rating."""
+    return f"{literal(float(price_per_square_inch))} * pi() * pow(({inches}) / 2, 2) * {percent} / 100"
 
 
 def species_percentages(ratings: DataFrame) -> DataFrame:
@@ -46,10 +51,9 @@ def price_fellings(
 ) -> DataFrame:
     """One row per felling with its ``compensation``. That is null for an unmeasured or unrated tree, not a guess."""
     rated = lookup(fellings(inventory, updates), species_percentages(ratings), ["name_botanical"]).selectExpr(
-        "tree_id", "update_id", "felled_at", "name_botanical", f"{_TRUNK_INCHES} AS diameter_in", "rating_pct"
+        "tree_id", "update_id", "felled_at", "name_botanical", f"{TRUNK_INCHES} AS diameter_in", "rating_pct"
     )
-    full_value = f"{literal(float(price_per_square_inch))} * pi() * pow(diameter_in / 2, 2)"
-    return rated.selectExpr("*", f"{full_value} * rating_pct / 100 AS compensation")
+    return rated.selectExpr("*", f"{appraisal('diameter_in', 'rating_pct', price_per_square_inch)} AS compensation")
 
 
 def mitigation_value(spark: SparkSession, data_dir: str) -> DataFrame:

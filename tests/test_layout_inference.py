@@ -1,6 +1,7 @@
 """Inferring cities' layouts: held-out accuracy, independence of names, and harmonising by the proposals."""
 
 import itertools
+import json
 from pathlib import Path
 
 import numpy as np
@@ -51,6 +52,25 @@ def test_every_property_of_odd_files_gets_at_most_one_role(spark, awkward_dir):
     assert all(len(same) == 1 for (_, role), same in grouped(rows, "file_path", "role").items() if role)
 
 
+def test_the_inventory_alone_tells_appraisals_from_other_numbers(spark, tiny_dir, tmp_path):
+    draw, features = np.random.default_rng(2), []
+    for number in range(400):
+        path = ("appraised/trees.geojson", "plain/trees.geojson")[number % 2]
+        properties = {"zip": 90_400 + number % 7, "x": -118.4 - number / 1e4, "inches": int(draw.integers(1, 30))}
+        if not number % 2:
+            properties["worth"] = round(draw.lognormal(8, 1))
+        text = json.dumps({"properties": properties})
+        features.append({"feature_no": number, "file_path": path, "feature_json": text})
+
+    roles = propose_layouts(rows_frame(spark, features, CITY_FEATURES.ddl), load(spark, tiny_dir, INVENTORY), tmp_path)
+
+    assert sorted(roles.where("role IS NOT NULL").drop("score").collect()) == [
+        ("appraised/trees.geojson", "inches", "diameter"),
+        ("appraised/trees.geojson", "worth", "value"),
+        ("plain/trees.geojson", "inches", "diameter"),
+    ]
+
+
 def test_layouts_are_recovered_held_out_and_under_meaningless_names(spark, small_dir, tmp_path):
     def renamed(row):
         """The same feature in an unregistered folder, with each property's name spelled backwards."""
@@ -69,8 +89,7 @@ def test_layouts_are_recovered_held_out_and_under_meaningless_names(spark, small
     roles = rows_of(propose_layouts(features, load(spark, small_dir, INVENTORY), tmp_path, layouts))
 
     differences = read_output(spark, tmp_path / "differences").select("property", "role", "declared_role").collect()
-    # Only one city has appraisals, so nothing can be learned about them when it is held out.
-    assert sorted(differences) == [("EstValue", None, "value"), ("species", "common_name", None)]
+    assert differences == [("species", "common_name", None)]
     unregistered = grouped(roles, "file_path")["port-velmora/streets.geojson"]
     assert {row["property"]: row["role"] for row in unregistered if row["role"]} == {
         "OBJECTID": "id", "CommonName": "common_name", "Latin": "botanical_name", "No": "number", "Road": "street",
