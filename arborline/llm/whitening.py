@@ -9,14 +9,16 @@ is joined back to its rows. Only distinct vectors are shuffled whole; a row trav
 A row whose vector is null, or holds a null or non-finite entry, is left out. All other rows stay, also those with a
 null or repeated id. A vector shorter than the longest counts as padded with zeros. Directions without variance cannot
 be whitened and give no component, so an empty table or a single distinct vector has none. Of equal variances, any
-orthogonal axes are taken. More than ``MAX_DIMENSIONS`` are an error, and further columns are ignored.
+orthogonal axes are taken. A few huge vectors do not drown the other directions, which a further pass measures alone.
+More than ``MAX_DIMENSIONS`` are an error, and further columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,12 @@ MAX_DIMENSIONS = 4096
 BLOCK_ENTRIES = 1 << 20
 # One task, or the driver, merges about this much of the partial matrices.
 MERGE_BYTES = 16 << 20
-# A variance below this share of the largest is rounding noise.
+# One decomposition gives ten digits of each variance that is at least this share of its largest.
+RESOLVED_SHARE = 1e-6
+# A variance below this share of both the largest one and a typical vector's squared length is the rounding of floats.
 NOISE_SHARE = 1e-13
+# One below this share of the largest is the rounding of the fit itself.
+LEAST_SHARE = 1e-22
 REPORTED_COMPONENTS = 4
 _MOMENTS = "weight double, mean array<double>, scatter array<double>"
 
@@ -83,8 +89,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[tupl
             yield block, matrix
 
 
-def weighted_moments(rows: DataFrame, vector: str, weight: str, dimensions: int) -> Moments:
-    """The :class:`Moments` of a stored table, whose vector and positive weight are given as expressions."""
+def weighted_moments(rows: DataFrame, vector: str, weight: str, length: int, axes: np.ndarray | None = None) -> Moments:
+    """The :class:`Moments` of a stored table, whose vector and positive weight are given as expressions.
+
+    Vectors are padded to ``length`` and then, if ``axes`` is given, projected on its columns.
+    """
+    dimensions = length if axes is None else axes.shape[1]
 
     def packed(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
         total = Moments.merged(parts, dimensions)
@@ -98,7 +108,10 @@ def weighted_moments(rows: DataFrame, vector: str, weight: str, dimensions: int)
                 yield Moments(total.as_py(), mean.values.to_numpy(), square)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed(Moments.of(matrix, block["weight"].to_numpy()) for block, matrix in _blocks(batches, dimensions))
+        return packed(
+            Moments.of(matrix if axes is None else matrix @ axes, block["weight"].to_numpy())
+            for block, matrix in _blocks(batches, length)
+        )
 
     weighted = rows.selectExpr(f"{vector} AS vector", f"double({weight}) AS weight")
     parts, n_parts = weighted.mapInArrow(measure, _MOMENTS), weighted.rdd.getNumPartitions()
@@ -109,6 +122,25 @@ def weighted_moments(rows: DataFrame, vector: str, weight: str, dimensions: int)
     return Moments.merged(unpacked(parts.toArrow().to_batches()), dimensions)
 
 
+def _principal_axes(
+    moments: Moments, measure: Callable[[np.ndarray], Moments], wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """All variances, falling, and their axes as columns. The first ``wanted`` are accurate however far apart they are.
+
+    A covariance matrix is only exact relative to its largest variance. So the directions that are small beside it are
+    measured again without the large ones, and decomposed among themselves. Usual data needs no such pass.
+    """
+    variances, axes = (np.flip(part, -1) for part in np.linalg.eigh(moments.covariance))
+    least, start = LEAST_SHARE * variances.max(initial=0), 0
+    while start < wanted and variances[start] > least:
+        start += np.count_nonzero(variances[start:] >= RESOLVED_SHARE * variances[start])
+        if start < wanted:
+            small, turn = np.linalg.eigh(measure(axes[:, start:]).covariance)
+            variances[start:], axes[:, start:] = small[::-1], axes[:, start:] @ turn[:, ::-1]
+    falling = np.argsort(-variances, kind="stable")
+    return variances[falling], axes[:, falling]
+
+
 @dataclass(frozen=True)
 class DistinctVectors:
     """The usable rows of a table with ``vec_id`` and ``embedding``, grouped by their vector."""
@@ -129,6 +161,11 @@ class DistinctVectors:
             raise ValueError(f"a vector has {dimensions} dimensions; at most {MAX_DIMENSIONS} can be whitened")
         return cls(usable.selectExpr("vec_id", key), vectors, dimensions)
 
+    def typical_square(self) -> float:
+        """About the median of the vectors' squared lengths."""
+        square = "aggregate(vector, 0D, (total, c) -> total + pow(c, 2))"
+        return self.vectors.selectExpr(f"percentile_approx({square}, 0.5)").first()[0]
+
     def per_row(self, results: DataFrame) -> DataFrame:
         """Give each row's ``vec_id`` the stored ``results`` of its vector, which have ``vector_key`` and ``copies``."""
         # Null and repeated ids would leave a hot vector's rows together, so the task that read them salts them too.
@@ -150,9 +187,15 @@ class Whitening:
     @classmethod
     def fit(cls, distinct: DistinctVectors, components: int | None = None, weigh_copies: bool = False) -> Whitening:
         """Fit on all vectors, keeping at most ``components``. ``weigh_copies`` counts a vector once per row."""
-        moments = weighted_moments(distinct.vectors, "vector", "copies" if weigh_copies else "1", distinct.dimensions)
-        variances, axes = np.linalg.eigh(moments.covariance)
-        kept = np.flatnonzero(variances > NOISE_SHARE * variances.max(initial=0))[::-1][:components]
+        weight, dimensions = "copies" if weigh_copies else "1", distinct.dimensions
+        measure = partial(weighted_moments, distinct.vectors, "vector", weight, dimensions)
+        moments, wanted = measure(), dimensions if components is None else min(components, dimensions)
+        variances, axes = _principal_axes(moments, measure, wanted)
+        largest = variances.max(initial=0)
+        noise = NOISE_SHARE * largest
+        if (variances[:wanted] < noise).any():
+            noise = np.clip(NOISE_SHARE * distinct.typical_square(), LEAST_SHARE * largest, noise)
+        kept = np.flatnonzero(variances[:wanted] > noise)
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
         return cls(weigh_copies, moments.mean, variances[kept], axes[:, kept] * signs, moments.covariance.trace())
 

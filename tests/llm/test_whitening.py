@@ -87,6 +87,29 @@ def test_a_fit_whitens_later_vectors_and_has_no_component_without_variance(spark
     assert fit.apply(later).first().whitened == pytest.approx([3.0])
 
 
+@pytest.mark.parametrize("strays", [[1e9], [1e10, 1e5]])
+def test_huge_stray_vectors_do_not_drown_the_other_components(spark, strays):
+    draw = np.random.default_rng(5)
+    usual = draw.normal(size=(200, 6)) * [6, 5, 4, 3, 2, 1]
+    vectors = np.vstack([usual, *(size * draw.normal(size=6) for size in strays)]).astype(np.float32).astype(float)
+
+    result = whiten(rows_frame(spark, enumerate(vectors.tolist()), EMBEDDINGS))
+
+    found, (transform, _) = np.array([row.whitened for row in sorted(result.collect())]), whitener(vectors, 6)
+    assert found.shape == vectors.shape
+    assert np.cov(found.T, bias=True) == pytest.approx(np.eye(6), abs=1e-5)
+    assert found == pytest.approx(np.array(list(map(transform, vectors))), abs=1e-4)
+
+
+def test_the_rounding_of_floats_is_no_component(spark):
+    vectors = np.random.default_rng(6).normal(size=(100, 5))
+    summing_to_zero = vectors - vectors.mean(axis=1, keepdims=True)
+
+    fit = Whitening.fit(DistinctVectors.of(rows_frame(spark, enumerate(summing_to_zero.tolist()), EMBEDDINGS)))
+
+    assert len(fit.variances) == 4
+
+
 def test_equal_variances_are_whitened_and_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     corners = [(n, [x * 1e10, y * 1e10]) for n, (x, y) in enumerate([(1, 1), (1, -1), (-1, 1), (-1, -1), (0, 0)])]
 
