@@ -29,7 +29,7 @@ from arborline.plans.release.job import MEDIA, RECORDS, SKIPPED_LAYERS, SPATIAL,
 from arborline.plans.release.layer_refresh import LayeredRelease
 from arborline.plans.release.links import check_site
 from arborline.plans.release.merge import StoredRelease
-from arborline.plans.release.publish import publish_finished
+from arborline.plans.release.publish import publish_finished, publish_merged
 from arborline.plans.release.records import CITY, STATE, Catalogue, releasable
 from arborline.plans.spatial.schedules import Layers, load_layers
 from arborline.plans.species.audit import audit_species
@@ -183,6 +183,8 @@ def merge(spark: SparkSession, options: Namespace) -> None:
         stored.start(releasable(_table(spark, options, "inventory"), Location.of(options.output) / "unusable_records"))
     if options.updates:
         stored.merge(_table(spark, options, "updates"))
+    if options.publish:
+        publish_merged(spark, stored, options.publish)
 
 
 def refresh_layers(spark: SparkSession, options: Namespace) -> None:
@@ -344,6 +346,7 @@ def build_parser() -> ArgumentParser:
     command = add(merge, reads_folder=False)
     _add_tables(command, *TABLES)
     _add_place(command)
+    command.add_argument("--publish", metavar="TARGET", help="then bring the served folder up to date with the edits")
 
     command = add(refresh_layers, reads_folder=False)
     _add_tables(command, "inventory", "species", "heritage")

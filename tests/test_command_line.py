@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 from dataclasses import make_dataclass
+from datetime import UTC, datetime
 from operator import itemgetter
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
@@ -14,13 +15,13 @@ from arborline import cli
 from arborline.plans.release.records import RECORD_FIELDS
 from arborline.plans.release.site import MAP_FIELDS
 from arborline.plans.spatial.schedules import SCHEDULE_FIELDS
-from arborline.schemas import HERITAGE, SPECIES
+from arborline.schemas import HERITAGE, SPECIES, UPDATES
 from arborline.sinks.merge_table import MergeTable
 from arborline.sinks.tables import read_output
 from arborline.sinks.versions import current_version
 from arborline.sources.fetchers import HttpFetcher
 from arborline.strict import BadData
-from tests.builders import dbf_bytes, read_tree, sheet_text, shp_bytes, square, write_tree
+from tests.builders import dbf_bytes, frame, read_tree, sheet_text, shp_bytes, square, write_tree
 
 # One spot, in degrees and in state-plane feet.
 SPOT = {"latitude": 34.0120863, "longitude": -118.4923077}
@@ -301,3 +302,17 @@ def test_a_missing_option_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("stream enrich --input ~/in --output ~/out")
     assert "--shapefiles or --layer-tables is required" in capsys.readouterr().err
+
+
+def test_each_merged_batch_can_be_published(spark, run, tmp_path):
+    planted = {"update_id": 1, "tree_id": 3, "modified_at": datetime(2020, 1, 1, tzinfo=UTC), "is_deleted": False}
+    frame(spark, UPDATES, planted).write.parquet(str(tmp_path / "updates.parquet"))
+    options = "--species ~/in/species.csv --heritage ~/in/heritage/register.csv --output ~/stored --publish ~/served"
+
+    run(f"merge --inventory ~/in/inventory/trees.csv {options}")
+    run(f"merge --updates ~/updates.parquet {options}")
+
+    served = read_tree(tmp_path / "served/files")
+    (part,) = json.loads(served["data/map_index.json"])["children"]
+    assert [entry["tree_id"] for entry in json.loads(gzip.decompress(served[part["path"]]))] == [1, 2, 3]
+    assert json.loads(served["data/trees/3.json"])["tree_id"] == 3

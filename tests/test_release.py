@@ -16,9 +16,9 @@ from arborline.plans.media.pages import MediaSettings
 from arborline.plans.release.job import run_release
 from arborline.plans.release.links import follow_links
 from arborline.plans.release.merge import StoredRelease
-from arborline.plans.release.publish import publish, publish_finished
+from arborline.plans.release.publish import map_index, publish, publish_finished, publish_merged
 from arborline.plans.release.records import load_catalogue
-from arborline.plans.release.site import MAP_FIELDS
+from arborline.plans.release.site import INDEX_PARTS, MAP_FIELDS
 from arborline.schemas import HERITAGE, INVENTORY, MEDIA_IMAGES, MEDIA_PAGES, SPECIES, UPDATES
 from arborline.sinks.reports import read_report
 from arborline.sinks.tables import read_output
@@ -183,6 +183,37 @@ def test_publishing_one_changed_tree_writes_one_part_and_the_lists(spark, tmp_pa
     assert actions(oak_id=900) == ["kept"]
 
 
+def test_a_merged_batch_publishes_only_its_trees_and_a_skipped_batch_is_caught_up(spark, tiny_dir, tmp_path):
+    def merge(*tree_ids, is_deleted=False):
+        edit = {"modified_at": datetime(2020, 1, 1, tzinfo=UTC), "is_deleted": is_deleted, "name_common": "Oak"}
+        release.merge(frame(spark, UPDATES, *(edit | {"update_id": n, "tree_id": n} for n in tree_ids)))
+
+    def documents_handled():
+        done = publish_merged(spark, release, tmp_path / "served")
+        return dict(done.where("startswith(path, 'data/trees/')").collect())
+
+    def served_names():
+        served = read_tree(tmp_path / "served/files")
+        parts = [json.loads(gzip.decompress(served[name])) for name in json.loads(gzip.decompress(served[INDEX_PARTS]))]
+        names = {entry["tree_id"]: entry["name_common"] for part in parts for entry in part}
+        assert names == dict(map_index(spark, tmp_path / "served").read("tree_id bigint, name_common string").collect())
+        assert all(json.loads(served[f"data/trees/{n}.json"])["name_common"] == name for n, name in names.items())
+        return names
+
+    release = StoredRelease(spark, tmp_path / "stored", load_catalogue(spark, tiny_dir))
+    release.start(frame(spark, INVENTORY, *({"tree_id": n, "name_common": "Elm"} for n in range(400))))
+    assert len(documents_handled()) == 400
+
+    merge(7, 400)
+    assert documents_handled() == {"data/trees/7.json": "changed", "data/trees/400.json": "new"}
+    assert served_names() == dict.fromkeys(range(400), "Elm") | {7: "Oak", 400: "Oak"}
+
+    merge(300)
+    merge(0, is_deleted=True)
+    assert len(documents_handled()) == 400
+    assert served_names() == dict.fromkeys(range(1, 400), "Elm") | {7: "Oak", 300: "Oak", 400: "Oak"}
+
+
 def test_each_thumbnail_is_a_file_of_the_reported_size(spark, awkward_dir, tmp_path):
     rows = write_thumbnails(load(spark, awkward_dir, MEDIA_IMAGES), tmp_path).where("status = 'ok'").collect()
 
