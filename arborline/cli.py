@@ -177,10 +177,12 @@ def check_links(spark: SparkSession, options: Namespace) -> None:
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
-    """Start a stored release from an inventory, merge a batch of updates into it, or both."""
+    """Start a stored release, or bring one up to the species sheet and heritage register; then merge any updates."""
     stored = StoredRelease(spark, options.output, _catalogue(spark, options))
-    if options.inventory:
+    if stored.last_batch < 0:
         stored.start(releasable(_table(spark, options, "inventory"), Location.of(options.output) / "unusable_records"))
+    else:
+        stored.follow_catalogue()
     if options.updates:
         stored.merge(_table(spark, options, "updates"))
     if options.publish:
@@ -197,6 +199,8 @@ def refresh_layers(spark: SparkSession, options: Namespace) -> None:
         stored.refresh(layers)
     if options.site:
         stored.write_site()
+    if options.publish:
+        publish_merged(spark, stored, options.publish)
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
@@ -353,6 +357,7 @@ def build_parser() -> ArgumentParser:
     _add_place(command)
     _add_layers(command)
     command.add_argument("--site", action="store_true", help="then write the map index and the tree documents")
+    command.add_argument("--publish", metavar="TARGET", help="then copy the affected trees' files to the served folder")
 
     _add_tables(add(audit, reads_folder=False), "inventory", "species")
 

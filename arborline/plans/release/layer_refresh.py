@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arborline.operators.balance import spread
-from arborline.operators.keyed import lookup
+from arborline.operators.keyed import having_keys, lookup
 from arborline.plans.ingest.shapefiles import layers_from_shapefiles, read_shapefiles
 from arborline.plans.release.job import SKIPPED_LAYERS
 from arborline.plans.release.records import RECORD_FIELDS, Catalogue, load_catalogue
@@ -31,23 +31,28 @@ class LayeredRelease:
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike) -> None:
-        self._spark, self._folder = spark, Location.of(folder)
+        self._spark, self.folder = spark, Location.of(folder)
         # The whole site is in the key, so that a search by position also finds the withdrawals of the rows it finds.
-        self._assignments = RevisableTable(spark, self._folder / "assignments", [*SITE, *ASSIGNMENT])
+        self._assignments = RevisableTable(spark, self.folder / "assignments", [*SITE, *ASSIGNMENT])
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the current edition, from 0."""
+        return self._assignments.last_batch
 
     @property
     def edition_folder(self) -> Location:
         """The current edition's tables and, unless it is the first, the reports of the refresh that brought it."""
         if not self._assignments.exists:
-            raise FileNotFoundError(f"no release has been started in {self._folder}")
-        return self._edition_folder(self._assignments.last_batch)
+            raise FileNotFoundError(f"no release has been started in {self.folder}")
+        return self._edition_folder(self.last_batch)
 
     def start(self, inventory: DataFrame, catalogue: Catalogue, layers: Layers) -> None:
         """Store the release of ``inventory`` under ``layers``, unless one has been started here."""
         if not self._assignments.exists:
             records, edition = concurrently(
                 self._spark,
-                lambda: write_table(catalogue.records(inventory), self._folder / "records"),
+                lambda: write_table(catalogue.records(inventory), self.folder / "records"),
                 lambda: Edition.write(layers, self._edition_folder(0)),
             )
             self._assignments.revise(edition.assign(records.selectExpr("*", TREE_LAYER)), None, 0)
@@ -58,7 +63,7 @@ class LayeredRelease:
         The new :attr:`edition_folder` keeps those as ``schedule_changes``, beside ``feature_changes`` and a report of
         how many trees were recomputed.
         """
-        old, batch = Edition.read(self._spark, self.edition_folder), self._assignments.last_batch + 1
+        old, batch = Edition.read(self._spark, self.edition_folder), self.last_batch + 1
         folder = self._edition_folder(batch)
         new = Edition.write(layers, folder)
         before, features = concurrently(
@@ -76,10 +81,21 @@ class LayeredRelease:
         self._assignments.revise(after, before, batch)
         return changes
 
-    def read(self) -> DataFrame:
-        """The records, with ``row_no`` and ``plan_layer``, that a full rebuild from the current edition would give."""
-        schedules = self._assignments.read().select("row_no", *SCHEDULE_FIELDS, "plan_layer", "n_rows")
-        joined = lookup(read_output(self._spark, self._folder / "records"), schedules, ["row_no"], "inner")
+    def changed_since(self, batch: int) -> DataFrame:
+        """Each ``tree_id`` with an inventory row that a later edition has recomputed."""
+        return self._assignments.revised_since(batch).select("tree_id").distinct()
+
+    def read(self, trees: DataFrame | None = None) -> DataFrame:
+        """The records, with ``row_no`` and ``plan_layer``, that a full rebuild from the current edition would give.
+
+        With ``trees``, only the records of those ids are shuffled and returned.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if trees is None else having_keys(rows, trees, ["tree_id"])
+
+        schedules = self._assignments.read(wanted).select("row_no", *SCHEDULE_FIELDS, "plan_layer", "n_rows")
+        joined = lookup(wanted(read_output(self._spark, self.folder / "records")), schedules, ["row_no"], "inner")
         repeated = joined.selectExpr("*", "explode(sequence(1, n_rows)) AS copy_no")
         return repeated.select("row_no", *RECORD_FIELDS, *SCHEDULE_FIELDS, "plan_layer")
 
@@ -87,10 +103,10 @@ class LayeredRelease:
         """Write the map index and the tree documents as the new version of ``site``."""
         records = stored(self.read())
         files = document_files(documents(last_per_tree(records)))
-        return write_site(self._folder / "site", records.selectExpr(index_entry(records)), [files])
+        return write_site(self.folder / "site", records.selectExpr(index_entry(records)), [files])
 
     def _edition_folder(self, batch: int) -> Location:
-        return self._folder / "editions" / str(batch)
+        return self.folder / "editions" / str(batch)
 
 
 def release_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

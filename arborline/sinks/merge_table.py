@@ -115,6 +115,10 @@ class RevisableTable:
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         return self._table.read(narrow).where("_holds").drop("_batch", "_holds")
 
+    def revised_since(self, batch: int) -> DataFrame:
+        """The keys that a later batch has written or withdrawn."""
+        return self._table.read(lambda rows: rows.where(f"_batch > {batch}")).select(*self._key)
+
     def revise(self, rows: DataFrame, withdrawn: DataFrame | None, batch: int) -> None:
         """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both gets its new row."""
         changes = rows.selectExpr("*", "true AS _holds")

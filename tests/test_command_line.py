@@ -270,10 +270,11 @@ def test_a_stored_release_follows_a_new_edition_delivered_in_degrees(spark, run,
     zone = {"shp": shp_bytes(5, [[square(-118.5, 34, 0.02)]]), "dbf": dbf_bytes(["Id"], [[5]]), "prj": degrees}
     write_tree(tmp_path / "layers", {f"pruning_zones.{kind}": content for kind, content in zone.items()})
 
-    run("refresh-layers --shapefiles ~/layers --site --output ~/out")
+    run("refresh-layers --shapefiles ~/layers --site --output ~/out --publish ~/served")
 
     document = json.loads(current_files(tmp_path / "out/site")["data/trees/1.json"])
     assert itemgetter(*SCHEDULE_FIELDS)(document) == ("0000M", 2022, "Fig", "2018-2019", 5)
+    assert json.loads((tmp_path / "served/files/data/trees/1.json").read_bytes()) == document
 
 
 def test_a_new_city_is_harmonised_by_its_inferred_layout(spark, run, tmp_path):

@@ -17,7 +17,7 @@ from arborline.plans.release.job import run_release
 from arborline.plans.release.links import follow_links
 from arborline.plans.release.merge import StoredRelease
 from arborline.plans.release.publish import map_index, publish, publish_finished, publish_merged
-from arborline.plans.release.records import load_catalogue
+from arborline.plans.release.records import Catalogue, load_catalogue
 from arborline.plans.release.site import INDEX_PARTS, MAP_FIELDS
 from arborline.schemas import HERITAGE, INVENTORY, MEDIA_IMAGES, MEDIA_PAGES, SPECIES, UPDATES
 from arborline.sinks.reports import read_report
@@ -27,7 +27,7 @@ from arborline.sources.fetchers import RecordedFetcher
 from arborline.sources.tables import load, read_csv
 from tests import brute_force
 from tests.builders import frame, noise, png_bytes, read_tree
-from tests.comparing import assert_same_rows, rows_of, stated_rows
+from tests.comparing import assert_same_rows, rows_of, stated_rows, table_rows
 
 
 @pytest.fixture
@@ -210,10 +210,36 @@ def test_a_merged_batch_publishes_only_its_trees_and_a_skipped_batch_is_caught_u
 
     merge(300)
     merge(0, is_deleted=True)
+    assert documents_handled() == {"data/trees/300.json": "changed"}
+    assert served_names() == dict.fromkeys(range(1, 400), "Elm") | {7: "Oak", 300: "Oak", 400: "Oak"}
+
+    map_index(spark, tmp_path / "served").publish(spark.sql("SELECT 1L AS key, '{}' AS entry"))
     assert len(documents_handled()) == 400
     assert served_names() == dict.fromkeys(range(1, 400), "Elm") | {7: "Oak", 300: "Oak", 400: "Oak"}
 
 
+def test_a_corrected_sheet_and_register_rewrite_only_the_records_that_they_change(spark, tiny_dir, tmp_path):
+    sheet, register = (table_rows(tiny_dir, table.name) for table in (SPECIES, HERITAGE))
+    early_sheet = [row | {"nativity": "moot"} if n % 9 == 1 else row for n, row in enumerate(sheet) if n % 9]
+    some_trees = table_rows(tiny_dir, INVENTORY.name)[:5]
+    early_register = register[::2] + [register[0] | {"tree_id": tree["tree_id"]} for tree in some_trees]
+    early = Catalogue(frame(spark, SPECIES, *early_sheet), frame(spark, HERITAGE, *early_register))
+    release = StoredRelease(spark, tmp_path, early)
+    release.start(load(spark, tiny_dir, INVENTORY))
+    release.merge(load(spark, tiny_dir, UPDATES))
+    before = {row["tree_id"]: repr(row) for row in rows_of(release.read())}
+
+    release = StoredRelease(spark, tmp_path, load_catalogue(spark, tiny_dir))
+    n_corrected = release.follow_catalogue()
+
+    after = rows_of(release.read())
+    assert_same_rows(after, stated_rows(tiny_dir, "release_nightly_merge"))
+    changed = [{"tree_id": row["tree_id"]} for row in after if repr(row) != before[row["tree_id"]]]
+    assert_same_rows(release.changed_since(1), changed)
+    assert 0 < n_corrected == len(changed) < len(after) / 2
+    assert (release.follow_catalogue(), release.last_batch) == (0, 2)
+
+
 def test_each_thumbnail_is_a_file_of_the_reported_size(spark, awkward_dir, tmp_path):
     rows = write_thumbnails(load(spark, awkward_dir, MEDIA_IMAGES), tmp_path).where("status = 'ok'").collect()
 
