@@ -9,7 +9,10 @@ one *bucket*, and only they are compared. No bucket is capped, and none is liste
    shingles that occur in several count. A document with too few of those is ruled out, which disposes of the buckets
    that a widely quoted passage fills.
 3. The rest are cut into blocks of bounded size, and two blocks are multiplied if they share a bucket and their sizes
-   allow a new link. This is quadratic only in documents that almost match a large group without joining it.
+   allow a new link. A crowded bucket's blocks first meet in small random *heats*, after which step 2 is repeated. That
+   connects a loose group, whose members are far from any pivot but each close to some others, in linear work.
+4. All products that are still open are done. This is quadratic only in documents whose sizes and shared shingles would
+   allow a link to a large group, but which have none.
 
 So the groups are those that comparing every pair within every bucket would give.
 
@@ -19,6 +22,7 @@ threshold is linked. Rows without an id are left out, and of rows that share one
 table has no groups, and further columns are ignored or carried through.
 """
 
+import itertools
 from fractions import Fraction
 
 import numpy as np
@@ -31,7 +35,7 @@ from arborline.llm.min_max_hash import banding, signed_documents
 from arborline.llm.shingles import shingle_rows
 from arborline.llm.tables import load, on_all_cores, one_per_id
 from arborline.operators.components import connected_components, lowest_connected
-from arborline.operators.keyed import aggregate
+from arborline.operators.keyed import aggregate, lookup
 from arborline.operators.ordered import Ordered
 from arborline.scratch import stored
 from arborline.session import concurrently
@@ -42,8 +46,8 @@ THRESHOLD = 0.8
 MISS_CHANCE = 1e-7
 BLOCK_ROWS = 256
 BLOCK_ENTRIES = 250_000
-
-_MOST_CENTRAL = "struct(centrality, doc_id)"
+# The blocks in a first heat, how much larger each later one is, and the fewest heats for which a bucket is split.
+HEAT_BLOCKS, HEAT_GROWTH, FEWEST_HEATS = 4, 8, 4
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE texts AS (
@@ -99,10 +103,8 @@ def find_near_duplicates(
         lambda: stored(_pivot_pairs(candidates, exact)),
     )
 
-    components = _components(_confirmed(pivot_pairs, sets, exact))
-    contenders = stored(_contenders(stored(_in_mixed_buckets(candidates, components)), sets, exact))
-    if not contenders.isEmpty() and not (links := stored(_block_links(contenders, exact, block_rows))).isEmpty():
-        components = _components(links.union(components))
+    around_pivots = _components(_confirmed(pivot_pairs, sets, exact))
+    components = _completed(around_pivots, candidates, sets, exact, block_rows)
 
     originals = components.withColumnRenamed("doc_id", "original")
     copies = _copies(signed, stored(repeated.join(originals, "original", "left")))
@@ -139,7 +141,7 @@ def _reaches(threshold: Fraction, shared: str, total: str) -> str:
 def _pivot_pairs(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``doc_id`` with each different ``pivot`` of its buckets whose size allows a link."""
     entries = candidates.selectExpr("doc_id", "n_shingles", "centrality", "explode(buckets) AS bucket")
-    chosen = f"max_by(struct(doc_id AS pivot, n_shingles AS pivot_size), {_MOST_CENTRAL}) AS chosen"
+    chosen = "max_by(struct(doc_id AS pivot, n_shingles AS pivot_size), struct(centrality, doc_id)) AS chosen"
     pivots = stored(aggregate(entries, ["bucket"], "count(*) AS n_docs", chosen).select("bucket", "n_docs", "chosen.*"))
     sizes_fit = _reaches(threshold, "least(n_shingles, pivot_size)", "greatest(n_shingles, pivot_size)")
     met = even_lookup(entries, pivots, "bucket", "n_docs", "doc_id")
@@ -165,36 +167,58 @@ def _components(links: DataFrame) -> DataFrame:
     return stored(even_lookup(members, smallest, "component", "n_docs", "doc_id").select("doc_id", "component_id"))
 
 
+def _completed(
+    components: DataFrame, candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_rows: int
+) -> DataFrame:
+    """The ``components`` merged along every further link within a bucket."""
+    for step in itertools.count():
+        contenders = stored(_contenders(stored(_in_mixed_buckets(candidates, components)), sets, threshold))
+        if contenders.isEmpty():
+            break
+        blocks = stored(_blocks(contenders, block_rows))
+        sides = stored(_sides(blocks))
+        drawn = stored(_open_tiles(_heats(sides, HEAT_BLOCKS * HEAT_GROWTH**step)))
+        is_last = drawn.isEmpty()
+        links = stored(_block_links(contenders, blocks, _open_tiles(sides) if is_last else drawn, threshold))
+        if not links.isEmpty():
+            components = _components(links.union(components))
+        if is_last:
+            break
+    return components
+
+
 def _in_mixed_buckets(candidates: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the ``buckets`` that may hide a further link, with their ``component``.
 
-    In each, a member ``is_outsider`` unless it is connected to the pivot. Its ``home`` is its side of the fullest.
+    In each, a member ``is_outsider`` unless it is of the largest component. Its ``home`` stands for the largest
+    component of its ``fullest`` bucket and for its side of that, so all the outsiders of one group have the same.
     """
     entries = candidates.join(components, "doc_id", "left").selectExpr(
-        "doc_id", "centrality", "coalesce(component_id, doc_id) AS component", "explode(buckets) AS bucket"
+        "doc_id", "coalesce(component_id, doc_id) AS component", "explode(buckets) AS bucket"
     )
     buckets = aggregate(
-        entries,
+        aggregate(entries, ["bucket", "component"], "count(*) AS n"),
         ["bucket"],
-        "count(*) AS n_docs",
-        "min(component) < max(component) AS is_mixed",
-        f"max_by(component, {_MOST_CENTRAL}) AS of_pivot",
+        "sum(n) AS n_docs",
+        "count(*) > 1 AS is_mixed",
+        "max(struct(n, component)).component AS largest",
     )
     mixed = stored(buckets.where("is_mixed AND n_docs > 2"))
+    members = even_lookup(entries, mixed, "bucket", "n_docs", "doc_id")
     return aggregate(
-        even_lookup(entries, mixed, "bucket", "n_docs", "doc_id"),
+        members.selectExpr("*", "component <> largest AS is_outsider"),
         ["doc_id", "component"],
-        "collect_list(struct(bucket, component <> of_pivot AS is_outsider)) AS buckets",
-        "xxhash64(max(struct(n_docs, bucket, component <> of_pivot))) AS home",
+        "collect_list(struct(bucket, is_outsider)) AS buckets",
+        "max(struct(n_docs, bucket)).bucket AS fullest",
+        "max_by(xxhash64(largest, is_outsider), struct(n_docs, bucket)) AS home",
     )
 
 
 def _contenders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``members`` that share enough ``shingles`` with other components, with only those, and with their ``slack``.
+    """The ``members`` that share enough ``shingles`` with other components, with only those, and with their ``reach``.
 
-    A link needs (1 - t) times the overlap to reach t times all that is unmatched. The overlap is at most the mean of
-    what the two share with other components, and the rest is unmatched for sure. Each side's part of that balance is
-    its slack, so two documents can be linked only if their slacks add up to 0 or more.
+    A link needs an overlap of t / (1 + t) of both sizes together, and the overlap is at most what either side shares
+    with other components. The reach is the size of the largest partner for which a document shares enough.
     """
     placed = sets.join(broadcast_if_small(members.select("doc_id", "component"), members.count()), "doc_id")
     entries = placed.selectExpr("*", "bigint(size(shingles)) AS n_shingles").selectExpr(
@@ -209,28 +233,56 @@ def _contenders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
         "count(*) AS n_shared",
     )
     needed, whole = threshold.numerator, threshold.denominator
-    slack = f"{whole - needed} * n_shared - {2 * needed} * (n_shingles - n_shared) AS slack"
-    return shared.where(_reaches(threshold, "n_shared", "n_shingles")).selectExpr("*", slack).join(members, "doc_id")
-
-
-def _open_tiles(blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks with two documents in one bucket, one an outsider, whose slacks add up to 0 or more."""
-    # One of the two must be an outsider and one must have slack, so their kinds together must have both bits.
-    kind = "2 * int(is_outsider) + int(slack >= 0) AS kind"
-    entries = blocks.selectExpr("block", "slack", "inline(buckets)")
-    sides = stored(aggregate(entries, ["bucket", kind, "block"], "max(slack) AS slack"))
-    partner_kinds = "explode(filter(sequence(0, 3), other -> (other | kind) = 3)) AS kind"
-    asking = sides.selectExpr("bucket", "block AS other_block", "slack AS other_slack", partner_kinds)
+    reach = f"{whole + needed} * n_shared DIV {needed} - n_shingles AS reach"
+    return shared.where(_reaches(threshold, "n_shared", "n_shingles")).selectExpr("*", reach).join(members, "doc_id")
+
+
+def _blocks(contenders: DataFrame, block_rows: int) -> DataFrame:
+    """Each of the ``contenders``, without its shingles, in a ``block`` of others from its home."""
+    # Documents that reach only smaller ones go together by reach and the others by size, so that few blocks must meet.
+    order = ["reach >= n_shingles", "least(reach, n_shingles)", "reach", "doc_id"]
+    weighed = contenders.drop("shingles").selectExpr("*", f"greatest(n_shared, {BLOCK_ENTRIES // block_rows}) AS room")
+    filled = Ordered.of(weighed, ["home"], order).scan(totals={"filled": "room"}).rows
+    return filled.selectExpr("*", f"xxhash64(home, (filled - 1) DIV {BLOCK_ENTRIES}) AS block")
+
+
+def _sides(blocks: DataFrame) -> DataFrame:
+    """The ``bounds`` on size and reach of each ``kind`` of member that a ``block`` has in a ``bucket``.
+
+    Of two newly linked documents one is an outsider and one reaches its own size. The kind has a bit for each of these.
+    """
+    return aggregate(
+        blocks.selectExpr("block", "fullest", "room", "n_shingles", "reach", "inline(buckets)"),
+        ["bucket", "2 * int(is_outsider) + int(reach >= n_shingles) AS kind", "block"],
+        "struct(min(n_shingles) AS size, max(reach) AS reach, max(reach - n_shingles) AS slack) AS bounds",
+        f"sum(IF(is_outsider AND bucket = fullest, room, 0)) / {BLOCK_ENTRIES} AS outside_blocks",
+    )
+
+
+def _heats(sides: DataFrame, heat_blocks: int) -> DataFrame:
+    """The ``sides`` of crowded buckets alone, dealt twice into smaller buckets so that the two deals interlock."""
+    sizes = aggregate(sides, ["bucket"], "count(*) AS n_sides", "sum(outside_blocks) AS n_outside")
+    crowded = lookup(sides, sizes.where(f"n_outside > {FEWEST_HEATS * heat_blocks}"), ["bucket"], "inner")
+    heat = f"pmod(xxhash64(bucket, deal, block), n_sides DIV {heat_blocks})"
+    dealt = crowded.selectExpr("*", "explode(array(0, 1)) AS deal")
+    return dealt.selectExpr(f"xxhash64(bucket, deal, {heat}) AS bucket", "kind", "block", "bounds")
+
+
+def _open_tiles(sides: DataFrame) -> DataFrame:
+    """The pairs of blocks that have ``sides`` in one bucket whose kinds and bounds allow a new link."""
+    partner_kinds = "explode(filter(sequence(0, 3), partner -> (partner | kind) = 3)) AS kind"
+    asking = sides.selectExpr("bucket", "block AS other_block", "bounds AS other", partner_kinds)
     return (
         asking.join(sides, ["bucket", "kind"])
-        .where("slack + other_slack >= 0 AND block <= other_block")
+        .where("bounds.reach >= other.size AND other.reach >= bounds.size AND bounds.slack + other.slack >= 0")
+        .where("block <= other_block")
         .selectExpr("block AS left_block", "other_block AS right_block")
         .distinct()
     )
 
 
-def _block_links(contenders: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """Pairs of ids that connect whatever the links between the stored ``contenders`` of one bucket connect."""
+def _block_links(contenders: DataFrame, blocks: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of ids that connect whatever the links between the two ``blocks`` of each of the ``tiles`` connect."""
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
         ids, blocks, sizes = (tile[name].to_numpy() for name in ("doc_id", "block", "n_shingles"))
@@ -242,12 +294,8 @@ def _block_links(contenders: DataFrame, threshold: Fraction, block_rows: int) ->
         roots = ids[lowest_connected(left[firsts], right[seconds], len(ids))]
         return pa.table({"doc_id": ids, "root": roots}).filter(ids != roots)
 
-    # Sorted by slack, a crowd's hopeless documents share blocks, and those blocks meet few others.
-    in_order = Ordered.of(contenders.drop("shingles"), ["home"], ["slack", "doc_id"])
-    filled = in_order.scan(totals={"filled": f"greatest(n_shared, {BLOCK_ENTRIES // block_rows})"}).rows
-    blocks = stored(filled.selectExpr("*", f"xxhash64(home, (filled - 1) DIV {BLOCK_ENTRIES}) AS block"))
-    sides = _open_tiles(blocks).selectExpr("*", "explode(array_distinct(array(left_block, right_block))) AS block")
-    seats = stored(blocks.select("doc_id", "block").join(sides, "block"))
+    halves = tiles.selectExpr("*", "explode(array_distinct(array(left_block, right_block))) AS block")
+    seats = stored(blocks.select("doc_id", "block").join(halves, "block"))
     sets = contenders.select("doc_id", "n_shingles", "shingles")
     rows = sets.join(broadcast_if_small(seats, seats.count()), "doc_id")
     return rows.groupBy("left_block", "right_block").applyInArrow(spanning_forest, "doc_id bigint, root bigint")

@@ -1,6 +1,7 @@
 """Min-max hashing and the groups that it leads to, against comparing all pairs."""
 
 import itertools
+import math
 import random
 import re
 
@@ -26,7 +27,8 @@ def all_pairs_groups(texts, words=5):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         return {tuple(own[start : start + words]) for start in range(max(len(own) - words + 1, bool(own)))}
 
-    sets = [shingles(text) for text in texts]
+    numbers = {}
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text)} for text in texts]
     pairs = itertools.combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     groups = connect(range(len(sets)), links)
@@ -98,6 +100,37 @@ def test_close_copies_and_a_common_passage_need_no_block_products(spark, monkeyp
     assert sorted(row.doc_id for row in groups.where("kept").collect()) == [0, *range(1500, 3000)]
 
 
+@pytest.fixture
+def n_products(monkeypatch):
+    """The number of block products in each pass."""
+    counts, multiply = [], near_duplicates._block_links
+
+    def counted(contenders, blocks, tiles, threshold):
+        counts.append(tiles.count())
+        return multiply(contenders, blocks, tiles, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_block_links", counted)
+    return counts
+
+
+def test_heats_spare_a_loose_group_most_of_its_block_products(spark, n_products):
+    draw = random.Random(7)
+    # Two of these are linked only if their edits happen to fall together.
+    texts = [edited(draw, prose(1, 200), 3) for _ in range(1500)]
+
+    assert_same_rows(find_near_duplicates(documents(spark, texts), block_rows=20), all_pairs_groups(texts))
+    assert len(n_products) > 1 and sum(n_products) < math.comb(len(texts) // 20, 2) / 2
+
+
+def test_copies_that_are_too_far_from_their_original_need_fewer_products_than_blocks(spark, n_products):
+    draw = random.Random(8)
+    texts = [*(edited(draw, prose(1, 200), draw.randint(1, 8)) for _ in range(600)), prose(1, 200)]
+    expected = all_pairs_groups(texts)
+
+    assert_same_rows(find_near_duplicates(documents(spark, texts), block_rows=12), expected)
+    assert sum(row["kept"] for row in expected) > 150 and sum(n_products) < len(texts) // 12
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(1, text), (1, text), (2, text.upper() + " more"), (None, text), (3, None), (4, None), (5, "")]
