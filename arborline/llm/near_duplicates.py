@@ -209,7 +209,7 @@ def _in_mixed_buckets(candidates: DataFrame, components: DataFrame) -> DataFrame
         members.selectExpr("*", "component <> largest AS is_outsider"),
         ["doc_id", "component"],
         "collect_list(struct(bucket, is_outsider)) AS buckets",
-        "max(struct(n_docs, bucket)).bucket AS fullest",
+        "max(struct(n_docs, bucket)) AS fullest",
         "max_by(xxhash64(largest, is_outsider), struct(n_docs, bucket)) AS home",
     )
 
@@ -241,8 +241,8 @@ def _blocks(contenders: DataFrame, block_rows: int) -> DataFrame:
     """Each of the ``contenders``, without its shingles, in a ``block`` of others from its home."""
     # Documents that reach only smaller ones go together by reach and the others by size, so that few blocks must meet.
     order = ["reach >= n_shingles", "least(reach, n_shingles)", "reach", "doc_id"]
-    weighed = contenders.drop("shingles").selectExpr("*", f"greatest(n_shared, {BLOCK_ENTRIES // block_rows}) AS room")
-    filled = Ordered.of(weighed, ["home"], order).scan(totals={"filled": "room"}).rows
+    in_order = Ordered.of(contenders.drop("shingles"), ["home"], order)
+    filled = in_order.scan(totals={"filled": f"greatest(n_shared, {BLOCK_ENTRIES // block_rows})"}).rows
     return filled.selectExpr("*", f"xxhash64(home, (filled - 1) DIV {BLOCK_ENTRIES}) AS block")
 
 
@@ -250,18 +250,20 @@ def _sides(blocks: DataFrame) -> DataFrame:
     """The ``bounds`` on size and reach of each ``kind`` of member that a ``block`` has in a ``bucket``.
 
     Of two newly linked documents one is an outsider and one reaches its own size. The kind has a bit for each of these.
+    A block of outsiders ``crowds`` only the fullest of its buckets, so that it is dealt into heats once.
     """
+    members = blocks.selectExpr("*", "max(fullest) OVER (PARTITION BY block) AS main")
     return aggregate(
-        blocks.selectExpr("block", "fullest", "room", "n_shingles", "reach", "inline(buckets)"),
+        members.selectExpr("block", "main", "n_shingles", "reach", "inline(buckets)"),
         ["bucket", "2 * int(is_outsider) + int(reach >= n_shingles) AS kind", "block"],
         "struct(min(n_shingles) AS size, max(reach) AS reach, max(reach - n_shingles) AS slack) AS bounds",
-        f"sum(IF(is_outsider AND bucket = fullest, room, 0)) / {BLOCK_ENTRIES} AS outside_blocks",
+        "bool_or(is_outsider AND bucket = main.bucket) AS crowds",
     )
 
 
 def _heats(sides: DataFrame, heat_blocks: int) -> DataFrame:
     """The ``sides`` of crowded buckets alone, dealt twice into smaller buckets so that the two deals interlock."""
-    sizes = aggregate(sides, ["bucket"], "count(*) AS n_sides", "sum(outside_blocks) AS n_outside")
+    sizes = aggregate(sides, ["bucket"], "count(*) AS n_sides", "count_if(crowds) AS n_outside")
     crowded = lookup(sides, sizes.where(f"n_outside > {FEWEST_HEATS * heat_blocks}"), ["bucket"], "inner")
     heat = f"pmod(xxhash64(bucket, deal, block), n_sides DIV {heat_blocks})"
     dealt = crowded.selectExpr("*", "explode(array(0, 1)) AS deal")
