@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from arborline.plans.release import publish
+from arborline.plans.release.site import tree_detail_documents
 from arborline.scratch import scratch_folder
 
 
@@ -27,3 +28,11 @@ def test_the_records_of_both_publications_are_kept_compressed(spark, small_dir,
 
     (bytes_per_record,) = sizes
     assert 0 < bytes_per_record < 80
+
+
+def test_the_working_copy_of_the_documents_is_far_smaller_than_their_text(spark, small_dir):
+    added_bytes = scratch_meter(spark)
+
+    written = tree_detail_documents(spark, small_dir)
+
+    assert 0 < added_bytes() < written.selectExpr("sum(octet_length(document))").first()[0] / 8
