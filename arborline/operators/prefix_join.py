@@ -54,7 +54,7 @@ class PrefixIndex:
         finest, *coarser = reversed(range(1, PRECISION + 1, LENGTHS_PER_TIER))
         tile = code_prefix("code", finest)
         cells = aggregate(points.where("code IS NOT NULL"), [*self.keys, f"{tile} AS _tile"], "min(code) AS code")
-        unmatched = lookup(cells, self._tiles_of(finest), [*self.keys, "_tile"], "left_anti").drop("_tile")
+        unmatched = lookup(cells, self._tiles_of(finest), ["_tile", *self.keys], "left_anti").drop("_tile")
         for tier in coarser:
             unmatched = self._ask(unmatched, self._tiles_of(tier), tier, f"_found_{tier}")
         inherited = f"coalesce({', '.join(f'_found_{tier}' for tier in coarser)})"
@@ -68,5 +68,6 @@ class PrefixIndex:
         asking = points.selectExpr("*", f"{code_prefix('code', tier)} AS _tile")
         lengths = reversed(range(tier, tier + LENGTHS_PER_TIER))
         tries = ", ".join(f"try_element_at(_entries, {code_prefix('code', length)})" for length in lengths)
-        answered = lookup(asking, tiles, [*self.keys, "_tile"])
+        # The tile leads, since a join sorts fastest when its first key already tells most rows apart.
+        answered = lookup(asking, tiles, ["_tile", *self.keys])
         return answered.selectExpr(*points.columns, f"coalesce({tries}) AS {answer}")

@@ -55,7 +55,7 @@ class LayeredRelease:
                 lambda: write_table(catalogue.records(inventory), self.folder / "records"),
                 lambda: Edition.write(layers, self._edition_folder(0)),
             )
-            self._assignments.revise(edition.assign(records.selectExpr("*", TREE_LAYER)), None, 0)
+            self._assignments.revise(edition.assign(records.selectExpr("*", TREE_LAYER)), None, 0, fold=False)
 
     def refresh(self, layers: Layers) -> DataFrame:
         """Replace all layers, and return each inventory row's schedules whose ``n_before`` and ``n_after`` differ.
@@ -78,7 +78,7 @@ class LayeredRelease:
         changes = write_table(differences, folder / "schedule_changes")
         added, removed = features.selectExpr("coalesce(sum(n_added), 0)", "coalesce(sum(n_removed), 0)").first()
         write_report(folder, features_added=added, features_removed=removed, trees_recomputed=n_recomputed)
-        self._assignments.revise(after, before, batch)
+        self._assignments.revise(after, before, batch, fold=False)
         return changes
 
     def changed_since(self, batch: int) -> DataFrame:

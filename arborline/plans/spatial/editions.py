@@ -127,12 +127,17 @@ class Reach:
 
         A match of length n stands unless the tree's cell of that length has lost its winner or got another, or its
         cell of length n + 1 has got one: a longer match implies that one too. Changes to coarser cells do not count.
+
+        Each test sees only the rows that the ones before have let stand, so no row is found twice.
         """
-        length = "coalesce(match_precision, 0)"
-        deciding = ", ".join(code_prefix("code", n) for n in (length, f"least({length} + 1, {PRECISION})"))
-        probes = assignments.selectExpr("*", f"{geohash_code()} AS code").selectExpr(
-            *assignments.columns, f"explode(array({deciding})) AS prefix"
-        )
-        rematched = lookup(probes, self.cells, ["layer", "prefix"], "left_semi").drop("prefix")
-        rescheduled = lookup(assignments, self.segments, ["segment"], "left_semi")
-        return union_all([rematched, rescheduled, with_zones(assignments, self.zones, "left_semi")]).distinct()
+        columns, length = assignments.columns, "coalesce(match_precision, 0)"
+        found = [lookup(assignments, self.segments, ["segment"], "left_semi")]
+        standing = lookup(assignments, self.segments, ["segment"], "left_anti")
+        standing = standing.selectExpr("*", f"{geohash_code()} AS code")
+        for deciding in (length, f"least({length} + 1, {PRECISION})"):
+            probes = standing.selectExpr(*columns, "code", f"{code_prefix('code', deciding)} AS prefix")
+            found.append(lookup(probes, self.cells, ["prefix", "layer"], "left_semi").select(*columns))
+            standing = lookup(probes, self.cells, ["prefix", "layer"], "left_anti")
+        # Keeps Spark from pushing the zone join's filter into the joins above, whose shuffles it could then not reuse.
+        standing = standing.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+        return union_all([*found, with_zones(standing, self.zones, "left_semi")])

@@ -63,19 +63,23 @@ class MergeTable:
         state = self._state()
         return self._scan(state, state["parts"][-1:])
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge a batch, unless one with this or a higher number has been merged. By default it is the next."""
+    def merge(self, rows: DataFrame, batch: int | None = None, fold: bool = True) -> None:
+        """Merge a batch, unless one with this or a higher number has been merged. By default it is the next.
+
+        Without ``fold`` the batch is stored as it is, which spares a shuffle where it would hardly shrink. Reading
+        folds it with the other parts, so only a table's first batch must then have one row per key.
+        """
         state = read_pointer(self._folder) or {"batch": -1, "parts": [], "schema": rows.schema.jsonValue()}
         batch = state["batch"] + 1 if batch is None else batch
         if batch > state["batch"]:
-            parts = [*self._compacted(state), self._write_part(rows, 0)]
+            parts = [*self._compacted(state), self._write_part(self._fold(rows) if fold else rows, 0)]
             write_pointer(self._folder, {**state, "batch": batch, "parts": parts})
 
     def _compacted(self, state: dict[str, Any]) -> list[dict[str, Any]]:
         """Levels never rise along the list, so the last eight parts share a level if their outer two do."""
         parts = list(state["parts"])
         while len(parts) >= PARTS_PER_COMPACTION and parts[-PARTS_PER_COMPACTION]["level"] == parts[-1]["level"]:
-            together = self._scan(state, parts[-PARTS_PER_COMPACTION:])
+            together = self._fold(self._scan(state, parts[-PARTS_PER_COMPACTION:]))
             parts[-PARTS_PER_COMPACTION:] = [self._write_part(together, parts[-1]["level"] + 1)]
         return parts
 
@@ -90,8 +94,8 @@ class MergeTable:
         return read_parts(self._spark, self._folder, names, StructType.fromJson(state["schema"]))
 
     def _write_part(self, rows: DataFrame, level: int) -> dict[str, Any]:
-        name, folded = new_name(), self._fold(rows)
-        in_order = folded.sortWithinPartitions(*self._sorted_by) if self._sorted_by else folded
+        name = new_name()
+        in_order = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
         with temporary_defaults(rows.sparkSession, _SKIPPABLE_TIMES):
             in_order.write.parquet((self._folder / name).uri)
         return {"name": name, "level": level}
@@ -119,9 +123,12 @@ class RevisableTable:
         """The keys that a later batch has written or withdrawn."""
         return self._table.read(lambda rows: rows.where(f"_batch > {batch}")).select(*self._key)
 
-    def revise(self, rows: DataFrame, withdrawn: DataFrame | None, batch: int) -> None:
-        """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both gets its new row."""
+    def revise(self, rows: DataFrame, withdrawn: DataFrame | None, batch: int, fold: bool = True) -> None:
+        """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both gets its new row.
+
+        For ``fold`` see :meth:`MergeTable.merge`.
+        """
         changes = rows.selectExpr("*", "true AS _holds")
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.selectExpr(*self._key, "false AS _holds"), allowMissingColumns=True)
-        self._table.merge(changes.selectExpr("*", f"{batch}L AS _batch"), batch)
+        self._table.merge(changes.selectExpr("*", f"{batch}L AS _batch"), batch, fold)
