@@ -10,7 +10,6 @@ from arborline.functions.sql import computed_once, literal, literals
 from arborline.operators.keyed import lookup
 from arborline.scratch import stored
 from arborline.sinks.merge_table import MergeTable
-from arborline.sources.csv_exports import header_cells
 from arborline.sources.fetchers import Fetcher
 from arborline.storage import Location, PathLike
 
@@ -40,9 +39,10 @@ def _usable_answers(spark: SparkSession, addresses: dict[int, str], fetcher: Fet
     wanted = spark.sql(f"VALUES {values}").toDF("key", "page_no")
     answers = lookup(fetcher(wanted.select("key")).where("http_status = 200"), wanted, ["key"])
     texts = answers.selectExpr("page_no", "key AS page_url", "make_valid_utf8(string(body)) AS page_text")
-    headers, last = header_cells("page_text"), "try_element_at(records, -1)"
+    headers, last = csv_text.cells("get(records, 0)"), "try_element_at(records, -1)"
     is_whole = rf"endswith(page_text, '\n') OR size({csv_text.cells(last)}) >= size({headers})"
-    is_closed = r"""endswith(page_text, '\n') AND regexp_count(page_text, '"') % 2 = 0 AS is_closed"""
+    n_quotes = """octet_length(page_text) - octet_length(replace(page_text, '"'))"""
+    is_closed = rf"endswith(page_text, '\n') AND ({n_quotes}) % 2 = 0 AS is_closed"
     ends = ["sha2(get(records, 1), 256) AS first_record", f"sha2({last}, 256) AS last_record"]
     return (
         texts.selectExpr("*", computed_once(csv_text.records("page_text"), "records"))
