@@ -65,6 +65,9 @@ def _lead(session: pytest.Session, n_processes: int) -> None:
         for _ in [pool.submit(run_helper, number) for number in range(n_processes)]:
             for line in iter(lines.get, None):
                 report = config.hook.pytest_report_from_serializable(config=config, data=json.loads(line))
+                # JSON has made a list of a skipped test's place and reason, which pytest's reporters want as a tuple.
+                if isinstance(report.longrepr, list):
+                    report.longrepr = tuple(report.longrepr)
                 config.hook.pytest_runtest_logreport(report=report)
                 n_finished += report.when == "teardown"
                 if session.shouldfail:
