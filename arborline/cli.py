@@ -125,6 +125,7 @@ def release(spark: SparkSession, options: Namespace) -> None:
         media=_media(spark, options) if options.media else None,
         strict=options.strict,
         run_id=options.run_id,
+        bundled=options.bundled,
     )
 
 
@@ -139,13 +140,13 @@ def _release_stage(spark: SparkSession, options: Namespace) -> None:
         run.fetch_images(_media(spark, options))
         run.add_images(after=before_media)
     else:
-        run.write_site(after=MEDIA if options.media else before_media)
+        run.write_site(after=MEDIA if options.media else before_media, bundled=options.bundled)
 
 
 def release_landed(spark: SparkSession, options: Namespace) -> None:
     """Build the basic release from a folder with inventory/*.csv and heritage/*.csv."""
-    landings = list_landed_files(spark, options.input, ".csv")
-    release_exports(landings, _table(spark, options, "species"), options.output, options.city, options.state)
+    landings, species = list_landed_files(spark, options.input, ".csv"), _table(spark, options, "species")
+    release_exports(landings, species, options.output, options.city, options.state, options.bundled)
 
 
 def records(spark: SparkSession, options: Namespace) -> None:
@@ -285,6 +286,10 @@ def _add_place(command: ArgumentParser) -> None:
     command.add_argument("--state", default=STATE)
 
 
+def _add_bundling(command: ArgumentParser) -> None:
+    command.add_argument("--bundled", action="store_true", help="store the tree documents in bundles, not a file each")
+
+
 def _add_layers(command: ArgumentParser) -> None:
     command.add_argument("--shapefiles", metavar="FOLDER", help="the planting, pruning and zone layers as shapefiles")
     command.add_argument("--layer-tables", metavar="FOLDER", help="or a data folder that has them as Parquet tables")
@@ -329,11 +334,13 @@ def build_parser() -> ArgumentParser:
     _add_layers(command)
     command.add_argument("--media", action="store_true", help="add species images")
     _add_media(command)
+    _add_bundling(command)
     command.add_argument("--only", choices=[RECORDS, SPATIAL, MEDIA, "site"], help="run one stage on stored output")
 
     command = add(release_landed)
     _add_tables(command, "species")
     _add_place(command)
+    _add_bundling(command)
 
     command = add(records, reads_folder=False)
     _add_tables(command, "inventory", "species", "heritage")

@@ -123,6 +123,15 @@ def test_release_and_audit_take_the_inventory_from_a_web_address(run, tmp_path,
     assert b"".join(current_files(tmp_path / "audit").values()).count(b"Yew") == 1
 
 
+def test_a_bundled_release_is_published_as_a_file_per_tree(run, tmp_path):
+    run(f"release {ALL_SHEETS} --bundled --output ~/out")
+    run("publish --input ~/out --output ~/served")
+
+    bundle = json.loads(gzip.decompress(current_files(tmp_path / "out/site")["data/tree_bundles/0.json.gz"]))
+    served = read_tree(tmp_path / "served/files/data/trees")
+    assert [json.loads(served[name]) for name in ("1.json", "2.json")] == bundle
+
+
 def test_links_to_cut_off_files_are_reported(spark, run, tmp_path):
     run(f"release {ALL_SHEETS} --output ~/out")
     site = Path(current_version(tmp_path / "out/site").path)
