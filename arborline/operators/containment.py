@@ -10,7 +10,7 @@ into the cells that hold points, so the polygon costs the occupied cells that it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,18 @@ class PolygonIndex:
         entries = leaves.selectExpr(*attributes, "shift - _levels AS shift", *CELL_COLUMNS[1:])
         return cls(Grid.store(entries, cell_size, partial(narrowed, size=cell_size)), attributes)
 
+    def where(self, condition: str) -> PolygonIndex:
+        """The index of those polygons whose attributes meet ``condition``."""
+        entries = self.grid.entries.where(condition)
+        shifts = [shift for shift in self.grid.coarse_shifts if not entries.where(f"shift = {shift}").isEmpty()]
+        return replace(self, grid=replace(self.grid, entries=entries, coarse_shifts=shifts))
+
+    def union(self, other: PolygonIndex) -> PolygonIndex:
+        """The index of the polygons of both, which must have the same cell size and attributes."""
+        entries = self.grid.entries.unionByName(other.grid.entries)
+        shifts = sorted({*self.grid.coarse_shifts, *other.grid.coarse_shifts})
+        return replace(self, grid=replace(self.grid, entries=entries, coarse_shifts=shifts))
+
     def join(self, points: DataFrame, x: str, y: str, how: str = "left") -> DataFrame:
         """Each point once per polygon strictly containing it. ``how`` is 'left', 'inner' or 'left_semi'."""
         located = self.grid.locate(points, x, y)

@@ -1,6 +1,7 @@
 """Bringing a stored release up to a new edition of the map layers, redoing only the trees that it affects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from arborline.operators.balance import spread
 from arborline.operators.keyed import having_keys, lookup
@@ -66,14 +67,15 @@ class LayeredRelease:
         old, batch = Edition.read(self._spark, self.edition_folder), self.last_batch + 1
         folder = self._edition_folder(batch)
         new = Edition.write(layers, folder)
-        before, features = concurrently(
+        reach, features = concurrently(
             self._spark,
-            lambda: stored(self._assignments.read(Reach.between(old, new).affected)),
+            lambda: Reach.between(old, new),
             lambda: write_table(feature_changes(old, new), folder / "feature_changes"),
         )
-        sites = stored(before.select(*SITE).distinct())
-        n_recomputed = sites.count()
-        after = stored(new.assign(sites)) if n_recomputed else before
+        before, written = stored(self._assignments.read(reach.affected)), Observation()
+        sites = stored(before.select(*SITE).distinct().observe(written, F.expr("count(*) AS n_sites")))
+        n_recomputed = written.get["n_sites"]
+        after = stored(new.assign(sites, reach)) if n_recomputed else before
         differences = compare_counts(before, after, ["row_no", "tree_id", *SCHEDULE_FIELDS], "n_rows")
         changes = write_table(differences, folder / "schedule_changes")
         added, removed = features.selectExpr("coalesce(sum(n_added), 0)", "coalesce(sum(n_removed), 0)").first()

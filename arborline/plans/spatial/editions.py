@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arborline.functions.geohash import PRECISION, code_prefix, geohash_code
+from arborline.functions.geohash import BITS_PER_CHARACTER, PRECISION, code_prefix, geohash_code
 from arborline.operators.containment import PolygonIndex
 from arborline.operators.keyed import aggregate, lookup, union_all
 from arborline.operators.prefix_join import PrefixIndex
@@ -73,10 +74,15 @@ class Edition:
     def read(cls, spark: SparkSession, folder: Location) -> Edition:
         return cls(*(read_output(spark, folder / table.name) for table in fields(cls)))
 
-    def assign(self, sites: DataFrame) -> DataFrame:
-        """Each distinct ``SITE`` once per ``ASSIGNMENT`` that this edition gives it, with its ``n_rows``."""
+    def assign(self, sites: DataFrame, reach: Reach | None = None) -> DataFrame:
+        """Each distinct ``SITE`` once per ``ASSIGNMENT`` that this edition gives it, with its ``n_rows``.
+
+        Given the ``reach`` of the change to this edition, the zones that it has indexed are not indexed again.
+        """
         segments, zones = concurrently(
-            sites.sparkSession, lambda: PrefixIndex.build(self.winners, ["layer"]), lambda: index_rings(self.zones)
+            sites.sparkSession,
+            lambda: PrefixIndex.build(self.winners, ["layer"]),
+            lambda: reach.new_zones() if reach else index_rings(self.zones),
         )
         found = segments.longest(sites.selectExpr(*SITE, f"{geohash_code()} AS code"))
         matched = found.selectExpr(*SITE, "found.value AS segment", "found.length AS match_precision")
@@ -84,10 +90,14 @@ class Edition:
         return aggregate(assigned, [*SITE, *ASSIGNMENT], "sum(coalesce(n_listed, 1) * coalesce(n_drawn, 1)) AS n_rows")
 
 
+def _counts(before: DataFrame, after: DataFrame, keys: list[str], count: str) -> DataFrame:
+    both = before.selectExpr(*keys, f"{count} AS n_before", "0L AS n_after").union(after.selectExpr(*keys, "0L", count))
+    return aggregate(both, keys, "sum(n_before) AS n_before", "sum(n_after) AS n_after")
+
+
 def compare_counts(before: DataFrame, after: DataFrame, keys: list[str], count: str = "1L") -> DataFrame:
     """The values of ``keys`` whose total ``count`` differs between two tables, with ``n_before`` and ``n_after``."""
-    both = before.selectExpr(*keys, f"{count} AS n_before", "0L AS n_after").union(after.selectExpr(*keys, "0L", count))
-    return aggregate(both, keys, "sum(n_before) AS n_before", "sum(n_after) AS n_after").where("n_before <> n_after")
+    return _counts(before, after, keys, count).where("n_before <> n_after")
 
 
 def feature_changes(old: Edition, new: Edition) -> DataFrame:
@@ -104,7 +114,10 @@ class Reach:
 
     cells: DataFrame
     segments: DataFrame
+    # Each with its pruning_zone and the new edition's n_drawn, which is 0 for a shape that is gone.
     zones: PolygonIndex
+    # The rows of Edition.zones that both editions have.
+    kept_zones: DataFrame
 
     @classmethod
     def between(cls, old: Edition, new: Edition) -> Reach:
@@ -113,14 +126,19 @@ class Reach:
             return compare_counts(before, after, after.columns).select(*columns).distinct()
 
         # Stored, so that Spark knows when they are small enough to be sent to the trees.
-        return cls(
-            *concurrently(
-                new.winners.sparkSession,
-                lambda: stored(differing("winners", "layer", "prefix")),
-                lambda: stored(differing("schedules", "segment")),
-                lambda: index_rings(differing("zones", "geom_rings")),
-            )
+        cells, segments, shapes = concurrently(
+            new.winners.sparkSession,
+            lambda: stored(differing("winners", "layer", "prefix")),
+            lambda: stored(differing("schedules", "segment")),
+            lambda: stored(_counts(old.zones, new.zones, ["pruning_zone", "geom_rings"], "n_drawn")),
         )
+        zone = ["pruning_zone", "geom_rings", "n_after AS n_drawn"]
+        changed_zones = index_rings(shapes.where("n_before <> n_after").selectExpr(*zone))
+        return cls(cells, segments, changed_zones, shapes.where("n_before = n_after").selectExpr(*zone))
+
+    def new_zones(self) -> PolygonIndex:
+        """The index of all the new edition's zones."""
+        return index_rings(self.kept_zones).union(self.zones.where("n_drawn > 0"))
 
     def affected(self, assignments: DataFrame) -> DataFrame:
         """Those rows of the old edition's :meth:`Edition.assign` that may not hold in the new.
@@ -128,16 +146,23 @@ class Reach:
         A match of length n stands unless the tree's cell of that length has lost its winner or got another, or its
         cell of length n + 1 has got one: a longer match implies that one too. Changes to coarser cells do not count.
 
-        Each test sees only the rows that the ones before have let stand, so no row is found twice.
+        Each test sees only the rows that the ones before have let stand, so no row is found twice. The rows that it
+        finds and those that it lets stand share one shuffle, as long as both ask for the same columns and filters.
         """
-        columns, length = assignments.columns, "coalesce(match_precision, 0)"
-        found = [lookup(assignments, self.segments, ["segment"], "left_semi")]
+        by_segment = lookup(assignments, self.segments, ["segment"], "left_semi")
         standing = lookup(assignments, self.segments, ["segment"], "left_anti")
-        standing = standing.selectExpr("*", f"{geohash_code()} AS code")
-        for deciding in (length, f"least({length} + 1, {PRECISION})"):
-            probes = standing.selectExpr(*columns, "code", f"{code_prefix('code', deciding)} AS prefix")
-            found.append(lookup(probes, self.cells, ["prefix", "layer"], "left_semi").select(*columns))
-            standing = lookup(probes, self.cells, ["prefix", "layer"], "left_anti")
+
+        # A changed cell is listed under itself and under its parent, so that one join tests both lengths.
+        listed_under = f"explode(array(prefix, shiftright(prefix, {BITS_PER_CHARACTER}))) AS listed_under"
+        cells = self.cells.selectExpr("layer AS cell_layer", "prefix", listed_under)
+        length = "coalesce(match_precision, 0)"
+        matched, finer = code_prefix("code", length), code_prefix("code", f"least({length} + 1, {PRECISION})")
+        decides = F.expr(f"{matched} <=> listed_under AND layer <=> cell_layer AND prefix IN ({matched}, {finer})")
+        probes = standing.selectExpr("*", f"{geohash_code()} AS code")
+        by_cell = probes.join(cells, decides, "left_semi").drop("code")
+        standing = probes.join(cells, decides, "left_anti").drop("code")
+
         # Keeps Spark from pushing the zone join's filter into the joins above, whose shuffles it could then not reuse.
-        standing = standing.selectExpr(f"inline(array(struct({', '.join(columns)})))")
-        return union_all([*found, with_zones(standing, self.zones, "left_semi")])
+        others = standing.drop("latitude", "longitude").columns
+        standing = standing.selectExpr(*others, "inline(array(struct(latitude, longitude)))")
+        return union_all([by_segment, by_cell, with_zones(standing, self.zones, "left_semi")])
