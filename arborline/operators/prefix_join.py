@@ -46,19 +46,23 @@ class PrefixIndex:
         packed = "map_from_entries(collect_list(struct(prefix, struct(value, length)))) AS _entries"
         return cls(stored(aggregate(entries, [*keys, *tile], packed), "_tier"), keys)
 
-    def longest(self, points: DataFrame) -> DataFrame:
+    def longest(self, points: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
         """Add ``found``: the ``value`` and ``length`` of the longest indexed prefix of ``code``, or null.
 
-        Reads the keys and codes of ``points`` twice.
+        Reads the keys and codes of ``points`` twice, the first time for their cells. If the points are a costly
+        selection of rows, pass the table that they are ``drawn_from``: its cells serve as well.
         """
         finest, *coarser = reversed(range(1, PRECISION + 1, LENGTHS_PER_TIER))
         tile = code_prefix("code", finest)
-        cells = aggregate(points.where("code IS NOT NULL"), [*self.keys, f"{tile} AS _tile"], "min(code) AS code")
+        occupants = points if drawn_from is None else drawn_from
+        cells = aggregate(occupants, [*self.keys, f"{tile} AS _tile"], "min(code) AS code")
         unmatched = lookup(cells, self._tiles_of(finest), ["_tile", *self.keys], "left_anti").drop("_tile")
         for tier in coarser:
             unmatched = self._ask(unmatched, self._tiles_of(tier), tier, f"_found_{tier}")
         inherited = f"coalesce({', '.join(f'_found_{tier}' for tier in coarser)})"
-        stand_ins = unmatched.selectExpr(*self.keys, f"{tile} AS _tile", f"map({tile}, {inherited}) AS _entries")
+        # Points without a code share a cell, since filtering them out would compute every code a second time.
+        entries = f"IF(code IS NULL, NULL, map({tile}, {inherited})) AS _entries"
+        stand_ins = unmatched.selectExpr(*self.keys, f"{tile} AS _tile", entries)
         return self._ask(points, self._tiles_of(finest).unionByName(stand_ins), finest, "found")
 
     def _tiles_of(self, tier: int) -> DataFrame:

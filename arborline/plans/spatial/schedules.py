@@ -151,10 +151,13 @@ class TreeSchedules(_IndexedLayers):
     def __init__(self, layers: Layers) -> None:
         super().__init__(layers, lowest_zone_index)
 
-    def attach(self, trees: DataFrame, key: str = "tree_id") -> DataFrame:
-        """Add ``layer`` and the schedule fields to rows that are unique in ``key``."""
+    def attach(self, trees: DataFrame, key: str = "tree_id", drawn_from: DataFrame | None = None) -> DataFrame:
+        """Add ``layer`` and the schedule fields to rows that are unique in ``key``.
+
+        Naming the table that the rows are ``drawn_from`` spares choosing them from it twice.
+        """
         plans = self._schedules.withColumnRenamed("plan_layer", "layer")
-        scheduled = lookup(match_segments(trees, self._segments), plans, ["layer", "segment"])
+        scheduled = lookup(match_segments(trees, self._segments, drawn_from), plans, ["layer", "segment"])
         return with_lowest_zone(scheduled, self._zones, [key]).selectExpr(*trees.columns, "layer", *SCHEDULE_FIELDS)
 
 

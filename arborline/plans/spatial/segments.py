@@ -80,12 +80,14 @@ def segment_index(planting: DataFrame) -> PrefixIndex:
     return PrefixIndex.build(prefix_winners(planting), ["layer"])
 
 
-def match_segments(trees: DataFrame, index: PrefixIndex) -> DataFrame:
+def match_segments(trees: DataFrame, index: PrefixIndex, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add ``layer``, the ``segment`` sharing the longest geohash prefix, and that length as ``match_precision``.
 
     No distance is measured: a nearer vertex across a cell border loses, and one shared character is enough.
+    For ``drawn_from`` see :meth:`PrefixIndex.longest`.
     """
-    found = index.longest(trees.selectExpr("*", TREE_LAYER, f"{geohash_code()} AS code"))
+    key = [TREE_LAYER, f"{geohash_code()} AS code"]
+    found = index.longest(trees.selectExpr("*", *key), None if drawn_from is None else drawn_from.selectExpr(*key))
     return found.selectExpr(*trees.columns, "layer", "found.value AS segment", "found.length AS match_precision")
 
 
