@@ -34,15 +34,21 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return keep_first(rows, keys, [f"{value} DESC NULLS LAST" for value in order])
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = True
+) -> DataFrame:
     """Join ``facts`` to ``dimension`` on same-named keys, null matching null; the facts' columns come first.
 
     There is no broadcast hint: Spark broadcasts a dimension that it measures as small and shuffles any other.
     A null-safe join always gets shuffles of its own, even when a side was just grouped by the same keys, and
     only then can adaptive execution split a hot key over many tasks.
+
+    Facts that were just reduced to one row per key have no hot key. Without ``null_safe`` they are joined in the
+    partitions that they are in, and null matches nothing.
     """
     renamed = {key: f"_dimension_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    equals = "<=>" if null_safe else "="
+    same_key = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
     return facts.join(dimension.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 

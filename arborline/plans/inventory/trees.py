@@ -1,6 +1,7 @@
 """What counts as a tree. The export repeats records and also lists sites where no tree stands."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arborline.functions.sql import literals
 from arborline.operators.keyed import keep_last, lookup
@@ -24,6 +25,9 @@ def standing_trees(inventory: DataFrame) -> DataFrame:
 
 
 def with_heritage_flag(trees: DataFrame, heritage: DataFrame) -> DataFrame:
-    """Add ``heritage``: whether the register lists the tree, however often."""
+    """Add ``heritage`` to rows that are unique in ``tree_id``: whether the register lists the tree, however often."""
     listed = heritage.selectExpr("tree_id", "true AS is_listed").distinct()
-    return lookup(trees, listed, ["tree_id"]).selectExpr(*trees.columns, "is_listed IS NOT NULL AS heritage")
+    # The plain join needs no new shuffle of the trees, but cannot match a tree without an id to an entry without one.
+    lists_null = heritage.where("tree_id IS NULL").exists()
+    is_listed = F.when(F.isnull("tree_id"), lists_null).otherwise(F.isnotnull("is_listed"))
+    return lookup(trees, listed, ["tree_id"], null_safe=False).select(*trees.columns, is_listed.alias("heritage"))

@@ -57,9 +57,9 @@ def reconcile_layers(planting: DataFrame, pruning: DataFrame, fiscal_years: Fisc
 
 def workload(inventory: DataFrame, heritage: DataFrame, layers: Layers) -> DataFrame:
     """Standing trees, segments, heritage trees and trunk inches per pruning year and zone; null is a group in both."""
-    trees = with_heritage_flag(TreeSchedules(layers).attach(standing_trees(inventory), drawn_from=inventory), heritage)
+    trees = with_heritage_flag(standing_trees(inventory), heritage)
     return aggregate(
-        trees,
+        TreeSchedules(layers).attach(trees, drawn_from=inventory),
         ["pruning_year", "pruning_zone"],
         "count(*) AS n_trees",
         "count(DISTINCT segment) AS n_segments",

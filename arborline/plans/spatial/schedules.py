@@ -157,8 +157,9 @@ class TreeSchedules(_IndexedLayers):
         Naming the table that the rows are ``drawn_from`` spares choosing them from it twice.
         """
         plans = self._schedules.withColumnRenamed("plan_layer", "layer")
-        scheduled = lookup(match_segments(trees, self._segments, drawn_from), plans, ["layer", "segment"])
-        return with_lowest_zone(scheduled, self._zones, [key]).selectExpr(*trees.columns, "layer", *SCHEDULE_FIELDS)
+        zoned = with_lowest_zone(match_segments(trees, self._segments, drawn_from), self._zones, [key])
+        # The plans come last: their shuffle then needs no positions, and leaves each segment's trees side by side.
+        return lookup(zoned, plans, ["layer", "segment"]).selectExpr(*trees.columns, "layer", *SCHEDULE_FIELDS)
 
 
 def tree_planting_plan(spark: SparkSession, data_dir: str) -> DataFrame:

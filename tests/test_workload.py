@@ -24,6 +24,23 @@ def test_the_standing_trees_are_chosen_once(shuffles):
     assert sum("row_no" in columns for columns in shuffles) == 1
 
 
+def test_a_large_register_adds_no_shuffle_of_the_trees_and_large_plans_only_a_narrow_one(shuffles):
+    of_trees = [columns for columns in shuffles if "dbh_min" in columns]
+
+    assert len(of_trees) == 5
+    assert of_trees[-1] == {"dbh_min", "heritage", "layer", "segment", "pruning_zone"}
+
+
+@pytest.mark.parametrize(("listed", "n_heritage"), [([], 0), ([1, 1, 9], 1), ([None, None, 2], 2)])
+def test_null_and_repeated_ids_count_as_one_tree_each(spark, tiny_dir, listed, n_heritage):
+    inventory = frame(spark, INVENTORY, *({"tree_id": tree_id} for tree_id in [None, None, 1, 1, 2]))
+    register = frame(spark, HERITAGE, *({"tree_id": tree_id} for tree_id in listed))
+
+    found = workload(inventory, register, load_layers(spark, tiny_dir))
+
+    assert found.select("n_trees", "n_heritage").collect() == [(3, n_heritage)]
+
+
 def test_superseded_records_and_odd_positions_leave_each_tree_its_own_match(spark, tiny_dir):
     records, register = (table_rows(tiny_dir, table.name) for table in (INVENTORY, HERITAGE))
     faults = [{}, {"latitude": None}, {"latitude": 33.9}, {"longitude": 0.0}, {"name_botanical": "Stump"}]
