@@ -27,7 +27,7 @@ class LayeredRelease:
 
     The wide ``records`` never depend on the layers and are written once. What does is in the narrow table
     ``assignments``, to which a refresh adds only the rows of the affected trees, as one batch. That batch is the last
-    thing it writes, and its number names the folder under ``editions`` that the release was made from. So after a
+    thing it commits, and its number names the folder under ``editions`` that the release was made from. So after a
     stop, readers see the whole old release with the old edition or the whole new one with the new.
     """
 
@@ -72,15 +72,16 @@ class LayeredRelease:
             lambda: Reach.between(old, new),
             lambda: write_table(feature_changes(old, new), folder / "feature_changes"),
         )
-        before, written = stored(self._assignments.read(reach.affected)), Observation()
+        draft = self._assignments.draft()
+        before, written = draft.withdraw(self._assignments.read(reach.affected)), Observation()
         sites = stored(before.select(*SITE).distinct().observe(written, F.expr("count(*) AS n_sites")))
         n_recomputed = written.get["n_sites"]
-        after = stored(new.assign(sites, reach)) if n_recomputed else before
+        after = draft.upsert(new.assign(sites, reach)) if n_recomputed else before
         differences = compare_counts(before, after, ["row_no", "tree_id", *SCHEDULE_FIELDS], "n_rows")
         changes = write_table(differences, folder / "schedule_changes")
         added, removed = features.selectExpr("coalesce(sum(n_added), 0)", "coalesce(sum(n_removed), 0)").first()
         write_report(folder, features_added=added, features_removed=removed, trees_recomputed=n_recomputed)
-        self._assignments.revise(after, before, batch, fold=False)
+        self._assignments.revise(draft, None, batch)
         return changes
 
     def changed_since(self, batch: int) -> DataFrame:

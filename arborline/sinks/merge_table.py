@@ -75,6 +75,22 @@ class MergeTable:
             parts = [*self._compacted(state), self._write_part(self._fold(rows) if fold else rows, 0)]
             write_pointer(self._folder, {**state, "batch": batch, "parts": parts})
 
+    def stage(self, rows: DataFrame, part: str) -> DataFrame:
+        """Add ``rows`` to a new ``part`` that readers do not see yet, and return all that it holds.
+
+        They are neither folded nor sorted until the part is compacted.
+        """
+        with temporary_defaults(self._spark, _SKIPPABLE_TIMES):
+            rows.write.parquet((self._folder / part).uri, mode="append")
+        return read_parts(self._spark, self._folder, [part], rows.schema)
+
+    def merge_staged(self, part: str, batch: int) -> None:
+        """Like :meth:`merge`, for a later batch than the first whose rows have been staged as ``part``."""
+        state = self._state()
+        if batch > state["batch"]:
+            parts = [*self._compacted(state), {"name": part, "level": 0}]
+            write_pointer(self._folder, {**state, "batch": batch, "parts": parts})
+
     def _compacted(self, state: dict[str, Any]) -> list[dict[str, Any]]:
         """Levels never rise along the list, so the last eight parts share a level if their outer two do."""
         parts = list(state["parts"])
@@ -101,6 +117,28 @@ class MergeTable:
         return {"name": name, "level": level}
 
 
+class Draft:
+    """A batch of a :class:`RevisableTable` that its writer can read back before anyone else sees it.
+
+    Its rows go straight to where the table will keep them, so they need no copy in between.
+    """
+
+    def __init__(self, table: MergeTable, batch: int) -> None:
+        self._table, self.batch, self.part = table, batch, new_name()
+
+    def withdraw(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as withdrawn, and return all the withdrawn rows."""
+        return self._add(rows, "false")
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as new, even where their key is also withdrawn, and return all the new rows."""
+        return self._add(rows, "true")
+
+    def _add(self, rows: DataFrame, holds: str) -> DataFrame:
+        marked = rows.selectExpr("*", f"{holds} AS _holds", f"{self.batch}L AS _batch")
+        return self._table.stage(marked, self.part).where(f"_holds = {holds}").drop("_batch", "_holds")
+
+
 class RevisableTable:
     """A :class:`MergeTable` of results, unique in ``key``, that a later batch may replace or withdraw."""
 
@@ -123,11 +161,20 @@ class RevisableTable:
         """The keys that a later batch has written or withdrawn."""
         return self._table.read(lambda rows: rows.where(f"_batch > {batch}")).select(*self._key)
 
-    def revise(self, rows: DataFrame, withdrawn: DataFrame | None, batch: int, fold: bool = True) -> None:
+    def draft(self) -> Draft:
+        """Begin the next batch of a table that exists. It counts once it is given to :meth:`revise`."""
+        return Draft(self._table, self.last_batch + 1)
+
+    def revise(self, rows: DataFrame | Draft, withdrawn: DataFrame | None, batch: int, fold: bool = True) -> None:
         """In one step, withdraw the keys in ``withdrawn`` and upsert ``rows``. A key in both gets its new row.
 
-        For ``fold`` see :meth:`MergeTable.merge`.
+        For ``fold`` see :meth:`MergeTable.merge`. A draft brings its own withdrawals and is taken as it is.
         """
+        if isinstance(rows, Draft):
+            if withdrawn is not None or batch != rows.batch:
+                raise ValueError(f"the draft is the whole of batch {rows.batch}")
+            self._table.merge_staged(rows.part, batch)
+            return
         changes = rows.selectExpr("*", "true AS _holds")
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.selectExpr(*self._key, "false AS _holds"), allowMissingColumns=True)
